@@ -26,10 +26,10 @@ def capitalize(text: ColumnOrName) -> Column:
 
 
 def title_case(text: ColumnOrName) -> Column:
-    """Capitalize every run of letters, also after a hyphen or digit, where ``initcap`` does not."""
-    runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
-    cased = F.transform(runs, lambda run: F.when(run.rlike(r"\A\p{L}"), capitalize(run)).otherwise(run))
-    return F.array_join(cased, "")
+    """Capitalize every run of letters, also after a hyphen, an apostrophe or a digit."""
+    # initcap starts a word only after a space, so each run gets one and then gives it back.
+    spaced = F.regexp_replace(text, r"(\P{L})(?=\p{L})", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) (?=\p{L})", "$1")
 
 
 def standardize_category(text: ColumnOrName, synonyms: Mapping[str, str]) -> Column:
@@ -61,7 +61,7 @@ def clean_text(text: ColumnOrName) -> Column:
     without_links = F.regexp_replace(lowered, rf"(?:http|www)[^{_SPACE}]++", "")
     words = F.regexp_replace(without_links, rf"[@#][{_WORD}]*+|[^{_WORD}{_SPACE}]", "")
     # A lone plain space needs no rewriting, so it is not matched.
-    return F.trim(F.regexp_replace(words, rf"{_SPACE}{{2,}}+|[{_SPACE}&&[^ ]]", " "))
+    return F.trim(F.regexp_replace(words, rf"{_SPACE}(?:{_SPACE}++|(?<! ))", " "))
 
 
 def word_count(cleaned: ColumnOrName) -> Column:

@@ -9,16 +9,24 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import constant
+from tablelab.operators.cells import Cells
 from tablelab.operators.profile import distinct_values
-from tablelab.operators.quantiles import column_statistics, stack_columns
+from tablelab.operators.quantiles import column_statistics
 from tablelab.workspace import concurrently
 
-# Every category widens every row, so a column with more is an id and not a feature.
-MAX_CATEGORIES = 10_000
+# Every category widens every row, so columns with more than this are ids and not features.
+MAX_CATEGORIES = 1000
+
+
+def feature_matrix(features: pa.ListArray) -> np.ndarray:
+    """A batch of the ``features`` column as a matrix, without copying it."""
+    return features.flatten().to_numpy().reshape(len(features), -1)
 
 
 @dataclass(frozen=True)
@@ -30,6 +38,10 @@ class Scaling:
     mean: float = 0.0
     deviation: float = 1.0
 
+    @property
+    def name(self) -> str:
+        return self.column
+
     def expression(self) -> Column:
         return (F.coalesce(self.column, F.lit(self.fill)) - self.mean) / self.deviation
 
@@ -43,7 +55,7 @@ class Indicator:
     value: str
 
     def expression(self) -> Column:
-        return F.call_function("double", F.equal_null(self.column, F.lit(self.value)))
+        return F.equal_null(self.column, F.lit(self.value)).cast("double")
 
 
 @dataclass(frozen=True)
@@ -55,12 +67,13 @@ class FeatureEncoder:
 
     @property
     def names(self) -> list[str]:
-        return [scaling.column for scaling in self.scalings] + [indicator.name for indicator in self.indicators]
+        return [feature.name for feature in (*self.scalings, *self.indicators)]
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the array ``features``. A number that is still missing counts as average, which is 0."""
         numbers = (F.zeroifnull(scaling.expression()) for scaling in self.scalings)
-        return df.withColumn("features", F.array(*numbers, *(flag.expression() for flag in self.indicators)))
+        flags = (indicator.expression() for indicator in self.indicators)
+        return df.withColumn("features", F.array(*numbers, *flags))
 
     def long_form(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per input row and feature: ``feature_no``, ``feature`` and ``value``."""
@@ -71,7 +84,7 @@ class FeatureEncoder:
 
     def gaps(self, df: DataFrame) -> DataFrame:
         """For each numeric ``feature``, how many rows still lack it after filling."""
-        counts = (F.count_if(F.isnull(scaling.expression())).alias(scaling.column) for scaling in self.scalings)
+        counts = (F.count_if(F.isnull(scaling.expression())).alias(scaling.name) for scaling in self.scalings)
         return df.select(*counts).unpivot([], None, "feature", "n_missing")
 
     def to_json(self) -> dict[str, Any]:
@@ -107,43 +120,38 @@ class FeatureSpec:
         scalings, vocabulary = concurrently(
             df.sparkSession, lambda: fit_scalings(df, self.scaled), lambda: _vocabulary(df, self.one_hot)
         )
-        return FeatureEncoder(
-            [scalings.get(column, Scaling(column)) for column in (*self.scaled, *self.copied)],
-            [Indicator(column, column, value) for column, value in self.flags.items()]
-            + [
-                Indicator(f"{column}_{value}", column, value)
-                for column in self.one_hot
-                for value in vocabulary[column][1 if self.drop_first else 0 :]
-            ],
-        )
+        indicators = [Indicator(column, column, value) for column, value in self.flags.items()]
+        for column, values in vocabulary.items():
+            kept = values[1:] if self.drop_first else values
+            indicators += [Indicator(f"{column}_{value}", column, value) for value in kept]
+        numbers = [scalings.get(column, Scaling(column)) for column in (*self.scaled, *self.copied)]
+        return FeatureEncoder(numbers, indicators)
 
 
 def _vocabulary(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    found = distinct_values(df, columns).take(MAX_CATEGORIES + 1) if columns else []
+    found = distinct_values(df, columns).take(MAX_CATEGORIES + 1)
     if len(found) > MAX_CATEGORIES:
         raise ValueError(f"{', '.join(columns)} hold more than {MAX_CATEGORIES} categories.")
     return {column: sorted(value for name, value in found if name == column) for column in columns}
 
 
 def _plain_scalings(df: DataFrame, columns: Sequence[str]) -> dict[str, Scaling]:
-    moments = (
-        stack_columns(df, columns)
-        .dropna()
-        .groupBy("column_name")
-        .agg(F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value"))
-    )
-    return {
-        column: Scaling(column, None, mean, deviation) if lowest < highest else Scaling(column, None, lowest)
-        for column, mean, deviation, lowest, highest in moments.collect()
-    }
+    by_column = Cells.of_columns(df, columns).rows.dropna().groupBy("slot")
+    moments = by_column.agg(F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value"))
+    scalings = {}
+    for slot, mean, deviation, lowest, highest in moments.collect():
+        centre, spread = (mean, deviation) if lowest < highest else (lowest, 1.0)
+        scalings[columns[slot]] = Scaling(columns[slot], None, centre, spread)
+    return scalings
 
 
 def _filled_scalings(df: DataFrame, columns: Sequence[str]) -> dict[str, Scaling]:
     """A filled column is its values plus copies of their median, so its moments need no second scan."""
-    summary = column_statistics(df, columns, {"median": 0.5}).where("n > 0")
+    summary = column_statistics(df, columns).select("column_name", "n", "n_missing", "mean", "std", "median")
     scalings = {}
-    for column, n, gaps, mean, std, median in summary.select("column_name", "n", "n_missing", "mean", "std", "median").collect():
+    for column, n, gaps, mean, std, median in summary.where("n > 0").collect():
         rows, pull = n + gaps, median - mean
         squares = (n - 1) * (std or 0.0) ** 2 + pull**2 * n * gaps / rows
-        scalings[column] = Scaling(column, median, mean + pull * gaps / rows, math.sqrt(squares / rows) or 1.0)
+        deviation = math.sqrt(squares / rows) or 1.0
+        scalings[column] = Scaling(column, median, mean + pull * gaps / rows, deviation)
     return scalings

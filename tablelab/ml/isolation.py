@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelab.ml.features import feature_matrix
 from tablelab.operators.ordering import top_k
 from tablelab.operators.sampling import random_uniform
 
-_ROWS_PER_STEP = 4096
 _TREE = "tree bigint, split_features array<bigint>, split_values array<double>, path_lengths array<double>"
 
 
@@ -46,9 +46,7 @@ class IsolationForest:
 
         @F.arrow_udf("double")
         def mean_path_length(rows: pa.Array) -> pa.Array:
-            points = _points(rows)
-            steps = np.split(points, range(_ROWS_PER_STEP, len(points), _ROWS_PER_STEP))
-            return pa.array(np.concatenate([self.mean_path_length(step) for step in steps]))
+            return pa.array(self.mean_path_length(feature_matrix(rows)))
 
         return -F.pow(2.0, mean_path_length(features) / -(expected_path_length(self.sample_size) or 1.0))
 
@@ -87,7 +85,7 @@ def fit_isolation_forest(
 
     def grow(tree: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
         number = tree[0].as_py()
-        points = _points(sample.sort_by("slot")[features].combine_chunks())
+        points = feature_matrix(sample.sort_by("slot")[features].combine_chunks())
         return pa.Table.from_pylist([{"tree": number, **grow_tree(points, np.random.default_rng([seed, number]))}])
 
     grown = dealt.withColumn("tree", F.expr(f"slot DIV {size}")).groupBy("tree").applyInArrow(grow, _TREE)
@@ -114,7 +112,3 @@ def grow_tree(points: np.ndarray, random: np.random.Generator) -> dict[str, np.n
         above = column > values[node]
         open_nodes += [(2 * node, rows[~above]), (2 * node + 1, rows[above])]
     return {"split_features": features, "split_values": values, "path_lengths": lengths}
-
-
-def _points(rows: pa.ListArray) -> np.ndarray:
-    return rows.flatten().to_numpy().reshape(len(rows), -1)

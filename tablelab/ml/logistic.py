@@ -1,18 +1,26 @@
-"""Binary logistic regression with an L2 penalty on every weight, the intercept's included."""
+"""Binary logistic regression with an L2 penalty on every weight, the intercept's included.
 
-from collections.abc import Sequence
+MLlib leaves the intercept unpenalized, and its solver reads the data a hundred times to converge
+tightly. With few features Newton's method needs about six passes, each one a Spark aggregate.
+"""
+
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.ml.features import FeatureEncoder
-from tablelab.operators.sampling import random_draw
+from tablelab.ml.features import FeatureEncoder, feature_matrix
 from tablelab.sources.outputs import MODEL, OutputFolder
 
+# Newton's error shrinks quadratically, so after a step this small about its square is left.
+_LAST_STEP = 1e-4
+_MAX_PASSES = 100
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -29,38 +37,56 @@ class LogisticModel:
         return (
             self.encoder.transform(df)
             .withColumn("probability", F.expr(f"1 / (1 + exp(-({margin})))"))
+            .withColumn("predicted", F.expr("int(probability > 0.5)"))
+            .withColumn("confidence", F.expr("greatest(probability, 1 - probability)"))
             .drop("features")
-            .selectExpr("*", "int(probability > 0.5) AS predicted", "greatest(probability, 1 - probability) AS confidence")
         )
 
     def save(self, folder: OutputFolder) -> None:
-        folder.write_json(MODEL, {"encoder": self.encoder.to_json(), "weights": self.weights, "intercept": self.intercept})
+        parts = {"encoder": self.encoder.to_json(), "weights": self.weights, "intercept": self.intercept}
+        folder.write_json(MODEL, parts)
 
     @classmethod
     def load(cls, folder: OutputFolder) -> Self:
-        document = folder.read_json(MODEL)
-        return cls(FeatureEncoder.from_json(document["encoder"]), document["weights"], document["intercept"])
-
-
-def fit_logistic(df: DataFrame, encoder: FeatureEncoder, key: str, label: str, c: float = 1.0) -> LogisticModel:
-    """Minimize ``c`` times the summed log loss plus half the sum of squared weights.
-
-    MLlib never penalizes its own intercept, and it ignores a feature that does not vary. So the
-    intercept is passed as a feature, and is made to vary in two ways that leave the optimum alone:
-    about half the rows are negated along with their label, and one row of zeros is added.
-    """
-    size = df.count()
-    if size == 0:
-        return LogisticModel(encoder, [0.0] * len(encoder.names), 0.0)
-    signed = ", ".join([*(f"sign * features[{place}]" for place in range(len(encoder.names))), "sign"])
-    rows = (
-        encoder.transform(df)
-        .select("features", F.col(label).alias("label"), F.when(random_draw(0, key) < 0, -1.0).otherwise(1.0).alias("sign"))
-        .selectExpr(f"array({signed}) AS features", "double(if(sign < 0, 1 - label, label)) AS label")
-    )
-    zeros = df.sparkSession.range(1, numPartitions=1).selectExpr(f"array_repeat(0D, {len(encoder.names) + 1})", "1D")
-    solver = LogisticRegression(
-        family="binomial", fitIntercept=False, standardization=False, regParam=1 / (c * (size + 1)), tol=1e-10, maxIter=1000
-    )
-    *weights, intercept = solver.fit(rows.union(zeros).withColumn("features", array_to_vector("features"))).coefficients.toArray().tolist()
-    return LogisticModel(encoder, weights, intercept)
+        parts = folder.read_json(MODEL)
+        return cls(FeatureEncoder.from_json(parts["encoder"]), parts["weights"], parts["intercept"])
+
+
+def fit_logistic(df: DataFrame, encoder: FeatureEncoder, label: str, penalty: float = 1.0) -> LogisticModel:
+    """Minimize the summed log loss of the 0/1 ``label`` plus ``penalty`` times half the squared weights."""
+    rows = encoder.transform(df).select("features", F.col(label).cast("double").alias("label"))
+    width = len(encoder.names) + 1
+    weights, step, lowest = np.zeros(width), np.zeros(width), np.inf
+    for _ in range(_MAX_PASSES):
+        loss, gradient, hessian = _loss_and_derivatives(rows, weights + step)
+        objective = loss + penalty * np.sum((weights + step) ** 2) / 2
+        if objective > lowest:
+            step /= 2
+        else:
+            weights, lowest = weights + step, objective
+            step = -np.linalg.solve(hessian + penalty * np.eye(width), gradient + penalty * weights)
+        if np.abs(step).max() < _LAST_STEP:
+            *fitted, intercept = (weights + step).tolist()
+            return LogisticModel(encoder, fitted, intercept)
+    raise RuntimeError(f"The logistic model did not converge in {_MAX_PASSES} passes.")
+
+
+def _loss_and_derivatives(rows: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Each task sums its own rows, and a shuffle adds the tasks' sums cell by cell."""
+    partial_sums = rows.mapInArrow(partial(_sum_rows, weights=weights), "cell bigint, part double")
+    totals = partial_sums.groupBy("cell").agg(F.sum("part")).collect()
+    width = len(weights)
+    loss, gradient, hessian = np.split(np.array([total for _, total in sorted(totals)]), [1, 1 + width])
+    return loss.item(), gradient, hessian.reshape(width, width)
+
+
+def _sum_rows(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    sums = np.zeros(1 + len(weights) + len(weights) ** 2)
+    for batch in batches:
+        x = np.column_stack([feature_matrix(batch["features"]), np.ones(len(batch))])
+        labels, margins = batch["label"].to_numpy(), x @ weights
+        softplus = np.logaddexp(0, margins)
+        chances = np.exp(margins - softplus)
+        hessian = (x.T * (chances * (1 - chances))) @ x
+        sums += np.hstack([np.sum(softplus - labels * margins), (chances - labels) @ x, hessian.ravel()])
+    yield pa.record_batch({"cell": np.arange(len(sums)), "part": sums})

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tablelab.functions.columns import quoted
 from tablelab.functions.numbers import clip
 from tablelab.operators.distributions import is_outside
-from tablelab.operators.quantiles import column_statistics, frequencies, summarize, tukey_fences
+from tablelab.operators.quantiles import Frequencies, column_statistics, tukey_fences
 from tablelab.operators.relational import look_up_per_group
 from tablelab.workspace import concurrently
 
+_BOUNDS = ("lower_bound", "upper_bound")
+
 
 def count_copies(df: DataFrame) -> DataFrame:
     """The distinct rows, each with the number of times it occurs in ``copies``; null equals null."""
@@ -21,8 +23,13 @@ def count_copies(df: DataFrame) -> DataFrame:
 
 def duplicate_report(df: DataFrame, key: str) -> DataFrame:
     """For each ``key`` that occurs more than once, how many of its rows are exact copies."""
-    per_key = count_copies(df).groupBy(key).agg(F.sum("copies").alias("raw_rows"), F.count("*").alias("distinct_rows"))
-    return per_key.where("raw_rows > 1").withColumn("removed_rows", F.expr("raw_rows - distinct_rows"))
+    return (
+        count_copies(df)
+        .groupBy(key)
+        .agg(F.sum("copies").alias("raw_rows"), F.count("*").alias("distinct_rows"))
+        .where("raw_rows > 1")
+        .withColumn("removed_rows", F.expr("raw_rows - distinct_rows"))
+    )
 
 
 def fit_fill_values(
@@ -34,8 +41,7 @@ def fit_fill_values(
     """
 
     def medians() -> dict[str, Any]:
-        found = column_statistics(df, median, {"median": 0.5}).select("column_name", "median")
-        return dict(found.collect())
+        return dict(column_statistics(df, median).select("column_name", "median").collect())
 
     def means() -> dict[str, Any]:
         return dict(zip(mean, df.select(*map(F.avg, mean)).first()))
@@ -58,15 +64,13 @@ def fill_missing(df: DataFrame, values: Mapping[str, Any]) -> DataFrame:
 
 
 def _with_fences(quartiles: DataFrame) -> DataFrame:
-    lower, upper = tukey_fences(F.col("q1"), F.col("q3"))
-    return quartiles.withColumns({"lower_bound": lower, "upper_bound": upper})
+    return quartiles.withColumns(dict(zip(_BOUNDS, tukey_fences(F.col("q1"), F.col("q3")))))
 
 
 def cap_outliers(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Clamp ``value`` to its group's exact interquartile fences, added as ``lower_bound`` and ``upper_bound``."""
-    fences = _with_fences(summarize(frequencies(df, keys, value), keys)).select(*keys, "lower_bound", "upper_bound")
-    fenced = look_up_per_group(df, fences, keys)
-    return fenced.withColumn(value, clip(value, F.col("lower_bound"), F.col("upper_bound")))
+    """Clamp ``value`` to its group's exact interquartile fences, ``lower_bound`` and ``upper_bound``."""
+    fences = _with_fences(Frequencies.of(df, keys, value).summary()).select(*keys, *_BOUNDS)
+    return look_up_per_group(df, fences, keys).withColumn(value, clip(value, *map(F.col, _BOUNDS)))
 
 
 def approx_fences(df: DataFrame, value: str, keys: Sequence[str], accuracy: int = 500) -> DataFrame:
@@ -85,7 +89,7 @@ def approx_fences(df: DataFrame, value: str, keys: Sequence[str], accuracy: int
         .groupBy(*keys)
         .agg(
             F.count("value").alias("n"),
-            *(F.expr(f"first({name}) AS {name}") for name in ("q1", "q3", "lower_bound", "upper_bound")),
-            F.count_if(is_outside("value", F.col("lower_bound"), F.col("upper_bound"))).alias("n_outliers"),
+            *(F.expr(f"first({name}) AS {name}") for name in ("q1", "q3", *_BOUNDS)),
+            F.count_if(is_outside("value", *map(F.col, _BOUNDS))).alias("n_outliers"),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import ColumnOrName, array_lookup, as_column, quoted
-from tablelab.operators.quantiles import frequencies, summarize, tukey_fences
+from tablelab.operators.quantiles import Frequencies, tukey_fences
 from tablelab.operators.relational import join_per_group, look_up_per_group
 
 # A value this close to a bin edge or a fence counts as lying on it, whatever the last bits say.
@@ -30,42 +30,45 @@ def histogram(
     """
     if bins < 1:
         raise ValueError("A histogram needs at least one bin.")
-    values = df.where(F.isnotnull(value)).select(*keys, *overlay, F.col(value).cast("double").alias("x"))
-    ranges = values.groupBy(*keys).agg(F.min("x").alias("low"), F.expr(f"(max(x) - min(x)) / {bins} AS width"))
-    series = [*keys, *overlay, "low", "width"]
-    place = f"least(floor(coalesce(try_divide(x - low, width), 0) + {EDGE_TOLERANCE}), {bins - 1})"
-    return (
+    values = df.where(F.isnotnull(value)).select(*keys, *overlay, F.col(value).cast("double").alias("_x"))
+    ranges = values.groupBy(*keys).agg(
+        F.expr("min(_x) AS _low"), F.expr(f"(max(_x) - min(_x)) / {bins} AS _width")
+    )
+    place = f"least(floor(coalesce(try_divide(_x - _low, _width), 0) + {EDGE_TOLERANCE}), {bins - 1})"
+    series = [*keys, *overlay, "_low", "_width"]
+    filled_bins = (
         look_up_per_group(values, ranges, keys)
-        .groupBy(*series, F.expr(f"CAST({place} AS int) AS bin"))
-        .count()
-        .groupBy(*series)
-        .agg(F.expr("map_from_entries(collect_list(struct(bin, count))) AS counts"), F.sum("count").alias("size"))
-        .withColumn("bin", F.expr(f"explode(sequence(0, if(width > 0, {bins - 1}, 0)))"))
-        .withColumn("n", F.expr("coalesce(try_element_at(counts, bin), 0)"))
+        .groupBy(*series, F.expr(f"int({place}) AS bin"))
+        .agg(F.count("*").alias("n"))
+    )
+    return (
+        filled_bins.groupBy(*series)
+        .agg(F.expr("map_from_entries(collect_list(struct(bin, n))) AS _counts"), F.expr("sum(n) AS _size"))
+        .withColumn("bin", F.expr(f"explode(sequence(0, if(_width > 0, {bins - 1}, 0)))"))
+        .withColumn("n", F.expr("coalesce(try_element_at(_counts, bin), 0)"))
         .select(
             *keys,
             *overlay,
             "bin",
-            F.expr("low + bin * width AS lower_edge"),
-            F.expr("low + (bin + 1) * width AS upper_edge"),
+            F.expr("_low + bin * _width AS lower_edge"),
+            F.expr("_low + (bin + 1) * _width AS upper_edge"),
             "n",
-            F.expr("try_divide(n, size * width) AS density"),
+            F.expr("try_divide(n, _size * _width) AS density"),
         )
     )
 
 
-def box_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def box_stats(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
     """Per group with values: count, mean, deviation, range, exact quartiles, whiskers and outliers.
 
     Whiskers are the furthest values within one and a half interquartile ranges of the box.
     """
-    counts = frequencies(df.where(F.isnotnull(value)), keys, value)
+    counts = Frequencies.of(df.where(F.isnotnull(value)), keys, value)
     figures = ["n", "mean", "std", "min_value", "q1", "median", "q3", "max_value"]
-    summary = summarize(counts, keys).select(*keys, *figures)
-    outlier = is_outside("value", *tukey_fences(F.col("q1"), F.col("q3")))
+    summary = counts.summary().select(*keys, *figures)
     return (
-        join_per_group(counts.withColumnRenamed("n", "copies"), summary, keys)
-        .withColumn("outlier", outlier)
+        join_per_group(counts.table.withColumnRenamed("n", "copies"), summary, keys)
+        .withColumn("outlier", is_outside("value", *tukey_fences(F.col("q1"), F.col("q3"))))
         .groupBy(*keys)
         .agg(
             *(F.expr(f"first({name}) AS {name}") for name in figures),
@@ -81,29 +84,27 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``r`` is null for fewer than two rows or a constant column, where Spark's ``corr`` would raise.
     """
-    values = [f"CAST({quoted(name)} AS double)" for name in columns]
+    values = [f"double({quoted(name)})" for name in columns]
     pairs = ", ".join(
         f"struct({a} AS a, {b} AS b, {values[a]} AS x, {values[b]} AS y)"
         for a, b in combinations_with_replacement(range(len(columns)), 2)
     )
     # A row of nulls keeps every pair in the result of an empty table.
     blank = df.sparkSession.range(1, numPartitions=1).select()
-    moments = (
+    triangle = (
         df.unionByName(blank, allowMissingColumns=True)
         .selectExpr(f"inline(array({pairs}))")
         .selectExpr("a", "b", "if(y IS NULL, NULL, x) AS x", "if(x IS NULL, NULL, y) AS y")
         .groupBy("a", "b")
         .agg(
-            F.count("x").alias("n"),
+            F.expr("count(x) AS n"),
             F.expr("min(x) < max(x) AND min(y) < max(y) AS varies"),
             F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS ratio"),
         )
     )
-    mirrored = moments.selectExpr(
-        "inline(array_distinct(array(struct(a AS first, b AS second), struct(b AS first, a AS second))))",
+    return triangle.withColumn("first", F.expr("explode(array_distinct(array(a, b)))")).select(
+        array_lookup(columns, "first").alias("column_a"),
+        array_lookup(columns, F.expr("a + b - first")).alias("column_b"),
         "n",
-        "CASE WHEN varies THEN if(a = b, 1, greatest(-1, least(1, ratio))) END AS r",
-    )
-    return mirrored.select(
-        array_lookup(columns, "first").alias("column_a"), array_lookup(columns, "second").alias("column_b"), "n", "r"
+        F.expr("CASE WHEN varies THEN if(a = b, 1, greatest(-1, least(1, ratio))) END AS r"),
     )

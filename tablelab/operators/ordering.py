@@ -16,6 +16,8 @@ from tablelab.operators.relational import look_up_per_group
 from tablelab.session import max_rows_per_task
 from tablelab.workspace import checkpoint
 
+Order = Sequence[ColumnOrName]
+
 # monotonically_increasing_id holds the partition above these bits and the row's place in them.
 _PLACE_BITS = 33
 
@@ -28,7 +30,7 @@ def rows_before(part: Column, sizes: Mapping[int, int]) -> Column:
     return F.get(constant(list(accumulate(counts, initial=0)), "array<bigint>"), part.cast("int"))
 
 
-def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
+def number_rows(df: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Number all rows in ``order``, which should leave no ties, with one distributed sort."""
     ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
     # Range bounds come from a sample, so they are fixed before the ranges are counted.
@@ -39,13 +41,17 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str, start:
 
 
 def running_totals(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], measures: Sequence[str]
+    df: DataFrame, keys: Sequence[str], order: Order, measures: Sequence[str], size: int | None = None
 ) -> DataFrame:
     """Add ``<measure>_running``, up to and including the row, and ``<measure>_total`` per group.
 
-    ``df`` is measured before it is used, so checkpoint it first if it is costly to compute.
+    ``df`` is checkpointed and counted first, unless the caller has done so and passes its ``size``.
+    A plain window is used only if no group is too large for one task.
     """
-    limit, size = max_rows_per_task(df.sparkSession), df.count()
+    if size is None:
+        df = checkpoint(df)
+        size = df.count()
+    limit = max_rows_per_task(df.sparkSession)
     if keys and (size <= limit or df.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()):
         group = Window.partitionBy(*keys)
         totals = {f"{measure}_total": F.sum(measure).over(group) for measure in measures}
@@ -54,57 +60,58 @@ def running_totals(
     return _running_totals_by_range(df, keys, order, measures, ranges)
 
 
-def _running_sums(
-    keys: Sequence[str], order: Sequence[ColumnOrName], measures: Sequence[str]
-) -> dict[str, Column]:
+def _running_sums(keys: Sequence[str], order: Order, measures: Sequence[str]) -> dict[str, Column]:
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return {f"{measure}_running": F.sum(measure).over(so_far) for measure in measures}
 
 
 def _running_totals_by_range(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], measures: Sequence[str], ranges: int
+    df: DataFrame, keys: Sequence[str], order: Order, measures: Sequence[str], ranges: int
 ) -> DataFrame:
-    cut = checkpoint(df.repartitionByRange(ranges, *keys, *order).withColumn("_range", F.spark_partition_id()))
-    pieces = [*keys, "_range"]
+    cut = df.repartitionByRange(ranges, *keys, *order).withColumn("_range", F.spark_partition_id())
+    cut, pieces = checkpoint(cut), [*keys, "_range"]
     group = Window.partitionBy(*keys)
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         cut.groupBy(*pieces)
-        .agg(*(F.sum(measure).alias(measure) for measure in measures))
+        .agg(*(F.sum(name).alias(name) for name in measures))
         .select(
             *pieces,
-            *(F.zeroifnull(F.sum(measure).over(earlier)).alias(f"_{measure}_before") for measure in measures),
-            *(F.sum(measure).over(group).alias(f"{measure}_total") for measure in measures),
+            *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"_{name}_before") for name in measures),
+            *(F.sum(name).over(group).alias(f"{name}_total") for name in measures),
         )
     )
-    within = cut.withColumns(_running_sums(pieces, order, measures))
+    within = cut.repartitionById(ranges, "_range").withColumns(_running_sums(pieces, order, measures))
+    shifted = {f"{name}_running": F.col(f"{name}_running") + F.col(f"_{name}_before") for name in measures}
     return (
         look_up_per_group(within, offsets, pieces)
-        .withColumns({f"{m}_running": F.col(f"{m}_running") + F.col(f"_{m}_before") for m in measures})
-        .drop("_range", *(f"_{measure}_before" for measure in measures))
+        .withColumns(shifted)
+        .drop("_range", *(f"_{name}_before" for name in measures))
     )
 
 
-def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
+def rank_within(df: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each group's rows from 1 in ``order``, however large a group is."""
-    counted = running_totals(checkpoint(df).withColumn("_one", F.lit(1)), keys, order, ["_one"])
+    counted = running_totals(df.withColumn("_one", F.lit(1)), keys, order, ["_one"])
     return counted.select(*df.columns, F.col("_one_running").alias(name))
 
 
-def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
+def top_k(df: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` with their ``rank``; each task sends on only its own best."""
-    return df.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+    rank = F.row_number().over(Window.orderBy(*order)).alias("rank")
+    return df.orderBy(*order).limit(k).select(rank, "*")
 
 
-def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:
+def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group with their ``rank``.
 
-    A salted first pass spreads a heavy group, so that the last one sees a bounded number of its rows.
+    Spark trims each task's rows to ``k`` per group, which is still a lot from very many tasks. A
+    first pass salted by task spreads them, so that the last pass sees a bounded number per group.
     """
 
     def best(rows: DataFrame, *groups: str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(_TOP_SALTS)))
+    salted = df.withColumn("_salt", F.spark_partition_id() % _TOP_SALTS)
     return best(best(salted, *keys, "_salt").drop("_salt"), *keys)

@@ -1,44 +1,43 @@
-"""Column-by-column profiles. Each function takes named tables and reads each of them once."""
+"""Column-by-column profiles. Each function reads each of its tables once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, TimestampNTZType
+from pyspark.sql.types import NumericType, StringType, TimestampNTZType
 
 from tablelab.functions.columns import constant, quoted
 from tablelab.functions.dates import epoch_micros, from_epoch_seconds
+from tablelab.operators.cells import Cells
 from tablelab.operators.ordering import rank_within
-from tablelab.operators.quantiles import QUARTILES, frequencies, stack_columns, summarize
+from tablelab.operators.quantiles import QUARTILES, Frequencies
 from tablelab.operators.relational import join_per_group, union_all, with_share
 
 Tables = Mapping[str, DataFrame]
 
-COLUMN = ["table_name", "column_name"]
-
-_FIVE_NUMBERS = ["min_value", *QUARTILES, "max_value"]
+_FIVE_NUMBERS = ("min_value", *QUARTILES, "max_value")
 
 
 def table_info(tables: Tables) -> DataFrame:
     """Each column's place, type and number of non-null values, with the shape of its table."""
-
-    def info(df: DataFrame) -> DataFrame:
-        declared = constant([{"name": n, "kind": k} for n, k in df.dtypes], "array<struct<name string, kind string>>")
-        filled = ", ".join(f"count({quoted(name)})" for name in df.columns)
-        return (
-            df.selectExpr("count(*) AS n_rows", f"array({filled}) AS filled")
-            .select("n_rows", declared.alias("declared"), F.posexplode("filled").alias("place", "n_present"))
-            .selectExpr(
-                "declared[place].name AS column_name",
-                "place + 1 AS column_no",
-                "declared[place].kind AS data_type",
-                "n_rows",
-                "size(declared) AS n_columns",
-                "n_present",
-            )
+    return union_all({name: _columns_of(df) for name, df in tables.items()}, "table_name")
+
+
+def _columns_of(df: DataFrame) -> DataFrame:
+    declared = [{"name": name, "kind": kind} for name, kind in df.dtypes]
+    filled = ", ".join(f"count({quoted(name)})" for name in df.columns)
+    return (
+        df.selectExpr("count(*) AS n_rows", f"posexplode(array({filled})) AS (place, n_present)")
+        .withColumn("declared", constant(declared, "array<struct<name string, kind string>>"))
+        .selectExpr(
+            "declared[place].name AS column_name",
+            "place + 1 AS column_no",
+            "declared[place].kind AS data_type",
+            "n_rows",
+            f"{len(declared)} AS n_columns",
+            "n_present",
         )
-
-    return _per_table(tables, info)
+    )
 
 
 def missing_report(tables: Tables) -> DataFrame:
@@ -46,7 +45,8 @@ def missing_report(tables: Tables) -> DataFrame:
     table = Window.partitionBy("table_name")
     gaps = table_info(tables).withColumn("n_missing", F.expr("n_rows - n_present")).where("n_missing > 0")
     return gaps.select(
-        *COLUMN,
+        "table_name",
+        "column_name",
         "n_missing",
         F.expr("100D * n_missing / n_rows AS percent_missing"),
         F.sum("n_missing").over(table).alias("table_missing"),
@@ -56,36 +56,45 @@ def missing_report(tables: Tables) -> DataFrame:
 
 def describe_numeric(tables: Tables) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of every numeric column."""
-    summary = summarize(frequencies(_cells(tables, NumericType, "double"), COLUMN), COLUMN)
-    return summary.select(*COLUMN, "n", "mean", "std", *_FIVE_NUMBERS)
+    cells = Cells.of_tables(tables, NumericType, "double")
+    summary = Frequencies.of(cells.padded(), ["slot"]).summary()
+    return cells.name(summary.select("slot", "n", "mean", "std", *_FIVE_NUMBERS))
 
 
 def describe_timestamps(tables: Tables) -> DataFrame:
     """Count, mean, range and exact quartiles of every zone-less time column, to the second below."""
-    counts = frequencies(_cells(tables, TimestampNTZType, "timestamp_ntz"), COLUMN, epoch_micros("value"))
-    # The sum of microseconds outgrows a double, so the mean is taken in whole numbers.
-    sums = counts.where("value IS NOT NULL").groupBy(*COLUMN).agg(
-        F.expr("sum(CAST(CAST(value AS bigint) AS decimal(18)) * CAST(n AS decimal(18))) AS micros")
+    cells = Cells.of_tables(tables, TimestampNTZType, "timestamp_ntz")
+    counts = Frequencies.of(cells.padded(), ["slot"], epoch_micros("value"))
+    # A sum of microseconds outgrows a double, so the mean is taken in whole numbers.
+    means = (
+        counts.table.dropna()
+        .groupBy("slot")
+        .agg(
+            F.expr("sum(CAST(bigint(value) AS decimal(18)) * CAST(n AS decimal(18))) AS micros"),
+            F.expr("sum(n) * 1000000BD AS divisor"),
+        )
+        .selectExpr("slot", "(micros - pmod(micros, divisor)) DIV divisor AS mean_seconds")
     )
-    summary = join_per_group(summarize(counts, COLUMN), sums, COLUMN)
-    mean_seconds = F.expr("(micros - pmod(micros, nullif(n, 0) * 1000000BD)) DIV (nullif(n, 0) * 1000000BD)")
-    return summary.select(
-        *COLUMN,
+    described = join_per_group(counts.summary(), means, ["slot"]).select(
+        "slot",
         "n",
-        from_epoch_seconds(mean_seconds).alias("mean"),
+        from_epoch_seconds("mean_seconds").alias("mean"),
         *(from_epoch_seconds(F.expr(f"floor({name} / 1e6)")).alias(name) for name in _FIVE_NUMBERS),
     )
+    return cells.name(described)
 
 
 def describe_categorical(tables: Tables) -> DataFrame:
     """Count, distinct count and most frequent value (the first on ties) of every text column."""
-    counts = _cells(tables, StringType, "string").groupBy(*COLUMN, "value").agg(F.count("value").alias("n"))
-    return counts.groupBy(*COLUMN).agg(
-        F.sum("n").alias("n"),
-        F.count("value").alias("n_distinct"),
-        F.expr("min_by(value, struct(-n, value)) AS top_value"),
-        F.expr("nullif(max(n), 0) AS top_count"),
+    cells = Cells.of_tables(tables, StringType, "string")
+    counts = cells.padded().groupBy("slot", "value").agg(F.count("value").alias("hits"))
+    described = counts.groupBy("slot").agg(
+        F.expr("sum(hits) AS n"),
+        F.expr("count(value) AS n_distinct"),
+        F.expr("min_by(value, struct(-hits, value)) AS top_value"),
+        F.expr("nullif(max(hits), 0) AS top_count"),
     )
+    return cells.name(described)
 
 
 def approx_describe_numeric(tables: Tables, accuracy: int = 5000) -> DataFrame:
@@ -93,14 +102,16 @@ def approx_describe_numeric(tables: Tables, accuracy: int = 5000) -> DataFrame:
 
     A quartile's rank is off by about ``n / accuracy`` at most, and only the sketches are shuffled.
     """
-    sketched = _cells(tables, NumericType, "double").groupBy(*COLUMN).agg(
+    cells = Cells.of_tables(tables, NumericType, "double")
+    by_column = cells.padded().groupBy("slot")
+    sketched = by_column.agg(
         F.count("value").alias("n"),
         F.min("value").alias("min_value"),
         F.percentile_approx("value", list(QUARTILES.values()), accuracy).alias("quartiles"),
         F.max("value").alias("max_value"),
     )
     quartiles = (f"quartiles[{place}] AS {name}" for place, name in enumerate(QUARTILES))
-    return sketched.selectExpr(*COLUMN, "n", "min_value", *quartiles, "max_value")
+    return cells.name(sketched.selectExpr("slot", "n", "min_value", *quartiles, "max_value"))
 
 
 def approx_describe_categorical(tables: Tables, tracked_values: int = 10_000) -> DataFrame:
@@ -109,54 +120,45 @@ def approx_describe_categorical(tables: Tables, tracked_values: int = 10_000) ->
     The distinct count is good to about 1%, the top frequency to about ``3 * n / tracked_values``.
     Where no value stands out by that much, the first one is named, with a count of 1.
     """
-    sketched = _cells(tables, StringType, "string").groupBy(*COLUMN).agg(
-        F.count("value").alias("n"),
+    cells = Cells.of_tables(tables, StringType, "string")
+    by_column, present = cells.padded().groupBy("slot"), "FILTER (WHERE value IS NOT NULL)"
+    sketched = by_column.agg(
+        F.expr("count(value) AS n"),
         # Hashed first, because the sketch skips empty text.
-        F.expr("hll_sketch_agg(xxhash64(value), 15) FILTER (WHERE value IS NOT NULL) AS seen"),
-        F.expr(f"get(approx_top_k(value, 1, {tracked_values}) FILTER (WHERE value IS NOT NULL), 0) AS top"),
-        F.min("value").alias("first_value"),
+        F.expr(f"hll_sketch_agg(xxhash64(value), 15) {present} AS seen"),
+        F.expr(f"get(approx_top_k(value, 1, {tracked_values}) {present}, 0) AS top"),
+        F.expr("min(value) AS first_value"),
     )
-    return sketched.selectExpr(
-        *COLUMN,
+    described = sketched.selectExpr(
+        "slot",
         "n",
         "least(hll_sketch_estimate(seen), n) AS n_distinct",
         "coalesce(top.item, first_value) AS top_value",
         "if(n > 0, coalesce(top.count, 1), NULL) AS top_count",
     )
+    return cells.name(described)
+
+
+def count_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name``, each ``value`` of that column as text, null included, and its count ``n``."""
+    cells = Cells.of_columns(df, columns, "string")
+    return cells.name(cells.rows.groupBy("slot", "value").agg(F.count("*").alias("n")))
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], *, keep_missing: bool = True) -> DataFrame:
-    """Each column's values with count ``n`` and ``rank``: most frequent first, then in order, null last."""
-    cells = stack_columns(df, columns, "string")
-    counts = (cells if keep_missing else cells.dropna()).groupBy("column_name", "value").agg(F.count("*").alias("n"))
-    ranked = rank_within(counts, ["column_name"], [F.desc("n"), F.asc_nulls_last("value")], "rank")
+    """``count_values`` with a ``rank`` per column: most frequent first, then in order, null last."""
+    counts = count_values(df, columns)
+    order = [F.desc("n"), F.asc_nulls_last("value")]
+    ranked = rank_within(counts if keep_missing else counts.dropna(), ["column_name"], order, "rank")
     return ranked.select("column_name", "rank", "value", "n")
 
 
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's different non-null values."""
-    return stack_columns(df, columns, "string").dropna().distinct()
+    """``column_name`` and each different non-null ``value`` of that column."""
+    return count_values(df, columns).drop("n").where("value IS NOT NULL")
 
 
 def class_shares(df: DataFrame, label: str, keys: Sequence[str] = ()) -> DataFrame:
     """Count ``n`` and ``share`` of each non-null label, overall or per group."""
     counts = df.where(F.isnotnull(label)).groupBy(*keys, label).agg(F.count("*").alias("n"))
     return with_share(counts, "n", keys)
-
-
-def _per_table(tables: Tables, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    return union_all({name: step(df) for name, df in tables.items()}, "table_name")
-
-
-def _cells(tables: Tables, kind: type[DataType], data_type: str) -> DataFrame:
-    """The cells of all columns of one kind, and a null for each so that an empty table is listed too."""
-
-    def cells(df: DataFrame) -> DataFrame:
-        columns = [field.name for field in df.schema if isinstance(field.dataType, kind)]
-        listed = df.sparkSession.range(1, numPartitions=1).select(
-            F.explode(constant(columns, "array<string>")).alias("column_name"),
-            F.expr(f"CAST(NULL AS {data_type}) AS value"),
-        )
-        return stack_columns(df, columns, data_type).union(listed) if columns else listed
-
-    return _per_table(tables, cells)

@@ -5,71 +5,91 @@ is read once into a table of value counts, and quantiles are found from its runn
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Self, TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import ColumnOrName, as_column, quoted
+from tablelab.operators.cells import Cells
 from tablelab.operators.ordering import running_totals
 from tablelab.workspace import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-
-def stack_columns(
-    df: DataFrame, columns: Sequence[str], data_type: str = "double", keep: Sequence[str] = ()
-) -> DataFrame:
-    """One row per cell, as ``column_name`` and ``value``, so that one pass serves many columns."""
-    cells = df.selectExpr(*keep, *(f"CAST({quoted(name)} AS {data_type}) {quoted(name)}" for name in columns))
-    return cells.unpivot(list(keep), None, "column_name", "value")
-
-
-def frequencies(df: DataFrame, keys: Sequence[str], value: ColumnOrName = "value") -> DataFrame:
-    """A checkpointed table of ``keys``, ``value`` and its count ``n``; null is counted too."""
-    counted = df.groupBy(*keys, as_column(value).cast("double").alias("value"))
-    return checkpoint(counted.agg(F.count("*").alias("n")))
-
-
-def summarize(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
-    """Describe each group of a frequency table.
-
-    Gives ``n``, ``n_missing``, ``mean``, the sample deviation ``std``, ``min_value``, ``max_value``,
-    ``mode_value`` (the smallest on ties) and one column per entry of ``quantiles``, interpolated
-    linearly. Statistics that the caller does not select are not computed.
-    """
-    weighted = counts.selectExpr("*", "if(value IS NULL, 0, n) AS present", "coalesce(value * n, 0D) AS mass")
-    ranked = running_totals(weighted, keys, ["value"], ["present", "mass"])
-    squares = "sum(n * pow(value - try_divide(mass_total, present_total), 2))"
-    statistics = {
-        "n": "sum(present)",
-        "n_missing": "sum(n - present)",
-        "mean": "if(min(value) = max(value), min(value), try_divide(sum(mass), sum(present)))",
-        "std": f"if(sum(present) > 1, if(min(value) = max(value), 0, sqrt({squares} / (sum(present) - 1))), NULL)",
-        "min_value": "min(value)",
-        "max_value": "max(value)",
-        "mode_value": "min_by(value, struct(-present, value))",
-        **{name: _quantile(probability) for name, probability in quantiles.items()},
-    }
-    return ranked.groupBy(*keys).agg(*(F.expr(f"{sql} AS {quoted(name)}") for name, sql in statistics.items()))
+Number = TypeVar("Number", Column, float)
+
+_CONSTANT = "min(value) = max(value)"
+_VARIANCE = "sum(n * deviation * deviation) / (sum(present) - 1)"
+_STATISTICS = {
+    "n": "sum(present)",
+    "n_missing": "sum(n - present)",
+    "mean": f"if({_CONSTANT}, min(value), try_divide(sum(mass), sum(present)))",
+    "std": f"CASE WHEN sum(present) > 1 THEN if({_CONSTANT}, 0, sqrt({_VARIANCE})) END",
+    "min_value": "min(value)",
+    "max_value": "max(value)",
+    "mode_value": "min_by(value, struct(-present, value))",
+}
+
+
+@dataclass(frozen=True)
+class Frequencies:
+    """A ``table`` of ``keys``, ``value`` and its count ``n``, with ``size`` rows at most."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    size: int
+
+    @classmethod
+    def of(cls, df: DataFrame, keys: Sequence[str], value: ColumnOrName = "value") -> Self:
+        """Count each group's values, null included, and checkpoint the counts."""
+        table = checkpoint(_regroup(df, keys, value, F.count("*")))
+        return cls(table, keys, table.count())
+
+    def after(self, change: Column) -> Self:
+        """The frequencies that the data would have after ``change``, an expression of ``value``."""
+        return replace(self, table=_regroup(self.table, self.keys, change, F.sum("n")))
+
+    def summary(self, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
+        """Describe each group. Statistics that the caller does not select are not computed.
+
+        Gives ``n``, ``n_missing``, ``mean``, the sample deviation ``std``, ``min_value``,
+        ``max_value``, ``mode_value`` (the smallest on ties) and one column per entry of
+        ``quantiles``, interpolated linearly.
+        """
+        weighted = self.table.selectExpr(
+            "*", "if(value IS NULL, 0, n) AS present", "coalesce(value * n, 0) AS mass"
+        )
+        ranked = running_totals(weighted, self.keys, ["value"], ["present", "mass"], self.size)
+        statistics = {**_STATISTICS, **{name: _quantile(share) for name, share in quantiles.items()}}
+        return (
+            ranked.withColumn("deviation", F.expr("value - try_divide(mass_total, present_total)"))
+            .groupBy(*self.keys)
+            .agg(*(F.expr(f"{sql} AS {quoted(name)}") for name, sql in statistics.items()))
+        )
+
+
+def _regroup(df: DataFrame, keys: Sequence[str], value: ColumnOrName, count: Column) -> DataFrame:
+    return df.groupBy(*keys, as_column(value).cast("double").alias("value")).agg(count.alias("n"))
 
 
 def _quantile(probability: float) -> str:
     if not 0 <= probability <= 1:
         raise ValueError(f"A quantile needs a probability from 0 to 1, not {probability}.")
     position = f"{float(probability)!r}D * (present_total - 1)"
-    below, above = (f"min(value) FILTER (WHERE present_running > {to}({position}))" for to in ("floor", "ceil"))
+    below = f"min(value) FILTER (WHERE present_running > floor({position}))"
+    above = f"min(value) FILTER (WHERE present_running > ceil({position}))"
     return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
 
 
 def column_statistics(
     df: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
-    """``summarize`` for whole columns: one row per ``column_name``, also when ``df`` is empty."""
-    counts = frequencies(stack_columns(df, columns), ["column_name"])
-    every_column = df.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(columns))).alias("column_name"), F.lit(None).alias("value"), F.lit(0).alias("n")
-    )
-    return summarize(counts.union(every_column), ["column_name"], quantiles)
+    """``Frequencies.summary`` for whole columns: one row per ``column_name``, also when ``df`` is empty."""
+    cells = Cells.of_columns(df, columns)
+    summary = Frequencies.of(cells.padded(), ["slot"]).summary(quantiles)
+    return cells.name(summary.withColumn("n_missing", F.col("n_missing") - 1))
 
 
 def quantile(df: DataFrame, column: str, probability: float) -> float | None:
@@ -77,7 +97,7 @@ def quantile(df: DataFrame, column: str, probability: float) -> float | None:
     return column_statistics(df, [column], {"cut": probability}).select("cut").collect()[0].cut
 
 
-def tukey_fences(q1: Column | float, q3: Column | float) -> tuple[Column, Column] | tuple[float, float]:
+def tukey_fences(q1: Number, q3: Number) -> tuple[Number, Number]:
     """The bounds one and a half interquartile ranges beyond the quartiles."""
     reach = (q3 - q1) * 1.5
     return q1 - reach, q3 + reach

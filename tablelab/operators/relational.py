@@ -12,6 +12,7 @@ from tablelab.functions.numbers import round_half_even
 from tablelab.session import max_broadcast_bytes
 from tablelab.workspace import checkpoint
 
+# What a row and a field take in a broadcast hash table, apart from the bytes of their text.
 _BYTES_PER_ROW = 48
 _BYTES_PER_FIELD = 16
 
@@ -51,11 +52,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -
     return df.groupBy(*keys).agg(*others).select(*df.columns)
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Measure a table of plain columns and mark it for broadcast if it is within the limit."""
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Mark a table of plain columns for broadcast if its size is within the limit.
+
+    The size is measured, unless it follows from ``max_rows`` because the table holds no text.
+    """
+    fixed = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(df.columns)
     text = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in df.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_BYTES_PER_ROW + _BYTES_PER_FIELD * len(df.columns)}L", *text])
-    size = df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    if text or max_rows is None:
+        size = df.selectExpr(f"coalesce(sum({' + '.join([f'{fixed}L', *text])}), 0)").first()[0]
+    else:
+        size = fixed * max_rows
     return F.broadcast(df) if size <= max_broadcast_bytes(df.sparkSession) else df
 
 
@@ -78,14 +85,15 @@ def look_up_per_group(df: DataFrame, figures: DataFrame, keys: Sequence[str]) ->
     return join_per_group(df, broadcast_if_small(checkpoint(figures)) if keys else figures, keys)
 
 
-def with_share(df: DataFrame, measure: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``share``: the row's part of its group's ``measure``, null where that adds up to 0."""
-    totals = df.groupBy(*keys).agg(F.sum(measure).alias("_total"))
-    shared = join_per_group(df, totals, keys).withColumn("share", F.try_divide(measure, "_total"))
+def with_share(counts: DataFrame, measure: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``share`` to an aggregate: the row's part of its group's ``measure``, null if that adds up to 0."""
+    counts = checkpoint(counts)
+    totals = counts.groupBy(*keys).agg(F.sum(measure).alias("_total"))
+    shared = join_per_group(counts, totals, keys).withColumn("share", F.try_divide(measure, "_total"))
     return shared.drop("_total")
 
 
 def group_totals(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Row count ``n`` and ``total`` per group; a null key is left out and an empty sum is 0."""
-    total = F.coalesce(F.sum(value), F.lit(0))
-    return df.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("n"), total.alias("total"))
+    groups = df.dropna(subset=list(keys)).groupBy(*keys)
+    return groups.agg(F.count("*").alias("n"), F.zeroifnull(F.sum(value)).alias("total"))

@@ -5,31 +5,40 @@ equal values, so the chain is fitted on a frequency table and the table itself i
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import conditional_update
 from tablelab.functions.numbers import clip
-from tablelab.operators.quantiles import frequencies, stack_columns, summarize, tukey_fences
+from tablelab.operators.cells import Cells
+from tablelab.operators.quantiles import Frequencies, tukey_fences
 
-# A repair takes a column and a row of ``summarize`` statistics of that column.
+# A repair takes a column and that column's row of ``Frequencies.summary``.
 Repair = Callable[[Column, Row], Column]
 
 
 def impute_median(value: Column, statistics: Row) -> Column:
+    """Fill gaps with the interpolated median."""
     return F.coalesce(value, F.lit(statistics.median))
 
 
 def impute_mean(value: Column, statistics: Row) -> Column:
+    """Fill gaps with the mean."""
     return F.coalesce(value, F.lit(statistics.mean))
 
 
 def impute_mode(value: Column, statistics: Row) -> Column:
+    """Fill gaps with the smallest of the most frequent values."""
     return F.coalesce(value, F.lit(statistics.mode_value))
 
 
+def clamp_to_fences(value: Column, statistics: Row) -> Column:
+    """Move values beyond one and a half interquartile ranges from the quartiles to that distance."""
+    return clip(value, *tukey_fences(statistics.q1, statistics.q3))
+
+
 def raise_to(floor: float) -> Repair:
     """Lift values below ``floor`` to it."""
     return lambda value, _: clip(value, lower=floor)
@@ -45,9 +54,15 @@ def median_below(limit: float) -> Repair:
     return lambda value, statistics: conditional_update(value, (value < limit, statistics.median))
 
 
-def clamp_to_fences(value: Column, statistics: Row) -> Column:
-    """Move values beyond one and a half interquartile ranges from the quartiles to that distance."""
-    return clip(value, *tukey_fences(statistics.q1, statistics.q3))
+def together(*repairs: Repair) -> Repair:
+    """Several repairs as one step, all using the statistics from before the first."""
+    return lambda value, statistics: _chain(value, repairs, [statistics] * len(repairs))
+
+
+def _chain(value: Column, repairs: Sequence[Repair], statistics: Sequence[Row]) -> Column:
+    for repair, found in zip(repairs, statistics):
+        value = repair(value, found)
+    return value
 
 
 @dataclass(frozen=True)
@@ -64,26 +79,25 @@ class FittedRepairs:
 
     def after(self, column: str, steps: int | None = None) -> Column:
         """The column after its first ``steps`` repairs, or all of them."""
-        value = F.col(column)
-        for repair, statistics in zip(self.recipe[column][:steps], self.statistics[column]):
-            value = repair(value, statistics)
-        return value
+        return _chain(F.col(column), self.recipe[column][:steps], self.statistics[column])
 
     def apply(self, df: DataFrame) -> DataFrame:
+        """Repair the fitted table, or new rows, with the fitted statistics."""
         return df.withColumns({column: self.after(column) for column in self.recipe})
 
 
 def fit_repairs(df: DataFrame, recipe: Mapping[str, Sequence[Repair]]) -> FittedRepairs:
     """Find the statistics for every step of ``recipe``. A column without values is left as it is."""
-    counts = frequencies(stack_columns(df, list(recipe)), ["column_name"])
-    statistics = {column: [] for column in recipe}
+    columns = list(recipe)
+    original = Frequencies.of(Cells.of_columns(df, columns).rows, ["slot"])
+    statistics = {column: [] for column in columns}
+    slot, value = F.col("slot"), F.col("value")
     for step in range(max(map(len, recipe.values()))):
-        counts = counts.where(F.col("column_name").isin([name for name in recipe if len(recipe[name]) > step]))
-        value, changes = F.col("value"), []
-        for found in summarize(counts, ["column_name"]).where("n > 0").collect():
-            statistics[found.column_name].append(found)
-            repair = recipe[found.column_name][step]
-            changes.append((F.col("column_name") == found.column_name, repair(value, found)))
-        repaired = conditional_update(value, *changes).alias("value")
-        counts = counts.groupBy("column_name", repaired).agg(F.sum("n").alias("n"))
+        due = {number: name for number, name in enumerate(columns) if len(recipe[name]) > step}
+        counts = replace(original, table=original.table.where(slot.isin(*due)))
+        if step:
+            so_far = ((slot == number, _chain(value, recipe[n], statistics[n])) for number, n in due.items())
+            counts = counts.after(conditional_update(value, *so_far))
+        for found in counts.summary().where("n > 0").collect():
+            statistics[due[found.slot]].append(found)
     return FittedRepairs(recipe, statistics)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.columns import ColumnOrName, map_values
 from tablelab.operators.ordering import rows_before, top_k_per_group
+from tablelab.session import shuffle_partitions
 
 MAX_CLASSES = 100
 
@@ -115,7 +116,7 @@ def shuffle_rows(df: DataFrame, key: str, seed: int, name: str = "row_no") -> Da
 
 def _shuffle(df: DataFrame, key: str, seed: int, name: str) -> tuple[DataFrame, int]:
     # The leading bits of the draw cut the order into even ranges, a few dozen per shuffle partition.
-    bits = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 4
+    bits = shuffle_partitions(df.sparkSession).bit_length() + 4
     draw = random_draw(seed, key)
     part = F.shiftrightunsigned(draw, 64 - bits)
     sizes = dict(df.groupBy(part).count().collect())

@@ -88,7 +88,7 @@ def _tokens(df: DataFrame, key: str, words: Column, carried: list[str]) -> DataF
     Only a text's first row carries its other columns, which saves joining them back on later.
     """
     return (
-        df.withColumn("_tokens", F.regexp_extract_all(words, F.lit("[^ ]{2,}+"), 0))
+        df.withColumn("_tokens", F.regexp_extract_all(words, F.lit(r"\S\S+"), 0))
         .withColumn("_but", F.expr("nullif(array_position(_tokens, 'but'), 0) - 1"))
         .select("*", F.posexplode_outer("_tokens").alias("_place", "_token"))
         .withColumn("_leads", F.expr("coalesce(_place, 0) = 0"))

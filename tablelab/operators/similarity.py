@@ -2,17 +2,20 @@
 
 Joining ratings to themselves would shuffle every pair of items of every user. Instead the
 catalogue is cut into blocks, a user's ratings become one short vector per block, and each task adds
-the vectors' products into one block-by-block tile at a time. Only tile totals are shuffled, so that
-traffic does not grow with the number of users, and no user or item is too heavy for a task.
+the vectors' products into one block-by-block tile at a time. Only the tiles' totals are shuffled,
+and no user or item is too heavy for a task.
 
 Ratings have the columns ``user``, ``item`` and a positive ``rating``, with one row per user and
 item. The catalogue has one row per ``item``; ratings of other items are ignored.
 """
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -22,25 +25,44 @@ from pyspark.sql import functions as F
 from tablelab.operators.ordering import number_rows
 from tablelab.operators.relational import broadcast_if_small
 from tablelab.operators.sampling import random_uniform
+from tablelab.session import shuffle_partitions
 from tablelab.workspace import checkpoint
 
-# A tile of this width takes 48 MB in a task.
+# A tile of this width takes 64 MB in a task.
 BLOCK_SIZE = 2048
 
-_PRODUCTS_PER_STEP = 1 << 20
+_PRODUCTS_PER_STEP = 1 << 16
+_MIN_SALTS = 4
 _CELLS = "place_a bigint, place_b bigint, co_raters bigint, dot double"
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """The catalogue's ``items`` with their ``place`` in id order, cut into blocks of equal ``width``."""
+
+    items: DataFrame
+    size: int
+    blocks: int
+    width: int
+
+    @classmethod
+    def of(cls, catalogue: DataFrame, block_size: int) -> Self:
+        items = number_rows(catalogue.select("item"), ["item"], "place", start=0)
+        size = max(items.count(), 1)
+        blocks = math.ceil(size / block_size)
+        return cls(broadcast_if_small(items, size), size, blocks, math.ceil(size / blocks))
+
+
 def item_similarity(ratings: DataFrame, catalogue: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``co_raters`` and ``similarity`` of each pair ``item_a < item_b`` that someone rated both of.
 
     Unrated counts as 0 and nothing is centred, so an item's norm runs over all of its ratings.
     """
-    items, blocks = _place_items(catalogue, block_size)
-    cells = checkpoint(_dot_products(ratings.join(items, "item"), blocks, block_size))
+    layout = _Layout.of(catalogue, block_size)
+    cells = checkpoint(_dot_products(ratings.join(layout.items, "item"), layout))
     # An item's product with itself is its squared norm.
     norms = cells.where("place_a = place_b").selectExpr("place_a AS place", "sqrt(dot) AS norm")
-    return _cosines(cells, broadcast_if_small(norms.join(items, "place")))
+    return _cosines(cells, broadcast_if_small(norms.join(layout.items, "place"), layout.size))
 
 
 def approx_item_similarity(
@@ -52,87 +74,106 @@ def approx_item_similarity(
     chance ``sqrt(oversampling / n)`` and is weighted up to match, while the norms stay exact. A
     pair of similarity ``s`` then rests on about ``s * oversampling`` users, however long the log is.
     """
-    items, blocks = _place_items(catalogue, BLOCK_SIZE)
-    ratings = checkpoint(ratings)
+    layout, ratings = _Layout.of(catalogue, BLOCK_SIZE), checkpoint(ratings)
     per_item = ratings.groupBy("item").agg(
-        F.expr("sqrt(sum(rating * rating)) AS norm"), F.expr(f"least(1, sqrt({oversampling}D / count(*))) AS chance")
+        F.expr("sqrt(sum(rating * rating)) AS norm"),
+        F.least(F.lit(1.0), F.sqrt(oversampling / F.count("*"))).alias("chance"),
     )
-    norms = broadcast_if_small(checkpoint(per_item.join(items, "item")))
+    norms = broadcast_if_small(checkpoint(per_item.join(layout.items, "item")), layout.size)
     sampled = (
         ratings.join(norms, "item")
         .where(random_uniform(seed, "user", "item") < F.col("chance"))
         .selectExpr("user", "place", "rating / chance AS rating")
     )
-    estimates = _cosines(_dot_products(sampled, blocks, BLOCK_SIZE), norms)
+    estimates = _cosines(_dot_products(sampled, layout), norms)
     return estimates.where(F.col("similarity") >= threshold).drop("co_raters")
 
 
-def _place_items(catalogue: DataFrame, block_size: int) -> tuple[DataFrame, int]:
-    """The items with their ``place`` in id order, from 0, and the number of blocks they fill."""
-    items = number_rows(catalogue.select("item"), ["item"], "place", start=0)
-    return broadcast_if_small(items), -(-items.count() // block_size)
-
-
 def _cosines(cells: DataFrame, norms: DataFrame) -> DataFrame:
-    pairs = cells.where("place_a < place_b")
+    pairs, norms = cells.where("place_a < place_b"), norms.select("place", "item", "norm")
     for side in "ab":
-        renamed = norms.select("place", "item", "norm").toDF(f"place_{side}", f"item_{side}", f"norm_{side}")
-        pairs = pairs.join(renamed, f"place_{side}")
-    return pairs.selectExpr("item_a", "item_b", "co_raters", "least(1, dot / (norm_a * norm_b)) AS similarity")
+        pairs = pairs.join(norms.toDF(f"place_{side}", f"item_{side}", f"norm_{side}"), f"place_{side}")
+    similarity = F.expr("least(1, dot / (norm_a * norm_b)) AS similarity")
+    return pairs.select("item_a", "item_b", "co_raters", similarity)
 
 
-def _dot_products(ratings: DataFrame, blocks: int, block_size: int) -> DataFrame:
+def _dot_products(ratings: DataFrame, layout: _Layout) -> DataFrame:
     """The non-zero cells on and above the diagonal of the item-by-item product."""
-    vectors = (
-        ratings.groupBy("user", F.expr(f"place DIV {block_size} AS block"))
-        .agg(F.expr(f"collect_list(struct(int(place % {block_size}) AS slot, double(rating) AS rating)) AS vector"))
+    entry = f"struct(int(place % {layout.width}) AS slot, double(rating) AS rating)"
+    by_block = ratings.groupBy("user", F.expr(f"place DIV {layout.width} AS block"))
+    vectors = by_block.agg(F.expr(f"sort_array(collect_list({entry})) AS vector"))
+    sum_tiles = partial(_sum_tiles, blocks=layout.blocks, width=layout.width)
+    return (
+        _tile_inputs(vectors, layout.blocks)
+        .mapInArrow(sum_tiles, _CELLS)
+        .groupBy("place_a", "place_b")
+        .agg(F.sum("co_raters").alias("co_raters"), F.sum("dot").alias("dot"))
     )
-    if blocks <= 1:
-        tiles = vectors.selectExpr("0L AS tile", "vector AS a", "vector AS b")
-    else:
-        first, second = (vectors.toDF("user", f"block_{side}", side) for side in "ab")
-        # The salt spreads the tiles of popular items over many tasks.
-        salts = max(int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions")) // blocks, 4)
-        tiles = (
-            first.join(second, "user")
-            .where("block_a <= block_b")
-            .selectExpr(f"block_a * {blocks} + block_b AS tile", "a", "b", f"pmod(xxhash64(user), {salts}) AS salt")
-            .repartition("tile", "salt")
-            .sortWithinPartitions("tile")
-        )
-    partial_sums = tiles.mapInArrow(partial(_sum_tiles, blocks=max(blocks, 1), size=block_size), _CELLS)
-    return partial_sums.groupBy("place_a", "place_b").agg(F.sum("co_raters").alias("co_raters"), F.sum("dot").alias("dot"))
 
 
-def _sum_tiles(batches: Iterator[pa.RecordBatch], blocks: int, size: int) -> Iterator[pa.RecordBatch]:
-    """Add up the outer products of vectors ``a`` and ``b`` for each run of rows with one ``tile``."""
+def _tile_inputs(vectors: DataFrame, blocks: int) -> DataFrame:
+    """A user's vectors ``a`` and ``b`` for each ``tile`` that they feed, with a tile's rows adjacent."""
+    if blocks == 1:
+        return vectors.selectExpr("0L AS tile", "vector AS a")
+    rows, columns = (vectors.toDF("user", f"block_{side}", side) for side in "ab")
+    # The salt spreads the tiles of popular items over many tasks.
+    salts = max(shuffle_partitions(vectors.sparkSession) // blocks, _MIN_SALTS)
+    return (
+        rows.join(columns, "user")
+        .where("block_a <= block_b")
+        .withColumn("tile", F.expr(f"block_a * {blocks} + block_b"))
+        .repartition("tile", F.pmod(F.xxhash64("user"), F.lit(salts)))
+        .select("tile", "a", "b")
+        .sortWithinPartitions("tile")
+    )
+
+
+def _sum_tiles(batches: Iterator[pa.RecordBatch], blocks: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Add up the outer products of each tile's vectors, and give the cells that got any."""
     for tile, runs in groupby(_tile_runs(batches), key=itemgetter(0)):
-        dots, counts = np.zeros(size * size), np.zeros(size * size, np.int32)
+        block_a, block_b = divmod(tile, blocks)
+        # The imaginary part counts the raters, so that one memory access updates both totals.
+        totals = np.zeros(width * width, complex)
         for _, run in runs:
-            for cells, products in _outer_products(run["a"], run["b"], size):
-                np.add.at(dots, cells, products)
-                np.add.at(counts, cells, np.int32(1))
-        filled = np.flatnonzero(counts)
-        place_a, place_b = tile // blocks * size + filled // size, tile % blocks * size + filled % size
-        cells = {"place_a": place_a, "place_b": place_b, "co_raters": counts[filled].astype(np.int64), "dot": dots[filled]}
-        yield pa.record_batch(cells).filter(place_a <= place_b)
+            for cells, products in _outer_products(run["a"], None if block_a == block_b else run["b"], width):
+                np.add.at(totals, cells, products + 1j)
+        filled = np.flatnonzero(totals.imag)
+        yield pa.record_batch(
+            {
+                "place_a": block_a * width + filled // width,
+                "place_b": block_b * width + filled % width,
+                "co_raters": totals.imag[filled].astype(np.int64),
+                "dot": totals.real[filled],
+            }
+        )
 
 
 def _tile_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
-        for tile, start, length in zip(*np.unique(batch["tile"].to_numpy(), return_index=True, return_counts=True)):
+        runs = np.unique(batch["tile"].to_numpy(), return_index=True, return_counts=True)
+        for tile, start, length in zip(*runs):
             yield int(tile), batch.slice(start, length)
 
 
-def _outer_products(a: pa.ListArray, b: pa.ListArray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Cell numbers and products of each entry of ``a`` with its row's entries of ``b``, in bounded steps."""
-    (slots_a, ratings_a), (slots_b, ratings_b) = ([part.to_numpy() for part in v.flatten().flatten()] for v in (a, b))
-    lengths_a, lengths_b = a.value_lengths().to_numpy(), b.value_lengths().to_numpy()
-    partners = np.repeat(lengths_b, lengths_a)
-    first_partner = np.repeat(np.cumsum(lengths_b) - lengths_b, lengths_a)
+def _outer_products(
+    a: pa.ListArray, b: pa.ListArray | None, width: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cell numbers and values of each row's ``a`` times ``b``, a bounded number at a time.
+
+    Without ``b`` it is ``a`` times itself, of which only the upper triangle is needed.
+    """
+    slots_a, ratings_a, lengths_a = _entries(a)
+    slots_b, ratings_b, lengths_b = _entries(a if b is None else b)
+    ends = np.repeat(np.cumsum(lengths_b), lengths_a)
+    partners = ends - np.arange(len(ends)) if b is None else np.repeat(lengths_b, lengths_a)
     steps = np.flatnonzero(np.diff(np.cumsum(partners) // _PRODUCTS_PER_STEP)) + 1
-    for entries in np.split(np.arange(len(partners)), steps):
+    for entries in np.split(np.arange(len(ends)), steps):
         counts = partners[entries]
         left = np.repeat(entries, counts)
-        right = np.repeat(first_partner[entries] - (np.cumsum(counts) - counts), counts) + np.arange(len(left))
-        yield slots_a[left] * np.int64(size) + slots_b[right], ratings_a[left] * ratings_b[right]
+        right = np.repeat(ends[entries] - np.cumsum(counts), counts) + np.arange(len(left))
+        yield slots_a[left] * np.int64(width) + slots_b[right], ratings_a[left] * ratings_b[right]
+
+
+def _entries(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    slots, ratings = vectors.flatten().flatten()
+    return slots.to_numpy(), ratings.to_numpy(), vectors.value_lengths().to_numpy()

@@ -35,7 +35,7 @@ def _train(spark: SparkSession, data_dir: str) -> tuple[LogisticModel, Stratifie
         lambda: SUBSCRIBER_FEATURES.fit(labelled),
         lambda: stratified_split(labelled, "subscriber_id", "churn", SEED),
     )
-    return fit_logistic(split.train, encoder, "subscriber_id", "churn"), split
+    return fit_logistic(split.train, encoder, "churn"), split
 
 
 def stored_churn_model(
@@ -87,7 +87,7 @@ def customer_churn_scoring(
 def churn_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the logistic churn model when it is fitted on all labelled subscribers."""
     labelled = _labelled(spark, data_dir)
-    model = fit_logistic(labelled, SUBSCRIBER_FEATURES.fit(labelled), "subscriber_id", "churn")
+    model = fit_logistic(labelled, SUBSCRIBER_FEATURES.fit(labelled), "churn")
     weights = [*zip(model.encoder.names, model.weights), ("intercept", model.intercept)]
     rows = [{"feature": name, "coefficient": weight} for name, weight in weights]
     return small_table(spark, rows, "feature string, coefficient double")

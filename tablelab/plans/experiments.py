@@ -14,7 +14,7 @@ HISTOGRAM_BINS = 20
 
 
 def _arm_statistics(observations: DataFrame) -> DataFrame:
-    return box_stats(observations.where("variant IS NOT NULL"), ["experiment_id", "variant"], "metric_value")
+    return box_stats(observations.where("variant IS NOT NULL"), "metric_value", ["experiment_id", "variant"])
 
 
 def _arm_densities(observations: DataFrame) -> DataFrame:

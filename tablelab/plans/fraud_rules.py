@@ -33,10 +33,10 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against false positive rates for every possible amount limit."""
-    return evaluation.roc_curve(labelled_payments(spark, data_dir), "is_fraud", ["amount"]).drop("score_name")
+    return evaluation.roc_curve(labelled_payments(spark, data_dir), "is_fraud", ["amount"]).drop("column_name")
 
 
 def roc_auc_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC AUC of each numeric payment column as a fraud score."""
     areas = evaluation.roc_auc(labelled_payments(spark, data_dir), "is_fraud", PAYMENT_FEATURES.scaled)
-    return areas.withColumnsRenamed({"n_positive": "n_fraud", "n_negative": "n_legitimate"})
+    return areas.toDF("score_name", "n_fraud", "n_legitimate", "auc")

@@ -1,21 +1,24 @@
 """Clean the checkout export and report on what was wrong with it."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tablelab.functions.columns import conditional_update
 from tablelab.functions.dates import weekday_name
 from tablelab.functions.parsing import coerce_numeric, parse_amount, parse_date
 from tablelab.functions.text import is_valid_email, mask_invalid, standardize_category, standardize_title
 from tablelab.operators import profile, repairs
+from tablelab.operators.cells import Cells
 from tablelab.operators.cleaning import count_copies, duplicate_report
 from tablelab.operators.distributions import box_stats, correlation_matrix, histogram, is_outside
-from tablelab.operators.quantiles import stack_columns, tukey_fences
-from tablelab.operators.relational import union_all, with_share
+from tablelab.operators.quantiles import tukey_fences
+from tablelab.operators.relational import with_share
 from tablelab.sources.csv_files import read_csv, write_csv
 from tablelab.sources.outputs import OutputFolder
 from tablelab.sources.schemas import SCHEMAS
@@ -33,6 +36,7 @@ NO_EMAIL = "No Email"
 MASKED_EMAIL = "Invalid/No Email Provided"
 
 NUMBER_READERS = {"age": coerce_numeric, "items_purchased": coerce_numeric, "purchase_amount": parse_amount}
+DATE_READERS = {"purchase_date": parse_date}
 LABEL_READERS = {
     "gender": partial(standardize_category, synonyms=GENDER_SYNONYMS),
     "product_category": partial(standardize_category, synonyms=CATEGORY_SYNONYMS),
@@ -40,8 +44,12 @@ LABEL_READERS = {
 }
 
 # Order matters: each step sees the values, filled ones included, that the step before it left.
+# Filling with the median does not move the median, so the first two repairs of age share a step.
 RECIPE = {
-    "age": (repairs.impute_median, repairs.median_above(OLDEST), repairs.median_below(YOUNGEST)),
+    "age": (
+        repairs.together(repairs.impute_median, repairs.median_above(OLDEST)),
+        repairs.median_below(YOUNGEST),
+    ),
     "purchase_amount": (repairs.impute_mean, repairs.clamp_to_fences),
     "items_purchased": (repairs.impute_mode, repairs.raise_to(FEWEST_ITEMS)),
     "rating": (repairs.impute_mode,),
@@ -59,12 +67,9 @@ class PurchaseCleaning:
 
     @classmethod
     def of(cls, raw: DataFrame) -> Self:
-        typed = {
-            **{name: read(name) for name, read in NUMBER_READERS.items()},
-            **{name: F.coalesce(read(name), F.lit(NO_LABEL)) for name, read in LABEL_READERS.items()},
-            "purchase_date": parse_date("purchase_date"),
-        }
-        parsed = stage(count_copies(raw).withColumns(typed))
+        typed = {name: read(name) for name, read in (NUMBER_READERS | DATE_READERS).items()}
+        labels = {name: F.coalesce(read(name), F.lit(NO_LABEL)) for name, read in LABEL_READERS.items()}
+        parsed = stage(count_copies(raw).withColumns(typed | labels))
         return cls(parsed, repairs.fit_repairs(parsed, RECIPE))
 
     def cleaned(self) -> DataFrame:
@@ -79,8 +84,9 @@ class PurchaseCleaning:
     def audit(self) -> DataFrame:
         """One row with the number of values that each step changed and the statistics it used."""
         statistic = self.fitted.statistic
-        age, amount, items = (self.fitted.after(name, steps=1) for name in MEASURES[:3])
-        lower, upper = tukey_fences(statistic("purchase_amount", 1, "q1"), statistic("purchase_amount", 1, "q3"))
+        age = F.coalesce("age", statistic("age", 0, "median"))
+        amount, items = (self.fitted.after(name, steps=1) for name in ("purchase_amount", "items_purchased"))
+        lower, upper = tukey_fences(*(statistic("purchase_amount", 1, name) for name in ("q1", "q3")))
         figures = {
             "rows_in": F.zeroifnull(F.sum("copies")),
             "repeats_removed": F.zeroifnull(F.sum("copies")) - F.count("*"),
@@ -102,10 +108,11 @@ class PurchaseCleaning:
         }
         return self.parsed.select(*figures.values()).toDF(*figures)
 
-    def measures_by_stage(self) -> DataFrame:
-        """The numeric cells as ``stage``, ``column_name`` and ``value``, before and after the repairs."""
-        stages = {"parsed": self.parsed, "cleaned": self.fitted.apply(self.parsed)}
-        return union_all({name: stack_columns(rows, MEASURES) for name, rows in stages.items()}, "stage")
+    def before_and_after(self, describe: Callable[..., DataFrame]) -> DataFrame:
+        """Apply a grouped operator to each numeric column at the stages 'parsed' and 'cleaned'."""
+        measures = self.parsed.select(*MEASURES)
+        cells = Cells.of_tables({"parsed": measures, "cleaned": self.fitted.apply(measures)}, DoubleType, "double")
+        return cells.name(describe(cells.rows, "value", keys=["slot"])).withColumnRenamed("table_name", "stage")
 
 
 def _invalid_emails(distinct_rows: DataFrame) -> DataFrame:
@@ -115,29 +122,36 @@ def _invalid_emails(distinct_rows: DataFrame) -> DataFrame:
     return with_share(counts, "n").where("email IS NOT NULL")
 
 
-def _spellings(raw: DataFrame, columns: list[str]) -> DataFrame:
-    cells = stack_columns(raw, columns, "string").dropna().withColumnRenamed("value", "raw_value")
-    return cells.groupBy("column_name", "raw_value").agg(F.count("*").alias("n"))
+def _spellings(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Counted first, so that each spelling is read once however often it occurs."""
+    counts = profile.count_values(read_table(spark, data_dir, "purchases"), columns)
+    return counts.where("value IS NOT NULL").withColumnRenamed("value", "raw_value")
 
 
-def _by_column(readers: dict) -> F.Column:
+def _read_spelling(readers: Mapping[str, Callable[[str], Column]]) -> Column:
     rules = ((F.col("column_name") == name, read("raw_value")) for name, read in readers.items())
     return conditional_update(F.lit(None), *rules)
 
 
+def _cleaning(spark: SparkSession, data_dir: str) -> PurchaseCleaning:
+    return PurchaseCleaning.of(read_table(spark, data_dir, "purchases"))
+
+
 def purchase_cleaning_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the raw export into a clean 13-column table and deliver it as CSV, with quality reports."""
     raw = read_table(spark, data_dir, "purchases", verify=True)
     cleaning = PurchaseCleaning.of(raw)
     cleaned = cleaning.cleaned()
-    both, output = {"raw": raw, "cleaned": cleaned}, OutputFolder(spark, output_dir)
+    both = {"raw": raw, "cleaned": cleaned}
+    without_ids = {name: df.drop("transaction_id", "customer_id") for name, df in both.items()}
+    output = OutputFolder(spark, output_dir)
     concurrently(
         spark,
         lambda: write_csv(cleaned, output.path("cleaned_purchases"), mode="overwrite"),
         lambda: output.write_all(
             column_types=lambda: profile.table_info(both),
             missing_values=lambda: profile.missing_report(both),
-            numeric_summary=lambda: profile.describe_numeric(both),
+            numeric_summary=lambda: profile.describe_numeric(without_ids),
             text_summary=lambda: profile.describe_categorical(both),
             audit=cleaning.audit,
             invalid_emails=lambda: _invalid_emails(cleaning.parsed),
@@ -148,25 +162,22 @@ def purchase_cleaning_job(spark: SparkSession, data_dir: str, output_dir: str |
 
 def purchase_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for what the cleaning recipe changed and which statistics it used."""
-    return PurchaseCleaning.of(read_table(spark, data_dir, "purchases")).audit()
+    return _cleaning(spark, data_dir).audit()
 
 
 def purchase_histograms_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the numeric columns as parsed and as cleaned."""
-    cells = PurchaseCleaning.of(read_table(spark, data_dir, "purchases")).measures_by_stage()
-    return histogram(cells, "value", HISTOGRAM_BINS, ["stage", "column_name"]).drop("density")
+    return _cleaning(spark, data_dir).before_and_after(partial(histogram, bins=HISTOGRAM_BINS)).drop("density")
 
 
 def purchase_box_stats_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plot figures of the numeric columns as parsed and as cleaned, to show which outliers went."""
-    cells = PurchaseCleaning.of(read_table(spark, data_dir, "purchases")).measures_by_stage()
-    return box_stats(cells, ["stage", "column_name"], "value")
+    return _cleaning(spark, data_dir).before_and_after(box_stats)
 
 
 def cleaned_purchase_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations between the numeric columns of the cleaned purchases."""
-    cleaned = PurchaseCleaning.of(read_table(spark, data_dir, "purchases")).cleaned()
-    return correlation_matrix(cleaned, [*MEASURES, "purchase_month"])
+    return correlation_matrix(_cleaning(spark, data_dir).cleaned(), [*MEASURES, "purchase_month"])
 
 
 def purchase_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,16 +187,14 @@ def purchase_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_type_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each typed-in number, amount and date is read as; null where it cannot be read."""
-    spellings = _spellings(read_table(spark, data_dir, "purchases"), [*NUMBER_READERS, "purchase_date"])
-    return spellings.withColumns(
-        {"number_value": _by_column(NUMBER_READERS), "date_value": _by_column({"purchase_date": parse_date})}
-    )
+    readings = {"number_value": _read_spelling(NUMBER_READERS), "date_value": _read_spelling(DATE_READERS)}
+    return _spellings(spark, data_dir, [*NUMBER_READERS, *DATE_READERS]).withColumns(readings)
 
 
 def purchase_category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of gender, category and city, with its standard form and how often it occurs."""
-    spellings = _spellings(read_table(spark, data_dir, "purchases"), list(LABEL_READERS))
-    return spellings.select("column_name", "raw_value", _by_column(LABEL_READERS).alias("standard_value"), "n")
+    standard = _read_spelling(LABEL_READERS).alias("standard_value")
+    return _spellings(spark, data_dir, list(LABEL_READERS)).select("column_name", "raw_value", standard, "n")
 
 
 def invalid_email_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +204,6 @@ def invalid_email_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchases_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the raw purchases as CSV and return what reads back from those files."""
-    path = OutputFolder(spark, output_dir).path("purchases")
+    path = OutputFolder(spark, output_dir).path("purchases_csv")
     write_csv(read_table(spark, data_dir, "purchases"), path, mode="overwrite")
     return read_csv(spark, path, SCHEMAS["purchases"])

@@ -31,8 +31,8 @@ def _histogram(orders: DataFrame) -> DataFrame:
 
 def _boxes(orders: DataFrame) -> DataFrame:
     groups = F.expr("stack(2, 'all', 'all', 'category', product_category) AS (scope, group_name)")
-    boxes = box_stats(orders.select(groups, "sales").where("group_name IS NOT NULL"), ["scope", "group_name"], "sales")
-    return boxes.drop("mean", "std", "min_value", "max_value")
+    grouped = orders.select(groups, "sales").where("group_name IS NOT NULL")
+    return box_stats(grouped, "sales", ["scope", "group_name"]).drop("mean", "std", "min_value", "max_value")
 
 
 def _points(orders: DataFrame) -> DataFrame:

@@ -30,6 +30,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the cluster has chosen for a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def max_rows_per_task(spark: SparkSession) -> int:
     """The largest group that one task may sort; larger groups are cut into ranges."""
     return int(spark.conf.get(MAX_ROWS_PER_TASK, "1000000"))
