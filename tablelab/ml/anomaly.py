@@ -11,7 +11,7 @@ from tablelab.ml.features import FeatureEncoder
 from tablelab.ml.isolation import IsolationForest, fit_isolation_forest
 from tablelab.operators.quantiles import quantile
 from tablelab.sources.outputs import MODEL, OutputFolder
-from tablelab.workspace import checkpoint
+from tablelab.workspace import stage
 
 
 def flag_below(df: DataFrame, raw_score: Column, threshold: float | None) -> DataFrame:
@@ -51,6 +51,6 @@ def fit_anomaly_detector(
     """A detector that flags the strangest ``contamination`` share of ``df``, and ``df`` with its flags."""
     encoded = encoder.transform(df)
     forest = fit_isolation_forest(encoded, key, "features", df.count(), seed)
-    scored = checkpoint(encoded.withColumn("_raw", forest.raw_score("features")).drop("features"))
+    scored = stage(encoded.withColumn("_raw", forest.raw_score("features")).drop("features"))
     threshold = quantile(scored, "_raw", contamination)
     return AnomalyDetector(encoder, forest, threshold), flag_below(scored, F.col("_raw"), threshold).drop("_raw")

@@ -1,7 +1,7 @@
 """Welch's unequal-variance t-test, for any number of experiments at once.
 
-Each sample is first reduced to a struct of count, mean and variance. That aggregate combines
-before the shuffle, so a huge experiment costs no more than its scan, and it also runs on streams.
+Each sample is first reduced to a struct of moments. That aggregate combines before the shuffle, so
+a huge experiment costs no more than its scan, and it also runs on streams.
 """
 
 from collections.abc import Sequence
@@ -13,20 +13,34 @@ from pyspark.sql import functions as F
 from tablelab.functions.probability import student_t_p_value
 from tablelab.workspace import checkpoint
 
+_SIDES = ("a", "b")
 
-def _sample(n: Column, mean: Column, variance: Column, lowest: Column, highest: Column) -> Column:
-    """A sample's moments. Merged sums leave a constant sample a trace of variance, which is removed."""
+
+def _moments(n: Column, mean: Column, spread: Column, lowest: Column, highest: Column) -> Column:
+    """Merged sums leave a constant sample a trace of spread, which would pass for a perfect signal."""
     constant = lowest == highest
     return F.struct(
         n.alias("n"),
         F.when(constant, lowest).otherwise(mean).alias("mean"),
-        F.when(n > 1, F.when(constant, 0.0).otherwise(variance)).alias("variance"),
+        F.when(constant, 0.0).otherwise(spread).alias("spread"),
+        lowest.alias("lowest"),
+        highest.alias("highest"),
     )
 
 
 def sample_moments(value: Column) -> Column:
-    """An aggregate: the struct ``(n, mean, variance)`` of the non-null values."""
-    return _sample(F.count(value), F.avg(value), F.var_samp(value), F.min(value), F.max(value))
+    """An aggregate: ``n``, ``mean``, the population variance ``spread``, ``lowest`` and ``highest``."""
+    return _moments(F.count(value), F.avg(value), F.var_pop(value), F.min(value), F.max(value))
+
+
+def _pooled_moments(side: str, anchor: Column, parts: WindowSpec) -> Column:
+    """Pool the moments of several parts. Sums are taken around ``anchor``, so a high level loses no digits."""
+    n, offset = F.col(f"{side}.n"), F.col(f"{side}.mean") - anchor
+    count = F.sum(n).over(parts)
+    shift = F.try_divide(F.sum(n * offset).over(parts), count)
+    square = F.try_divide(F.sum(n * (F.col(f"{side}.spread") + offset * offset)).over(parts), count)
+    lowest, highest = F.min(f"{side}.lowest").over(parts), F.max(f"{side}.highest").over(parts)
+    return _moments(count, anchor + shift, square - shift * shift, lowest, highest)
 
 
 def welch_test(samples: DataFrame, alpha: float = 0.05) -> DataFrame:
@@ -35,17 +49,15 @@ def welch_test(samples: DataFrame, alpha: float = 0.05) -> DataFrame:
     Adds ``t_statistic`` (a minus b), ``degrees_of_freedom`` and the two-sided ``p_value``, which
     are null if a sample has under two values or both are constant, and ``reject_null``.
     """
-    errors = samples.selectExpr("*", "try_divide(a.variance, a.n) AS _a", "try_divide(b.variance, b.n) AS _b")
+    squared_errors = {f"_{side}": F.expr(f"try_divide({side}.spread, {side}.n - 1)") for side in _SIDES}
+    degrees = "try_divide(pow(_a + _b, 2), try_divide(_a * _a, a.n - 1) + try_divide(_b * _b, b.n - 1))"
     return (
-        errors.selectExpr(
-            "*",
-            "try_divide(a.mean - b.mean, sqrt(_a + _b)) AS t_statistic",
-            "try_divide(pow(_a + _b, 2), try_divide(_a * _a, a.n - 1) + try_divide(_b * _b, b.n - 1))"
-            " AS degrees_of_freedom",
-        )
+        samples.withColumns(squared_errors)
+        .withColumn("t_statistic", F.expr("try_divide(a.mean - b.mean, sqrt(_a + _b))"))
+        .withColumn("degrees_of_freedom", F.expr(degrees))
         .withColumn("p_value", student_t_p_value("t_statistic", "degrees_of_freedom"))
         .withColumn("reject_null", F.coalesce(F.col("p_value") < alpha, F.lit(False)))
-        .drop("_a", "_b")
+        .drop(*squared_errors)
     )
 
 
@@ -67,71 +79,46 @@ class ABTest:
         """The observations that belong to one of the two arms and have a value."""
         return df.where(F.col(self.variant).isin(self.control, self.treatment) & F.isnotnull(self.value))
 
-    def _arm_values(self) -> dict[str, Column]:
-        arms = {"a": self.control, "b": self.treatment}
-        return {side: F.when(F.col(self.variant) == name, F.col(self.value)) for side, name in arms.items()}
-
-    def arms(self, df: DataFrame) -> DataFrame:
+    def arms(self, df: DataFrame, *within: str) -> DataFrame:
         """Per experiment, the moments of the control arm in ``a`` and of the treatment arm in ``b``."""
-        moments = (sample_moments(value).alias(side) for side, value in self._arm_values().items())
-        return df.groupBy(*self.keys).agg(*moments)
+        moments = [
+            sample_moments(F.when(F.col(self.variant) == name, F.col(self.value))).alias(side)
+            for side, name in zip(_SIDES, (self.control, self.treatment))
+        ]
+        return df.groupBy(*self.keys, *within).agg(*moments)
 
     def arms_to_date(self, df: DataFrame, date: str) -> DataFrame:
         """``arms`` as they stood at the end of each ``date``; the window sees one row per day."""
-        daily = df.groupBy(*self.keys, date).agg(
-            *(_day_moments(value).alias(side) for side, value in self._arm_values().items())
-        )
         so_far = Window.partitionBy(*self.keys).orderBy(date).rowsBetween(Window.unboundedPreceding, 0)
-        anchored = daily.withColumns({f"_{side}_anchor": F.first(f"{side}.mean", True).over(so_far) for side in "ab"})
-        return anchored.select(*self.keys, date, *(_pooled(side, so_far).alias(side) for side in "ab"))
+        first_means = {f"_{side}": F.first(f"{side}.mean", ignorenulls=True).over(so_far) for side in _SIDES}
+        pooled = {side: _pooled_moments(side, F.col(f"_{side}"), so_far) for side in _SIDES}
+        return self.arms(df, date).withColumns(first_means).withColumns(pooled).drop(*first_means)
 
     def verdicts(self, arms: DataFrame, alpha: float = 0.05) -> DataFrame:
-        """Test each row of ``arms`` and name the ``winner``: the higher arm, if the difference is significant."""
-        return (
-            welch_test(arms, alpha)
-            .withColumn("winner", _winner(self.control, self.treatment))
-            .selectExpr(
-                *(name for name in arms.columns if name not in ("a", "b")),
-                "a.n AS control_n",
-                "b.n AS treatment_n",
-                "a.mean AS control_mean",
-                "b.mean AS treatment_mean",
-                *("t_statistic", "degrees_of_freedom", "p_value", "reject_null", "winner"),
-            )
+        """Test each row of ``arms`` and name the higher arm as ``winner`` if the difference is significant."""
+        tested = welch_test(arms, alpha).withColumn("winner", _winner(self.control, self.treatment))
+        return tested.selectExpr(
+            *(name for name in arms.columns if name not in _SIDES),
+            "a.n AS control_n",
+            "b.n AS treatment_n",
+            "a.mean AS control_mean",
+            "b.mean AS treatment_mean",
+            "t_statistic",
+            "degrees_of_freedom",
+            "p_value",
+            "reject_null",
+            "winner",
         )
 
 
-def _day_moments(value: Column) -> Column:
-    return F.struct(
-        F.count(value).alias("n"),
-        F.avg(value).alias("mean"),
-        F.var_pop(value).alias("spread"),
-        F.min(value).alias("lowest"),
-        F.max(value).alias("highest"),
-    )
-
-
-def _pooled(side: str, days: WindowSpec) -> Column:
-    """Pool daily moments. Sums are taken around the first day's mean, so a large level loses no digits."""
-    n, anchor = F.col(f"{side}.n"), F.col(f"_{side}_anchor")
-    offset = F.col(f"{side}.mean") - anchor
-    count = F.sum(n).over(days)
-    shift = F.try_divide(F.sum(n * offset).over(days), count)
-    squares = F.sum(n * (F.col(f"{side}.spread") + offset * offset)).over(days) - count * shift * shift
-    lowest, highest = F.min(f"{side}.lowest").over(days), F.max(f"{side}.highest").over(days)
-    return _sample(count, anchor + shift, F.try_divide(squares, count - 1), lowest, highest)
-
-
 def compare_segments(
     df: DataFrame, keys: Sequence[str], segment: str, value: str, alpha: float = 0.05
 ) -> DataFrame:
     """Test the segments of each group against each other; only one summary row per segment is joined."""
-    summaries = checkpoint(
-        df.dropna(subset=[*keys, segment, value]).groupBy(*keys, segment).agg(sample_moments(F.col(value)))
-    )
-    first, second = (summaries.toDF(*keys, f"segment_{side}", side) for side in "ab")
-    tested = welch_test(first.join(second, list(keys)).where("segment_a < segment_b"), alpha)
-    return tested.select(
+    segments = df.dropna(subset=[*keys, segment, value]).groupBy(*keys, segment)
+    summaries = checkpoint(segments.agg(sample_moments(F.col(value))))
+    first, second = (summaries.toDF(*keys, f"segment_{side}", side) for side in _SIDES)
+    return welch_test(first.join(second, list(keys)).where("segment_a < segment_b"), alpha).select(
         *keys,
         "segment_a",
         "segment_b",

@@ -118,7 +118,7 @@ def _shuffle(df: DataFrame, key: str, seed: int, name: str) -> tuple[DataFrame,
     # The leading bits of the draw cut the order into even ranges, a few dozen per shuffle partition.
     bits = shuffle_partitions(df.sparkSession).bit_length() + 4
     draw = random_draw(seed, key)
-    part = F.shiftrightunsigned(draw, 64 - bits)
+    part = F.shiftright(draw, 64 - bits) + 2 ** (bits - 1)
     sizes = dict(df.groupBy(part).count().collect())
     place = F.row_number().over(Window.partitionBy(part).orderBy(draw, key))
     return df.withColumn(name, rows_before(part, sizes) + place - 1), sum(sizes.values())

@@ -4,12 +4,14 @@ Texts are exploded into tokens, each beside its neighbours, joined to the lexico
 With a broadcast lexicon the tokens never leave the task that read their text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import ColumnOrName, as_column, quoted
 from tablelab.functions.text import clean_text
-from tablelab.operators.relational import broadcast_if_small
+from tablelab.operators.relational import broadcast_if_small, small_table
 
 # The weights of the published model.
 BOOST = 0.293
@@ -35,8 +37,8 @@ IDIOMS = {
 
 def sentiment_label(compound: ColumnOrName) -> Column:
     """'Positive' from 0.05 up, 'Negative' from -0.05 down, otherwise 'Neutral'."""
-    compound = as_column(compound)
-    return F.when(compound >= NEUTRAL_BAND, "Positive").when(compound <= -NEUTRAL_BAND, "Negative").otherwise("Neutral")
+    score = as_column(compound)
+    return F.when(score >= NEUTRAL_BAND, "Positive").when(score <= -NEUTRAL_BAND, "Negative").otherwise("Neutral")
 
 
 def score_sentiment(
@@ -52,53 +54,62 @@ def score_sentiment(
     """
     cleaned = df.withColumn("cleaned_text", clean_text(text))
     carried = [quoted(name) for name in cleaned.columns if name != key]
-    words = F.col("cleaned_text")
-    lexicon = lexicon.select("token", "kind", "valence")
+    words, lexicon = F.col("cleaned_text"), lexicon.select("token", "kind", "valence")
     if phrase_rules:
         words, lexicon = _join_phrases(words), _with_phrases(lexicon)
     hits = _lexicon_hits(_tokens(cleaned, key, words, carried), broadcast_if_small(lexicon))
-    summed = (
+    return (
         _apply_context(hits, phrase_rules)
         .groupBy(key)
-        .agg(*(F.expr(f"first({name}, true) AS {name}") for name in carried), F.expr("coalesce(sum(_valence), 0) AS _sum"))
-    )
-    return (
-        summed.withColumn("compound", F.expr(f"round(_sum / sqrt(_sum * _sum + {NORMALIZER}), 4)"))
+        .agg(
+            *(F.expr(f"first({name}) IGNORE NULLS AS {name}") for name in carried),
+            F.expr("coalesce(sum(_valence * _weight), 0) AS _sum"),
+        )
+        .withColumn("compound", F.expr(f"round(_sum / sqrt(_sum * _sum + {NORMALIZER}), 4)"))
         .withColumn("sentiment", sentiment_label("compound"))
         .drop("_sum")
     )
 
 
+def _as_token(phrase: str) -> str:
+    """Cleaned text has no hyphens, so a hyphenated phrase cannot clash with a word."""
+    return phrase.replace(" ", "-")
+
+
 def _join_phrases(words: Column) -> Column:
-    """Turn each hedge and idiom into one token. Cleaned text has no hyphens, so none can clash."""
+    """Turn each hedge and idiom into one token, where it stands as whole words."""
     for phrase in (*HEDGES, *IDIOMS):
-        words = F.regexp_replace(words, f"{phrase}(?<![^ ]{phrase})(?![^ ])", phrase.replace(" ", "-"))
+        # Starting with the plain text lets the search skip ahead; the borders are checked after it.
+        words = F.regexp_replace(words, rf"{phrase}(?<!\S{phrase})(?!\S)", _as_token(phrase))
     return words
 
 
 def _with_phrases(lexicon: DataFrame) -> DataFrame:
-    entries = [(hedge, "dampener", "NULL") for hedge in HEDGES] + [(idiom, "word", v) for idiom, v in IDIOMS.items()]
-    rows = ", ".join(f"('{phrase.replace(' ', '-')}', '{kind}', double({valence}))" for phrase, kind, valence in entries)
-    return lexicon.where(~F.col("token").contains("-")).union(lexicon.sparkSession.sql(f"VALUES {rows}"))
+    entries = [{"token": _as_token(hedge), "kind": "dampener"} for hedge in HEDGES]
+    entries += [{"token": _as_token(idiom), "kind": "word", "valence": IDIOMS[idiom]} for idiom in IDIOMS]
+    phrases = small_table(lexicon.sparkSession, entries, "token string, kind string, valence double")
+    return lexicon.where(~F.col("token").contains("-")).union(phrases)
 
 
-def _tokens(df: DataFrame, key: str, words: Column, carried: list[str]) -> DataFrame:
+def _tokens(df: DataFrame, key: str, words: Column, carried: Sequence[str]) -> DataFrame:
     """One row per token of two or more characters, and at least one per text.
 
     Only a text's first row carries its other columns, which saves joining them back on later.
     """
+    # Exploding the distances from 'but' makes Spark search for it once per text, not once per token.
+    distances = F.expr("sequence(1 - _but, greatest(size(_tokens), 1) - _but)")
+    weight = f"if(_but = 0 OR _from_but = 0, 1, if(_from_but < 0, {BEFORE_BUT}D, {AFTER_BUT}D))"
     return (
         df.withColumn("_tokens", F.regexp_extract_all(words, F.lit(r"\S\S+"), 0))
-        .withColumn("_but", F.expr("nullif(array_position(_tokens, 'but'), 0) - 1"))
-        .select("*", F.posexplode_outer("_tokens").alias("_place", "_token"))
-        .withColumn("_leads", F.expr("coalesce(_place, 0) = 0"))
+        .withColumn("_but", F.array_position("_tokens", "but"))
+        .select("*", F.posexplode(distances).alias("_place", "_from_but"))
         .selectExpr(
             quoted(key),
-            "_leads",
-            "_token",
-            *(f"if(_leads, {name}, NULL) AS {name}" for name in carried),
+            "_place = 0 AS _leads",
+            "get(_tokens, _place) AS _token",
+            f"{weight} AS _weight",
             *(f"get(_tokens, _place - {distance}) AS _back_{distance}" for distance in BOOST_BY_DISTANCE),
-            f"CASE WHEN _place < _but THEN {BEFORE_BUT}D WHEN _place > _but THEN {AFTER_BUT}D ELSE 1 END AS _weight",
+            *(f"if(_place = 0, {name}, NULL) AS {name}" for name in carried),
         )
     )
 
@@ -109,7 +120,8 @@ def _lexicon_hits(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     hits = tokens.join(valences, "_token", "left").where("_valence IS NOT NULL OR _leads")
     modifiers = lexicon.where("kind != 'word'").select("token", "kind")
     for distance in BOOST_BY_DISTANCE:
-        hits = hits.join(modifiers.toDF(f"_back_{distance}", f"_kind_{distance}"), f"_back_{distance}", "left")
+        earlier = f"_back_{distance}"
+        hits = hits.join(modifiers.toDF(earlier, f"_kind_{distance}"), earlier, "left")
     return hits
 
 
@@ -132,4 +144,4 @@ def _apply_context(hits: DataFrame, phrase_rules: bool) -> DataFrame:
     if phrase_rules:
         least = F.expr("_back_1 = 'least' AND coalesce(_back_2, '') NOT IN ('at', 'very')")
         hits = hits.withColumn("_valence", F.when(least, valence * NEGATION).otherwise(valence))
-    return hits.withColumn("_valence", valence * F.col("_weight"))
+    return hits

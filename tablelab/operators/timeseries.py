@@ -20,17 +20,17 @@ def fill_steps(df: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
     The other columns are null on added rows, and ``observed`` tells the two kinds apart.
     """
     following = F.lead(step).over(Window.partitionBy(*keys).orderBy(step))
-    return _extend(df.withColumn("_until", F.coalesce(following - 1, step)), keys, step)
+    return _extend(df, keys, step, until=F.coalesce(following - 1, step))
 
 
-def _extend(df: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
-    """Follow each row by blank ones up to its ``_until``."""
-    measures = [name for name in df.columns if name not in (*keys, step, "_until")]
-    observed = F.col("observed")
+def _extend(df: DataFrame, kept: Sequence[str], step: str, until: Column) -> DataFrame:
+    """Follow each row by one per further step up to ``until``, blank but for the ``kept`` columns."""
+    blanked = [name for name in df.columns if name not in (*kept, step)]
     return (
-        df.select("*", F.posexplode(F.sequence(step, "_until")).alias("_ahead", "_step"))
+        df.withColumn("_until", until)
+        .select("*", F.posexplode(F.sequence(step, "_until")).alias("_ahead", "_step"))
         .withColumns({step: F.col("_step"), "observed": F.expr("_ahead = 0")})
-        .withColumns({name: F.when(observed, F.col(name)) for name in measures})
+        .withColumns({name: F.when(F.col("observed"), F.col(name)) for name in blanked})
         .drop("_until", "_ahead", "_step")
     )
 
@@ -56,9 +56,10 @@ class DailySeries:
 
         The window counts rows, so it reaches across skipped days.
         """
-        _require_positive(window=window)
+        _require_positive("window", window)
         trailing = self._by_date.rowsBetween(1 - window, 0)
-        return F.when(F.count(self.value).over(trailing) == window, F.sum(self.value).over(trailing) / window)
+        complete = F.count(self.value).over(trailing) == window
+        return F.when(complete, F.sum(self.value).over(trailing) / window)
 
     def regularize(self, df: DataFrame) -> DataFrame:
         """Put each series on a calendar without gaps; see ``fill_steps``."""
@@ -73,24 +74,21 @@ class DailySeries:
 
     def weekday_profile(self, df: DataFrame) -> DataFrame:
         """Count ``n`` and ``mean`` of the values on each weekday; always seven rows per series."""
-        days = ", ".join(
-            f"struct(count(value) FILTER (WHERE day = {day}) AS n, avg(value) FILTER (WHERE day = {day}) AS mean)"
-            for day in range(7)
-        )
+        values = [F.when(F.weekday(self.date) == day, F.col(self.value)) for day in range(7)]
+        week = F.array(*(F.struct(F.count(value).alias("n"), F.avg(value).alias("mean")) for value in values))
+        name = array_lookup(WEEKDAY_NAMES, "weekday_no").alias("weekday_name")
         return (
-            df.select(*self.keys, F.weekday(self.date).alias("day"), F.col(self.value).alias("value"))
-            .groupBy(*self.keys)
-            .agg(F.expr(f"array({days}) AS week"))
-            .select(*self.keys, F.posexplode("week").alias("weekday_no", "day"))
-            .select(*self.keys, "weekday_no", array_lookup(WEEKDAY_NAMES, "weekday_no").alias("weekday_name"), "day.*")
+            df.groupBy(*self.keys)
+            .agg(F.posexplode(week).alias("weekday_no", "_day"))
+            .select(*self.keys, "weekday_no", name, "_day.*")
         )
 
     def decomposition_obstacle(self, period: int = 7) -> Column:
         """Why the row's series cannot be decomposed, or null if it can."""
         rows = F.count("*").over(self._series)
-        span = F.datediff(F.max(self.date).over(self._series), F.min(self.date).over(self._series)) + 1
+        first, last = F.min(self.date).over(self._series), F.max(self.date).over(self._series)
         return (
-            F.when(rows < span, "skipped days")
+            F.when(rows <= F.datediff(last, first), "skipped days")
             .when(F.count(self.value).over(self._series) < rows, "missing values")
             .when(rows < 2 * period, "too short")
         )
@@ -100,19 +98,20 @@ class DailySeries:
 
         The trend is a centred moving average and is null for half a period at each end. The
         seasonal part is the mean detrended value at each place in the cycle, centred on zero.
-        All three are null throughout a series that has an ``obstacle``.
+        All three are null throughout a series that has a ``decomposition_obstacle``.
         """
-        _require_positive(period=period)
-        value, trend, pattern = F.col(self.value), F.col("trend"), F.col("_pattern")
+        _require_positive("period", period)
+        trend = F.when(F.isnull(self.decomposition_obstacle(period)), self._centred_mean(period))
+        detrended = F.col(self.value) - F.col("trend")
         phase = Window.partitionBy(*self.keys, "_phase")
+        # Dividing by a phase's rows makes every phase count once in the sum.
+        mean_pattern = F.sum(F.expr("_pattern / _cycles")).over(self._series) / period
         return (
-            df.withColumns({"trend": self._centred_mean(period), "obstacle": self.decomposition_obstacle(period)})
-            .withColumn("trend", F.when(F.isnull("obstacle"), trend))
-            .withColumn("_phase", F.pmod(F.unix_date(self.date), F.lit(period)))
-            .withColumns({"_pattern": F.avg(value - trend).over(phase), "_cycles": F.count("*").over(phase)})
-            .withColumn("seasonal", pattern - F.sum(pattern / F.col("_cycles")).over(self._series) / period)
-            .withColumn("residual", value - trend - F.col("seasonal"))
-            .select(*df.columns, "trend", "seasonal", "residual", "obstacle")
+            df.withColumns({"trend": trend, "_phase": F.pmod(F.unix_date(self.date), F.lit(period))})
+            .withColumns({"_pattern": F.avg(detrended).over(phase), "_cycles": F.count("*").over(phase)})
+            .withColumn("seasonal", F.col("_pattern") - mean_pattern)
+            .withColumn("residual", detrended - F.col("seasonal"))
+            .drop("_phase", "_pattern", "_cycles")
         )
 
     def _centred_mean(self, period: int) -> Column:
@@ -126,42 +125,42 @@ class DailySeries:
 
     def forecast(self, df: DataFrame, window: int, horizon: int) -> DataFrame:
         """Repeat each series' last moving average for ``days_ahead`` from 1 to ``horizon``."""
-        _require_positive(horizon=horizon)
-        last = self.last_observation(df.withColumn(self.value, self.moving_average(window)))
-        days = last.withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-        return days.select(*self.keys, "days_ahead", F.date_add(self.date, "days_ahead").alias(self.date), self.value)
+        _require_positive("horizon", horizon)
+        return (
+            self.last_observation(df.withColumn(self.value, self.moving_average(window)))
+            .withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+            .select(*self.keys, "days_ahead", F.date_add(self.date, "days_ahead").alias(self.date), self.value)
+        )
 
     def append_forecast(self, df: DataFrame, level: str, horizon: int) -> DataFrame:
         """Follow each series by ``horizon`` days at its last ``level``, marked in ``row_type``."""
-        _require_positive(horizon=horizon)
+        _require_positive("horizon", horizon)
         date = F.col(self.date)
         until = F.when(date == F.max(date).over(self._series), date + horizon).otherwise(date)
-        extended = _extend(df.withColumns({"_until": until, "_level": F.col(level)}), [*self.keys, "_level"], self.date)
-        return extended.withColumns(
-            {
-                self.value: F.when(F.col("observed"), F.col(self.value)).otherwise(F.col("_level")),
-                "row_type": F.expr("if(observed, 'Actual', 'Forecast')"),
-            }
-        ).drop("observed", "_level")
+        value = F.when(F.col("observed"), F.col(self.value)).otherwise(F.col("_level"))
+        return (
+            _extend(df.withColumn("_level", F.col(level)), [*self.keys, "_level"], self.date, until)
+            .withColumns({self.value: value, "row_type": F.expr("if(observed, 'Actual', 'Forecast')")})
+            .drop("observed", "_level")
+        )
 
     def backtest(self, df: DataFrame, window: int, horizon: int) -> DataFrame:
         """The errors that ``forecast`` would have made from every past day, per series and ``days_ahead``."""
-        _require_positive(horizon=horizon)
+        _require_positive("horizon", horizon)
         by_day = self._series.orderBy(F.unix_date(self.date))
         later = [F.max(self.value).over(by_day.rangeBetween(days, days)) for days in range(1, horizon + 1)]
         return (
-            df.select(*self.keys, self.moving_average(window).alias("forecast"), F.array(*later).alias("later"))
-            .select(*self.keys, "forecast", F.posexplode("later").alias("place", "actual"))
-            .groupBy(*self.keys, F.expr("place + 1 AS days_ahead"))
+            df.withColumns({"_forecast": self.moving_average(window), "_later": F.array(*later)})
+            .select(*self.keys, "_forecast", F.posexplode("_later").alias("_place", "_actual"))
+            .groupBy(*self.keys, F.expr("_place + 1 AS days_ahead"))
             .agg(
-                F.expr("count(forecast - actual) AS n"),
-                F.expr("avg(forecast - actual) AS mean_error"),
-                F.expr("avg(abs(forecast - actual)) AS mean_absolute_error"),
+                F.expr("count(_forecast - _actual) AS n"),
+                F.expr("avg(_forecast - _actual) AS mean_error"),
+                F.expr("avg(abs(_forecast - _actual)) AS mean_absolute_error"),
             )
         )
 
 
-def _require_positive(**settings: int) -> None:
-    for name, value in settings.items():
-        if value < 1:
-            raise ValueError(f"The {name} must be at least 1, not {value}.")
+def _require_positive(name: str, value: int) -> None:
+    if value < 1:
+        raise ValueError(f"The {name} must be at least 1, not {value}.")

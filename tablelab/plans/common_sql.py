@@ -19,6 +19,11 @@ LABELLED_PAYMENTS = f"(SELECT DISTINCT * FROM {PAYMENTS} WHERE is_fraud IS NOT N
 SPACE = r"\t-\r\x{85}\p{Z}"
 
 
+def padded(source: str) -> str:
+    """``source`` and one row of nulls, so that its columns form groups even if it is empty."""
+    return f"(SELECT * FROM {source} UNION ALL BY NAME SELECT NULL AS padding)"
+
+
 def cells(source: str, *columns: str, keep: str = "", cast: str = "DOUBLE") -> str:
     """One row per cell, as ``column_name`` and ``value``, after the ``keep`` columns."""
     lead = f"{keep}, " if keep else ""

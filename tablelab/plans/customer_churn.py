@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tablelab.ml.features import FeatureSpec
 from tablelab.ml.logistic import LogisticModel, fit_logistic
-from tablelab.operators import evaluation
 from tablelab.operators.relational import small_table
 from tablelab.operators.sampling import StratifiedSplit, stratified_split
-from tablelab.plans.modelling import CHURN_CLASSES, SEED, class_report, model_folder, split_sizes
+from tablelab.plans.modelling import SEED, model_folder, publish_churn_model
 from tablelab.sources.outputs import OutputFolder
 from tablelab.sources.tables import read_table
 from tablelab.workspace import concurrently
@@ -42,8 +41,11 @@ def stored_churn_model(
     data_dir: str, output: OutputFolder, model_dir: str | None, *, keep_earlier: bool = False
 ) -> LogisticModel:
     """Load the model that the job stored in ``model_dir``; see ``model_folder`` for when there is none."""
-    folder = model_folder(output, model_dir, lambda: _train(output.spark, data_dir)[0], keep_earlier=keep_earlier)
-    return LogisticModel.load(folder)
+
+    def train() -> LogisticModel:
+        return _train(output.spark, data_dir)[0]
+
+    return LogisticModel.load(model_folder(output, model_dir, train, keep_earlier=keep_earlier))
 
 
 def score_open_subscribers(subscribers: DataFrame, model: LogisticModel) -> DataFrame:
@@ -60,19 +62,7 @@ def score_open_subscribers(subscribers: DataFrame, model: LogisticModel) -> Data
 def customer_churn_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and store the logistic churn model, and evaluate it on a quarter of the subscribers."""
     model, split = _train(spark, data_dir)
-    output = OutputFolder(spark, output_dir)
-    scored = model.predict(split.rows).selectExpr(
-        "subscriber_id", "churn", "split", "probability AS churn_probability", "predicted"
-    )
-    predictions, _ = concurrently(spark, lambda: output.write("predictions", scored), lambda: model.save(output))
-    outcomes = evaluation.count_outcomes(predictions.where("split = 'test'"), "churn", "predicted")
-    output.write_all(
-        class_sizes=lambda: split_sizes(spark, split),
-        metrics=lambda: evaluation.binary_metrics(outcomes),
-        confusion_matrix=lambda: evaluation.confusion_matrix(outcomes),
-        classification_report=lambda: class_report(outcomes, CHURN_CLASSES),
-    )
-    return predictions
+    return publish_churn_model(OutputFolder(spark, output_dir), model, split, "subscriber_id")
 
 
 def customer_churn_scoring(

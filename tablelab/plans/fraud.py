@@ -13,7 +13,7 @@ from tablelab.operators.quantiles import quantile
 from tablelab.plans.modelling import FRAUD_CLASSES, SEED, class_report, model_folder
 from tablelab.sources.outputs import OutputFolder
 from tablelab.sources.tables import read_table
-from tablelab.workspace import checkpoint, concurrently
+from tablelab.workspace import checkpoint, concurrently, stage
 
 SIGNALS = ("v1", "v2", "v3")
 PAYMENT_FEATURES = FeatureSpec(scaled=("time_s", "amount", *SIGNALS), one_hot=("location_type",))
@@ -44,7 +44,7 @@ def stored_detector(
     """Load the detector that the job stored in ``model_dir``; see ``model_folder`` for when there is none."""
 
     def train() -> AnomalyDetector:
-        return _train(checkpoint(labelled_payments(output.spark, data_dir, verify=True)))[0]
+        return _train(stage(labelled_payments(output.spark, data_dir, verify=True)))[0]
 
     return AnomalyDetector.load(model_folder(output, model_dir, train, keep_earlier=keep_earlier))
 
@@ -57,9 +57,9 @@ def check_payments(payments: DataFrame, detector: AnomalyDetector) -> DataFrame:
 
 def fraud_detection_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and store an isolation forest, flag as many payments as there are frauds, and compare."""
-    labelled = checkpoint(labelled_payments(spark, data_dir, verify=True))
+    labelled = stage(labelled_payments(spark, data_dir, verify=True))
     detector, scored = _train(labelled)
-    outcomes = evaluation.count_outcomes(scored, "is_fraud", "flagged")
+    outcomes = checkpoint(evaluation.count_outcomes(scored, "is_fraud", "flagged"))
     complete = all_present(*SIGNALS)
     summary = labelled.select(
         F.count_if(complete).alias("n_scored"),
@@ -95,7 +95,7 @@ def fraud_scoring(
 
 def payment_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The isolation forest's input, one row per complete labelled payment and feature."""
-    complete = checkpoint(labelled_payments(spark, data_dir).dropna(subset=SIGNALS))
+    complete = stage(labelled_payments(spark, data_dir).dropna(subset=SIGNALS))
     return PAYMENT_FEATURES.fit(complete).long_form(complete, ["payment_id"]).drop("feature_no")
 
 

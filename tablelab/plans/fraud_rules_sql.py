@@ -1,6 +1,6 @@
 """The evaluation of the amount limit in DuckDB SQL."""
 
-from tablelab.plans.common_sql import LABELLED_PAYMENTS, cells
+from tablelab.plans.common_sql import LABELLED_PAYMENTS, cells, padded
 
 _JUDGED = f"WITH judged AS (SELECT *, is_fraud::INT AS actual, (amount > 150)::INT AS predicted FROM {LABELLED_PAYMENTS})"
 
@@ -53,7 +53,7 @@ ROC_AUC_BY_SCORE = f"""
 WITH ranked AS (
     SELECT *, rank() OVER (PARTITION BY column_name ORDER BY value NULLS LAST)
         + (count(*) OVER (PARTITION BY column_name, value) - 1) / 2 AS mid_rank
-    FROM {cells(LABELLED_PAYMENTS, "time_s", "amount", "v1", "v2", "v3", keep="is_fraud")}
+    FROM {cells(padded(LABELLED_PAYMENTS), "time_s", "amount", "v1", "v2", "v3", keep="is_fraud")}
 )
 SELECT column_name AS score_name, count(value) FILTER (is_fraud = 1) AS n_fraud,
     count(value) FILTER (is_fraud = 0) AS n_legitimate,

@@ -48,6 +48,9 @@ class RatingLog:
     def similarities(self) -> DataFrame:
         return item_similarity(self.ratings, self.catalogue).withColumnsRenamed(_MOVIE_PAIR)
 
+    def sparsity(self) -> DataFrame:
+        return matrix_sparsity(self.last_writes, self.catalogue).withColumnRenamed("n_items", "n_movies")
+
 
 def read_catalogue(spark: SparkSession, data_dir: str, *, verify: bool = False) -> DataFrame:
     return read_table(spark, data_dir, "movies", verify=verify).withColumnRenamed("movie_id", "item")
@@ -64,9 +67,7 @@ def movie_recommendation_job(
     log = RatingLog.read(spark, data_dir, verify=True, reused=True)
     picks = read_table(spark, data_dir, "liked_movies", verify=True).toDF("request", "item")
     output = OutputFolder(spark, output_dir)
-    stored = output.write_all(
-        **{SIMILARITIES: log.similarities}, sparsity=lambda: matrix_sparsity(log.last_writes, log.catalogue)
-    )
+    stored = output.write_all(**{SIMILARITIES: log.similarities}, sparsity=log.sparsity)
     answers = movie_recommender(stored[SIMILARITIES], log.catalogue).recommend(picks, top_n)
     titled = answers.join(broadcast_if_small(log.catalogue), "item")
     return output.write(
@@ -102,8 +103,7 @@ def user_recommendations(spark: SparkSession, data_dir: str, top_n: int = 5) ->
 
 def rating_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How empty the user-by-movie matrix is."""
-    log = RatingLog.read(spark, data_dir)
-    return matrix_sparsity(log.last_writes, log.catalogue).withColumnRenamed("n_items", "n_movies")
+    return RatingLog.read(spark, data_dir).sparsity()
 
 
 def ratings_matrix(spark: SparkSession, data_dir: str, columns: int = 5) -> DataFrame:

@@ -1,6 +1,15 @@
 """The profiling queries in DuckDB SQL."""
 
-from tablelab.plans.common_sql import EMPLOYEES, LABELLED_PAYMENTS, ORDERS, PAYMENTS, PURCHASES, SUBSCRIBERS, cells
+from tablelab.plans.common_sql import (
+    EMPLOYEES,
+    LABELLED_PAYMENTS,
+    ORDERS,
+    PAYMENTS,
+    PURCHASES,
+    SUBSCRIBERS,
+    cells,
+    padded,
+)
 from tablelab.sources.schemas import SCHEMAS
 
 _RAW = {
@@ -21,7 +30,7 @@ def _raw_cells(cast: str, *kinds: str) -> str:
     def of(table: str) -> list[str]:
         return [name for name, kind in _columns(table) if kind in kinds and not name.endswith("_id")]
 
-    parts = (f"SELECT '{table}' AS table_name, * FROM {cells(rows, *of(table), cast=cast)}" for table, rows in _RAW.items())
+    parts = (f"SELECT '{table}' AS table_name, * FROM {cells(padded(rows), *of(table), cast=cast)}" for table, rows in _RAW.items())
     return f"({' UNION ALL '.join(parts)})"
 
 
@@ -81,7 +90,7 @@ SELECT column_name, avg(value) AS mean, first(value ORDER BY hits DESC, value) A
     quantile_cont(value, 0.95) AS p95, quantile_cont(value, 0.99) AS p99
 FROM (
     SELECT *, count(value) OVER (PARTITION BY column_name, value) AS hits
-    FROM {cells(ORDERS, "sales", "profit", "units_sold", "customer_age")}
+    FROM {cells(padded(ORDERS), "sales", "profit", "units_sold", "customer_age")}
 ) GROUP BY ALL"""
 
 CLASS_BALANCE = f"""

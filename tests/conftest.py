@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from tablelab.session import build_session
+from tests import odd_tables
+from tests.support import add_file
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +15,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        # The queries are tiny, so a JVM that compiles quickly beats one that compiles well.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -33,3 +37,21 @@ def small_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    """The hand-built awkward tables, each spread over two files."""
+    folder = tmp_path_factory.mktemp("odd")
+    for table in odd_tables.TABLES:
+        for half in (0, 1):
+            add_file(folder, table.__name__, table()[half::2])
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in odd_tables.TABLES:
+        add_file(folder, table.__name__, [])
+    return str(folder)

@@ -1,17 +1,28 @@
 """Helpers to build small tables and to compare results."""
 
+import io
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tablelab.session import MAX_BROADCAST_BYTES, MAX_ROWS_PER_TASK
 from tablelab.sources.schemas import SCHEMAS
 
+# Limits so low that small tables take the plans meant for huge ones.
+AS_IF_HUGE = {
+    MAX_ROWS_PER_TASK: 5,
+    MAX_BROADCAST_BYTES: -1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -75,6 +86,12 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
@@ -108,3 +125,22 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
     kinds = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in wanted.types]
     assert df.dtypes == list(zip(wanted.columns, kinds)), f"{df.dtypes} is not {list(zip(wanted.columns, kinds))}"
     assert_same_rows(df, wanted.fetchall())
+
+
+def logistic_optimum(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The weights, intercept last, that minimize log loss plus half their squares, by gradient descent."""
+    x = np.column_stack([features, np.ones(len(features))])
+    steepest = np.linalg.inv(x.T @ x / 4 + np.eye(x.shape[1]))
+    weights, step = np.zeros(x.shape[1]), 0
+    while True:
+        gradient = x.T @ ((1 + np.tanh(x @ weights / 2)) / 2 - labels) + weights
+        if np.abs(gradient).max() < 1e-8:
+            return weights
+        step = 0.95 * step - steepest @ gradient
+        weights += step
+
+
+def pairwise_auc(labels: np.ndarray, scores: np.ndarray) -> float:
+    """The share of positive-negative pairs in the right order, by looking at every pair."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return (np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0])).mean() + 1) / 2
