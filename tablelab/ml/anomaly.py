@@ -31,18 +31,19 @@ class AnomalyDetector:
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``status``, ``anomaly_score`` and ``flagged``; a row that lacks a number is not scored."""
         complete = all_present(*(scaling.expression() for scaling in self.encoder.scalings))
-        encoded = self.encoder.transform(df).withColumn("status", F.when(complete, "scored").otherwise("incomplete"))
+        checked = df.withColumn("status", F.when(complete, "scored").otherwise("incomplete"))
         raw_score = F.when(F.expr("status = 'scored'"), self.forest.raw_score("features"))
-        return flag_below(encoded, raw_score, self.threshold).drop("features")
+        return flag_below(self.encoder.transform(checked), raw_score, self.threshold).drop("features")
 
     def save(self, folder: OutputFolder) -> None:
-        parts = {"encoder": self.encoder.to_json(), "forest": self.forest.to_json(), "threshold": self.threshold}
-        folder.write_json(MODEL, parts)
+        encoder, forest = self.encoder.to_json(), self.forest.to_json()
+        folder.write_json(MODEL, {"encoder": encoder, "forest": forest, "threshold": self.threshold})
 
     @classmethod
     def load(cls, folder: OutputFolder) -> Self:
         parts = folder.read_json(MODEL)
-        return cls(FeatureEncoder.from_json(parts["encoder"]), IsolationForest.from_json(parts["forest"]), parts["threshold"])
+        encoder = FeatureEncoder.from_json(parts["encoder"])
+        return cls(encoder, IsolationForest.from_json(parts["forest"]), parts["threshold"])
 
 
 def fit_anomaly_detector(
@@ -50,7 +51,8 @@ def fit_anomaly_detector(
 ) -> tuple[AnomalyDetector, DataFrame]:
     """A detector that flags the strangest ``contamination`` share of ``df``, and ``df`` with its flags."""
     encoded = encoder.transform(df)
-    forest = fit_isolation_forest(encoded, key, "features", df.count(), seed)
+    forest = fit_isolation_forest(encoded, key, "features", seed)
     scored = stage(encoded.withColumn("_raw", forest.raw_score("features")).drop("features"))
     threshold = quantile(scored, "_raw", contamination)
-    return AnomalyDetector(encoder, forest, threshold), flag_below(scored, F.col("_raw"), threshold).drop("_raw")
+    flagged = flag_below(scored, F.col("_raw"), threshold).drop("_raw")
+    return AnomalyDetector(encoder, forest, threshold), flagged

@@ -18,6 +18,7 @@ from tablelab.ml.features import feature_matrix
 from tablelab.operators.ordering import top_k
 from tablelab.operators.sampling import random_uniform
 
+_SPARE_ROWS = 1000
 _TREE = "tree bigint, split_features array<bigint>, split_values array<double>, path_lengths array<double>"
 
 
@@ -70,25 +71,29 @@ class IsolationForest:
 
 
 def fit_isolation_forest(
-    df: DataFrame, key: str, features: str, rows: int, seed: int, trees: int = 100, max_samples: int = 256
+    df: DataFrame, key: str, features: str, seed: int, trees: int = 100, max_samples: int = 256
 ) -> IsolationForest:
-    """Grow ``trees`` trees, each on its own random sample of the ``rows`` rows of ``df``."""
+    """Grow ``trees`` trees, each on its own random sample of ``df``, whose ``key`` must be unique."""
+    rows = df.count()
     if rows == 0:
         raise ValueError("An isolation forest needs at least one row.")
     size = min(max_samples, rows)
     pool_size = min(trees * size, rows)
-    # The lowest draws form one pool, which is dealt out to the trees, again and again if it is small.
-    # Twice the share needed passes the filter, so that tasks send on little more than the pool.
-    candidates = df.select(key, features, random_uniform(seed, key).alias("draw"))
-    pool = top_k(candidates.where(F.col("draw") < 2 * trees * max_samples / rows), ["draw", key], pool_size)
-    dealt = pool.select(features, F.expr(f"explode(sequence(rank - 1, {trees * size - 1}, {pool_size})) AS slot"))
+    # The lowest draws form one pool. Ample spare rows pass the filter, which keeps the rest out of the sort.
+    draws = df.select(key, features, random_uniform(seed, key).alias("draw"))
+    pool = top_k(draws.where(F.col("draw") < (2 * pool_size + _SPARE_ROWS) / rows), ["draw", key], pool_size)
+    # The pool is dealt out to the trees in order, again and again if the table is small.
+    deals = F.expr(f"explode(sequence(rank - 1, {trees * size - 1}, {pool_size})) AS deal")
+    samples = pool.select(features, deals).withColumn("tree", F.expr(f"deal DIV {size}"))
 
     def grow(tree: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
         number = tree[0].as_py()
-        points = feature_matrix(sample.sort_by("slot")[features].combine_chunks())
-        return pa.Table.from_pylist([{"tree": number, **grow_tree(points, np.random.default_rng([seed, number]))}])
+        points = feature_matrix(sample.sort_by("deal")[features].combine_chunks())
+        nodes = grow_tree(points, np.random.default_rng([seed, number]))
+        return pa.Table.from_pylist([{"tree": number, **nodes}])
 
-    grown = dealt.withColumn("tree", F.expr(f"slot DIV {size}")).groupBy("tree").applyInArrow(grow, _TREE)
+    tasks = min(trees, df.sparkSession.sparkContext.defaultParallelism)
+    grown = samples.repartition(tasks, "tree").groupBy("tree").applyInArrow(grow, _TREE)
     return IsolationForest.from_json({"sample_size": size, **grown.toArrow().sort_by("tree").to_pydict()})
 
 

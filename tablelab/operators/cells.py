@@ -49,7 +49,8 @@ class Cells:
     def name(self, df: DataFrame) -> DataFrame:
         """Replace the ``slot`` column of a result by the names that it stands for, placed first."""
         fields = ", ".join(f"{field} string" for field in self.name_fields)
-        names = constant([dict(zip(self.name_fields, name)) for name in self.names], f"array<struct<{fields}>>")
+        entries = [dict(zip(self.name_fields, name)) for name in self.names]
+        names = constant(entries, f"array<struct<{fields}>>")
         others = [quoted(column) for column in df.columns if column != "slot"]
         return df.withColumn("_name", F.get(names, "slot")).selectExpr("_name.*", *others)
 

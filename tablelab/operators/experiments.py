@@ -34,7 +34,7 @@ def sample_moments(value: Column) -> Column:
 
 
 def _pooled_moments(side: str, anchor: Column, parts: WindowSpec) -> Column:
-    """Pool the moments of several parts. Sums are taken around ``anchor``, so a high level loses no digits."""
+    """Pool the moments of several parts, summing around ``anchor`` so that a high level loses no digits."""
     n, offset = F.col(f"{side}.n"), F.col(f"{side}.mean") - anchor
     count = F.sum(n).over(parts)
     shift = F.try_divide(F.sum(n * offset).over(parts), count)
@@ -95,7 +95,7 @@ class ABTest:
         return self.arms(df, date).withColumns(first_means).withColumns(pooled).drop(*first_means)
 
     def verdicts(self, arms: DataFrame, alpha: float = 0.05) -> DataFrame:
-        """Test each row of ``arms`` and name the higher arm as ``winner`` if the difference is significant."""
+        """Test each row of ``arms``; the ``winner`` is the arm whose mean is significantly higher."""
         tested = welch_test(arms, alpha).withColumn("winner", _winner(self.control, self.treatment))
         return tested.selectExpr(
             *(name for name in arms.columns if name not in _SIDES),

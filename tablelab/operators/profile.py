@@ -40,10 +40,10 @@ def _columns_of(df: DataFrame) -> DataFrame:
     )
 
 
-def missing_report(tables: Tables) -> DataFrame:
-    """The columns that have nulls, with count, percentage and ``rank`` from the worst in each table."""
+def missing_report(info: DataFrame) -> DataFrame:
+    """From a ``table_info``, the columns with nulls: count, percentage and ``rank`` from the worst."""
     table = Window.partitionBy("table_name")
-    gaps = table_info(tables).withColumn("n_missing", F.expr("n_rows - n_present")).where("n_missing > 0")
+    gaps = info.withColumn("n_missing", F.expr("n_rows - n_present")).where("n_missing > 0")
     return gaps.select(
         "table_name",
         "column_name",

@@ -24,9 +24,10 @@ def matrix_sparsity(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def side_by_side(ratings: DataFrame, catalogue: DataFrame, columns: int) -> DataFrame:
-    """Per user, ``n_rated`` and ``rating_1`` onwards: their ratings of the most rated items, in that order."""
+    """Per user, ``n_rated`` and their ratings of the most rated items, as ``rating_1`` onwards."""
     listed = ratings.join(broadcast_if_small(catalogue.select("item")), "item", "left_semi")
-    most_rated = [row.item for row in listed.groupBy("item").count().orderBy(F.desc("count"), "item").take(columns)]
+    by_popularity = listed.groupBy("item").count().orderBy(F.desc("count"), "item")
+    most_rated = [row.item for row in by_popularity.take(columns)]
     most_rated += [None] * (columns - len(most_rated))
     return listed.groupBy("user").agg(
         F.count("*").alias("n_rated"),

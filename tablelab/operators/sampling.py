@@ -79,9 +79,10 @@ def _lowest_draws(
 
 
 def _sample(df: DataFrame, key: str, seed: int, size_of: Callable[[int], int]) -> DataFrame:
-    chosen, _ = _lowest_draws(
-        df, F.lit("all"), random_draw(seed, key), lambda sizes: {name: size_of(n) for name, n in sizes.items()}
-    )
+    def quotas(sizes: dict[Any, int]) -> dict[Any, int]:
+        return {name: size_of(rows) for name, rows in sizes.items()}
+
+    chosen, _ = _lowest_draws(df, F.lit("all"), random_draw(seed, key), quotas)
     return df.where(chosen)
 
 

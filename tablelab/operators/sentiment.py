@@ -38,7 +38,8 @@ IDIOMS = {
 def sentiment_label(compound: ColumnOrName) -> Column:
     """'Positive' from 0.05 up, 'Negative' from -0.05 down, otherwise 'Neutral'."""
     score = as_column(compound)
-    return F.when(score >= NEUTRAL_BAND, "Positive").when(score <= -NEUTRAL_BAND, "Negative").otherwise("Neutral")
+    positive, negative = score >= NEUTRAL_BAND, score <= -NEUTRAL_BAND
+    return F.when(positive, "Positive").when(negative, "Negative").otherwise("Neutral")
 
 
 def score_sentiment(
@@ -96,20 +97,19 @@ def _tokens(df: DataFrame, key: str, words: Column, carried: Sequence[str]) -> D
 
     Only a text's first row carries its other columns, which saves joining them back on later.
     """
-    # Exploding the distances from 'but' makes Spark search for it once per text, not once per token.
-    distances = F.expr("sequence(1 - _but, greatest(size(_tokens), 1) - _but)")
-    weight = f"if(_but = 0 OR _from_but = 0, 1, if(_from_but < 0, {BEFORE_BUT}D, {AFTER_BUT}D))"
+    weight = f"CASE WHEN _place < _but THEN {BEFORE_BUT}D WHEN _place > _but THEN {AFTER_BUT}D ELSE 1 END"
     return (
         df.withColumn("_tokens", F.regexp_extract_all(words, F.lit(r"\S\S+"), 0))
-        .withColumn("_but", F.array_position("_tokens", "but"))
-        .select("*", F.posexplode(distances).alias("_place", "_from_but"))
+        .withColumn("_but", F.expr("nullif(array_position(_tokens, 'but'), 0) - 1"))
+        .select("*", F.posexplode_outer("_tokens").alias("_place", "_token"))
+        .withColumn("_leads", F.expr("coalesce(_place, 0) = 0"))
         .selectExpr(
             quoted(key),
-            "_place = 0 AS _leads",
-            "get(_tokens, _place) AS _token",
+            "_leads",
+            "_token",
             f"{weight} AS _weight",
             *(f"get(_tokens, _place - {distance}) AS _back_{distance}" for distance in BOOST_BY_DISTANCE),
-            *(f"if(_place = 0, {name}, NULL) AS {name}" for name in carried),
+            *(f"if(_leads, {name}, NULL) AS {name}" for name in carried),
         )
     )
 

@@ -129,7 +129,8 @@ class DailySeries:
         return (
             self.last_observation(df.withColumn(self.value, self.moving_average(window)))
             .withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-            .select(*self.keys, "days_ahead", F.date_add(self.date, "days_ahead").alias(self.date), self.value)
+            .withColumn(self.date, F.date_add(self.date, "days_ahead"))
+            .select(*self.keys, "days_ahead", self.date, self.value)
         )
 
     def append_forecast(self, df: DataFrame, level: str, horizon: int) -> DataFrame:

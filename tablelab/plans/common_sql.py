@@ -1,5 +1,7 @@
 """Pieces of DuckDB SQL that several statements share. Tables are views under their own names."""
 
+from itertools import product
+
 
 def without_nan(table: str, *columns: str) -> str:
     """A subquery over ``table`` in which NaN is null."""
@@ -31,6 +33,25 @@ def cells(source: str, *columns: str, keep: str = "", cast: str = "DOUBLE") -> s
     return f"({' UNION ALL '.join(selects)})"
 
 
+def correlations(source: str, *columns: str) -> str:
+    """Pearson's r of every ordered pair of ``columns``."""
+    return " UNION ALL ".join(
+        f"""SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS n,
+            if(min({a}) < max({a}) AND min({b}) < max({b}), corr({a}, {b}), NULL) AS r
+        FROM {source} WHERE {a} IS NOT NULL AND {b} IS NOT NULL"""
+        for a, b in product(columns, repeat=2)
+    )
+
+
+def value_counts(source: str, *columns: str) -> str:
+    """Ranked frequencies of text ``columns``."""
+    return f"""
+        SELECT column_name,
+            row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value NULLS LAST) AS rank,
+            value, count(*) AS n
+        FROM {cells(source, *columns, cast="VARCHAR")} GROUP BY column_name, value"""
+
+
 def histogram(source: str, bins: int, keys: str, overlay: str = "") -> str:
     """Equal-width bins of ``value``, per range of ``keys`` and per ``overlay`` within it."""
     series = f"{keys}, {overlay}" if overlay else keys

@@ -4,7 +4,8 @@ from tablelab.plans.common_sql import SUBSCRIBERS, indicator_features, scaled_fe
 
 AT_RISK_SUBSCRIBERS = f"""
 SELECT subscriber_id, monthly_charges, tenure AS tenure_months, churn FROM {SUBSCRIBERS}
-WHERE contract = 'Month-to-month' AND monthly_charges > 80 AND tenure < 24 AND 'No' IN (online_security, tech_support)"""
+WHERE contract = 'Month-to-month' AND monthly_charges > 80 AND tenure < 24
+    AND 'No' IN (online_security, tech_support)"""
 
 _FIT = ("labelled", "labelled", "subscriber_id")
 

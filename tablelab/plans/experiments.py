@@ -22,7 +22,9 @@ def _arm_densities(observations: DataFrame) -> DataFrame:
     return histogram(measured, "metric_value", HISTOGRAM_BINS, ["experiment_id"], overlay=["variant"])
 
 
-def ab_test_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, alpha: float = 0.05) -> DataFrame:
+def ab_test_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, alpha: float = 0.05
+) -> DataFrame:
     """Decide every experiment by Welch's t-test at significance ``alpha``, and describe its arms."""
     require_between("alpha", alpha, 0.01, 0.10)
     observations = read_table(spark, data_dir, "ab_observations", verify=True)

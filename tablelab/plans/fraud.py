@@ -101,7 +101,8 @@ def payment_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """A baseline for the forest: flag the largest amounts, cutting at the known share of fraud."""
-    scored = checkpoint(labelled_payments(spark, data_dir).selectExpr("payment_id", "is_fraud", "-amount AS raw"))
+    labelled = labelled_payments(spark, data_dir)
+    scored = checkpoint(labelled.selectExpr("payment_id", "is_fraud", "-amount AS raw"))
     return flag_below(scored, F.col("raw"), quantile(scored, "raw", _fraud_share(scored))).drop("raw")
 
 

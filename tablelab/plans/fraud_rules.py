@@ -1,7 +1,6 @@
 """How well a fixed amount limit, and each signal on its own, tells fraud from other payments."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablelab.operators import evaluation
 from tablelab.plans.fraud import PAYMENT_FEATURES, labelled_payments
@@ -11,13 +10,14 @@ AMOUNT_LIMIT = 150
 
 
 def _rule_outcomes(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
-    judged = labelled_payments(spark, data_dir).withColumn("predicted", F.expr(f"int(amount > {AMOUNT_LIMIT})"))
+    judged = labelled_payments(spark, data_dir).selectExpr("*", f"int(amount > {AMOUNT_LIMIT}) AS predicted")
     return evaluation.count_outcomes(judged, "is_fraud", "predicted", keys)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits and misses of the amount limit in each payment channel."""
-    return evaluation.confusion_matrix(_rule_outcomes(spark, data_dir, "location_type").where("location_type IS NOT NULL"))
+    outcomes = _rule_outcomes(spark, data_dir, "location_type")
+    return evaluation.confusion_matrix(outcomes.where("location_type IS NOT NULL"))
 
 
 def binary_metrics_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against false positive rates for every possible amount limit."""
-    return evaluation.roc_curve(labelled_payments(spark, data_dir), "is_fraud", ["amount"]).drop("column_name")
+    curve = evaluation.roc_curve(labelled_payments(spark, data_dir), "is_fraud", ["amount"])
+    return curve.drop("column_name")
 
 
 def roc_auc_by_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from tablelab.plans.common_sql import LABELLED_PAYMENTS, cells, padded
 
-_JUDGED = f"WITH judged AS (SELECT *, is_fraud::INT AS actual, (amount > 150)::INT AS predicted FROM {LABELLED_PAYMENTS})"
+_JUDGED = f"""
+WITH judged AS (SELECT *, is_fraud::INT AS actual, (amount > 150)::INT AS predicted FROM {LABELLED_PAYMENTS})"""
 
 
 def _measures(positive: int, precision: str, recall: str, f1: str) -> str:
@@ -44,7 +45,8 @@ WITH steps AS (
     FROM steps WINDOW falling AS (ORDER BY amount DESC)
     QUALIFY row_number() OVER falling = 1 OR lead([neg, pos]) OVER falling IS DISTINCT FROM [neg, pos]
 )
-SELECT row_number() OVER (ORDER BY amount DESC) AS point_no, amount AS threshold, false_positive_rate, true_positive_rate
+SELECT row_number() OVER (ORDER BY amount DESC) AS point_no, amount AS threshold,
+    false_positive_rate, true_positive_rate
 FROM points
 UNION ALL SELECT 0, NULL, 0 / nullif(sum(neg), 0), 0 / nullif(sum(pos), 0) FROM steps"""
 

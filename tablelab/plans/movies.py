@@ -37,8 +37,9 @@ class RatingLog:
     def read(cls, spark: SparkSession, data_dir: str, *, verify: bool = False, reused: bool = False) -> Self:
         """With ``reused`` the last writes are checkpointed, for callers that read them several times."""
         log = read_table(spark, data_dir, "movie_ratings", verify=verify)
-        last = latest_per_key(log, RATED_PAIR, WRITE_ORDER).selectExpr("user_id AS user", "movie_id AS item", "rating")
-        return cls(checkpoint(last) if reused else last, read_catalogue(spark, data_dir, verify=verify))
+        latest = latest_per_key(log, RATED_PAIR, WRITE_ORDER)
+        writes = latest.selectExpr("user_id AS user", "movie_id AS item", "rating")
+        return cls(checkpoint(writes) if reused else writes, read_catalogue(spark, data_dir, verify=verify))
 
     @property
     def ratings(self) -> DataFrame:
@@ -53,11 +54,14 @@ class RatingLog:
 
 
 def read_catalogue(spark: SparkSession, data_dir: str, *, verify: bool = False) -> DataFrame:
+    """The movies as ``item`` and ``title``."""
     return read_table(spark, data_dir, "movies", verify=verify).withColumnRenamed("movie_id", "item")
 
 
 def movie_recommender(similarities: DataFrame, catalogue: DataFrame) -> Recommender:
-    return Recommender(similarities.selectExpr("movie_a AS item_a", "movie_b AS item_b", "similarity"), catalogue)
+    """A recommender from fresh or stored movie similarities."""
+    as_items = {movie: item for item, movie in _MOVIE_PAIR.items()}
+    return Recommender(similarities.withColumnsRenamed(as_items), catalogue)
 
 
 def movie_recommendation_job(
@@ -68,11 +72,13 @@ def movie_recommendation_job(
     picks = read_table(spark, data_dir, "liked_movies", verify=True).toDF("request", "item")
     output = OutputFolder(spark, output_dir)
     stored = output.write_all(**{SIMILARITIES: log.similarities}, sparsity=log.sparsity)
-    answers = movie_recommender(stored[SIMILARITIES], log.catalogue).recommend(picks, top_n)
-    titled = answers.join(broadcast_if_small(log.catalogue), "item")
-    return output.write(
-        "recommendations", titled.selectExpr("request AS request_id", "rank", "item AS movie_id", "title", "score")
+    answers = (
+        movie_recommender(stored[SIMILARITIES], log.catalogue)
+        .recommend(picks, top_n)
+        .join(broadcast_if_small(log.catalogue), "item")
+        .selectExpr("request AS request_id", "rank", "item AS movie_id", "title", "score")
     )
+    return output.write("recommendations", answers)
 
 
 def movie_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +89,8 @@ def movie_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_movie_similarity(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The clearly similar movie pairs, estimated from a sample of the popular movies' ratings."""
     log = RatingLog.read(spark, data_dir)
-    return approx_item_similarity(log.ratings, log.catalogue, CLEARLY_SIMILAR, seed).withColumnsRenamed(_MOVIE_PAIR)
+    estimates = approx_item_similarity(log.ratings, log.catalogue, CLEARLY_SIMILAR, seed)
+    return estimates.withColumnsRenamed(_MOVIE_PAIR)
 
 
 def similar_movies(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFrame:

@@ -20,7 +20,8 @@ def answers(requests: str, top_n: int) -> str:
     return f"""{_SIMILAR},
     picks AS (SELECT DISTINCT request, movie_id FROM ({requests}) WHERE movie_id IN (SELECT movie_id FROM movies)),
     candidates AS (
-        SELECT request, unnest((SELECT list(movie_id) FROM movies)) AS movie_id FROM (SELECT DISTINCT request FROM picks)
+        SELECT request, unnest((SELECT list(movie_id) FROM movies)) AS movie_id
+        FROM (SELECT DISTINCT request FROM picks)
     ), scores AS (
         SELECT request, movie_b AS movie_id, sum(similarity) AS total
         FROM picks JOIN pairs ON picks.movie_id = movie_a GROUP BY ALL
@@ -54,7 +55,9 @@ SELECT *, n_users * n_movies AS total_cells, 100 * (1 - rated_cells / nullif(tot
 FROM sizes"""
 
 RATINGS_SIDE_BY_SIDE = f"""{_SIMILAR},
-places AS (SELECT movie_id, row_number() OVER (ORDER BY count(*) DESC, movie_id) AS place FROM ratings GROUP BY movie_id)
+places AS (
+    SELECT movie_id, row_number() OVER (ORDER BY count(*) DESC, movie_id) AS place FROM ratings GROUP BY movie_id
+)
 SELECT user_id, count(*) AS n_rated,
     {", ".join(f"max(rating) FILTER (place = {place}) AS rating_{place}" for place in range(1, 6))}
 FROM ratings JOIN places USING (movie_id) GROUP BY user_id"""

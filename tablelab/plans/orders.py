@@ -71,11 +71,8 @@ def order_gap_filling(spark: SparkSession, data_dir: str, output_dir: str | None
     values["region"] = "Unknown"
     OutputFolder(spark, output_dir).write_json("fill_values", values)
     gaps = F.expr(" + ".join(f"int({name} IS NULL)" for name in values))
-    return fill_missing(orders.withColumn("n_missing", gaps), values).selectExpr(
-        "order_id",
-        "double(customer_age) AS customer_age",
-        *("sales", "profit", "units_sold", "payment_method", "region", "n_missing"),
-    )
+    filled = fill_missing(orders.select("order_id", *values, gaps.alias("n_missing")), values)
+    return filled.withColumn("customer_age", F.col("customer_age").cast("double"))
 
 
 def order_outlier_capping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +83,11 @@ def order_outlier_capping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_orders_and_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sales sources in one table, their columns matched by name."""
+    orders, purchases = (read_table(spark, data_dir, name) for name in ("shop_orders", "purchases"))
     sources = {
-        "shop_orders": ("order_id AS record_id", "product_category", "store_id", "sales"),
-        "purchases": ("transaction_id AS record_id", "product_category", "customer_id", "rating"),
+        "shop_orders": orders.selectExpr("order_id AS record_id", "product_category", "store_id", "sales"),
+        "purchases": purchases.selectExpr(
+            "transaction_id AS record_id", "product_category", "customer_id", "rating"
+        ),
     }
-    tables = {name: read_table(spark, data_dir, name).selectExpr(*columns) for name, columns in sources.items()}
-    return union_all(tables, "source")
+    return union_all(sources, "source")

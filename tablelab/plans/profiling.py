@@ -10,6 +10,7 @@ from tablelab.operators.relational import union_all
 from tablelab.plans.employee_churn import EMPLOYEE_FEATURES
 from tablelab.plans.fraud import labelled_payments
 from tablelab.plans.modelling import CHURN_CLASSES, FRAUD_CLASSES
+from tablelab.plans.purchases import LABELS
 from tablelab.plans.sales_overview import ORDER_MEASURES
 from tablelab.sources.tables import read_table
 
@@ -33,7 +34,7 @@ def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the raw tables lack data, worst column first."""
-    return profile.missing_report(_read(spark, data_dir))
+    return profile.missing_report(table_info(spark, data_dir))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def describe_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked frequencies of the raw purchase categories, with null as a value of its own."""
-    return profile.value_counts(read_table(spark, data_dir, "purchases"), ["gender", "product_category", "city"])
+    return profile.value_counts(read_table(spark, data_dir, "purchases"), LABELS)
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +80,12 @@ def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and share of each class in the three tables that models learn from."""
-    labels = {name: df.selectExpr("churn AS label") for name, df in _read(spark, data_dir, ("subscribers", "employees")).items()}
-    labels["card_payments"] = labelled_payments(spark, data_dir).selectExpr("is_fraud AS label")
-    name = F.when(F.col("table_name") == "card_payments", map_values("label", FRAUD_CLASSES))
+    labels = {
+        "subscribers": read_table(spark, data_dir, "subscribers").selectExpr("churn AS label"),
+        "employees": read_table(spark, data_dir, "employees").selectExpr("churn AS label"),
+        "card_payments": labelled_payments(spark, data_dir).selectExpr("is_fraud AS label"),
+    }
+    fraud, churn = (map_values("label", classes) for classes in (FRAUD_CLASSES, CHURN_CLASSES))
+    name = F.when(F.col("table_name") == "card_payments", fraud).otherwise(churn)
     shares = profile.class_shares(union_all(labels, "table_name"), "label", ["table_name"])
-    return shares.select(
-        "table_name", "label", name.otherwise(map_values("label", CHURN_CLASSES)).alias("label_name"), "n", "share"
-    )
+    return shares.select("table_name", "label", name.alias("label_name"), "n", "share")

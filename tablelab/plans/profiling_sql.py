@@ -9,6 +9,7 @@ from tablelab.plans.common_sql import (
     SUBSCRIBERS,
     cells,
     padded,
+    value_counts,
 )
 from tablelab.sources.schemas import SCHEMAS
 
@@ -19,7 +20,12 @@ _RAW = {
     "card_payments": PAYMENTS,
     "shop_orders": ORDERS,
 }
-_TIMES = {"shop_orders": "ordered_at", "reviews": "posted_at", "movie_ratings": "rated_at", "ab_observations": "observed_at"}
+_TIMES = {
+    "shop_orders": "ordered_at",
+    "reviews": "posted_at",
+    "movie_ratings": "rated_at",
+    "ab_observations": "observed_at",
+}
 
 
 def _columns(table: str) -> list[tuple[str, str]]:
@@ -27,10 +33,10 @@ def _columns(table: str) -> list[tuple[str, str]]:
 
 
 def _raw_cells(cast: str, *kinds: str) -> str:
-    def of(table: str) -> list[str]:
-        return [name for name, kind in _columns(table) if kind in kinds and not name.endswith("_id")]
-
-    parts = (f"SELECT '{table}' AS table_name, * FROM {cells(padded(rows), *of(table), cast=cast)}" for table, rows in _RAW.items())
+    parts = []
+    for table, rows in _RAW.items():
+        columns = [name for name, kind in _columns(table) if kind in kinds and not name.endswith("_id")]
+        parts.append(f"SELECT '{table}' AS table_name, * FROM {cells(padded(rows), *columns, cast=cast)}")
     return f"({' UNION ALL '.join(parts)})"
 
 
@@ -75,10 +81,7 @@ TIME_SUMMARY = " UNION ALL ".join(
     for table, column in _TIMES.items()
 )
 
-VALUE_COUNTS = f"""
-SELECT column_name, row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value NULLS LAST) AS rank,
-    value, count(*) AS n
-FROM {cells("purchases", "gender", "product_category", "city", cast="VARCHAR")} GROUP BY column_name, value"""
+VALUE_COUNTS = value_counts("purchases", "gender", "product_category", "city")
 
 _CHOICES = ("department", "job_role", "education", "business_travel", "gender", "marital_status")
 

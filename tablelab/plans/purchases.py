@@ -1,6 +1,6 @@
 """Clean the checkout export and report on what was wrong with it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -55,6 +55,7 @@ RECIPE = {
     "rating": (repairs.impute_mode,),
 }
 MEASURES = tuple(RECIPE)
+LABELS = tuple(LABEL_READERS)
 HISTOGRAM_BINS = 20
 
 
@@ -69,17 +70,17 @@ class PurchaseCleaning:
     def of(cls, raw: DataFrame) -> Self:
         typed = {name: read(name) for name, read in (NUMBER_READERS | DATE_READERS).items()}
         labels = {name: F.coalesce(read(name), F.lit(NO_LABEL)) for name, read in LABEL_READERS.items()}
-        parsed = stage(count_copies(raw).withColumns(typed | labels))
+        parsed = stage(_check_emails(count_copies(raw)).withColumns(typed | labels))
         return cls(parsed, repairs.fit_repairs(parsed, RECIPE))
 
     def cleaned(self) -> DataFrame:
         """The finished table: repaired numbers, masked emails, and the month and weekday of the date."""
         finished = {
-            "email": mask_invalid("email", is_valid_email("email"), MASKED_EMAIL),
+            "email": mask_invalid("email", F.col("email_valid"), MASKED_EMAIL),
             "purchase_month": F.month("purchase_date"),
             "purchase_day_of_week": weekday_name("purchase_date"),
         }
-        return self.fitted.apply(self.parsed).drop("copies").withColumns(finished)
+        return self.fitted.apply(self.parsed).withColumns(finished).drop("copies", "email_valid")
 
     def audit(self) -> DataFrame:
         """One row with the number of values that each step changed and the statistics it used."""
@@ -103,7 +104,7 @@ class PurchaseCleaning:
             "amount_lower": lower,
             "amount_upper": upper,
             "amounts_clamped": F.count_if(is_outside(amount, lower, upper)),
-            "emails_masked": F.count_if(~is_valid_email("email")),
+            "emails_masked": F.count_if(~F.col("email_valid")),
             "dates_missing": F.count_if(F.isnull("purchase_date")),
         }
         return self.parsed.select(*figures.values()).toDF(*figures)
@@ -111,18 +112,24 @@ class PurchaseCleaning:
     def before_and_after(self, describe: Callable[..., DataFrame]) -> DataFrame:
         """Apply a grouped operator to each numeric column at the stages 'parsed' and 'cleaned'."""
         measures = self.parsed.select(*MEASURES)
-        cells = Cells.of_tables({"parsed": measures, "cleaned": self.fitted.apply(measures)}, DoubleType, "double")
-        return cells.name(describe(cells.rows, "value", keys=["slot"])).withColumnRenamed("table_name", "stage")
+        stages = {"parsed": measures, "cleaned": self.fitted.apply(measures)}
+        cells = Cells.of_tables(stages, DoubleType, "double")
+        described = describe(cells.rows, "value", keys=["slot"])
+        return cells.name(described).withColumnRenamed("table_name", "stage")
 
 
-def _invalid_emails(distinct_rows: DataFrame) -> DataFrame:
+def _check_emails(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("email_valid", is_valid_email("email"))
+
+
+def _invalid_emails(checked: DataFrame) -> DataFrame:
     # All valid addresses fall into one null group, so that they are counted but not shuffled.
-    invalid = F.when(~is_valid_email("email"), F.coalesce("email", F.lit(NO_EMAIL))).alias("email")
-    counts = distinct_rows.groupBy(invalid).agg(F.count("*").alias("n"))
+    invalid = F.when(~F.col("email_valid"), F.coalesce("email", F.lit(NO_EMAIL))).alias("email")
+    counts = checked.groupBy(invalid).agg(F.count("*").alias("n"))
     return with_share(counts, "n").where("email IS NOT NULL")
 
 
-def _spellings(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+def _spellings(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """Counted first, so that each spelling is read once however often it occurs."""
     counts = profile.count_values(read_table(spark, data_dir, "purchases"), columns)
     return counts.where("value IS NOT NULL").withColumnRenamed("value", "raw_value")
@@ -145,18 +152,18 @@ def purchase_cleaning_job(spark: SparkSession, data_dir: str, output_dir: str |
     both = {"raw": raw, "cleaned": cleaned}
     without_ids = {name: df.drop("transaction_id", "customer_id") for name, df in both.items()}
     output = OutputFolder(spark, output_dir)
-    concurrently(
+    _, reports = concurrently(
         spark,
         lambda: write_csv(cleaned, output.path("cleaned_purchases"), mode="overwrite"),
         lambda: output.write_all(
             column_types=lambda: profile.table_info(both),
-            missing_values=lambda: profile.missing_report(both),
             numeric_summary=lambda: profile.describe_numeric(without_ids),
             text_summary=lambda: profile.describe_categorical(both),
             audit=cleaning.audit,
             invalid_emails=lambda: _invalid_emails(cleaning.parsed),
         ),
     )
+    output.write("missing_values", profile.missing_report(reports["column_types"]))
     return cleaned
 
 
@@ -167,7 +174,8 @@ def purchase_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_histograms_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the numeric columns as parsed and as cleaned."""
-    return _cleaning(spark, data_dir).before_and_after(partial(histogram, bins=HISTOGRAM_BINS)).drop("density")
+    bins = _cleaning(spark, data_dir).before_and_after(partial(histogram, bins=HISTOGRAM_BINS))
+    return bins.drop("density")
 
 
 def purchase_box_stats_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +188,11 @@ def cleaned_purchase_correlations(spark: SparkSession, data_dir: str) -> DataFra
     return correlation_matrix(_cleaning(spark, data_dir).cleaned(), [*MEASURES, "purchase_month"])
 
 
+def cleaned_purchase_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked frequencies of the standardized categories and of the weekday, to show what spellings remain."""
+    return profile.value_counts(_cleaning(spark, data_dir).cleaned(), [*LABELS, "purchase_day_of_week"])
+
+
 def purchase_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that occur more than once, and how many of their rows are exact copies."""
     return duplicate_report(read_table(spark, data_dir, "purchases"), "transaction_id")
@@ -194,12 +207,12 @@ def purchase_type_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of gender, category and city, with its standard form and how often it occurs."""
     standard = _read_spelling(LABEL_READERS).alias("standard_value")
-    return _spellings(spark, data_dir, list(LABEL_READERS)).select("column_name", "raw_value", standard, "n")
+    return _spellings(spark, data_dir, LABELS).select("column_name", "raw_value", standard, "n")
 
 
 def invalid_email_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The email values that fail validation, with their count and share among the distinct rows."""
-    return _invalid_emails(read_table(spark, data_dir, "purchases").distinct())
+    return _invalid_emails(_check_emails(read_table(spark, data_dir, "purchases").distinct()))
 
 
 def purchases_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

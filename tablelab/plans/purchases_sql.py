@@ -1,7 +1,6 @@
 """The purchase queries in DuckDB SQL."""
 
-from tablelab.plans.common_sql import PURCHASES, SPACE, box_stats, cells, histogram
-from tablelab.plans.sales_overview_sql import correlations
+from tablelab.plans.common_sql import PURCHASES, SPACE, box_stats, cells, correlations, histogram, value_counts
 
 
 def _strip(text: str) -> str:
@@ -106,6 +105,8 @@ BOX_STATS_BY_STAGE = f"{_STAGES} SELECT * FROM {box_stats('measures', 'stage, co
 
 CLEANED_CORRELATIONS = f"{_STAGES} {correlations('cleaned', *_MEASURES, 'purchase_month')}"
 
+CLEANED_VALUE_COUNTS = _STAGES + value_counts("cleaned", "gender", "product_category", "city", "purchase_day_of_week")
+
 DUPLICATE_REPORT = f"""
 SELECT transaction_id, count(*) AS raw_rows, count(DISTINCT whole) AS distinct_rows,
     count(*) - count(DISTINCT whole) AS removed_rows

@@ -17,7 +17,9 @@ def _reviews(spark: SparkSession, data_dir: str, *, verify: bool = False) -> Dat
     return read_table(spark, data_dir, "reviews", verify=verify).dropDuplicates(["review_id"])
 
 
-def _scored(spark: SparkSession, data_dir: str, *, verify: bool = False, phrase_rules: bool = False) -> DataFrame:
+def _scored(
+    spark: SparkSession, data_dir: str, *, verify: bool = False, phrase_rules: bool = False
+) -> DataFrame:
     """Scoring groups by the key that the copies were dropped by, so both share one shuffle."""
     lexicon = read_table(spark, data_dir, "sentiment_lexicon", verify=verify)
     reviews = _reviews(spark, data_dir, verify=verify)
@@ -50,6 +52,9 @@ def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_sentiment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's label counts and mean score, month by month."""
-    labels = (F.expr(f"count_if(sentiment = '{label}') AS n_{label.lower()}") for label in ("Positive", "Neutral", "Negative"))
+    labels = [
+        F.count_if(F.col("sentiment") == label).alias(f"n_{label.lower()}")
+        for label in ("Positive", "Neutral", "Negative")
+    ]
     months = _scored(spark, data_dir).groupBy("product_id", year_month("posted_at").alias("year_month"))
     return months.agg(*labels, F.avg("compound").alias("mean_compound"))

@@ -33,7 +33,8 @@ WITH cleaned AS (
     FROM valued GROUP BY review_id
 ), scored AS (
     SELECT *, coalesce(round(s / sqrt(s * s + 15), 4), 0) AS compound,
-        CASE WHEN compound >= 0.05 THEN 'Positive' WHEN compound <= -0.05 THEN 'Negative' ELSE 'Neutral' END AS sentiment
+        CASE WHEN compound >= 0.05 THEN 'Positive' WHEN compound <= -0.05 THEN 'Negative'
+            ELSE 'Neutral' END AS sentiment
     FROM cleaned LEFT JOIN sums USING (review_id)
 )"""
 

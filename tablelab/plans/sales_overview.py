@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.functions.dates import year_month
+from tablelab.functions.dates import date_of, year_month
 from tablelab.operators import profile
 from tablelab.operators.distributions import box_stats, correlation_matrix, histogram
 from tablelab.operators.relational import group_totals, with_share
@@ -21,8 +21,8 @@ def _totals(orders: DataFrame) -> DataFrame:
     members = orders.withColumn("month", year_month("ordered_at")).unpivot(
         "sales", ["month", "product_category", "region"], "dimension", "member"
     )
-    totals = group_totals(members, ["dimension", "member"], "sales")
-    return with_share(totals.selectExpr("dimension", "member", "total AS total_sales"), "total_sales", ["dimension"])
+    totals = group_totals(members, ["dimension", "member"], "sales").drop("n")
+    return with_share(totals, "total", ["dimension"]).withColumnRenamed("total", "total_sales")
 
 
 def _histogram(orders: DataFrame) -> DataFrame:
@@ -58,6 +58,14 @@ def sales_exploration_job(spark: SparkSession, data_dir: str, output_dir: str |
     )["totals"]
 
 
+def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales trend on its own: orders and sales per calendar month, in time order."""
+    month = F.trunc(date_of("ordered_at"), "month")
+    orders = read_table(spark, data_dir, "shop_orders").withColumn("month", month)
+    months = group_totals(orders, ["month"], "sales").orderBy("month")
+    return months.select(year_month("month"), "n", "total").toDF("year_month", "n_orders", "total_sales")
+
+
 def sales_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order values counted in 50 bins of equal width."""
     return _histogram(read_table(spark, data_dir, "shop_orders"))

@@ -1,19 +1,10 @@
 """The dashboard queries in DuckDB SQL."""
 
-from itertools import product
-
-from tablelab.plans.common_sql import ORDERS, box_stats, cells, histogram
-
-
-def correlations(source: str, *columns: str) -> str:
-    """Pearson's r of every ordered pair of ``columns``."""
-    return " UNION ALL ".join(
-        f"""SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS n,
-            if(min({a}) < max({a}) AND min({b}) < max({b}), corr({a}, {b}), NULL) AS r
-        FROM {source} WHERE {a} IS NOT NULL AND {b} IS NOT NULL"""
-        for a, b in product(columns, repeat=2)
-    )
+from tablelab.plans.common_sql import ORDERS, box_stats, cells, correlations, histogram
 
+MONTHLY_TOTALS = f"""
+SELECT strftime(ordered_at, '%Y-%m') AS year_month, count(*) AS n_orders, coalesce(sum(sales), 0) AS total_sales
+FROM {ORDERS} WHERE ordered_at IS NOT NULL GROUP BY ALL ORDER BY year_month"""
 
 SALES_TOTALS = f"""
 WITH dated AS (SELECT *, strftime(ordered_at, '%Y-%m') AS month FROM {ORDERS}),

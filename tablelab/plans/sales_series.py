@@ -17,13 +17,10 @@ STORE_SALES = DailySeries(keys=("store_id",), date="sales_date", value="sales")
 WEEK = 7
 
 
-def current_reports(reports: DataFrame) -> DataFrame:
-    """The report that counts for each store and date: the one sent last."""
-    return latest_per_key(reports, STORE_DAY, ["report_id"])
-
-
 def _store_days(spark: SparkSession, data_dir: str, *, verify: bool = False) -> DataFrame:
-    return current_reports(read_table(spark, data_dir, "daily_sales", verify=verify)).drop("report_id")
+    """The sales that count for each store and date: those of the report sent last."""
+    reports = read_table(spark, data_dir, "daily_sales", verify=verify)
+    return latest_per_key(reports, STORE_DAY, ["report_id"]).drop("report_id")
 
 
 def _order_days(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> DataFrame:
@@ -78,7 +75,8 @@ def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regularize_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's sales on a calendar without gaps; added days are marked and left empty."""
-    return STORE_SALES.regularize(_store_days(spark, data_dir)).selectExpr(*STORE_DAY, "observed AS reported", "sales")
+    calendar = STORE_SALES.regularize(_store_days(spark, data_dir))
+    return calendar.selectExpr(*STORE_DAY, "observed AS reported", "sales")
 
 
 def last_observation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,14 +85,17 @@ def last_observation(spark: SparkSession, data_dir: str) -> DataFrame:
     return last.toDF("store_id", "last_date", "last_sales")
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str, window: int = WEEK, horizon: int = WEEK) -> DataFrame:
+def forecast_backtest(
+    spark: SparkSession, data_dir: str, window: int = WEEK, horizon: int = WEEK
+) -> DataFrame:
     """How far off the moving-average forecast would have been, per store and days ahead."""
     return STORE_SALES.backtest(_store_days(spark, data_dir), window, horizon)
 
 
 def align_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's reported takings beside its order totals for the same day."""
-    reported = _store_days(spark, data_dir).selectExpr(*STORE_DAY, "true AS has_report", "sales AS reported_sales")
+    days = _store_days(spark, data_dir)
+    reported = days.selectExpr(*STORE_DAY, "true AS has_report", "sales AS reported_sales")
     ordered = _order_days(spark, data_dir, ["store_id"]).toDF(*STORE_DAY, "n_orders", "order_sales")
     return align_by_key(reported, ordered, STORE_DAY).fillna({"has_report": False})
 
@@ -113,10 +114,13 @@ def hourly_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_sales_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend, weekly pattern and noise of the daily order sales of each region and category."""
     series, days = _order_series(spark, data_dir, "region", "product_category")
-    return series.decompose(days, WEEK).drop("obstacle")
+    return series.decompose(days, WEEK)
 
 
-def category_sales_forecast(spark: SparkSession, data_dir: str, window: int = 30, horizon: int = 30) -> DataFrame:
+def category_sales_forecast(
+    spark: SparkSession, data_dir: str, window: int = 30, horizon: int = 30
+) -> DataFrame:
     """The coming days of each product category, at the mean of its last days."""
     series, days = _order_series(spark, data_dir, "product_category")
-    return series.forecast(days, window, horizon).toDF("product_category", "days_ahead", "forecast_date", "forecast_sales")
+    forecast = series.forecast(days, window, horizon)
+    return forecast.toDF("product_category", "days_ahead", "forecast_date", "forecast_sales")

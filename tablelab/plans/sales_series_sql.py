@@ -60,7 +60,8 @@ WITH history AS (
     SELECT * FROM history QUALIFY sales_date = max(sales_date) OVER (PARTITION BY store_id)
 )
 SELECT * FROM history
-UNION ALL SELECT store_id, sales_date + unnest(range(1, 8))::INT, 'Forecast', moving_avg, NULL, NULL, NULL, NULL FROM final"""
+UNION ALL SELECT store_id, sales_date + unnest(range(1, 8))::INT, 'Forecast', moving_avg, NULL, NULL, NULL, NULL
+FROM final"""
 
 MOVING_AVERAGES = f"""
 SELECT store_id, sales_date, sales, {full_mean("store_id", 2)} AS avg_3, {full_mean("store_id", 6)} AS avg_7,
@@ -84,7 +85,8 @@ QUALIFY sales_date = max(sales_date) OVER (PARTITION BY store_id)"""
 
 FORECAST_ERRORS = f"""
 WITH origins AS (
-    SELECT store_id, sales_date AS origin, {full_mean("store_id", 6)} AS forecast, unnest(range(1, 8))::INT AS days_ahead
+    SELECT store_id, sales_date AS origin, {full_mean("store_id", 6)} AS forecast,
+        unnest(range(1, 8))::INT AS days_ahead
     FROM {STORE_DAYS}
 )
 SELECT store_id, days_ahead, count(forecast - sales) AS n, avg(forecast - sales) AS mean_error,

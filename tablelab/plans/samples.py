@@ -13,7 +13,9 @@ def sample_reviews(spark: SparkSession, data_dir: str, rows: int = 5, seed: int
     return reviews.join(chosen, "review_id", "left_semi").distinct()
 
 
-def sample_orders_fraction(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+def sample_orders_fraction(
+    spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42
+) -> DataFrame:
     """An exact fraction of the orders, drawn without replacement."""
     orders = read_table(spark, data_dir, "shop_orders").select("order_id", "store_id", "sales")
     return sampling.sample_fraction(orders, "order_id", fraction, seed)
@@ -28,4 +30,5 @@ def resample_orders_with_replacement(spark: SparkSession, data_dir: str, seed: i
 def shuffle_payments(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """All payments, each once, numbered from 0 in a random order."""
     payments = read_table(spark, data_dir, "card_payments").dropDuplicates(["payment_id"])
-    return sampling.shuffle_rows(payments, "payment_id", seed).select("payment_id", "row_no", "amount", "is_fraud")
+    shuffled = sampling.shuffle_rows(payments, "payment_id", seed)
+    return shuffled.select("payment_id", "row_no", "amount", "is_fraud")

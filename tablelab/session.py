@@ -19,8 +19,10 @@ _DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every column expression makes plans ten times slower to build.
+    # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An application here has one session, and a class loader per session slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

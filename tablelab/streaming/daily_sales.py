@@ -7,7 +7,7 @@ from tablelab.operators.relational import latest_per_key
 from tablelab.plans.sales_series import STORE_DAY, STORE_SALES, WEEK
 from tablelab.sources.outputs import OutputFolder
 from tablelab.sources.tables import stream_table
-from tablelab.streaming.sinks import BatchedTable, KeyedTable, for_each_batch
+from tablelab.streaming.sinks import BatchedTable, KeyedTable
 
 _SERIES = "store_id bigint, sales_date date, report_id bigint, sales double, moving_avg double"
 
@@ -38,8 +38,7 @@ def daily_sales_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep every store's daily sales and their weekly moving average current as reports arrive."""
-    output = OutputFolder(spark, output_dir)
-    series = stored_series(output)
+    series = stored_series(OutputFolder(spark, output_dir))
     reports = stream_table(spark, data_dir, "daily_sales", files_per_batch)
-    for_each_batch(reports, output, lambda batch, batch_id: merge_reports(series, batch, batch_id))
+    series.batches.feed(reports, lambda batch, batch_id: merge_reports(series, batch, batch_id))
     return series.read()

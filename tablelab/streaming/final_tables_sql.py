@@ -23,4 +23,5 @@ RATINGS = f"SELECT * FROM {CURRENT_RATINGS}"
 
 ANSWERS = f"{REQUEST_ANSWERS} SELECT request AS request_id, rank, movie_id, score FROM answers"
 
-DAILY_SERIES = f"SELECT store_id, sales_date, report_id, sales, {full_mean('store_id', 6)} AS moving_avg FROM {STORE_DAYS}"
+DAILY_SERIES = f"""
+SELECT store_id, sales_date, report_id, sales, {full_mean("store_id", 6)} AS moving_avg FROM {STORE_DAYS}"""

@@ -7,7 +7,7 @@ from tablelab.operators.relational import broadcast_if_small, latest_per_key
 from tablelab.plans import movies
 from tablelab.sources.outputs import OutputFolder
 from tablelab.sources.tables import stream_table
-from tablelab.streaming.sinks import BatchedTable, KeyedTable, for_each_batch
+from tablelab.streaming.sinks import BatchedTable, KeyedTable, cached
 
 _RATINGS = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz, rating_id bigint"
 _ANSWERS = "request_id bigint, rank int, movie_id bigint, score double"
@@ -20,16 +20,24 @@ def ratings_upsert_stream(
 
     A withdrawal stays in the stored table, so that an older write cannot bring the rating back.
     """
-    output = OutputFolder(spark, output_dir)
-    table = KeyedTable(BatchedTable(output, "ratings", _RATINGS), movies.RATED_PAIR, movies.WRITE_ORDER)
+    batches = BatchedTable(OutputFolder(spark, output_dir), "ratings", _RATINGS)
+    table = KeyedTable(batches, movies.RATED_PAIR, movies.WRITE_ORDER)
 
     def store(writes: DataFrame, batch_id: int) -> None:
         table.upsert(latest_per_key(writes, table.keys, table.version), batch_id)
 
-    for_each_batch(stream_table(spark, data_dir, "movie_ratings", files_per_batch), output, store)
+    batches.feed(stream_table(spark, data_dir, "movie_ratings", files_per_batch), store)
     return table.read().where("rating IS NOT NULL")
 
 
+def _stored_similarities(data_dir: str, output: OutputFolder, model_dir: str | None) -> DataFrame:
+    if model_dir:
+        return OutputFolder(output.spark, model_dir).read(movies.SIMILARITIES)
+    if output.completed(movies.SIMILARITIES):
+        return output.read(movies.SIMILARITIES)
+    return output.write(movies.SIMILARITIES, movies.movie_similarity(output.spark, data_dir))
+
+
 def movie_recommendation_stream(
     spark: SparkSession,
     data_dir: str,
@@ -42,27 +50,21 @@ def movie_recommendation_stream(
     The similarities come from the recommendation job's output in ``model_dir``. Without one they
     are computed and stored on the first run.
     """
-    output = OutputFolder(spark, output_dir)
-    source = OutputFolder(spark, model_dir) if model_dir else output
-    if not model_dir and not output.completed(movies.SIMILARITIES):
-        output.write(movies.SIMILARITIES, movies.RatingLog.read(spark, data_dir).similarities())
+    output, top_n = OutputFolder(spark, output_dir), movies.ANSWERS_PER_REQUEST
     catalogue = movies.read_catalogue(spark, data_dir).select("item")
-    recommender = movies.movie_recommender(source.read(movies.SIMILARITIES), catalogue)
+    recommender = movies.movie_recommender(_stored_similarities(data_dir, output, model_dir), catalogue)
     table = KeyedTable(BatchedTable(output, "answers", _ANSWERS), ["request_id", "rank"])
 
-    def store(requests: DataFrame, batch_id: int) -> None:
-        requests.persist()
-        try:
-            answers = recommender.recommend(requests.selectExpr("request", "explode(items) AS item"), movies.ANSWERS_PER_REQUEST)
+    def store(changed: DataFrame, batch_id: int) -> None:
+        with cached(changed) as requests:
+            answers = recommender.recommend(requests.selectExpr("request", "explode(items) AS item"), top_n)
             # Every rank is written, empty if need be, so that a shorter answer clears the old one's tail.
-            ranks = requests.selectExpr("request", f"explode(sequence(1, {movies.ANSWERS_PER_REQUEST})) AS rank")
+            ranks = requests.selectExpr("request", f"explode(sequence(1, {top_n})) AS rank")
             rows = ranks.join(answers, ["request", "rank"], "left")
             table.upsert(rows.toDF("request_id", "rank", "movie_id", "score"), batch_id)
-        finally:
-            requests.unpersist()
 
     picks = stream_table(spark, data_dir, "liked_movies", files_per_batch).toDF("request", "item")
     # Only catalogue movies are kept, which bounds a request's state however many picks it sends.
     known = picks.join(broadcast_if_small(catalogue), "item")
-    for_each_batch(known.groupBy("request").agg(F.collect_set("item").alias("items")), output, store)
+    table.batches.feed(known.groupBy("request").agg(F.collect_set("item").alias("items")), store)
     return table.read().where("movie_id IS NOT NULL")

@@ -7,7 +7,7 @@ from tablelab.plans.customer_churn import score_open_subscribers, stored_churn_m
 from tablelab.plans.fraud import check_payments, stored_detector
 from tablelab.sources.outputs import OutputFolder
 from tablelab.sources.tables import read_table, stream_table
-from tablelab.streaming.sinks import BatchedTable, append_all, for_each_batch
+from tablelab.streaming.sinks import BatchedTable, append_all, cached
 
 _SUBMISSION = "review_id bigint, product_id bigint, posted_at timestamp_ntz"
 
@@ -52,15 +52,12 @@ def review_sentiment_stream(
     labels = BatchedTable(output, "labels", f"{_SUBMISSION}, compound double, sentiment string")
     set_aside = BatchedTable(output, "set_aside", _SUBMISSION)
 
-    def store(reviews: DataFrame, batch_id: int) -> None:
-        reviews.persist()
-        try:
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as reviews:
             scored = score_sentiment(reviews.where("review_text != ''"), "review_id", "review_text", lexicon)
             labels.append(scored.drop("review_text", "cleaned_text"), batch_id)
             set_aside.append(reviews.where("coalesce(review_text, '') = ''").drop("review_text"), batch_id)
-        finally:
-            reviews.unpersist()
 
     arrivals = stream_table(spark, data_dir, "reviews", files_per_batch)
-    for_each_batch(arrivals.dropDuplicates(["review_id"]), output, store)
+    labels.feed(arrivals.dropDuplicates(["review_id"]), store)
     return labels.read().drop("batch")

@@ -1,6 +1,7 @@
 """The two ways in which a stream stores its results: appending, and upserting by key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,23 +14,28 @@ from tablelab.sources.outputs import OutputFolder
 PROGRESS = "stream_progress"
 
 
-def _drain(writer: DataStreamWriter, output: OutputFolder) -> None:
-    query = writer.option("checkpointLocation", output.path(PROGRESS)).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 def append_all(rows: DataFrame, output: OutputFolder, name: str) -> DataFrame:
     """Append what has arrived to a Parquet table, exactly once, and return the table."""
-    _drain(rows.writeStream.format("parquet").option("path", output.path(name)), output)
+    _drain(rows.writeStream.format("parquet").option("path", output.path(name)), output, name)
     return output.spark.read.schema(rows.schema).parquet(output.path(name))
 
 
-def for_each_batch(rows: DataFrame, output: OutputFolder, store: Callable[[DataFrame, int], None]) -> None:
-    """Pass the new or changed rows of each batch to ``store``, which must be safe to repeat."""
-    _drain(rows.writeStream.outputMode("update").foreachBatch(store), output)
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Hold a batch that is used twice, so that the stream's state is updated once."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
+def _drain(writer: DataStreamWriter, output: OutputFolder, name: str) -> None:
+    progress = output.path(f"{PROGRESS}/{name}")
+    query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 @dataclass(frozen=True)
@@ -40,20 +46,26 @@ class BatchedTable:
     name: str
     schema: str
 
+    def feed(self, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
+        """Run this table's stream: ``store`` gets the new or changed rows of each batch, and its id."""
+        _drain(rows.writeStream.outputMode("update").foreachBatch(store), self.output, self.name)
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         self.output.write(f"{self.name}/batch={batch_id}", rows)
 
     def batch_ids(self) -> list[int]:
         """The batches that were written to the end, oldest first."""
-        return sorted(int(name.removeprefix("batch=")) for name in self.output.completed(f"{self.name}/batch=*"))
+        folders = self.output.completed(f"{self.name}/batch=*")
+        return sorted(int(folder.removeprefix("batch=")) for folder in folders)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of some batches, by default all, each with its ``batch`` id."""
-        spark, root, schema = self.output.spark, self.output.path(self.name), f"{self.schema}, batch bigint"
-        folders = [f"{root}/batch={number}" for number in (self.batch_ids() if batch_ids is None else batch_ids)]
-        if not folders:
-            return small_table(spark, [], schema).limit(0)
-        return spark.read.schema(schema).option("basePath", root).parquet(*folders)
+        batch_ids = self.batch_ids() if batch_ids is None else batch_ids
+        root, schema = self.output.path(self.name), f"{self.schema}, batch bigint"
+        if not batch_ids:
+            return small_table(self.output.spark, [], schema).limit(0)
+        reader = self.output.spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*(f"{root}/batch={number}" for number in batch_ids))
 
 
 @dataclass(frozen=True)
@@ -73,14 +85,16 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows``, which hold each key once at most."""
         if batch_id and batch_id % self.snapshot_every == 0:
-            merged = self._changes(before=batch_id).unionByName(rows.withColumn("batch", F.lit(batch_id)))
-            rows = self._newest(merged)
+            arrived = rows.withColumn("batch", F.lit(batch_id))
+            rows = self._newest(self._changes(before=batch_id).unionByName(arrived))
         self.batches.append(rows, batch_id)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table, optionally as it stood ``before`` a batch and only where it matches some key columns."""
+        """The table, optionally as it stood ``before`` a batch and only for some values of key columns."""
         changes = self._changes(before)
-        return self._newest(changes if matching is None else changes.join(matching, matching.columns, "left_semi"))
+        if matching is not None:
+            changes = changes.join(matching, matching.columns, "left_semi")
+        return self._newest(changes)
 
     def _changes(self, before: int | None) -> DataFrame:
         written = [number for number in self.batches.batch_ids() if before is None or number < before]

@@ -7,13 +7,13 @@ from tablelab.operators.relational import group_totals
 from tablelab.plans.experiments import EXPERIMENTS
 from tablelab.sources.outputs import OutputFolder
 from tablelab.sources.tables import stream_table
-from tablelab.streaming.sinks import BatchedTable, KeyedTable, for_each_batch
+from tablelab.streaming.sinks import BatchedTable, KeyedTable
 
 
 def _keep_current(groups: DataFrame, keys: list[str], output: OutputFolder, name: str) -> DataFrame:
     schema = ", ".join(f"{column} {kind}" for column, kind in groups.dtypes)
     table = KeyedTable(BatchedTable(output, name, schema), keys)
-    for_each_batch(groups, output, table.upsert)
+    table.batches.feed(groups, table.upsert)
     return table.read()
 
 

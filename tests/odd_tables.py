@@ -83,11 +83,12 @@ def reviews() -> list[dict]:
     texts = [
         *("good", "not good", "very good", "good but bad", "but", "bad but good but bad", "", None, " \t", "?!"),
         *("Well-made CAFÉ set!! @shop #deal www.x.example isn't_bad", "It isn’t very very GOOD", "not a good"),
-        *("seehttp://x.example/good bad http www", "cafe\u0301 \u2764\ufe0f x² ケルン", "good\u00a0\u2003bad\ngood"),
+        *("seehttp://x.example/good bad http www", "cafe\u0301 \u2764\ufe0f x² ケルン"),
+        *("good\u00a0\u2003bad\ngood", "ΚΑΛΌ good"),
         *("slightly barely meh", "never not bad", "@ # @@good #_ good", "very unrated good", "good bad " * 2000),
     ]
     moments = [SKIPPED_HOUR, REPEATED_HOUR, datetime(2023, 12, 31, 23, 59, 59, 999_999)]
-    return _redelivered(_rows(42, review_id=range(42), product_id=[1, 1, 2, 3], posted_at=moments, review_text=texts))
+    return _redelivered(_rows(44, review_id=range(44), product_id=[1, 1, 2, 3], posted_at=moments, review_text=texts))
 
 
 def sentiment_lexicon() -> list[dict]:

@@ -139,7 +139,8 @@ def test_as_many_payments_are_flagged_as_there_are_frauds(payments):
 def test_the_stream_gives_each_payment_its_batch_verdict(spark, payments):
     unchecked = fraud.fraud_scoring(spark, payments.data_dir, model_dir=payments.output.location).collect()
     assert {row.status for row in unchecked} == {"scored", "incomplete"}
-    assert all((row.status == "incomplete") == (row.anomaly_score is None) == (row.flagged is None) for row in unchecked)
+    for row in unchecked:
+        assert (row.status == "incomplete") == (row.anomaly_score is None) == (row.flagged is None)
     trained = [(row.payment_id, "scored", row.anomaly_score, row.flagged) for row in payments.result.itertuples()]
     set_aside = [(row.payment_id, "incomplete", None, None) for row in payments.output.read("set_aside").collect()]
     assert_same_rows(fraud_scoring_stream(spark, payments.data_dir, files_per_batch=1), unchecked + trained + set_aside)

@@ -33,7 +33,7 @@ def deliveries(table: str) -> list[list[dict]]:
 
 def forget_last_commit(output_dir: Path) -> None:
     """Leave the stream as if it had crashed after storing a batch and before recording that."""
-    commits = output_dir / PROGRESS / "commits"
+    (commits,) = (output_dir / PROGRESS).glob("*/commits")
     last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
