@@ -37,8 +37,7 @@ def _boxes(orders: DataFrame) -> DataFrame:
 
 def _points(orders: DataFrame) -> DataFrame:
     drawable = orders.dropna(subset=["product_category", "sales", "profit"])
-    points = drawable.select("order_id", "product_category", "region", "sales", "profit")
-    return sample_per_group(points, ["product_category"], "order_id", POINTS_PER_CATEGORY, POINTS_SEED)
+    return drawable.select("order_id", "product_category", "region", "sales", "profit")
 
 
 def sales_exploration_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,7 +77,8 @@ def sales_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_profit_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A drawable random sample of sales against profit, in which small categories stay visible."""
-    return _points(read_table(spark, data_dir, "shop_orders"))
+    points = _points(read_table(spark, data_dir, "shop_orders"))
+    return sample_per_group(points, ["product_category"], "order_id", POINTS_PER_CATEGORY, POINTS_SEED)
 
 
 def sales_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

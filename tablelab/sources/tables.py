@@ -12,14 +12,14 @@ from tablelab.sources.schemas import SCHEMAS
 
 
 class SchemaMismatch(ValueError):
-    """The stored table lacks a declared column or holds it with another type."""
+    """The stored table lacks a declared column."""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, verify: bool = False) -> DataFrame:
     """Read a table with its declared schema.
 
-    Parquet reads an absent column as nulls. With ``verify`` the stored schema is compared first,
-    so that a job stops before it publishes results of a wrong export.
+    Parquet refuses a column of the wrong type, but reads an absent one as nulls. With ``verify`` the
+    stored columns are checked first, so that a job stops before it publishes results of a wrong export.
     """
     schema = StructType.fromDDL(SCHEMAS[name])
     path = f"{data_dir}/{name}.parquet"
@@ -41,14 +41,9 @@ def stream_table(
 
 
 def _verify(path: str, declared: StructType, stored: StructType) -> None:
-    found = {field.name: field.dataType.simpleString() for field in stored}
-    problems = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'absent')}"
-        for field in declared
-        if found.get(field.name) != field.dataType.simpleString()
-    ]
-    if problems:
-        raise SchemaMismatch(f"{path}: {'; '.join(problems)}")
+    absent = [name for name in declared.names if name not in stored.names]
+    if absent:
+        raise SchemaMismatch(f"{path} lacks the columns {', '.join(absent)}.")
 
 
 def _without_nan(df: DataFrame, schema: StructType) -> DataFrame:

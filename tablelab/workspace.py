@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without that setting gets a temporary folder. A cluster must name one, because
     a folder on one machine is invisible to the others.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_DIR, None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(CHECKPOINT_DIR, None) or _local_folder(context.master))
-    return context.getCheckpointDir()
+        in_use = context.getCheckpointDir()
+        if in_use is None or (configured and urlparse(configured).path.strip("./") not in in_use):
+            context.setCheckpointDir(configured or _local_folder(context.master))
+        return context.getCheckpointDir()
 
 
 def _local_folder(master: str) -> str:

@@ -23,8 +23,8 @@ def test_nan_is_read_as_null(spark, tmp_path):
 
 
 def test_a_wrong_export_is_refused(spark, tmp_path):
-    spark.sql("SELECT 'one' AS movie_id").write.parquet(str(tmp_path / "movies.parquet"))
-    with pytest.raises(SchemaMismatch, match="movie_id should be bigint but is string; title .* absent"):
+    spark.sql("SELECT 1L AS movie_id").write.parquet(str(tmp_path / "movies.parquet"))
+    with pytest.raises(SchemaMismatch, match="lacks the columns title"):
         read_table(spark, str(tmp_path), "movies", verify=True)
 
 
@@ -77,6 +77,12 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster(None))
 
 
+def test_the_setting_wins_over_a_folder_chosen_earlier():
+    session = cluster("hdfs:///shared")
+    session.sparkContext.setCheckpointDir("hdfs:///elsewhere")
+    assert shared_folder(session) == "hdfs:///shared"
+
+
 @pytest.mark.parametrize("keep", [checkpoint, stage])
 def test_kept_rows_are_files_in_the_shared_folder(spark, keep):
     folder = Path(shared_folder(spark).removeprefix("file:"))
