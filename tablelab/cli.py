@@ -58,6 +58,7 @@ OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the first line of its docstring."""
     parser = argparse.ArgumentParser(prog="tablelab", description="Run one of the library's Spark jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
@@ -75,6 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the chosen job in a session with the library's defaults."""
     chosen = vars(build_parser().parse_args(arguments))
     job = chosen.pop("job")
     job(build_session(), **chosen)

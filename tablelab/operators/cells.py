@@ -12,6 +12,11 @@ from pyspark.sql.types import DataType
 from tablelab.functions.columns import constant, quoted
 
 
+def columns_of_kind(df: DataFrame, kind: type[DataType]) -> list[str]:
+    """The names of the columns whose type is a ``kind``, such as ``NumericType``."""
+    return [field.name for field in df.schema if isinstance(field.dataType, kind)]
+
+
 @dataclass(frozen=True)
 class Cells:
     """One row per cell, with its ``value`` and the ``slot`` that stands for its column.
@@ -36,7 +41,7 @@ class Cells:
         """The cells of all columns of one ``kind``, named by ``table_name`` and ``column_name``."""
         stacks, names = [], []
         for table, df in tables.items():
-            columns = [field.name for field in df.schema if isinstance(field.dataType, kind)]
+            columns = columns_of_kind(df, kind)
             stacks.append(_stack(df, columns, data_type, first_slot=len(names)))
             names += [[table, column] for column in columns]
         return cls(reduce(DataFrame.union, stacks), ["table_name", "column_name"], names)

@@ -97,48 +97,6 @@ def describe_categorical(tables: Tables) -> DataFrame:
     return cells.name(described)
 
 
-def approx_describe_numeric(tables: Tables, accuracy: int = 5000) -> DataFrame:
-    """Exact count and range of every numeric column, with quartiles from a fixed-size sketch.
-
-    A quartile's rank is off by about ``n / accuracy`` at most, and only the sketches are shuffled.
-    """
-    cells = Cells.of_tables(tables, NumericType, "double")
-    by_column = cells.padded().groupBy("slot")
-    sketched = by_column.agg(
-        F.count("value").alias("n"),
-        F.min("value").alias("min_value"),
-        F.percentile_approx("value", list(QUARTILES.values()), accuracy).alias("quartiles"),
-        F.max("value").alias("max_value"),
-    )
-    quartiles = (f"quartiles[{place}] AS {name}" for place, name in enumerate(QUARTILES))
-    return cells.name(sketched.selectExpr("slot", "n", "min_value", *quartiles, "max_value"))
-
-
-def approx_describe_categorical(tables: Tables, tracked_values: int = 10_000) -> DataFrame:
-    """``describe_categorical`` from fixed-size sketches, without shuffling the distinct values.
-
-    The distinct count is good to about 1%, the top frequency to about ``3 * n / tracked_values``.
-    Where no value stands out by that much, the first one is named, with a count of 1.
-    """
-    cells = Cells.of_tables(tables, StringType, "string")
-    by_column, present = cells.padded().groupBy("slot"), "FILTER (WHERE value IS NOT NULL)"
-    sketched = by_column.agg(
-        F.expr("count(value) AS n"),
-        # Hashed first, because the sketch skips empty text.
-        F.expr(f"hll_sketch_agg(xxhash64(value), 15) {present} AS seen"),
-        F.expr(f"get(approx_top_k(value, 1, {tracked_values}) {present}, 0) AS top"),
-        F.expr("min(value) AS first_value"),
-    )
-    described = sketched.selectExpr(
-        "slot",
-        "n",
-        "least(hll_sketch_estimate(seen), n) AS n_distinct",
-        "coalesce(top.item, first_value) AS top_value",
-        "if(n > 0, coalesce(top.count, 1), NULL) AS top_count",
-    )
-    return cells.name(described)
-
-
 def count_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name``, each ``value`` of that column as text, null included, and its count ``n``."""
     cells = Cells.of_columns(df, columns, "string")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.columns import ColumnOrName, map_values
 from tablelab.operators.ordering import rows_before, top_k_per_group
-from tablelab.session import shuffle_partitions
+from tablelab.session import max_rows_per_task, shuffle_partitions
 
 MAX_CLASSES = 100
 
@@ -128,7 +128,8 @@ def _shuffle(df: DataFrame, key: str, seed: int, name: str) -> tuple[DataFrame,
 def sample_with_replacement(df: DataFrame, key: str, seed: int, n: int | None = None) -> DataFrame:
     """``n`` independent draws, numbered from 0 in ``draw_no``; by default as many as there are rows."""
     numbered, total = _shuffle(df, key, seed, "_row")
-    draws = df.sparkSession.range(total if n is None else n).toDF("draw_no")
+    spark, n = df.sparkSession, total if n is None else n
+    draws = spark.range(n, numPartitions=n // max_rows_per_task(spark) + 1).toDF("draw_no")
     picks = draws.withColumn("_row", F.pmod(random_draw(seed + 1, "draw_no"), F.lit(max(total, 1))))
     return picks.join(numbered, "_row").drop("_row")
 

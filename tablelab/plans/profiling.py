@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import map_values
-from tablelab.operators import profile
+from tablelab.operators import profile, sketches
 from tablelab.operators.quantiles import column_statistics
 from tablelab.operators.relational import union_all
 from tablelab.plans.employee_churn import EMPLOYEE_FEATURES
@@ -44,7 +44,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and range of every raw measure, with quartiles within 0.1% of their true rank."""
-    return profile.approx_describe_numeric(_without_ids(_read(spark, data_dir)))
+    return sketches.approx_describe_numeric(_without_ids(_read(spark, data_dir)))
 
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct count and most frequent value of every raw text column."""
-    return profile.approx_describe_categorical(_read(spark, data_dir))
+    return sketches.approx_describe_categorical(_read(spark, data_dir))
 
 
 def describe_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

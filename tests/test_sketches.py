@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tablelab.operators import profile
+from tablelab.operators import sketches
 from tablelab.plans import profiling, profiling_sql
 from tablelab.plans.fraud import approx_outlier_fences
 from tests.support import duck
@@ -77,9 +77,10 @@ def test_sketches_of_many_tasks_merge_within_their_bounds(spark):
     df = spark.range(size, numPartitions=50).selectExpr(
         "id", "string(id) AS unique", "if(id % 400 = 0, 'often', string(id)) AS mostly_unique"
     )
-    numbers = profile.approx_describe_numeric({"t": df}).first()
+    numbers = sketches.approx_describe_numeric({"t": df}).first()
     assert [numbers.q1, numbers.median, numbers.q3] == pytest.approx([250_000, 500_000, 750_000], abs=1000)
-    texts = {row.column_name: row for row in profile.approx_describe_categorical({"t": df}).collect()}
+    assert (numbers.n, numbers.min_value, numbers.max_value) == (size, 0, size - 1)
+    texts = {row.column_name: row for row in sketches.approx_describe_categorical({"t": df}).collect()}
     assert texts["unique"].n_distinct == pytest.approx(size, rel=0.05)
     assert texts["unique"].top_count <= 1000
     assert texts["mostly_unique"].top_value == "often"
