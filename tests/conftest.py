@@ -13,6 +13,7 @@ def spark():
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
         # The queries are tiny, so a JVM that compiles quickly beats one that compiles well.

@@ -73,7 +73,7 @@ def test_text_cleaning_equals_its_steps_done_one_by_one(check):
             value = re.sub(pattern, "", value)
         return " ".join(value.split())
 
-    texts = random_texts([*"aB_É²ケ@#.'- \t\n", "HTTP", "www", "\u00a0", "\u0301", "\ufe0f", "\U0001f642"])
+    texts = random_texts([*"aB_É²ケ@#.'- \t\n\u00a0\u0301\ufe0f\U0001f642\U00010400", "HTTP", "www"])
     check(text.clean_text, {value: stepwise(value) for value in texts} | {None: ""})
 
 

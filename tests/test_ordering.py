@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablelab.operators.ordering import number_rows, running_totals, top_k_per_group
+from tablelab.operators.ordering import number_rows, running_totals, top_k, top_k_per_group
 from tablelab.operators.quantiles import Frequencies, column_statistics, quantile
 from tablelab.session import MAX_ROWS_PER_TASK
 from tests.support import AS_IF_HUGE, assert_same_rows, settings
@@ -58,6 +58,10 @@ def test_no_task_gets_a_whole_heavy_group(spark):
     assert max(rows for _, rows in per_task) < 2000
 
 
+def test_top_rows_are_ranked_from_one(table):
+    assert_same_rows(top_k(table, [F.desc("id")], 300), [(602 - row[0], *row) for row in ROWS[-300:]])
+
+
 def test_top_rows_per_group(table):
     wanted = [(*row, rank) for rows in GROUPS.values() for rank, row in enumerate(rows[::-1][:3], start=1)]
     assert_same_rows(top_k_per_group(table, ["name"], [F.desc("id")], 3), wanted)

@@ -11,7 +11,7 @@ from tablelab.sources.outputs import MODEL, OutputFolder
 from tablelab.streaming import daily_sales, final_tables_sql, movies, scoring, totals
 from tablelab.streaming.sinks import PROGRESS, BatchedTable, KeyedTable
 from tests import odd_tables
-from tests.support import add_file, assert_matches_sql, assert_same_rows
+from tests.support import add_file, assert_matches_sql, assert_same_rows, settings
 
 # Each stream with the table that arrives and the SQL for its final result.
 STREAMS = {
@@ -24,6 +24,13 @@ STREAMS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Every shuffle partition is a state store that each batch has to open and commit."""
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield
+
+
 def deliveries(table: str) -> list[list[dict]]:
     """An awkward table in three parts, in no order."""
     rows = getattr(odd_tables, table)()
