@@ -50,9 +50,8 @@ def stored_detector(
 
 
 def check_payments(payments: DataFrame, detector: AnomalyDetector) -> DataFrame:
-    """One verdict per payment of a table or a stream, however often it was delivered."""
-    verdicts = detector.predict(payments.dropDuplicates(["payment_id"]))
-    return verdicts.select("payment_id", "status", "anomaly_score", "flagged")
+    """The verdict on each payment of a table or a stream."""
+    return detector.predict(payments).select("payment_id", "status", "anomaly_score", "flagged")
 
 
 def fraud_detection_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,7 +89,7 @@ def fraud_scoring(
     output = OutputFolder(spark, output_dir)
     detector = stored_detector(data_dir, output, model_dir)
     unchecked = read_table(spark, data_dir, "card_payments").where("is_fraud IS NULL")
-    return output.write("scores", check_payments(unchecked, detector))
+    return output.write("scores", check_payments(unchecked.dropDuplicates(["payment_id"]), detector))
 
 
 def payment_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

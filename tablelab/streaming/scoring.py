@@ -7,6 +7,7 @@ from tablelab.plans.customer_churn import score_open_subscribers, stored_churn_m
 from tablelab.plans.fraud import check_payments, stored_detector
 from tablelab.sources.outputs import OutputFolder
 from tablelab.sources.tables import read_table, stream_table
+from tablelab.streaming.copies import first_arrivals
 from tablelab.streaming.sinks import BatchedTable, append_all, cached
 
 _SUBMISSION = "review_id bigint, product_id bigint, posted_at timestamp_ntz"
@@ -19,13 +20,10 @@ def fraud_scoring_stream(
     model_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Check each arriving payment once against the stored anomaly model.
-
-    A copy may come at any time, so there is no watermark and the state keeps every payment id.
-    """
+    """Check each arriving payment once against the stored anomaly model."""
     output = OutputFolder(spark, output_dir)
     detector = stored_detector(data_dir, output, model_dir, keep_earlier=True)
-    payments = stream_table(spark, data_dir, "card_payments", files_per_batch)
+    payments = first_arrivals(stream_table(spark, data_dir, "card_payments", files_per_batch), "payment_id")
     return append_all(check_payments(payments, detector), output, "verdicts")
 
 
@@ -59,5 +57,5 @@ def review_sentiment_stream(
             set_aside.append(reviews.where("coalesce(review_text, '') = ''").drop("review_text"), batch_id)
 
     arrivals = stream_table(spark, data_dir, "reviews", files_per_batch)
-    labels.feed(arrivals.dropDuplicates(["review_id"]), store)
+    labels.feed(first_arrivals(arrivals, "review_id"), store)
     return labels.read().drop("batch")

@@ -9,6 +9,7 @@ import pytest
 from tablelab.plans.movies import movie_recommendation_job
 from tablelab.sources.outputs import MODEL, OutputFolder
 from tablelab.streaming import daily_sales, final_tables_sql, movies, scoring, totals
+from tablelab.streaming.copies import drop_nearby_copies
 from tablelab.streaming.sinks import PROGRESS, BatchedTable, KeyedTable
 from tests import odd_tables
 from tests.support import add_file, assert_matches_sql, assert_same_rows, settings
@@ -93,6 +94,12 @@ def test_submissions_without_text_are_set_aside_once(spark, odd_data, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "set_aside")).select("review_id"), list(blank))
 
 
+def test_a_row_repeated_without_end_leaves_each_task_once(spark):
+    feed = spark.range(300_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS id")
+    thinned = drop_nearby_copies(feed, "id").selectExpr("count_if(id = -1)", "count(DISTINCT id)")
+    assert_same_rows(thinned, [(3, 200_001)])
+
+
 def test_a_merge_writes_only_the_days_that_change(spark):
     series = daily_sales.stored_series(OutputFolder(spark))
 
