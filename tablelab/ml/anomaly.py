@@ -1,5 +1,6 @@
 """Anomaly flags: a score, cut at the share of rows that are expected to be anomalies."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -47,12 +48,15 @@ class AnomalyDetector:
 
 
 def fit_anomaly_detector(
-    df: DataFrame, encoder: FeatureEncoder, key: str, contamination: float, seed: int
+    df: DataFrame, encoder: FeatureEncoder, key: str, contamination: float, seed: int, keep: Sequence[str] = ()
 ) -> tuple[AnomalyDetector, DataFrame]:
-    """A detector that flags the strangest ``contamination`` share of ``df``, and ``df`` with its flags."""
+    """A detector that flags the strangest ``contamination`` share of ``df``.
+
+    Finding the threshold scores every row, so the scores are returned too, with ``key`` and ``keep``.
+    """
     encoded = encoder.transform(df)
     forest = fit_isolation_forest(encoded, key, "features", seed)
-    scored = stage(encoded.withColumn("_raw", forest.raw_score("features")).drop("features"))
+    scored = stage(encoded.select(key, *keep, forest.raw_score("features").alias("_raw")))
     threshold = quantile(scored, "_raw", contamination)
     flagged = flag_below(scored, F.col("_raw"), threshold).drop("_raw")
     return AnomalyDetector(encoder, forest, threshold), flagged

@@ -6,7 +6,7 @@ the table, and the forest is a few hundred kilobytes. Scoring is a vectorized pa
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from typing import Any, Self
 
 import numpy as np
@@ -19,6 +19,7 @@ from tablelab.operators.ordering import top_k
 from tablelab.operators.sampling import random_uniform
 
 _SPARE_ROWS = 1000
+_ARRAYS = ("split_features", "split_values", "path_lengths")
 _TREE = "tree bigint, split_features array<bigint>, split_values array<double>, path_lengths array<double>"
 
 
@@ -52,6 +53,7 @@ class IsolationForest:
         return -F.pow(2.0, mean_path_length(features) / -(expected_path_length(self.sample_size) or 1.0))
 
     def mean_path_length(self, points: np.ndarray) -> np.ndarray:
+        """Walk all points down one tree after another, a level at a time."""
         leaves = self.path_lengths.shape[1]
         cells, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
         total = np.zeros(len(points))
@@ -63,11 +65,11 @@ class IsolationForest:
         return total / len(self.path_lengths)
 
     def to_json(self) -> dict[str, Any]:
-        return {field.name: np.asarray(getattr(self, field.name)).tolist() for field in fields(self)}
+        return {"sample_size": self.sample_size, **{name: getattr(self, name).tolist() for name in _ARRAYS}}
 
     @classmethod
     def from_json(cls, document: Mapping[str, Any]) -> Self:
-        return cls(document["sample_size"], *(np.array(document[field.name]) for field in fields(cls)[1:]))
+        return cls(document["sample_size"], **{name: np.array(document[name]) for name in _ARRAYS})
 
 
 def fit_isolation_forest(

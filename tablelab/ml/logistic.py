@@ -33,7 +33,7 @@ class LogisticModel:
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1, the ``predicted`` class and that class's ``confidence``."""
         terms = [f"features[{place}] * {weight!r}D" for place, weight in enumerate(self.weights)]
-        margin = " + ".join([*terms, f"{self.intercept!r}D"])
+        margin = _sum_in_halves([*terms, f"{self.intercept!r}D"])
         return (
             self.encoder.transform(df)
             .withColumn("probability", F.expr(f"1 / (1 + exp(-({margin})))"))
@@ -52,6 +52,12 @@ class LogisticModel:
         return cls(FeatureEncoder.from_json(parts["encoder"]), parts["weights"], parts["intercept"])
 
 
+def _sum_in_halves(terms: Sequence[str]) -> str:
+    """A flat sum of hundreds of terms would nest too deeply for Spark's analyzer."""
+    half = len(terms) // 2
+    return f"({_sum_in_halves(terms[:half])} + {_sum_in_halves(terms[half:])})" if half else terms[0]
+
+
 def fit_logistic(df: DataFrame, encoder: FeatureEncoder, label: str, penalty: float = 1.0) -> LogisticModel:
     """Minimize the summed log loss of the 0/1 ``label`` plus ``penalty`` times half the squared weights."""
     rows = encoder.transform(df).select("features", F.col(label).cast("double").alias("label"))
@@ -74,9 +80,9 @@ def fit_logistic(df: DataFrame, encoder: FeatureEncoder, label: str, penalty: fl
 def _loss_and_derivatives(rows: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """Each task sums its own rows, and a shuffle adds the tasks' sums cell by cell."""
     partial_sums = rows.mapInArrow(partial(_sum_rows, weights=weights), "cell bigint, part double")
-    totals = partial_sums.groupBy("cell").agg(F.sum("part")).collect()
+    totals = partial_sums.groupBy("cell").agg(F.sum("part").alias("total")).toArrow().sort_by("cell")
     width = len(weights)
-    loss, gradient, hessian = np.split(np.array([total for _, total in sorted(totals)]), [1, 1 + width])
+    loss, gradient, hessian = np.split(totals["total"].to_numpy(), [1, 1 + width])
     return loss.item(), gradient, hessian.reshape(width, width)
 
 

@@ -98,8 +98,8 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Order, name: str) ->
 
 def top_k(df: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` with their ``rank``; each task sends on only its own best."""
-    # A sorted limit is one ordered partition, whose rows get the ids 0, 1, 2 and so on.
-    rank = (F.monotonically_increasing_id() + 1).cast("int").alias("rank")
+    # Spark warns about a window without partitions, but this one comes after the limit and sees k rows.
+    rank = F.row_number().over(Window.orderBy(*order)).alias("rank")
     return df.orderBy(*order).limit(k).select(rank, "*")
 
 

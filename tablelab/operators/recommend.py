@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.operators.ordering import number_rows
+from tablelab.operators.relational import broadcast_if_small
 from tablelab.session import max_broadcast_bytes
 
 # Scores that agree to this many places are tied, so the order of summation cannot change a ranking.
 TIE_PLACES = 9
 
 _REQUESTS_PER_STEP = 32
+_PAIR = ("item_a", "item_b")
 _ANSWERS = "request bigint, rank int, item bigint, score double"
 
 
@@ -30,9 +32,10 @@ class Recommender:
     """
 
     def __init__(self, similarities: DataFrame, catalogue: DataFrame):
-        self._similarities = similarities.select("item_a", "item_b", "similarity")
         self._catalogue = catalogue.select("item")
-        fits = 8 * self._catalogue.count() ** 2 <= max_broadcast_bytes(catalogue.sparkSession)
+        self._size = catalogue.count()
+        self._similarities = self._listed(similarities.select(*_PAIR, "similarity"), *_PAIR)
+        fits = 8 * self._size**2 <= max_broadcast_bytes(catalogue.sparkSession)
         self._matrix = self._broadcast_matrix() if fits else None
 
     def recommend(self, picks: DataFrame, top_n: int = 5) -> DataFrame:
@@ -41,10 +44,10 @@ class Recommender:
         Repeated picks count once and picks outside the catalogue not at all. Items at score 0 fill
         short lists, and ties go to the lower id.
         """
+        known = self._listed(picks.select("request", "item"), "item")
         if self._matrix is None:
-            return self._recommend_by_joins(picks, top_n)
-        # The catalogue has been measured; it also bounds the set that one request can collect.
-        known = picks.join(F.broadcast(self._catalogue), "item", "left_semi")
+            return self._recommend_by_joins(known.distinct(), top_n)
+        # The measured catalogue bounds the set that one request can collect.
         requests = known.groupBy("request").agg(F.collect_set("item").alias("items"))
         return requests.mapInArrow(partial(_answer, matrix=self._matrix, top_n=top_n), _ANSWERS)
 
@@ -52,13 +55,16 @@ class Recommender:
         """Every item's nearest neighbours: the answer to a ``request`` that picked only that item."""
         return self.recommend(self._catalogue.withColumn("request", F.col("item")), top_n)
 
+    def _listed(self, df: DataFrame, *columns: str) -> DataFrame:
+        """The rows whose ``columns`` all name catalogue items."""
+        for column in columns:
+            df = df.join(broadcast_if_small(self._catalogue.toDF(column), self._size), column, "left_semi")
+        return df
+
     def _broadcast_matrix(self) -> Broadcast:
         items = np.sort(self._catalogue.toArrow()["item"].to_numpy())
-        pairs = self._similarities
-        for side in ("item_a", "item_b"):
-            pairs = pairs.join(F.broadcast(self._catalogue.toDF(side)), side, "left_semi")
-        cells = pairs.toArrow()
-        rows, columns = (np.searchsorted(items, cells[side].to_numpy()) for side in ("item_a", "item_b"))
+        cells = self._similarities.toArrow()
+        rows, columns = (np.searchsorted(items, cells[side].to_numpy()) for side in _PAIR)
         matrix = np.zeros((len(items), len(items)))
         matrix[rows, columns] = matrix[columns, rows] = cells["similarity"].to_numpy()
         # A pick then sinks its own score, which rules it out as a candidate.
@@ -66,17 +72,16 @@ class Recommender:
         return self._catalogue.sparkSession.sparkContext.broadcast((items, matrix))
 
     def _recommend_by_joins(self, picks: DataFrame, top_n: int) -> DataFrame:
-        picks = picks.select("request", "item").distinct().join(self._catalogue, "item", "left_semi")
-        neighbours = self._similarities.selectExpr(
-            "stack(2, item_a, item_b, item_b, item_a) AS (item, candidate)", "similarity"
-        ).join(self._catalogue.toDF("candidate"), "candidate", "left_semi")
+        both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (item, candidate)"
+        neighbours = self._similarities.selectExpr(both_ways, "similarity")
         earned = picks.join(neighbours, "item").selectExpr("request", "candidate AS item", "similarity")
         # Only the lowest ids can win at score 0: one for each place to fill and each pick in the way.
+        by_place = broadcast_if_small(number_rows(self._catalogue, ["item"], "place"), self._size)
         fillers = (
             picks.groupBy("request")
             .count()
             .selectExpr("request", f"explode(sequence(1L, count + {top_n})) AS place")
-            .join(number_rows(self._catalogue, ["item"], "place"), "place")
+            .join(by_place, "place")
             .selectExpr("request", "item", "0D AS similarity")
         )
         best_first = Window.partitionBy("request").orderBy(F.round("score", TIE_PLACES).desc(), "item")

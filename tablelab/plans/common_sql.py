@@ -5,7 +5,8 @@ from itertools import product
 
 def without_nan(table: str, *columns: str) -> str:
     """A subquery over ``table`` in which NaN is null."""
-    cleaned = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in columns)
+    # Parquet's statistics leave NaN out, which can lead DuckDB to fold isnan() to false.
+    cleaned = ", ".join(f"if({name}::VARCHAR LIKE '%nan', NULL, {name}) AS {name}" for name in columns)
     return f"(SELECT * REPLACE ({cleaned}) FROM {table})"
 
 

@@ -35,7 +35,7 @@ def _train(labelled: DataFrame) -> tuple[AnomalyDetector, DataFrame]:
     encoder, share = concurrently(
         labelled.sparkSession, lambda: PAYMENT_FEATURES.fit(complete), lambda: _fraud_share(complete)
     )
-    return fit_anomaly_detector(complete, encoder, "payment_id", share, SEED)
+    return fit_anomaly_detector(complete, encoder, "payment_id", share, SEED, keep=["is_fraud"])
 
 
 def stored_detector(
@@ -70,7 +70,7 @@ def fraud_detection_job(spark: SparkSession, data_dir: str, output_dir: str | No
     tables, _ = concurrently(
         spark,
         lambda: output.write_all(
-            flags=lambda: scored.select("payment_id", "is_fraud", "anomaly_score", "flagged"),
+            flags=lambda: scored,
             set_aside=lambda: labelled.where(~complete),
             training_summary=lambda: summary,
             class_sizes=lambda: class_shares(scored, "is_fraud"),

@@ -1,9 +1,11 @@
 """The movie queries in DuckDB SQL."""
 
-CURRENT_RATINGS = """(
-    SELECT user_id, movie_id, rating, rated_at, rating_id FROM movie_ratings
+from tablelab.plans.common_sql import without_nan
+
+CURRENT_RATINGS = f"""(
+    SELECT user_id, movie_id, rating, rated_at, rating_id FROM {without_nan("movie_ratings", "rating")}
     QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating_id DESC) = 1
-        AND NOT isnan(rating)
+        AND rating IS NOT NULL
 )"""
 
 _SIMILAR = f"""

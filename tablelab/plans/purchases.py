@@ -67,10 +67,12 @@ class PurchaseCleaning:
     fitted: repairs.FittedRepairs
 
     @classmethod
-    def of(cls, raw: DataFrame) -> Self:
+    def of(cls, raw: DataFrame, *, with_labels: bool = True) -> Self:
+        """Standardizing the labels is much of the work, which a report on the numbers can do without."""
         typed = {name: read(name) for name, read in (NUMBER_READERS | DATE_READERS).items()}
         labels = {name: F.coalesce(read(name), F.lit(NO_LABEL)) for name, read in LABEL_READERS.items()}
-        parsed = stage(_check_emails(count_copies(raw)).withColumns(typed | labels))
+        rows = _check_emails(count_copies(raw)).withColumns(typed)
+        parsed = stage(rows.withColumns(labels) if with_labels else rows.drop(*labels))
         return cls(parsed, repairs.fit_repairs(parsed, RECIPE))
 
     def cleaned(self) -> DataFrame:
@@ -140,8 +142,8 @@ def _read_spelling(readers: Mapping[str, Callable[[str], Column]]) -> Column:
     return conditional_update(F.lit(None), *rules)
 
 
-def _cleaning(spark: SparkSession, data_dir: str) -> PurchaseCleaning:
-    return PurchaseCleaning.of(read_table(spark, data_dir, "purchases"))
+def _cleaning(spark: SparkSession, data_dir: str, *, with_labels: bool = False) -> PurchaseCleaning:
+    return PurchaseCleaning.of(read_table(spark, data_dir, "purchases"), with_labels=with_labels)
 
 
 def purchase_cleaning_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -190,7 +192,8 @@ def cleaned_purchase_correlations(spark: SparkSession, data_dir: str) -> DataFra
 
 def cleaned_purchase_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked frequencies of the standardized categories and of the weekday, to show what spellings remain."""
-    return profile.value_counts(_cleaning(spark, data_dir).cleaned(), [*LABELS, "purchase_day_of_week"])
+    cleaned = _cleaning(spark, data_dir, with_labels=True).cleaned()
+    return profile.value_counts(cleaned, [*LABELS, "purchase_day_of_week"])
 
 
 def purchase_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,10 @@ def test_top_rows_are_ranked_from_one(table):
     assert_same_rows(top_k(table, [F.desc("id")], 300), [(602 - row[0], *row) for row in ROWS[-300:]])
 
 
+def test_ranks_hold_when_spark_knows_that_the_limit_is_idle(spark):
+    assert_same_rows(top_k(spark.range(1, numPartitions=3), ["id"], 5), [(1, 0)])
+
+
 def test_top_rows_per_group(table):
     wanted = [(*row, rank) for rows in GROUPS.values() for rank, row in enumerate(rows[::-1][:3], start=1)]
     assert_same_rows(top_k_per_group(table, ["name"], [F.desc("id")], 3), wanted)
