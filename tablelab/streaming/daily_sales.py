@@ -18,7 +18,7 @@ def stored_series(output: OutputFolder) -> KeyedTable:
 
 
 def merge_reports(series: KeyedTable, reports: DataFrame, batch_id: int) -> None:
-    """Upsert one batch. Only its stores are read, and only the days that change are written.
+    """Upsert one batch. Only its stores are recomputed, and only the days that change are written.
 
     A day changes when it gets a newer report, or when a correction or a late day moves its average.
     """

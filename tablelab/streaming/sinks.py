@@ -51,6 +51,9 @@ class BatchedTable:
         _drain(rows.writeStream.outputMode("update").foreachBatch(store), self.output, self.name)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch. Only the newest one can be repeated; going further back would mix two histories."""
+        if batch_id < max(self.batch_ids(), default=0):
+            raise RuntimeError(f"{self.name} is ahead of its stream, whose progress must have been lost.")
         self.output.write(f"{self.name}/batch={batch_id}", rows)
 
     def batch_ids(self) -> list[int]:

@@ -127,6 +127,14 @@ def test_readers_need_only_the_last_snapshot_and_what_follows(spark):
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=3", "batch=4"}
 
 
+def test_a_stream_that_lost_its_progress_cannot_write_over_the_table(spark):
+    table = BatchedTable(OutputFolder(spark), "table", "id bigint")
+    for batch_id in (0, 1, 1):
+        table.append(spark.range(1), batch_id)
+    with pytest.raises(RuntimeError, match="ahead of its stream"):
+        table.append(spark.range(1), 0)
+
+
 def test_a_half_written_batch_is_not_read(spark, tmp_path):
     table = BatchedTable(OutputFolder(spark, str(tmp_path)), "table", "id bigint")
     for batch_id in range(2):
