@@ -52,8 +52,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -
     return df.groupBy(*keys).agg(*others).select(*df.columns)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark a table of plain columns for broadcast if its size is within the limit.
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether a table of plain columns is within the broadcast limit.
 
     The size is measured, unless it follows from ``max_rows`` because the table holds no text.
     """
@@ -63,7 +63,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
         size = df.selectExpr(f"coalesce(sum({' + '.join([f'{fixed}L', *text])}), 0)").first()[0]
     else:
         size = fixed * max_rows
-    return F.broadcast(df) if size <= max_broadcast_bytes(df.sparkSession) else df
+    return size <= max_broadcast_bytes(df.sparkSession)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Mark a table for broadcast if ``fits_broadcast`` allows it."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def join_per_group(df: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
