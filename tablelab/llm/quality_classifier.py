@@ -50,14 +50,15 @@ def _repeated_lines(text: Column, _: Column) -> Column:
 
 
 def _vocabulary(_: Column, words: Column) -> Column:
-    """The distinct words of prose grow as a high power of its length."""
-    power = F.try_divide(F.log(F.size(F.array_distinct(words))), F.log(F.size(words)))
+    """The distinct ordinary words of prose grow as a high power of its length."""
+    ordinary = F.filter(F.array_distinct(words), lambda word: word.rlike(r"^\p{P}?[\p{L}\p{M}'’-]++\p{P}?$"))
+    power = F.try_divide(F.log1p(F.size(ordinary)), F.log1p(F.size(words)))
     return once(power, lambda found: vote(bad=found < 0.75, good=(found > 0.9) & (F.size(words) >= 20)))
 
 
 def _sentences(text: Column, words: Column) -> Column:
     """Prose starts a new sentence every so many words."""
-    length = F.size(words) / F.size(F.array_distinct(F.split(text, r"[.?]\s")))
+    length = F.size(words) / F.size(F.array_distinct(F.split(text, r"[.?!]\s\p{L}")))
     return once(length, lambda found: vote(bad=found > 60, good=found.between(5, 25) & (F.size(words) >= 20)))
 
 

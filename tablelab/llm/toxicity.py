@@ -19,7 +19,7 @@ BIAS_SLOT = 2**WORD_BITS + 2**PAIR_BITS
 PAIR_GAPS = (1, 2, 3)
 PAIR_VALUE = 0.3
 
-TRAINING = Ftrl(alpha=1.0, beta=1.0, l1=1.0, l2=0.0, epochs=5)
+TRAINING = Ftrl(alpha=4.0, beta=1.0, l1=1.0, l2=0.0, epochs=5)
 
 _TOKEN = re.compile(r"\w+")
 
@@ -39,22 +39,23 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     *,
-    max_examples: int = 10_000,
+    examples_per_class: int = 5000,
     training: Ftrl = TRAINING,
     label: str = "toxic",
     text: ColumnOrName = "text",
     doc_id: str = "doc_id",
 ) -> SparseScorer:
-    """Learn from the texts of a sample of at most ``max_examples`` labelled documents.
+    """Learn from a sample of at most ``examples_per_class`` toxic texts and as many harmless ones.
 
+    Sampling by class keeps far more of the rare toxic texts, and scores refer to the sample's shares.
     The sample is drawn from ``labels`` first, so no other text is shuffled. Null ids and labels are
-    ignored, the labels of one id are averaged, and equal examples count once.
+    ignored, an id is toxic if any of its labels is, and equal examples count once.
     """
-    known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("double").alias("label")).dropna()
-    chosen = bounded_sample(known.groupBy("id").agg(F.avg("label").alias("label")), max_examples).drop("draw")
+    known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("boolean").alias("label")).dropna()
+    chosen = bounded_sample(known.groupBy("id").agg(F.max("label").alias("label")), examples_per_class, per="label")
     texts = docs.select(F.col(doc_id).alias("id"), text_or_empty(text).alias("text"))
-    examples = texts.join(broadcast_if_small(chosen, max_examples), "id").select("text", "label")
-    return training.fit(bounded_sample(examples, max_examples), word_features, BIAS_SLOT + 1)
+    examples = texts.join(broadcast_if_small(chosen, 2 * examples_per_class), "id").select("text", "label")
+    return training.fit(bounded_sample(examples, examples_per_class, per="label"), word_features, BIAS_SLOT + 1)
 
 
 def score_toxicity(docs: DataFrame, model: SparseScorer, text: ColumnOrName = "text") -> DataFrame:
