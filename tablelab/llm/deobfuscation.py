@@ -93,11 +93,12 @@ def _words(pattern: str) -> re.Pattern:
 _DIGIT_WORD = "|".join(DIGIT_WORDS)
 _DOT = _enclosed(r"dot|\.") + r"| dot |_dot_|-dot-"
 # A bare "at" is an everyday word, so it counts only before a domain whose dot is disguised too.
-_AT = _enclosed("at|@") + rf"| @ |_at_|-at-| at (?=[\w.-]{{1,255}}?(?:{_DOT})\w)|(?-i:(?<=[a-z0-9]) AT (?=[a-z]))"
+_BARE_AT = rf" at (?!(?:an?|the|this|that|each|every) )(?=[\w.-]{{1,255}}?(?:{_DOT})\w)"
+_AT = _enclosed("at|@") + rf"| @ |_at_|-at-|{_BARE_AT}|(?-i: AT (?<=[a-z0-9] AT )(?=[a-z]))"
 
 TRANSDUCERS = (
     # Soft hyphens, zero-width characters and direction marks.
-    Transducer(re.compile("[­​-‏⁠﻿]"), lambda _: ""),
+    Transducer(re.compile("[\u00ad\u200b-\u200f\u2060\ufeff]"), lambda _: ""),
     # Accented Latin letters disguise nothing and are passed over.
     Transducer(re.compile("[^\x00-\x7fÀ-ɏ][^\x00-\x7f]*"), lambda run: "".join(map(_fold, run))),
     Transducer(

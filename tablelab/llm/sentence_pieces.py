@@ -59,7 +59,7 @@ class PieceCodec:
 
 def _chunk_pattern(pieces: Collection[str]) -> re.Pattern:
     """The finest of three ways to cut a text that cuts no piece, so that chunks encode on their own."""
-    letters = "a" + "".join(piece for piece in pieces if len(piece) == 1 and piece.isalpha() and piece <= "￿")
+    letters = "a" + "".join(piece for piece in pieces if len(piece) == 1 and piece.isalpha() and piece <= "\uffff")
     patterns = map(re.compile, [f" *+[{letters}]+| *+[^{letters} ]+| +", " *+[^ ]+| +", "(?s).+"])
     return next(pattern for pattern in patterns if all(map(pattern.fullmatch, pieces)))
 
