@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablelab.operators.ordering import rank_within
 from tablelab.operators.profile import distinct_values
-from tablelab.operators.relational import broadcast_if_small
+from tablelab.operators.relational import dimension_joiner
 
 
 def fit_label_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -18,8 +18,8 @@ def fit_label_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def label_encode(df: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_code`` for each column; a null or unknown value gets a null code."""
-    codes, encoded = broadcast_if_small(codes), df
+    join, encoded = dimension_joiner(codes), df
     for column in columns:
         own = codes.where(F.col("column_name") == column).select("value", "code")
-        encoded = encoded.join(own.toDF(column, f"{column}_code"), column, "left")
+        encoded = join(encoded, own.toDF(column, f"{column}_code"), column, "left")
     return encoded.select(*df.columns, *(f"{column}_code" for column in columns))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.operators.relational import broadcast_if_small
+from tablelab.operators.relational import dimension_joiner
 
 
 def matrix_sparsity(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -11,9 +11,9 @@ def matrix_sparsity(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     A user whose ratings are all null, or all outside the catalogue, still has a row in the matrix.
     """
-    items = broadcast_if_small(catalogue.select("item")).withColumn("listed", F.lit(True))
+    items = catalogue.select("item", F.lit(True).alias("listed"))
     return (
-        ratings.join(items, "item", "left")
+        dimension_joiner(items)(ratings, items, "item", "left")
         .groupBy("user")
         .agg(F.expr("count_if(listed AND rating IS NOT NULL) AS cells"))
         .selectExpr("count(*) AS n_users", "coalesce(sum(cells), 0) AS rated_cells")
@@ -25,7 +25,8 @@ def matrix_sparsity(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def side_by_side(ratings: DataFrame, catalogue: DataFrame, columns: int) -> DataFrame:
     """Per user, ``n_rated`` and their ratings of the most rated items, as ``rating_1`` onwards."""
-    listed = ratings.join(broadcast_if_small(catalogue.select("item")), "item", "left_semi")
+    items = catalogue.select("item")
+    listed = dimension_joiner(items)(ratings, items, "item", "left_semi")
     by_popularity = listed.groupBy("item").count().orderBy(F.desc("count"), "item")
     most_rated = [row.item for row in by_popularity.take(columns)]
     most_rated += [None] * (columns - len(most_rated))

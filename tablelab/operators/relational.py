@@ -1,13 +1,15 @@
 """Joins, shares and last-write-wins, arranged so that one heavy key does not stall them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from decimal import Decimal
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import constant, quoted
+from tablelab.functions.dates import epoch_micros
 from tablelab.functions.numbers import round_half_even
 from tablelab.session import max_broadcast_bytes
 from tablelab.workspace import checkpoint
@@ -16,6 +18,13 @@ from tablelab.workspace import checkpoint
 _BYTES_PER_ROW = 48
 _BYTES_PER_FIELD = 16
 
+# The bits that a type's values span as whole numbers, and those that a decimal holds.
+_ORDINAL_BITS = {"boolean": 1, "int": 32, "date": 32, "timestamp_ntz": 61, "bigint": 64}
+_TO_ORDINAL = {"date": F.unix_date, "timestamp_ntz": epoch_micros}
+_DECIMAL_BITS = 126
+
+_DIMENSION_SALTS = 32
+
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few fitted figures as a table, built without starting a Python worker."""
@@ -47,9 +56,26 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -
 
     An aggregate rather than a window, so a key written many times shrinks before the shuffle.
     """
-    newest = F.struct(*version) if len(version) > 1 else version[0]
-    others = [F.max_by(name, newest).alias(name) for name in df.columns if name not in keys]
-    return df.groupBy(*keys).agg(*others).select(*df.columns)
+    others = [F.max_by(name, "_version").alias(name) for name in df.columns if name not in keys]
+    return df.withColumn("_version", version_order(df, version)).groupBy(*keys).agg(*others).select(*df.columns)
+
+
+def version_order(df: DataFrame, version: Sequence[str]) -> Column:
+    """One value that orders rows as the ``version`` columns do, which must not be null.
+
+    Spark sorts a table to aggregate by a struct but hashes it for a number, so the columns are packed
+    into a decimal if they fit.
+    """
+    if len(version) == 1:
+        return F.col(version[0])
+    kinds = [dict(df.dtypes)[name] for name in version]
+    if sum(_ORDINAL_BITS.get(kind, _DECIMAL_BITS) for kind in kinds) > _DECIMAL_BITS:
+        return F.struct(*version)
+    numbers = [_TO_ORDINAL.get(kind, F.col)(name).cast("decimal(38,0)") for name, kind in zip(version, kinds)]
+    packed = numbers[0]
+    for number, kind in zip(numbers[1:], kinds[1:]):
+        packed = packed * Decimal(2 ** _ORDINAL_BITS[kind]) + number
+    return packed
 
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
@@ -71,6 +97,25 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
+def dimension_joiner(dimension: DataFrame, max_rows: int | None = None) -> Callable[..., DataFrame]:
+    """A function ``join(rows, side, keys, how)`` for sides that are made from ``dimension`` and no larger.
+
+    A dimension that ``fits_broadcast`` is broadcast. A larger one is copied to a few dozen salts over
+    which the rows are dealt, which splits a heavy key also where adaptive execution does not, as in streams.
+    """
+    small = fits_broadcast(dimension, max_rows)
+
+    def join(rows: DataFrame, side: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+        keys = [keys] if isinstance(keys, str) else list(keys)
+        if small:
+            return rows.join(F.broadcast(side), keys, how)
+        dealt = rows.withColumn("_salt", F.spark_partition_id() % _DIMENSION_SALTS)
+        copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_DIMENSION_SALTS - 1))))
+        return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+    return join
+
+
 def join_per_group(df: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of ``figures``, which has one row per group; null is a key like any other.
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.operators.ordering import number_rows
-from tablelab.operators.relational import broadcast_if_small
+from tablelab.operators.relational import dimension_joiner
 from tablelab.operators.sampling import random_uniform
 from tablelab.session import shuffle_partitions
 from tablelab.workspace import checkpoint
@@ -50,7 +50,11 @@ class _Layout:
         items = number_rows(catalogue.select("item"), ["item"], "place", start=0)
         size = max(items.count(), 1)
         blocks = math.ceil(size / block_size)
-        return cls(broadcast_if_small(items, size), size, blocks, math.ceil(size / blocks))
+        return cls(items, size, blocks, math.ceil(size / blocks))
+
+    def attach(self, rows: DataFrame, per_item: DataFrame, key: str) -> DataFrame:
+        """Join a table that has at most one row per item."""
+        return dimension_joiner(per_item, self.size)(rows, per_item, key)
 
 
 def item_similarity(ratings: DataFrame, catalogue: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -59,10 +63,10 @@ def item_similarity(ratings: DataFrame, catalogue: DataFrame, block_size: int =
     Unrated counts as 0 and nothing is centred, so an item's norm runs over all of its ratings.
     """
     layout = _Layout.of(catalogue, block_size)
-    cells = checkpoint(_dot_products(ratings.join(layout.items, "item"), layout))
+    cells = checkpoint(_dot_products(layout.attach(ratings, layout.items, "item"), layout))
     # An item's product with itself is its squared norm.
     norms = cells.where("place_a = place_b").selectExpr("place_a AS place", "sqrt(dot) AS norm")
-    return _cosines(cells, broadcast_if_small(norms.join(layout.items, "place"), layout.size))
+    return _cosines(cells, layout.attach(norms, layout.items, "place"), layout)
 
 
 def approx_item_similarity(
@@ -79,20 +83,20 @@ def approx_item_similarity(
         F.expr("sqrt(sum(rating * rating)) AS norm"),
         F.least(F.lit(1.0), F.sqrt(oversampling / F.count("*"))).alias("chance"),
     )
-    norms = broadcast_if_small(checkpoint(per_item.join(layout.items, "item")), layout.size)
+    norms = checkpoint(layout.attach(per_item, layout.items, "item"))
     sampled = (
-        ratings.join(norms, "item")
+        layout.attach(ratings, norms, "item")
         .where(random_uniform(seed, "user", "item") < F.col("chance"))
         .selectExpr("user", "place", "rating / chance AS rating")
     )
-    estimates = _cosines(_dot_products(sampled, layout), norms)
+    estimates = _cosines(_dot_products(sampled, layout), norms, layout)
     return estimates.where(F.col("similarity") >= threshold).drop("co_raters")
 
 
-def _cosines(cells: DataFrame, norms: DataFrame) -> DataFrame:
+def _cosines(cells: DataFrame, norms: DataFrame, layout: _Layout) -> DataFrame:
     pairs, norms = cells.where("place_a < place_b"), norms.select("place", "item", "norm")
     for side in "ab":
-        pairs = pairs.join(norms.toDF(f"place_{side}", f"item_{side}", f"norm_{side}"), f"place_{side}")
+        pairs = layout.attach(pairs, norms.toDF(f"place_{side}", f"item_{side}", f"norm_{side}"), f"place_{side}")
     similarity = F.expr("least(1, dot / (norm_a * norm_b)) AS similarity")
     return pairs.select("item_a", "item_b", "co_raters", similarity)
 

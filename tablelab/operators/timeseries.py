@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.columns import array_lookup
 from tablelab.functions.dates import WEEKDAY_NAMES
+from tablelab.operators.relational import version_order
 
 
 def fill_steps(df: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
@@ -67,7 +68,7 @@ class DailySeries:
 
     def last_observation(self, df: DataFrame, version: Sequence[str] = ()) -> DataFrame:
         """Each series' last date and its value, even a null one; ``version`` settles repeated dates."""
-        newest = F.struct(self.date, *version) if version else self.date
+        newest = version_order(df, [self.date, *version])
         return df.groupBy(*self.keys).agg(
             F.max(self.date).alias(self.date), F.max_by(self.value, newest).alias(self.value)
         )
