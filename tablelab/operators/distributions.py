@@ -85,26 +85,18 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``r`` is null for fewer than two rows or a constant column, where Spark's ``corr`` would raise.
     """
     values = [f"double({quoted(name)})" for name in columns]
-    pairs = ", ".join(
-        f"struct({a} AS a, {b} AS b, {values[a]} AS x, {values[b]} AS y)"
-        for a, b in combinations_with_replacement(range(len(columns)), 2)
-    )
-    # A row of nulls keeps every pair in the result of an empty table.
-    blank = df.sparkSession.range(1, numPartitions=1).select()
-    triangle = (
-        df.unionByName(blank, allowMissingColumns=True)
-        .selectExpr(f"inline(array({pairs}))")
-        .selectExpr("a", "b", "if(y IS NULL, NULL, x) AS x", "if(x IS NULL, NULL, y) AS y")
-        .groupBy("a", "b")
-        .agg(
-            F.expr("count(x) AS n"),
-            F.expr("min(x) < max(x) AND min(y) < max(y) AS varies"),
-            F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS ratio"),
-        )
-    )
+
+    def figures(a: int, b: int) -> str:
+        x, y = f"nvl2({values[b]}, {values[a]}, NULL)", f"nvl2({values[a]}, {values[b]}, NULL)"
+        ratio = "1D" if a == b else f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+        varies = f"min({x}) < max({x}) AND min({y}) < max({y})"
+        return f"struct({a} AS a, {b} AS b, count({x}) AS n, {varies} AS varies, {ratio} AS ratio)"
+
+    pairs = ", ".join(figures(a, b) for a, b in combinations_with_replacement(range(len(columns)), 2))
+    triangle = df.selectExpr(f"array({pairs}) AS pairs").selectExpr("inline(pairs)")
     return triangle.withColumn("first", F.expr("explode(array_distinct(array(a, b)))")).select(
         array_lookup(columns, "first").alias("column_a"),
         array_lookup(columns, F.expr("a + b - first")).alias("column_b"),
         "n",
-        F.expr("CASE WHEN varies THEN if(a = b, 1, greatest(-1, least(1, ratio))) END AS r"),
+        F.expr("CASE WHEN varies THEN greatest(-1, least(1, ratio)) END AS r"),
     )

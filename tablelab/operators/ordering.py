@@ -6,9 +6,11 @@ the sort order; every range is handled on its own and then offset by the totals
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import accumulate
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import ColumnOrName, constant
@@ -40,54 +42,80 @@ def number_rows(df: DataFrame, order: Order, name: str, start: int = 1) -> DataF
     return placed.withColumn(name, rows_before(part, sizes) + F.col(name) % 2**_PLACE_BITS + start)
 
 
-def running_totals(
-    df: DataFrame, keys: Sequence[str], order: Order, measures: Sequence[str], size: int | None = None
-) -> DataFrame:
-    """Add ``<measure>_running``, up to and including the row, and ``<measure>_total`` per group.
-
-    ``df`` is checkpointed and counted first, unless the caller has done so and passes its ``size``.
-    A plain window is used only if no group is too large for one task.
-    """
-    if size is None:
-        df = checkpoint(df)
-        size = df.count()
-    limit = max_rows_per_task(df.sparkSession)
-    if keys and (size <= limit or df.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()):
-        group = Window.partitionBy(*keys)
-        totals = {f"{measure}_total": F.sum(measure).over(group) for measure in measures}
-        return df.withColumns(_running_sums(keys, order, measures)).withColumns(totals)
-    ranges = max(math.ceil(size / limit), df.sparkSession.sparkContext.defaultParallelism)
-    return _running_totals_by_range(df, keys, order, measures, ranges)
+def number_both_ways(df: DataFrame, value: str, key: str, rising: str, falling: str) -> DataFrame:
+    """Number the rows by rising and by falling ``value`` with one sort; nulls come last and ties go by ``key``."""
+    placed = number_rows(df, [F.asc_nulls_last(value), key], rising)
+    present = placed.where(F.isnotnull(value))
+    ties = present.groupBy(value).agg(F.min(rising).alias("_first"), F.max(rising).alias("_last"))
+    # Reversing the order would also reverse the rows of a tie, so those are mirrored first.
+    mirrored = F.coalesce(F.col("_first") + F.col("_last") - F.col(rising), rising)
+    reverse = F.when(F.isnull(value), F.col(rising)).otherwise(present.count() + 1 - mirrored)
+    marked = look_up_per_group(placed, ties.where("_first < _last"), [value])
+    return marked.withColumn(falling, reverse).drop("_first", "_last")
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """The ``rows`` of groups in an order: whole if every group fits one task, else cut into ``ranges``."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Order
+    ranges: int | None
+
+    @classmethod
+    def of(cls, df: DataFrame, keys: Sequence[str], order: Order, size: int | None = None) -> Self:
+        """``df`` is checkpointed and counted first, unless the caller passes a bound on its ``size``."""
+        if size is None:
+            df = checkpoint(df)
+            size = df.count()
+        limit = max_rows_per_task(df.sparkSession)
+        if keys and (size <= limit or df.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()):
+            return cls(df, keys, order, None)
+        ranges = max(math.ceil(size / limit), df.sparkSession.sparkContext.defaultParallelism)
+        cut = df.repartitionByRange(ranges, *keys, *order).withColumn("_range", F.spark_partition_id())
+        return cls(checkpoint(cut), keys, order, ranges)
+
+    def with_next(self, columns: Sequence[str], derived: Mapping[str, Column]) -> Self:
+        """Add ``derived`` columns, which may use ``_next``: the next row's ``columns``, null at a group's end."""
+        own = F.struct(*columns)
+        rows = self._dealt().withColumn("_next", F.lead(own).over(self._piece()))
+        if self.ranges:
+            rows = checkpoint(rows.withColumn("_opens", F.row_number().over(self._piece()) == 1))
+            beyond = F.lead(own).over(Window.partitionBy(*self.keys).orderBy("_range")).alias("_beyond")
+            rows = look_up_per_group(rows, rows.where("_opens").select(*self._pieces(), beyond), self._pieces())
+            rows = rows.withColumn("_next", F.coalesce("_next", "_beyond")).drop("_opens", "_beyond")
+        return replace(self, rows=rows.withColumns(derived).drop("_next"))
+
+    def running_totals(self, measures: Sequence[str]) -> DataFrame:
+        """Add ``<measure>_running``, up to and including the row, and ``<measure>_total`` per group."""
+        so_far, group = self._piece().rowsBetween(Window.unboundedPreceding, 0), Window.partitionBy(*self.keys)
+        within = self._dealt().withColumns({f"{name}_running": F.sum(name).over(so_far) for name in measures})
+        totals = {f"{name}_total": F.sum(name).over(group) for name in measures}
+        if not self.ranges:
+            return within.withColumns(totals)
+        earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        before = {f"_{name}_before": F.zeroifnull(F.sum(name).over(earlier)) for name in measures}
+        sums = self.rows.groupBy(*self._pieces()).agg(*(F.sum(name).alias(name) for name in measures))
+        offsets = sums.withColumns(before | totals).drop(*measures)
+        shifted = {f"{name}_running": F.col(f"{name}_running") + F.col(f"_{name}_before") for name in measures}
+        return look_up_per_group(within, offsets, self._pieces()).withColumns(shifted).drop("_range", *before)
+
+    def _pieces(self) -> list[str]:
+        return [*self.keys, "_range"] if self.ranges else list(self.keys)
+
+    def _piece(self) -> WindowSpec:
+        return Window.partitionBy(*self._pieces()).orderBy(*self.order)
+
+    def _dealt(self) -> DataFrame:
+        return self.rows.repartitionById(self.ranges, "_range") if self.ranges else self.rows
 
 
-def _running_sums(keys: Sequence[str], order: Order, measures: Sequence[str]) -> dict[str, Column]:
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return {f"{measure}_running": F.sum(measure).over(so_far) for measure in measures}
-
-
-def _running_totals_by_range(
-    df: DataFrame, keys: Sequence[str], order: Order, measures: Sequence[str], ranges: int
+def running_totals(
+    df: DataFrame, keys: Sequence[str], order: Order, measures: Sequence[str], size: int | None = None
 ) -> DataFrame:
-    cut = df.repartitionByRange(ranges, *keys, *order).withColumn("_range", F.spark_partition_id())
-    cut, pieces = checkpoint(cut), [*keys, "_range"]
-    group = Window.partitionBy(*keys)
-    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        cut.groupBy(*pieces)
-        .agg(*(F.sum(name).alias(name) for name in measures))
-        .select(
-            *pieces,
-            *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"_{name}_before") for name in measures),
-            *(F.sum(name).over(group).alias(f"{name}_total") for name in measures),
-        )
-    )
-    within = cut.repartitionById(ranges, "_range").withColumns(_running_sums(pieces, order, measures))
-    shifted = {f"{name}_running": F.col(f"{name}_running") + F.col(f"_{name}_before") for name in measures}
-    return (
-        look_up_per_group(within, offsets, pieces)
-        .withColumns(shifted)
-        .drop("_range", *(f"_{name}_before" for name in measures))
-    )
+    """See ``OrderedGroups.running_totals``. A plain window is used only if no group is too large for one task."""
+    return OrderedGroups.of(df, keys, order, size).running_totals(measures)
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tablelab.functions.columns import constant, quoted
 from tablelab.functions.dates import epoch_micros, from_epoch_seconds
 from tablelab.operators.cells import Cells
 from tablelab.operators.ordering import rank_within
-from tablelab.operators.quantiles import QUARTILES, Frequencies
+from tablelab.operators.quantiles import QUARTILES, Frequencies, describe_cells
 from tablelab.operators.relational import join_per_group, union_all, with_share
 
 Tables = Mapping[str, DataFrame]
@@ -56,9 +56,7 @@ def missing_report(info: DataFrame) -> DataFrame:
 
 def describe_numeric(tables: Tables) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of every numeric column."""
-    cells = Cells.of_tables(tables, NumericType, "double")
-    summary = Frequencies.of(cells.padded(), ["slot"]).summary()
-    return cells.name(summary.select("slot", "n", "mean", "std", *_FIVE_NUMBERS))
+    return describe_cells(Cells.of_tables(tables, NumericType, "double")).drop("n_missing")
 
 
 def describe_timestamps(tables: Tables) -> DataFrame:

@@ -2,16 +2,18 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here the data
 is read once into a table of value counts, and quantiles are found from its running totals.
+For whole columns a sketch first brackets the quantiles, which keeps most values out of that table.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self, TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablelab.functions.columns import ColumnOrName, as_column, quoted
+from tablelab.functions.columns import ColumnOrName, as_column, constant, quoted
 from tablelab.operators.cells import Cells
 from tablelab.operators.ordering import running_totals
 from tablelab.workspace import checkpoint
@@ -20,6 +22,12 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 Number = TypeVar("Number", Column, float)
 
+# A sketched rank is off by at most one part in _ACCURACY. A bracket reaches three times as far to
+# either side, which also covers both neighbours of an interpolation once a column has that many values.
+_ACCURACY = 2000
+_REACH = 3 / _ACCURACY
+_MOMENTS = "n bigint, n_missing bigint, mean double, std double, min_value double, max_value double"
+
 _CONSTANT = "min(value) = max(value)"
 _VARIANCE = "sum(n * deviation * deviation) / (sum(present) - 1)"
 _STATISTICS = {
@@ -83,13 +91,65 @@ def _quantile(probability: float) -> str:
     return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
 
 
+def describe_cells(cells: Cells, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
+    """``Frequencies.summary`` without the mode, with one row per column also of an empty table."""
+    columns = sketch_columns(cells, list(quantiles.values()))
+    counts = checkpoint(bracketed_counts(cells, columns))
+    totals = counts.groupBy("slot").agg(F.count("*").alias("size"), F.sum("squares").alias("squares")).collect()
+    moments = [column.asDict() for column in columns]
+    for slot, _, squares in totals:
+        moments[slot]["std"] = math.sqrt(squares / (columns[slot].n - 1)) if columns[slot].n > 1 else None
+    summary = Frequencies(counts.drop("squares"), ["slot"], sum(row.size for row in totals)).summary(quantiles)
+    known = summary.withColumn("_moments", F.get(constant(moments, f"array<struct<{_MOMENTS}>>"), "slot"))
+    return cells.name(known.select("slot", "_moments.*", *map(quoted, quantiles)))
+
+
+def sketch_columns(cells: Cells, probabilities: Sequence[float]) -> list[Row]:
+    """Per slot the counts, mean and range, and the ``edges`` of a bracket around each quantile, low then high."""
+    shares = [min(max(share + side * _REACH, 0.0), 1.0) for share in sorted(probabilities) for side in (-1, 1)]
+    everything = F.flatten(F.array_repeat(F.array(F.min("value"), F.max("value")), len(probabilities)))
+    edges = F.when(F.count("value") > _ACCURACY, F.percentile_approx("value", shares, _ACCURACY)).otherwise(everything)
+    sketched = cells.padded().groupBy("slot").agg(
+        F.expr("count(value) AS n"),
+        F.expr("count(*) - count(value) - 1 AS n_missing"),
+        F.expr(f"if({_CONSTANT}, min(value), avg(value)) AS mean"),
+        F.expr("min(value) AS min_value"),
+        F.expr("max(value) AS max_value"),
+        edges.alias("edges"),
+    )
+    return sorted(sketched.collect())
+
+
+def bracketed_counts(cells: Cells, columns: Sequence[Row]) -> DataFrame:
+    """Value counts in which the values outside the brackets have moved to an edge, which keeps their order.
+
+    ``squares`` adds up the true values' squared distances from their mean.
+    """
+    rows = cells.padded().withColumns(
+        {
+            "edges": F.get(constant([column.edges for column in columns], "array<array<double>>"), "slot"),
+            "mean": F.get(constant([column.mean for column in columns], "array<double>"), "slot"),
+        }
+    )
+    lows = range(0, max((len(column.edges) for column in columns), default=1), 2)
+    moved = ", ".join(f"if(value >= edges[{low}], least(value, edges[{low + 1}]), NULL)" for low in lows)
+    squares = rows.withColumn("square", F.expr("(value - mean) * (value - mean)"))
+    by_value = squares.groupBy("slot", F.expr(f"if(value IS NULL, NULL, greatest(edges[0], {moved})) AS value"))
+    return by_value.agg(F.count("*").alias("n"), F.sum("square").alias("squares"))
+
+
 def column_statistics(
     df: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
-    """``Frequencies.summary`` for whole columns: one row per ``column_name``, also when ``df`` is empty."""
+    """``describe_cells`` for some columns of a table, by ``column_name``."""
+    return describe_cells(Cells.of_columns(df, columns), quantiles)
+
+
+def column_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``column_name`` with values, ``mode_value``: the smallest of its most frequent ones."""
     cells = Cells.of_columns(df, columns)
-    summary = Frequencies.of(cells.padded(), ["slot"]).summary(quantiles)
-    return cells.name(summary.withColumn("n_missing", F.col("n_missing") - 1))
+    counts = cells.rows.dropna().groupBy("slot", "value").count()
+    return cells.name(counts.groupBy("slot").agg(F.expr("min_by(value, struct(-count, value)) AS mode_value")))
 
 
 def quantile(df: DataFrame, column: str, probability: float) -> float | None:

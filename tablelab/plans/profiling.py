@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.columns import map_values
 from tablelab.operators import profile, sketches
-from tablelab.operators.quantiles import column_statistics
+from tablelab.operators.quantiles import column_modes, column_statistics
 from tablelab.operators.relational import union_all
 from tablelab.plans.employee_churn import EMPLOYEE_FEATURES
 from tablelab.plans.fraud import labelled_payments
@@ -74,7 +74,9 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, mode, median and exact outer quantiles of the order measures."""
-    summary = column_statistics(read_table(spark, data_dir, "shop_orders"), ORDER_MEASURES, CENTRE_AND_TAILS)
+    orders = read_table(spark, data_dir, "shop_orders")
+    modes = column_modes(orders, ORDER_MEASURES)
+    summary = column_statistics(orders, ORDER_MEASURES, CENTRE_AND_TAILS).join(modes, "column_name", "left")
     return summary.select("column_name", "mean", "mode_value", *CENTRE_AND_TAILS)
 
 

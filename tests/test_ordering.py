@@ -2,14 +2,24 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate
+from datetime import datetime
+from itertools import accumulate, combinations, pairwise, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablelab.operators.ordering import number_rows, running_totals, top_k, top_k_per_group
-from tablelab.operators.quantiles import Frequencies, column_statistics, quantile
+from tablelab.operators.cells import Cells
+from tablelab.operators.ordering import (
+    OrderedGroups,
+    number_both_ways,
+    number_rows,
+    running_totals,
+    top_k,
+    top_k_per_group,
+)
+from tablelab.operators.quantiles import Frequencies, bracketed_counts, column_statistics, quantile, sketch_columns
+from tablelab.operators.relational import latest_per_key
 from tablelab.session import MAX_ROWS_PER_TASK
 from tests.support import AS_IF_HUGE, assert_same_rows, settings
 
@@ -36,6 +46,26 @@ def test_rows_are_numbered_without_gaps(table):
     assert_same_rows(numbered, [(*row, place) for place, row in enumerate(ordered, start=1)])
 
 
+def test_one_sort_numbers_the_rows_both_ways(table):
+    falling = number_rows(table, [F.desc_nulls_last("x"), "id"], "down")
+    assert_same_rows(number_both_ways(table, "x", "id", "up", "down").drop("up"), falling)
+
+
+def test_every_row_sees_the_next_of_its_group(table):
+    followed = OrderedGroups.of(table, ["name"], ["id"]).with_next(["id"], {"later": F.col("_next.id")})
+    wanted = [pair for rows in GROUPS.values() for pair in pairwise([*(row[0] for row in rows), None])]
+    assert_same_rows(followed.rows.select("id", "later"), wanted)
+
+
+def test_packed_versions_keep_their_order_at_the_extremes(spark):
+    moments = [datetime(1, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(1970, 1, 1), datetime.max]
+    pairs = list(combinations(product(moments, [-(2**63), -1, 0, 2**63 - 1]), 2))
+    rows = [(key, *version) for key, pair in enumerate(pairs) for version in pair]
+    writes = spark.createDataFrame(rows, "key int, at timestamp_ntz, id bigint")
+    wanted = [(key, *max(pair)) for key, pair in enumerate(pairs)]
+    assert_same_rows(latest_per_key(writes, ["key"], ["at", "id"]), wanted)
+
+
 def test_running_totals_per_group(table):
     wanted = [
         (*row, so_far, sum(other[0] for other in rows))
@@ -87,6 +117,17 @@ def test_summaries_agree_with_numpy(table):
     assert_same_rows(summary, [describe(name, rows) for name, rows in GROUPS.items()])
 
 
+@pytest.mark.parametrize("rows", [2001, 100_000])
+def test_only_bracketed_values_are_ranked_and_quantiles_stay_exact(spark, rows):
+    columns = {"distinct": "tan(id)", "sorted": "id", "tied": "if(id % 3 = 0, 0.5, id % 7)", "halves": "id % 2"}
+    df = spark.range(rows, numPartitions=5).selectExpr(*(f"double({sql}) AS `{name}`" for name, sql in columns.items()))
+    shares, values = {"p0": 0, "p01": 0.01, "median": 0.5, "p83": 0.83, "p100": 1}, df.toPandas()
+    wanted = [(name, values[name].std(), *values[name].quantile(list(shares.values()))) for name in columns]
+    assert_same_rows(column_statistics(df, list(columns), shares).select("column_name", "std", *shares), wanted, 1e-12)
+    cells = Cells.of_columns(df, ["distinct"])
+    assert bracketed_counts(cells, sketch_columns(cells, [0.25, 0.5, 0.75])).count() < 0.015 * rows
+
+
 def test_a_high_level_does_not_drown_a_small_spread(spark):
     df = spark.range(1000).selectExpr("1e9 + id % 10 / 8 AS `a.b`")
     found = column_statistics(df, ["a.b"]).first()
