@@ -22,7 +22,9 @@ def strip(text: ColumnOrName) -> Column:
 
 def capitalize(text: ColumnOrName) -> Column:
     """Upper-case the first character and lower-case all others."""
-    return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2))))
+    # The rest is cut from the lower-cased whole, because a Greek sigma's form depends on what precedes it.
+    first = F.substring(text, 1, 1)
+    return F.concat(F.upper(first), F.substr(F.lower(text), F.length(F.lower(first)) + 1))
 
 
 def title_case(text: ColumnOrName) -> Column:

@@ -54,6 +54,10 @@ def test_casing_and_stripping_agree_with_python(check):
     check(text.title_case, {value: value.title() for value in texts})
 
 
+def test_the_case_of_a_final_sigma_does_not_matter(check):
+    check(text.capitalize, {"ΑΣ": "Ας", "ας": "Ας", "ΣΑΣ ΣΑΣ": "Σας σας", "İZMIR": "İzmir"})
+
+
 def test_labels_are_standardized(check):
     categories = {" GARDEN TOOLS ": "Garden tools", "N/A": "Uncategorized", " ": "", None: None}
     check(lambda x: text.standardize_category(x, {"N/a": "Uncategorized"}), categories)
