@@ -4,14 +4,15 @@ Texts are exploded into tokens, each beside its neighbours, joined to the lexico
 With a broadcast lexicon the tokens never leave the task that read their text.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import ColumnOrName, as_column, quoted
 from tablelab.functions.text import clean_text
-from tablelab.operators.relational import broadcast_if_small, small_table
+from tablelab.operators.relational import dimension_joiner, small_table
 
 # The weights of the published model.
 BOOST = 0.293
@@ -34,6 +35,10 @@ IDIOMS = {
     "yeah right": -2.0,
 }
 
+# Each phrase with its valence if it is an idiom, and with None if it is a hedge.
+Phrases = Mapping[str, float | None]
+PUBLISHED_PHRASES = dict.fromkeys(HEDGES) | IDIOMS
+
 
 def sentiment_label(compound: ColumnOrName) -> Column:
     """'Positive' from 0.05 up, 'Negative' from -0.05 down, otherwise 'Neutral'."""
@@ -43,7 +48,13 @@ def sentiment_label(compound: ColumnOrName) -> Column:
 
 
 def score_sentiment(
-    df: DataFrame, key: str, text: str, lexicon: DataFrame, *, phrase_rules: bool = False
+    df: DataFrame,
+    key: str,
+    text: str,
+    lexicon: DataFrame,
+    *,
+    phrase_rules: bool = False,
+    phrases: Phrases = PUBLISHED_PHRASES,
 ) -> DataFrame:
     """Add ``cleaned_text``, a ``compound`` score from -1 to 1 and a ``sentiment`` label.
 
@@ -51,14 +62,15 @@ def score_sentiment(
     A word's valence is changed by boosters, dampeners and negators up to three tokens before it,
     and by its side of the first 'but'. With ``phrase_rules``, 'never so' and 'never this'
     intensify, 'least' negates except in 'at least' and 'very least', hedges such as 'kind of'
-    dampen, and an idiom counts as one word with a valence of its own.
+    dampen, and an idiom counts as one word with a valence of its own. Where ``phrases`` overlap, the
+    longer one counts, and of equally long ones the first.
     """
     cleaned = df.withColumn("cleaned_text", clean_text(text))
     carried = [quoted(name) for name in cleaned.columns if name != key]
     words, lexicon = F.col("cleaned_text"), lexicon.select("token", "kind", "valence")
     if phrase_rules:
-        words, lexicon = _join_phrases(words), _with_phrases(lexicon)
-    hits = _lexicon_hits(_tokens(cleaned, key, words, carried), broadcast_if_small(lexicon))
+        words, lexicon = _join_phrases(words, phrases), _with_phrases(lexicon, phrases)
+    hits = _lexicon_hits(_tokens(cleaned, key, words, carried), lexicon)
     return (
         _apply_context(hits, phrase_rules)
         .groupBy(key)
@@ -77,19 +89,22 @@ def _as_token(phrase: str) -> str:
     return phrase.replace(" ", "-")
 
 
-def _join_phrases(words: Column) -> Column:
-    """Turn each hedge and idiom into one token, where it stands as whole words."""
-    for phrase in (*HEDGES, *IDIOMS):
-        # Starting with the plain text lets the search skip ahead; the borders are checked after it.
-        words = F.regexp_replace(words, rf"{phrase}(?<!\S{phrase})(?!\S)", _as_token(phrase))
+def _join_phrases(words: Column, phrases: Phrases) -> Column:
+    """Turn each phrase into one token, where it stands as whole words, with one pass per length."""
+    for length in sorted({len(phrase.split()) for phrase in phrases}, reverse=True):
+        choices = "|".join(re.escape(phrase) for phrase in phrases if len(phrase.split()) == length)
+        pattern = rf"(?<!\S)(?=(?:{choices})(?!\S))" + " ".join([r"(\S+)"] * length)
+        words = F.regexp_replace(words, pattern, "-".join(f"${word + 1}" for word in range(length)))
     return words
 
 
-def _with_phrases(lexicon: DataFrame) -> DataFrame:
-    entries = [{"token": _as_token(hedge), "kind": "dampener"} for hedge in HEDGES]
-    entries += [{"token": _as_token(idiom), "kind": "word", "valence": IDIOMS[idiom]} for idiom in IDIOMS]
-    phrases = small_table(lexicon.sparkSession, entries, "token string, kind string, valence double")
-    return lexicon.where(~F.col("token").contains("-")).union(phrases)
+def _with_phrases(lexicon: DataFrame, phrases: Phrases) -> DataFrame:
+    entries = [
+        {"token": _as_token(phrase), "kind": "dampener" if valence is None else "word", "valence": valence}
+        for phrase, valence in phrases.items()
+    ]
+    listed = small_table(lexicon.sparkSession, entries, "token string, kind string, valence double")
+    return lexicon.where(~F.col("token").contains("-")).union(listed)
 
 
 def _tokens(df: DataFrame, key: str, words: Column, carried: Sequence[str]) -> DataFrame:
@@ -117,11 +132,12 @@ def _tokens(df: DataFrame, key: str, words: Column, carried: Sequence[str]) -> D
 def _lexicon_hits(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The tokens that have a ``_valence``, with the kinds of the three before them, and the leading rows."""
     valences = lexicon.where("kind = 'word'").selectExpr("token AS _token", "valence AS _valence")
-    hits = tokens.join(valences, "_token", "left").where("_valence IS NOT NULL OR _leads")
+    join = dimension_joiner(lexicon)
+    hits = join(tokens, valences, "_token", "left").where("_valence IS NOT NULL OR _leads")
     modifiers = lexicon.where("kind != 'word'").select("token", "kind")
     for distance in BOOST_BY_DISTANCE:
         earlier = f"_back_{distance}"
-        hits = hits.join(modifiers.toDF(earlier, f"_kind_{distance}"), earlier, "left")
+        hits = join(hits, modifiers.toDF(earlier, f"_kind_{distance}"), earlier, "left")
     return hits
 
 

@@ -13,23 +13,21 @@ from tablelab.sources.tables import read_table
 _SCORED_COLUMNS = ("review_id", "cleaned_text", "compound", "sentiment")
 
 
-def _reviews(spark: SparkSession, data_dir: str, *, verify: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, "reviews", verify=verify).dropDuplicates(["review_id"])
+def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "reviews").dropDuplicates(["review_id"])
 
 
-def _scored(
-    spark: SparkSession, data_dir: str, *, verify: bool = False, phrase_rules: bool = False
-) -> DataFrame:
+def _scored(spark: SparkSession, data_dir: str, *, phrase_rules: bool = False) -> DataFrame:
     """Scoring groups by the key that the copies were dropped by, so both share one shuffle."""
-    lexicon = read_table(spark, data_dir, "sentiment_lexicon", verify=verify)
-    reviews = _reviews(spark, data_dir, verify=verify)
+    lexicon = read_table(spark, data_dir, "sentiment_lexicon")
+    reviews = _reviews(spark, data_dir)
     return score_sentiment(reviews, "review_id", "review_text", lexicon, phrase_rules=phrase_rules)
 
 
 def review_sentiment_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score and label every review, and publish them with the count and share of each label."""
     output = OutputFolder(spark, output_dir)
-    scored = output.write("scored_reviews", _scored(spark, data_dir, verify=True))
+    scored = output.write("scored_reviews", _scored(spark, data_dir))
     output.write("sentiment_distribution", class_shares(scored, "sentiment"))
     return scored.select(*_SCORED_COLUMNS)
 
@@ -39,6 +37,15 @@ def review_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame
     return _scored(spark, data_dir, phrase_rules=True).select(*_SCORED_COLUMNS)
 
 
+def forum_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the colloquial reviews by all rules, with the idioms and hedges of the fixed phrase list."""
+    phrases = dict(read_table(spark, data_dir, "sentiment_phrases").select("phrase", "valence").collect())
+    reviews = read_table(spark, data_dir, "forum_reviews").dropDuplicates(["review_id"])
+    lexicon = read_table(spark, data_dir, "sentiment_lexicon")
+    scored = score_sentiment(reviews, "review_id", "review_text", lexicon, phrase_rules=True, phrases=phrases)
+    return scored.select(*_SCORED_COLUMNS)
+
+
 def review_text_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review as lower-case words without links, mentions, hashtags or punctuation."""
     cleaned = _reviews(spark, data_dir).select("review_id", clean_text("review_text").alias("cleaned_text"))

@@ -21,6 +21,12 @@ SCHEMAS = {
     "reviews": """
         review_id bigint NOT NULL, product_id bigint NOT NULL, posted_at timestamp_ntz NOT NULL,
         review_text string""",
+    # A second feed, in colloquial English and with ids of its own.
+    "forum_reviews": """
+        review_id bigint NOT NULL, product_id bigint NOT NULL, posted_at timestamp_ntz NOT NULL,
+        review_text string""",
+    # A short fixed list; kind is idiom or dampener, and only idioms have a valence.
+    "sentiment_phrases": "phrase string NOT NULL, kind string NOT NULL, valence double",
     # One row per token; kind is word, booster, dampener or negator, and only words have a valence.
     "sentiment_lexicon": "token string NOT NULL, kind string NOT NULL, valence double",
     # A feed; rows with one payment_id are copies, and is_fraud is null until a payment is checked.

@@ -99,6 +99,17 @@ def sentiment_lexicon() -> list[dict]:
     return words + [{"token": token, "kind": kind} for token, kind in modifiers.items()]
 
 
+def forum_reviews() -> list[dict]:
+    texts = ["not half bad", "half bad at all", "a Bit  of good", "bit of all right", "never so half-bad", None, ""]
+    return _redelivered(_rows(14, review_id=range(14), product_id=[1], posted_at=[SKIPPED_HOUR], review_text=texts))
+
+
+def sentiment_phrases() -> list[dict]:
+    idioms = {"not half bad": 1.5, "half bad": -1.0, "of all right": 2.5}
+    listed = [{"phrase": phrase, "kind": "idiom", "valence": valence} for phrase, valence in idioms.items()]
+    return [*listed, {"phrase": "bit of", "kind": "dampener"}]
+
+
 def card_payments() -> list[dict]:
     rows = _rows(
         80,
@@ -214,6 +225,8 @@ TABLES = (
     employees,
     reviews,
     sentiment_lexicon,
+    forum_reviews,
+    sentiment_phrases,
     card_payments,
     movies,
     movie_ratings,

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tablelab.operators.sentiment import HEDGES, IDIOMS, score_sentiment, sentiment_label
-from tablelab.plans.reviews import review_sentiment_full_rules
+from tablelab.plans.reviews import forum_review_sentiment, review_sentiment_full_rules
 from tablelab.sources.tables import read_table
 from tests.support import read_rows
 
@@ -70,17 +70,17 @@ def test_the_last_word_of_a_very_long_text_counts(spark, odd_data):
     assert scored.first().compound == compound(1.48)
 
 
-def with_phrases(words: list[str]) -> list[str]:
-    tokens = []
-    while words:
-        length = next((n for n in (3, 2) if " ".join(words[:n]) in (*HEDGES, *IDIOMS)), 1)
-        tokens.append(" ".join(words[:length]))
-        words = words[length:]
+def with_phrases(tokens: list[str], known: set[str]) -> list[str]:
+    for length in (3, 2):
+        for place in range(len(tokens)):
+            words = tokens[place : place + length]
+            if " ".join(words) in known and " ".join(words).count(" ") == len(words) - 1 == length - 1:
+                tokens[place : place + length] = [" ".join(words)]
     return [token for token in tokens if len(token) > 1]
 
 
 def score_one(cleaned: str, kinds: dict, valences: dict) -> float:
-    tokens, total = with_phrases(cleaned.split()), 0.0
+    tokens, total = with_phrases(cleaned.split(), {*kinds, *valences}), 0.0
     for place, token in enumerate(tokens):
         if (value := valences.get(token)) is None:
             continue
@@ -108,3 +108,15 @@ def test_the_full_rules_agree_with_a_token_by_token_scorer(spark, request, table
     assert len(scored) == len({review["review_id"] for review in read_rows(data_dir, "reviews")})
     for review in scored:
         assert review.compound == score_one(review.cleaned_text, kinds, valences), review.cleaned_text
+
+
+@pytest.mark.parametrize("tables", ["odd_data", "medium_data", "empty_data"])
+def test_listed_phrases_agree_with_a_token_by_token_scorer(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    phrases = [entry | {"token": entry["phrase"]} for entry in read_rows(data_dir, "sentiment_phrases")]
+    entries = read_rows(data_dir, "sentiment_lexicon") + phrases
+    kinds, valences = ({entry["token"]: entry[name] for entry in entries} for name in ("kind", "valence"))
+    scored = forum_review_sentiment(spark, data_dir).collect()
+    assert len(scored) == len({review["review_id"] for review in read_rows(data_dir, "forum_reviews")})
+    for review in scored:
+        assert review.compound == score_one(review.cleaned_text, kinds, valences), review.cleaned_text
