@@ -49,3 +49,10 @@ def parse_date(text: ColumnOrName) -> Column:
         F.concat_ws("-", year, month, day),
     )
     return F.coalesce(*(spelling.try_cast("date") for spelling in spellings))
+
+
+def parse_timestamp(text: ColumnOrName) -> Column:
+    """A zone-less moment in a form of ``parse_date``, by default at midnight, or a month written as ``2024-07``."""
+    month = F.regexp_extract(text, _whole_value(rf"({_YEAR}-[0-9]{{2}})"), 1).try_cast("date")
+    day = F.coalesce(parse_date(text), month).cast("string")
+    return F.concat(day, F.regexp_extract(text, f" {_CLOCK}", 0)).cast("timestamp_ntz")

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tablelab.functions.columns import conditional_update
-from tablelab.functions.dates import weekday_name
-from tablelab.functions.parsing import coerce_numeric, parse_amount, parse_date
+from tablelab.functions.dates import weekday_name, year_month
+from tablelab.functions.parsing import coerce_numeric, parse_amount, parse_date, parse_timestamp
 from tablelab.functions.text import is_valid_email, mask_invalid, standardize_category, standardize_title
 from tablelab.operators import profile, repairs
 from tablelab.operators.cells import Cells
 from tablelab.operators.cleaning import count_copies, duplicate_report
 from tablelab.operators.distributions import box_stats, correlation_matrix, histogram, is_outside
 from tablelab.operators.quantiles import tukey_fences
-from tablelab.operators.relational import with_share
+from tablelab.operators.relational import union_all, with_share
 from tablelab.sources.csv_files import read_csv, write_csv
 from tablelab.sources.outputs import OutputFolder
 from tablelab.sources.schemas import SCHEMAS
@@ -59,6 +59,16 @@ LABELS = tuple(LABEL_READERS)
 HISTOGRAM_BINS = 20
 
 
+def parse_purchases(raw: DataFrame) -> DataFrame:
+    """The distinct rows with numbers and dates read, their ``copies`` and whether their email is valid."""
+    typed = {name: read(name) for name, read in (NUMBER_READERS | DATE_READERS).items()}
+    return _check_emails(count_copies(raw)).withColumns(typed)
+
+
+def standardize_labels(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.coalesce(read(name), F.lit(NO_LABEL)) for name, read in LABEL_READERS.items()})
+
+
 @dataclass(frozen=True)
 class PurchaseCleaning:
     """One run of the recipe: the distinct rows, typed and standardized, and the repairs fitted on them."""
@@ -69,10 +79,8 @@ class PurchaseCleaning:
     @classmethod
     def of(cls, raw: DataFrame, *, with_labels: bool = True) -> Self:
         """Standardizing the labels is much of the work, which a report on the numbers can do without."""
-        typed = {name: read(name) for name, read in (NUMBER_READERS | DATE_READERS).items()}
-        labels = {name: F.coalesce(read(name), F.lit(NO_LABEL)) for name, read in LABEL_READERS.items()}
-        rows = _check_emails(count_copies(raw)).withColumns(typed)
-        parsed = stage(rows.withColumns(labels) if with_labels else rows.drop(*labels))
+        rows = parse_purchases(raw)
+        parsed = stage(standardize_labels(rows) if with_labels else rows.drop(*LABELS))
         return cls(parsed, repairs.fit_repairs(parsed, RECIPE))
 
     def cleaned(self) -> DataFrame:
@@ -148,7 +156,7 @@ def _cleaning(spark: SparkSession, data_dir: str, *, with_labels: bool = False)
 
 def purchase_cleaning_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the raw export into a clean 13-column table and deliver it as CSV, with quality reports."""
-    raw = read_table(spark, data_dir, "purchases", verify=True)
+    raw = read_table(spark, data_dir, "purchases")
     cleaning = PurchaseCleaning.of(raw)
     cleaned = cleaning.cleaned()
     both = {"raw": raw, "cleaned": cleaned}
@@ -207,6 +215,17 @@ def purchase_type_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spellings(spark, data_dir, [*NUMBER_READERS, *DATE_READERS]).withColumns(readings)
 
 
+def timestamp_text_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moment that each typed-in purchase date, and each month key of the sales trend, is read as."""
+    texts = {
+        "purchase_date": read_table(spark, data_dir, "purchases").select("purchase_date"),
+        "order_month": read_table(spark, data_dir, "shop_orders").select(year_month("ordered_at")),
+    }
+    values = union_all({name: df.toDF("raw_value").dropna() for name, df in texts.items()}, "source")
+    counts = values.groupBy("source", "raw_value").agg(F.count("*").alias("n"))
+    return counts.withColumn("parsed_at", parse_timestamp("raw_value"))
+
+
 def purchase_category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of gender, category and city, with its standard form and how often it occurs."""
     standard = _read_spelling(LABEL_READERS).alias("standard_value")

@@ -17,12 +17,16 @@ def _amount(text: str) -> str:
     return _number(f"regexp_replace({text}, '[^0-9.]', '', 'g')")
 
 
-def _date(text: str) -> str:
+def _moment(text: str) -> str:
     shapes = r"\d{4}-\d\d?-\d\d?( \d\d:\d\d:\d\d)?|\d{4}/\d\d?/\d\d?|[A-Za-z]+ \d\d?, \d{4}"
-    day = f"try_strptime({_strip(text)}, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y/%m/%d', '%B %d, %Y'])::DATE"
+    day = f"try_strptime({_strip(text)}, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y/%m/%d', '%B %d, %Y'])"
     return f"if(regexp_full_match({_strip(text)}, '{shapes}') AND year({day}) > 0, {day}, NULL)"
 
 
+def _date(text: str) -> str:
+    return f"{_moment(text)}::DATE"
+
+
 def _capitalized(text: str) -> str:
     return f"(upper({text}[1]) || lower({text}[2:]))"
 
@@ -46,13 +50,16 @@ _VALID_EMAIL = r"coalesce(regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9
 _MEASURES = ("age", "purchase_amount", "items_purchased", "rating")
 
 _STAGES = f"""
-WITH parsed AS (
+WITH typed AS (
     SELECT * REPLACE (
         {_number("age")} AS age, {_number("items_purchased")} AS items_purchased,
-        {_amount("purchase_amount")} AS purchase_amount, {_date("purchase_date")} AS purchase_date,
+        {_amount("purchase_amount")} AS purchase_amount, {_date("purchase_date")} AS purchase_date)
+    FROM (SELECT DISTINCT * FROM {PURCHASES})
+), parsed AS (
+    SELECT * REPLACE (
         coalesce({_gender("gender")}, 'None') AS gender, coalesce({_city("city")}, 'None') AS city,
         coalesce({_category("product_category")}, 'None') AS product_category)
-    FROM (SELECT DISTINCT * FROM {PURCHASES})
+    FROM typed
 ), fills AS (
     SELECT median(age) AS age_median, avg(purchase_amount) AS amount_mean,
         (SELECT items_purchased FROM parsed GROUP BY 1 ORDER BY count(items_purchased) DESC, 1 LIMIT 1) AS items_mode,
@@ -101,6 +108,37 @@ FROM parsed"""
 
 HISTOGRAMS_BY_STAGE = f"{_STAGES} SELECT * EXCLUDE (density) FROM {histogram('measures', 20, 'stage, column_name')}"
 
+_TABLES_BY_STAGE = {
+    "raw": PURCHASES,
+    "parsed": "typed",
+    "standardized": "parsed",
+    "filled": "emailed",
+    "corrected": "corrected",
+    "cleaned": "cleaned",
+}
+_GAPS_BY_STAGE = " UNION ALL ".join(
+    f"""SELECT '{stage}' AS stage, column_name, replace(lower(found.kind), 'varchar', 'string') AS data_type,
+        found.n_rows, found.n_missing
+    FROM (UNPIVOT (
+        SELECT {{'kind': typeof(min(COLUMNS(*))), 'n_rows': count(*), 'n_missing': count(*) - count(COLUMNS(*))}}
+        FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE found)"""
+    for stage, table in _TABLES_BY_STAGE.items()
+)
+
+COLUMNS_BY_STAGE = f"""{_STAGES},
+emailed AS (SELECT * REPLACE (coalesce(email, 'No Email') AS email) FROM filled),
+corrected AS (SELECT * REPLACE (if(items_purchased < 1, 1, items_purchased) AS items_purchased) FROM emailed),
+drawn AS (
+    SELECT 'filled' AS stage, * FROM {cells("filled", *_MEASURES)}
+    UNION ALL SELECT 'corrected', * FROM {cells("corrected", *_MEASURES)}
+), ranges AS (SELECT stage, column_name, min(value) AS min_value, max(value) AS max_value FROM drawn GROUP BY ALL),
+bins AS (
+    SELECT stage, column_name, list(n ORDER BY bin) AS bin_counts
+    FROM {histogram("drawn", 20, "stage, column_name")} GROUP BY ALL
+)
+SELECT * REPLACE (replace(data_type, 'integer', 'int') AS data_type) FROM ({_GAPS_BY_STAGE})
+LEFT JOIN ranges USING (stage, column_name) LEFT JOIN bins USING (stage, column_name)"""
+
 BOX_STATS_BY_STAGE = f"{_STAGES} SELECT * FROM {box_stats('measures', 'stage, column_name')}"
 
 CLEANED_CORRELATIONS = f"{_STAGES} {correlations('cleaned', *_MEASURES, 'purchase_month')}"
@@ -120,6 +158,17 @@ SELECT column_name, value AS raw_value, count(*) AS n,
 FROM {cells("purchases", "age", "items_purchased", "purchase_amount", "purchase_date", cast="VARCHAR")}
 WHERE value IS NOT NULL GROUP BY column_name, value"""
 
+PARSED_MOMENTS = f"""
+WITH texts AS (
+    SELECT 'purchase_date' AS source, purchase_date AS raw_value FROM purchases
+    UNION ALL SELECT 'order_month', strftime(ordered_at, '%Y-%m') FROM shop_orders
+), counts AS (
+    SELECT source, raw_value, count(*) AS n, {_strip("raw_value")} AS stripped,
+        if(regexp_full_match(stripped, '\\d{{4}}-\\d\\d'), stripped || '-1', stripped) AS whole
+    FROM texts WHERE raw_value IS NOT NULL GROUP BY source, raw_value
+)
+SELECT source, raw_value, n, {_moment("whole")} AS parsed_at FROM counts"""
+
 CATEGORY_SPELLINGS = f"""
 SELECT column_name, value AS raw_value,
     CASE column_name WHEN 'gender' THEN {_gender("value")} WHEN 'city' THEN {_city("value")}

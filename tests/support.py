@@ -36,6 +36,7 @@ _SPARK_TYPES = {
     "DOUBLE": "double",
     "VARCHAR": "string",
     "BOOLEAN": "boolean",
+    "BIGINT[]": "array<bigint>",
     "DATE": "date",
     "TIMESTAMP": "timestamp_ntz",
 }
