@@ -8,7 +8,8 @@ from tablelab.plans.customer_churn import customer_churn_job, customer_churn_sco
 from tablelab.plans.employee_churn import employee_churn_job, employee_churn_scoring
 from tablelab.plans.experiments import ab_test_job
 from tablelab.plans.fraud import fraud_detection_job, fraud_scoring
-from tablelab.plans.movies import movie_recommendation_job
+from tablelab.plans.movies import movie_recommendation_job, recommendation_backtest_job
+from tablelab.plans.purchase_stages import purchase_cleaning_stages_job
 from tablelab.plans.purchases import purchase_cleaning_job
 from tablelab.plans.reviews import review_sentiment_job
 from tablelab.plans.sales_overview import sales_exploration_job
@@ -25,11 +26,13 @@ from tablelab.streaming.totals import ab_test_stream, monthly_sales_stream
 
 JOBS = (
     purchase_cleaning_job,
+    purchase_cleaning_stages_job,
     sales_exploration_job,
     daily_sales_analysis_job,
     ab_test_job,
     review_sentiment_job,
     movie_recommendation_job,
+    recommendation_backtest_job,
     customer_churn_job,
     employee_churn_job,
     fraud_detection_job,

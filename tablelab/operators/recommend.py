@@ -1,122 +1,151 @@
-"""Item-based recommendations for any number of requests at once."""
+"""Item-based recommendations for any number of requests at once, as a blocked matrix product.
 
+The candidates are cut into blocks and the requests into groups. A task gets one block's similarities
+and one group's picks, scores them against each other, and sends on only each request's best few.
+These are then merged. So nothing of the size of picks times neighbours is ever shuffled, no neighbour
+is cut off, and a popular item is no heavier for one task than for any other.
+"""
+
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tablelab.operators.ordering import number_rows
-from tablelab.operators.relational import broadcast_if_small
-from tablelab.session import max_broadcast_bytes
+from tablelab.operators.relational import dimension_joiner
+from tablelab.session import shuffle_partitions
 
 # Scores that agree to this many places are tied, so the order of summation cannot change a ranking.
 TIE_PLACES = 9
 
-_REQUESTS_PER_STEP = 32
+_MIN_BLOCKS = 4
+_CELLS_PER_STEP = 1 << 17
 _PAIR = ("item_a", "item_b")
-_ANSWERS = "request bigint, rank int, item bigint, score double"
+_CELL = ("picked", "candidate", "similarity")
+_PACKED = "block int, picked array<bigint>, candidate array<bigint>, similarity array<double>"
+_BEST = "request bigint, item bigint, score double"
 
 
 class Recommender:
     """Ranks the catalogue by summed similarity to the items that a request picked.
 
-    ``similarities`` has ``item_a``, ``item_b`` and ``similarity`` once per pair; absent pairs are 0.
-    ``catalogue`` has one row per ``item``. All ids are 64-bit integers.
-
-    If the item-by-item matrix fits the broadcast limit, each task scores its requests against it
-    and nothing but the picks is shuffled. A larger catalogue is answered by joins, with equal results.
+    ``similarities`` is cheap to read again and has ``item_a`` below ``item_b`` and their ``similarity``;
+    absent pairs are 0. ``catalogue`` has one row per ``item``. All ids are 64-bit integers. A task holds
+    about ``cells_per_task`` similarities and half as many picks, which never changes the result.
     """
 
-    def __init__(self, similarities: DataFrame, catalogue: DataFrame):
-        self._catalogue = catalogue.select("item")
-        self._size = catalogue.count()
+    def __init__(self, similarities: DataFrame, catalogue: DataFrame, cells_per_task: int = 2_000_000):
+        self._catalogue, self._cells_per_task = catalogue.select("item"), cells_per_task
+        size = catalogue.count()
+        self._join = dimension_joiner(self._catalogue, size)
         self._similarities = self._listed(similarities.select(*_PAIR, "similarity"), *_PAIR)
-        fits = 8 * self._size**2 <= max_broadcast_bytes(catalogue.sparkSession)
-        self._matrix = self._broadcast_matrix() if fits else None
+        self._blocks = max(math.ceil((2 * similarities.count() + size) / cells_per_task), _MIN_BLOCKS)
 
     def recommend(self, picks: DataFrame, top_n: int = 5) -> DataFrame:
         """The best ``top_n`` unpicked items of each ``request``, with ``rank`` and ``score``.
 
         Repeated picks count once and picks outside the catalogue not at all. Items at score 0 fill
-        short lists, and ties go to the lower id.
+        short lists, and ties go to the lower id. ``picks`` is read twice.
         """
-        known = self._listed(picks.select("request", "item"), "item")
-        if self._matrix is None:
-            return self._recommend_by_joins(known.distinct(), top_n)
-        # The measured catalogue bounds the set that one request can collect.
-        requests = known.groupBy("request").agg(F.collect_set("item").alias("items"))
-        return requests.mapInArrow(partial(_answer, matrix=self._matrix, top_n=top_n), _ANSWERS)
+        groups = max(math.ceil(2 * picks.count() / self._cells_per_task), 1)
+        known = self._known(picks).withColumn("group", F.pmod(F.hash("request"), F.lit(groups)))
+        requests = self._by_task(known, "block", self._blocks, groups)
+        blocks = self._by_task(self._packed(), "group", groups, groups)
+        tasks = requests.cogroup(blocks)
+        finalists = tasks.applyInArrow(lambda asked, block: _best_of_block(asked, block, top_n), _BEST)
+        best_first = Window.partitionBy("request").orderBy(F.rint(F.col("score") * 10.0**TIE_PLACES).desc(), "item")
+        ranked = finalists.select("request", F.row_number().over(best_first).alias("rank"), "item", "score")
+        return ranked.where(F.col("rank") <= top_n)
 
     def similar_items(self, top_n: int = 5) -> DataFrame:
         """Every item's nearest neighbours: the answer to a ``request`` that picked only that item."""
         return self.recommend(self._catalogue.withColumn("request", F.col("item")), top_n)
 
+    def backtest(self, picks: DataFrame, hidden: DataFrame, top_n: int = 5) -> DataFrame:
+        """Per request with picks, its one ``hidden`` item's ``score``, and its ``rank`` if it is recommended."""
+        pairs = self._known(picks).join(hidden.selectExpr("request", "item AS hidden"), "request")
+        pairs = pairs.withColumns({"item_a": F.least("item", "hidden"), "item_b": F.greatest("item", "hidden")})
+        valued = pairs.join(self._similarities, list(_PAIR), "left")
+        by_request = valued.groupBy("request", F.col("hidden").alias("item"))
+        scores = by_request.agg(F.zeroifnull(F.sum("similarity")).alias("score"))
+        return scores.join(self.recommend(picks, top_n).drop("score"), ["request", "item"], "left")
+
+    def _known(self, picks: DataFrame) -> DataFrame:
+        """Distinct catalogue items, of which one request can have only as many as the catalogue."""
+        return self._listed(picks.select("request", "item"), "item").distinct()
+
     def _listed(self, df: DataFrame, *columns: str) -> DataFrame:
         """The rows whose ``columns`` all name catalogue items."""
         for column in columns:
-            df = df.join(broadcast_if_small(self._catalogue.toDF(column), self._size), column, "left_semi")
+            df = self._join(df, self._catalogue.toDF(column), column, "left_semi")
         return df
 
-    def _broadcast_matrix(self) -> Broadcast:
-        items = np.sort(self._catalogue.toArrow()["item"].to_numpy())
-        cells = self._similarities.toArrow()
-        rows, columns = (np.searchsorted(items, cells[side].to_numpy()) for side in _PAIR)
-        matrix = np.zeros((len(items), len(items)))
-        matrix[rows, columns] = matrix[columns, rows] = cells["similarity"].to_numpy()
-        # A pick then sinks its own score, which rules it out as a candidate.
-        np.fill_diagonal(matrix, -np.inf)
-        return self._catalogue.sparkSession.sparkContext.broadcast((items, matrix))
-
-    def _recommend_by_joins(self, picks: DataFrame, top_n: int) -> DataFrame:
-        both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (item, candidate)"
-        neighbours = self._similarities.selectExpr(both_ways, "similarity")
-        earned = picks.join(neighbours, "item").selectExpr("request", "candidate AS item", "similarity")
-        # Only the lowest ids can win at score 0: one for each place to fill and each pick in the way.
-        by_place = broadcast_if_small(number_rows(self._catalogue, ["item"], "place"), self._size)
-        fillers = (
-            picks.groupBy("request")
-            .count()
-            .selectExpr("request", f"explode(sequence(1L, count + {top_n})) AS place")
-            .join(by_place, "place")
-            .selectExpr("request", "item", "0D AS similarity")
-        )
-        best_first = Window.partitionBy("request").orderBy(F.round("score", TIE_PLACES).desc(), "item")
-        return (
-            earned.union(fillers)
-            .groupBy("request", "item")
-            .agg(F.sum("similarity").alias("score"))
-            .join(picks, ["request", "item"], "left_anti")
-            .select("request", F.row_number().over(best_first).alias("rank"), "item", "score")
-            .where(F.col("rank") <= top_n)
-        )
-
-
-def _answer(batches: Iterator[pa.RecordBatch], matrix: Broadcast, top_n: int) -> Iterator[pa.RecordBatch]:
-    items, similarities = matrix.value
+    def _packed(self) -> DataFrame:
+        # An item's pair with itself makes it a candidate, and sinks its score for a request that picked it.
+        own = self._catalogue.selectExpr("item AS item_a", "item AS item_b", "double('-inf') AS similarity")
+        return self._similarities.unionByName(own).mapInArrow(partial(_pack, blocks=self._blocks), _PACKED)
+
+    def _by_task(self, rows: DataFrame, other_side: str, copies: int, groups: int) -> GroupedData:
+        """Copy rows to every block or group of the other side, and deal the combinations out evenly."""
+        copied = rows.withColumn(other_side, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        tasks = copied.withColumn("task", F.col("group") * self._blocks + F.col("block")).drop("group", "block")
+        partitions = min(groups * self._blocks, shuffle_partitions(rows.sparkSession))
+        return tasks.repartitionById(partitions, "task").groupBy("task")
+
+
+def _pack(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+    """Both directions of a batch's pairs, as one row of arrays per block of candidates."""
     for batch in batches:
-        picks = np.searchsorted(items, batch["items"].flatten().to_numpy())
-        lengths = batch["items"].value_lengths().to_numpy()
-        starts = np.cumsum(lengths) - lengths
-        best, scores = np.empty((len(batch), top_n), np.int64), np.empty((len(batch), top_n))
-        # Requests with equally many picks are scored together, few enough at a time to stay in cache.
-        for length in np.unique(lengths):
-            alike = np.flatnonzero(lengths == length)
-            for rows in np.split(alike, range(_REQUESTS_PER_STEP, len(alike), _REQUESTS_PER_STEP)):
-                totals = similarities[picks[starts[rows]]]
-                for offset in range(1, length):
-                    totals += similarities[picks[starts[rows] + offset]]
-                best[rows], scores[rows] = _best_columns(totals, top_n)
-        answers = {
-            "request": np.repeat(batch["request"].to_numpy(), top_n),
-            "rank": np.tile(np.arange(1, top_n + 1, dtype=np.int32), len(batch)),
-            "item": items[best.ravel()],
-            "score": scores.ravel(),
-        }
-        yield pa.record_batch(answers).filter(np.isfinite(scores.ravel()))
+        a, b, similarity = (batch[name].to_numpy() for name in (*_PAIR, "similarity"))
+        cells = [np.concatenate([there, back[a != b]]) for there, back in ((a, b), (b, a), (similarity, similarity))]
+        homes = (cells[1].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(blocks)
+        order, (present, sizes) = np.argsort(homes), np.unique(homes, return_counts=True)
+        offsets = pa.array([0, *np.cumsum(sizes)], pa.int32())
+        lists = (pa.ListArray.from_arrays(offsets, column[order]) for column in cells)
+        yield pa.record_batch([present.astype(np.int32), *lists], names=["block", *_CELL])
+
+
+class _Block:
+    """A sparse matrix with a row per picked item, and a column for each of the candidates ``items``."""
+
+    def __init__(self, packed: pa.Table):
+        picked, candidate, similarity = (pc.list_flatten(packed[name]).to_numpy() for name in _CELL)
+        self.items, by_row = np.sort(pc.unique(candidate)), np.argsort(picked)
+        self._picked, self._similarity = picked[by_row], similarity[by_row]
+        self._columns = pc.index_in(candidate, pa.array(self.items)).to_numpy()[by_row]
+
+    def spans(self, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each pick's cells start and stop."""
+        return np.searchsorted(self._picked, picks, "left"), np.searchsorted(self._picked, picks, "right")
+
+    def totals(self, owners: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """A dense matrix in which each span of cells is added to the row of its owner, counted from 0."""
+        lengths, width = stops - starts, len(self.items)
+        cells = np.repeat(stops - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+        places = np.repeat(owners * width, lengths) + self._columns.take(cells)
+        sums = np.bincount(places, self._similarity.take(cells), (owners[-1] + 1) * width)
+        return sums.astype(float, copy=False).reshape(-1, width)
+
+
+def _best_of_block(asked: pa.Table, packed: pa.Table, top_n: int) -> pa.Table:
+    """Each request's best candidates within one block."""
+    if not len(asked) or not len(packed):
+        return pa.table({"request": np.int64([]), "item": np.int64([]), "score": np.float64([])})
+    block, asked = _Block(packed), asked.sort_by([("request", "ascending"), ("item", "ascending")])
+    requests, first_picks, owners = np.unique(asked["request"], return_index=True, return_inverse=True)
+    starts, stops = block.spans(asked["item"].to_numpy())
+    # Requests are scored few enough at a time for their cells to stay in cache.
+    work = np.cumsum(np.add.reduceat(stops - starts, first_picks) + len(block.items))
+    cuts = first_picks[np.flatnonzero(np.diff(work // _CELLS_PER_STEP)) + 1]
+    steps = zip(*(np.split(per_pick, cuts) for per_pick in (owners, starts, stops)))
+    found = [_best_columns(block.totals(owner - owner[0], start, stop), top_n) for owner, start, stop in steps]
+    best, scores = (np.concatenate(parts).ravel() for parts in zip(*found))
+    answers = pa.table({"request": np.repeat(requests, top_n), "item": block.items[best], "score": scores})
+    return answers.filter(np.isfinite(scores))
 
 
 def _best_columns(totals: np.ndarray, top_n: int) -> tuple[np.ndarray, np.ndarray]:

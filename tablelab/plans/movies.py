@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablelab.operators.ratings import matrix_sparsity, side_by_side
 from tablelab.operators.recommend import Recommender
-from tablelab.operators.relational import broadcast_if_small, latest_per_key
+from tablelab.operators.relational import dimension_joiner, latest_per_key, version_order
 from tablelab.operators.similarity import approx_item_similarity, item_similarity
 from tablelab.sources.outputs import OutputFolder
 from tablelab.sources.tables import read_table
@@ -34,12 +34,12 @@ class RatingLog:
     catalogue: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, *, verify: bool = False, reused: bool = False) -> Self:
+    def read(cls, spark: SparkSession, data_dir: str, *, reused: bool = False) -> Self:
         """With ``reused`` the last writes are checkpointed, for callers that read them several times."""
-        log = read_table(spark, data_dir, "movie_ratings", verify=verify)
+        log = read_table(spark, data_dir, "movie_ratings")
         latest = latest_per_key(log, RATED_PAIR, WRITE_ORDER)
         writes = latest.selectExpr("user_id AS user", "movie_id AS item", "rating")
-        return cls(checkpoint(writes) if reused else writes, read_catalogue(spark, data_dir, verify=verify))
+        return cls(checkpoint(writes) if reused else writes, read_catalogue(spark, data_dir))
 
     @property
     def ratings(self) -> DataFrame:
@@ -53,9 +53,9 @@ class RatingLog:
         return matrix_sparsity(self.last_writes, self.catalogue).withColumnRenamed("n_items", "n_movies")
 
 
-def read_catalogue(spark: SparkSession, data_dir: str, *, verify: bool = False) -> DataFrame:
+def read_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies as ``item`` and ``title``."""
-    return read_table(spark, data_dir, "movies", verify=verify).withColumnRenamed("movie_id", "item")
+    return read_table(spark, data_dir, "movies").withColumnRenamed("movie_id", "item")
 
 
 def movie_recommender(similarities: DataFrame, catalogue: DataFrame) -> Recommender:
@@ -68,17 +68,14 @@ def movie_recommendation_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int = ANSWERS_PER_REQUEST
 ) -> DataFrame:
     """Store the movie similarities and answer every request with its best unpicked movies."""
-    log = RatingLog.read(spark, data_dir, verify=True, reused=True)
-    picks = read_table(spark, data_dir, "liked_movies", verify=True).toDF("request", "item")
+    log = RatingLog.read(spark, data_dir, reused=True)
+    picks = read_table(spark, data_dir, "liked_movies").toDF("request", "item")
     output = OutputFolder(spark, output_dir)
     stored = output.write_all(**{SIMILARITIES: log.similarities}, sparsity=log.sparsity)
-    answers = (
-        movie_recommender(stored[SIMILARITIES], log.catalogue)
-        .recommend(picks, top_n)
-        .join(broadcast_if_small(log.catalogue), "item")
-        .selectExpr("request AS request_id", "rank", "item AS movie_id", "title", "score")
-    )
-    return output.write("recommendations", answers)
+    answers = movie_recommender(stored[SIMILARITIES], log.catalogue).recommend(picks, top_n)
+    titled = dimension_joiner(log.catalogue)(answers, log.catalogue, "item")
+    columns = ("request AS request_id", "rank", "item AS movie_id", "title", "score")
+    return output.write("recommendations", titled.selectExpr(*columns))
 
 
 def movie_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +105,28 @@ def user_recommendations(spark: SparkSession, data_dir: str, top_n: int = 5) ->
     return answers.toDF("user_id", "rank", "movie_id", "score")
 
 
+def recommendation_backtest_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int = 5
+) -> DataFrame:
+    """Hide the latest like of every user with two or more, and see whether the rest would recommend it."""
+    catalogue = read_catalogue(spark, data_dir).select("item")
+    log = read_table(spark, data_dir, "movie_ratings").withColumnsRenamed({"user_id": "user", "movie_id": "item"})
+    current = latest_per_key(log, ["user", "item"], WRITE_ORDER).where("rating IS NOT NULL")
+    ratings = checkpoint(dimension_joiner(catalogue)(current, catalogue, "item", "left_semi"))
+    liked = F.col("rating") >= LIKED_FROM
+    latest = F.when(F.count("*") > 1, F.max_by("item", version_order(ratings, WRITE_ORDER))).alias("item")
+    hidden = checkpoint(ratings.where(liked).groupBy("user").agg(latest).dropna())
+    shown = checkpoint(ratings.join(hidden, ["user", "item"], "left_anti").select("user", "item", "rating"))
+    recommender = Recommender(item_similarity(shown, catalogue), catalogue)
+    picks = shown.where(liked).withColumnRenamed("user", "request")
+    outcomes = recommender.backtest(picks, hidden.withColumnRenamed("user", "request"), top_n)
+    output = OutputFolder(spark, output_dir)
+    tested = output.write("backtest", outcomes.toDF("user_id", "hidden_movie_id", "score", "hit_rank"))
+    hits = ("count(*) AS n_users", "count(hit_rank) AS n_hits", "try_divide(count(hit_rank), count(*)) AS hit_rate")
+    output.write("hit_rate", tested.selectExpr(*hits))
+    return tested
+
+
 def rating_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How empty the user-by-movie matrix is."""
     return RatingLog.read(spark, data_dir).sparsity()

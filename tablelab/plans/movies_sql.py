@@ -8,18 +8,31 @@ CURRENT_RATINGS = f"""(
         AND rating IS NOT NULL
 )"""
 
-_SIMILAR = f"""
-WITH ratings AS (SELECT * FROM {CURRENT_RATINGS} WHERE movie_id IN (SELECT movie_id FROM movies)),
+_LISTED = f"(SELECT * FROM {CURRENT_RATINGS} WHERE movie_id IN (SELECT movie_id FROM movies))"
+
+_PAIRS = """
 unit AS (SELECT *, rating / sqrt(sum(rating * rating) OVER (PARTITION BY movie_id)) AS part FROM ratings),
 pairs AS (
     SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS co_raters, sum(a.part * b.part) AS similarity
     FROM unit AS a JOIN unit AS b USING (user_id) WHERE a.movie_id != b.movie_id GROUP BY ALL
 )"""
 
+_SIMILAR = f"WITH ratings AS {_LISTED}, {_PAIRS}"
+
+_SIMILAR_WITHOUT_HIDDEN = f"""
+WITH listed AS {_LISTED},
+hidden AS (
+    SELECT user_id, movie_id FROM listed WHERE rating >= 4
+    QUALIFY count(*) OVER (PARTITION BY user_id) > 1
+        AND row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC, rating_id DESC) = 1
+), ratings AS (SELECT * FROM listed ANTI JOIN hidden USING (user_id, movie_id)), {_PAIRS}"""
+
+_LIKES = "SELECT user_id AS request, movie_id FROM ratings WHERE rating >= 4"
 
-def answers(requests: str, top_n: int) -> str:
+
+def answers(requests: str, top_n: int, similar: str = _SIMILAR) -> str:
     """Define ``answers`` for a table of ``request`` and ``movie_id``, by scoring every unpicked movie."""
-    return f"""{_SIMILAR},
+    return f"""{similar},
     picks AS (SELECT DISTINCT request, movie_id FROM ({requests}) WHERE movie_id IN (SELECT movie_id FROM movies)),
     candidates AS (
         SELECT request, unnest((SELECT list(movie_id) FROM movies)) AS movie_id
@@ -40,9 +53,14 @@ REQUEST_ANSWERS = answers("SELECT request_id AS request, movie_id FROM liked_mov
 RECOMMENDATIONS = f"""{REQUEST_ANSWERS}
 SELECT request AS request_id, rank, movie_id, title, score FROM answers JOIN movies USING (movie_id)"""
 
-USER_RECOMMENDATIONS = f"""{answers("SELECT user_id AS request, movie_id FROM ratings WHERE rating >= 4", 5)}
+USER_RECOMMENDATIONS = f"""{answers(_LIKES, 5)}
 SELECT request AS user_id, rank, movie_id, score FROM answers"""
 
+HIDDEN_LIKE_RANKS = f"""{answers(_LIKES, 5, _SIMILAR_WITHOUT_HIDDEN)}
+SELECT request AS user_id, movie_id AS hidden_movie_id, coalesce(total, 0) AS score, rank AS hit_rank
+FROM (SELECT user_id AS request, movie_id FROM hidden)
+LEFT JOIN scores USING (request, movie_id) LEFT JOIN answers USING (request, movie_id)"""
+
 NEAREST_MOVIES = f"""{answers("SELECT movie_id AS request, movie_id FROM movies", 5)}
 SELECT request AS movie_id, rank, movie_id AS similar_movie_id, score AS similarity FROM answers"""
 

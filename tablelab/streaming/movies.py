@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.operators.relational import broadcast_if_small, latest_per_key
+from tablelab.operators.relational import dimension_joiner, latest_per_key
 from tablelab.plans import movies
 from tablelab.sources.outputs import OutputFolder
 from tablelab.sources.tables import stream_table
@@ -65,6 +65,6 @@ def movie_recommendation_stream(
 
     picks = stream_table(spark, data_dir, "liked_movies", files_per_batch).toDF("request", "item")
     # Only catalogue movies are kept, which bounds a request's state however many picks it sends.
-    known = picks.join(broadcast_if_small(catalogue), "item")
+    known = dimension_joiner(catalogue)(picks, catalogue, "item")
     table.batches.feed(known.groupBy("request").agg(F.collect_set("item").alias("items")), store)
     return table.read().where("movie_id IS NOT NULL")

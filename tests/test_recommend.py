@@ -47,8 +47,8 @@ def test_users_who_rate_everything_are_summed_in_steps(spark):
     assert np.allclose(found.similarity, cosines(dense)[found.item_a // 10, found.item_b // 10], rtol=1e-12)
 
 
-@pytest.mark.parametrize("limits", [{}, AS_IF_HUGE], ids=["broadcast", "joins"])
-def test_recommendations_equal_scoring_every_item(spark, matrix, limits):
+@pytest.mark.parametrize(("limits", "cells"), [({}, 10**6), (AS_IF_HUGE, 20)], ids=["few blocks", "many blocks"])
+def test_recommendations_equal_scoring_every_item(spark, matrix, limits, cells):
     requests = {1: [0], 2: [2], 3: [1, 1, 20, 5], 4: list(range(20)), 5: list(range(23)), 6: [99], 7: [99, 19]}
     wanted = []
     for request, picks in requests.items():
@@ -59,11 +59,21 @@ def test_recommendations_equal_scoring_every_item(spark, matrix, limits):
     picks = [(request, item * 10) for request, items in requests.items() for item in items]
     ratings, catalogue = tables(spark, matrix)
     with settings(spark, limits):
-        recommender = Recommender(item_similarity(ratings, catalogue), catalogue)
+        recommender = Recommender(item_similarity(ratings, catalogue), catalogue, cells)
         answers = recommender.recommend(spark.createDataFrame(picks, "request bigint, item bigint"), top_n=6)
         assert_same_rows(answers, wanted)
 
 
+def test_a_hidden_item_gets_its_score_and_its_rank_if_recommended(spark):
+    pairs = [(0, 1, 0.5), (0, 2, 0.25), (1, 2, 0.125)]
+    similarities = spark.createDataFrame(pairs, ["item_a", "item_b", "similarity"])
+    recommender = Recommender(similarities, spark.range(4).toDF("item"))
+    picks = spark.createDataFrame([(7, 0), (7, 1), (8, 0), (9, 0)], ["request", "item"])
+    hidden = spark.createDataFrame([(7, 2), (8, 2), (9, 3)], ["request", "item"])
+    wanted = [(7, 2, 0.375, 1), (8, 2, 0.25, 2), (9, 3, 0.0, None)]
+    assert_same_rows(recommender.backtest(picks, hidden, top_n=2), wanted)
+
+
 def assert_good_estimates(estimates: dict, truth: dict) -> None:
     clear = [pair for pair, similarity in truth.items() if similarity >= 0.1]
     assert all(0 < value <= 1 and truth[pair] > 0 for pair, value in estimates.items())
