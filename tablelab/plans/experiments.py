@@ -27,7 +27,7 @@ def ab_test_job(
 ) -> DataFrame:
     """Decide every experiment by Welch's t-test at significance ``alpha``, and describe its arms."""
     require_between("alpha", alpha, 0.01, 0.10)
-    observations = read_table(spark, data_dir, "ab_observations", verify=True)
+    observations = read_table(spark, data_dir, "ab_observations")
     return OutputFolder(spark, output_dir).write_all(
         verdicts=lambda: EXPERIMENTS.verdicts(EXPERIMENTS.arms(observations), alpha),
         arm_statistics=lambda: _arm_statistics(EXPERIMENTS.measured(observations)),

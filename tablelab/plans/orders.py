@@ -7,7 +7,7 @@ from tablelab.functions.columns import array_lookup
 from tablelab.functions.dates import date_of, timestamp_text, weekday_name, year_month
 from tablelab.functions.numbers import whole_number
 from tablelab.operators.cleaning import cap_outliers, fill_missing, fit_fill_values
-from tablelab.operators.ordering import number_rows, top_k
+from tablelab.operators.ordering import number_both_ways, top_k
 from tablelab.operators.relational import round_numeric, union_all
 from tablelab.sources.outputs import OutputFolder
 from tablelab.sources.tables import read_table
@@ -23,15 +23,14 @@ def first_orders(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame
 
 def top_orders_by_profit(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """The most profitable orders, ranked; ties go to the lower id."""
-    orders = read_table(spark, data_dir, "shop_orders").select("order_id", "product_category", "profit")
-    return top_k(orders.where("profit IS NOT NULL"), [F.desc("profit"), "order_id"], rows)
+    orders = read_table(spark, data_dir, "shop_orders", where="profit IS NOT NULL")
+    return top_k(orders.select("order_id", "product_category", "profit"), [F.desc("profit"), "order_id"], rows)
 
 
 def orders_sorted_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's place by value in both directions; missing values come last, ties by id."""
     orders = read_table(spark, data_dir, "shop_orders").select("order_id", "sales")
-    rising = number_rows(orders, [F.asc_nulls_last("sales"), "order_id"], "place_ascending")
-    return number_rows(rising, [F.desc_nulls_last("sales"), "order_id"], "place_descending")
+    return number_both_ways(orders, "sales", "order_id", "place_ascending", "place_descending")
 
 
 def order_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,9 @@ STORE_SALES = DailySeries(keys=("store_id",), date="sales_date", value="sales")
 WEEK = 7
 
 
-def _store_days(spark: SparkSession, data_dir: str, *, verify: bool = False) -> DataFrame:
+def _store_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that count for each store and date: those of the report sent last."""
-    reports = read_table(spark, data_dir, "daily_sales", verify=verify)
+    reports = read_table(spark, data_dir, "daily_sales")
     return latest_per_key(reports, STORE_DAY, ["report_id"]).drop("report_id")
 
 
@@ -45,7 +45,7 @@ def daily_sales_analysis_job(
     """Smooth and decompose every store's sales, and append a moving-average forecast."""
     require_between("window", window, 3, 30)
     require_between("horizon", horizon, 1, 30)
-    days = _store_days(spark, data_dir, verify=True)
+    days = _store_days(spark, data_dir)
     analysed = STORE_SALES.decompose(days.withColumn("moving_avg", STORE_SALES.moving_average(window)), WEEK)
     extended = STORE_SALES.append_forecast(analysed, "moving_avg", horizon)
     output = OutputFolder(spark, output_dir)

@@ -13,6 +13,9 @@ from tablelab.workspace import concurrently, new_folder
 # The document that describes a fitted model. It is written last, so it also marks the model complete.
 MODEL = "model"
 
+# Marks a finished write. Hadoop's own marker cannot serve, because clusters may switch it off.
+COMMITTED = "_COMMITTED"
+
 
 class OutputFolder:
     """Named results under one location. Writing a name again replaces that result and nothing else.
@@ -27,9 +30,10 @@ class OutputFolder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
+    def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store ``df`` as Parquet and return the stored table."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        df.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        self._commit(name)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_all(self, **tables: Callable[[], DataFrame]) -> dict[str, DataFrame]:
@@ -47,12 +51,21 @@ class OutputFolder:
         """Store a small document, such as fitted statistics, as one line of JSON."""
         line = self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(document)))
         line.write.mode("overwrite").text(self.path(name))
+        self._commit(name)
 
     def read_json(self, name: str) -> Any:
         return json.loads(self.spark.read.text(self.path(name)).first().value)
 
     def completed(self, pattern: str) -> list[str]:
         """The names matching a glob pattern whose write has finished."""
-        marker = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(f"{pattern}/_SUCCESS"))
-        found = marker.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marker)
-        return [status.getPath().getParent().getName() for status in found or []]
+        files, marker = self._marker(pattern)
+        return [status.getPath().getParent().getName() for status in files.globStatus(marker) or []]
+
+    def _commit(self, name: str) -> None:
+        files, marker = self._marker(name)
+        files.create(marker).close()
+
+    def _marker(self, name: str) -> tuple[Any, Any]:
+        """The Hadoop file system and path of a result's marker."""
+        marker = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(f"{name}/{COMMITTED}"))
+        return marker.getFileSystem(self.spark._jsc.hadoopConfiguration()), marker

@@ -1,9 +1,11 @@
 """Read the declared tables, in batch or as streams.
 
-Table NAME is ``NAME.parquet`` in the data folder: one file or a folder of files. NaN becomes null
-on entry, so that the rest of the library knows one kind of missing value.
+Table NAME is ``NAME.parquet`` in the data folder: one file or a folder of files. Every read first
+checks that the declared columns are there, so that no job publishes results of a wrong export. NaN
+becomes null on entry, so that the rest of the library knows one kind of missing value.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
@@ -15,24 +17,22 @@ class SchemaMismatch(ValueError):
     """The stored table lacks a declared column."""
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, verify: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, where: str | None = None) -> DataFrame:
     """Read a table with its declared schema.
 
-    Parquet refuses a column of the wrong type, but reads an absent one as nulls. With ``verify`` the
-    stored columns are checked first, so that a job stops before it publishes results of a wrong export.
+    Turning NaN into null keeps later filters on that column from the scan. ``where`` does reach it,
+    and must be a condition that never holds because a double is missing.
     """
-    schema = StructType.fromDDL(SCHEMAS[name])
-    path = f"{data_dir}/{name}.parquet"
-    if verify:
-        _verify(path, schema, spark.read.parquet(path).schema)
-    return _without_nan(spark.read.schema(schema).parquet(path), schema)
+    schema = _checked_schema(spark, data_dir, name)
+    stored = spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return _without_nan(stored.where(where), schema).where(where) if where else _without_nan(stored, schema)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of its files, oldest first, with its declared schema."""
-    schema = StructType.fromDDL(SCHEMAS[name])
+    schema = _checked_schema(spark, data_dir, name)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -40,10 +40,19 @@ def stream_table(
     return _without_nan(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), schema)
 
 
-def _verify(path: str, declared: StructType, stored: StructType) -> None:
-    absent = [name for name in declared.names if name not in stored.names]
-    if absent:
+def _checked_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
+    """Parquet refuses a column of the wrong type, but would read an absent one as nulls."""
+    declared, path = StructType.fromDDL(SCHEMAS[name]), f"{data_dir}/{name}.parquet"
+    try:
+        stored = spark.read.parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # The folder holds no file yet.
+        return declared
+    if absent := [column for column in declared.names if column not in stored]:
         raise SchemaMismatch(f"{path} lacks the columns {', '.join(absent)}.")
+    return declared
 
 
 def _without_nan(df: DataFrame, schema: StructType) -> DataFrame:

@@ -19,13 +19,13 @@ from tests.support import add_file, assert_same_rows
 def test_nan_is_read_as_null(spark, tmp_path):
     day = date(2024, 1, 1)
     data_dir = add_file(tmp_path, "daily_sales", [{"report_id": 1, "store_id": 2, "sales_date": day, "sales": nan}])
-    assert_same_rows(read_table(spark, data_dir, "daily_sales", verify=True), [(1, 2, day, None)])
+    assert_same_rows(read_table(spark, data_dir, "daily_sales"), [(1, 2, day, None)])
 
 
 def test_a_wrong_export_is_refused(spark, tmp_path):
     spark.sql("SELECT 1L AS movie_id").write.parquet(str(tmp_path / "movies.parquet"))
     with pytest.raises(SchemaMismatch, match="lacks the columns title"):
-        read_table(spark, str(tmp_path), "movies", verify=True)
+        read_table(spark, str(tmp_path), "movies")
 
 
 def test_csv_keeps_any_text(spark, tmp_path):
