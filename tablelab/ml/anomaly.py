@@ -21,6 +21,11 @@ def flag_below(df: DataFrame, raw_score: Column, threshold: float | None) -> Dat
     return scored.withColumn("flagged", F.expr("int(anomaly_score < 0)"))
 
 
+def _as_points(encoder: FeatureEncoder, df: DataFrame) -> DataFrame:
+    features = F.concat("numbers", F.col("active").cast("array<double>"))
+    return encoder.transform(df).withColumn("features", features).drop("numbers", "active")
+
+
 @dataclass(frozen=True)
 class AnomalyDetector:
     """An encoder, an isolation forest on its features, and the threshold found in training."""
@@ -34,16 +39,16 @@ class AnomalyDetector:
         complete = all_present(*(scaling.expression() for scaling in self.encoder.scalings))
         checked = df.withColumn("status", F.when(complete, "scored").otherwise("incomplete"))
         raw_score = F.when(F.expr("status = 'scored'"), self.forest.raw_score("features"))
-        return flag_below(self.encoder.transform(checked), raw_score, self.threshold).drop("features")
+        return flag_below(_as_points(self.encoder, checked), raw_score, self.threshold).drop("features")
 
     def save(self, folder: OutputFolder) -> None:
-        encoder, forest = self.encoder.to_json(), self.forest.to_json()
+        encoder, forest = self.encoder.save(folder), self.forest.to_json()
         folder.write_json(MODEL, {"encoder": encoder, "forest": forest, "threshold": self.threshold})
 
     @classmethod
     def load(cls, folder: OutputFolder) -> Self:
         parts = folder.read_json(MODEL)
-        encoder = FeatureEncoder.from_json(parts["encoder"])
+        encoder = FeatureEncoder.load(folder, parts["encoder"])
         return cls(encoder, IsolationForest.from_json(parts["forest"]), parts["threshold"])
 
 
@@ -54,8 +59,8 @@ def fit_anomaly_detector(
 
     Finding the threshold scores every row, so the scores are returned too, with ``key`` and ``keep``.
     """
-    encoded = encoder.transform(df)
-    forest = fit_isolation_forest(encoded, key, "features", seed)
+    encoded = _as_points(encoder, df)
+    forest = fit_isolation_forest(encoded, key, "features", len(encoder.scalings), seed)
     scored = stage(encoded.select(key, *keep, forest.raw_score("features").alias("_raw")))
     threshold = quantile(scored, "_raw", contamination)
     flagged = flag_below(scored, F.col("_raw"), threshold).drop("_raw")

@@ -1,12 +1,14 @@
-"""Turn table columns into a fixed list of numeric features.
+"""Turn table columns into a fixed list of numeric features: some numbers, then any number of indicators.
 
-Features live in one array column, with their names beside it in the encoder. Names made from data
-could not be column names: they may hold dots or differ only in case.
+The categories are a table, which rows are joined to. A row names only the indicators that it sets,
+so its size does not grow with the number of categories. Names made from data are never column
+names, because they may hold dots or differ only in case.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 from typing import Any, Self
 
 import numpy as np
@@ -16,17 +18,19 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.columns import constant
 from tablelab.operators.cells import Cells
-from tablelab.operators.profile import distinct_values
+from tablelab.operators.ordering import number_rows
 from tablelab.operators.quantiles import column_statistics
+from tablelab.operators.relational import dimension_joiner, small_table
+from tablelab.sources.outputs import OutputFolder
 from tablelab.workspace import concurrently
 
-# Every category widens every row, so columns with more than this are ids and not features.
-MAX_CATEGORIES = 1000
+CATEGORIES = "model_categories"
 
 
 def feature_matrix(features: pa.ListArray) -> np.ndarray:
-    """A batch of the ``features`` column as a matrix, without copying it."""
-    return features.flatten().to_numpy().reshape(len(features), -1)
+    """A batch of equally long arrays as a matrix, without copying it."""
+    cells = features.flatten().to_numpy()
+    return cells.reshape(len(features), len(cells) // len(features))
 
 
 @dataclass(frozen=True)
@@ -46,56 +50,70 @@ class Scaling:
         return (F.coalesce(self.column, F.lit(self.fill)) - self.mean) / self.deviation
 
 
-@dataclass(frozen=True)
-class Indicator:
-    """A feature that is 1 where ``column`` holds ``value``, and 0 elsewhere, also for null."""
-
-    name: str
-    column: str
-    value: str
-
-    def expression(self) -> Column:
-        return F.equal_null(self.column, F.lit(self.value)).cast("double")
-
-
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """Fitted features. New rows get exactly these, in this order, whatever categories they hold."""
+    """Fitted features. New rows get exactly these ``width`` features, whatever categories they hold.
+
+    ``categories`` has a row per indicator: the ``slot`` of its column in ``categorical``, the ``value``
+    that sets it, its name ``feature`` and its ``feature_no``.
+    """
 
     scalings: Sequence[Scaling]
-    indicators: Sequence[Indicator]
+    categorical: Sequence[str]
+    width: int
+    categories: DataFrame
 
-    @property
-    def names(self) -> list[str]:
-        return [feature.name for feature in (*self.scalings, *self.indicators)]
+    def names(self) -> DataFrame:
+        """``feature_no`` and ``feature`` of all features."""
+        rows = [{"feature_no": number, "feature": scaling.name} for number, scaling in enumerate(self.scalings)]
+        numbers = small_table(self.categories.sparkSession, rows, "feature_no int, feature string")
+        return numbers.union(self.categories.select(numbers.columns))
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add the array ``features``. A number that is still missing counts as average, which is 0."""
-        numbers = (F.zeroifnull(scaling.expression()) for scaling in self.scalings)
-        flags = (indicator.expression() for indicator in self.indicators)
-        return df.withColumn("features", F.array(*numbers, *flags))
+        """Add the arrays ``numbers`` and ``active``, the indicator that each categorical column sets or -1.
+
+        A number that is still missing counts as average, which is 0.
+        """
+        numbers = F.array(*(F.zeroifnull(scaling.expression()) for scaling in self.scalings))
+        return self._with_active(df).withColumn("numbers", numbers.cast("array<double>"))
 
     def long_form(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per input row and feature: ``feature_no``, ``feature`` and ``value``."""
-        values = F.array(*(feature.expression() for feature in (*self.scalings, *self.indicators)))
-        name = F.get(constant(self.names, "array<string>"), "feature_no").alias("feature")
-        cells = df.select(*keys, F.posexplode(values).alias("feature_no", "value"))
-        return cells.select(*keys, "feature_no", name, "value")
+        numbers = F.array(*(scaling.expression() for scaling in self.scalings)).cast("array<double>")
+        rows = self._with_active(df).select(*keys, "active", numbers.alias("numbers"))
+        cells = rows.withColumn("feature_no", F.explode(F.sequence(F.lit(0), F.lit(self.width - 1))))
+        is_set = "double(array_contains(active, feature_no))"
+        value = f"if(feature_no < size(numbers), get(numbers, feature_no), {is_set}) AS value"
+        return self._join(cells, self.names(), "feature_no").selectExpr(*keys, "feature_no", "feature", value)
 
     def gaps(self, df: DataFrame) -> DataFrame:
         """For each numeric ``feature``, how many rows still lack it after filling."""
         counts = (F.count_if(F.isnull(scaling.expression())).alias(scaling.name) for scaling in self.scalings)
         return df.select(*counts).unpivot([], None, "feature", "n_missing")
 
-    def to_json(self) -> dict[str, Any]:
-        return asdict(self)
+    def save(self, folder: OutputFolder) -> dict[str, Any]:
+        """Store the categories, and return the rest for the caller's own document."""
+        folder.write(CATEGORIES, self.categories)
+        return {"scalings": list(map(asdict, self.scalings)), "categorical": self.categorical, "width": self.width}
 
     @classmethod
-    def from_json(cls, document: Mapping[str, Any]) -> Self:
-        return cls(
-            [Scaling(**entry) for entry in document["scalings"]],
-            [Indicator(**entry) for entry in document["indicators"]],
-        )
+    def load(cls, folder: OutputFolder, document: Mapping[str, Any]) -> Self:
+        scalings = [Scaling(**entry) for entry in document["scalings"]]
+        return cls(scalings, document["categorical"], document["width"], folder.read(CATEGORIES))
+
+    @cached_property
+    def _join(self) -> Callable[..., DataFrame]:
+        return dimension_joiner(self.categories)
+
+    def _with_active(self, df: DataFrame) -> DataFrame:
+        # All columns are joined to the whole table, so that they share one broadcast.
+        lookup = self.categories.selectExpr("concat(slot, ':', value)", "feature_no")
+        found = [f"_active_{slot}" for slot in range(len(self.categorical))]
+        for slot, column in enumerate(self.categorical):
+            keyed = df.withColumn("_category", F.concat(F.lit(f"{slot}:"), F.col(column).cast("string")))
+            df = self._join(keyed, lookup.toDF("_category", found[slot]), "_category", "left").drop("_category")
+        active = F.array(*(F.coalesce(name, F.lit(-1)) for name in found)).cast("array<int>")
+        return df.withColumn("active", active).drop(*found)
 
 
 @dataclass(frozen=True)
@@ -117,22 +135,23 @@ class FeatureSpec:
 
     def fit(self, df: DataFrame) -> FeatureEncoder:
         fit_scalings = _filled_scalings if self.fill_gaps else _plain_scalings
-        scalings, vocabulary = concurrently(
-            df.sparkSession, lambda: fit_scalings(df, self.scaled), lambda: _vocabulary(df, self.one_hot)
+        scalings, (categories, indicators) = concurrently(
+            df.sparkSession, lambda: fit_scalings(df, self.scaled), lambda: self._categories(df)
         )
-        indicators = [Indicator(column, column, value) for column, value in self.flags.items()]
-        for column, values in vocabulary.items():
-            kept = values[1:] if self.drop_first else values
-            indicators += [Indicator(f"{column}_{value}", column, value) for value in kept]
         numbers = [scalings.get(column, Scaling(column)) for column in (*self.scaled, *self.copied)]
-        return FeatureEncoder(numbers, indicators)
-
-
-def _vocabulary(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    found = distinct_values(df, columns).take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"{', '.join(columns)} hold more than {MAX_CATEGORIES} categories.")
-    return {column: sorted(value for name, value in found if name == column) for column in columns}
+        return FeatureEncoder(numbers, [*self.flags, *self.one_hot], len(numbers) + indicators, categories)
+
+    def _categories(self, df: DataFrame) -> tuple[DataFrame, int]:
+        """The encoder's table of categories, and its length."""
+        values = Cells.of_columns(df, self.one_hot, "string").rows.dropna().distinct()
+        if self.drop_first:
+            values = values.join(values.groupBy("slot").agg(F.min("value").alias("value")), values.columns, "anti")
+        name = F.concat_ws("_", F.get(constant(self.one_hot, "array<string>"), "slot"), "value")
+        flags = [{"slot": n, "value": value, "feature": column} for n, (column, value) in enumerate(self.flags.items())]
+        listed = small_table(df.sparkSession, flags, "slot int, value string, feature string")
+        listed = listed.union(values.select(F.col("slot") + len(flags), "value", name))
+        numbered = number_rows(listed, ["slot", "value"], "feature_no", start=len(self.scaled) + len(self.copied))
+        return numbered.withColumn("feature_no", F.col("feature_no").cast("int")), numbered.count()
 
 
 def _plain_scalings(df: DataFrame, columns: Sequence[str]) -> dict[str, Scaling]:

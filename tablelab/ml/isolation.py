@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelab.functions.columns import constant
 from tablelab.ml.features import feature_matrix
 from tablelab.operators.ordering import top_k
 from tablelab.operators.sampling import random_uniform
@@ -35,10 +36,12 @@ class IsolationForest:
     """Complete binary trees, one per array row, with node ``i`` above nodes ``2i`` and ``2i + 1``.
 
     A branch that ended early gives its path length to all the leaves below it, so every row takes
-    the same number of steps through every tree.
+    the same number of steps through every tree. A point's first ``numbers`` features are split by
+    size. Any others are codes of categories, of which a split sets one apart.
     """
 
     sample_size: int
+    numbers: int
     split_features: np.ndarray
     split_values: np.ndarray
     path_lengths: np.ndarray
@@ -60,43 +63,63 @@ class IsolationForest:
         for features, values, lengths in zip(self.split_features, self.split_values, self.path_lengths):
             nodes = np.ones(len(points), np.int64)
             for _ in range(leaves.bit_length() - 1):
-                nodes += nodes + (cells.take(row_starts + features.take(nodes)) > values.take(nodes))
+                feature, value = features.take(nodes), values.take(nodes)
+                cell = cells.take(row_starts + feature)
+                nodes += nodes + np.where(feature < self.numbers, cell > value, cell == value)
             total += lengths.take(nodes - leaves)
         return total / len(self.path_lengths)
 
     def to_json(self) -> dict[str, Any]:
-        return {"sample_size": self.sample_size, **{name: getattr(self, name).tolist() for name in _ARRAYS}}
+        arrays = {name: getattr(self, name).tolist() for name in _ARRAYS}
+        return {"sample_size": self.sample_size, "numbers": self.numbers, **arrays}
 
     @classmethod
     def from_json(cls, document: Mapping[str, Any]) -> Self:
-        return cls(document["sample_size"], **{name: np.array(document[name]) for name in _ARRAYS})
+        return cls(document["sample_size"], document["numbers"], **{name: np.array(document[name]) for name in _ARRAYS})
+
+
+def draw_tree_samples(df: DataFrame, key: str, rows: int, size: int, trees: int, seed: int) -> DataFrame:
+    """For each ``tree``, its own ``size`` different rows out of the ``rows`` of ``df``, each with a ``rank``."""
+    pool_size = min(trees * size, rows)
+    # The lowest draws form one pool. Ample spare rows pass the filter, which keeps the rest out of the sort.
+    draws = df.withColumn("draw", random_uniform(seed, key))
+    pool = top_k(draws.where(F.col("draw") < (2 * pool_size + _SPARE_ROWS) / rows), ["draw", key], pool_size)
+    random = np.random.default_rng(seed)
+    ranks = [(random.choice(pool_size, size, replace=False) + 1).tolist() for _ in range(trees)]
+    per_tree = df.sparkSession.range(1, numPartitions=1).select(F.posexplode(constant(ranks, "array<array<int>>")))
+    return pool.join(F.broadcast(per_tree.selectExpr("bigint(pos) AS tree", "explode(col) AS rank")), "rank")
 
 
 def fit_isolation_forest(
-    df: DataFrame, key: str, features: str, seed: int, trees: int = 100, max_samples: int = 256
+    df: DataFrame, key: str, features: str, numbers: int, seed: int, trees: int = 100, max_samples: int = 256
 ) -> IsolationForest:
     """Grow ``trees`` trees, each on its own random sample of ``df``, whose ``key`` must be unique."""
     rows = df.count()
     if rows == 0:
         raise ValueError("An isolation forest needs at least one row.")
     size = min(max_samples, rows)
-    pool_size = min(trees * size, rows)
-    # The lowest draws form one pool. Ample spare rows pass the filter, which keeps the rest out of the sort.
-    draws = df.select(key, features, random_uniform(seed, key).alias("draw"))
-    pool = top_k(draws.where(F.col("draw") < (2 * pool_size + _SPARE_ROWS) / rows), ["draw", key], pool_size)
-    # The pool is dealt out to the trees in order, again and again if the table is small.
-    deals = F.expr(f"explode(sequence(rank - 1, {trees * size - 1}, {pool_size})) AS deal")
-    samples = pool.select(features, deals).withColumn("tree", F.expr(f"deal DIV {size}"))
 
     def grow(tree: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
         number = tree[0].as_py()
-        points = feature_matrix(sample.sort_by("deal")[features].combine_chunks())
-        nodes = grow_tree(points, np.random.default_rng([seed, number]))
+        points = feature_matrix(sample.sort_by("rank")[features].combine_chunks())
+        nodes = grow_coded_tree(points, numbers, np.random.default_rng([seed, number]))
         return pa.Table.from_pylist([{"tree": number, **nodes}])
 
+    samples = draw_tree_samples(df.select(key, features), key, rows, size, trees, seed)
     tasks = min(trees, df.sparkSession.sparkContext.defaultParallelism)
-    grown = samples.repartition(tasks, "tree").groupBy("tree").applyInArrow(grow, _TREE)
-    return IsolationForest.from_json({"sample_size": size, **grown.toArrow().sort_by("tree").to_pydict()})
+    grown = samples.repartition(tasks, "tree").groupBy("tree").applyInArrow(grow, _TREE).toArrow().sort_by("tree")
+    return IsolationForest.from_json({"sample_size": size, "numbers": numbers, **grown.to_pydict()})
+
+
+def grow_coded_tree(points: np.ndarray, numbers: int, random: np.random.Generator) -> dict[str, np.ndarray]:
+    """``grow_tree`` on the numbers and an indicator for each code, from 0 up, that the sample holds."""
+    indicators = [(place, code) for place in range(numbers, points.shape[1]) for code in np.unique(points[:, place])]
+    places, codes = np.array([entry for entry in indicators if entry[1] >= 0], np.int64).reshape(-1, 2).T
+    tree = grow_tree(np.hstack([points[:, :numbers], points[:, places] == codes]), random)
+    coded = tree["split_features"] >= numbers
+    chosen = tree["split_features"][coded] - numbers
+    tree["split_features"][coded], tree["split_values"][coded] = places[chosen], codes[chosen]
+    return tree
 
 
 def grow_tree(points: np.ndarray, random: np.random.Generator) -> dict[str, np.ndarray]:

@@ -1,10 +1,13 @@
 """Binary logistic regression with an L2 penalty on every weight, the intercept's included.
 
 MLlib leaves the intercept unpenalized, and its solver reads the data a hundred times to converge
-tightly. With few features Newton's method needs about six passes, each one a Spark aggregate.
+tightly. With few features Newton's method needs about six passes, each one a Spark aggregate. A full
+Hessian grows with the square of the features, so beyond the first few hundred only its diagonal is
+summed, and L-BFGS makes up for the rest from its last steps. The optimum is the same either way.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -14,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelab.functions.columns import constant
 from tablelab.ml.features import FeatureEncoder, feature_matrix
 from tablelab.sources.outputs import MODEL, OutputFolder
 
 # Newton's error shrinks quadratically, so after a step this small about its square is left.
 _LAST_STEP = 1e-4
-_MAX_PASSES = 100
+_MAX_PASSES = 500
+_EXACT_WEIGHTS = 256
+_REMEMBERED_STEPS = 30
 
 
 @dataclass(frozen=True)
@@ -32,24 +38,26 @@ class LogisticModel:
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1, the ``predicted`` class and that class's ``confidence``."""
-        terms = [f"features[{place}] * {weight!r}D" for place, weight in enumerate(self.weights)]
+        terms = [f"numbers[{place}] * {self.weights[place]!r}D" for place in range(len(self.encoder.scalings))]
+        terms += [f"nvl(get(_weights, active[{slot}]), 0)" for slot in range(len(self.encoder.categorical))]
         margin = _sum_in_halves([*terms, f"{self.intercept!r}D"])
         return (
             self.encoder.transform(df)
+            .withColumn("_weights", constant(self.weights, "array<double>"))
             .withColumn("probability", F.expr(f"1 / (1 + exp(-({margin})))"))
             .withColumn("predicted", F.expr("int(probability > 0.5)"))
             .withColumn("confidence", F.expr("greatest(probability, 1 - probability)"))
-            .drop("features")
+            .drop("numbers", "active", "_weights")
         )
 
     def save(self, folder: OutputFolder) -> None:
-        parts = {"encoder": self.encoder.to_json(), "weights": self.weights, "intercept": self.intercept}
+        parts = {"encoder": self.encoder.save(folder), "weights": self.weights, "intercept": self.intercept}
         folder.write_json(MODEL, parts)
 
     @classmethod
     def load(cls, folder: OutputFolder) -> Self:
         parts = folder.read_json(MODEL)
-        return cls(FeatureEncoder.from_json(parts["encoder"]), parts["weights"], parts["intercept"])
+        return cls(FeatureEncoder.load(folder, parts["encoder"]), parts["weights"], parts["intercept"])
 
 
 def _sum_in_halves(terms: Sequence[str]) -> str:
@@ -60,39 +68,84 @@ def _sum_in_halves(terms: Sequence[str]) -> str:
 
 def fit_logistic(df: DataFrame, encoder: FeatureEncoder, label: str, penalty: float = 1.0) -> LogisticModel:
     """Minimize the summed log loss of the 0/1 ``label`` plus ``penalty`` times half the squared weights."""
-    rows = encoder.transform(df).select("features", F.col(label).cast("double").alias("label"))
-    width = len(encoder.names) + 1
-    weights, step, lowest = np.zeros(width), np.zeros(width), np.inf
+    rows = encoder.transform(df).select("numbers", "active", F.col(label).cast("double").alias("label")).persist()
+    exact = min(encoder.width + 1, max(_EXACT_WEIGHTS, len(encoder.scalings) + 1))
+    try:
+        weights = _minimize(partial(_evaluate, rows, exact, penalty), encoder.width + 1, newton=exact > encoder.width)
+    finally:
+        rows.unpersist()
+    intercept, *fitted = weights.tolist()
+    return LogisticModel(encoder, fitted, intercept)
+
+
+@dataclass(frozen=True)
+class _Point:
+    """The objective at some ``weights``, the intercept first, with its Hessian as a ``block`` and a ``diagonal``."""
+
+    weights: np.ndarray
+    objective: float
+    gradient: np.ndarray
+    block: np.ndarray
+    diagonal: np.ndarray
+
+    def descent(self, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The next step, given earlier steps and the changes that they made to the gradient."""
+        rest, shares = self.gradient.copy(), []
+        for step, change in reversed(history):
+            shares.append(step @ rest / (step @ change))
+            rest -= shares[-1] * change
+        head, tail = np.split(rest, [len(self.block)])
+        ascent = np.concatenate([np.linalg.solve(self.block, head), tail / self.diagonal])
+        for (step, change), share in zip(history, reversed(shares)):
+            ascent += step * (share - change @ ascent / (step @ change))
+        return -ascent
+
+
+def _minimize(evaluate: Callable[[np.ndarray], _Point], size: int, *, newton: bool) -> np.ndarray:
+    """Descend from zero, halving any step that goes uphill."""
+    history, last_step = (deque(maxlen=0), _LAST_STEP) if newton else (deque(maxlen=_REMEMBERED_STEPS), _LAST_STEP**2)
+    point = evaluate(np.zeros(size))
+    step = point.descent(history)
     for _ in range(_MAX_PASSES):
-        loss, gradient, hessian = _loss_and_derivatives(rows, weights + step)
-        objective = loss + penalty * np.sum((weights + step) ** 2) / 2
-        if objective > lowest:
-            step /= 2
+        if np.abs(step).max() < last_step:
+            return point.weights + step
+        trial = evaluate(point.weights + step)
+        # The last steps change the objective by less than the rounding of its sum.
+        if trial.objective > point.objective * (1 + 1e-13):
+            step = step / 2
         else:
-            weights, lowest = weights + step, objective
-            step = -np.linalg.solve(hessian + penalty * np.eye(width), gradient + penalty * weights)
-        if np.abs(step).max() < _LAST_STEP:
-            *fitted, intercept = (weights + step).tolist()
-            return LogisticModel(encoder, fitted, intercept)
+            history.append((step, trial.gradient - point.gradient))
+            point, step = trial, trial.descent(history)
     raise RuntimeError(f"The logistic model did not converge in {_MAX_PASSES} passes.")
 
 
-def _loss_and_derivatives(rows: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _evaluate(rows: DataFrame, exact: int, penalty: float, weights: np.ndarray) -> _Point:
     """Each task sums its own rows, and a shuffle adds the tasks' sums cell by cell."""
-    partial_sums = rows.mapInArrow(partial(_sum_rows, weights=weights), "cell bigint, part double")
-    totals = partial_sums.groupBy("cell").agg(F.sum("part").alias("total")).toArrow().sort_by("cell")
-    width = len(weights)
-    loss, gradient, hessian = np.split(totals["total"].to_numpy(), [1, 1 + width])
-    return loss.item(), gradient, hessian.reshape(width, width)
-
-
-def _sum_rows(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros(1 + len(weights) + len(weights) ** 2)
-    for batch in batches:
-        x = np.column_stack([feature_matrix(batch["features"]), np.ones(len(batch))])
-        labels, margins = batch["label"].to_numpy(), x @ weights
-        softplus = np.logaddexp(0, margins)
-        chances = np.exp(margins - softplus)
-        hessian = (x.T * (chances * (1 - chances))) @ x
-        sums += np.hstack([np.sum(softplus - labels * margins), (chances - labels) @ x, hessian.ravel()])
-    yield pa.record_batch({"cell": np.arange(len(sums)), "part": sums})
+    partial_sums = rows.mapInArrow(partial(_sum_rows, weights=weights, exact=exact), "cell bigint, part double")
+    totals = partial_sums.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
+    *starts, cells = np.cumsum([1, len(weights), len(weights) - exact, exact**2])
+    sums = np.bincount(totals["cell"].to_numpy(), totals["total"].to_numpy(), cells)
+    (loss,), gradient, diagonal, block = np.split(sums, starts)
+    objective, block = loss + penalty * weights @ weights / 2, block.reshape(exact, exact) + penalty * np.eye(exact)
+    return _Point(weights, objective, gradient + penalty * weights, block, diagonal + penalty)
+
+
+def _sum_rows(batches: Iterator[pa.RecordBatch], weights: np.ndarray, exact: int) -> Iterator[pa.RecordBatch]:
+    sums = sum((_sum_batch(batch, *np.split(weights, [exact])) for batch in batches), np.zeros(1))
+    yield pa.record_batch({"cell": np.flatnonzero(sums), "part": sums[sums != 0]})
+
+
+def _sum_batch(batch: pa.RecordBatch, head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """The loss, the gradient, the diagonal and the block. Only the ``head``'s features are held densely."""
+    numbers, active = feature_matrix(batch["numbers"]), feature_matrix(batch["active"])
+    labels = batch["label"].to_numpy()
+    rows, places = np.nonzero(active >= 0)[0], active[active >= 0] + 1
+    x, early = np.zeros((len(batch), len(head))), places < len(head)
+    x[:, 0], x[:, 1 : 1 + numbers.shape[1]], x[rows[early], places[early]] = 1, numbers, 1
+    rows, places = rows[~early], places[~early] - len(head)
+    margins = x @ head + np.bincount(rows, tail[places], len(batch))
+    softplus = np.logaddexp(0, margins)
+    chances = np.exp(margins - softplus)
+    errors, curvature = chances - labels, chances * (1 - chances)
+    sparse = (np.bincount(places, per_row[rows], len(tail)) for per_row in (errors, curvature))
+    return np.hstack([np.sum(softplus - labels * margins), errors @ x, *sparse, ((x.T * curvature) @ x).ravel()])

@@ -1,27 +1,25 @@
 """Exact-size samples, splits and shuffles that depend on the rows and the seed alone.
 
 A row's random number is a hash of its unique key, so neither file layout nor a retried task can
-change the outcome. Taking the ``k`` lowest numbers needs no sort: a few counting passes over the
+change the outcome. Taking the ``k`` lowest numbers needs no full sort: two counting passes over the
 key column find the cut-off, and the sample is then a plain filter.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelab.functions.columns import ColumnOrName, map_values
-from tablelab.operators.ordering import rows_before, top_k_per_group
+from tablelab.functions.columns import ColumnOrName, quoted
+from tablelab.operators.ordering import rows_before, running_totals, top_k_per_group
+from tablelab.operators.relational import dimension_joiner
 from tablelab.session import max_rows_per_task, shuffle_partitions
+from tablelab.workspace import checkpoint
 
-MAX_CLASSES = 100
-
-_DIGIT_BITS = 12
+_BUCKET_BITS = 12
 
 # Up to this size every task can send on its own best rows, which saves the counting passes.
 _FEW_ROWS = 100
@@ -37,53 +35,45 @@ def random_uniform(seed: int, *keys: ColumnOrName) -> Column:
     return F.shiftrightunsigned(random_draw(seed, *keys), 11) / float(2**53)
 
 
-def _count_prefixes(df: DataFrame, stratum: Column, draw: Column, shift: int) -> dict[Any, dict[int, int]]:
-    most = MAX_CLASSES << _DIGIT_BITS
-    rows = df.groupBy(stratum.alias("stratum"), F.shiftright(draw, shift)).count().take(most + 1)
-    counts = defaultdict(dict)
-    for name, prefix, size in rows:
-        counts[name][prefix] = size
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"Cannot stratify by more than {MAX_CLASSES} classes.")
-    return counts
-
+def _cutoffs(df: DataFrame, stratum: Column, draw: Column, places: Callable[[int], int]) -> DataFrame:
+    """Per ``stratum``: its ``size``, its ``quota`` of the places, and the ``cutoff``, the last draw within that.
 
-def _lowest_draws(
-    df: DataFrame, stratum: Column, draw: Column, quotas: Callable[[dict[Any, int]], dict[Any, int]]
-) -> tuple[Column, dict[Any, int]]:
-    """A condition that holds for each stratum's quota of lowest draws, and the strata's sizes.
-
-    Each pass counts rows by the next digit of the draw, inside the one prefix that the cut runs through.
+    ``places`` gives the number of rows to take from that of all rows. Rows are counted by the leading
+    bits of their draw, and only the bucket that a cut runs through is ranked.
+    """
+    bucket = F.shiftright(draw, 64 - _BUCKET_BITS)
+    draws, own = df.select(stratum, bucket, draw).toDF("stratum", "bucket", "draw"), Window.partitionBy("stratum")
+    sums = {"size": F.sum("count").over(own), "before": F.sum("count").over(own.orderBy("bucket")) - F.col("count")}
+    buckets = checkpoint(draws.groupBy("stratum", "bucket").count().withColumns(sums))
+    extent = buckets.selectExpr("nvl(sum(count), 0)", "count_if(before = 0)", "nvl(max(count), 0)")
+    total, strata, fullest = extent.first()
+    quotas = apportion(buckets.where("before = 0").select("stratum", "size"), places(total), total, strata)
+    with_quotas = buckets.join(quotas, ["stratum", "size"]).withColumn("place", F.expr("greatest(quota, 1) - before"))
+    boundaries = with_quotas.where("place BETWEEN 1 AND count").drop("count", "before")
+    inside = dimension_joiner(boundaries, strata)(draws, boundaries, ["stratum", "bucket"])
+    counts = inside.groupBy(inside.columns).agg(F.count("*").alias("n"))
+    ranked = running_totals(counts, ["stratum"], ["draw"], ["n"], min(strata * fullest, total))
+    cuts = checkpoint(ranked.where("place > n_running - n AND place <= n_running"))
+    if not cuts.where("quota > 0 AND place < n_running").isEmpty():
+        raise ValueError("The sampling key must be unique.")
+    return cuts.selectExpr("stratum", "size", "quota", "if(quota > 0, draw, NULL) AS cutoff")
+
+
+def apportion(sizes: DataFrame, places: int, total: int, strata: int) -> DataFrame:
+    """Add each ``stratum``'s ``quota`` of the places, by largest remainder and then lower stratum first.
+
+    ``sizes`` has ``strata`` rows, whose ``size`` adds up to ``total``.
     """
-    shift = 64 - _DIGIT_BITS
-    counts = _count_prefixes(df, stratum, draw, shift)
-    sizes = {name: sum(by_prefix.values()) for name, by_prefix in counts.items()}
-    wanted, highest_taken = quotas(sizes), {}
-    while True:
-        straddling = {}
-        for name, by_prefix in counts.items():
-            for prefix, size in sorted(by_prefix.items()):
-                if size > wanted[name]:
-                    if wanted[name]:
-                        straddling[name] = prefix
-                    break
-                wanted[name] -= size
-                highest_taken[name] = ((prefix + 1) << shift) - 1
-        if not straddling:
-            return F.coalesce(draw <= map_values(stratum, highest_taken), F.lit(False)), sizes
-        if shift == 0:
-            raise ValueError("The sampling key must be unique.")
-        inside = df.where(F.shiftright(draw, shift) == map_values(stratum, straddling))
-        shift = max(shift - _DIGIT_BITS, 0)
-        counts = _count_prefixes(inside, stratum, draw, shift)
+    claim, divisor = f"CAST(size AS decimal(19)) * {places}", max(total, 1)
+    shares = sizes.selectExpr("*", f"{claim} DIV {divisor} AS whole", f"{claim} % {divisor} AS rest", "1 AS one")
+    order = [F.desc("rest"), "stratum"]
+    ranked = running_totals(shares.withColumn("all", F.lit(0)), ["all"], order, ["whole", "one"], strata)
+    return ranked.selectExpr("stratum", "size", f"whole + int(one_running <= {places} - whole_total) AS quota")
 
 
 def _sample(df: DataFrame, key: str, seed: int, size_of: Callable[[int], int]) -> DataFrame:
-    def quotas(sizes: dict[Any, int]) -> dict[Any, int]:
-        return {name: size_of(rows) for name, rows in sizes.items()}
-
-    chosen, _ = _lowest_draws(df, F.lit("all"), random_draw(seed, key), quotas)
-    return df.where(chosen)
+    cut = _cutoffs(df, F.lit(0), random_draw(seed, key), size_of).first()
+    return df.where(random_draw(seed, key) <= F.lit(cut and cut.cutoff))
 
 
 def sample_rows(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
@@ -136,55 +126,36 @@ def sample_with_replacement(df: DataFrame, key: str, seed: int, n: int | None =
 
 @dataclass(frozen=True)
 class StratifiedSplit:
-    """Labelled ``rows`` with a ``split`` column, and the number of rows per class on each side."""
+    """Labelled ``rows`` with their ``split`` and ``class_weight``, and a table of the ``classes``.
+
+    The weight gives every class the same total in training, and is null for a class without train
+    rows. ``classes`` has ``label``, ``n_train`` and ``n_test``.
+    """
 
     rows: DataFrame
     label: str
-    train_sizes: dict[Any, int]
-    test_sizes: dict[Any, int]
+    classes: DataFrame
+    train_size: int
+    test_size: int
 
     @property
     def train(self) -> DataFrame:
         return self.rows.where("split = 'train'")
 
-    @property
-    def train_size(self) -> int:
-        return sum(self.train_sizes.values())
-
-    def class_weight(self) -> Column:
-        """The weight that gives every class the same total in training; null for a class without rows."""
-        return map_values(self.label, balanced_class_weights(self.train_sizes)).cast("double")
-
-
-def balanced_class_weights(sizes: Mapping[Any, int]) -> dict[Any, float]:
-    """Per class that has rows: all rows over (the number of such classes times its rows)."""
-    present = {name: size for name, size in sizes.items() if size}
-    return {name: sum(present.values()) / (len(present) * size) for name, size in present.items()}
-
-
-def apportion(sizes: Mapping[Any, int], fraction: float) -> dict[Any, int]:
-    """Share ``ceil(fraction * rows)`` places among classes by largest remainder, lower class first."""
-    total = sum(sizes.values())
-    places = math.ceil(_exact(fraction) * total)
-    quotas = {name: places * size // total for name, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda name: (-(places * sizes[name] % total), name))
-    for name in by_remainder[: places - sum(quotas.values())]:
-        quotas[name] += 1
-    return quotas
-
 
 def stratified_split(
     df: DataFrame, key: str, label: str, seed: int, test_fraction: float = 0.25
 ) -> StratifiedSplit:
-    """Mark the labelled rows 'train' or 'test' so that both sides keep the class shares."""
-    labelled = df.where(F.isnotnull(label))
-    held_out, sizes = _lowest_draws(
-        labelled, F.col(label), random_draw(seed, key), lambda sizes: apportion(sizes, test_fraction)
-    )
-    test_sizes = apportion(sizes, test_fraction)
-    return StratifiedSplit(
-        rows=labelled.withColumn("split", F.when(held_out, "test").otherwise("train")),
-        label=label,
-        train_sizes={name: size - test_sizes[name] for name, size in sizes.items()},
-        test_sizes=test_sizes,
-    )
+    """Mark the labelled rows 'train' or 'test' so that both sides keep the shares of any number of classes."""
+    labelled, draw = df.where(F.isnotnull(label)), random_draw(seed, key)
+    cuts = _cutoffs(labelled, F.col(label), draw, lambda total: math.ceil(_exact(test_fraction) * total))
+    cuts = cuts.selectExpr("stratum AS label", "size - quota AS n_train", "quota AS n_test", "cutoff")
+    n_train, n_test, trained, classes = cuts.selectExpr(
+        "nvl(sum(n_train), 0)", "nvl(sum(n_test), 0)", "count_if(n_train > 0)", "count(*)"
+    ).first()
+    weight = F.expr(f"try_divide({n_train}D, {trained} * n_train)")
+    per_class = cuts.select("label", "cutoff", weight).toDF(label, "_cutoff", "_weight")
+    marked = dimension_joiner(per_class, classes)(labelled, per_class, label)
+    added = {"split": F.when(draw <= F.col("_cutoff"), "test").otherwise("train"), "class_weight": F.col("_weight")}
+    rows = marked.withColumns(added).select(*map(quoted, dict.fromkeys([*df.columns, *added])))
+    return StratifiedSplit(rows, label, cuts.drop("cutoff"), n_train, n_test)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelab.functions.columns import constant
 from tablelab.ml.features import FeatureSpec
 from tablelab.ml.logistic import LogisticModel, fit_logistic
 from tablelab.operators.relational import small_table
@@ -22,13 +23,13 @@ SUBSCRIBER_FEATURES = FeatureSpec(
 )
 
 
-def _labelled(spark: SparkSession, data_dir: str, *, verify: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, "subscribers", verify=verify).where("churn IS NOT NULL")
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "subscribers").where("churn IS NOT NULL")
 
 
 def _train(spark: SparkSession, data_dir: str) -> tuple[LogisticModel, StratifiedSplit]:
     """Medians, scaling and categories come from all labelled rows, the weights from the train rows."""
-    labelled = _labelled(spark, data_dir, verify=True)
+    labelled = _labelled(spark, data_dir)
     encoder, split = concurrently(
         spark,
         lambda: SUBSCRIBER_FEATURES.fit(labelled),
@@ -78,9 +79,9 @@ def churn_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame
     """The weights of the logistic churn model when it is fitted on all labelled subscribers."""
     labelled = _labelled(spark, data_dir)
     model = fit_logistic(labelled, SUBSCRIBER_FEATURES.fit(labelled), "churn")
-    weights = [*zip(model.encoder.names, model.weights), ("intercept", model.intercept)]
-    rows = [{"feature": name, "coefficient": weight} for name, weight in weights]
-    return small_table(spark, rows, "feature string, coefficient double")
+    weights = model.encoder.names().select("feature", F.get(constant(model.weights, "array<double>"), "feature_no"))
+    intercept = [{"feature": "intercept", "coefficient": model.intercept}]
+    return small_table(spark, intercept, "feature string, coefficient double").union(weights)
 
 
 def subscriber_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +93,8 @@ def subscriber_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_at_risk_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign list: new subscribers on dear monthly plans who lack security or support."""
     return (
-        read_table(spark, data_dir, "subscribers")
-        .where("contract = 'Month-to-month' AND monthly_charges > 80 AND tenure < 24")
+        read_table(spark, data_dir, "subscribers", where="tenure < 24")
+        .where("contract = 'Month-to-month' AND monthly_charges > 80")
         .where("online_security = 'No' OR tech_support = 'No'")
         .selectExpr("subscriber_id", "monthly_charges", "tenure AS tenure_months", "churn")
     )

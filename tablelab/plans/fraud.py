@@ -17,12 +17,14 @@ from tablelab.workspace import checkpoint, concurrently, stage
 
 SIGNALS = ("v1", "v2", "v3")
 PAYMENT_FEATURES = FeatureSpec(scaled=("time_s", "amount", *SIGNALS), one_hot=("location_type",))
+FEATURE_COLUMNS = (*PAYMENT_FEATURES.scaled, *PAYMENT_FEATURES.one_hot)
 
 
-def labelled_payments(spark: SparkSession, data_dir: str, *, verify: bool = False) -> DataFrame:
-    """The payments whose class is known, each once."""
-    payments = read_table(spark, data_dir, "card_payments", verify=verify)
-    return payments.where("is_fraud IS NOT NULL").dropDuplicates(["payment_id"])
+def labelled_payments(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The id, class and ``columns`` of the payments whose class is known, each once."""
+    payments = read_table(spark, data_dir, "card_payments").where("is_fraud IS NOT NULL")
+    # Rows with one id are equal. Dropping them by id alone would make Spark sort to carry a text column.
+    return payments.select("payment_id", "is_fraud", *columns).distinct()
 
 
 def _fraud_share(labelled: DataFrame) -> float:
@@ -44,7 +46,7 @@ def stored_detector(
     """Load the detector that the job stored in ``model_dir``; see ``model_folder`` for when there is none."""
 
     def train() -> AnomalyDetector:
-        return _train(stage(labelled_payments(output.spark, data_dir, verify=True)))[0]
+        return _train(stage(labelled_payments(output.spark, data_dir, *FEATURE_COLUMNS)))[0]
 
     return AnomalyDetector.load(model_folder(output, model_dir, train, keep_earlier=keep_earlier))
 
@@ -55,16 +57,22 @@ def check_payments(payments: DataFrame, detector: AnomalyDetector) -> DataFrame:
 
 
 def fraud_detection_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and store an isolation forest, flag as many payments as there are frauds, and compare."""
-    labelled = stage(labelled_payments(spark, data_dir, verify=True))
-    detector, scored = _train(labelled)
-    outcomes = checkpoint(evaluation.count_outcomes(scored, "is_fraud", "flagged"))
+    """Train and store an isolation forest, flag as many payments as there are frauds, and compare.
+
+    Without a complete labelled payment there is no forest, and nothing is flagged.
+    """
+    labelled = stage(labelled_payments(spark, data_dir, "merchant_id", *FEATURE_COLUMNS))
     complete = all_present(*SIGNALS)
+    if labelled.where(complete).isEmpty():
+        detector, scored = None, flag_below(labelled.select("payment_id", "is_fraud").limit(0), F.lit(0.0), None)
+    else:
+        detector, scored = _train(labelled)
+    outcomes = checkpoint(evaluation.count_outcomes(scored, "is_fraud", "flagged"))
     summary = labelled.select(
         F.count_if(complete).alias("n_scored"),
         F.count_if(~complete).alias("n_set_aside"),
         F.avg(F.when(complete, F.col("is_fraud"))).alias("fraud_share"),
-        F.lit(detector.threshold).alias("threshold"),
+        F.lit(detector and detector.threshold).cast("double").alias("threshold"),
     )
     output = OutputFolder(spark, output_dir)
     tables, _ = concurrently(
@@ -77,7 +85,7 @@ def fraud_detection_job(spark: SparkSession, data_dir: str, output_dir: str | No
             confusion_matrix=lambda: evaluation.confusion_matrix(outcomes),
             classification_report=lambda: class_report(outcomes, FRAUD_CLASSES),
         ),
-        lambda: detector.save(output),
+        lambda: detector and detector.save(output),
     )
     return tables["flags"]
 
@@ -89,18 +97,18 @@ def fraud_scoring(
     output = OutputFolder(spark, output_dir)
     detector = stored_detector(data_dir, output, model_dir)
     unchecked = read_table(spark, data_dir, "card_payments").where("is_fraud IS NULL")
-    return output.write("scores", check_payments(unchecked.dropDuplicates(["payment_id"]), detector))
+    return output.write("scores", check_payments(unchecked.select("payment_id", *FEATURE_COLUMNS).distinct(), detector))
 
 
 def payment_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The isolation forest's input, one row per complete labelled payment and feature."""
-    complete = stage(labelled_payments(spark, data_dir).dropna(subset=SIGNALS))
+    complete = stage(labelled_payments(spark, data_dir, *FEATURE_COLUMNS).dropna(subset=SIGNALS))
     return PAYMENT_FEATURES.fit(complete).long_form(complete, ["payment_id"]).drop("feature_no")
 
 
 def contamination_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """A baseline for the forest: flag the largest amounts, cutting at the known share of fraud."""
-    labelled = labelled_payments(spark, data_dir)
+    labelled = labelled_payments(spark, data_dir, "amount")
     scored = checkpoint(labelled.selectExpr("payment_id", "is_fraud", "-amount AS raw"))
     return flag_below(scored, F.col("raw"), quantile(scored, "raw", _fraud_share(scored))).drop("raw")
 

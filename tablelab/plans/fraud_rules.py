@@ -10,7 +10,8 @@ AMOUNT_LIMIT = 150
 
 
 def _rule_outcomes(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
-    judged = labelled_payments(spark, data_dir).selectExpr("*", f"int(amount > {AMOUNT_LIMIT}) AS predicted")
+    payments = labelled_payments(spark, data_dir, "amount", *keys)
+    judged = payments.selectExpr("*", f"int(amount > {AMOUNT_LIMIT}) AS predicted")
     return evaluation.count_outcomes(judged, "is_fraud", "predicted", keys)
 
 
@@ -33,11 +34,12 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against false positive rates for every possible amount limit."""
-    curve = evaluation.roc_curve(labelled_payments(spark, data_dir), "is_fraud", ["amount"])
+    curve = evaluation.roc_curve(labelled_payments(spark, data_dir, "amount"), "is_fraud", ["amount"])
     return curve.drop("column_name")
 
 
 def roc_auc_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC AUC of each numeric payment column as a fraud score."""
-    areas = evaluation.roc_auc(labelled_payments(spark, data_dir), "is_fraud", PAYMENT_FEATURES.scaled)
+    scores = PAYMENT_FEATURES.scaled
+    areas = evaluation.roc_auc(labelled_payments(spark, data_dir, *scores), "is_fraud", scores)
     return areas.toDF("score_name", "n_fraud", "n_legitimate", "auc")

@@ -7,8 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tablelab.ml.features import CATEGORIES
 from tablelab.plans import customer_churn, customer_churn_sql, employee_churn, fraud
 from tablelab.sources.outputs import MODEL, OutputFolder
+from tablelab.sources.tables import SchemaMismatch, read_table
 from tablelab.streaming.scoring import customer_churn_scoring_stream, fraud_scoring_stream
 from tests.support import add_file, assert_same_rows, duck, logistic_optimum, pairwise_auc, read_rows
 
@@ -83,7 +85,8 @@ def test_open_subscribers_are_scored_with_the_stored_figures(spark, customers):
     rows = table[table.churn.isna()].fillna({"tenure": scalings["tenure"]["fill"]})
     rows["total_charges"] = rows.monthly_charges * rows.tenure
     features = [(rows[name] - entry["mean"]) / entry["deviation"] for name, entry in scalings.items()]
-    features += [rows[entry["column"]] == entry["value"] for entry in model["encoder"]["indicators"]]
+    categories = customers.output.read(CATEGORIES).orderBy("feature_no").collect()
+    features += [rows[model["encoder"]["categorical"][entry.slot]] == entry.value for entry in categories]
     chances = 1 / (1 + np.exp(-(model["weights"] @ np.array(features, float) + model["intercept"])))
     wanted = [(key, p, int(p > 0.5), max(p, 1 - p)) for key, p in zip(rows.subscriber_id, chances)]
     stored = {"model_dir": customers.output.location}
@@ -154,7 +157,41 @@ def test_fraud_is_found_among_payments_that_the_forest_never_saw(spark, medium_d
     assert pairwise_auc(scores.payment_id.map(truth), -scores.anomaly_score) >= 0.85
 
 
-@pytest.mark.parametrize("job", [employee_churn.employee_churn_job, fraud.fraud_detection_job])
-def test_a_forest_cannot_be_grown_from_nothing(spark, empty_data, job):
-    with pytest.raises(ValueError, match="at least one"):
-        job(spark, empty_data)
+@pytest.mark.parametrize(
+    ("job", "types"),
+    [
+        (employee_churn.employee_churn_job, ["bigint", "bigint", "string", "double", "int"]),
+        (fraud.fraud_detection_job, ["bigint", "bigint", "double", "int"]),
+    ],
+)
+def test_without_rows_a_forest_job_gives_an_empty_table_and_no_model(spark, empty_data, job, types):
+    output = OutputFolder(spark)
+    result = job(spark, empty_data, output.location)
+    assert result.isEmpty() and [kind for _, kind in result.dtypes] == types and not output.completed(MODEL)
+
+
+def test_a_single_labelled_employee_is_tested_without_a_forest(spark, odd_data, tmp_path):
+    row = read_rows(odd_data, "employees")[0] | {"churn": 1}
+    result = employee_churn.employee_churn_job(spark, add_file(tmp_path, "employees", [row]))
+    assert_same_rows(result, [(row["employee_id"], 1, "test", None, None)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column", "scorers"),
+    [
+        (
+            customer_churn.customer_churn_scoring,
+            "subscribers",
+            "tenure",
+            [customer_churn.customer_churn_scoring, customer_churn_scoring_stream],
+        ),
+        (employee_churn.employee_churn_scoring, "employees", "salary", [employee_churn.employee_churn_scoring]),
+        (fraud.fraud_scoring, "card_payments", "v1", [fraud.fraud_scoring, fraud_scoring_stream]),
+    ],
+)
+def test_a_stored_model_refuses_a_table_that_lacks_a_column(spark, odd_data, tmp_path, job, table, column, scorers):
+    job(spark, odd_data, str(tmp_path / "model"))
+    read_table(spark, odd_data, table).drop(column).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for scorer in scorers:
+        with pytest.raises(SchemaMismatch, match=column):
+            scorer(spark, str(tmp_path), model_dir=str(tmp_path / "model"))

@@ -10,8 +10,9 @@ from tablelab.operators import sampling
 from tablelab.plans import samples
 from tablelab.plans.employee_churn import stratified_split_with_weights
 from tablelab.plans.sales_overview import sales_profit_scatter_points
+from tablelab.session import MAX_ROWS_PER_TASK
 from tablelab.sources.tables import read_table
-from tests.support import add_file, assert_same_rows, read_rows, rows_of
+from tests.support import AS_IF_HUGE, add_file, assert_same_rows, read_rows, rows_of, settings
 
 RANDOM_QUERIES = {
     samples.sample_reviews: "reviews",
@@ -58,31 +59,40 @@ def test_another_seed_gives_another_sample(spark):
     assert len(first & second) < 50
 
 
-def test_unusable_keys_and_labels_are_refused(spark):
+def test_a_repeated_key_is_refused(spark):
     with pytest.raises(ValueError, match="unique"):
         sampling.sample_fraction(spark.range(10).selectExpr("1L AS id"), "id", 0.5, seed=1)
-    with pytest.raises(ValueError, match="classes"):
-        sampling.stratified_split(spark.range(500), "id", "id", seed=1)
+
+
+@pytest.mark.parametrize("limits", [{}, AS_IF_HUGE | {MAX_ROWS_PER_TASK: 200}], ids=["broadcast", "shuffled"])
+def test_hundreds_of_classes_each_give_the_head_of_their_random_order(spark, in_draw_order, limits):
+    # 600 classes of 50 rows each claim 12.5 places, so the lower half of them gets 13.
+    wanted = [[key for key in in_draw_order if key % 600 == label][: 12 + (label < 300)] for label in range(600)]
+    with settings(spark, limits):
+        split = sampling.stratified_split(spark.range(30_000).withColumn("label", F.expr("id % 600")), "id", "label", 3)
+        assert sorted(ids(split.rows.where("split = 'test'"))) == sorted(sum(wanted, []))
 
 
 @pytest.mark.parametrize(
     ("sizes", "wanted"),
     [({0: 80, 1: 20}, {0: 20, 1: 5}), ({0: 2, 1: 2}, {0: 1, 1: 0}), ({0: 7, 1: 3}, {0: 2, 1: 1}), ({}, {})],
 )
-def test_places_go_by_largest_remainder(sizes, wanted):
-    assert sampling.apportion(sizes, 0.25) == wanted
+def test_places_go_by_largest_remainder(spark, sizes, wanted):
+    df = spark.createDataFrame(list(enumerate(Counter(sizes).elements())), "id bigint, label int")
+    classes = sampling.stratified_split(df, "id", "label", seed=1).classes
+    assert dict(classes.select("label", "n_test").collect()) == wanted
 
 
 def test_a_split_keeps_class_shares_and_balances_weights(spark):
     df = spark.range(110).withColumn("label", F.expr("CASE WHEN id < 80 THEN 0 WHEN id < 100 THEN 1 END"))
     split = sampling.stratified_split(df, "id", "label", seed=42)
-    found = Counter(rows_of(split.rows.select("label", "split", split.class_weight())))
+    found = Counter(rows_of(split.rows.select("label", "split", "class_weight")))
     assert found == {(0, "train", 0.625): 60, (0, "test", 0.625): 20, (1, "train", 2.5): 15, (1, "test", 2.5): 5}
 
 
 def test_a_class_without_train_rows_has_no_weight(spark):
     split = sampling.stratified_split(spark.range(1).withColumn("label", F.lit(1)), "id", "label", seed=42)
-    assert rows_of(split.rows.select("split", split.class_weight())) == [("test", None)]
+    assert rows_of(split.rows.select("split", "class_weight")) == [("test", None)]
 
 
 @pytest.mark.parametrize("query", RANDOM_QUERIES)
