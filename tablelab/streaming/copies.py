@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
@@ -19,14 +20,18 @@ def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
     """Within each task, drop the copies that follow their row closely.
 
     A stream's ``dropDuplicates`` does not combine before its shuffle, so a row that is repeated
-    without end would swamp one task. After this step every task sends such a row about once.
+    without end would swamp one task. After this step every task sends such a row about once. Spark
+    has no step for streams that remembers rows within a task, so the keys, and only they, go to NumPy.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("boolean")
+    def is_fresh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         recent = np.empty(0, np.int64)
         for batch in batches:
-            keys, first_rows = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(first_rows[~np.isin(keys, recent, assume_unique=True)])
+            keys, first_rows = np.unique(batch.to_numpy(), return_index=True)
+            fresh = np.zeros(len(batch), bool)
+            fresh[first_rows] = ~np.isin(keys, recent, assume_unique=True)
+            yield pa.array(fresh)
             recent = keys
 
-    return rows.mapInArrow(thin, rows.schema)
+    return rows.where(is_fresh.asNondeterministic()(key))

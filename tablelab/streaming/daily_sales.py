@@ -14,7 +14,7 @@ _SERIES = "store_id bigint, sales_date date, report_id bigint, sales double, mov
 
 def stored_series(output: OutputFolder) -> KeyedTable:
     """The table of each store day's current report and its moving average."""
-    return KeyedTable(BatchedTable(output, "daily_series", _SERIES), STORE_DAY)
+    return KeyedTable(BatchedTable(output, "daily_series", _SERIES, bucket_by="store_id"), STORE_DAY)
 
 
 def merge_reports(series: KeyedTable, reports: DataFrame, batch_id: int) -> None:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -40,11 +40,17 @@ def _drain(writer: DataStreamWriter, output: OutputFolder, name: str) -> None:
 
 @dataclass(frozen=True)
 class BatchedTable:
-    """A Parquet table with one folder per batch. A repeated batch replaces its own folder."""
+    """A Parquet table with one folder per batch. A repeated batch replaces its own folder.
+
+    With ``bucket_by`` a batch has a subfolder per hash bucket of that column, so that a reader who
+    wants only some values skips the other files.
+    """
 
     output: OutputFolder
     name: str
     schema: str
+    bucket_by: str | None = None
+    buckets: int = 32
 
     def feed(self, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
         """Run this table's stream: ``store`` gets the new or changed rows of each batch, and its id."""
@@ -52,23 +58,37 @@ class BatchedTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch. Only the newest one can be repeated; going further back would mix two histories."""
-        if batch_id < max(self.batch_ids(), default=0):
+        if self.output.completed(f"{self.name}/batch={batch_id + 1}"):
             raise RuntimeError(f"{self.name} is ahead of its stream, whose progress must have been lost.")
-        self.output.write(f"{self.name}/batch={batch_id}", rows)
+        if self.bucket_by:
+            rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        self.output.write(f"{self.name}/batch={batch_id}", rows, self.bucket_by and "bucket")
 
     def batch_ids(self) -> list[int]:
         """The batches that were written to the end, oldest first."""
         folders = self.output.completed(f"{self.name}/batch=*")
         return sorted(int(folder.removeprefix("batch=")) for folder in folders)
 
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The rows of some batches, by default all, each with its ``batch`` id."""
+    def read(self, batch_ids: Sequence[int] | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows of some batches, by default all, each with its ``batch`` id.
+
+        ``matching`` keeps only the rows that agree with one of its rows in all its columns.
+        """
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids
         root, schema = self.output.path(self.name), f"{self.schema}, batch bigint"
         if not batch_ids:
             return small_table(self.output.spark, [], schema).limit(0)
-        reader = self.output.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*(f"{root}/batch={number}" for number in batch_ids))
+        reader = self.output.spark.read.schema(f"{schema}, bucket int").option("basePath", root)
+        rows = reader.parquet(*(f"{root}/batch={number}" for number in batch_ids))
+        if matching is not None:
+            if self.bucket_by in matching.columns:
+                touched = [bucket for (bucket,) in matching.select(self._bucket()).distinct().collect()]
+                rows = rows.where(F.col("bucket").isin(touched))
+            rows = rows.join(matching, matching.columns, "left_semi")
+        return rows.drop("bucket")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.bucket_by), F.lit(self.buckets))
 
 
 @dataclass(frozen=True)
@@ -89,20 +109,22 @@ class KeyedTable:
         """Store ``rows``, which hold each key once at most."""
         if batch_id and batch_id % self.snapshot_every == 0:
             arrived = rows.withColumn("batch", F.lit(batch_id))
-            rows = self._newest(self._changes(before=batch_id).unionByName(arrived))
+            rows = self._newest(self.batches.read(self._needed(before=batch_id)).unionByName(arrived))
         self.batches.append(rows, batch_id)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table, optionally as it stood ``before`` a batch and only for some values of key columns."""
-        changes = self._changes(before)
-        if matching is not None:
-            changes = changes.join(matching, matching.columns, "left_semi")
-        return self._newest(changes)
+        before = max(self.batches.batch_ids(), default=-1) + 1 if before is None else before
+        return self._newest(self.batches.read(self._needed(before), matching))
+
+    def superseded(self) -> list[int]:
+        """The batches that neither a reader nor a repeat of the newest batch needs, and that may be deleted."""
+        written = self.batches.batch_ids()
+        return [number for number in written if number < self._needed(before=written[-1]).start]
 
-    def _changes(self, before: int | None) -> DataFrame:
-        written = [number for number in self.batches.batch_ids() if before is None or number < before]
-        snapshot = max((number for number in written if number % self.snapshot_every == 0), default=0)
-        return self.batches.read([number for number in written if number >= snapshot])
+    def _needed(self, before: int) -> range:
+        """The last snapshot before a batch, and the batches between the two."""
+        return range(max(before - 1, 0) // self.snapshot_every * self.snapshot_every, before)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes, self.keys, self.version).drop("batch")

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 
 from tablelab.plans.movies import movie_recommendation_job
-from tablelab.sources.outputs import MODEL, OutputFolder
+from tablelab.sources.outputs import COMMITTED, MODEL, OutputFolder
+from tablelab.sources.tables import SchemaMismatch, read_table
 from tablelab.streaming import daily_sales, final_tables_sql, movies, scoring, totals
 from tablelab.streaming.copies import drop_nearby_copies
 from tablelab.streaming.sinks import PROGRESS, BatchedTable, KeyedTable
@@ -32,6 +33,13 @@ def few_state_stores(spark):
         yield
 
 
+@pytest.fixture(autouse=True)
+def no_success_markers(spark):
+    """Some clusters switch Hadoop's markers off, so nothing may depend on them."""
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        yield
+
+
 def deliveries(table: str) -> list[list[dict]]:
     """An awkward table in three parts, in no order."""
     rows = getattr(odd_tables, table)()
@@ -116,6 +124,36 @@ def test_a_merge_writes_only_the_days_that_change(spark):
     assert days_written(3, [(999, 1, 10, 99.0)]) == list(range(10, 17))
 
 
+def test_a_batch_of_one_store_reads_only_the_bucket_of_that_store(spark, tmp_path):
+    series = daily_sales.stored_series(OutputFolder(spark, str(tmp_path)))
+    columns = ("id AS report_id", "id AS store_id", "DATE '2024-01-01' AS sales_date", "1D AS sales")
+    reports = spark.range(40).selectExpr(*columns)
+    daily_sales.merge_reports(series, reports, 0)
+    own = Path(series.batches.read().where("store_id = 7").selectExpr("input_file_name()").first()[0]).parent.name
+    others = [file for file in tmp_path.rglob("*.parquet") if file.parent.name != own]
+    for file in others:
+        # Damage made for the test, which would stop any read of these files.
+        file.write_bytes(b"not Parquet")
+    daily_sales.merge_reports(series, reports.where("store_id = 7"), 1)
+    assert len(others) > 10 and not list(tmp_path.rglob("_SUCCESS")) and series.batches.read([1]).isEmpty()
+
+
+@pytest.mark.parametrize("stream", STREAMS)
+def test_a_stream_refuses_a_table_that_lacks_a_column(spark, odd_data, tmp_path, stream):
+    table = STREAMS[stream][0]
+    for static in {"sentiment_lexicon", "movies", "movie_ratings"} - {table}:
+        add_file(tmp_path, static, [])
+    complete = read_table(spark, odd_data, table)
+    complete.drop(complete.columns[-1]).write.parquet(str(tmp_path / f"{table}.parquet"))
+    with pytest.raises(SchemaMismatch, match=complete.columns[-1]):
+        stream(spark, str(tmp_path))
+
+
+def test_a_stream_may_start_before_the_first_file(spark, tmp_path):
+    (tmp_path / "shop_orders.parquet").mkdir()
+    assert totals.monthly_sales_stream(spark, str(tmp_path)).isEmpty()
+
+
 def test_readers_need_only_the_last_snapshot_and_what_follows(spark):
     output = OutputFolder(spark)
     table = KeyedTable(BatchedTable(output, "table", "id bigint, written int"), ["id"], snapshot_every=3)
@@ -125,6 +163,7 @@ def test_readers_need_only_the_last_snapshot_and_what_follows(spark):
     assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)])
     assert_same_rows(table.read(before=2), [(0, 0), (1, 1), (2, 1)])
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=3", "batch=4"}
+    assert table.superseded() == [0, 1, 2]
 
 
 def test_a_stream_that_lost_its_progress_cannot_write_over_the_table(spark):
@@ -139,5 +178,5 @@ def test_a_half_written_batch_is_not_read(spark, tmp_path):
     table = BatchedTable(OutputFolder(spark, str(tmp_path)), "table", "id bigint")
     for batch_id in range(2):
         table.append(spark.range(1), batch_id)
-    (tmp_path / "table" / "batch=1" / "_SUCCESS").unlink()
+    (tmp_path / "table" / "batch=1" / COMMITTED).unlink()
     assert_same_rows(table.read(), [(0, 0)])
