@@ -75,7 +75,7 @@ class Mix:
         if not budgets or min(budgets) < 0:
             raise ValueError("Give at least one budget, and none below 0.")
         key = _source_key(self.source)
-        sized = docs.select(key.alias("source"), self._draw().alias("draw"), count_matches(self.text, WORD).alias("size"))
+        sized = docs.select(key, self._draw(), count_matches(self.text, WORD)).toDF("source", "draw", "size")
         sized = checkpoint(sized)
         goals = self._goals(sized, budgets)
         settled = goals.join(_thresholds(sized, goals), ["source", "budget"], "left").fillna(0, "threshold")
@@ -131,7 +131,7 @@ def _thresholds(sized: DataFrame, goals: DataFrame) -> DataFrame:
         # A bucket with one draw cannot be split, and is taken if more than half of it is wanted.
         threshold = F.col("lowest") + (2 * F.col("rest") > F.col("words")).cast("long")
         settled.append(boundary.where("lowest = highest").select("source", "budget", threshold.alias("threshold")))
-        unsettled = boundary.where("lowest < highest").select("source", "budget", "rest", F.col("bucket").alias("prefix"))
+        unsettled = boundary.where("lowest < highest").selectExpr("source", "budget", "rest", "bucket AS prefix")
         if unsettled.isEmpty():
             break
         wanted = broadcast_if_small(unsettled.select("source", "prefix"))

@@ -31,7 +31,8 @@ def prose(seed: int, n_words: int = 80, lang: str = "en") -> str:
     """Sentences of invented words."""
     chance, sentences = random.Random(seed), []
     for start in range(0, n_words, 10):
-        words = ("".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4))) for _ in range(min(10, n_words - start)))
+        length = min(10, n_words - start)
+        words = ("".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4))) for _ in range(length))
         sentences.append(" ".join(words).capitalize() + "." + chance.choice("   \n"))
     return "".join(sentences).rstrip()
 
@@ -61,7 +62,8 @@ def document(doc_id: int | None, text: str | None, lang: str | None = "en", sour
 def odd_documents() -> list[dict]:
     """Plain documents and odd texts, with nulls in every column, a shared id and repeated rows."""
     languages, sources = [*SYLLABLES, None], ["web", "Wiki", "books", "é", None]
-    rows = [document(n, prose(n, 30 + n, languages[n % 6] or "en"), languages[n % 6], sources[n % 5]) for n in range(90)]
+    texts = [prose(n, 30 + n, languages[n % 6] or "en") for n in range(90)]
+    rows = [document(n, text, languages[n % 6], sources[n % 5]) for n, text in enumerate(texts)]
     rows += [document(-1 - number, text) for number, text in enumerate(ODD_TEXTS)]
     rows += [document(2**62, rows[3]["text"]), document(None, prose(500)), document(7, prose(501))]
     return [*rows, rows[0], rows[0], document(None, None, None, None)]

@@ -53,8 +53,10 @@ def test_em_recovers_the_accuracies_of_overlapping_labellers(spark):
 def test_toxicity_is_recognized_in_held_out_documents(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scores = {row.doc_id: row for row in queries.toxicity_scores(spark, data_dir).collect()}
-    assert all(row.held_out == (fold(one, 5) == 0) and row.predicted == (row.score >= 0.5) for one, row in scores.items())
-    tested = [(row["toxic"], scores[row["doc_id"]]) for row in read_rows(data_dir, "labels") if not fold(row["doc_id"], 5)]
+    assert all(row.held_out == (fold(one, 5) == 0) for one, row in scores.items())
+    assert all(row.predicted == (row.score >= 0.5) for row in scores.values())
+    labelled = [(row["toxic"], scores[row["doc_id"]]) for row in read_rows(data_dir, "labels")]
+    tested = [(toxic, row) for toxic, row in labelled if row.held_out]
     assert pairwise_auc([toxic for toxic, _ in tested], [row.score for _, row in tested]) > 0.97
     assert np.mean([toxic == row.predicted for toxic, row in tested]) > 0.97
 

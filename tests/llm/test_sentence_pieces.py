@@ -35,7 +35,8 @@ def test_the_query_equals_the_library(spark, corpus):
     wanted = []
     for row in read_rows(corpus, "documents"):
         ids = library().encode(row["text"] or "")
-        digests = (hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), library().decode(ids)))
+        parts = (",".join(map(str, ids)), library().decode(ids))
+        digests = (hashlib.sha256(part.encode()).hexdigest() for part in parts)
         wanted.append((row["doc_id"], len(ids), *digests))
     assert_same_rows(sentence_piece_round_trip(spark, corpus), wanted)
 
