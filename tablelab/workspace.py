@@ -45,6 +45,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address that Spark gives a path, which without a scheme lies in the cluster's default storage."""
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(parsed).toString()
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep its rows, with their partitioning, in the shared folder."""
     shared_folder(df.sparkSession)
