@@ -36,8 +36,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers, and set ``n_chars`` to the length of the resulting text."""
-    return redact_pii(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by markers. ``n_chars`` changes as the text does, so a clean row stays as it is."""
+    length = F.zeroifnull(F.length("text"))
+    masked = redact_pii(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
