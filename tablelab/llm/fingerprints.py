@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import ColumnOrName
+from tablelab.llm.frames import look_up
 from tablelab.llm.text import once, split_words, window_hashes
+from tablelab.workspace import checkpoint
 
 FRACTION = 1 / 8
 SHINGLE_WORDS = 5
@@ -56,6 +58,24 @@ def containment(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
 
+def merge_all(sketched: DataFrame, sketch: ColumnOrName = "sketch") -> DataFrame:
+    """The sketch of all rows' shingles. It may be of any size, so it is a table with a row per ``hash``."""
+    return sketched.select(F.explode(sketch).alias("hash")).distinct()
+
+
+def containment_in(
+    sketched: DataFrame, merged: DataFrame, sketch: ColumnOrName = "sketch", doc_id: ColumnOrName = "doc_id"
+) -> DataFrame:
+    """Per ``doc_id``, the estimated ``containment`` of its text in a whole collection, given by ``merge_all``.
+
+    Rows with one id, null included, are taken together. An id with an empty sketch gets null.
+    """
+    hashes = checkpoint(sketched.select(doc_id, sketch).toDF("doc_id", "sketch"))
+    hashes = hashes.select("doc_id", F.explode_outer("sketch").alias("hash"))
+    found = look_up(hashes, checkpoint(merged.withColumn("known", F.lit(True))), {"hash": "hash"}, "doc_id", "entry")
+    return found.groupBy("doc_id").agg(F.try_divide(F.count("entry"), F.count("hash")).alias("containment"))
+
+
 def to_hex(sketch: ColumnOrName) -> Column:
     """A sketch as text, with 16 lower-case hexadecimal digits per hash."""
     return F.lower(F.concat_ws("", F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0"))))

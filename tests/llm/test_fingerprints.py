@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablelab.llm.fingerprints import add_sketch, coarsen, containment, merge, to_hex
+from tablelab.llm.fingerprints import add_sketch, coarsen, containment, containment_in, merge, merge_all, to_hex
 from tests.llm.corpus import ODD_TEXTS, prose, texts_frame, with_clashing_columns, words_of
+from tests.support import assert_same_rows
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -46,3 +47,12 @@ def test_sketches_of_overlapping_parts_merge_into_that_of_the_whole(spark):
 def test_an_empty_sketch_allows_no_estimate(spark):
     pair = sketched_pair(spark, None, prose(1), 1)
     assert tuple(pair.select(containment("a", "b"), containment("b", "a")).first()) == (None, 0.0)
+
+
+def test_a_text_is_found_in_the_merged_sketch_of_a_collection(spark, any_size):
+    library = [prose(number) for number in range(30)]
+    texts = [library[3], f"{library[4]} {prose(99)} {library[5]}", prose(98), None]
+    known = set().union(*map(shingles, library))
+    wanted = [len(shingles(text) & known) / len(shingles(text)) if text else None for text in texts]
+    probes, collection = (add_sketch(texts_frame(spark, rows), fraction=1) for rows in (texts, library))
+    assert_same_rows(containment_in(probes.union(probes), merge_all(collection)), list(enumerate(wanted)))
