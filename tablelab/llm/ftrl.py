@@ -6,13 +6,16 @@ weight at exactly 0 until its feature has proved itself, so the fitted model is
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tablelab.functions.columns import ColumnOrName
-from tablelab.llm.learning import Example, Features, fit_by_averaging, sigmoid
+from tablelab.llm.learning import WEIGHTS, Example, Features, fit_by_averaging, sigmoid
 from tablelab.llm.workers import per_text, per_worker
+from tablelab.sources.outputs import MODEL, OutputFolder
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,16 @@ class SparseScorer:
 
         return per_text(score, "double", text)
 
+    def save(self, folder: OutputFolder) -> None:
+        folder.write(WEIGHTS, folder.spark.createDataFrame(pa.table({"slot": self.slots, "weight": self.weights})))
+        folder.write_json(MODEL, {"size": self.size})
+
+    @classmethod
+    def load(cls, folder: OutputFolder, featurize: Callable[[str], Features]) -> Self:
+        """A stored model; ``featurize`` must be the function that it was fitted with."""
+        slots, weights = (column.to_numpy() for column in folder.read(WEIGHTS).toArrow().columns)
+        return cls(featurize, folder.read_json(MODEL)["size"], slots, weights)
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -45,12 +58,6 @@ class Ftrl:
     l2: float
     epochs: int
 
-    def fit(self, sample: DataFrame, featurize: Callable[[str], Features], size: int) -> SparseScorer:
-        """Fit to a ``bounded_sample`` whose labels lie from 0 to 1. Without rows every score is 0.5."""
-        weights = self.weights(*fit_by_averaging(sample, featurize, self.learn, (2, size), self.epochs))
-        slots = np.flatnonzero(weights)
-        return SparseScorer(featurize, size, slots, weights[slots])
-
     def weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The weights that follow from the adjusted sums of gradients and the sums of their squares."""
         excess = np.clip(pull, -self.l1, self.l1) - pull
@@ -65,3 +72,10 @@ class Ftrl:
             grown = squares + gradient**2
             all_pulls[slots] = pull + gradient - (np.sqrt(grown) - np.sqrt(squares)) / self.alpha * weights
             all_squares[slots] = grown
+
+
+def fit_scorer(sample: DataFrame, featurize: Callable[[str], Features], size: int, training: Ftrl) -> SparseScorer:
+    """Fit to a ``bounded_sample`` whose labels lie from 0 to 1. Without rows every score is 0.5."""
+    weights = training.weights(*fit_by_averaging(sample, featurize, training.learn, (2, size), training.epochs))
+    slots = np.flatnonzero(weights)
+    return SparseScorer(featurize, size, slots, weights[slots])

@@ -11,14 +11,17 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
+from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import ColumnOrName, constant
 from tablelab.llm.frames import spare_name, unpack
 from tablelab.llm.learning import (
+    WEIGHTS,
     Example,
     Features,
     bounded_sample,
@@ -29,6 +32,7 @@ from tablelab.llm.learning import (
     to_slots,
 )
 from tablelab.llm.workers import per_text
+from tablelab.sources.outputs import MODEL, OutputFolder
 
 UNDETERMINED = "und"
 
@@ -67,12 +71,9 @@ def character_features(text: str, bits: int) -> Features:
 class Hierarchy:
     """Lays the classifiers out as columns: one per family, then one per duel within a family."""
 
-    def __init__(self, languages: Sequence[str], families: Mapping[str, Sequence[str]]):
-        related = {code: ("family", name) for name, codes in families.items() for code in codes}
-        members: dict[tuple[str, str], list[int]] = {}
-        for number, language in enumerate(languages):
-            members.setdefault(related.get(language, ("language", language)), []).append(number)
-        self.languages, self.families = languages, list(members.values())
+    def __init__(self, languages: Sequence[str], families: Sequence[Sequence[int]]):
+        """``families`` lists the members of each family by their places in ``languages``."""
+        self.languages, self.families = languages, families
         self.family_of = {language: number for number, family in enumerate(self.families) for language in family}
         pairs = [pair for family in self.families for pair in combinations(family, 2)]
         self.columns = len(self.families) + len(pairs)
@@ -83,6 +84,14 @@ class Hierarchy:
                 self.duels[language][0].append(column)
                 self.duels[language][1].append(sign)
 
+    @classmethod
+    def of(cls, languages: Sequence[str], relatives: Mapping[str, Sequence[str]]) -> Self:
+        family = {code: tuple(codes) for codes in relatives.values() for code in codes}
+        members: dict[tuple[str, ...], list[int]] = {}
+        for number, language in enumerate(languages):
+            members.setdefault(family.get(language, (language,)), []).append(number)
+        return cls(languages, list(members.values()))
+
     def family_chances(self, margins: np.ndarray) -> np.ndarray:
         odds = np.exp(margins[: len(self.families)] - margins[: len(self.families)].max())
         return odds / odds.sum()
@@ -115,10 +124,26 @@ class Hierarchy:
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """A hierarchy, and its ``weights`` with a row for each of the ``2**bits`` slots of n-grams."""
+
     hierarchy: Hierarchy
     bits: int
     weights: np.ndarray
 
+    def save(self, folder: OutputFolder) -> None:
+        cells = np.flatnonzero(self.weights)
+        table = pa.table({"cell": cells, "weight": self.weights.flat[cells]})
+        folder.write(WEIGHTS, folder.spark.createDataFrame(table))
+        folder.write_json(MODEL, [self.hierarchy.languages, self.hierarchy.families, self.bits])
+
+    @classmethod
+    def load(cls, folder: OutputFolder) -> Self:
+        languages, families, bits = folder.read_json(MODEL)
+        hierarchy, stored = Hierarchy(languages, families), folder.read(WEIGHTS).toArrow()
+        weights = np.zeros((2**bits, hierarchy.columns), np.float32)
+        weights.flat[stored["cell"].to_numpy()] = stored["weight"].to_numpy()
+        return cls(hierarchy, bits, weights)
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -135,7 +160,7 @@ def fit_language_model(
     """
     known = docs.select(text, lang).toDF("text", "lang").dropna().where(F.col("text").rlike(r"\p{L}"))
     sample = bounded_sample(known, examples_per_language, per="lang")
-    hierarchy = Hierarchy(sorted(row.lang for row in sample.select("lang").distinct().collect()), families)
+    hierarchy = Hierarchy.of(sorted(row.lang for row in sample.select("lang").distinct().collect()), families)
     bits = min(SLOT_BITS, int(math.log2(MAX_WEIGHTS / max(hierarchy.columns, 1))))
     number = F.array_position(constant(hierarchy.languages, "array<string>"), F.col("lang")) - 1
     featurize, shape = partial(character_features, bits=bits), (2**bits, hierarchy.columns)

@@ -29,6 +29,9 @@ Learner = Callable[[np.ndarray, Iterable[Example]], None]
 
 EXAMPLES_PER_SHARD = 2500
 
+# The table in which a stored model keeps its weights.
+WEIGHTS = "model_weights"
+
 _CELLS_PER_BLOCK = 2**17
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 

@@ -108,13 +108,13 @@ def fit_quality_model(
     votes = once(split_words("text"), lambda words: F.array(*(one(F.col("text"), words) for one in labellers.values())))
     accuracies = fit_accuracies(texts, votes, len(labellers))
     examples = bounded_sample(texts, max_examples).withColumn("label", posterior(votes, accuracies))
-    return QualityModel(dict(zip(labellers, accuracies)), training.fit(examples, style_features, 2**SLOT_BITS))
+    return QualityModel(dict(zip(labellers, accuracies)), fit_scorer(examples, style_features, 2**SLOT_BITS, training))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, text: ColumnOrName = "text") -> DataFrame:
+def score_quality(docs: DataFrame, scorer: SparseScorer, text: ColumnOrName = "text") -> DataFrame:
     """Add ``score``, the probability that the text is good, and ``kept``, which is true from 0.5 up.
 
     Only the text counts, so repeated rows score alike. A null text scores as an empty one.
     """
-    scored = docs.withColumn("score", model.scorer.probability(docs.sparkSession, text))
+    scored = docs.withColumn("score", scorer.probability(docs.sparkSession, text))
     return scored.withColumn("kept", F.col("score") >= 0.5)

@@ -62,7 +62,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, from a classifier that the corpus itself trains through weak labels."""
     docs = read_documents(spark, data_dir)
-    return score_quality(docs, fit_quality_model(docs)).select("doc_id", "score", "kept")
+    return score_quality(docs, fit_quality_model(docs).scorer).select("doc_id", "score", "kept")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def fit_toxicity(
     chosen = bounded_sample(known.groupBy("id").agg(F.max("label").alias("label")), examples_per_class, per="label")
     texts = docs.select(F.col(doc_id).alias("id"), text_or_empty(text).alias("text"))
     examples = texts.join(broadcast_if_small(chosen, 2 * examples_per_class), "id").select("text", "label")
-    return training.fit(bounded_sample(examples, examples_per_class, per="label"), word_features, BIAS_SLOT + 1)
+    return fit_scorer(bounded_sample(examples, examples_per_class, per="label"), word_features, BIAS_SLOT + 1, training)
 
 
 def score_toxicity(docs: DataFrame, model: SparseScorer, text: ColumnOrName = "text") -> DataFrame:

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelab.llm import learning, queries
-from tablelab.llm.ftrl import Ftrl
-from tablelab.llm.language_id import fit_language_model, identify_language
+from tablelab.llm.ftrl import Ftrl, SparseScorer
+from tablelab.llm.language_id import LanguageModel, fit_language_model, identify_language
 from tablelab.llm.learning import bounded_sample
-from tablelab.llm.toxicity import fit_toxicity, score_toxicity
+from tablelab.llm.toxicity import fit_toxicity, score_toxicity, word_features
 from tablelab.llm.weak_labels import fit_accuracies, posterior
+from tablelab.sources.outputs import OutputFolder
 from tests.llm.corpus import SYLLABLES, document, frame, prose, texts_frame, with_clashing_columns
 from tests.support import assert_same_rows, pairwise_auc, read_rows
 
@@ -69,7 +70,9 @@ def test_skip_grams_tell_texts_with_the_same_words_apart(spark, monkeypatch):
     docs = with_clashing_columns(texts_frame(spark, texts))
     labels = spark.range(300).selectExpr("id AS doc_id", "id % 2 AS toxic")
     model = fit_toxicity(docs, labels)
-    assert score_toxicity(docs, model).where("doc_id >= 300 AND predicted != doc_id % 2").count() <= 2
+    model.save(folder := OutputFolder(spark))
+    stored = SparseScorer.load(folder, word_features)
+    assert score_toxicity(docs, stored).where("doc_id >= 300 AND predicted != doc_id % 2").count() <= 2
     assert len(model.weights) < 200
     assert np.array_equal(fit_toxicity(docs.repartition(5), labels).weights, model.weights)
 
@@ -99,7 +102,8 @@ def test_languages_of_held_out_documents_are_right(spark, medium_data):
 def test_duels_separate_close_relatives_and_texts_without_letters_are_undetermined(spark):
     codes = list(SYLLABLES)
     docs = frame(spark, [document(n, prose(n, 20, codes[n % 5]), codes[n % 5].replace("es", "xx")) for n in range(400)])
-    model = fit_language_model(docs.where("doc_id < 300"))
+    fit_language_model(docs.where("doc_id < 300")).save(folder := OutputFolder(spark))
+    model = LanguageModel.load(folder)
     assert model.hierarchy.families == [[0, 1, 3], [2], [4]] and model.weights.shape[1] == 6
     assert identify_language(docs.where("doc_id >= 300"), model).where("lang_pred != lang").isEmpty()
     unlettered = identify_language(with_clashing_columns(texts_frame(spark, [None, "", "12 ² _ 😀"])), model)
