@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import ColumnOrName
-from tablelab.llm.ftrl import Ftrl, SparseScorer
+from tablelab.llm.ftrl import Ftrl, SparseScorer, fit_scorer
 from tablelab.llm.learning import Features, bounded_sample, pair_hashes, root_frequencies, to_slots, token_hashes
 from tablelab.llm.quality_rules import SYMBOL, filled_lines
 from tablelab.llm.text import count_matches, once, split_words, text_or_empty

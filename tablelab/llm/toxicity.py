@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import ColumnOrName
-from tablelab.llm.ftrl import Ftrl, SparseScorer
+from tablelab.llm.ftrl import Ftrl, SparseScorer, fit_scorer
 from tablelab.llm.learning import Features, bounded_sample, pair_hashes, to_slots, token_hashes
 from tablelab.llm.text import text_or_empty
 from tablelab.operators.relational import broadcast_if_small
