@@ -9,7 +9,6 @@ or repeated task leaves no part that a reader would see.
 import json
 import os
 import re
-import struct
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -23,53 +22,21 @@ from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tablelab.functions.columns import ColumnOrName, constant
+from tablelab.llm.id_encoder import IdEncoder
 from tablelab.llm.seekable import SeekableReader, SeekableWriter
-from tablelab.llm.workers import Memo, per_worker, read_tokenizer_file, readable_text
+from tablelab.llm.workers import per_worker, read_tokenizer_file, readable_text
 from tablelab.operators.ordering import running_totals
 from tablelab.session import shuffle_partitions
 
 MANIFEST = "manifest"
 
 _FILE_COLUMNS = "shard int, file string, id_bytes int, first_id long, last_id long, n_docs long, n_tokens long"
-_REMEMBERED_WORDS = 1_000_000
+_TEXTS_AT_ONCE = 3000
 _TOKENS_PER_READ = 2**21
 
 
-class IdEncoder:
-    """Packs the ids of a text and the end id, given the content of a ``tokenizers`` file.
-
-    If the tokenizer splits at white space and drops it, a text's ids are those of its words in a row,
-    and a word that has been seen is not encoded again.
-    """
-
-    def __init__(self, definition: bytes, end_id: int):
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.id_bytes = 2 if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else 4
-        self._end = self._pack([end_id])
-        self._words = Memo(self._encode, _REMEMBERED_WORDS) if self._drops_white_space() else None
-
-    def __call__(self, text: bytes) -> bytes:
-        if self._words is None:
-            return self._encode(text) + self._end
-        return b"".join(map(self._words.__getitem__, text.split())) + self._end
-
-    def _encode(self, text: bytes) -> bytes:
-        return self._pack(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-    def _pack(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{'H' if self.id_bytes == 2 else 'I'}", *ids)
-
-    def _drops_white_space(self) -> bool:
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        trial = " ".join([" It's  of the\tNew York\n\n1 2 .\v, \fé\r\n", *added]).encode()
-        return self._encode(trial) == b"".join(map(self._encode, trial.split()))
-
-
 def write_token_shards(
     docs: DataFrame,
     folder: str,
@@ -92,7 +59,7 @@ def write_token_shards(
     if files.get_file_info(f"{path}/{MANIFEST}").type != FileType.NotFound:
         raise FileExistsError(f"{folder} already holds token shards.")
     encoder = per_worker(spark, read_tokenizer_file(tokenizer_path), partial(IdEncoder, end_id=end_id))
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), readable_text(text).cast("binary").alias("text"))
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), readable_text(text).alias("text"))
     # Equal rows may stand in any order, so the task that read them can deal them out to several files.
     rows = rows.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
     order = [F.asc_nulls_last("doc_id"), "digest", "origin"]
@@ -119,7 +86,8 @@ def read_token_shards(
     """
     manifest, wanted = read_manifest(spark, folder), None if doc_ids is None else sorted(set(doc_ids))
     if wanted is not None:
-        in_range = F.exists(constant(wanted, "array<long>"), lambda one: one.between(F.col("first_id"), F.col("last_id")))
+        first, last = F.col("first_id"), F.col("last_id")
+        in_range = F.exists(constant(wanted, "array<long>"), lambda one: one.between(first, last))
         manifest = manifest.where(in_range)
     columns = f"doc_id long, start long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
     per_file = manifest.repartitionById(max(manifest.count(), 1), "shard")
@@ -148,10 +116,10 @@ def _write_file(
         writer = SeekableWriter(sink, level)
         for batch in chain([first], batches):
             ids += batch["doc_id"].to_pylist()
-            for text in batch["text"]:
-                tokens = encode(text.as_py())
-                writer.add(tokens)
-                n_bytes += len(tokens)
+            for start in range(0, len(batch), _TEXTS_AT_ONCE):
+                for tokens in encode(batch["text"].slice(start, _TEXTS_AT_ONCE)):
+                    writer.add(tokens)
+                    n_bytes += len(tokens)
         writer.finish(index=json.dumps(ids).encode())
     files.move(draft, f"{path}/{name}")
     last_id = next((one for one in reversed(ids) if one is not None), None)

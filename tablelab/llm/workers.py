@@ -73,8 +73,11 @@ class Memo(dict):
 
     def __missing__(self, key: Any) -> Any:
         value = self.compute(key)
+        self.remember(key, value)
+        return value
+
+    def remember(self, key: Any, value: Any) -> None:
         if len(key) <= self.LONGEST_KEY:
             if len(self) >= self.capacity:
                 self.clear()
             self[key] = value
-        return value

@@ -1,4 +1,5 @@
 import io
+import random
 import zlib
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+from tablelab.llm.id_encoder import IdEncoder
 from tablelab.llm.queries import WORD_TOKENIZER, token_shard_round_trip, tokenizer_file
 from tablelab.llm.seekable import DamagedFile, SeekableReader, SeekableWriter
 from tablelab.llm.token_shards import read_manifest, read_token_shards, write_token_shards
@@ -45,6 +47,15 @@ def test_the_files_give_back_what_the_library_encodes(spark, corpus):
     assert_same_rows(token_shard_round_trip(spark, corpus), wanted)
 
 
+def test_encoding_word_by_word_equals_encoding_whole_texts():
+    fragments = [*"aZİΣß.,;:!?~'1 \t\n\x1c\x85\u00a0\u0301\u0958😀"]
+    fragments += ["'s", "'ll", "word", "#-/", "<|endoftext|>", "x" * 50]
+    chance, encoder = random.Random(1), IdEncoder(tokenizer_file(WORD_TOKENIZER).read_bytes(), end_id=1)
+    texts = ["".join(chance.choices(fragments, k=chance.randint(0, 30))) for _ in range(3000)]
+    packed = [ids for start in range(0, 3000, 10) for ids in encoder(pa.array(texts).slice(start, 10))]
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in packed] == ids_of(texts, WORD_TOKENIZER, 1)
+
+
 def test_wide_ids_and_a_tokenizer_that_keeps_white_space(spark, tmp_path):
     name, end_id = "byte_bpe_50k.json", 100_000
     write_token_shards(texts_frame(spark, TEXTS), str(tmp_path), tokenizer_file(name), end_id)
@@ -83,7 +94,8 @@ def test_any_zstd_reader_gets_the_frames_in_a_row():
 
 # Damage made for the test: changed content, a lost end, a lost start, and nothing left.
 @pytest.mark.parametrize(
-    "damage", [lambda data: data.replace(b"first", b"burst"), lambda data: data[:-1], lambda data: data[1:], lambda _: b""]
+    "damage",
+    [lambda data: data.replace(b"first", b"burst"), lambda data: data[:-1], lambda data: data[1:], lambda _: b""],
 )
 def test_damage_is_noticed(damage):
     with pytest.raises(DamagedFile):
