@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tablelab.llm.workers import per_text
-from tablelab.operators.ordering import top_k_per_group
-from tablelab.operators.relational import broadcast_if_small
+from tablelab.operators.relational import look_up_per_group
 from tablelab.workspace import checkpoint
 
 # The distinct slots of a text's features, and their values.
@@ -32,6 +31,7 @@ EXAMPLES_PER_SHARD = 2500
 # The table in which a stored model keeps its weights.
 WEIGHTS = "model_weights"
 
+_SPARE_ROWS = 100
 _CELLS_PER_BLOCK = 2**17
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,15 +61,18 @@ def sigmoid(margin: float) -> float:
 
 
 def bounded_sample(rows: DataFrame, limit: int, per: str | None = None) -> DataFrame:
-    """At most ``limit`` distinct rows, overall or ``per`` value of a column, as a stored table.
+    """At most ``limit`` distinct rows, overall or ``per`` value of a column, cheap to read again.
 
-    They are the rows with the lowest hash, which is added as ``draw``. Only hashes are ranked.
+    They are the rows with the lowest hash, which is added as ``draw``. An estimate of the distinct rows
+    sets a filter that lets a pool with ample spare rows through, so only that pool is ever shuffled.
     """
     drawn = rows.withColumns({"draw": F.xxhash64(*rows.columns), "stratum": F.col(per) if per else F.lit(0)})
-    lowest = top_k_per_group(drawn.select("stratum", "draw").distinct(), ["stratum"], ["draw"], limit)
-    cutoffs = checkpoint(lowest.groupBy("stratum").agg(F.max("draw").alias("cutoff")))
-    chosen = drawn.join(broadcast_if_small(cutoffs), "stratum").where("draw <= cutoff")
-    return checkpoint(chosen.select(*rows.columns, "draw").distinct())
+    share = (1.5 * limit + _SPARE_ROWS) / F.approx_count_distinct("draw")
+    passing = look_up_per_group(drawn, drawn.groupBy("stratum").agg(share.alias("share")), ["stratum"])
+    pool = checkpoint(passing.where(F.col("draw") / 2.0**64 + 0.5 <= F.col("share")).distinct())
+    last = F.array_max(F.slice(F.sort_array(F.collect_list("draw")), 1, limit))
+    marked = look_up_per_group(pool, pool.groupBy("stratum").agg(last.alias("last")), ["stratum"])
+    return marked.where("draw <= last").select(*rows.columns, "draw")
 
 
 def fit_by_averaging(

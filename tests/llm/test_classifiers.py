@@ -113,3 +113,5 @@ def test_duels_separate_close_relatives_and_texts_without_letters_are_undetermin
 def test_a_sample_keeps_its_bound_under_copies(spark, any_size):
     rows = spark.range(3000).selectExpr("string(if(id % 3 = 0, 0, id)) AS text", "if(id < 2990, 'many', 'few') AS lang")
     assert_same_rows(bounded_sample(rows, 50, per="lang").groupBy("lang").count(), [("many", 50), ("few", 8)])
+    lowest = rows.distinct().withColumn("draw", F.xxhash64("text", "lang")).orderBy("draw").limit(50)
+    assert_same_rows(bounded_sample(rows, 50), lowest)
