@@ -13,7 +13,6 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,7 @@ from tablelab.llm.seekable import SeekableReader, SeekableWriter
 from tablelab.llm.workers import per_worker, read_tokenizer_file, readable_text
 from tablelab.operators.ordering import running_totals
 from tablelab.session import shuffle_partitions
+from tablelab.workspace import qualified
 
 MANIFEST = "manifest"
 
@@ -54,7 +54,7 @@ def write_token_shards(
     empty text is the end id alone. Null ids come last, rows with one id are ordered by a hash of their
     text, and repeated rows are all written. An empty table gives an empty manifest and no file.
     """
-    spark = docs.sparkSession
+    spark, folder = docs.sparkSession, qualified(docs.sparkSession, folder)
     files, path = _locate(folder)
     if files.get_file_info(f"{path}/{MANIFEST}").type != FileType.NotFound:
         raise FileExistsError(f"{folder} already holds token shards.")
@@ -91,14 +91,13 @@ def read_token_shards(
         manifest = manifest.where(in_range)
     columns = f"doc_id long, start long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
     per_file = manifest.repartitionById(max(manifest.count(), 1), "shard")
-    return per_file.mapInArrow(partial(_read_files, folder, wanted, packed), columns)
+    return per_file.mapInArrow(partial(_read_files, qualified(spark, folder), wanted, packed), columns)
 
 
 def _locate(folder: str) -> tuple[FileSystem, str]:
-    """The Arrow file system and path of a folder that is named as Spark names it."""
-    address = urlparse(folder)
-    if address.scheme in ("", "file"):
-        return LocalFileSystem(), address.path
+    """The Arrow file system and path of a folder, given its full address in Spark."""
+    if folder.startswith("file:"):
+        return LocalFileSystem(), folder.removeprefix("file:")
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
 
 

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,7 @@ from tablelab.llm.pigeonring import Ring, near_links
 from tablelab.llm.queries import near_duplicate_groups
 from tablelab.llm.simhash import NearDuplicates
 from tests.llm.corpus import document, frame, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows, read_rows, settings
+from tests.support import AS_IF_HUGE, assert_same_rows, physical_plan, read_rows, settings
 
 
 def fingerprint_by_hand(text: str | None) -> int:
@@ -82,3 +83,10 @@ def test_one_row_of_each_group_stays(spark, any_size):
     wanted = [(3, f"{long} more"), (8, other), (8, prose(3)), (None, prose(4)), (9, " ")]
     assert_same_rows(kept.select("doc_id", "text"), wanted)
     assert {row.component_id for row in NearDuplicates().groups(docs).collect()} == {3, 8, 9, None}
+
+
+def test_texts_are_shuffled_once_and_after_repeated_rows_are_thinned(spark):
+    docs = spark.range(50, numPartitions=2).selectExpr("id AS doc_id", "string(id) AS text")
+    with settings(spark, AS_IF_HUGE):
+        steps = re.findall(r"Exchange|Partial|Range", physical_plan(NearDuplicates().drop(docs)))
+    assert steps[: steps.index("Range")] == ["Exchange", "Partial"]
