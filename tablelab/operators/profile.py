@@ -56,7 +56,8 @@ def missing_report(info: DataFrame) -> DataFrame:
 
 def describe_numeric(tables: Tables) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of every numeric column."""
-    return describe_cells(Cells.of_tables(tables, NumericType, "double")).drop("n_missing")
+    described = describe_cells(Cells.of_tables(tables, NumericType, "double"))
+    return described.select("table_name", "column_name", "n", "mean", "std", *_FIVE_NUMBERS)
 
 
 def describe_timestamps(tables: Tables) -> DataFrame:
