@@ -30,7 +30,8 @@ def add_sketch(
     """Add each text's sketch, an ascending array of distinct hashes.
 
     A text with fewer words than a shingle is one shingle. A null or blank text has an empty sketch,
-    as a short text may. Equal texts, and so repeated rows, have equal sketches.
+    as a short text may, and a long text's sketch is never cut off. Equal texts, and so repeated rows,
+    have equal sketches. A column called ``name`` is replaced, and an empty table stays empty.
     """
 
     def shingles(words: Column) -> Column:

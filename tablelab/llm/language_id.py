@@ -172,7 +172,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: ColumnOrName
     """Add ``lang_pred`` and ``score``, a confidence from 0 to 1.
 
     A text that is null or has no letter is ``und`` with the score 0, and so is every text if the model
-    had nothing to learn from. An exact tie goes to the first code, and repeated rows get one answer.
+    had nothing to learn from. A long text is read whole, an exact tie goes to the first code, and
+    repeated rows get one answer. Columns with these names are replaced, and an empty table stays empty.
     """
     hierarchy, bits, weights = model.hierarchy, model.bits, docs.sparkSession.sparkContext.broadcast(model.weights)
 

@@ -31,8 +31,9 @@ class Mix:
     out, and the weights of one that is listed twice add up. No target exceeds ``max_passes`` times
     its source's size; the excess is shared by weight among the other sources.
 
-    A null source is a source like any other, and a null or empty text has size 0. Rows that are equal
-    in id and text draw the same number, so they are taken together; a null id is allowed.
+    A null source is a source like any other. A null or empty text has size 0, and a long one is taken
+    whole or not at all. Rows that are equal in id and text draw the same number, so they are taken
+    together; a null id is allowed. An empty table gives an empty mix.
     """
 
     weights: DataFrame
@@ -46,7 +47,8 @@ class Mix:
         """Add ``size`` and ``source_size`` in words, and the arrays ``targets`` and ``copies``.
 
         The arrays have an element per budget, which is a share of all words in ``docs``. A source
-        misses its target by at most half of one document, or of one set of equal rows.
+        misses its target by at most half of one document, or of one set of equal rows, and on a tie
+        stays below it. Columns with these four names are replaced.
         """
         name = spare_name(docs, "plan")
         plan, numbers = F.col(name), range(len(budgets))

@@ -38,7 +38,8 @@ class Span(NamedTuple):
 def find_pii(docs: DataFrame, text: ColumnOrName = "text", name: str = "pii") -> DataFrame:
     """Add an array of the spans in each text, ordered by start, kind and end.
 
-    Spans may overlap. A null or empty text has none, and repeated rows get equal spans.
+    Spans may overlap. A null or empty text has none, a long one is searched whole, and repeated rows
+    get equal spans. A column called ``name`` is replaced, and an empty table stays empty.
     """
     spans = per_text(find_spans, "array<struct<kind: string, start: int, end: int, plain: boolean>>", text)
     return docs.withColumn(name, spans)
@@ -47,7 +48,7 @@ def find_pii(docs: DataFrame, text: ColumnOrName = "text", name: str = "pii") ->
 def redact_pii(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace every span by its kind, such as ``[EMAIL]``; spans that overlap become one marker.
 
-    No row is dropped, and a text without spans stays as it is, null included.
+    No row is dropped and no other column changes. A text without spans stays as it is, null included.
     """
     return docs.withColumn(text, F.coalesce(per_text(_redacted, "string", text), text))
 

@@ -114,7 +114,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, scorer: SparseScorer, text: ColumnOrName = "text") -> DataFrame:
     """Add ``score``, the probability that the text is good, and ``kept``, which is true from 0.5 up.
 
-    Only the text counts, so repeated rows score alike. A null text scores as an empty one.
+    Only the text counts, and all of it, so repeated rows score alike. A null text scores as an empty
+    one. Columns with these names are replaced, and an empty table stays empty.
     """
     scored = docs.withColumn("score", scorer.probability(docs.sparkSession, text))
     return scored.withColumn("kept", F.col("score") >= 0.5)

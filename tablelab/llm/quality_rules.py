@@ -58,8 +58,9 @@ def judge_documents(
     ``kept``. A host is rejected if its rate is above the limit and, by two standard deviations of its
     posterior, above the corpus's. So a corpus that is poor throughout keeps its sound documents.
 
-    A null or empty text has no words and fails. A document without a host is judged on its own.
-    Repeated rows each count and each get the verdict. An id may be null.
+    A null or empty text has no words and fails, and a long one is counted whole. A value exactly at a
+    limit passes. A document without a host is judged on its own. Repeated rows each count and each get
+    the verdict. An id may be null, other columns are ignored, and an empty table gives no rows.
     """
     counted = docs.select(doc_id, host, text_counts(text, rules.repeat_window)).toDF("doc_id", "host", "counts")
     return unpack(_with_verdicts(counted, "counts", rules, "host", "doc_id"), "counts")
@@ -73,7 +74,7 @@ def filter_by_quality(
     text: ColumnOrName = "text",
     doc_id: ColumnOrName = "doc_id",
 ) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with their columns unchanged."""
+    """The rows that ``judge_documents`` keeps, with all their columns unchanged whatever their names."""
     name = spare_name(docs, "counts")
     counted = docs.withColumn(name, text_counts(text, rules.repeat_window))
     return _with_verdicts(counted, name, rules, host, doc_id).where(F.col(name).kept).drop(name)

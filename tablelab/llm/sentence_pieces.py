@@ -81,7 +81,9 @@ def encode_pieces(
 ) -> DataFrame:
     """Add ``token_ids``, without begin or end ids, and on request ``decoded``, the text that they give back.
 
-    A null or empty text has no ids, and repeated rows get equal ids.
+    A null or empty text has no ids, a long one is encoded whole, and repeated rows get equal ids. Of
+    merges with tied scores the leftmost comes first. Columns with these names are replaced, and an
+    empty table stays empty.
     """
     codec = per_worker(docs.sparkSession, read_model(model_path), PieceCodec)
     if not with_decoded:

@@ -45,7 +45,9 @@ class NearDuplicates:
     """Documents are linked if their fingerprints differ in at most ``max_distance`` bits.
 
     A group holds all documents that links connect. Null and blank texts have the fingerprint 0 and are
-    linked like any other. ``max_bucket`` bounds the work of one task and never changes the result.
+    linked like any other; a long text is hashed whole, and a bit with a tied vote is 0. Other columns
+    may have any names, and an empty table gives an empty result. ``max_bucket`` bounds the work of one
+    task and never changes the result.
     """
 
     shingle_words: int = 3

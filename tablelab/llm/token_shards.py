@@ -51,8 +51,9 @@ def write_token_shards(
     """Encode every text, append ``end_id`` and write the documents by ascending id to a new folder.
 
     ``shards`` is the number of files to aim for, by default that of shuffle partitions. A null or
-    empty text is the end id alone. Null ids come last, rows with one id are ordered by a hash of their
-    text, and repeated rows are all written. An empty table gives an empty manifest and no file.
+    empty text is the end id alone, and a long one is still one frame. Null ids come last, rows with one
+    id are ordered by a hash of their text, and repeated rows are all written. Other columns are ignored.
+    An empty table gives an empty manifest and no file.
     """
     spark, folder = docs.sparkSession, qualified(docs.sparkSession, folder)
     files, path = _locate(folder)

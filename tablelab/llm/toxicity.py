@@ -61,7 +61,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: SparseScorer, text: ColumnOrName = "text") -> DataFrame:
     """Add ``score``, the probability that the text is toxic, and ``predicted``, 1 from 0.5 up and else 0.
 
-    Only the text counts, so repeated rows score alike. A null or empty text gets the model's base rate.
+    Only the text counts, and all of it, so repeated rows score alike. A null or empty text gets the
+    model's base rate. Columns with these names are replaced, and an empty table stays empty.
     """
     scored = docs.withColumn("score", model.probability(docs.sparkSession, text))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

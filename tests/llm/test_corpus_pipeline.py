@@ -1,3 +1,4 @@
+import pytest
 from pyspark import TaskContext
 
 import corpus_pipeline
@@ -29,6 +30,17 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert_same_rows(decoded.select("doc_id", "decoded"), mixed.select("doc_id", "text"))
 
 
+@pytest.mark.parametrize(("name", "step"), corpus_pipeline.STAGES[1:])
+def test_a_later_stage_takes_odd_rows_that_no_earlier_one_has_removed(spark, odd_corpus, name, step):
+    docs = read_documents(spark, odd_corpus)
+    result = stage(step(spark, docs, odd_corpus))
+    if name in ("pii", "sentencepiece"):
+        assert_same_rows(result.select("doc_id", "lang", "source"), docs.select("doc_id", "lang", "source"))
+    if name != "sentencepiece":
+        # One odd text holds personal data.
+        assert result.dtypes == docs.dtypes and result.subtract(docs).count() == (name == "pii")
+
+
 def test_an_empty_corpus_passes_through(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
 

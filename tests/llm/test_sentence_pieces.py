@@ -1,17 +1,32 @@
 import hashlib
 import random
+import struct
 from functools import cache
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from tablelab.llm.prefix_table import PrefixTable
 from tablelab.llm.queries import PIECE_MODEL, sentence_piece_round_trip, tokenizer_file
-from tablelab.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces
+from tablelab.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces, read_model
 from tests.llm.corpus import texts_frame, with_clashing_columns
 from tests.support import assert_same_rows, read_rows
 
+# The protobuf fields that give a model its type; the last one in a file counts.
+UNIGRAM_TYPE, MERGE_TYPE = b"\x12\x02\x18\x01", b"\x12\x02\x18\x02"
+
+
+def written_model(pieces: list[str]) -> bytes:
+    """The protobuf fields of the unknown piece and of ``pieces``, whose scores fall."""
+
+    def field(content: bytes) -> bytes:
+        return bytes([0x0A, len(content)]) + content
+
+    entries = enumerate([("<unk>", 2), *((piece, 1) for piece in pieces)])
+    return b"".join(field(field(p.encode()) + struct.pack("<BfBB", 0x15, -n, 0x18, kind)) for n, (p, kind) in entries)
+
 
 @cache
 def library() -> SentencePieceProcessor:
@@ -57,6 +72,18 @@ def test_the_table_equals_merging_for_tied_and_unordered_scores():
             assert table.split(text) == merge_by_hand(text, scores)
 
 
+def test_a_model_without_byte_pieces_and_with_a_piece_across_words():
+    chance, small = random.Random(1), PieceCodec(written_model(["ab", "▁a", "b▁a", "bb", "a", "b", "▁"]) + MERGE_TYPE)
+    for text in ("".join(chance.choices("aabb  é?", k=chance.randint(0, 30))) for _ in range(500)):
+        assert small.encode(text).tolist() == small.library.encode(text)
+
+
+def test_a_unigram_model_is_refused(tmp_path):
+    (tmp_path / "model").write_bytes(tokenizer_file(PIECE_MODEL).read_bytes() + UNIGRAM_TYPE)
+    with pytest.raises(ValueError, match="merge-type"):
+        read_model(tmp_path / "model")
+
+
 def test_ids_decode_to_their_text(spark):
     model, texts = tokenizer_file(PIECE_MODEL), [None, "", "  Grüße,\n😀 𝄞 ", "twice", "twice"]
     encoded = encode_pieces(with_clashing_columns(texts_frame(spark, texts)), model)
