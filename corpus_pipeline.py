@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns that they were given, extra ones included. An empty table passes
-through every stage, and ids, languages and sources may be null.
+through every stage, any column may be null, and long texts are processed whole. Repeated rows are
+treated alike, and only the near-duplicate stage reduces them to one.
 """
 
 import argparse
