@@ -90,6 +90,8 @@ def _words(pattern: str) -> re.Pattern:
     return re.compile(pattern, re.ASCII | re.IGNORECASE)
 
 
+# The edge of a word, in which accented letters count as letters.
+_EDGE = r"(?u:\b)"
 _DIGIT_WORD = "|".join(DIGIT_WORDS)
 _DOT = _enclosed(r"dot|\.") + r"| dot |_dot_|-dot-"
 # A bare "at" is an everyday word, so it counts only before a domain whose dot is disguised too.
@@ -102,7 +104,7 @@ TRANSDUCERS = (
     # Accented Latin letters disguise nothing and are passed over.
     Transducer(re.compile("[^\x00-\x7fÀ-ɏ][^\x00-\x7f]*"), lambda run: "".join(map(_fold, run))),
     Transducer(
-        _words(rf"\b(?:{_DIGIT_WORD})\b(?:(?:, | |-)(?:{_DIGIT_WORD}|oh)\b)*+"),
+        _words(rf"{_EDGE}(?:{_DIGIT_WORD}){_EDGE}(?:(?:, | |-)(?:{_DIGIT_WORD}|oh){_EDGE})*+"),
         lambda run: "".join(_DIGITS[word] for word in re.findall("[a-z]+", run.lower())),
         DIGIT_WORDS,
     ),
