@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tablelab.functions.columns import ColumnOrName
-from tablelab.llm.learning import WEIGHTS, Example, Features, fit_by_averaging, sigmoid
+from tablelab.llm.contrast import Contrast
+from tablelab.llm.learning import WEIGHTS, Example, Features, sharded, sigmoid
 from tablelab.llm.workers import per_text, per_worker
 from tablelab.sources.outputs import MODEL, OutputFolder
 
@@ -27,6 +28,11 @@ class SparseScorer:
     slots: np.ndarray
     weights: np.ndarray
 
+    @classmethod
+    def of(cls, featurize: Callable[[str], Features], dense: np.ndarray) -> Self:
+        slots = np.flatnonzero(dense)
+        return cls(featurize, len(dense), slots, dense[slots])
+
     def probability(self, spark: SparkSession, text: ColumnOrName) -> Column:
         featurize, size = self.featurize, self.size
         dense = per_worker(spark, (self.slots, self.weights), lambda sparse: np.bincount(*sparse, minlength=size))
@@ -76,6 +82,24 @@ class Ftrl:
 
 def fit_scorer(sample: DataFrame, featurize: Callable[[str], Features], size: int, training: Ftrl) -> SparseScorer:
     """Fit to a ``bounded_sample`` whose labels lie from 0 to 1. Without rows every score is 0.5."""
-    weights = training.weights(*fit_by_averaging(sample, featurize, training.learn, (2, size), training.epochs))
-    slots = np.flatnonzero(weights)
-    return SparseScorer(featurize, size, slots, weights[slots])
+    with sharded(sample, featurize) as shards:
+        state = shards.fit(training.learn, (2, size), training.epochs)
+    return SparseScorer.of(featurize, training.weights(*state))
+
+
+def fit_detector(sample: DataFrame, featurize: Callable[[str], Features], size: int, training: Ftrl) -> SparseScorer:
+    """``fit_scorer`` for labels 0 and 1, where a few rare features are what marks a text as 1.
+
+    The features are scaled by their ``Contrast``, which is then folded into the weights. The last
+    slot must be a bias that every text has.
+    """
+    with sharded(sample, featurize) as shards:
+        contrast = Contrast(shards.texts_per_slot(size))
+        shared = sample.sparkSession.sparkContext.broadcast(contrast.counts)
+
+        def learn(state: np.ndarray, examples: Iterable[Example]) -> None:
+            training.learn(state, map(Contrast(shared.value).scale_counted, examples))
+
+        state = shards.fit(learn, (2, size), training.epochs)
+        shared.destroy()
+    return SparseScorer.of(featurize, training.weights(*state) * contrast.scales())

@@ -25,9 +25,9 @@ from tablelab.llm.learning import (
     Example,
     Features,
     bounded_sample,
-    fit_by_averaging,
     pair_hashes,
     root_frequencies,
+    sharded,
     sigmoid,
     to_slots,
 )
@@ -163,9 +163,8 @@ def fit_language_model(
     hierarchy = Hierarchy.of(sorted(row.lang for row in sample.select("lang").distinct().collect()), families)
     bits = min(SLOT_BITS, int(math.log2(MAX_WEIGHTS / max(hierarchy.columns, 1))))
     number = F.array_position(constant(hierarchy.languages, "array<string>"), F.col("lang")) - 1
-    featurize, shape = partial(character_features, bits=bits), (2**bits, hierarchy.columns)
-    weights = fit_by_averaging(sample.withColumn("label", number), featurize, hierarchy.learn, shape, epochs)
-    return LanguageModel(hierarchy, bits, weights)
+    with sharded(sample.withColumn("label", number), partial(character_features, bits=bits)) as shards:
+        return LanguageModel(hierarchy, bits, shards.fit(hierarchy.learn, (2**bits, hierarchy.columns), epochs))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: ColumnOrName = "text") -> DataFrame:

@@ -7,6 +7,8 @@ Only the model, whose size is fixed beforehand, is collected and broadcast.
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -75,26 +77,47 @@ def bounded_sample(rows: DataFrame, limit: int, per: str | None = None) -> DataF
     return marked.where("draw <= last").select(*rows.columns, "draw")
 
 
-def fit_by_averaging(
-    sample: DataFrame, featurize: Callable[[str], Features], learn: Learner, shape: tuple[int, int], epochs: int
-) -> np.ndarray:
-    """The state that ``learn`` reaches from zero on a ``bounded_sample`` of ``text`` and ``label``."""
-    state, shards = np.zeros(shape, np.float32), math.ceil(sample.count() / EXAMPLES_PER_SHARD)
-    if not shards:
+@dataclass(frozen=True)
+class Shards:
+    """The ``features`` and ``label`` of a sample's ``examples``, in ``count`` partitions."""
+
+    examples: DataFrame
+    count: int
+
+    def fit(self, learn: Learner, shape: tuple[int, int], epochs: int) -> np.ndarray:
+        """The state that ``learn`` reaches from zero."""
+        state = np.zeros(shape, np.float32)
+        for _ in range(epochs):
+            start = self.examples.sparkSession.sparkContext.broadcast(state)
+            copies = self.examples.mapInArrow(partial(_improve, start, learn), "block long, cells binary")
+            blocks = sorted(copies.groupBy("block").applyInArrow(_average, copies.schema).collect())
+            start.destroy()
+            if not blocks:
+                break
+            state = np.frombuffer(b"".join(block.cells for block in blocks), np.float32).reshape(shape)
         return state
-    dealt = sample.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int")).sortWithinPartitions("draw")
+
+    def texts_per_slot(self, size: int) -> np.ndarray:
+        """How many examples have each of ``size`` features, in one row for label 0 and one for label 1."""
+        return np.rint(self.fit(_tally, (2, size), epochs=1) * self.count)
+
+
+@contextmanager
+def sharded(sample: DataFrame, featurize: Callable[[str], Features]) -> Iterator[Shards]:
+    """Deal out a ``bounded_sample`` of ``text`` and ``label``, and hold its features for several passes."""
+    count = max(math.ceil(sample.count() / EXAMPLES_PER_SHARD), 1)
+    dealt = sample.repartitionById(count, F.pmod("draw", F.lit(count)).cast("int")).sortWithinPartitions("draw")
     features = per_text(featurize, "slots array<int>, values array<float>", "text").alias("features")
     examples = dealt.select(features, F.col("label").cast("double")).persist()
     try:
-        for _ in range(epochs):
-            start = sample.sparkSession.sparkContext.broadcast(state)
-            copies = examples.mapInArrow(partial(_improve, start, learn), "block long, cells binary")
-            blocks = sorted(copies.groupBy("block").applyInArrow(_average, copies.schema).collect())
-            state = np.frombuffer(b"".join(block.cells for block in blocks), np.float32).reshape(shape)
-            start.destroy()
+        yield Shards(examples, count)
     finally:
         examples.unpersist()
-    return state
+
+
+def _tally(counts: np.ndarray, examples: Iterable[Example]) -> None:
+    for slots, _, label in examples:
+        counts[int(label), slots] += 1
 
 
 def _improve(start: Broadcast, learn: Learner, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

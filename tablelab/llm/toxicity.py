@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import ColumnOrName
-from tablelab.llm.ftrl import Ftrl, SparseScorer, fit_scorer
+from tablelab.llm.ftrl import Ftrl, SparseScorer, fit_detector
 from tablelab.llm.learning import Features, bounded_sample, pair_hashes, to_slots, token_hashes
 from tablelab.llm.text import text_or_empty
 from tablelab.operators.relational import broadcast_if_small
@@ -19,7 +19,7 @@ BIAS_SLOT = 2**WORD_BITS + 2**PAIR_BITS
 PAIR_GAPS = (1, 2, 3)
 PAIR_VALUE = 0.3
 
-TRAINING = Ftrl(alpha=4.0, beta=1.0, l1=1.0, l2=0.0, epochs=5)
+TRAINING = Ftrl(alpha=2.0, beta=1.0, l1=0.6, l2=0.0, epochs=5)
 
 _TOKEN = re.compile(r"\w+")
 
@@ -49,13 +49,15 @@ def fit_toxicity(
 
     Sampling by class keeps far more of the rare toxic texts, and scores refer to the sample's shares.
     The sample is drawn from ``labels`` first, so no other text is shuffled. Null ids and labels are
-    ignored, an id is toxic if any of its labels is, and equal examples count once.
+    ignored, an id is toxic if any of its labels is, and equal examples count once. With only one class
+    every text is given that class, and without any label every score is 0.5.
     """
     known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("boolean").alias("label")).dropna()
     chosen = bounded_sample(known.groupBy("id").agg(F.max("label").alias("label")), examples_per_class, per="label")
     texts = docs.select(F.col(doc_id).alias("id"), text_or_empty(text).alias("text"))
     examples = texts.join(broadcast_if_small(chosen, 2 * examples_per_class), "id").select("text", "label")
-    return fit_scorer(bounded_sample(examples, examples_per_class, per="label"), word_features, BIAS_SLOT + 1, training)
+    sample = bounded_sample(examples, examples_per_class, per="label")
+    return fit_detector(sample, word_features, BIAS_SLOT + 1, training)
 
 
 def score_toxicity(docs: DataFrame, model: SparseScorer, text: ColumnOrName = "text") -> DataFrame:

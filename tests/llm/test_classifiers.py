@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelab.llm import learning, queries
+from tablelab.llm.contrast import Contrast
 from tablelab.llm.ftrl import Ftrl, SparseScorer
 from tablelab.llm.language_id import LanguageModel, fit_language_model, identify_language
-from tablelab.llm.learning import bounded_sample
-from tablelab.llm.toxicity import fit_toxicity, score_toxicity, word_features
+from tablelab.llm.learning import bounded_sample, sharded
+from tablelab.llm.toxicity import BIAS_SLOT, fit_toxicity, score_toxicity, word_features
 from tablelab.llm.weak_labels import fit_accuracies, posterior
 from tablelab.sources.outputs import OutputFolder
 from tests.llm.corpus import SYLLABLES, document, frame, prose, texts_frame, with_clashing_columns
@@ -60,6 +61,33 @@ def test_toxicity_is_recognized_in_held_out_documents(spark, data_root):
     tested = [(toxic, row) for toxic, row in labelled if row.held_out]
     assert pairwise_auc([toxic for toxic, _ in tested], [row.score for _, row in tested]) > 0.97
     assert np.mean([toxic == row.predicted for toxic, row in tested]) > 0.97
+    assert np.mean([row.predicted for toxic, row in tested if toxic]) > 0.85
+    assert np.mean([row.predicted for toxic, row in tested if not toxic]) < 0.01
+
+
+def test_texts_are_counted_exactly_across_shards(spark, monkeypatch):
+    monkeypatch.setattr(learning, "EXAMPLES_PER_SHARD", 7)
+    examples, wanted = [(prose(n, 12), n % 3 == 0) for n in range(20)], np.zeros((2, BIAS_SLOT + 1))
+    for text, label in examples:
+        wanted[int(label), word_features(text)[0]] += 1
+    with sharded(bounded_sample(spark.createDataFrame(examples, ["text", "label"]), 99), word_features) as shards:
+        assert shards.count == 3 and np.array_equal(shards.texts_per_slot(BIAS_SLOT + 1), wanted)
+
+
+def test_a_text_is_no_evidence_for_its_own_features():
+    # Of 49 texts in each class: a feature of this text alone, a telling one, a common one and the bias.
+    contrast = Contrast(np.float32([[0, 0, 30, 49], [1, 11, 30, 49]]))
+    # A class is half of the sample, so each of its texts stands for two, which come on top of the smoothing's ten.
+    assert contrast.scales() == pytest.approx([math.log(12 / 10), math.log(32 / 10), 0, 1])
+    slots, values, _ = contrast.scale_counted((np.arange(4), np.ones(4), 1.0))
+    assert dict(zip(slots, values)) == pytest.approx({1: math.log(30 / 10), 3: 1})
+
+
+@pytest.mark.parametrize("toxic", [0, 1])
+def test_labels_of_one_class_give_every_text_that_class(spark, toxic):
+    docs = texts_frame(spark, [None, *map(prose, range(30))])
+    model = fit_toxicity(docs, spark.range(20).selectExpr("id AS doc_id", f"{toxic} AS toxic"))
+    assert_same_rows(score_toxicity(docs, model).select("predicted").distinct(), [(toxic,)])
 
 
 def test_skip_grams_tell_texts_with_the_same_words_apart(spark, monkeypatch):
