@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.columns import ColumnOrName, array_lookup, as_column, quoted
 from tablelab.operators.quantiles import Frequencies, tukey_fences
-from tablelab.operators.relational import join_per_group, look_up_per_group
+from tablelab.operators.relational import look_up_per_group
 
 # A value this close to a bin edge or a fence counts as lying on it, whatever the last bits say.
 EDGE_TOLERANCE = 1e-9
@@ -65,9 +65,8 @@ def box_stats(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
     """
     counts = Frequencies.of(df.where(F.isnotnull(value)), keys, value)
     figures = ["n", "mean", "std", "min_value", "q1", "median", "q3", "max_value"]
-    summary = counts.summary().select(*keys, *figures)
     return (
-        join_per_group(counts.table.withColumnRenamed("n", "copies"), summary, keys)
+        counts.beside(counts.summary().select(*keys, *figures))
         .withColumn("outlier", is_outside("value", *tukey_fences(F.col("q1"), F.col("q3"))))
         .groupBy(*keys)
         .agg(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import ColumnOrName, constant
-from tablelab.operators.relational import look_up_per_group
+from tablelab.operators.relational import broadcast_if_small, join_per_group, look_up_per_group
 from tablelab.session import max_rows_per_task
 from tablelab.workspace import checkpoint
 
@@ -83,7 +83,7 @@ class OrderedGroups:
         if self.ranges:
             rows = checkpoint(rows.withColumn("_opens", F.row_number().over(self._piece()) == 1))
             beyond = F.lead(own).over(Window.partitionBy(*self.keys).orderBy("_range")).alias("_beyond")
-            rows = look_up_per_group(rows, rows.where("_opens").select(*self._pieces(), beyond), self._pieces())
+            rows = self._per_piece(rows, rows.where("_opens").select(*self._pieces(), beyond))
             rows = rows.withColumn("_next", F.coalesce("_next", "_beyond")).drop("_opens", "_beyond")
         return replace(self, rows=rows.withColumns(derived).drop("_next"))
 
@@ -99,7 +99,11 @@ class OrderedGroups:
         sums = self.rows.groupBy(*self._pieces()).agg(*(F.sum(name).alias(name) for name in measures))
         offsets = sums.withColumns(before | totals).drop(*measures)
         shifted = {f"{name}_running": F.col(f"{name}_running") + F.col(f"_{name}_before") for name in measures}
-        return look_up_per_group(within, offsets, self._pieces()).withColumns(shifted).drop("_range", *before)
+        return self._per_piece(within, offsets).withColumns(shifted).drop("_range", *before)
+
+    def _per_piece(self, rows: DataFrame, figures: DataFrame) -> DataFrame:
+        """Add each piece's figures. No piece is too large for a task, so the join needs no salt."""
+        return join_per_group(rows, broadcast_if_small(checkpoint(figures)), self._pieces())
 
     def _pieces(self) -> list[str]:
         return [*self.keys, "_range"] if self.ranges else list(self.keys)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tablelab.functions.columns import ColumnOrName, as_column, constant, quoted
 from tablelab.operators.cells import Cells
 from tablelab.operators.ordering import running_totals
+from tablelab.operators.relational import join_per_group, look_up_per_group
+from tablelab.session import max_rows_per_task
 from tablelab.workspace import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -59,6 +61,11 @@ class Frequencies:
         """The frequencies that the data would have after ``change``, an expression of ``value``."""
         return replace(self, table=_regroup(self.table, self.keys, change, F.sum("n")))
 
+    def beside(self, figures: DataFrame) -> DataFrame:
+        """Each ``value`` with its number of ``copies`` and the ``figures`` of its group."""
+        join = join_per_group if self.size <= max_rows_per_task(self.table.sparkSession) else look_up_per_group
+        return join(self.table.withColumnRenamed("n", "copies"), figures, self.keys)
+
     def summary(self, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
         """Describe each group. Statistics that the caller does not select are not computed.
 

@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tablelab.operators.relational import dimension_joiner
+from tablelab.operators.relational import dimension_joiner, join_salted
 from tablelab.session import shuffle_partitions
+from tablelab.workspace import checkpoint
 
 # Scores that agree to this many places are tied, so the order of summation cannot change a ranking.
 TIE_PLACES = 9
@@ -69,7 +70,7 @@ class Recommender:
         """Per request with picks, its one ``hidden`` item's ``score``, and its ``rank`` if it is recommended."""
         pairs = self._known(picks).join(hidden.selectExpr("request", "item AS hidden"), "request")
         pairs = pairs.withColumns({"item_a": F.least("item", "hidden"), "item_b": F.greatest("item", "hidden")})
-        valued = pairs.join(self._similarities, list(_PAIR), "left")
+        valued = join_salted(checkpoint(pairs), self._similarities, _PAIR)
         by_request = valued.groupBy("request", F.col("hidden").alias("item"))
         scores = by_request.agg(F.zeroifnull(F.sum("similarity")).alias("score"))
         return scores.join(self.recommend(picks, top_n).drop("score"), ["request", "item"], "left")

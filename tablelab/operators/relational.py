@@ -1,5 +1,6 @@
 """Joins, shares and last-write-wins, arranged so that one heavy key does not stall them."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 from functools import reduce
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tablelab.functions.columns import constant, quoted
 from tablelab.functions.dates import epoch_micros
 from tablelab.functions.numbers import round_half_even
-from tablelab.session import max_broadcast_bytes
+from tablelab.session import max_broadcast_bytes, shuffle_partitions
 from tablelab.workspace import checkpoint
 
 # What a row and a field take in a broadcast hash table, apart from the bytes of their text.
@@ -24,6 +25,7 @@ _TO_ORDINAL = {"date": F.unix_date, "timestamp_ntz": epoch_micros}
 _DECIMAL_BITS = 126
 
 _DIMENSION_SALTS = 32
+_BUCKETS_PER_TASK = 8
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
@@ -119,7 +121,7 @@ def dimension_joiner(dimension: DataFrame, max_rows: int | None = None) -> Calla
 def join_per_group(df: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of ``figures``, which has one row per group; null is a key like any other.
 
-    Adaptive execution broadcasts the figures if they turn out small and splits a heavy key if not.
+    This plain join is for a ``df`` with few rows per group; ``look_up_per_group`` takes any.
     Without keys the single row of figures is attached as a scalar subquery.
     """
     if not keys:
@@ -132,7 +134,28 @@ def join_per_group(df: DataFrame, figures: DataFrame, keys: Sequence[str]) -> Da
 
 def look_up_per_group(df: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``join_per_group`` for a large ``df``, which is not shuffled at all when the figures are few."""
-    return join_per_group(df, broadcast_if_small(checkpoint(figures)) if keys else figures, keys)
+    if not keys:
+        return join_per_group(df, figures, keys)
+    figures = checkpoint(figures)
+    return join_per_group(df, F.broadcast(figures), keys) if fits_broadcast(figures) else join_salted(df, figures, keys)
+
+
+def join_salted(df: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``join_per_group`` that deals the rows of a heavy group out to many tasks. ``df`` is read twice.
+
+    The keys are counted in hash buckets, a few per task. A bucket gets one salt for every fair share
+    of rows that it holds, and only the figures of a bucket with several salts are copied.
+    """
+    tasks = shuffle_partitions(df.sparkSession)
+    buckets = _BUCKETS_PER_TASK * tasks
+    bucket = F.pmod(F.xxhash64(*(F.col(key).cast(df.schema[key].dataType) for key in keys)), F.lit(buckets))
+    sizes = dict(df.groupBy(bucket).count().collect())
+    fair_share = max(sum(sizes.values()) / tasks, 1)
+    per_bucket = [math.ceil(sizes.get(number, 1) / fair_share) for number in range(buckets)]
+    salts = F.get(constant(per_bucket, "array<bigint>"), bucket.cast("int"))
+    dealt = df.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id()), salts))
+    copies = figures.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_per_group(dealt, copies, [*keys, "_salt"]).drop("_salt")
 
 
 def with_share(counts: DataFrame, measure: str, keys: Sequence[str] = ()) -> DataFrame:
