@@ -1,9 +1,10 @@
 """Transducers that undo the disguises of identifiers and remember where every character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 # Cyrillic and Greek letters, dashes and stops, under the ASCII character that they look like.
@@ -14,10 +15,19 @@ LOOK_ALIKES = {
     "O": "ОΟ", "P": "РΡ", "S": "Ѕ", "T": "ТΤ", "X": "ХΧ", "Y": "Υ", "Z": "Ζ",
     "-": "‐‑‒–−", ".": "。｡",
 }
-DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# The words for 0 to 9 and for the dot between the parts of a number, by language.
+NUMBER_WORDS = {
+    "en": "zero one two three four five six seven eight nine dot".split(),
+    "de": "null eins zwei drei vier fünf sechs sieben acht neun punkt".split(),
+    "es": "cero uno dos tres cuatro cinco seis siete ocho nueve punto".split(),
+    "fr": "zéro un deux trois quatre cinq six sept huit neuf point".split(),
+}
+# Endings that mark a domain even when its dots stand between spaces, as those of sentences can.
+TOP_LEVEL_DOMAINS = ("com", "edu", "gov", "net", "org")
 
 _ASCII_TWINS = {twin: plain for plain, twins in LOOK_ALIKES.items() for twin in twins}
-_DIGITS = {word: str(value) for value, word in enumerate(DIGIT_WORDS)} | {"oh": "0"}
+_SIGNS = {word: sign for words in NUMBER_WORDS.values() for word, sign in zip(words, "0123456789.")} | {"oh": "0"}
+_REPEATS = {"": 1, "double ": 2, "triple ": 3}
 _LETTERS_AS_DIGITS = str.maketrans("OoIl", "0011")
 
 # A replacement that moved characters: its start and end in the output, then in the input.
@@ -28,12 +38,12 @@ Edit = tuple[int, int, int, int]
 class Transducer:
     """Replaces every match of ``pattern`` by ``rewrite`` of it.
 
-    A text is scanned only if its lower-case form holds one of the ``cues``, which is much cheaper to see.
+    A text is scanned only if ``cue`` holds for its lower-case form, which is much cheaper to see.
     """
 
     pattern: re.Pattern
     rewrite: Callable[[str], str]
-    cues: Sequence[str] = ("",)
+    cue: Callable[[str], object] = bool
 
     def apply(self, text: str) -> tuple[str, list[Edit]]:
         edits, growth = [], 0
@@ -82,6 +92,19 @@ def _fold(character: str) -> str:
     return plain if len(plain) == 1 and plain.isascii() else character
 
 
+def _read_number(spelled: str) -> str:
+    words = re.findall(r"(double |triple )?(\w+)", spelled.lower())
+    return "".join(_SIGNS[word] * _REPEATS[repeat] for repeat, word in words)
+
+
+def _holds(*parts: str) -> Callable[[str], bool]:
+    return lambda text: any(part in text for part in parts)
+
+
+def _one_of(words: Iterable[str]) -> str:
+    return f"(?:{'|'.join(words)})"
+
+
 def _enclosed(word: str) -> str:
     return rf" ?[\[({{<] ?(?:{word}) ?[\])}}>] ?"
 
@@ -92,28 +115,44 @@ def _words(pattern: str) -> re.Pattern:
 
 # The edge of a word, in which accented letters count as letters.
 _EDGE = r"(?u:\b)"
-_DIGIT_WORD = "|".join(DIGIT_WORDS)
-_DOT = _enclosed(r"dot|\.") + r"| dot |_dot_|-dot-"
+_ENGLISH_DIGITS = NUMBER_WORDS["en"][:10]
+_ENGLISH_DIGIT = _one_of(_ENGLISH_DIGITS)
+_ANY_DIGIT = "(?:double |triple )?" + _one_of(word for word, sign in _SIGNS.items() if sign != ".") + _EDGE
+_ANY_DOT = _one_of(word for word, sign in _SIGNS.items() if sign == ".")
+_SPACED_DOT = rf" \. (?=(?:[\w-]{{1,63}} \. ){{0,3}}{_one_of(TOP_LEVEL_DOMAINS)}{_EDGE})"
+_DOT = _enclosed(rf"{_ANY_DOT}|\.") + rf"| dot |_dot_|-dot-|{_SPACED_DOT}"
 # A bare "at" is an everyday word, so it counts only before a domain whose dot is disguised too.
 _BARE_AT = rf" at (?!(?:an?|the|this|that|each|every) )(?=[\w.-]{{1,255}}?(?:{_DOT})\w)"
-_AT = _enclosed("at|@") + rf"| @ |_at_|-at-|{_BARE_AT}|(?-i: AT (?<=[a-z0-9] AT )(?=[a-z]))"
+_AT = _enclosed("at|arroba|arobase|@") + rf"| @ |_at_|-at-|{_BARE_AT}|(?-i: AT (?<=[a-z0-9] AT )(?=[a-z]))"
 
 TRANSDUCERS = (
+    # Characters escaped as in HTML, and the at sign as in a URL.
+    Transducer(re.compile("&(?:#[0-9]{2,6}|#[xX][0-9a-fA-F]{2,5}|commat|period|plus);"), html.unescape, _holds("&")),
+    Transducer(_words("%40(?=[a-z])"), lambda _: "@", _holds("%40")),
     # Soft hyphens, zero-width characters and direction marks.
     Transducer(re.compile("[\u00ad\u200b-\u200f\u2060\ufeff]"), lambda _: ""),
     # Accented Latin letters disguise nothing and are passed over.
     Transducer(re.compile("[^\x00-\x7fÀ-ɏ][^\x00-\x7f]*"), lambda run: "".join(map(_fold, run))),
+    # Words such as "un", "dos" and "oh" are too common to be read as digits unless four stand in a row.
+    Transducer(
+        _words(rf"{_EDGE}{_ANY_DIGIT}(?:(?: {_ANY_DOT} |, | |-){_ANY_DIGIT}){{3,}}+"),
+        _read_number,
+        re.compile(f"[ -]{_one_of(_SIGNS)},?[ -]{_one_of([*_SIGNS, 'double', 'triple'])}").search,
+    ),
     Transducer(
-        _words(rf"{_EDGE}(?:{_DIGIT_WORD}){_EDGE}(?:(?:, | |-)(?:{_DIGIT_WORD}|oh){_EDGE})*+"),
-        lambda run: "".join(_DIGITS[word] for word in re.findall("[a-z]+", run.lower())),
-        DIGIT_WORDS,
+        _words(rf"{_EDGE}{_ENGLISH_DIGIT}{_EDGE}(?:(?:, | |-)(?:{_ENGLISH_DIGIT}|oh){_EDGE})*+"),
+        _read_number,
+        _holds(*_ENGLISH_DIGITS),
     ),
-    Transducer(_words(r"\bplus ?(?=[0-9])"), lambda _: "+", ["plus"]),
+    Transducer(_words(r"\bplus ?(?=[0-9])"), lambda _: "+", _holds("plus")),
     Transducer(
-        re.compile(r"\b[OoIl]*+[0-9][0-9OoIl]*+\b"), lambda number: number.translate(_LETTERS_AS_DIGITS), "0123456789"
+        re.compile(r"\b[OoIl]*+[0-9][0-9OoIl]*+\b"),
+        lambda number: number.translate(_LETTERS_AS_DIGITS),
+        _holds(*"0123456789"),
     ),
-    Transducer(_words(_AT), lambda _: "@", ["at", "@"]),
-    Transducer(_words(_DOT), lambda _: ".", ["dot", "[", "(", "{", "<"]),
+    Transducer(_words(r" \. (?<=[0-9] \. )(?=[0-9])"), lambda _: ".", _holds(" . ")),
+    Transducer(_words(_AT), lambda _: "@", _holds("at", "arroba", "arobase", "@")),
+    Transducer(_words(_DOT), lambda _: ".", _holds("dot", " . ", *"[({<")),
 )
 
 
@@ -121,7 +160,7 @@ def normalize(text: str, transducers: Sequence[Transducer] = TRANSDUCERS) -> Nor
     """Run the transducers one after the other."""
     edits, lowered = [], text.lower()
     for transducer in transducers:
-        if any(cue in lowered for cue in transducer.cues):
+        if transducer.cue(lowered):
             rewritten, moved = transducer.apply(text)
             if rewritten != text:
                 text, lowered = rewritten, rewritten.lower()
