@@ -22,8 +22,8 @@ from tablelab.llm.queries import (
     tokenizer_file,
 )
 from tablelab.llm.sentence_pieces import encode_pieces
+from tablelab.llm.stages import run_stages
 from tablelab.session import build_session
-from tablelab.workspace import stage
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,20 +63,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each reads what the one before it stored in the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. A rerun with the same ``work_dir`` skips those that had finished."""
+    return run_stages(STAGES, read_documents(spark, sf_dir), sf_dir, work_dir)
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mask, mix and tokenize a corpus.")
     parser.add_argument("--input", required=True, help="folder that holds documents.parquet")
     parser.add_argument("--output", required=True, help="new folder for the token ids")
+    parser.add_argument("--work-dir", help="folder for the stages' tables, from which a failed run can resume")
     chosen = parser.parse_args()
-    run(build_session(), chosen.input).write.parquet(chosen.output)
+    run(build_session(), chosen.input, chosen.work_dir).write.parquet(chosen.output)
 
 
 if __name__ == "__main__":
