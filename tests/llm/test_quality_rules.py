@@ -5,9 +5,10 @@ import numpy as np
 import pytest
 
 from tablelab.llm.quality_rules import filter_by_quality, fit_beta_prior, judge_documents, url_host
+from tablelab.llm.quality_rules_sql import QUALITY_VERDICTS
 from tablelab.llm.queries import quality_verdicts
-from tests.llm.corpus import document, frame, prose, texts_frame, with_clashing_columns, words_of
-from tests.support import assert_same_rows, read_rows
+from tests.llm.corpus import document, frame, prose, texts_frame, with_clashing_columns, words_of, write_corpus
+from tests.support import assert_matches_sql, assert_same_rows, read_rows
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -31,6 +32,15 @@ def test_counts_equal_brute_force(spark, corpus):
     wanted = [(row["doc_id"], *counts_by_hand(row["text"])) for row in read_rows(corpus, "documents")]
     assert_same_rows(verdicts.select("doc_id", *COUNTS), wanted)
     assert verdicts.where("kept IS NULL OR (kept AND base_failed)").isEmpty()
+    assert_matches_sql(verdicts, corpus, QUALITY_VERDICTS)
+
+
+def test_shrunk_rates_and_rejections_equal_the_sql(spark, tmp_path):
+    rows = [row for number in range(30) for row in host(f"site {number}", 2 + number % 7, number % 3)]
+    data_dir = write_corpus(tmp_path, [*rows, *host("spam", 5, 25), *host(None, 2, 20)])
+    verdicts = quality_verdicts(spark, data_dir)
+    assert verdicts.where("host_rejected").count() == 30
+    assert_matches_sql(verdicts, data_dir, QUALITY_VERDICTS)
 
 
 def test_overlapping_repeats_count_each_word_once(spark):
