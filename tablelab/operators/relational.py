@@ -148,7 +148,9 @@ def join_salted(df: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataF
     """
     tasks = shuffle_partitions(df.sparkSession)
     buckets = _BUCKETS_PER_TASK * tasks
-    bucket = F.pmod(F.xxhash64(*(F.col(key).cast(df.schema[key].dataType) for key in keys)), F.lit(buckets))
+    # Equal numbers of different types hash differently, so both sides use the types of the rows.
+    typed = (F.col(key).cast(field.dataType) for key, field in zip(keys, df.select(*keys).schema))
+    bucket = F.pmod(F.xxhash64(*typed), F.lit(buckets))
     sizes = dict(df.groupBy(bucket).count().collect())
     fair_share = max(sum(sizes.values()) / tasks, 1)
     per_bucket = [math.ceil(sizes.get(number, 1) / fair_share) for number in range(buckets)]
