@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.columns import ColumnOrName
 from tablelab.llm.ftrl import Ftrl, SparseScorer, fit_detector
-from tablelab.llm.learning import Features, bounded_sample, pair_hashes, to_slots, token_hashes
+from tablelab.llm.learning import Features, bounded_sample, pair_hashes, sigmoid, to_slots, token_hashes
 from tablelab.llm.text import text_or_empty
+from tablelab.llm.workers import per_text, per_worker
 from tablelab.operators.relational import broadcast_if_small
 
 # Words have slots of their own, so that the far more numerous pairs never share a word's weight.
@@ -18,6 +19,8 @@ BIAS_SLOT = 2**WORD_BITS + 2**PAIR_BITS
 # Neighbours are bigrams; pairs with one or two words between them are skip-grams.
 PAIR_GAPS = (1, 2, 3)
 PAIR_VALUE = 0.3
+# The narrowest window that is scored on its own.
+WINDOW_WORDS = 200
 
 TRAINING = Ftrl(alpha=2.0, beta=1.0, l1=0.6, l2=0.0, epochs=5)
 
@@ -26,11 +29,9 @@ _TOKEN = re.compile(r"\w+")
 
 def word_features(text: str) -> Features:
     """Which lower-case words and pairs of nearby words occur, scaled down gently in a long text."""
-    words = token_hashes(" ".join(_TOKEN.findall(text.lower())).encode().split())
-    pairs = np.concatenate([pair_hashes(words, words, gap) for gap in PAIR_GAPS])
-    found = [to_slots(words, WORD_BITS), to_slots(pairs, PAIR_BITS) + 2**WORD_BITS, np.int32([BIAS_SLOT])]
-    slots, _ = np.unique(np.concatenate(found), return_counts=True)
-    values = np.where(slots < 2**WORD_BITS, np.float32(1), np.float32(PAIR_VALUE)) / (1 + len(words) / 200) ** 0.5
+    found = _slots_by_gap(text)
+    slots, _ = np.unique(np.concatenate([*found, np.int32([BIAS_SLOT])]), return_counts=True)
+    values = _values(slots) / _damping(len(found[0]))
     values[-1] = 1
     return slots, values
 
@@ -63,8 +64,49 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: SparseScorer, text: ColumnOrName = "text") -> DataFrame:
     """Add ``score``, the probability that the text is toxic, and ``predicted``, 1 from 0.5 up and else 0.
 
+    A text scores as its worst window, so harmless words around a toxic passage do not hide it. Windows
+    overlap by half and cover the text. They have ``WINDOW_WORDS`` words, twice as many and so on up to the
+    whole text, so evidence that is spread out adds up too.
+
     Only the text counts, and all of it, so repeated rows score alike. A null or empty text gets the
     model's base rate. Columns with these names are replaced, and an empty table stays empty.
     """
-    scored = docs.withColumn("score", model.probability(docs.sparkSession, text))
+    size, sparse = model.size, (model.slots, model.weights)
+    weights = per_worker(docs.sparkSession, sparse, lambda shared: np.bincount(*shared, minlength=size))
+    scored = docs.withColumn("score", per_text(lambda one: sigmoid(_highest_margin(one, weights())), "double", text))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def _slots_by_gap(text: str) -> list[np.ndarray]:
+    """The slots of the words, and then those of the pairs at each gap, all in text order."""
+    words = token_hashes(" ".join(_TOKEN.findall(text.lower())).encode().split())
+    pairs = (to_slots(pair_hashes(words, words, gap), PAIR_BITS) + 2**WORD_BITS for gap in PAIR_GAPS)
+    return [to_slots(words, WORD_BITS), *pairs]
+
+
+def _values(slots: np.ndarray) -> np.ndarray:
+    return np.where(slots < 2**WORD_BITS, np.float32(1), np.float32(PAIR_VALUE))
+
+
+def _damping(n_words: int | np.ndarray) -> float | np.ndarray:
+    return (1 + n_words / 200) ** 0.5
+
+
+def _highest_margin(text: str, weights: np.ndarray) -> float:
+    """The highest margin that the ``word_features`` of any window have. Only features with a weight are visited."""
+    found = _slots_by_gap(text)
+    places = [np.flatnonzero(weights[slots]) for slots in found]
+    hits = np.concatenate([slots[at] for slots, at in zip(found, places)])
+    first, last = np.concatenate(places), np.concatenate([at + gap for at, gap in zip(places, (0, *PAIR_GAPS))])
+    n_words, stride, highest = len(found[0]), WINDOW_WORDS // 2, -np.inf
+    while True:
+        starts = np.arange(0, max(n_words - stride, 1), stride)
+        # A feature begins in two windows, and counts once in each of them that also holds its end.
+        homes = first // stride - np.array([[0], [1]])
+        inside = (homes >= 0) & (homes < len(starts)) & (last < (homes + 2) * stride)
+        windows, slots = np.divmod(np.unique((homes * len(weights) + hits)[inside]), len(weights))
+        evidence = np.bincount(windows, weights[slots] * _values(slots), len(starts))
+        highest = max(highest, (evidence / _damping(np.minimum(n_words - starts, 2 * stride))).max())
+        if len(starts) == 1:
+            return highest + weights[BIAS_SLOT]
+        stride *= 2

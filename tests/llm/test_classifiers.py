@@ -105,6 +105,33 @@ def test_skip_grams_tell_texts_with_the_same_words_apart(spark, monkeypatch):
     assert np.array_equal(fit_toxicity(docs.repartition(5), labels).weights, model.weights)
 
 
+def test_a_toxic_passage_is_found_anywhere_in_a_long_text(spark):
+    # The insult is made up for the test.
+    insult, clean = "you soggy turnip", prose(-1, 20_000).split()
+    examples = texts_frame(spark, [f"{prose(n, 150)} {insult * (n % 2)}" for n in range(300)])
+    model = fit_toxicity(examples, spark.range(300).selectExpr("id AS doc_id", "id % 2 AS toxic"))
+    toxic = [" ".join([*clean[:place], insult, *clean[place:]]) for place in (0, 199, 9_999, 20_000)]
+    docs = texts_frame(spark, [" ".join(clean), *toxic, f"{insult} " * 7_000])
+    assert [row.predicted for row in score_toxicity(docs, model).orderBy("doc_id").collect()] == [0, 1, 1, 1, 1, 1]
+
+
+def test_toxicity_is_that_of_the_worst_window_or_of_the_whole_text(spark):
+    chance = np.random.default_rng(1)
+    weights = chance.normal(0, 0.2, BIAS_SLOT + 1) * (chance.random(BIAS_SLOT + 1) < 0.3)
+    weights[BIAS_SLOT] = -2
+
+    def by_hand(words: list[str]) -> float:
+        windows = [words]
+        for half in (100, 200, 400, 800):
+            windows += [words[start : start + 2 * half] for start in range(0, len(words) - half, half)]
+        features = (word_features(" ".join(window)) for window in windows)
+        return max(learning.sigmoid(weights[slots] @ values) for slots, values in features)
+
+    texts = [prose(n, n) for n in (0, 1, 3, 199, 200, 201, 300, 301, 400, 401, *range(450, 3200, 150))]
+    scored = score_toxicity(texts_frame(spark, texts), SparseScorer.of(word_features, weights)).orderBy("doc_id")
+    assert [row.score for row in scored.collect()] == pytest.approx([by_hand(text.split()) for text in texts], abs=1e-6)
+
+
 def test_ftrl_equals_the_published_steps():
     chance, ftrl = np.random.default_rng(1), Ftrl(alpha=0.5, beta=1.0, l1=0.7, l2=0.3, epochs=1)
     examples = [(chance.choice(12, 4, replace=False), chance.random(4), float(n % 3 == 0)) for n in range(200)]
