@@ -4,6 +4,9 @@ A sketch holds every shingle hash that lies in a fixed lowest fraction of the ha
 with its text, and a shingle is either in the sketches of all texts that have it or in none. So
 sketches merge by union, and the share of a paragraph that is found in a book is estimated as well
 as between texts of one size. Everything here is built from Spark's own functions.
+
+A short text has too few hashes in that sample, or none. Its sketch therefore also lists all of its
+hashes, with the sign bit set to keep them apart from the sample, and short texts are compared exactly.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +19,11 @@ from tablelab.workspace import checkpoint
 
 FRACTION = 1 / 8
 SHINGLE_WORDS = 5
+# A text with a smaller sample than this is short.
+MIN_SAMPLE = 8
 
 _LARGEST_HASH = 2**63 - 1
+_SIGN_BIT = -(2**63)
 
 
 def add_sketch(
@@ -29,34 +35,57 @@ def add_sketch(
 ) -> DataFrame:
     """Add each text's sketch, an ascending array of distinct hashes.
 
-    A text with fewer words than a shingle is one shingle. A null or blank text has an empty sketch,
-    as a short text may, and a long text's sketch is never cut off. Equal texts, and so repeated rows,
-    have equal sketches. A column called ``name`` is replaced, and an empty table stays empty.
+    A text with fewer words than a shingle is one shingle. Only a null or blank text has an empty sketch,
+    and a long text's sketch is never cut off. Equal texts, and so repeated rows, have equal sketches.
+    A column called ``name`` is replaced, and an empty table stays empty.
     """
+    return docs.withColumn(name, sketch_of(text, fraction, shingle_words))
+
+
+def sketch_of(text: ColumnOrName, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The column that ``add_sketch`` adds. At a ``fraction`` of 1 the sample is complete, and nothing is listed."""
 
     def shingles(words: Column) -> Column:
         whole = F.when(F.size(words) > 0, F.array(F.xxhash64(words))).otherwise(F.array())
         return F.when(F.size(words) >= shingle_words, window_hashes(words, shingle_words)).otherwise(whole)
 
-    retained = coarsen(once(split_words(text), shingles), fraction)
-    return docs.withColumn(name, F.sort_array(F.array_distinct(F.transform(retained, _without_sign))))
+    def retained(hashes: Column) -> Column:
+        sample = F.array_distinct(F.transform(F.filter(hashes, lambda value: _within(value, fraction)), _without_sign))
+        if fraction == 1:
+            return sample
+        listed = F.transform(hashes, lambda value: value.bitwiseOR(_SIGN_BIT))
+        return once(sample, lambda kept: F.when(F.size(kept) < MIN_SAMPLE, F.array_union(kept, listed)).otherwise(kept))
+
+    return F.sort_array(once(once(split_words(text), shingles), retained))
+
+
+def is_short(sketch: ColumnOrName) -> Column:
+    """Whether a sketch lists all hashes of its text, because the sample has too few for a good estimate."""
+    return (F.size(sketch) == 0) | (F.get(sketch, 0) < 0)
 
 
 def coarsen(sketch: ColumnOrName, fraction: float) -> Column:
-    """The sketch that the same text has at a smaller ``fraction``."""
-    if not 0 < fraction <= 1:
-        raise ValueError("The fraction must be above 0 and at most 1.")
-    return F.filter(sketch, lambda value: _without_sign(value) <= int(fraction * 2**63) - 1)
+    """The sketch with its sample cut down to a smaller ``fraction``. A list is kept, but none is added."""
+    return F.filter(sketch, lambda value: (value < 0) | _within(value, fraction))
 
 
 def merge(one: ColumnOrName, other: ColumnOrName) -> Column:
     """The sketch of the shingles of both texts."""
-    return F.sort_array(F.array_union(one, other))
+    both = F.sort_array(F.array_union(one, other))
+    short = is_short(one) & is_short(other) & (F.size(_sample(both)) < MIN_SAMPLE)
+    return F.when(short, both).otherwise(_sample(both))
 
 
 def containment(part: ColumnOrName, whole: ColumnOrName) -> Column:
-    """The estimated share of the shingles of ``part`` that ``whole`` has; null if ``part`` is empty."""
-    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
+    """The share of the shingles of ``part`` that ``whole`` has: exact if both are short, and else estimated.
+
+    It is null if ``part`` is empty, or if ``whole`` is long and ``part`` has no hash in the sample.
+    """
+
+    def share(hashes: Column) -> Column:
+        return F.try_divide(F.size(F.array_intersect(hashes, whole)), F.size(hashes))
+
+    return F.when(is_short(part) & is_short(whole), share(_listed(part))).otherwise(share(_sample(part)))
 
 
 def merge_all(sketched: DataFrame, sketch: ColumnOrName = "sketch") -> DataFrame:
@@ -69,12 +98,16 @@ def containment_in(
 ) -> DataFrame:
     """Per ``doc_id``, the estimated ``containment`` of its text in a whole collection, given by ``merge_all``.
 
-    Rows with one id, null included, are taken together. An id with an empty sketch gets null.
+    Rows with one id, null included, are taken together. An id with no hash in the sample gets 1 if the
+    collection's short texts have all of its shingles. Otherwise, and with an empty sketch, it gets null.
     """
     hashes = checkpoint(sketched.select(doc_id, sketch).toDF("doc_id", "sketch"))
     hashes = hashes.select("doc_id", F.explode_outer("sketch").alias("hash"))
     found = look_up(hashes, checkpoint(merged.withColumn("known", F.lit(True))), {"hash": "hash"}, "doc_id", "entry")
-    return found.groupBy("doc_id").agg(F.try_divide(F.count("entry"), F.count("hash")).alias("containment"))
+    sampled = F.col("hash") >= 0
+    estimate = F.try_divide(F.count_if(sampled & F.isnotnull("entry")), F.count_if(sampled))
+    copied = F.when(F.try_divide(F.count("entry"), F.count("hash")) == 1, 1.0)
+    return found.groupBy("doc_id").agg(F.coalesce(estimate, copied).alias("containment"))
 
 
 def to_hex(sketch: ColumnOrName) -> Column:
@@ -82,5 +115,19 @@ def to_hex(sketch: ColumnOrName) -> Column:
     return F.lower(F.concat_ws("", F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0"))))
 
 
+def _sample(sketch: ColumnOrName) -> Column:
+    return F.filter(sketch, lambda value: value >= 0)
+
+
+def _listed(sketch: ColumnOrName) -> Column:
+    return F.filter(sketch, lambda value: value < 0)
+
+
+def _within(value: Column, fraction: float) -> Column:
+    if not 0 < fraction <= 1:
+        raise ValueError("The fraction must be above 0 and at most 1.")
+    return _without_sign(value) <= int(fraction * 2**63) - 1
+
+
 def _without_sign(value: Column) -> Column:
     return value.bitwiseAND(_LARGEST_HASH)

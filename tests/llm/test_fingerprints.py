@@ -56,3 +56,32 @@ def test_a_text_is_found_in_the_merged_sketch_of_a_collection(spark, any_size):
     wanted = [len(shingles(text) & known) / len(shingles(text)) if text else None for text in texts]
     probes, collection = (add_sketch(texts_frame(spark, rows), fraction=1) for rows in (texts, library))
     assert_same_rows(containment_in(probes.union(probes), merge_all(collection)), list(enumerate(wanted)))
+
+
+def test_short_texts_are_compared_exactly(spark):
+    texts = [prose(number, 1 + number % 20) for number in range(60)]
+    pairs = [(text, other) for text in texts for other in (text, f"{text[:-1]} and so on", prose(-99, 7))]
+    sketched = add_sketch(add_sketch(spark.createDataFrame(pairs, ["one", "other"]), "one", "a"), "other", "b")
+    wanted = [(one, other, len(shingles(one) & shingles(other)) / len(shingles(one))) for one, other in pairs]
+    assert_same_rows(sketched.select("one", "other", containment("a", "b")), wanted)
+
+
+def test_copies_of_short_texts_are_found_in_a_collection(spark):
+    copies = add_sketch(texts_frame(spark, [prose(number, 1 + number % 20) for number in range(60)]))
+    assert_same_rows(containment_in(copies, merge_all(copies)), [(number, 1.0) for number in range(60)])
+
+
+def test_shingles_that_a_long_text_did_not_keep_do_not_count_as_missing(spark):
+    book = prose(1, 2000)
+    quotes = add_sketch(texts_frame(spark, [" ".join(words_of(book)[at : at + 10]) for at in range(0, 400, 10)]))
+    paired = add_sketch(quotes, F.lit(book), "book").select("doc_id", containment("sketch", "book")).collect()
+    assert {share for _, share in paired} == {1.0, None}
+    assert_same_rows(containment_in(quotes, merge_all(add_sketch(texts_frame(spark, [book])))), paired)
+
+
+def test_sketches_of_short_parts_merge_into_that_of_the_whole(spark):
+    texts = [words_of(prose(length, length)) for length in range(11, 200, 3)]
+    docs = spark.createDataFrame([tuple(map(" ".join, (text[:10], text[6:], text))) for text in texts], list("abc"))
+    for name in "abc":
+        docs = add_sketch(docs, name, name)
+    assert all(merged == whole for merged, whole in docs.select(merge("a", "b"), "c").collect())
