@@ -6,7 +6,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelab.llm.fill_in_middle import FillInMiddle
 from tablelab.llm.language_id import fit_language_model, identify_language
+from tablelab.llm.minhash import MinHashDuplicates
 from tablelab.llm.mixing import Mix
 from tablelab.llm.pii import KINDS, find_pii
 from tablelab.llm.quality_classifier import fit_quality_model, score_quality
@@ -22,6 +24,7 @@ WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 1
 PIECE_MODEL = "piece_bpe_32k.model"
 
 NEAR_DUPLICATES = NearDuplicates(shingle_words=3, max_distance=2)
+SIMILAR_SETS = MinHashDuplicates(shingle_words=3, similarity=0.85)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +133,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rule_failed", "host_failure_rate", "host_rejected")
 
 
+def fill_in_middle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for infilling, with digests of its rearranged text and of what that restores."""
+    infilling = FillInMiddle()
+    restored = infilling.restore(infilling.transform(read_documents(spark, data_dir)))
+    return restored.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def minhash_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest id among those that similar shingles connect it to."""
+    return SIMILAR_SETS.groups(read_documents(spark, data_dir))
+
+
 def _fold(folds: int) -> Column:
     """The fold of a row, by its id; a null id counts as an empty text and so falls in fold 0."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
