@@ -6,7 +6,7 @@ names, because they may hold dots or differ only in case.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from typing import Any, Self
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import constant
+from tablelab.ml.label_codes import CodeBook, count_categories
 from tablelab.operators.cells import Cells
 from tablelab.operators.ordering import number_rows
 from tablelab.operators.quantiles import column_statistics
@@ -55,14 +56,19 @@ class FeatureEncoder:
     """Fitted features. New rows get exactly these ``width`` features, whatever categories they hold.
 
     ``categories`` has a row per indicator: the ``slot`` of its column in ``categorical``, the ``value``
-    that sets it, its name ``feature`` and its ``feature_no``.
+    that sets it, how often (``n``) it did in training, its name ``feature`` and its ``feature_no``.
+    ``indicators`` counts these rows per slot.
     """
 
     scalings: Sequence[Scaling]
     categorical: Sequence[str]
-    width: int
+    indicators: Sequence[int]
     categories: DataFrame
 
+    @property
+    def width(self) -> int:
+        return len(self.scalings) + sum(self.indicators)
+
     def names(self) -> DataFrame:
         """``feature_no`` and ``feature`` of all features."""
         rows = [{"feature_no": number, "feature": scaling.name} for number, scaling in enumerate(self.scalings)]
@@ -84,7 +90,8 @@ class FeatureEncoder:
         cells = rows.withColumn("feature_no", F.explode(F.sequence(F.lit(0), F.lit(self.width - 1))))
         is_set = "double(array_contains(active, feature_no))"
         value = f"if(feature_no < size(numbers), get(numbers, feature_no), {is_set}) AS value"
-        return self._join(cells, self.names(), "feature_no").selectExpr(*keys, "feature_no", "feature", value)
+        named = dimension_joiner(self.categories)(cells, self.names(), "feature_no")
+        return named.selectExpr(*keys, "feature_no", "feature", value)
 
     def gaps(self, df: DataFrame) -> DataFrame:
         """For each numeric ``feature``, how many rows still lack it after filling."""
@@ -94,26 +101,22 @@ class FeatureEncoder:
     def save(self, folder: OutputFolder) -> dict[str, Any]:
         """Store the categories, and return the rest for the caller's own document."""
         folder.write(CATEGORIES, self.categories)
-        return {"scalings": list(map(asdict, self.scalings)), "categorical": self.categorical, "width": self.width}
+        scalings = list(map(asdict, self.scalings))
+        return {"scalings": scalings, "categorical": self.categorical, "indicators": self.indicators}
 
     @classmethod
     def load(cls, folder: OutputFolder, document: Mapping[str, Any]) -> Self:
         scalings = [Scaling(**entry) for entry in document["scalings"]]
-        return cls(scalings, document["categorical"], document["width"], folder.read(CATEGORIES))
+        return cls(scalings, document["categorical"], document["indicators"], folder.read(CATEGORIES))
 
     @cached_property
-    def _join(self) -> Callable[..., DataFrame]:
-        return dimension_joiner(self.categories)
+    def _codes(self) -> CodeBook:
+        return CodeBook(self.categories.selectExpr("slot", "value", "n", "feature_no AS code"))
 
     def _with_active(self, df: DataFrame) -> DataFrame:
-        # All columns are joined to the whole table, so that they share one broadcast.
-        lookup = self.categories.selectExpr("concat(slot, ':', value)", "feature_no")
         found = [f"_active_{slot}" for slot in range(len(self.categorical))]
-        for slot, column in enumerate(self.categorical):
-            keyed = df.withColumn("_category", F.concat(F.lit(f"{slot}:"), F.col(column).cast("string")))
-            df = self._join(keyed, lookup.toDF("_category", found[slot]), "_category", "left").drop("_category")
         active = F.array(*(F.coalesce(name, F.lit(-1)) for name in found)).cast("array<int>")
-        return df.withColumn("active", active).drop(*found)
+        return self._codes.encode(df, self.categorical, found).withColumn("active", active).drop(*found)
 
 
 @dataclass(frozen=True)
@@ -139,19 +142,21 @@ class FeatureSpec:
             df.sparkSession, lambda: fit_scalings(df, self.scaled), lambda: self._categories(df)
         )
         numbers = [scalings.get(column, Scaling(column)) for column in (*self.scaled, *self.copied)]
-        return FeatureEncoder(numbers, [*self.flags, *self.one_hot], len(numbers) + indicators, categories)
+        return FeatureEncoder(numbers, [*self.flags, *self.one_hot], indicators, categories)
 
-    def _categories(self, df: DataFrame) -> tuple[DataFrame, int]:
-        """The encoder's table of categories, and its length."""
-        values = Cells.of_columns(df, self.one_hot, "string").rows.dropna().distinct()
+    def _categories(self, df: DataFrame) -> tuple[DataFrame, list[int]]:
+        """The encoder's table of categories, and the number of its rows per slot."""
+        values = count_categories(df, self.one_hot)
         if self.drop_first:
-            values = values.join(values.groupBy("slot").agg(F.min("value").alias("value")), values.columns, "anti")
+            values = values.join(values.groupBy("slot").agg(F.min("value").alias("value")), ["slot", "value"], "anti")
         name = F.concat_ws("_", F.get(constant(self.one_hot, "array<string>"), "slot"), "value")
-        flags = [{"slot": n, "value": value, "feature": column} for n, (column, value) in enumerate(self.flags.items())]
-        listed = small_table(df.sparkSession, flags, "slot int, value string, feature string")
-        listed = listed.union(values.select(F.col("slot") + len(flags), "value", name))
+        flags = [dict(slot=n, value=value, n=1, feature=column) for n, (column, value) in enumerate(self.flags.items())]
+        listed = small_table(df.sparkSession, flags, "slot int, value string, n bigint, feature string")
+        listed = listed.union(values.select(F.col("slot") + len(flags), "value", "n", name))
         numbered = number_rows(listed, ["slot", "value"], "feature_no", start=len(self.scaled) + len(self.copied))
-        return numbered.withColumn("feature_no", F.col("feature_no").cast("int")), numbered.count()
+        sizes = dict(numbered.groupBy("slot").count().collect())
+        per_slot = [sizes.get(slot, 0) for slot in range(len(flags) + len(self.one_hot))]
+        return numbered.withColumn("feature_no", F.col("feature_no").cast("int")), per_slot
 
 
 def _plain_scalings(df: DataFrame, columns: Sequence[str]) -> dict[str, Scaling]:

@@ -5,21 +5,49 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelab.functions.columns import constant, quoted
+from tablelab.operators.cells import Cells
 from tablelab.operators.ordering import rank_within
-from tablelab.operators.profile import distinct_values
+from tablelab.operators.profile import count_values
 from tablelab.operators.relational import dimension_joiner
+from tablelab.workspace import checkpoint
+
+
+def count_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each non-null ``value`` as text, with the ``slot`` of its column in ``columns`` and its count ``n``."""
+    return Cells.of_columns(df, columns, "string").rows.dropna().groupBy("slot", "value").agg(F.count("*").alias("n"))
+
+
+class CodeBook:
+    """Looks values up in a stored table of ``count_categories`` with their ``code``.
+
+    A small table is broadcast once for all columns. Of a large one each column is joined to its own
+    part, with the frequent values spread out: those of the rows, or in a stream those of the table.
+    """
+
+    def __init__(self, table: DataFrame):
+        self._table, self._join = table, dimension_joiner(table)
+
+    def encode(self, df: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
+        """Add the codes of ``columns`` under ``names``; a null or unknown value gets a null code."""
+        counts = self._table if self._join.small or df.isStreaming else checkpoint(count_categories(df, columns))
+        key = "concat(slot, ':', value) AS _category"
+        for slot, (column, name) in enumerate(zip(columns, names)):
+            own = F.lit(self._join.small) | (F.col("slot") == slot)
+            keyed = df.withColumn("_category", F.concat(F.lit(f"{slot}:"), F.col(quoted(column)).cast("string")))
+            codes = self._table.where(own).selectExpr(key, f"code AS {quoted(name)}")
+            df = self._join(keyed, codes, "_category", "left", counts.where(own).selectExpr(key, "n")).drop("_category")
+        return df
 
 
 def fit_label_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_name``, ``value`` and ``code``: each column's values, numbered from 0 in code point order."""
-    ranked = rank_within(distinct_values(df, columns), ["column_name"], ["value"], "rank")
-    return ranked.selectExpr("column_name", "value", "int(rank - 1) AS code")
+    """``column_name``, ``value``, its count ``n`` and its ``code``, numbered from 0 in code point order."""
+    ranked = rank_within(count_values(df, columns).dropna(), ["column_name"], ["value"], "rank")
+    return ranked.selectExpr("column_name", "value", "int(rank - 1) AS code", "n")
 
 
 def label_encode(df: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_code`` for each column; a null or unknown value gets a null code."""
-    join, encoded = dimension_joiner(codes), df
-    for column in columns:
-        own = codes.where(F.col("column_name") == column).select("value", "code")
-        encoded = join(encoded, own.toDF(column, f"{column}_code"), column, "left")
-    return encoded.select(*df.columns, *(f"{column}_code" for column in columns))
+    """Add ``<column>_code`` for each column of a table or a stream; a null or unknown value gets a null code."""
+    slot = F.array_position(constant(columns, "array<string>"), F.col("column_name")) - 1
+    book = CodeBook(codes.withColumn("slot", slot).where("slot >= 0").drop("column_name"))
+    return book.encode(df, columns, [f"{column}_code" for column in columns])

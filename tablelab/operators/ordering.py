@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablelab.functions.columns import ColumnOrName, constant
 from tablelab.operators.relational import broadcast_if_small, join_per_group, look_up_per_group
 from tablelab.session import max_rows_per_task
-from tablelab.workspace import checkpoint
+from tablelab.workspace import checkpoint, checkpoint_with
 
 Order = Sequence[ColumnOrName]
 
@@ -67,8 +67,7 @@ class OrderedGroups:
     def of(cls, df: DataFrame, keys: Sequence[str], order: Order, size: int | None = None) -> Self:
         """``df`` is checkpointed and counted first, unless the caller passes a bound on its ``size``."""
         if size is None:
-            df = checkpoint(df)
-            size = df.count()
+            df, size = checkpoint_with(df, "count(*)")
         limit = max_rows_per_task(df.sparkSession)
         if keys and (size <= limit or df.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()):
             return cls(df, keys, order, None)

@@ -1,19 +1,20 @@
 """Joins, shares and last-write-wins, arranged so that one heavy key does not stall them."""
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from tablelab.functions.columns import constant, quoted
+from tablelab.functions.columns import all_present, constant, quoted
 from tablelab.functions.dates import epoch_micros
 from tablelab.functions.numbers import round_half_even
 from tablelab.session import max_broadcast_bytes, shuffle_partitions
-from tablelab.workspace import checkpoint
+from tablelab.workspace import checkpoint, checkpoint_with
 
 # What a row and a field take in a broadcast hash table, apart from the bytes of their text.
 _BYTES_PER_ROW = 48
@@ -24,8 +25,9 @@ _ORDINAL_BITS = {"boolean": 1, "int": 32, "date": 32, "timestamp_ntz": 61, "bigi
 _TO_ORDINAL = {"date": F.unix_date, "timestamp_ntz": epoch_micros}
 _DECIMAL_BITS = 126
 
-_DIMENSION_SALTS = 32
-_BUCKETS_PER_TASK = 8
+# A key is heavy beyond one such portion of a task's even share of the rows, and gets a salt for each.
+_PORTIONS_PER_TASK = 4
+_BLIND_SALTS = 32
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
@@ -81,41 +83,93 @@ def version_order(df: DataFrame, version: Sequence[str]) -> Column:
 
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether a table of plain columns is within the broadcast limit.
+    """Whether a table of plain columns and arrays of numbers is within the broadcast limit.
 
-    The size is measured, unless it follows from ``max_rows`` because the table holds no text.
+    The size is measured, unless it follows from ``max_rows`` because all rows are equally long.
     """
-    fixed = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(df.columns)
-    text = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in df.dtypes if kind == "string"]
-    if text or max_rows is None:
-        size = df.selectExpr(f"coalesce(sum({' + '.join([f'{fixed}L', *text])}), 0)").first()[0]
-    else:
-        size = fixed * max_rows
+    fixed, *varying = _row_bytes(df)
+    size = df.selectExpr(_table_bytes(df)).first()[0] if varying or max_rows is None else fixed * max_rows
     return size <= max_broadcast_bytes(df.sparkSession)
 
 
+def _row_bytes(df: DataFrame) -> list[Any]:
+    """The bytes that every row takes, then SQL for those of each column whose length varies."""
+    texts = [f"nvl(octet_length({quoted(name)}), 0)" for name, kind in df.dtypes if kind in ("string", "binary")]
+    arrays = [f"8 * nvl(array_size({quoted(name)}), 0)" for name, kind in df.dtypes if kind.startswith("array")]
+    return [_BYTES_PER_ROW + _BYTES_PER_FIELD * len(df.columns), *texts, *arrays]
+
+
+def _table_bytes(df: DataFrame) -> str:
+    return f"nvl(sum(0L + {' + '.join(map(str, _row_bytes(df)))}), 0)"
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark a table for broadcast if ``fits_broadcast`` allows it."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
-def dimension_joiner(dimension: DataFrame, max_rows: int | None = None) -> Callable[..., DataFrame]:
-    """A function ``join(rows, side, keys, how)`` for sides that are made from ``dimension`` and no larger.
+@dataclass(frozen=True)
+class DimensionJoin:
+    """Joins rows to a side with few rows per key: by broadcast if that is ``small``, else by ``split_keys``."""
 
-    A dimension that ``fits_broadcast`` is broadcast. A larger one is copied to a few dozen salts over
-    which the rows are dealt, which splits a heavy key also where adaptive execution does not, as in streams.
-    """
-    small = fits_broadcast(dimension, max_rows)
+    small: bool
 
-    def join(rows: DataFrame, side: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    def __call__(
+        self,
+        rows: DataFrame,
+        side: DataFrame,
+        keys: str | Sequence[str],
+        how: str = "inner",
+        key_counts: DataFrame | None = None,
+    ) -> DataFrame:
         keys = [keys] if isinstance(keys, str) else list(keys)
-        if small:
+        if self.small:
             return rows.join(F.broadcast(side), keys, how)
-        dealt = rows.withColumn("_salt", F.spark_partition_id() % _DIMENSION_SALTS)
-        copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_DIMENSION_SALTS - 1))))
+        dealt, copies = split_keys(rows, side, keys, key_counts)
+        # A null key matches nothing, so any task can take it.
+        dealt = dealt.withColumn("_salt", F.when(all_present(*keys), F.col("_salt")).otherwise(_row_hash(rows)))
         return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
 
-    return join
+
+def dimension_joiner(dimension: DataFrame, max_rows: int | None = None) -> DimensionJoin:
+    """The join for sides that are made from ``dimension`` and no larger; see ``fits_broadcast``."""
+    return DimensionJoin(fits_broadcast(dimension, max_rows))
+
+
+def split_keys(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], key_counts: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``_salt`` to join on besides the keys, which spreads the heavy keys and no others.
+
+    The heavy keys, at most four per task, are broadcast. Their rows are dealt out to as many salts as
+    they need, and only their entries in ``side`` are copied; all the rest is shuffled once. They are
+    found by reading the keys of ``rows`` once more, or in ``key_counts``, which has the keys and their
+    expected number ``n``. Wrong counts cost only time. A stream cannot be counted, so without
+    ``key_counts`` all of its keys are taken to be heavy.
+    """
+    if key_counts is None and rows.isStreaming:
+        copies = side.withColumn("_salt", F.expr(f"explode(sequence(0, {_BLIND_SALTS - 1}))"))
+        return rows.withColumn("_salt", F.pmod(_row_hash(rows), F.lit(_BLIND_SALTS))), copies
+    # Equal numbers of different types hash differently, so all tables use the types of the rows.
+    digest = F.xxhash64(*(F.col(key).cast(field.dataType) for key, field in zip(keys, rows.select(*keys).schema)))
+    counted, weight = (rows, F.lit(1)) if key_counts is None else (key_counts, F.col("n"))
+    counts, total = checkpoint_with(counted.groupBy(digest.alias("_heavy")).agg(F.sum(weight).alias("n")), "sum(n)")
+    portion = max((total or 0) / (_PORTIONS_PER_TASK * shuffle_partitions(rows.sparkSession)), 1)
+    salts = counts.select("_heavy", F.ceil(F.col("n") / portion).alias("_salts"))
+    heavy = F.broadcast(checkpoint(salts.where("_salts > 1")))
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        marked = df.join(heavy, digest == F.col("_heavy"), "left").fillna(1, "_salts")
+        return marked.withColumn("_salt", salt).drop("_heavy", "_salts")
+
+    every_salt = F.expr("explode(sequence(0, _salts - 1))")
+    return salted(rows, F.pmod(_row_hash(rows), F.col("_salts"))), salted(side, every_salt)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A number that a retried task finds again, and that differs also between the rows of one partition."""
+    ids = (quoted(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType))
+    return F.xxhash64(F.spark_partition_id(), *ids)
 
 
 def join_per_group(df: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -132,32 +186,36 @@ def join_per_group(df: DataFrame, figures: DataFrame, keys: Sequence[str]) -> Da
     return df.join(figures.withColumnsRenamed(aliases), same_group, "left").drop(*aliases.values())
 
 
+@dataclass(frozen=True)
+class GroupFigures:
+    """A stored ``table`` with one row per group, which is ``small`` if it may be broadcast."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    small: bool
+
+    @classmethod
+    def of(cls, figures: DataFrame, keys: Sequence[str]) -> Self:
+        table, size = checkpoint_with(figures, _table_bytes(figures))
+        return cls(table, keys, size <= max_broadcast_bytes(figures.sparkSession))
+
+    def beside(self, df: DataFrame) -> DataFrame:
+        """``join_per_group`` for a large ``df``, which is not shuffled at all when the figures are few."""
+        if not self.keys:
+            return join_per_group(df, self.table, self.keys)
+        if self.small:
+            return join_per_group(df, F.broadcast(self.table), self.keys)
+        return join_salted(df, self.table, self.keys)
+
+
 def look_up_per_group(df: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``join_per_group`` for a large ``df``, which is not shuffled at all when the figures are few."""
-    if not keys:
-        return join_per_group(df, figures, keys)
-    figures = checkpoint(figures)
-    return join_per_group(df, F.broadcast(figures), keys) if fits_broadcast(figures) else join_salted(df, figures, keys)
+    """``GroupFigures.beside`` for figures that are needed once."""
+    return GroupFigures.of(figures, keys).beside(df) if keys else join_per_group(df, figures, keys)
 
 
 def join_salted(df: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``join_per_group`` that deals the rows of a heavy group out to many tasks. ``df`` is read twice.
-
-    The keys are counted in hash buckets, a few per task. A bucket gets one salt for every fair share
-    of rows that it holds, and only the figures of a bucket with several salts are copied.
-    """
-    tasks = shuffle_partitions(df.sparkSession)
-    buckets = _BUCKETS_PER_TASK * tasks
-    # Equal numbers of different types hash differently, so both sides use the types of the rows.
-    typed = (F.col(key).cast(field.dataType) for key, field in zip(keys, df.select(*keys).schema))
-    bucket = F.pmod(F.xxhash64(*typed), F.lit(buckets))
-    sizes = dict(df.groupBy(bucket).count().collect())
-    fair_share = max(sum(sizes.values()) / tasks, 1)
-    per_bucket = [math.ceil(sizes.get(number, 1) / fair_share) for number in range(buckets)]
-    salts = F.get(constant(per_bucket, "array<bigint>"), bucket.cast("int"))
-    dealt = df.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id()), salts))
-    copies = figures.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_per_group(dealt, copies, [*keys, "_salt"]).drop("_salt")
+    """``join_per_group`` that deals the rows of a heavy group out to many tasks. ``df`` is read twice."""
+    return join_per_group(*split_keys(df, figures, keys), [*keys, "_salt"]).drop("_salt")
 
 
 def with_share(counts: DataFrame, measure: str, keys: Sequence[str] = ()) -> DataFrame:

@@ -17,7 +17,7 @@ from tablelab.functions.columns import ColumnOrName, quoted
 from tablelab.operators.ordering import rows_before, running_totals, top_k_per_group
 from tablelab.operators.relational import dimension_joiner
 from tablelab.session import max_rows_per_task, shuffle_partitions
-from tablelab.workspace import checkpoint
+from tablelab.workspace import checkpoint_with
 
 _BUCKET_BITS = 12
 
@@ -35,28 +35,30 @@ def random_uniform(seed: int, *keys: ColumnOrName) -> Column:
     return F.shiftrightunsigned(random_draw(seed, *keys), 11) / float(2**53)
 
 
-def _cutoffs(df: DataFrame, stratum: Column, draw: Column, places: Callable[[int], int]) -> DataFrame:
+def _cutoffs(df: DataFrame, stratum: Column, draw: Column, places: Callable[[int], int], *aggregates: str) -> tuple:
     """Per ``stratum``: its ``size``, its ``quota`` of the places, and the ``cutoff``, the last draw within that.
 
     ``places`` gives the number of rows to take from that of all rows. Rows are counted by the leading
-    bits of their draw, and only the bucket that a cut runs through is ranked.
+    bits of their draw, and only the bucket that a cut runs through is ranked. After the table come the
+    values of its ``aggregates``.
     """
     bucket = F.shiftright(draw, 64 - _BUCKET_BITS)
     draws, own = df.select(stratum, bucket, draw).toDF("stratum", "bucket", "draw"), Window.partitionBy("stratum")
     sums = {"size": F.sum("count").over(own), "before": F.sum("count").over(own.orderBy("bucket")) - F.col("count")}
-    buckets = checkpoint(draws.groupBy("stratum", "bucket").count().withColumns(sums))
-    extent = buckets.selectExpr("nvl(sum(count), 0)", "count_if(before = 0)", "nvl(max(count), 0)")
-    total, strata, fullest = extent.first()
+    counted = draws.groupBy("stratum", "bucket").count().withColumns(sums)
+    extent = ("nvl(sum(count), 0)", "count_if(before = 0)", "nvl(max(count), 0)")
+    buckets, total, strata, fullest = checkpoint_with(counted, *extent)
     quotas = apportion(buckets.where("before = 0").select("stratum", "size"), places(total), total, strata)
     with_quotas = buckets.join(quotas, ["stratum", "size"]).withColumn("place", F.expr("greatest(quota, 1) - before"))
     boundaries = with_quotas.where("place BETWEEN 1 AND count").drop("count", "before")
     inside = dimension_joiner(boundaries, strata)(draws, boundaries, ["stratum", "bucket"])
     counts = inside.groupBy(inside.columns).agg(F.count("*").alias("n"))
     ranked = running_totals(counts, ["stratum"], ["draw"], ["n"], min(strata * fullest, total))
-    cuts = checkpoint(ranked.where("place > n_running - n AND place <= n_running"))
-    if not cuts.where("quota > 0 AND place < n_running").isEmpty():
+    at_cut = ranked.where("place > n_running - n AND place <= n_running")
+    cuts, tied, *figures = checkpoint_with(at_cut, "count_if(quota > 0 AND place < n_running)", *aggregates)
+    if tied:
         raise ValueError("The sampling key must be unique.")
-    return cuts.selectExpr("stratum", "size", "quota", "if(quota > 0, draw, NULL) AS cutoff")
+    return cuts.selectExpr("stratum", "size", "quota", "if(quota > 0, draw, NULL) AS cutoff"), *figures
 
 
 def apportion(sizes: DataFrame, places: int, total: int, strata: int) -> DataFrame:
@@ -72,7 +74,7 @@ def apportion(sizes: DataFrame, places: int, total: int, strata: int) -> DataFra
 
 
 def _sample(df: DataFrame, key: str, seed: int, size_of: Callable[[int], int]) -> DataFrame:
-    cut = _cutoffs(df, F.lit(0), random_draw(seed, key), size_of).first()
+    cut = _cutoffs(df, F.lit(0), random_draw(seed, key), size_of)[0].first()
     return df.where(random_draw(seed, key) <= F.lit(cut and cut.cutoff))
 
 
@@ -148,11 +150,11 @@ def stratified_split(
 ) -> StratifiedSplit:
     """Mark the labelled rows 'train' or 'test' so that both sides keep the shares of any number of classes."""
     labelled, draw = df.where(F.isnotnull(label)), random_draw(seed, key)
-    cuts = _cutoffs(labelled, F.col(label), draw, lambda total: math.ceil(_exact(test_fraction) * total))
+    figures = ("nvl(sum(size - quota), 0)", "nvl(sum(quota), 0)", "count_if(size > quota)", "count(*)")
+    cuts, n_train, n_test, trained, classes = _cutoffs(
+        labelled, F.col(label), draw, lambda total: math.ceil(_exact(test_fraction) * total), *figures
+    )
     cuts = cuts.selectExpr("stratum AS label", "size - quota AS n_train", "quota AS n_test", "cutoff")
-    n_train, n_test, trained, classes = cuts.selectExpr(
-        "nvl(sum(n_train), 0)", "nvl(sum(n_test), 0)", "count_if(n_train > 0)", "count(*)"
-    ).first()
     weight = F.expr(f"try_divide({n_train}D, {trained} * n_train)")
     per_class = cuts.select("label", "cutoff", weight).toDF(label, "_cutoff", "_weight")
     marked = dimension_joiner(per_class, classes)(labelled, per_class, label)

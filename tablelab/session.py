@@ -35,6 +35,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession) -> SparkSession:
+    """A second session with the same settings, for steps that use an ``Observation``.
+
+    In Spark 4.1 a session that has had one can no longer be serialized, so MLlib models that are
+    trained in it afterwards fail when they predict. The caller's session is spared that.
+    """
+    side = spark.newSession()
+    for key, value in spark.conf.getAll.items() - side.conf.getAll.items():
+        side.conf.set(key, value)
+    return side
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the cluster has chosen for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -12,6 +12,7 @@ from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -57,9 +58,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and keep it as Parquet, for wide tables that many steps read in part."""
-    path = new_folder(df.sparkSession, "stage")
+def checkpoint_with(df: DataFrame, *aggregates: str) -> tuple[Any, ...]:
+    """``checkpoint(df)``, followed by numeric SQL aggregates of its rows, which are gathered while they are stored."""
+    # The figures go by a name and not through an Observation, for the reason that side_session gives.
+    watched = df.observe(name := uuid.uuid4().hex, *(F.expr(sql).alias(f"_{n}") for n, sql in enumerate(aggregates)))
+    kept, figures = checkpoint(watched), watched._jdf.queryExecution().observedMetrics().apply(name)
+    return kept, *map(figures.get, range(len(aggregates)))
+
+
+def stage(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``df`` now and keep it as Parquet in a ``new_folder``, for wide tables that many steps read in part."""
+    path = path or new_folder(df.sparkSession, "stage")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
