@@ -1,23 +1,18 @@
 """Read typed-in numbers, amounts and dates. What cannot be read becomes null; nothing raises."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import ColumnOrName
+from tablelab.functions.date_formats import readings, whole_value
 from tablelab.functions.numbers import nan_to_null
 
-MONTH_NAMES = (
-    "january february march april may june july august september october november december".split()
-)
+DATE_FORMATS = ("yyyy-M-d", "yyyy-M-d HH:mm:ss", "yyyy/M/d", "MMMM d, yyyy")
+TIMESTAMP_FORMATS = (*DATE_FORMATS, "yyyy-MM")
 
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_YEAR = r"(?!0000)[0-9]{4}"
-_CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-
-
-def _whole_value(pattern: str) -> str:
-    """``pattern`` as the entire value, apart from white space around it."""
-    return rf"\A\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+\z"
 
 
 def coerce_numeric(text: ColumnOrName) -> Column:
@@ -25,7 +20,7 @@ def coerce_numeric(text: ColumnOrName) -> Column:
 
     The shape is checked first because a bare cast also accepts ``nan``, ``40f`` and ``3d``.
     """
-    number = F.regexp_extract(text, _whole_value(f"({_NUMBER})"), 1)
+    number = F.regexp_extract(text, whole_value(f"({_NUMBER})"), 1)
     parsed = F.nullif(number, F.lit("")).cast("double")
     # Zero times an overflowed value is NaN, so infinities become null.
     return nan_to_null(parsed + parsed * 0.0)
@@ -36,23 +31,11 @@ def parse_amount(text: ColumnOrName, *, keep_sign: bool = False) -> Column:
     return coerce_numeric(F.regexp_replace(text, r"[^0-9.-]" if keep_sign else r"[^0-9.]", ""))
 
 
-def parse_date(text: ColumnOrName) -> Column:
-    """A day written as ``2024-7-4``, ``2024-07-04 09:30:00``, ``2024/7/4`` or ``July 4, 2024``."""
-    dashed = _whole_value(rf"({_YEAR}-[0-9]{{1,2}}-[0-9]{{1,2}})(?: {_CLOCK})?")
-    slashed = _whole_value(rf"({_YEAR}/[0-9]{{1,2}}/[0-9]{{1,2}})")
-    worded = _whole_value(rf"([A-Za-z]++) ([0-9]{{1,2}}), ({_YEAR})")
-    month_name, day, year = (F.regexp_extract(text, worded, part) for part in (1, 2, 3))
-    month = F.find_in_set(F.lower(month_name), F.lit(",".join(MONTH_NAMES)))
-    spellings = (
-        F.regexp_extract(text, dashed, 1),
-        F.translate(F.regexp_extract(text, slashed, 1), "/", "-"),
-        F.concat_ws("-", year, month, day),
-    )
-    return F.coalesce(*(spelling.try_cast("date") for spelling in spellings))
-
-
-def parse_timestamp(text: ColumnOrName) -> Column:
-    """A zone-less moment in a form of ``parse_date``, by default at midnight, or a month written as ``2024-07``."""
-    month = F.regexp_extract(text, _whole_value(rf"({_YEAR}-[0-9]{{2}})"), 1).try_cast("date")
-    day = F.coalesce(parse_date(text), month).cast("string")
-    return F.concat(day, F.regexp_extract(text, f" {_CLOCK}", 0)).cast("timestamp_ntz")
+def parse_date(text: ColumnOrName, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """The day of ``parse_timestamp``."""
+    return parse_timestamp(text, formats).cast("date")
+
+
+def parse_timestamp(text: ColumnOrName, formats: Sequence[str] = TIMESTAMP_FORMATS) -> Column:
+    """A zone-less moment, by the first of the ``formats`` that fits the whole text and gives a real one."""
+    return F.coalesce(*readings(text, formats))

@@ -1,4 +1,4 @@
-"""Find copies, fill gaps and treat outliers."""
+"""Find copies, read dates, fill gaps and treat outliers."""
 
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import quoted
+from tablelab.functions.date_formats import readings
 from tablelab.functions.numbers import clip
 from tablelab.operators.distributions import is_outside
-from tablelab.operators.quantiles import Frequencies, column_statistics, tukey_fences
+from tablelab.operators.quantiles import column_statistics, tukey_fences
 from tablelab.operators.relational import look_up_per_group
+from tablelab.operators.selection import group_quantiles
 from tablelab.workspace import concurrently
 
 _BOUNDS = ("lower_bound", "upper_bound")
@@ -32,6 +34,16 @@ def duplicate_report(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def read_dates(df: DataFrame, text: str, formats: Sequence[str]) -> DataFrame:
+    """Add ``format_index`` and ``parsed_at``: the first of ``formats``, from 1, that reads the text, and its reading.
+
+    Both are null if none does. The order settles doubtful texts, such as 04/07/2024, and nothing is guessed.
+    """
+    tried = {f"_reading_{number}": reading for number, reading in enumerate(readings(quoted(text), formats))}
+    index = F.coalesce(*(F.when(F.isnotnull(name), number) for number, name in enumerate(tried, start=1)))
+    return df.withColumns(tried).withColumns({"format_index": index, "parsed_at": F.coalesce(*tried)}).drop(*tried)
+
+
 def fit_fill_values(
     df: DataFrame, *, median: Sequence[str] = (), mean: Sequence[str] = (), mode: Sequence[str] = ()
 ) -> dict[str, Any]:
@@ -69,7 +81,7 @@ def _with_fences(quartiles: DataFrame) -> DataFrame:
 
 def cap_outliers(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
     """Clamp ``value`` to its group's exact interquartile fences, ``lower_bound`` and ``upper_bound``."""
-    fences = _with_fences(Frequencies.of(df, keys, value).summary()).select(*keys, *_BOUNDS)
+    fences = _with_fences(group_quantiles(df, value, keys)).select(*keys, *_BOUNDS)
     return look_up_per_group(df, fences, keys).withColumn(value, clip(value, *map(F.col, _BOUNDS)))
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import ColumnOrName, array_lookup, as_column, quoted
-from tablelab.operators.quantiles import Frequencies, tukey_fences
+from tablelab.operators.quantiles import tukey_fences
 from tablelab.operators.relational import look_up_per_group
+from tablelab.operators.selection import MOMENTS, RANGE, group_quantiles
 
 # A value this close to a bin edge or a fence counts as lying on it, whatever the last bits say.
 EDGE_TOLERANCE = 1e-9
@@ -63,17 +64,17 @@ def box_stats(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
 
     Whiskers are the furthest values within one and a half interquartile ranges of the box.
     """
-    counts = Frequencies.of(df.where(F.isnotnull(value)), keys, value)
+    values = df.where(F.isnotnull(value)).select(*keys, F.col(value).cast("double").alias("value"))
     figures = ["n", "mean", "std", "min_value", "q1", "median", "q3", "max_value"]
     return (
-        counts.beside(counts.summary().select(*keys, *figures))
+        look_up_per_group(values, group_quantiles(values, "value", keys, also=MOMENTS | RANGE), keys)
         .withColumn("outlier", is_outside("value", *tukey_fences(F.col("q1"), F.col("q3"))))
         .groupBy(*keys)
         .agg(
             *(F.expr(f"first({name}) AS {name}") for name in figures),
             F.expr("min(value) FILTER (WHERE NOT outlier) AS lower_whisker"),
             F.expr("max(value) FILTER (WHERE NOT outlier) AS upper_whisker"),
-            F.expr("sum(if(outlier, copies, 0)) AS n_outliers"),
+            F.expr("count_if(outlier) AS n_outliers"),
         )
     )
 

@@ -1,8 +1,8 @@
-"""Column-by-column profiles. Each function reads each of its tables once."""
+"""Column-by-column profiles. Each function reads each of its tables once, or twice for quantiles."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampNTZType
 
@@ -10,24 +10,47 @@ from tablelab.functions.columns import constant, quoted
 from tablelab.functions.dates import epoch_micros, from_epoch_seconds
 from tablelab.operators.cells import Cells
 from tablelab.operators.ordering import rank_within
-from tablelab.operators.quantiles import QUARTILES, Frequencies, describe_cells
-from tablelab.operators.relational import join_per_group, union_all, with_share
+from tablelab.operators.quantiles import QUARTILES, describe_cells
+from tablelab.operators.relational import small_table, union_all, with_share
+from tablelab.operators.selection import RANGE, VALUE, group_quantiles
 
 Tables = Mapping[str, DataFrame]
 
 _FIVE_NUMBERS = ("min_value", *QUARTILES, "max_value")
 
 
-def table_info(tables: Tables) -> DataFrame:
+class ColumnCounter:
+    """Counts the filled cells of some ``columns`` while ``rows`` is written, which saves reading it for them.
+
+    Each row counts ``weight`` times. No shuffle may lie between ``rows`` and the write, because only in
+    a job's last stage does Spark count a repeated task once. ``df`` should belong to a ``side_session``.
+    """
+
+    def __init__(self, df: DataFrame, columns: Sequence[str] | None = None, weight: str = "1"):
+        self.dtypes = [(name, dict(df.dtypes)[name]) for name in columns or df.columns]
+        self._observation = Observation()
+        self.rows = df.observe(self._observation, *map(F.expr, _counts(self.dtypes, weight)))
+
+    def counts(self) -> DataFrame:
+        """One row with the counts, which are there once ``rows`` has been written."""
+        return small_table(self.rows.sparkSession, [self._observation.get], "n_rows bigint, filled array<bigint>")
+
+
+def table_info(tables: Mapping[str, DataFrame | ColumnCounter]) -> DataFrame:
     """Each column's place, type and number of non-null values, with the shape of its table."""
-    return union_all({name: _columns_of(df) for name, df in tables.items()}, "table_name")
+    return union_all({name: _columns_of(table) for name, table in tables.items()}, "table_name")
 
 
-def _columns_of(df: DataFrame) -> DataFrame:
-    declared = [{"name": name, "kind": kind} for name, kind in df.dtypes]
-    filled = ", ".join(f"count({quoted(name)})" for name in df.columns)
+def _counts(dtypes: Sequence[tuple[str, str]], weight: str = "1") -> tuple[str, str]:
+    filled = ", ".join(f"nvl(sum(nvl2({quoted(name)}, {weight}, 0)), 0)" for name, _ in dtypes)
+    return f"nvl(sum({weight}), 0) AS n_rows", f"array({filled}) AS filled"
+
+
+def _columns_of(table: DataFrame | ColumnCounter) -> DataFrame:
+    declared = [{"name": name, "kind": kind} for name, kind in table.dtypes]
+    counts = table.counts() if isinstance(table, ColumnCounter) else table.selectExpr(*_counts(table.dtypes))
     return (
-        df.selectExpr("count(*) AS n_rows", f"posexplode(array({filled})) AS (place, n_present)")
+        counts.selectExpr("n_rows", "posexplode(filled) AS (place, n_present)")
         .withColumn("declared", constant(declared, "array<struct<name string, kind string>>"))
         .selectExpr(
             "declared[place].name AS column_name",
@@ -63,18 +86,10 @@ def describe_numeric(tables: Tables) -> DataFrame:
 def describe_timestamps(tables: Tables) -> DataFrame:
     """Count, mean, range and exact quartiles of every zone-less time column, to the second below."""
     cells = Cells.of_tables(tables, TimestampNTZType, "timestamp_ntz")
-    counts = Frequencies.of(cells.padded(), ["slot"], epoch_micros("value"))
     # A sum of microseconds outgrows a double, so the mean is taken in whole numbers.
-    means = (
-        counts.table.dropna()
-        .groupBy("slot")
-        .agg(
-            F.expr("sum(CAST(bigint(value) AS decimal(18)) * CAST(n AS decimal(18))) AS micros"),
-            F.expr("sum(n) * 1000000BD AS divisor"),
-        )
-        .selectExpr("slot", "(micros - pmod(micros, divisor)) DIV divisor AS mean_seconds")
-    )
-    described = join_per_group(counts.summary(), means, ["slot"]).select(
+    micros, divisor = f"sum(CAST(bigint({VALUE}) AS decimal(22)))", f"(nullif(count({VALUE}), 0) * 1000000BD)"
+    figures = RANGE | {"mean_seconds": f"({micros} - pmod({micros}, {divisor})) DIV {divisor}"}
+    described = group_quantiles(cells.padded(), epoch_micros("value"), ["slot"], also=figures).select(
         "slot",
         "n",
         from_epoch_seconds("mean_seconds").alias("mean"),

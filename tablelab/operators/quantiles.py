@@ -2,7 +2,8 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here the data
 is read once into a table of value counts, and quantiles are found from its running totals.
-For whole columns a sketch first brackets the quantiles, which keeps most values out of that table.
+For whole columns a sketch first brackets the quantiles, which keeps most values out of that table;
+``selection`` does the same for any number of groups.
 """
 
 import math
@@ -16,18 +17,16 @@ from pyspark.sql import functions as F
 from tablelab.functions.columns import ColumnOrName, as_column, constant, quoted
 from tablelab.operators.cells import Cells
 from tablelab.operators.ordering import running_totals
-from tablelab.operators.relational import join_per_group, look_up_per_group
-from tablelab.session import max_rows_per_task
-from tablelab.workspace import checkpoint
+from tablelab.workspace import checkpoint_with
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 Number = TypeVar("Number", Column, float)
 
-# A sketched rank is off by at most one part in _ACCURACY. A bracket reaches three times as far to
+# A sketched rank is off by at most one part in ACCURACY. A bracket reaches three times as far to
 # either side, which also covers both neighbours of an interpolation once a column has that many values.
-_ACCURACY = 2000
-_REACH = 3 / _ACCURACY
+ACCURACY = 2000
+REACH = 3 / ACCURACY
 _MOMENTS = "n bigint, n_missing bigint, mean double, std double, min_value double, max_value double"
 
 _CONSTANT = "min(value) = max(value)"
@@ -54,18 +53,13 @@ class Frequencies:
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], value: ColumnOrName = "value") -> Self:
         """Count each group's values, null included, and checkpoint the counts."""
-        table = checkpoint(_regroup(df, keys, value, F.count("*")))
-        return cls(table, keys, table.count())
+        table, size = checkpoint_with(_regroup(df, keys, value, F.count("*")), "count(*)")
+        return cls(table, keys, size)
 
     def after(self, change: Column) -> Self:
         """The frequencies that the data would have after ``change``, an expression of ``value``."""
         return replace(self, table=_regroup(self.table, self.keys, change, F.sum("n")))
 
-    def beside(self, figures: DataFrame) -> DataFrame:
-        """Each ``value`` with its number of ``copies`` and the ``figures`` of its group."""
-        join = join_per_group if self.size <= max_rows_per_task(self.table.sparkSession) else look_up_per_group
-        return join(self.table.withColumnRenamed("n", "copies"), figures, self.keys)
-
     def summary(self, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
         """Describe each group. Statistics that the caller does not select are not computed.
 
@@ -89,10 +83,19 @@ def _regroup(df: DataFrame, keys: Sequence[str], value: ColumnOrName, count: Col
     return df.groupBy(*keys, as_column(value).cast("double").alias("value")).agg(count.alias("n"))
 
 
-def _quantile(probability: float) -> str:
+def bracket_shares(probability: float) -> tuple[float, float]:
+    """Where to read a sketch for values just below and just above a quantile."""
+    return max(_checked(probability) - REACH, 0.0), min(probability + REACH, 1.0)
+
+
+def _checked(probability: float) -> float:
     if not 0 <= probability <= 1:
         raise ValueError(f"A quantile needs a probability from 0 to 1, not {probability}.")
-    position = f"{float(probability)!r}D * (present_total - 1)"
+    return float(probability)
+
+
+def _quantile(probability: float) -> str:
+    position = f"{_checked(probability)!r}D * (present_total - 1)"
     below = f"min(value) FILTER (WHERE present_running > floor({position}))"
     above = f"min(value) FILTER (WHERE present_running > ceil({position}))"
     return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
@@ -101,21 +104,20 @@ def _quantile(probability: float) -> str:
 def describe_cells(cells: Cells, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
     """``Frequencies.summary`` without the mode, with one row per column also of an empty table."""
     columns = sketch_columns(cells, list(quantiles.values()))
-    counts = checkpoint(bracketed_counts(cells, columns))
-    totals = counts.groupBy("slot").agg(F.count("*").alias("size"), F.sum("squares").alias("squares")).collect()
-    moments = [column.asDict() for column in columns]
-    for slot, _, squares in totals:
-        moments[slot]["std"] = math.sqrt(squares / (columns[slot].n - 1)) if columns[slot].n > 1 else None
-    summary = Frequencies(counts.drop("squares"), ["slot"], sum(row.size for row in totals)).summary(quantiles)
+    sums = (f"sum(if(slot = {column.slot}, squares, 0))" for column in columns)
+    counts, size, *totals = checkpoint_with(bracketed_counts(cells, columns), "count(*)", *sums)
+    deviations = [math.sqrt(squares / (own.n - 1)) if own.n > 1 else None for own, squares in zip(columns, totals)]
+    moments = [column.asDict() | {"std": deviation} for column, deviation in zip(columns, deviations)]
+    summary = Frequencies(counts.drop("squares"), ["slot"], size).summary(quantiles)
     known = summary.withColumn("_moments", F.get(constant(moments, f"array<struct<{_MOMENTS}>>"), "slot"))
     return cells.name(known.select("slot", "_moments.*", *map(quoted, quantiles)))
 
 
 def sketch_columns(cells: Cells, probabilities: Sequence[float]) -> list[Row]:
     """Per slot the counts, mean and range, and the ``edges`` of a bracket around each quantile, low then high."""
-    shares = [min(max(share + side * _REACH, 0.0), 1.0) for share in sorted(probabilities) for side in (-1, 1)]
+    shares = [share for probability in sorted(probabilities) for share in bracket_shares(probability)]
     everything = F.flatten(F.array_repeat(F.array(F.min("value"), F.max("value")), len(probabilities)))
-    edges = F.when(F.count("value") > _ACCURACY, F.percentile_approx("value", shares, _ACCURACY)).otherwise(everything)
+    edges = F.when(F.count("value") > ACCURACY, F.percentile_approx("value", shares, ACCURACY)).otherwise(everything)
     sketched = cells.padded().groupBy("slot").agg(
         F.expr("count(value) AS n"),
         F.expr("count(*) - count(value) - 1 AS n_missing"),
