@@ -1,7 +1,8 @@
 """The folder in which a job publishes its tables and fitted models."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import closing
 from functools import partial
 from typing import Any
 
@@ -16,6 +17,8 @@ MODEL = "model"
 # Marks a finished write. Hadoop's own marker cannot serve, because clusters may switch it off.
 COMMITTED = "_COMMITTED"
 
+_NOTE = "_NOTE.json"
+
 
 class OutputFolder:
     """Named results under one location. Writing a name again replaces that result and nothing else.
@@ -30,10 +33,14 @@ class OutputFolder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Store ``df`` as Parquet and return the stored table."""
-        df.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
-        self._commit(name)
+    def write(
+        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), note: Callable[[], Any] | None = None
+    ) -> DataFrame:
+        """Store ``df`` as Parquet and return the stored table. What ``note`` then gives is kept with it, as JSON."""
+        df.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        if note:
+            self._create(name, _NOTE, json.dumps(note()))
+        self._create(name, COMMITTED)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_all(self, **tables: Callable[[], DataFrame]) -> dict[str, DataFrame]:
@@ -47,25 +54,31 @@ class OutputFolder:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def note(self, name: str) -> Any:
+        files, path = self._file(name, _NOTE)
+        with closing(files.open(path)) as stream:
+            return json.loads(stream.readAllBytes())
+
     def write_json(self, name: str, document: Any) -> None:
         """Store a small document, such as fitted statistics, as one line of JSON."""
         line = self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(document)))
         line.write.mode("overwrite").text(self.path(name))
-        self._commit(name)
+        self._create(name, COMMITTED)
 
     def read_json(self, name: str) -> Any:
         return json.loads(self.spark.read.text(self.path(name)).first().value)
 
     def completed(self, pattern: str) -> list[str]:
         """The names matching a glob pattern whose write has finished."""
-        files, marker = self._marker(pattern)
+        files, marker = self._file(pattern, COMMITTED)
         return [status.getPath().getParent().getName() for status in files.globStatus(marker) or []]
 
-    def _commit(self, name: str) -> None:
-        files, marker = self._marker(name)
-        files.create(marker).close()
+    def _create(self, name: str, file: str, content: str = "") -> None:
+        files, path = self._file(name, file)
+        with closing(files.create(path)) as stream:
+            stream.writeBytes(content)
 
-    def _marker(self, name: str) -> tuple[Any, Any]:
-        """The Hadoop file system and path of a result's marker."""
-        marker = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(f"{name}/{COMMITTED}"))
-        return marker.getFileSystem(self.spark._jsc.hadoopConfiguration()), marker
+    def _file(self, name: str, file: str) -> tuple[Any, Any]:
+        """The Hadoop file system and path of a small file in a result's folder."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(f"{name}/{file}"))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -1,20 +1,38 @@
 """Read the declared tables, in batch or as streams.
 
 Table NAME is ``NAME.parquet`` in the data folder: one file or a folder of files. Every read first
-checks that the declared columns are there, so that no job publishes results of a wrong export. NaN
+checks each file against the declared columns, so that no job publishes results of a wrong export. NaN
 becomes null on entry, so that the rest of the library knows one kind of missing value.
 """
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StructType
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tablelab.functions.numbers import nan_to_null
+from tablelab.sources.footers import ParquetFiles, SchemaMismatch
 from tablelab.sources.schemas import SCHEMAS
 
+# Values that no export holds. Spark's reader fills a column with its default if a file's footer lacks it.
+_ABSENT = {
+    "bigint": "-9223372036854775701L",
+    "double": "-1.79769313486231E308D",
+    "string": "'absent column 7c1e5b0a94d3'",
+    "date": "DATE '-9999-03-07'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '-9999-03-07 00:00:00'",
+}
+_ARRIVED_INCOMPLETE = "The arriving file %s lacks the column %s."
+
+
+def declared_schema(name: str) -> StructType:
+    return StructType.fromDDL(SCHEMAS[name])
 
-class SchemaMismatch(ValueError):
-    """The stored table lacks a declared column."""
+
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as it is stored, NaN included, once every file has passed the check."""
+    return ParquetFiles(spark, f"{data_dir}/{name}.parquet", declared_schema(name)).require_readable()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, where: str | None = None) -> DataFrame:
@@ -23,36 +41,41 @@ def read_table(spark: SparkSession, data_dir: str, name: str, where: str | None
     Turning NaN into null keeps later filters on that column from the scan. ``where`` does reach it,
     and must be a condition that never holds because a double is missing.
     """
-    schema = _checked_schema(spark, data_dir, name)
-    stored = spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    stored, schema = stored_table(spark, data_dir, name), declared_schema(name)
     return _without_nan(stored.where(where), schema).where(where) if where else _without_nan(stored, schema)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table as a stream of its files, oldest first, with its declared schema."""
-    schema = _checked_schema(spark, data_dir, name)
-    reader = spark.readStream.schema(schema)
+    """Read a table as a stream of its files, oldest first, with its declared schema.
+
+    The files that are there are checked now. In every batch the tasks check theirs again as they open
+    them, for the columns that the stream uses, so a file that arrives later fails its batch.
+    """
+    stored_table(spark, data_dir, name)
+    schema = declared_schema(name)
+    defaults = [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": _absent(field)}) for field in schema]
+    reader = spark.readStream.schema(StructType(defaults))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream source refuses the plain path of a single file but accepts a pattern that matches it.
-    return _without_nan(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), schema)
-
-
-def _checked_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
-    """Parquet refuses a column of the wrong type, but would read an absent one as nulls."""
-    declared, path = StructType.fromDDL(SCHEMAS[name]), f"{data_dir}/{name}.parquet"
-    try:
-        stored = spark.read.parquet(path).columns
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        # The folder holds no file yet.
-        return declared
-    if absent := [column for column in declared.names if column not in stored]:
-        raise SchemaMismatch(f"{path} lacks the columns {', '.join(absent)}.")
-    return declared
+    return _without_nan(reader.parquet(f"{data_dir}/{{{name}.parquet}}").select(*map(_required, schema)), schema)
+
+
+def mismatch_behind(failure: Exception) -> SchemaMismatch | None:
+    """The incomplete file that stopped a stream from ``stream_table``, if that is why it failed."""
+    found = re.search(_ARRIVED_INCOMPLETE % (r"\w+:\S+", r"\w+"), str(failure))
+    return found and SchemaMismatch(found[0])
+
+
+def _absent(field: StructField) -> str:
+    return _ABSENT[field.dataType.simpleString()]
+
+
+def _required(field: StructField) -> Column:
+    refusal = f"raise_error(printf('{_ARRIVED_INCOMPLETE}', _metadata.file_path, '{field.name}'))"
+    return F.expr(f"if({field.name} = {_absent(field)}, {refusal}, {field.name}) AS {field.name}")
 
 
 def _without_nan(df: DataFrame, schema: StructType) -> DataFrame:

@@ -1,6 +1,11 @@
-"""Merge arriving store reports and their corrections into a stored daily series."""
+"""Merge arriving store reports and their corrections into a stored daily series.
 
-from pyspark.sql import DataFrame, SparkSession
+The series is stored by month. Beside it lies one row per store, with its last six days and the number
+of days in each of its months. A new day needs only that row. For a correction or a late day, the counts
+tell which months hold the six rows on either side, however long the gaps are, and no others are read.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.operators.relational import latest_per_key
@@ -8,30 +13,86 @@ from tablelab.plans.sales_series import STORE_DAY, STORE_SALES, WEEK
 from tablelab.sources.outputs import OutputFolder
 from tablelab.sources.tables import stream_table
 from tablelab.streaming.sinks import BatchedTable, KeyedTable
+from tablelab.workspace import checkpoint, concurrently
+
+LOOKBACK = WEEK - 1
 
-_SERIES = "store_id bigint, sales_date date, report_id bigint, sales double, moving_avg double"
+_DAY = "sales_date date, report_id bigint, sales double, moving_avg double"
+_SERIES = f"store_id bigint, {_DAY}, month int"
+_STORES = f"store_id bigint, recent array<struct<{_DAY}>>, days_by_month map<int, int>"
+_MONTH = "100 * year(sales_date) + month(sales_date) AS month"
 
 
 def stored_series(output: OutputFolder) -> KeyedTable:
     """The table of each store day's current report and its moving average."""
-    return KeyedTable(BatchedTable(output, "daily_series", _SERIES, bucket_by="store_id"), STORE_DAY)
+    return KeyedTable(BatchedTable(output, "daily_series", _SERIES, bucket_by="store_id", split_by="month"), STORE_DAY)
 
 
 def merge_reports(series: KeyedTable, reports: DataFrame, batch_id: int) -> None:
-    """Upsert one batch. Only its stores are recomputed, and only the days that change are written.
+    """Upsert one batch. Only the rows around its reports are read, and only the days that change are written.
 
     A day changes when it gets a newer report, or when a correction or a late day moves its average.
     """
-    known = series.read(before=batch_id, matching=reports.select("store_id").distinct())
+    output = series.batches.output
+    stores = KeyedTable(BatchedTable(output, "store_summaries", _STORES, bucket_by="store_id"), ["store_id"])
+    arrived = checkpoint(latest_per_key(reports, STORE_DAY, ["report_id"]))
+    summaries = checkpoint(stores.read(before=batch_id, matching=arrived.select("store_id").distinct()))
+    history = series.read(before=batch_id, matching=checkpoint(_months_around_late_reports(arrived, summaries)))
+    known = history.drop("month").unionByName(summaries.select("store_id", F.inline("recent")))
+    days = checkpoint(_refreshed(known, arrived))
+    concurrently(
+        output.spark,
+        lambda: series.upsert(days.where("changed").selectExpr(*known.columns, _MONTH), batch_id),
+        lambda: stores.upsert(_updated_summaries(days, summaries), batch_id),
+    )
+
+
+def _months_around_late_reports(arrived: DataFrame, summaries: DataFrame) -> DataFrame:
+    """``store_id`` and each stored ``month`` with fewer than six rows between it and that of a late report."""
+    late = arrived.join(summaries, "store_id").where("sales_date <= recent[0].sales_date")
+    touched = late.selectExpr("store_id", _MONTH).distinct().withColumnRenamed("month", "touched")
+    months = touched.join(summaries, "store_id").select("*", F.explode("days_by_month").alias("month", "days"))
+    offset = F.col("month") - F.col("touched")
+    outwards = Window.partitionBy("store_id", "touched", F.signum(offset)).orderBy(F.abs(offset))
+    placed = months.select("store_id", "month", (F.sum("days").over(outwards) - F.col("days")).alias("between"))
+    return placed.where(F.col("between") < LOOKBACK).select("store_id", "month").distinct()
+
+
+def _refreshed(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """One row per day, telling whether it is ``added`` and whether it has ``changed``.
+
+    ``known`` has holes, but none within six rows of a report, and only those averages are computed anew.
+    """
     both = known.withColumn("stored", F.lit(True)).unionByName(
-        reports.withColumn("stored", F.lit(False)), allowMissingColumns=True
+        arrived.withColumn("stored", F.lit(False)), allowMissingColumns=True
     )
     # A stored report wins against its own copy, so a repeated delivery is no change.
-    merged = latest_per_key(both, STORE_DAY, ["report_id", "stored"])
-    changed = merged.withColumn("refreshed", STORE_SALES.moving_average(WEEK)).where(
-        "NOT (stored AND refreshed <=> moving_avg)"
+    day = Window.partitionBy(*STORE_DAY)
+    contest = {"place": F.row_number().over(day.orderBy(F.desc("report_id"), F.desc("stored")))}
+    ranked = both.repartition("store_id").withColumns(contest | {"added": ~F.max("stored").over(day)})
+    week = Window.partitionBy("store_id").orderBy("sales_date").rowsBetween(-LOOKBACK, 0)
+    average = F.when(F.min("stored").over(week), F.col("moving_avg")).otherwise(STORE_SALES.moving_average(WEEK))
+    changed = "NOT (stored AND refreshed <=> moving_avg) AS changed"
+    winners = ranked.where("place = 1").withColumn("refreshed", average)
+    return winners.selectExpr(*STORE_DAY, "report_id", "sales", changed, "added", "refreshed AS moving_avg")
+
+
+def _updated_summaries(days: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The new summary of each store that has changed. Its ``recent`` days come newest first."""
+    newest_first = F.sort_array(F.collect_list(F.struct("sales_date", "report_id", "sales", "moving_avg")), asc=False)
+    by_month = days.groupBy("store_id", F.expr(_MONTH)).agg(
+        F.slice(newest_first, 1, LOOKBACK).alias("recent"),
+        F.expr("int(count_if(added)) AS added"),
+        F.expr("max(changed) AS changed"),
+    )
+    by_store = by_month.groupBy("store_id").agg(
+        F.expr(f"slice(sort_array(flatten(collect_list(recent)), false), 1, {LOOKBACK}) AS recent"),
+        F.expr("map_from_entries(collect_list(struct(month, added))) AS added"),
+        F.expr("max(changed) AS changed"),
     )
-    series.upsert(changed.selectExpr(*STORE_DAY, "report_id", "sales", "refreshed AS moving_avg"), batch_id)
+    summed = "map_zip_with(days_by_month, added, (month, old, new) -> nvl(old, 0) + nvl(new, 0))"
+    beside = by_store.where("changed").join(summaries.drop("recent"), "store_id", "left")
+    return beside.selectExpr("store_id", "recent", f"coalesce({summed}, added) AS days_by_month")
 
 
 def daily_sales_merge(
@@ -41,4 +102,4 @@ def daily_sales_merge(
     series = stored_series(OutputFolder(spark, output_dir))
     reports = stream_table(spark, data_dir, "daily_sales", files_per_batch)
     series.batches.feed(reports, lambda batch, batch_id: merge_reports(series, batch, batch_id))
-    return series.read()
+    return series.read().drop("month")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablelab.operators.relational import dimension_joiner, latest_per_key
 from tablelab.plans import movies
 from tablelab.sources.outputs import OutputFolder
-from tablelab.sources.tables import stream_table
+from tablelab.sources.tables import read_table, stream_table
 from tablelab.streaming.sinks import BatchedTable, KeyedTable, cached
 
 _RATINGS = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz, rating_id bigint"
@@ -20,7 +20,7 @@ def ratings_upsert_stream(
 
     A withdrawal stays in the stored table, so that an older write cannot bring the rating back.
     """
-    batches = BatchedTable(OutputFolder(spark, output_dir), "ratings", _RATINGS)
+    batches = BatchedTable(OutputFolder(spark, output_dir), "ratings", _RATINGS, bucket_by="user_id")
     table = KeyedTable(batches, movies.RATED_PAIR, movies.WRITE_ORDER)
 
     def store(writes: DataFrame, batch_id: int) -> None:
@@ -64,7 +64,8 @@ def movie_recommendation_stream(
             table.upsert(rows.toDF("request_id", "rank", "movie_id", "score"), batch_id)
 
     picks = stream_table(spark, data_dir, "liked_movies", files_per_batch).toDF("request", "item")
+    so_far = read_table(spark, data_dir, "liked_movies").selectExpr("movie_id AS item", "1 AS n")
     # Only catalogue movies are kept, which bounds a request's state however many picks it sends.
-    known = dimension_joiner(catalogue)(picks, catalogue, "item")
+    known = dimension_joiner(catalogue)(picks, catalogue, "item", key_counts=so_far)
     table.batches.feed(known.groupBy("request").agg(F.collect_set("item").alias("items")), store)
     return table.read().where("movie_id IS NOT NULL")

@@ -1,19 +1,37 @@
 """The two ways in which a stream stores its results: appending, and upserting by key."""
 
-from collections.abc import Callable, Iterator, Sequence
+import zlib
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from tablelab.operators.relational import latest_per_key, small_table
+from tablelab.operators.relational import latest_per_key
+from tablelab.sources.footers import ParquetFiles
 from tablelab.sources.outputs import OutputFolder
+from tablelab.sources.tables import mismatch_behind
 
 PROGRESS = "stream_progress"
 
 
+class Run(NamedTuple):
+    """The ``rows`` that one batch wrote to one part of a table."""
+
+    batch: int
+    rows: int
+
+
+# For each part, named by its subfolder, some runs from the oldest to the newest.
+Runs = Mapping[str, Sequence[Run]]
+
+
 def append_all(rows: DataFrame, output: OutputFolder, name: str) -> DataFrame:
     """Append what has arrived to a Parquet table, exactly once, and return the table."""
     _drain(rows.writeStream.format("parquet").option("path", output.path(name)), output, name)
@@ -34,6 +52,10 @@ def _drain(writer: DataStreamWriter, output: OutputFolder, name: str) -> None:
     query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
+    except StreamingQueryException as failure:
+        if mismatch := mismatch_behind(failure):
+            raise mismatch from failure
+        raise
     finally:
         query.stop()
 
@@ -42,89 +64,140 @@ def _drain(writer: DataStreamWriter, output: OutputFolder, name: str) -> None:
 class BatchedTable:
     """A Parquet table with one folder per batch. A repeated batch replaces its own folder.
 
-    With ``bucket_by`` a batch has a subfolder per hash bucket of that column, so that a reader who
-    wants only some values skips the other files.
+    A batch has a subfolder for each part of the table that it touches: each value of the integer column
+    ``split_by``, and within that each hash bucket of ``bucket_by``. A stored table must keep these settings.
     """
 
     output: OutputFolder
     name: str
     schema: str
     bucket_by: str | None = None
-    buckets: int = 32
+    buckets: int = 8
+    split_by: str | None = None
 
     def feed(self, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
         """Run this table's stream: ``store`` gets the new or changed rows of each batch, and its id."""
         _drain(rows.writeStream.outputMode("update").foreachBatch(store), self.output, self.name)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch. Only the newest one can be repeated; going further back would mix two histories."""
-        if self.output.completed(f"{self.name}/batch={batch_id + 1}"):
+    def append(self, rows: DataFrame, batch_id: int, builds_on: Runs | None = None) -> None:
+        """Store a batch. Only the newest one can be repeated; going further back would mix two histories.
+
+        Beside it are noted its own runs and the earlier ones that it ``builds_on``.
+        """
+        if self.is_complete(batch_id + 1):
             raise RuntimeError(f"{self.name} is ahead of its stream, whose progress must have been lost.")
-        if self.bucket_by:
-            rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
-        self.output.write(f"{self.name}/batch={batch_id}", rows, self.bucket_by and "bucket")
+        folder, levels = self._folder(batch_id), self._levels()
+
+        def all_runs() -> Runs:
+            sizes, runs = Counter(), dict(builds_on or {})
+            written = ParquetFiles(self.output.spark, self.output.path(folder), rows.schema, recursive=True)
+            for file, count in written.row_counts().items():
+                sizes["/".join(file.split("/")[-1 - len(levels) : -1])] += count
+            return runs | {part: [*runs.get(part, []), Run(batch_id, size)] for part, size in sizes.items() if size}
+
+        gathered = rows.withColumns(levels).hint("rebalance", *levels) if levels else rows
+        self.output.write(folder, gathered, list(levels), note=all_runs)
+
+    def is_complete(self, batch_id: int) -> bool:
+        return bool(self.output.completed(self._folder(batch_id)))
 
     def batch_ids(self) -> list[int]:
         """The batches that were written to the end, oldest first."""
-        folders = self.output.completed(f"{self.name}/batch=*")
-        return sorted(int(folder.removeprefix("batch=")) for folder in folders)
+        return sorted(int(folder.removeprefix("batch=")) for folder in self.output.completed(self._folder("*")))
 
-    def read(self, batch_ids: Sequence[int] | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows of some batches, by default all, each with its ``batch`` id.
+    def runs(self, batch_id: int) -> Runs:
+        """The runs that a batch wrote or builds on."""
+        return {part: [Run(*run) for run in own] for part, own in self.output.note(self._folder(batch_id)).items()}
 
-        ``matching`` keeps only the rows that agree with one of its rows in all its columns.
-        """
+    def paths(self, runs: Runs) -> list[str]:
+        return [self.output.path(f"{self._folder(run.batch)}/{part}") for part, own in runs.items() for run in own]
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts in which these rows would lie."""
+        names = (F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in self._levels().items())
+        return {part for (part,) in rows.select(F.concat_ws("/", *names)).distinct().collect()}
+
+    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """The rows of some batches, by default all, each with its ``batch`` id."""
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids
-        root, schema = self.output.path(self.name), f"{self.schema}, batch bigint"
-        if not batch_ids:
-            return small_table(self.output.spark, [], schema).limit(0)
-        reader = self.output.spark.read.schema(f"{schema}, bucket int").option("basePath", root)
-        rows = reader.parquet(*(f"{root}/batch={number}" for number in batch_ids))
-        if matching is not None:
-            if self.bucket_by in matching.columns:
-                touched = [bucket for (bucket,) in matching.select(self._bucket()).distinct().collect()]
-                rows = rows.where(F.col("bucket").isin(touched))
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return rows.drop("bucket")
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(self.bucket_by), F.lit(self.buckets))
+        return self.read_paths([self.output.path(self._folder(number)) for number in batch_ids])
+
+    def read_paths(self, paths: Sequence[str]) -> DataFrame:
+        spark, columns = self.output.spark, StructType.fromDDL(f"{self.schema}, batch bigint")
+        if not paths:
+            return spark.range(1).select(*(F.lit(None).cast(own.dataType).alias(own.name) for own in columns)).limit(0)
+        reader = spark.read.schema(f"{columns.toDDL()}, bucket int").option("basePath", self.output.path(self.name))
+        return reader.parquet(*paths).select(columns.names)
+
+    def _folder(self, batch_id: int | str) -> str:
+        return f"{self.name}/batch={batch_id}"
+
+    def _levels(self) -> dict[str, Column]:
+        split = {self.split_by: F.col(self.split_by)} if self.split_by else {}
+        return split | ({"bucket": F.pmod(F.hash(self.bucket_by), F.lit(self.buckets))} if self.bucket_by else {})
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """The newest row per key, kept as changes so that a batch costs what it holds and not what is stored.
 
-    ``version`` names the columns that decide which row is newest; by default the later batch wins.
-    Every ``snapshot_every``-th batch stores the whole table, and readers start from the last such
-    batch. Earlier folders are then unused, and are left to the storage's retention rules.
+    ``version`` names the columns that decide which row is newest; by default the later batch wins. The
+    keys must settle a row's part. Each part is compacted on its own, when and as far as ``runs_to_keep``
+    says. The folders that this leaves unused are left to the storage's retention rules.
     """
 
     batches: BatchedTable
     keys: Sequence[str]
     version: Sequence[str] = ("batch",)
-    snapshot_every: int = 32
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store ``rows``, which hold each key once at most."""
-        if batch_id and batch_id % self.snapshot_every == 0:
-            arrived = rows.withColumn("batch", F.lit(batch_id))
-            rows = self._newest(self.batches.read(self._needed(before=batch_id)).unionByName(arrived))
-        self.batches.append(rows, batch_id)
+        """Store ``rows``, which hold each key once at most, together with the runs that are due to be merged."""
+        runs = self._runs(before=batch_id)
+        kept = {part: own[: runs_to_keep(part, own)] for part, own in runs.items()}
+        if due := self.batches.paths({part: own[len(kept[part]) :] for part, own in runs.items()}):
+            rows = self._newest(self.batches.read_paths(due).unionByName(rows.withColumn("batch", F.lit(batch_id))))
+        self.batches.append(rows, batch_id, builds_on=kept)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table, optionally as it stood ``before`` a batch and only for some values of key columns."""
-        before = max(self.batches.batch_ids(), default=-1) + 1 if before is None else before
-        return self._newest(self.batches.read(self._needed(before), matching))
+        """The table, optionally as it stood ``before`` a batch.
 
-    def superseded(self) -> list[int]:
-        """The batches that neither a reader nor a repeat of the newest batch needs, and that may be deleted."""
+        ``matching`` keeps only the rows that agree with one of its rows in all its columns. These must
+        include the columns that the table is divided by, and no other parts are opened.
+        """
+        runs = self._runs(before)
+        if matching is None or not runs:
+            return self._newest(self.batches.read_paths(self.batches.paths(runs)))
+        touched = {part: runs[part] for part in sorted(self.batches.parts_of(matching) & runs.keys())}
+        stored = self.batches.read_paths(self.batches.paths(touched))
+        return self._newest(stored.join(matching, matching.columns, "left_semi").select(stored.columns))
+
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a repeat of the newest batch needs, and that may be deleted."""
         written = self.batches.batch_ids()
-        return [number for number in written if number < self._needed(before=written[-1]).start]
+        used = [set(self.batches.paths(self.batches.runs(number))) for number in written]
+        return sorted(set().union(*used).difference(*used[-2:]))
 
-    def _needed(self, before: int) -> range:
-        """The last snapshot before a batch, and the batches between the two."""
-        return range(max(before - 1, 0) // self.snapshot_every * self.snapshot_every, before)
+    def _runs(self, before: int | None) -> Runs:
+        """The runs that make up the table. A stream finds them without listing the batches."""
+        if before is not None and self.batches.is_complete(before - 1):
+            return self.batches.runs(before - 1)
+        earlier = [number for number in self.batches.batch_ids() if before is None or number < before]
+        return self.batches.runs(earlier[-1]) if earlier else {}
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes, self.keys, self.version).drop("batch")
+
+
+def runs_to_keep(part: str, runs: Sequence[Run]) -> int:
+    """How many of a part's runs stay as they are. The newer ones are merged into the next batch.
+
+    A run is merged once the changes after it amount to a share of its own rows. So a row is rewritten
+    only a logarithmic number of times, and a part has about as few runs. The share lies from a half to
+    one and differs between parts, so that parts which grow alike do not fall due together.
+    """
+    share, later = 0.5 + zlib.crc32(part.encode()) / 2**33, sum(run.rows for run in runs)
+    for place, run in enumerate(runs):
+        later -= run.rows
+        if later >= share * run.rows:
+            return place
+    return len(runs)

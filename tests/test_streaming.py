@@ -11,7 +11,7 @@ from tablelab.sources.outputs import COMMITTED, MODEL, OutputFolder
 from tablelab.sources.tables import SchemaMismatch, read_table
 from tablelab.streaming import daily_sales, final_tables_sql, movies, scoring, totals
 from tablelab.streaming.copies import drop_nearby_copies
-from tablelab.streaming.sinks import PROGRESS, BatchedTable, KeyedTable
+from tablelab.streaming.sinks import PROGRESS, BatchedTable, KeyedTable, Run, runs_to_keep
 from tests import odd_tables
 from tests.support import add_file, assert_matches_sql, assert_same_rows, settings
 
@@ -124,6 +124,44 @@ def test_a_merge_writes_only_the_days_that_change(spark):
     assert days_written(3, [(999, 1, 10, 99.0)]) == list(range(10, 17))
 
 
+def store_days(spark, days: str, report: int = 0):
+    """A report of each of twenty stores for each of some days, given as an SQL array of day numbers."""
+    stores = spark.range(20).selectExpr("id AS store_id", f"explode({days}) AS day")
+    values = ("date_add(DATE '2023-01-01', day) AS sales_date", f"sin(store_id + day + {report}) AS sales")
+    return stores.selectExpr(f"{report}00000L + 1000 * store_id + day AS report_id", "store_id", *values)
+
+
+def test_a_new_day_reads_as_much_after_700_days_as_after_70(spark, monkeypatch):
+    opened, read_paths = [], BatchedTable.read_paths
+
+    def recording(table, paths):
+        opened.append((stored := read_paths(table, paths)).count())
+        return stored
+
+    def rows_read(series, reports, batch_id: int) -> int:
+        opened.clear()
+        daily_sales.merge_reports(series, reports, batch_id)
+        return sum(opened)
+
+    monkeypatch.setattr(BatchedTable, "read_paths", recording)
+    for length in (70, 700):
+        series = daily_sales.stored_series(OutputFolder(spark))
+        assert rows_read(series, store_days(spark, f"sequence(0, {length - 1})"), 0) == 0
+        assert rows_read(series, store_days(spark, f"array({length})"), 1) == 20
+        assert series.batches.read([1]).where("moving_avg IS NOT NULL").count() == 20
+        assert rows_read(series, store_days(spark, "array(40)", report=1), 2) < 20 * 100
+
+
+def test_late_days_and_corrections_stay_exact_across_long_gaps(spark, tmp_path):
+    batches = ["sequence(0, 690, 30)", "array(700, 701)", "array(15, 330, 699)", "array(-200, 701, 900)", "array(331)"]
+    series = daily_sales.stored_series(OutputFolder(spark))
+    for batch_id, days in enumerate(batches):
+        reports = store_days(spark, days, report=batch_id).where("store_id < 3 AND hash(report_id) % 5 != 0")
+        reports.write.parquet(str(tmp_path / "daily_sales.parquet"), mode="append")
+        daily_sales.merge_reports(series, reports, batch_id)
+    assert_matches_sql(series.read().drop("month"), str(tmp_path), final_tables_sql.DAILY_SERIES)
+
+
 def test_a_batch_of_one_store_reads_only_the_bucket_of_that_store(spark, tmp_path):
     series = daily_sales.stored_series(OutputFolder(spark, str(tmp_path)))
     columns = ("id AS report_id", "id AS store_id", "DATE '2024-01-01' AS sales_date", "1D AS sales")
@@ -154,16 +192,48 @@ def test_a_stream_may_start_before_the_first_file(spark, tmp_path):
     assert totals.monthly_sales_stream(spark, str(tmp_path)).isEmpty()
 
 
-def test_readers_need_only_the_last_snapshot_and_what_follows(spark):
+def test_readers_need_only_the_last_merge_and_what_follows(spark):
     output = OutputFolder(spark)
-    table = KeyedTable(BatchedTable(output, "table", "id bigint, written int"), ["id"], snapshot_every=3)
+    table = KeyedTable(BatchedTable(output, "table", "id bigint, written int"), ["id"])
     assert table.read().count() == 0
-    for batch_id in range(5):
+    for batch_id in range(6):
         table.upsert(spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id} AS written"), batch_id)
-    assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)])
+    assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 5)])
     assert_same_rows(table.read(before=2), [(0, 0), (1, 1), (2, 1)])
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=3", "batch=4"}
-    assert table.superseded() == [0, 1, 2]
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=4", "batch=5"}
+    assert [Path(folder).name for folder in table.superseded()] == [f"batch={number}" for number in range(4)]
+
+
+def test_small_batches_never_rewrite_the_table_and_a_busy_bucket_only_itself(spark):
+    batches = BatchedTable(OutputFolder(spark), "table", "id bigint, written int", bucket_by="id", buckets=4)
+    table, wanted = KeyedTable(batches, ["id"]), {}
+
+    def upsert(ids, batch_id: int) -> None:
+        wanted.update((row.id, batch_id) for row in ids.collect())
+        table.upsert(ids.selectExpr("id", f"{batch_id} AS written"), batch_id)
+
+    upsert(spark.range(8000), 0)
+    for batch_id in range(1, 65):
+        upsert(spark.range(5 * batch_id, 5 * batch_id + 8, numPartitions=1), batch_id)
+    assert batches.read(range(1, 65)).count() < 64 * 8 * 6
+    assert all(runs[0].batch == 0 and len(runs) <= 8 for runs in batches.runs(64).values())
+
+    upsert(spark.range(8000).where("pmod(hash(id), 4) = 2"), 65)
+    for _ in ("once", "replayed"):
+        upsert(spark.range(1), 66)
+    assert {part for part, runs in batches.runs(66).items() if runs[0].batch > 0} == {"bucket=2"}
+    assert_same_rows(table.read(), list(wanted.items()))
+
+
+def test_parts_that_grow_alike_are_rewritten_rarely_and_not_all_at_once():
+    runs, written = {f"bucket={number}": [Run(0, 10_000)] for number in range(8)}, []
+    for batch_id in range(1, 5000):
+        for part, own in runs.items():
+            kept = runs_to_keep(part, own)
+            own[kept:] = [Run(batch_id, 10 + sum(run.rows for run in own[kept:]))]
+        written.append(sum(own[-1].rows for own in runs.values()))
+        assert sum(len(own) == 1 for own in runs.values()) <= 2 and max(map(len, runs.values())) <= 12
+    assert sum(written) < 12 * 8 * 10 * 5000
 
 
 def test_a_stream_that_lost_its_progress_cannot_write_over_the_table(spark):
