@@ -1,50 +1,59 @@
-"""Item-based recommendations for any number of requests at once, as a blocked matrix product.
+"""Item-based recommendations for any number of requests at once, as a sparse, blocked matrix product.
 
-The candidates are cut into blocks and the requests into groups. A task gets one block's similarities
-and one group's picks, scores them against each other, and sends on only each request's best few.
-These are then merged. So nothing of the size of picks times neighbours is ever shuffled, no neighbour
-is cut off, and a popular item is no heavier for one task than for any other.
+The candidates are cut into blocks and the requests into groups. A pick is sent only to the blocks in
+which it has a neighbour. A task adds up one group's picks over one block's similarities, and sends on
+only each request's best few. These are then merged. So the work follows the pairs that are not zero,
+no neighbour is cut off, and a popular item is no heavier for one task than for any other.
+
+Every request also goes to one more block, the head of the catalogue, for the items that fill a short list.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tablelab.operators.relational import dimension_joiner, join_salted
+from tablelab.operators.relational import DimensionJoin, dimension_joiner, join_salted
 from tablelab.session import shuffle_partitions
-from tablelab.workspace import checkpoint
+from tablelab.workspace import checkpoint, checkpoint_with, concurrently
 
 # Scores that agree to this many places are tied, so the order of summation cannot change a ranking.
 TIE_PLACES = 9
 
 _MIN_BLOCKS = 4
 _CELLS_PER_STEP = 1 << 17
+# Scores are added up in a plain matrix if that has at most so many places per similarity.
+_DENSE_ENOUGH = 8
+_HEAD = 0
 _PAIR = ("item_a", "item_b")
 _CELL = ("picked", "candidate", "similarity")
 _PACKED = "block int, picked array<bigint>, candidate array<bigint>, similarity array<double>"
 _BEST = "request bigint, item bigint, score double"
 
+# Rows, columns and their totals.
+_Scores = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class Recommender:
     """Ranks the catalogue by summed similarity to the items that a request picked.
 
-    ``similarities`` is cheap to read again and has ``item_a`` below ``item_b`` and their ``similarity``;
-    absent pairs are 0. ``catalogue`` has one row per ``item``. All ids are 64-bit integers. A task holds
-    about ``cells_per_task`` similarities and half as many picks, which never changes the result.
+    ``similarities`` is cheap to read again and has ``item_a`` below ``item_b`` and their ``similarity``,
+    which is never negative; absent pairs are 0. ``catalogue`` has one row per ``item``. All ids are 64-bit
+    integers. A task holds about ``cells_per_task`` similarities and half as many picks, which never
+    changes the result.
     """
 
     def __init__(self, similarities: DataFrame, catalogue: DataFrame, cells_per_task: int = 2_000_000):
         self._catalogue, self._cells_per_task = catalogue.select("item"), cells_per_task
-        size = catalogue.count()
-        self._join = dimension_joiner(self._catalogue, size)
+        self._size, pairs = concurrently(catalogue.sparkSession, catalogue.count, similarities.count)
+        self._join = dimension_joiner(self._catalogue, self._size)
         self._similarities = self._listed(similarities.select(*_PAIR, "similarity"), *_PAIR)
-        self._blocks = max(math.ceil((2 * similarities.count() + size) / cells_per_task), _MIN_BLOCKS)
+        self._blocks = max(math.ceil((2 * pairs + self._size) / cells_per_task), _MIN_BLOCKS)
 
     def recommend(self, picks: DataFrame, top_n: int = 5) -> DataFrame:
         """The best ``top_n`` unpicked items of each ``request``, with ``rank`` and ``score``.
@@ -52,16 +61,28 @@ class Recommender:
         Repeated picks count once and picks outside the catalogue not at all. Items at score 0 fill
         short lists, and ties go to the lower id. ``picks`` is read twice.
         """
-        groups = max(math.ceil(2 * picks.count() / self._cells_per_task), 1)
-        known = self._known(picks).withColumn("group", F.pmod(F.hash("request"), F.lit(groups)))
-        requests = self._by_task(known, "block", self._blocks, groups)
-        blocks = self._by_task(self._packed(), "group", groups, groups)
-        tasks = requests.cogroup(blocks)
-        finalists = tasks.applyInArrow(lambda asked, block: _best_of_block(asked, block, top_n), _BEST)
+        per_request = picks.groupBy("request").count().selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)")
+        (n_picks, most_picks), _ = concurrently(picks.sparkSession, per_request.first, lambda: self._reach)
+        groups, blocks = max(math.ceil(2 * n_picks / self._cells_per_task), 1), self._blocks + 1
+        requests = self.routed(picks).withColumn("group", F.pmod(F.hash("request"), F.lit(groups)))
+        packed = self._packed().union(self._head(min(most_picks + top_n, self._size)))
+        copies = packed.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+
+        def score(task: tuple[pa.Scalar, ...], asked: pa.Table, block: pa.Table) -> pa.Table:
+            return best_of_block(asked, block, top_n, fill=task[0].as_py() % blocks == _HEAD)
+
+        found = _by_task(requests, groups, blocks).cogroup(_by_task(copies, groups, blocks)).applyInArrow(score, _BEST)
+        # An item of the head may also have come from its own block, with its true score.
+        finalists = found.repartition("request").groupBy("request", "item").agg(F.max("score").alias("score"))
         best_first = Window.partitionBy("request").orderBy(F.rint(F.col("score") * 10.0**TIE_PLACES).desc(), "item")
         ranked = finalists.select("request", F.row_number().over(best_first).alias("rank"), "item", "score")
         return ranked.where(F.col("rank") <= top_n)
 
+    def routed(self, picks: DataFrame) -> DataFrame:
+        """Each distinct pick from the catalogue, once for every ``block`` that it has to go to."""
+        reach, join = self._reach
+        return join(picks.select("request", "item").distinct(), reach, "item")
+
     def similar_items(self, top_n: int = 5) -> DataFrame:
         """Every item's nearest neighbours: the answer to a ``request`` that picked only that item."""
         return self.recommend(self._catalogue.withColumn("request", F.col("item")), top_n)
@@ -85,25 +106,44 @@ class Recommender:
             df = self._join(df, self._catalogue.toDF(column), column, "left_semi")
         return df
 
-    def _packed(self) -> DataFrame:
-        # An item's pair with itself makes it a candidate, and sinks its score for a request that picked it.
+    def _home(self, item: str) -> Column:
+        """The block in which an item is a candidate."""
+        return (F.pmod(F.xxhash64(F.col(item).cast("bigint")), F.lit(self._blocks)) + 1).cast("int")
+
+    def _cells(self) -> DataFrame:
+        # An item's pair with itself sinks its score for a request that picked it.
         own = self._catalogue.selectExpr("item AS item_a", "item AS item_b", "double('-inf') AS similarity")
-        return self._similarities.unionByName(own).mapInArrow(partial(_pack, blocks=self._blocks), _PACKED)
+        homes = {"home_a": self._home("item_a"), "home_b": self._home("item_b")}
+        return self._similarities.unionByName(own).withColumns(homes)
+
+    @cached_property
+    def _reach(self) -> tuple[DataFrame, DimensionJoin]:
+        """Every ``item`` with the head, its own ``block`` and those of its neighbours, and the join to that."""
+        blocks = f"stack(2, item_a, home_b, item_b, if(item_a = item_b, {_HEAD}, home_a)) AS (item, block)"
+        reach, size = checkpoint_with(self._cells().selectExpr(blocks).distinct(), "count(*)")
+        return reach, dimension_joiner(reach, size)
+
+    def _packed(self) -> DataFrame:
+        return self._cells().mapInArrow(_pack, _PACKED)
+
+    def _head(self, size: int) -> DataFrame:
+        """The block of the lowest ids, which holds only their pairs with themselves."""
+        ids = self._catalogue.orderBy("item").limit(size).selectExpr("collect_list(item) AS ids")
+        return ids.selectExpr(str(_HEAD), "ids", "ids", "array_repeat(double('-inf'), size(ids))")
 
-    def _by_task(self, rows: DataFrame, other_side: str, copies: int, groups: int) -> GroupedData:
-        """Copy rows to every block or group of the other side, and deal the combinations out evenly."""
-        copied = rows.withColumn(other_side, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        tasks = copied.withColumn("task", F.col("group") * self._blocks + F.col("block")).drop("group", "block")
-        partitions = min(groups * self._blocks, shuffle_partitions(rows.sparkSession))
-        return tasks.repartitionById(partitions, "task").groupBy("task")
 
+def _by_task(rows: DataFrame, groups: int, blocks: int) -> GroupedData:
+    """Deal the combinations of group and block out evenly."""
+    tasks = rows.withColumn("task", F.col("group") * blocks + F.col("block")).drop("group", "block")
+    return tasks.repartitionById(min(groups * blocks, shuffle_partitions(rows.sparkSession)), "task").groupBy("task")
 
-def _pack(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Both directions of a batch's pairs, as one row of arrays per block of candidates."""
     for batch in batches:
-        a, b, similarity = (batch[name].to_numpy() for name in (*_PAIR, "similarity"))
-        cells = [np.concatenate([there, back[a != b]]) for there, back in ((a, b), (b, a), (similarity, similarity))]
-        homes = (cells[1].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(blocks)
+        a, b, similarity, home_a, home_b = (batch[n].to_numpy() for n in (*_PAIR, "similarity", "home_a", "home_b"))
+        directions = ((a, b), (b, a), (similarity, similarity), (home_b, home_a))
+        *cells, homes = (np.concatenate([there, back[a != b]]) for there, back in directions)
         order, (present, sizes) = np.argsort(homes), np.unique(homes, return_counts=True)
         offsets = pa.array([0, *np.cumsum(sizes)], pa.int32())
         lists = (pa.ListArray.from_arrays(offsets, column[order]) for column in cells)
@@ -123,38 +163,62 @@ class _Block:
         """Where each pick's cells start and stop."""
         return np.searchsorted(self._picked, picks, "left"), np.searchsorted(self._picked, picks, "right")
 
-    def totals(self, owners: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """A dense matrix in which each span of cells is added to the row of its owner, counted from 0."""
-        lengths, width = stops - starts, len(self.items)
-        cells = np.repeat(stops - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
-        places = np.repeat(owners * width, lengths) + self._columns.take(cells)
-        sums = np.bincount(places, self._similarity.take(cells), (owners[-1] + 1) * width)
-        return sums.astype(float, copy=False).reshape(-1, width)
-
+    def best(self, owners: np.ndarray, starts: np.ndarray, stops: np.ndarray, top_n: int, fill: bool) -> _Scores:
+        """Add each span of cells to the row of its owner, and give each row's ``top_n`` best columns.
 
-def _best_of_block(asked: pa.Table, packed: pa.Table, top_n: int) -> pa.Table:
-    """Each request's best candidates within one block."""
+        With ``fill`` a row also gets zeros in enough of the first columns to outlast its picks.
+        """
+        lengths, width, rows = stops - starts, len(self.items), owners - owners[0]
+        cells = _ranges(starts, lengths)
+        places, values = np.repeat(rows * width, lengths) + self._columns.take(cells), self._similarity.take(cells)
+        if fill:
+            spare = np.minimum(np.bincount(rows, lengths).astype(np.int64) + top_n, width)
+            places = np.append(places, _ranges(np.arange(len(spare)) * width, spare))
+            values = np.append(values, np.zeros(spare.sum()))
+        if (rows[-1] + 1) * width <= _DENSE_ENOUGH * len(places):
+            row, column, total = _best_dense(np.bincount(places, values, (rows[-1] + 1) * width), width, top_n)
+        else:
+            row, column, total = _best_sparse(places, values, width, top_n)
+        return row + owners[0], column, total
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all the ranges, one after the other."""
+    return np.repeat(starts + lengths - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+
+
+def best_of_block(asked: pa.Table, packed: pa.Table, top_n: int, fill: bool) -> pa.Table:
+    """Each request's best candidates within one block; those at score 0 only with ``fill``."""
     if not len(asked) or not len(packed):
         return pa.table({"request": np.int64([]), "item": np.int64([]), "score": np.float64([])})
     block, asked = _Block(packed), asked.sort_by([("request", "ascending"), ("item", "ascending")])
     requests, first_picks, owners = np.unique(asked["request"], return_index=True, return_inverse=True)
     starts, stops = block.spans(asked["item"].to_numpy())
     # Requests are scored few enough at a time for their cells to stay in cache.
-    work = np.cumsum(np.add.reduceat(stops - starts, first_picks) + len(block.items))
+    work = np.cumsum(np.add.reduceat(stops - starts, first_picks) + top_n)
     cuts = first_picks[np.flatnonzero(np.diff(work // _CELLS_PER_STEP)) + 1]
     steps = zip(*(np.split(per_pick, cuts) for per_pick in (owners, starts, stops)))
-    found = [_best_columns(block.totals(owner - owner[0], start, stop), top_n) for owner, start, stop in steps]
-    best, scores = (np.concatenate(parts).ravel() for parts in zip(*found))
-    answers = pa.table({"request": np.repeat(requests, top_n), "item": block.items[best], "score": scores})
-    return answers.filter(np.isfinite(scores))
+    rows, columns, scores = map(np.concatenate, zip(*(block.best(*step, top_n, fill) for step in steps)))
+    answers = pa.table({"request": requests[rows], "item": block.items[columns], "score": scores})
+    return answers.filter(scores >= 0 if fill else scores > 0)
+
+
+def _best_sparse(places: np.ndarray, values: np.ndarray, width: int, top_n: int) -> _Scores:
+    """Each row's highest places, the leftmost on ties, from an accumulator with a cell per place that occurs."""
+    touched, slots = np.unique(places, return_inverse=True)
+    (rows, columns), totals = np.divmod(touched, width), np.bincount(slots, values)
+    order = np.lexsort((-np.rint(totals * 10.0**TIE_PLACES), rows))
+    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < top_n]
+    return rows[best], columns[best], totals[best]
 
 
-def _best_columns(totals: np.ndarray, top_n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's highest columns, the leftmost on ties, and their totals; -inf once a row runs out."""
+def _best_dense(totals: np.ndarray, width: int, top_n: int) -> _Scores:
+    """The same from a full matrix, which is faster where most places occur; -inf once a row runs out."""
+    totals = totals.reshape(-1, width)
     rows, keys = np.arange(len(totals)), np.rint(totals * 10.0**TIE_PLACES)
     best, scores = np.empty((len(totals), top_n), np.int64), np.empty((len(totals), top_n))
     for place in range(top_n):
         best[:, place] = columns = keys.argmax(axis=1)
         scores[:, place] = totals[rows, columns]
         keys[rows, columns] = totals[rows, columns] = -np.inf
-    return best, scores
+    return np.repeat(rows, top_n), best.ravel(), scores.ravel()

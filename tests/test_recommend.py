@@ -64,6 +64,32 @@ def test_recommendations_equal_scoring_every_item(spark, matrix, limits, cells):
         assert_same_rows(answers, wanted)
 
 
+def test_a_sparse_catalogue_costs_what_its_pairs_do_and_zeros_fill_the_lists(spark):
+    draw, titles = np.random.default_rng(7), 100_000
+    pairs = pd.DataFrame(np.sort(draw.integers(titles, size=(150_000, 2))), columns=["item_a", "item_b"])
+    pairs = pairs.query("item_a < item_b").drop_duplicates()
+    pairs["similarity"] = draw.choice([1e-12, 0.25, 0.5, 0.75], len(pairs))
+    requests = {number: set(draw.integers(titles, size=1 + number % 3)) for number in range(20_000)}
+    requests |= {-1: set(range(40)), -2: {0, 2, 3}, -3: set(pairs.nsmallest(3, "item_a").item_b)}
+    picks = pd.DataFrame([(key, item) for key, own in requests.items() for item in own], columns=["request", "item"])
+    recommender = Recommender(spark.createDataFrame(pairs), spark.range(titles).toDF("item"), cells_per_task=8000)
+    degrees = np.bincount(pairs[["item_a", "item_b"]].to_numpy().ravel(), minlength=titles)
+    assert recommender.routed(spark.createDataFrame(picks)).count() <= (degrees[picks.item] + 2).sum()
+
+    wanted = []
+    for request in range(-3, 60):
+        scores, own = np.zeros(titles), list(requests[request])
+        for picked, candidate in (("item_a", "item_b"), ("item_b", "item_a")):
+            near = pairs[pairs[picked].isin(own)]
+            np.add.at(scores, near[candidate], near.similarity)
+        scores[own] = -1
+        best = np.argsort(-scores.round(9), kind="stable")[:6]
+        wanted += [(request, rank, item, scores[item]) for rank, item in enumerate(best, start=1)]
+    answers = recommender.recommend(spark.createDataFrame(picks), top_n=6).toPandas()
+    assert len(answers) == 6 * len(requests)
+    assert_same_rows(list(answers.query("request < 60").itertuples(index=False)), wanted, tolerance=1e-14)
+
+
 def test_a_hidden_item_gets_its_score_and_its_rank_if_recommended(spark):
     pairs = [(0, 1, 0.5), (0, 2, 0.25), (1, 2, 0.125)]
     similarities = spark.createDataFrame(pairs, ["item_a", "item_b", "similarity"])
