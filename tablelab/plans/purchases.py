@@ -1,11 +1,11 @@
 """Clean the checkout export and report on what was wrong with it."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -18,12 +18,13 @@ from tablelab.operators.cells import Cells
 from tablelab.operators.cleaning import count_copies, duplicate_report
 from tablelab.operators.distributions import box_stats, correlation_matrix, histogram, is_outside
 from tablelab.operators.quantiles import tukey_fences
-from tablelab.operators.relational import union_all, with_share
+from tablelab.operators.relational import small_table, union_all, with_share
+from tablelab.session import side_session
 from tablelab.sources.csv_files import read_csv, write_csv
 from tablelab.sources.outputs import OutputFolder
 from tablelab.sources.schemas import SCHEMAS
 from tablelab.sources.tables import read_table
-from tablelab.workspace import concurrently, stage
+from tablelab.workspace import checkpoint, concurrently, new_folder, stage
 
 # The business rules of the export: plausible ranges, synonyms and the labels for absent values.
 YOUNGEST, OLDEST = 18, 100
@@ -61,8 +62,12 @@ HISTOGRAM_BINS = 20
 
 def parse_purchases(raw: DataFrame) -> DataFrame:
     """The distinct rows with numbers and dates read, their ``copies`` and whether their email is valid."""
+    return _typed(count_copies(raw))
+
+
+def _typed(distinct: DataFrame) -> DataFrame:
     typed = {name: read(name) for name, read in (NUMBER_READERS | DATE_READERS).items()}
-    return _check_emails(count_copies(raw)).withColumns(typed)
+    return _check_emails(distinct).withColumns(typed)
 
 
 def standardize_labels(rows: DataFrame) -> DataFrame:
@@ -77,10 +82,10 @@ class PurchaseCleaning:
     fitted: repairs.FittedRepairs
 
     @classmethod
-    def of(cls, raw: DataFrame, *, with_labels: bool = True) -> Self:
-        """Standardizing the labels is much of the work, which a report on the numbers can do without."""
-        rows = parse_purchases(raw)
-        parsed = stage(standardize_labels(rows) if with_labels else rows.drop(*LABELS))
+    def of(cls, distinct: DataFrame, *, with_labels: bool = True, path: str | None = None) -> Self:
+        """Start from ``count_copies`` of the export. A report on the numbers can do without the costly labels."""
+        rows = _typed(distinct)
+        parsed = stage(standardize_labels(rows) if with_labels else rows.drop(*LABELS), path)
         return cls(parsed, repairs.fit_repairs(parsed, RECIPE))
 
     def cleaned(self) -> DataFrame:
@@ -94,6 +99,17 @@ class PurchaseCleaning:
 
     def audit(self) -> DataFrame:
         """One row with the number of values that each step changed and the statistics it used."""
+        return self.parsed.select(self._audit_figures())
+
+    def deliver(self, path: str) -> tuple[profile.ColumnCounter, DataFrame]:
+        """Write ``cleaned`` as CSV. Its column counts and the ``audit`` are gathered on the way, and returned."""
+        audit, figures = Observation(), self._audit_figures()
+        counter = profile.ColumnCounter(replace(self, parsed=self.parsed.observe(audit, *figures)).cleaned())
+        write_csv(counter.rows, path, mode="overwrite")
+        schema = ", ".join(map(" ".join, self.parsed.select(figures).dtypes))
+        return counter, small_table(self.parsed.sparkSession, [audit.get], schema)
+
+    def _audit_figures(self) -> list[Column]:
         statistic = self.fitted.statistic
         age = F.coalesce("age", statistic("age", 0, "median"))
         amount, items = (self.fitted.after(name, steps=1) for name in ("purchase_amount", "items_purchased"))
@@ -117,7 +133,7 @@ class PurchaseCleaning:
             "emails_masked": F.count_if(~F.col("email_valid")),
             "dates_missing": F.count_if(F.isnull("purchase_date")),
         }
-        return self.parsed.select(*figures.values()).toDF(*figures)
+        return [figure.alias(name) for name, figure in figures.items()]
 
     def before_and_after(self, describe: Callable[..., DataFrame]) -> DataFrame:
         """Apply a grouped operator to each numeric column at the stages 'parsed' and 'cleaned'."""
@@ -151,30 +167,42 @@ def _read_spelling(readers: Mapping[str, Callable[[str], Column]]) -> Column:
 
 
 def _cleaning(spark: SparkSession, data_dir: str, *, with_labels: bool = False) -> PurchaseCleaning:
-    return PurchaseCleaning.of(read_table(spark, data_dir, "purchases"), with_labels=with_labels)
+    return PurchaseCleaning.of(count_copies(read_table(spark, data_dir, "purchases")), with_labels=with_labels)
 
 
 def purchase_cleaning_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the raw export into a clean 13-column table and deliver it as CSV, with quality reports."""
-    raw = read_table(spark, data_dir, "purchases")
-    cleaning = PurchaseCleaning.of(raw)
+    """Turn the raw export into a clean 13-column table and deliver it as CSV, with quality reports.
+
+    The export is read once in full, once for its texts and once for its one measure that is a number.
+    All counts are gathered while the parsed and the cleaned rows are written.
+    """
+    side, parsed_path = side_session(spark), new_folder(spark, "parsed")
+    raw, output = read_table(side, data_dir, "purchases"), OutputFolder(side, output_dir)
+    raw_counter = profile.ColumnCounter(count_copies(raw), raw.columns, weight="copies")
+    cleaning, raw_numbers, raw_texts = concurrently(
+        side,
+        lambda: PurchaseCleaning.of(raw_counter.rows, path=parsed_path),
+        lambda: stage(raw.select("rating")),
+        lambda: checkpoint(profile.describe_categorical({"raw": raw})),
+    )
     cleaned = cleaning.cleaned()
-    both = {"raw": raw, "cleaned": cleaned}
-    without_ids = {name: df.drop("transaction_id", "customer_id") for name, df in both.items()}
-    output = OutputFolder(spark, output_dir)
-    _, reports = concurrently(
-        spark,
-        lambda: write_csv(cleaned, output.path("cleaned_purchases"), mode="overwrite"),
-        lambda: output.write_all(
-            column_types=lambda: profile.table_info(both),
-            numeric_summary=lambda: profile.describe_numeric(without_ids),
-            text_summary=lambda: profile.describe_categorical(both),
-            audit=cleaning.audit,
+    numbers = {"raw": raw_numbers, "cleaned": cleaned.drop("transaction_id", "customer_id")}
+
+    def deliver() -> None:
+        counter, audit = cleaning.deliver(output.path("cleaned_purchases"))
+        info = profile.table_info({"raw": raw_counter, "cleaned": counter})
+        missing = profile.missing_report(info)
+        output.write_all(audit=lambda: audit, column_types=lambda: info, missing_values=lambda: missing)
+
+    def describe() -> None:
+        output.write_all(
+            numeric_summary=lambda: profile.describe_numeric(numbers),
+            text_summary=lambda: raw_texts.union(profile.describe_categorical({"cleaned": cleaned})),
             invalid_emails=lambda: _invalid_emails(cleaning.parsed),
-        ),
-    )
-    output.write("missing_values", profile.missing_report(reports["column_types"]))
-    return cleaned
+        )
+
+    concurrently(side, deliver, describe)
+    return replace(cleaning, parsed=spark.read.schema(cleaning.parsed.schema).parquet(parsed_path)).cleaned()
 
 
 def purchase_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

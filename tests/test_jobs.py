@@ -4,9 +4,21 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
 from tablelab import cli
-from tablelab.plans import experiments_sql, movies_sql, purchases_sql, reviews_sql, sales_overview_sql, sales_series_sql
+from tablelab.operators import profile
+from tablelab.plans import (
+    experiments_sql,
+    movies_sql,
+    purchases,
+    purchases_sql,
+    reviews_sql,
+    sales_overview_sql,
+    sales_series_sql,
+)
 from tablelab.plans.experiments import ab_test_job
 from tablelab.plans.movies import movie_recommendation_job
 from tablelab.plans.purchases import purchase_cleaning_job
@@ -14,6 +26,7 @@ from tablelab.plans.reviews import review_sentiment_job
 from tablelab.plans.sales_overview import sales_exploration_job
 from tablelab.plans.sales_series import daily_sales_analysis_job
 from tablelab.sources.outputs import OutputFolder
+from tablelab.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 PUBLISHED = {
@@ -61,6 +74,38 @@ def test_cleaned_purchases_are_delivered_as_plain_csv_with_profiles(spark, odd_d
         assert {row.table_name for row in output.read(profile).collect()} == {"raw", "cleaned"}
 
 
+@pytest.mark.parametrize("tables", ["odd_data", "empty_data"])
+def test_counts_gathered_while_writing_equal_those_of_a_separate_pass(spark, request, tables):
+    data_dir, output = request.getfixturevalue(tables), OutputFolder(spark)
+    both = {"cleaned": purchase_cleaning_job(spark, data_dir, output.location)}
+    both["raw"] = read_table(spark, data_dir, "purchases")
+    measures = {name: df.drop("transaction_id", "customer_id") for name, df in both.items()}
+    assert_same_rows(output.read("column_types"), profile.table_info(both))
+    assert_same_rows(output.read("missing_values"), profile.missing_report(profile.table_info(both)))
+    assert_same_rows(output.read("numeric_summary"), profile.describe_numeric(measures))
+    assert_same_rows(output.read("text_summary"), profile.describe_categorical(both))
+    assert_matches_sql(output.read("audit"), data_dir, purchases_sql.CLEANING_AUDIT)
+
+
+def test_the_cleaning_job_scans_the_export_three_times(spark, small_data, monkeypatch):
+    raw, rows_read = read_table(spark, small_data, "purchases"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(purchases, "read_table", lambda *where: read_table(*where).mapInArrow(counting, raw.schema))
+    purchase_cleaning_job(spark, small_data)
+    assert rows_read.value == 3 * raw.count()
+
+
+def test_mllib_models_still_predict_after_the_cleaning_job(spark, odd_data):
+    cleaned = purchase_cleaning_job(spark, odd_data)
+    rows = cleaned.select(array_to_vector(F.array("age")).alias("features"), F.col("purchase_amount").alias("label"))
+    assert cleaned.sparkSession is spark and LinearRegression().fit(rows).transform(rows).first().prediction > 0
+
+
 def test_the_significance_level_decides(spark, medium_data):
     verdicts = ab_test_job(spark, medium_data, alpha=0.10).where("p_value IS NOT NULL").collect()
     assert any(0.05 <= row.p_value < 0.10 for row in verdicts)
