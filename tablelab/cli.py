@@ -2,18 +2,21 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 
 from tablelab.plans.customer_churn import customer_churn_job, customer_churn_scoring
-from tablelab.plans.employee_churn import employee_churn_job, employee_churn_scoring
+from tablelab.plans.employee_churn import employee_churn_job, employee_churn_scoring, employee_forest_depth_job
 from tablelab.plans.experiments import ab_test_job
 from tablelab.plans.fraud import fraud_detection_job, fraud_scoring
 from tablelab.plans.movies import movie_recommendation_job, recommendation_backtest_job
+from tablelab.plans.order_ingestion import order_ingestion_job
 from tablelab.plans.purchase_stages import purchase_cleaning_stages_job
 from tablelab.plans.purchases import purchase_cleaning_job
 from tablelab.plans.reviews import review_sentiment_job
 from tablelab.plans.sales_overview import sales_exploration_job
 from tablelab.plans.sales_series import daily_sales_analysis_job
+from tablelab.plans.scoring_inputs import scoring_input_check_job
 from tablelab.session import build_session
 from tablelab.streaming.daily_sales import daily_sales_merge
 from tablelab.streaming.movies import movie_recommendation_stream, ratings_upsert_stream
@@ -25,6 +28,7 @@ from tablelab.streaming.scoring import (
 from tablelab.streaming.totals import ab_test_stream, monthly_sales_stream
 
 JOBS = (
+    order_ingestion_job,
     purchase_cleaning_job,
     purchase_cleaning_stages_job,
     sales_exploration_job,
@@ -35,7 +39,9 @@ JOBS = (
     recommendation_backtest_job,
     customer_churn_job,
     employee_churn_job,
+    employee_forest_depth_job,
     fraud_detection_job,
+    scoring_input_check_job,
     customer_churn_scoring,
     employee_churn_scoring,
     fraud_scoring,
@@ -55,6 +61,9 @@ OPTIONS = {
     "window": (int, "rows in the moving average, from 3 to 30"),
     "horizon": (int, "days to forecast, from 1 to 30"),
     "top_n": (int, "recommendations per request"),
+    "depth": (int, "most splits from a tree's root to a leaf, from 1 to 30"),
+    "depths": (json.loads, "depth limits to compare, such as '[5, 10, 15]'"),
+    "ranges": (json.loads, "lowest and highest allowed value by column, such as '{\"age\": [20, 65]}'"),
     "model_dir": (str, "output folder of the job that stored the model; without it one is trained first"),
     "files_per_batch": (int, "most input files in one batch"),
 }

@@ -37,6 +37,7 @@ _SPARK_TYPES = {
     "VARCHAR": "string",
     "BOOLEAN": "boolean",
     "BIGINT[]": "array<bigint>",
+    "VARCHAR[]": "array<string>",
     "DATE": "date",
     "TIMESTAMP": "timestamp_ntz",
 }

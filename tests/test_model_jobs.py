@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from tablelab.ml.features import CATEGORIES
+from tablelab.ml.forest import ForestModel
 from tablelab.plans import customer_churn, customer_churn_sql, employee_churn, fraud
 from tablelab.sources.outputs import MODEL, OutputFolder
 from tablelab.sources.tables import SchemaMismatch, read_table
@@ -120,6 +121,38 @@ def test_the_stored_forest_scores_as_the_trained_one(spark, staff, tmp_path):
     assert_same_rows(scores, list(wanted.itertuples(index=False)))
 
 
+def test_depths_are_compared_on_the_rows_and_the_forest_of_the_job(spark, staff):
+    output = OutputFolder(spark)
+    found = employee_churn.employee_forest_depth_job(spark, staff.data_dir, output.location, depths=[2, 10, 2])
+    shallow, usual = found.orderBy("max_depth").collect()
+    train, test = (staff.result[staff.result.split == side] for side in ("train", "test"))
+    areas = [pairwise_auc(rows.churn, rows.churn_probability) for rows in (train, test)]
+    assert_same_rows([usual], [(10, len(train), len(test), 10, *areas, staff.output.read("metrics").first().f1)])
+    assert shallow.depth_reached == 2 and shallow.train_auc < usual.train_auc
+    scores = employee_churn.employee_churn_scoring(spark, staff.data_dir, model_dir=output.path("depth_2"))
+    assert scores.where("churn_probability BETWEEN 0 AND 1").count() == staff.table("employees").churn.isna().sum()
+
+
+def test_the_job_grows_its_trees_to_the_chosen_depth(spark, odd_data):
+    output = OutputFolder(spark)
+    employee_churn.employee_churn_job(spark, odd_data, output.location, depth=1)
+    assert ForestModel.load(output).depth_reached() == 1
+    with pytest.raises(ValueError, match="depth"):
+        employee_churn.employee_churn_job(spark, "nowhere", depth=31)
+
+
+def test_without_a_train_row_every_employee_stays_unscored(spark, odd_data, tmp_path, caplog):
+    known, unknown = (row | {"churn": label} for row, label in zip(read_rows(odd_data, "employees"), (1, None)))
+    data_dir, output = add_file(tmp_path, "employees", [known, unknown]), OutputFolder(spark)
+    employee_churn.employee_churn_job(spark, data_dir, output.location)
+    for model_dir in (None, output.location):
+        scores = employee_churn.employee_churn_scoring(spark, data_dir, output.location, model_dir)
+        assert_same_rows(scores, [(unknown["employee_id"], None, None)])
+    assert not output.read("scoring_status").first().has_model and "no forest" in caplog.text
+    assert employee_churn.employee_feature_importance(spark, data_dir).isEmpty()
+    assert_same_rows(employee_churn.employee_forest_depth_job(spark, data_dir, depths=[3]), [(3, 0, 1, *[None] * 4)])
+
+
 def test_gaps_and_unseen_categories_drop_no_employee(spark, odd_data):
     scores = employee_churn.employee_churn_scoring(spark, odd_data).toPandas()
     unlabelled = [row["employee_id"] for row in read_rows(odd_data, "employees") if row["churn"] is None]
