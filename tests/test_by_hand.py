@@ -3,6 +3,10 @@
 import math
 from datetime import date, datetime
 
+import numpy as np
+import pandas as pd
+
+from tablelab.operators.distributions import correlation_matrix
 from tablelab.plans import experiments, fraud_rules, movies, profiling, purchase_stages, purchases, sales_series
 from tablelab.sources.outputs import OutputFolder
 from tests.odd_tables import SKIPPED_HOUR
@@ -149,3 +153,59 @@ def test_item_counts_through_the_stages_of_cleaning(spark, tmp_path):
     ]
     assert_same_rows(found.where("column_name = 'items_purchased'").drop("column_name"), wanted)
     assert_same_rows(output.read("missing_after_filling"), [("purchase_amount", 5), ("purchase_date", 5)])
+
+
+def test_a_corrected_series_by_weekday_and_on_a_full_calendar(spark, tmp_path):
+    # 1 January 2024 is a Monday, and its first report is corrected.
+    reports = [(1, 1, 99.0), (5, 1, 2.0), (2, 3, math.nan), (3, 7, 6.0), (4, 8, 5.0)]
+    rows = [(report, january(day).date(), sales) for report, day, sales in reports]
+    data_dir = table(tmp_path, "daily_sales", "report_id sales_date sales", rows, store_id=1)
+    profile = sales_series.weekday_profile(spark, data_dir)
+    assert_same_rows(profile.where("n > 0"), [(1, 0, "Monday", 2, 3.5), (1, 6, "Sunday", 1, 6.0)])
+    assert profile.where("n = 0 AND mean_sales IS NULL").count() == 5
+    known = {1: 2.0, 3: None, 7: 6.0, 8: 5.0}
+    calendar = [(1, january(day).date(), day in known, known.get(day)) for day in range(1, 9)]
+    assert_same_rows(sales_series.regularize_daily(spark, data_dir), calendar)
+
+
+def test_the_hourly_calendar_has_the_hour_that_daylight_saving_skips(spark, tmp_path):
+    orders = [(1, 59, "North", 2.0), (1, 0, "North", 3.0), (4, 0, "North", math.nan), (9, 0, None, 1.0)]
+    rows = [(n, datetime(2024, 3, 10, hour, minute), *rest) for n, (hour, minute, *rest) in enumerate(orders)]
+    data_dir = table(tmp_path, "shop_orders", "order_id ordered_at region sales", rows, store_id=1)
+    hours = [(1, 2, 5.0), (2, 0, 0.0), (3, 0, 0.0), (4, 1, 0.0)]
+    wanted = [("North", datetime(2024, 3, 10, hour), *figures) for hour, *figures in hours]
+    assert_same_rows(sales_series.hourly_sales_calendar(spark, data_dir), wanted)
+
+
+def test_sparsity_counts_every_user_but_only_current_ratings_of_listed_movies(spark, tmp_path):
+    writes = [(1, 1, 5.0), (1, 1, 3.0), (1, 2, 4.0), (2, 1, 2.0), (2, 1, None), (3, 99, 1.0), (4, 3, 1.0)]
+    assert_same_rows(movies.rating_sparsity(spark, ratings(tmp_path, writes)), [(4, 3, 3, 12, 75.0)])
+
+
+def test_nan_is_missing_but_text_that_looks_missing_is_not(spark, tmp_path):
+    for name in ("purchases", "subscribers", "employees", "shop_orders"):
+        add_file(tmp_path, name, [])
+    rows = [(1, math.nan, 0.0, 0.0, "")] * 2 + [(2, None, 0.0, None, "nan"), (3, 0.0, 0.0, 0.0, None)]
+    fixed = {"merchant_id": 1, "time_s": 0, "amount": 1.0, "is_fraud": 0}
+    data_dir = table(tmp_path, "card_payments", "payment_id v1 v2 v3 location_type", rows, **fixed)
+    wanted = [("v1", 3, 75.0, 5, 1), ("location_type", 1, 25.0, 5, 2), ("v3", 1, 25.0, 5, 3)]
+    assert_same_rows(profiling.missing_report(spark, data_dir), [("card_payments", *row) for row in wanted])
+
+
+def test_both_arms_share_their_bins_and_each_integrates_to_one(spark, tmp_path):
+    # The values span 0 to 10, so the twenty bins are half a unit wide.
+    values = [(1, "Control", x) for x in (0.0, 0.4, 0.5, 3.0)] + [(1, "Treatment", 10.0), (1, "Holdout", 99.0)]
+    bins = experiments.ab_density_histogram(spark, observations(tmp_path, values)).drop("experiment_id")
+    control = [(0, 0.0, 0.5, 2, 1.0), (1, 0.5, 1.0, 1, 0.5), (6, 3.0, 3.5, 1, 0.5)]
+    wanted = [*(("Control", *row) for row in control), ("Treatment", 19, 9.5, 10.0, 1, 2.0)]
+    assert_same_rows(bins.where("n > 0"), wanted)
+    assert bins.where("density = 0").count() == 36
+
+
+def test_correlations_equal_those_of_pandas_on_the_rows_that_have_both_values(spark):
+    draw = np.random.default_rng(1)
+    values = pd.DataFrame(draw.normal(size=(200, 3)) @ draw.normal(size=(3, 3)) + 1e4, columns=list("abc"))
+    values = values.mask(draw.random(values.shape) < 0.2)
+    df = spark.createDataFrame(values).selectExpr(*(f"nanvl({name}, NULL) AS {name}" for name in values))
+    wanted = [(a, b, len(values[[a, b]].dropna()), values[a].corr(values[b])) for a in values for b in values]
+    assert_same_rows(correlation_matrix(df, list(values)), wanted)
