@@ -6,13 +6,14 @@ is mapped back, so every span is given in code points of the source text, with t
 
 import re
 import string
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import ColumnOrName
+from tablelab.llm.address_evidence import is_plausible
 from tablelab.llm.deobfuscation import normalize
 from tablelab.llm.workers import per_text
 
@@ -25,6 +26,10 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+_FIRST_WINDOW, _WINDOW_GROWTH = 64, 8
+
+Match = tuple[str, int, int]
+
 
 class Span(NamedTuple):
     """An identifier in a text. It is ``plain`` if a detector finds it in the text as written."""
@@ -49,6 +54,7 @@ def redact_pii(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace every span by its kind, such as ``[EMAIL]``; spans that overlap become one marker.
 
     No row is dropped and no other column changes. A text without spans stays as it is, null included.
+    A long text is masked whole, repeated rows are masked alike, and an empty table stays empty.
     """
     return docs.withColumn(text, F.coalesce(per_text(_redacted, "string", text), text))
 
@@ -57,18 +63,49 @@ def find_spans(text: str) -> list[Span]:
     """The plain and the disguised identifiers of one text.
 
     An identifier can hide its neighbour, as when a card number follows an IP address and seems to
-    start inside it. So what has been found is blanked out, and the rest is searched again.
+    start inside it. So the gaps between what has been found are searched again, each on its own.
     """
     plain = set(detect(text))
-    found, new = set(), plain | _detect_disguised(text)
-    while new:
-        found |= new
-        text = _replaced(text, sorted(new, key=_reading_order), lambda _, length: "\n" * length)
-        new = set(detect(text)) | _detect_disguised(text)
+    found = plain | _detect_disguised(text)
+    gaps = _gaps(found, 0, len(text))
+    while gaps:
+        start, end = gaps.pop()
+        uncovered = _uncover(text, start, end)
+        found |= uncovered
+        gaps += _gaps(uncovered, start, end)
     return [Span(*match, match in plain) for match in sorted(found, key=_reading_order)]
 
 
-def detect(text: str) -> Iterator[tuple[str, int, int]]:
+def _gaps(matches: Iterable[Match], start: int, end: int) -> list[tuple[int, int]]:
+    """What the matches leave of a searched part of the text; nothing if there are none, as it is then done."""
+    edges = [start, *(edge for _, *span in _stretches(matches) for edge in span), end]
+    return [(low, high) for low, high in zip(edges[::2], edges[1::2]) if 0 < high - low < end - start]
+
+
+def _uncover(text: str, start: int, end: int) -> set[Match]:
+    """The identifiers nearest to the edges of a gap, which are all that is new about it.
+
+    Windows grow from both edges until they hold one, and the last window is the whole gap. A find
+    costs about as much as its distance from an edge, so a chain of any length takes nearly linear time.
+    """
+    window = _FIRST_WINDOW
+    while _WINDOW_GROWTH * window <= end - start:
+        for first, trusted in ((start, start), (end - window, end - window // 2)):
+            # The half of a window that is next to its cut could show part of something longer.
+            matches = _detect_between(text, first, first + window)
+            whole = [span for _, *span in _stretches(matches) if trusted <= span[0] < span[1] <= trusted + window // 2]
+            if whole:
+                return {match for match in matches if whole[0][0] <= match[1] < whole[-1][1]}
+        window *= _WINDOW_GROWTH
+    return _detect_between(text, start, end)
+
+
+def _detect_between(text: str, start: int, end: int) -> set[Match]:
+    part = text[start:end]
+    return {(kind, start + low, start + high) for kind, low, high in (*detect(part), *_detect_disguised(part))}
+
+
+def detect(text: str) -> Iterator[Match]:
     """Kind, start and end of each kind's leftmost non-overlapping matches, without those that fail its test."""
     searched = 0
     for domain in _DOMAIN.finditer(text):
@@ -81,11 +118,15 @@ def detect(text: str) -> Iterator[tuple[str, int, int]]:
             yield from ((kind, *match.span()) for match in pattern.finditer(text) if valid(match[0]))
 
 
-def _detect_disguised(text: str) -> set[tuple[str, int, int]]:
+def _detect_disguised(text: str) -> set[Match]:
     normalized = normalize(text)
     if normalized.text == text:
         return set()
-    return {(kind, *normalized.source_span(start, end)) for kind, start, end in detect(normalized.text)}
+    return {
+        (kind, *normalized.source_span(start, end))
+        for kind, start, end in detect(normalized.text)
+        if kind != "email" or is_plausible(text, normalized, start, end)
+    }
 
 
 def _is_ip(address: str) -> bool:
@@ -104,27 +145,26 @@ def _is_phone(number: str) -> bool:
     return 9 <= sum(map(str.isdigit, number)) <= 15
 
 
-def _reading_order(match: tuple[str, int, int]) -> tuple[int, int, int]:
+def _reading_order(match: Match) -> tuple[int, int, int]:
     kind, start, end = match
     return start, KINDS.index(kind), end
 
 
-def _replaced(text: str, spans: Sequence[tuple], filler: Callable[[str, int], str]) -> str:
-    """``text`` with each stretch of overlapping spans replaced by the filler for its first kind and length."""
+def _stretches(matches: Iterable[Match]) -> list[list]:
+    """The first kind, the start and the end of each run of overlapping matches, in reading order."""
     stretches = []
-    for kind, start, end, *_ in spans:
+    for kind, start, end in sorted(matches, key=_reading_order):
         if stretches and start < stretches[-1][2]:
             stretches[-1][2] = max(end, stretches[-1][2])
         else:
             stretches.append([kind, start, end])
-    parts, done = [], 0
-    for kind, start, end in stretches:
-        parts += [text[done:start], filler(kind, end - start)]
-        done = end
-    return "".join(parts) + text[done:]
+    return stretches
 
 
 def _redacted(text: str) -> str | None:
     """The masked text, or None for a clean one, which saves sending it back."""
-    spans = find_spans(text)
-    return _replaced(text, spans, lambda kind, _: f"[{kind.upper()}]") if spans else None
+    parts, done = [], 0
+    for kind, start, end in _stretches(span[:3] for span in find_spans(text)):
+        parts += [text[done:start], f"[{kind.upper()}]"]
+        done = end
+    return "".join(parts) + text[done:] if parts else None
