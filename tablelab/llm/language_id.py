@@ -3,13 +3,14 @@
 Both steps are linear in hashed character n-grams. A softmax picks the family. Every two languages of
 a family have a support vector machine of their own, which sees only those two and so learns just
 what tells them apart. The language that wins most of these duels is the answer.
+
+The hash space is the same for any number of languages. A family has weights only for the n-grams that
+occur in its own examples, so rare languages and separate scripts take little room.
 """
 
-import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import combinations
 from typing import Self
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.columns import ColumnOrName, constant
 from tablelab.llm.frames import spare_name, unpack
+from tablelab.llm.language_families import FAMILIES, group_languages
 from tablelab.llm.learning import (
     WEIGHTS,
     Example,
@@ -31,118 +33,113 @@ from tablelab.llm.learning import (
     sigmoid,
     to_slots,
 )
-from tablelab.llm.workers import per_text
+from tablelab.llm.workers import per_text, per_worker
 from tablelab.sources.outputs import MODEL, OutputFolder
+from tablelab.workspace import checkpoint_with
 
 UNDETERMINED = "und"
-
-# ISO 639-1 codes of closely related languages. Any other language is a family of its own.
-FAMILIES = {
-    "baltic": ("lt", "lv"),
-    "celtic": ("br", "cy", "ga", "gd"),
-    "east slavic": ("be", "ru", "uk"),
-    "finnic": ("et", "fi"),
-    "germanic": ("af", "da", "de", "en", "fo", "fy", "is", "lb", "nb", "nl", "nn", "no", "sv"),
-    "indo-aryan": ("as", "bn", "gu", "hi", "mr", "ne", "pa", "ur"),
-    "iranian": ("fa", "ku", "ps", "tg"),
-    "malayo-polynesian": ("id", "jv", "ms", "su", "tl"),
-    "romance": ("ca", "es", "fr", "gl", "it", "oc", "pt", "ro"),
-    "south slavic": ("bg", "bs", "hr", "mk", "sl", "sr"),
-    "turkic": ("az", "kk", "ky", "tk", "tr", "tt", "uz"),
-    "west slavic": ("cs", "pl", "sk"),
-}
-
 SLOT_BITS = 16
-# With very many languages the n-grams get fewer slots, so that the weights stay within 64 MB.
-MAX_WEIGHTS = 2**24
 
 _STEP, _PENALTY = 1.0, 1e-5
+_PROFILE_SLOTS = 4096
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def character_features(text: str, bits: int) -> Features:
+def character_features(text: str) -> Features:
     """The character 1- to 3-grams of the text's distinct lower-case words."""
     spelled = f" {' '.join(dict.fromkeys(_LETTERS.findall(text.lower())))} "
     singles = np.frombuffer(spelled.encode("utf-32-le"), "<u4").astype(np.uint64)
     doubles = pair_hashes(singles, singles, 1)
-    return root_frequencies(to_slots(np.concatenate([singles, doubles, pair_hashes(doubles, singles, 2)]), bits))
+    return root_frequencies(to_slots(np.concatenate([singles, doubles, pair_hashes(doubles, singles, 2)]), SLOT_BITS))
 
 
 class Hierarchy:
-    """Lays the classifiers out as columns: one per family, then one per duel within a family."""
-
-    def __init__(self, languages: Sequence[str], families: Sequence[Sequence[int]]):
-        """``families`` lists the members of each family by their places in ``languages``."""
-        self.languages, self.families = languages, families
-        self.family_of = {language: number for number, family in enumerate(self.families) for language in family}
-        pairs = [pair for family in self.families for pair in combinations(family, 2)]
-        self.columns = len(self.families) + len(pairs)
-        # Per language, the columns of its duels and the sign that its margin has in each.
-        self.duels = {language: ([], []) for language in self.family_of}
-        for column, pair in enumerate(pairs, len(self.families)):
-            for language, sign in zip(pair, (1, -1)):
-                self.duels[language][0].append(column)
-                self.duels[language][1].append(sign)
-
-    @classmethod
-    def of(cls, languages: Sequence[str], relatives: Mapping[str, Sequence[str]]) -> Self:
-        family = {code: tuple(codes) for codes in relatives.values() for code in codes}
-        members: dict[tuple[str, ...], list[int]] = {}
-        for number, language in enumerate(languages):
-            members.setdefault(family.get(language, (language,)), []).append(number)
-        return cls(languages, list(members.values()))
-
-    def family_chances(self, margins: np.ndarray) -> np.ndarray:
-        odds = np.exp(margins[: len(self.families)] - margins[: len(self.families)].max())
-        return odds / odds.sum()
-
-    def learn(self, weights: np.ndarray, examples: Iterable[Example]) -> None:
+    """Lays all classifiers out in one vector of ``size`` weights: the families' by slot, then each family's duels."""
+
+    def __init__(self, languages: Sequence[str], families: Sequence[Sequence[int]], slots: Sequence[Sequence[int]]):
+        """Per family, ``families`` lists its members by their places in ``languages``, and ``slots`` its n-grams."""
+        self.languages, self.families, self.slots = languages, families, [np.int32(own) for own in slots]
+        self.family_of = {language: number for number, family in enumerate(families) for language in family}
+        self.duels = [list(combinations(family, 2)) for family in families]
+        # Per language, the sign of its margin in each duel of its family; 0 where it takes no part.
+        self._sides = {
+            language: np.float32([(language == one) - (language == other) for one, other in self.duels[family]])
+            for language, family in self.family_of.items()
+        }
+        all_slots = np.concatenate([np.int32([]), *self.slots])
+        owners = np.repeat(np.arange(len(families), dtype=np.int32), np.intp([len(own) for own in self.slots]))
+        self._owners = owners[np.argsort(all_slots, kind="stable")]
+        self._owners_per_slot = np.bincount(all_slots, minlength=2**SLOT_BITS)
+        self._slot_ends = np.cumsum(self._owners_per_slot)
+        self._blocks = np.cumsum([len(all_slots), *(len(own) * len(duels) for own, duels in zip(slots, self.duels))])
+        self.size = int(self._blocks[-1])
+
+    def learn(self, state: np.ndarray, examples: Iterable[Example]) -> None:
         """Stochastic descent on the families' log loss and the duels' hinge loss, with an L2 penalty."""
         # The penalty shrinks all weights at every step, which is kept as one factor until the end.
-        scale = 1.0
+        weights, scale = state.reshape(-1), 1.0
         for slots, values, label in examples:
-            margins, (columns, signs) = scale * (values @ weights[slots]), self.duels[int(label)]
-            direction = np.zeros(self.columns, np.float32)
-            direction[: len(self.families)] = -self.family_chances(margins)
-            direction[self.family_of[int(label)]] += 1
-            direction[columns] = np.where(margins[columns] * signs < 1, signs, 0)
+            family, sides = self.family_of[int(label)], self._sides[int(label)]
+            cells, cell_values = self._family_cells(slots, values)
+            errors = -self._chances(cells, scale * weights[cells] * cell_values)
+            errors[family] += 1
+            block, rows, row_values = self._duel_rows(weights, family, slots, values)
+            hinges = np.where(scale * (row_values @ block[rows]) * sides < 1, sides, 0)
             scale *= 1 - _STEP * _PENALTY
-            weights[slots] += np.outer(values, direction * (_STEP / scale))
+            weights[cells] += errors[self._owners[cells]] * cell_values * (_STEP / scale)
+            block[rows] += np.outer(row_values, hinges * (_STEP / scale))
         weights *= scale
 
-    def decide(self, margins: np.ndarray) -> tuple[str, float]:
+    def decide(self, weights: np.ndarray, slots: np.ndarray, values: np.ndarray) -> tuple[str, float]:
         """The language with most wins in the likeliest family; its closest duel breaks a tie."""
-        chances = self.family_chances(margins)
-        records = []
+        cells, cell_values = self._family_cells(slots, values)
+        chances = self._chances(cells, weights[cells] * cell_values)
+        block, rows, row_values = self._duel_rows(weights, chances.argmax(), slots, values)
+        margins, records = row_values @ block[rows], []
         for language in self.families[chances.argmax()]:
-            columns, signs = self.duels[language]
-            leads = margins[columns] * signs
+            leads = (margins * self._sides[language])[self._sides[language] != 0]
             records.append((np.count_nonzero(leads > 0), leads.min(initial=np.inf), -language))
         _, closest, winner = max(records)
         return self.languages[-winner], float(chances.max()) * sigmoid(2 * closest)
 
+    def _family_cells(self, slots: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all families' weights for a text's n-grams, and the text's value for each."""
+        counts = self._owners_per_slot[slots]
+        cells = np.repeat(self._slot_ends[slots] - np.cumsum(counts), counts) + np.arange(counts.sum())
+        return cells, np.repeat(values, counts)
+
+    def _chances(self, cells: np.ndarray, products: np.ndarray) -> np.ndarray:
+        margins = np.bincount(self._owners[cells], products, len(self.families))
+        odds = np.exp(margins - margins.max())
+        return odds / odds.sum()
+
+    def _duel_rows(self, weights: np.ndarray, family: int, slots: np.ndarray, values: np.ndarray) -> tuple:
+        """A family's weights with a column per duel, and the rows and values of a text's n-grams in them."""
+        own = self.slots[family]
+        block = weights[self._blocks[family] : self._blocks[family + 1]].reshape(len(own), len(self.duels[family]))
+        rows = np.searchsorted(own, slots)
+        known = own.take(rows, mode="clip") == slots
+        return block, rows[known], values[known]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A hierarchy, and its ``weights`` with a row for each of the ``2**bits`` slots of n-grams."""
+    """A hierarchy and its ``weights``."""
 
     hierarchy: Hierarchy
-    bits: int
     weights: np.ndarray
 
     def save(self, folder: OutputFolder) -> None:
-        cells = np.flatnonzero(self.weights)
-        table = pa.table({"cell": cells, "weight": self.weights.flat[cells]})
-        folder.write(WEIGHTS, folder.spark.createDataFrame(table))
-        folder.write_json(MODEL, [self.hierarchy.languages, self.hierarchy.families, self.bits])
+        cells, hierarchy = np.flatnonzero(self.weights), self.hierarchy
+        folder.write(WEIGHTS, folder.spark.createDataFrame(pa.table({"cell": cells, "weight": self.weights[cells]})))
+        folder.write_json(MODEL, [hierarchy.languages, hierarchy.families, [own.tolist() for own in hierarchy.slots]])
 
     @classmethod
     def load(cls, folder: OutputFolder) -> Self:
-        languages, families, bits = folder.read_json(MODEL)
-        hierarchy, stored = Hierarchy(languages, families), folder.read(WEIGHTS).toArrow()
-        weights = np.zeros((2**bits, hierarchy.columns), np.float32)
-        weights.flat[stored["cell"].to_numpy()] = stored["weight"].to_numpy()
-        return cls(hierarchy, bits, weights)
+        hierarchy, stored = Hierarchy(*folder.read_json(MODEL)), folder.read(WEIGHTS).toArrow()
+        weights = np.zeros(hierarchy.size, np.float32)
+        weights[stored["cell"].to_numpy()] = stored["weight"].to_numpy()
+        return cls(hierarchy, weights)
 
 
 def fit_language_model(
@@ -151,20 +148,45 @@ def fit_language_model(
     examples_per_language: int = 2500,
     epochs: int = 3,
     families: Mapping[str, Sequence[str]] = FAMILIES,
+    max_languages: int = 10_000,
+    max_weights: int = 2**25,
     lang: ColumnOrName = "lang",
     text: ColumnOrName = "text",
 ) -> LanguageModel:
     """Learn from a sample of at most ``examples_per_language`` distinct texts of each language.
 
-    Rows with a null language or without a letter are ignored.
+    Rows with a null language or without a letter are ignored. The model goes to every executor, so one
+    with more than ``max_languages`` or ``max_weights`` is refused before it is gathered; it is never cut down.
     """
     known = docs.select(text, lang).toDF("text", "lang").dropna().where(F.col("text").rlike(r"\p{L}"))
     sample = bounded_sample(known, examples_per_language, per="lang")
-    hierarchy = Hierarchy.of(sorted(row.lang for row in sample.select("lang").distinct().collect()), families)
-    bits = min(SLOT_BITS, int(math.log2(MAX_WEIGHTS / max(hierarchy.columns, 1))))
-    number = F.array_position(constant(hierarchy.languages, "array<string>"), F.col("lang")) - 1
-    with sharded(sample.withColumn("label", number), partial(character_features, bits=bits)) as shards:
-        return LanguageModel(hierarchy, bits, shards.fit(hierarchy.learn, (2**bits, hierarchy.columns), epochs))
+    languages = sorted(row.lang for row in sample.select("lang").distinct().take(max_languages + 1))
+    _require_within("max_languages", max_languages, len(languages))
+    number = F.array_position(constant(languages, "array<string>"), F.col("lang")) - 1
+    with sharded(sample.withColumn("label", number), character_features) as shards:
+        hierarchy = _arrange(shards.examples, languages, families, max_weights)
+        return LanguageModel(hierarchy, shards.fit(hierarchy.learn, (1, hierarchy.size), epochs)[0])
+
+
+def _arrange(
+    examples: DataFrame, languages: Sequence[str], known: Mapping[str, Sequence[str]], max_weights: int
+) -> Hierarchy:
+    """Find the families and their n-grams from each language's summed features."""
+    cells = examples.selectExpr("int(label) AS label", "inline(arrays_zip(features.slots, features.values))")
+    summed, size = checkpoint_with(cells.groupBy("label", "slots").sum("values"), "count(*)")
+    _require_within("max_weights", max_weights, size)
+    labels, slots, totals = (column.to_numpy() for column in summed.toArrow().columns)
+    profiles = np.zeros((len(languages), _PROFILE_SLOTS), np.float32)
+    np.add.at(profiles, (labels, slots % _PROFILE_SLOTS), totals)
+    families = group_languages(languages, profiles, known)
+    hierarchy = Hierarchy(languages, families, [np.unique(slots[np.isin(labels, family)]) for family in families])
+    _require_within("max_weights", max_weights, hierarchy.size)
+    return hierarchy
+
+
+def _require_within(name: str, limit: int, needed: int) -> None:
+    if needed > limit:
+        raise ValueError(f"These languages need a model beyond {name} = {limit}.")
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: ColumnOrName = "text") -> DataFrame:
@@ -174,13 +196,14 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: ColumnOrName
     had nothing to learn from. A long text is read whole, an exact tie goes to the first code, and
     repeated rows get one answer. Columns with these names are replaced, and an empty table stays empty.
     """
-    hierarchy, bits, weights = model.hierarchy, model.bits, docs.sparkSession.sparkContext.broadcast(model.weights)
+    parts = model.hierarchy.languages, model.hierarchy.families, model.hierarchy.slots, model.weights
+    loaded = per_worker(docs.sparkSession, parts, lambda sent: (Hierarchy(*sent[:3]), sent[3]))
 
     def identify(one: str) -> tuple[str, float]:
+        hierarchy, weights = loaded()
         if not hierarchy.languages or not any(map(str.isalpha, one)):
             return UNDETERMINED, 0.0
-        slots, values = character_features(one, bits)
-        return hierarchy.decide(values @ weights.value[slots])
+        return hierarchy.decide(weights, *character_features(one))
 
     answer = spare_name(docs, "language")
     return unpack(docs.withColumn(answer, per_text(identify, "lang_pred string, score double", text)), answer)

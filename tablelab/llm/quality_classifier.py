@@ -103,7 +103,12 @@ def fit_quality_model(
     training: Ftrl = TRAINING,
     text: ColumnOrName = "text",
 ) -> QualityModel:
-    """Estimate the accuracies from all rows, and train the scorer on at most ``max_examples`` distinct texts."""
+    """Estimate the accuracies from all rows, and train the scorer on at most ``max_examples`` distinct texts.
+
+    A null text is an empty one and a long one is read whole. Repeated rows each vote but are one example,
+    and a tied vote is a label of 0.5. Other columns are ignored. An empty table leaves every accuracy at
+    its prior and every score at 0.5.
+    """
     texts = docs.select(text_or_empty(text).alias("text"))
     votes = once(split_words("text"), lambda words: F.array(*(one(F.col("text"), words) for one in labellers.values())))
     accuracies = fit_accuracies(texts, votes, len(labellers))

@@ -12,7 +12,9 @@ from tablelab.llm.contrast import Contrast
 from tablelab.llm.ftrl import Ftrl, SparseScorer
 from tablelab.llm.language_id import LanguageModel, fit_language_model, identify_language
 from tablelab.llm.learning import bounded_sample, sharded
-from tablelab.llm.toxicity import BIAS_SLOT, fit_toxicity, score_toxicity, word_features
+from tablelab.llm.quality_classifier import LABELLERS
+from tablelab.llm.text import split_words
+from tablelab.llm.toxicity import BIAS_SLOT, TRAINING, fit_toxicity, score_toxicity, word_features
 from tablelab.llm.weak_labels import fit_accuracies, posterior
 from tablelab.sources.outputs import OutputFolder
 from tests.llm.corpus import SYLLABLES, document, frame, prose, texts_frame, with_clashing_columns
@@ -52,6 +54,71 @@ def test_em_recovers_the_accuracies_of_overlapping_labellers(spark):
     assert found.first() == pytest.approx((0.95 * 0.15 / (0.95 * 0.15 + 0.05 * 0.85), 0.5))
 
 
+def test_em_over_patterns_equals_em_over_every_row(spark):
+    chance = np.random.default_rng(2)
+    votes = (chance.choice([-1, 1], (300, 1)) * chance.choice([1, 0, -1], (300, 3), p=[0.6, 0.25, 0.15])).tolist()
+    accuracies = [0.8] * 3
+    for _ in range(500):
+        right, cast = [8.0] * 3, [10] * 3
+        for row in votes:
+            voters = [labeller for labeller in range(3) if row[labeller]]
+            odds = {y: math.prod(accuracies[n] if row[n] == y else 1 - accuracies[n] for n in voters) for y in (-1, 1)}
+            for labeller in voters:
+                right[labeller] += odds[row[labeller]] / sum(odds.values())
+                cast[labeller] += 1
+        accuracies = [hits / total for hits, total in zip(right, cast)]
+    rows = spark.createDataFrame([(row,) for row in votes], "votes array<int>")
+    assert fit_accuracies(rows, F.col("votes"), 3) == pytest.approx(accuracies, abs=1e-7)
+
+
+def test_each_labeller_votes_against_its_own_fault_from_its_limit_on(spark):
+    words = [one + other for one in "bcdfghjk" for other in "aeiouyxz"]
+
+    def twenty(changed: int, change) -> str:
+        return " ".join([*map(change, words[:changed]), *words[changed:20]])
+
+    passing_and_failing = {
+        "length": (" ".join(words[:n]) for n in (20, 19)),
+        "symbols": (twenty(n, "#{}".format) for n in (2, 3)),
+        "punctuation": (twenty(n, "{},".format) for n in (9, 10)),
+        "capitals": (twenty(n, str.upper) for n in (6, 7)),
+        "exclamations": (twenty(n, "{}!".format) for n in (2, 3)),
+        "stutter": (twenty(n, lambda _: "so") for n in (5, 6)),
+        "repeated_lines": ("a\nb\nc\na\na", "a\nb\na\na\na"),
+        "vocabulary": (twenty(n, "{}9".format) for n in (11, 12)),
+        "sentences": (" ".join(words[:n]) for n in (60, 61)),
+    }
+    sound = F.lit(twenty(3, "{}.".format))
+    cases = [(LABELLERS[name], F.lit(text)) for name in LABELLERS for text in passing_and_failing[name]]
+    cases += [(LABELLERS[name], sound) for name in ("vocabulary", "sentences")]
+    votes = spark.range(1).select(F.array(*(labeller(text, split_words(text)) for labeller, text in cases)))
+    assert votes.first()[0] == [0, -1] * len(LABELLERS) + [1, 1]
+
+
+def test_the_sharded_fit_equals_averaging_plain_passes(spark, monkeypatch):
+    monkeypatch.setattr(learning, "EXAMPLES_PER_SHARD", 20)
+    # The insult is made up for the test.
+    docs = texts_frame(spark, [f"{prose(n, 12)} {'you soggy turnip' * (n % 3 == 0)}" for n in range(60)])
+    labelled = docs.selectExpr("doc_id", "text", "doc_id % 3 = 0 AS toxic", "xxhash64(text, toxic) AS draw")
+    rows, counts, state = labelled.orderBy("draw").collect(), np.zeros((2, BIAS_SLOT + 1)), np.zeros((2, BIAS_SLOT + 1))
+    for row in rows:
+        counts[int(row.toxic), word_features(row.text)[0]] += 1
+    examples = [Contrast(counts).scale_counted((*word_features(row.text), float(row.toxic))) for row in rows]
+    for _ in range(TRAINING.epochs):
+        copies = [state.copy() for _ in range(3)]
+        for row, example in zip(rows, examples):
+            TRAINING.learn(copies[row.draw % 3], [example])
+        state = sum(copies) / 3
+    model, wanted = fit_toxicity(docs, labelled), TRAINING.weights(*state) * Contrast(counts).scales()
+    assert wanted.any() and np.allclose(np.bincount(model.slots, model.weights, len(wanted)), wanted, atol=1e-4)
+
+
+def test_without_labels_every_text_stands_at_the_threshold(spark):
+    docs = texts_frame(spark, [None, prose(1)])
+    model = fit_toxicity(docs, spark.createDataFrame([(0, None)], "doc_id long, toxic int"))
+    assert_same_rows(score_toxicity(docs, model).select("score", "predicted"), [(0.5, 1)] * 2)
+
+
 def test_toxicity_is_recognized_in_held_out_documents(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scores = {row.doc_id: row for row in queries.toxicity_scores(spark, data_dir).collect()}
@@ -159,7 +226,7 @@ def test_duels_separate_close_relatives_and_texts_without_letters_are_undetermin
     docs = frame(spark, [document(n, prose(n, 20, codes[n % 5]), codes[n % 5].replace("es", "xx")) for n in range(400)])
     fit_language_model(docs.where("doc_id < 300")).save(folder := OutputFolder(spark))
     model = LanguageModel.load(folder)
-    assert model.hierarchy.families == [[0, 1, 3], [2], [4]] and model.weights.shape[1] == 6
+    assert model.hierarchy.families == [[0, 1, 3], [2], [4]] and model.hierarchy.duels[0] == [(0, 1), (0, 3), (1, 3)]
     assert identify_language(docs.where("doc_id >= 300"), model).where("lang_pred != lang").isEmpty()
     unlettered = identify_language(with_clashing_columns(texts_frame(spark, [None, "", "12 ² _ 😀"])), model)
     assert_same_rows(unlettered.select("lang_pred", "score"), [("und", 0.0)] * 3)
