@@ -5,25 +5,22 @@ with its text, and a shingle is either in the sketches of all texts that have it
 sketches merge by union, and the share of a paragraph that is found in a book is estimated as well
 as between texts of one size. Everything here is built from Spark's own functions.
 
-A short text has too few hashes in that sample, or none. Its sketch therefore also lists all of its
-hashes, with the sign bit set to keep them apart from the sample, and short texts are compared exactly.
+A shingle starts at every byte and not at every word. That gives a single sentence enough of them,
+and it also serves scripts that put no spaces between words.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.functions.columns import ColumnOrName
+from tablelab.functions.columns import ColumnOrName, as_column
 from tablelab.llm.frames import look_up
-from tablelab.llm.text import once, split_words, window_hashes
+from tablelab.llm.text import once, split_words, text_or_empty
 from tablelab.workspace import checkpoint
 
-FRACTION = 1 / 8
-SHINGLE_WORDS = 5
-# A text with a smaller sample than this is short.
-MIN_SAMPLE = 8
+FRACTION = 1 / 16
+SHINGLE_BYTES = 16
 
 _LARGEST_HASH = 2**63 - 1
-_SIGN_BIT = -(2**63)
 
 
 def add_sketch(
@@ -31,61 +28,63 @@ def add_sketch(
     text: ColumnOrName = "text",
     name: str = "sketch",
     fraction: float = FRACTION,
-    shingle_words: int = SHINGLE_WORDS,
+    shingle_bytes: int = SHINGLE_BYTES,
 ) -> DataFrame:
     """Add each text's sketch, an ascending array of distinct hashes.
 
-    A text with fewer words than a shingle is one shingle. Only a null or blank text has an empty sketch,
-    and a long text's sketch is never cut off. Equal texts, and so repeated rows, have equal sketches.
-    A column called ``name`` is replaced, and an empty table stays empty.
+    The shingles are runs of UTF-8 bytes of the words, joined by single spaces; a shorter text is one
+    shingle. The sketch of a null or blank text is empty, that of a few words may be, and that of a long
+    text is never cut off. Equal texts, and so repeated rows, have equal sketches. A column called
+    ``name`` is replaced, and an empty table stays empty.
     """
-    return docs.withColumn(name, sketch_of(text, fraction, shingle_words))
+    return docs.withColumn(name, sketch_of(text, fraction, shingle_bytes))
 
 
-def sketch_of(text: ColumnOrName, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """The column that ``add_sketch`` adds. At a ``fraction`` of 1 the sample is complete, and nothing is listed."""
+def sketch_of(text: ColumnOrName, fraction: float = FRACTION, shingle_bytes: int = SHINGLE_BYTES) -> Column:
+    """The column that ``add_sketch`` adds."""
 
-    def shingles(words: Column) -> Column:
-        whole = F.when(F.size(words) > 0, F.array(F.xxhash64(words))).otherwise(F.array())
-        return F.when(F.size(words) >= shingle_words, window_hashes(words, shingle_words)).otherwise(whole)
+    def retained(spelled: Column) -> Column:
+        def hash_at(start: Column) -> Column:
+            return F.xxhash64(F.substring(spelled, start, shingle_bytes)).bitwiseAND(_LARGEST_HASH)
 
-    def retained(hashes: Column) -> Column:
-        sample = F.array_distinct(F.transform(F.filter(hashes, lambda value: _within(value, fraction)), _without_sign))
-        if fraction == 1:
-            return sample
-        listed = F.transform(hashes, lambda value: value.bitwiseOR(_SIGN_BIT))
-        return once(sample, lambda kept: F.when(F.size(kept) < MIN_SAMPLE, F.array_union(kept, listed)).otherwise(kept))
+        starts = F.sequence(F.lit(1), F.greatest(F.length(spelled) - shingle_bytes + 1, F.lit(1)))
+        # Filtering the starts hashes a few shingles twice, but never holds all the hashes of a long text.
+        kept = F.transform(F.filter(starts, lambda start: _within(hash_at(start), fraction)), hash_at)
+        return F.when(F.length(spelled) > 0, kept).otherwise(F.array())
 
-    return F.sort_array(once(once(split_words(text), shingles), retained))
-
-
-def is_short(sketch: ColumnOrName) -> Column:
-    """Whether a sketch lists all hashes of its text, because the sample has too few for a good estimate."""
-    return (F.size(sketch) == 0) | (F.get(sketch, 0) < 0)
+    return F.sort_array(F.array_distinct(once(F.array_join(split_words(text), " ").cast("binary"), retained)))
 
 
 def coarsen(sketch: ColumnOrName, fraction: float) -> Column:
-    """The sketch with its sample cut down to a smaller ``fraction``. A list is kept, but none is added."""
-    return F.filter(sketch, lambda value: (value < 0) | _within(value, fraction))
+    """The sketch that the text has at a smaller ``fraction``."""
+    return F.filter(sketch, lambda value: _within(value, fraction))
 
 
 def merge(one: ColumnOrName, other: ColumnOrName) -> Column:
     """The sketch of the shingles of both texts."""
-    both = F.sort_array(F.array_union(one, other))
-    short = is_short(one) & is_short(other) & (F.size(_sample(both)) < MIN_SAMPLE)
-    return F.when(short, both).otherwise(_sample(both))
+    return F.sort_array(F.array_union(one, other))
 
 
 def containment(part: ColumnOrName, whole: ColumnOrName) -> Column:
-    """The share of the shingles of ``part`` that ``whole`` has: exact if both are short, and else estimated.
+    """The estimated share of the shingles of ``part`` that ``whole`` has; null if ``part`` is empty."""
+    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
-    It is null if ``part`` is empty, or if ``whole`` is long and ``part`` has no hash in the sample.
-    """
 
-    def share(hashes: Column) -> Column:
-        return F.try_divide(F.size(F.array_intersect(hashes, whole)), F.size(hashes))
+def fingerprint_of(text: ColumnOrName, fraction: float = FRACTION, shingle_bytes: int = SHINGLE_BYTES) -> Column:
+    """A struct of the ``whole`` text's hash and its ``sketch``, which can be compared even if that is empty."""
+    whole = F.xxhash64(text_or_empty(text)).alias("whole")
+    return F.struct(whole, sketch_of(text, fraction, shingle_bytes).alias("sketch"))
+
+
+def likeness(fingerprint: ColumnOrName, other: ColumnOrName) -> Column:
+    """The ``containment`` of one text in another; with an empty sketch 1 if the texts are equal, and else 0."""
+    own, other = as_column(fingerprint), as_column(other)
+    return F.coalesce(containment(own["sketch"], other["sketch"]), (own["whole"] == other["whole"]).cast("double"))
+
 
-    return F.when(is_short(part) & is_short(whole), share(_listed(part))).otherwise(share(_sample(part)))
+def fingerprint_text(fingerprint: ColumnOrName) -> Column:
+    """A fingerprint in the form of ``to_hex``, the whole text's hash first."""
+    return to_hex(F.array_prepend(as_column(fingerprint)["sketch"], as_column(fingerprint)["whole"]))
 
 
 def merge_all(sketched: DataFrame, sketch: ColumnOrName = "sketch") -> DataFrame:
@@ -98,16 +97,12 @@ def containment_in(
 ) -> DataFrame:
     """Per ``doc_id``, the estimated ``containment`` of its text in a whole collection, given by ``merge_all``.
 
-    Rows with one id, null included, are taken together. An id with no hash in the sample gets 1 if the
-    collection's short texts have all of its shingles. Otherwise, and with an empty sketch, it gets null.
+    Rows with one id, null included, are taken together. An id with an empty sketch gets null.
     """
     hashes = checkpoint(sketched.select(doc_id, sketch).toDF("doc_id", "sketch"))
     hashes = hashes.select("doc_id", F.explode_outer("sketch").alias("hash"))
     found = look_up(hashes, checkpoint(merged.withColumn("known", F.lit(True))), {"hash": "hash"}, "doc_id", "entry")
-    sampled = F.col("hash") >= 0
-    estimate = F.try_divide(F.count_if(sampled & F.isnotnull("entry")), F.count_if(sampled))
-    copied = F.when(F.try_divide(F.count("entry"), F.count("hash")) == 1, 1.0)
-    return found.groupBy("doc_id").agg(F.coalesce(estimate, copied).alias("containment"))
+    return found.groupBy("doc_id").agg(F.try_divide(F.count("entry"), F.count("hash")).alias("containment"))
 
 
 def to_hex(sketch: ColumnOrName) -> Column:
@@ -115,19 +110,7 @@ def to_hex(sketch: ColumnOrName) -> Column:
     return F.lower(F.concat_ws("", F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0"))))
 
 
-def _sample(sketch: ColumnOrName) -> Column:
-    return F.filter(sketch, lambda value: value >= 0)
-
-
-def _listed(sketch: ColumnOrName) -> Column:
-    return F.filter(sketch, lambda value: value < 0)
-
-
 def _within(value: Column, fraction: float) -> Column:
     if not 0 < fraction <= 1:
         raise ValueError("The fraction must be above 0 and at most 1.")
-    return _without_sign(value) <= int(fraction * 2**63) - 1
-
-
-def _without_sign(value: Column) -> Column:
-    return value.bitwiseAND(_LARGEST_HASH)
+    return value <= int(fraction * 2**63) - 1

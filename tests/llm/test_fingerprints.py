@@ -1,14 +1,29 @@
 import pytest
 from pyspark.sql import functions as F
-
-from tablelab.llm.fingerprints import add_sketch, coarsen, containment, containment_in, merge, merge_all, to_hex
+from xxhash import xxh64_intdigest
+
+from tablelab.llm.fingerprints import (
+    add_sketch,
+    coarsen,
+    containment,
+    containment_in,
+    fingerprint_of,
+    likeness,
+    merge,
+    merge_all,
+    to_hex,
+)
 from tests.llm.corpus import ODD_TEXTS, prose, texts_frame, with_clashing_columns, words_of
 from tests.support import assert_same_rows
 
 
-def shingles(text: str | None) -> set[tuple]:
-    words = words_of(text)
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))} - {()}
+def shingles(text: str | None) -> set[bytes]:
+    spelled = " ".join(words_of(text)).encode()
+    return {spelled[start : start + 16] for start in range(max(len(spelled) - 15, 1))} - {b""}
+
+
+def plain_sketch(text: str | None) -> set[int]:
+    return {value for shingle in shingles(text) if (value := xxh64_intdigest(shingle, 42) % 2**63) < 2**63 // 16}
 
 
 def sketched_pair(spark, one: str | None, other: str | None, fraction: float):
@@ -37,7 +52,7 @@ def test_a_short_text_is_found_in_one_a_hundred_times_as_long(spark, fraction, t
 
 def test_sketches_of_overlapping_parts_merge_into_that_of_the_whole(spark):
     words = words_of(prose(1, 900))
-    pair = sketched_pair(spark, " ".join(words[:504]), " ".join(words[500:]), 1 / 4)
+    pair = sketched_pair(spark, " ".join(words[:508]), " ".join(words[500:]), 1 / 4)
     whole = add_sketch(pair, F.lit(" ".join(words)), "whole", 1 / 16)
     merged, wanted, written = whole.select(coarsen(merge("a", "b"), 1 / 16), "whole", to_hex("whole")).first()
     assert merged == wanted and max(wanted) < 2**63 / 16
@@ -58,22 +73,30 @@ def test_a_text_is_found_in_the_merged_sketch_of_a_collection(spark, any_size):
     assert_same_rows(containment_in(probes.union(probes), merge_all(collection)), list(enumerate(wanted)))
 
 
-def test_short_texts_are_compared_exactly(spark):
+def test_one_rule_gives_the_sketch_at_every_length(spark):
+    texts = [*ODD_TEXTS, *(prose(number, number) for number in range(1, 200))]
+    wanted = [(number, sorted(plain_sketch(text))) for number, text in enumerate(texts)]
+    assert_same_rows(add_sketch(texts_frame(spark, texts)).select("doc_id", "sketch"), wanted)
+
+
+def test_likeness_follows_from_the_two_fingerprints_alone(spark):
     texts = [prose(number, 1 + number % 20) for number in range(60)]
     pairs = [(text, other) for text in texts for other in (text, f"{text[:-1]} and so on", prose(-99, 7))]
-    sketched = add_sketch(add_sketch(spark.createDataFrame(pairs, ["one", "other"]), "one", "a"), "other", "b")
-    wanted = [(one, other, len(shingles(one) & shingles(other)) / len(shingles(one))) for one, other in pairs]
-    assert_same_rows(sketched.select("one", "other", containment("a", "b")), wanted)
+    found = spark.createDataFrame(pairs, ["a", "b"]).select("*", likeness(fingerprint_of("a"), fingerprint_of("b")))
+    sketches = ((one, other, plain_sketch(one), plain_sketch(other)) for one, other in pairs)
+    assert_same_rows(found, [(x, y, len(a & b) / len(a) if a else float(x == y)) for x, y, a, b in sketches])
 
 
-def test_copies_of_short_texts_are_found_in_a_collection(spark):
-    copies = add_sketch(texts_frame(spark, [prose(number, 1 + number % 20) for number in range(60)]))
-    assert_same_rows(containment_in(copies, merge_all(copies)), [(number, 1.0) for number in range(60)])
+def test_copies_of_short_texts_are_found_in_a_collection_unless_their_sketch_is_empty(spark):
+    texts = [prose(number, 1 + number % 20) for number in range(60)]
+    copies = add_sketch(texts_frame(spark, texts))
+    wanted = [(number, 1.0 if plain_sketch(text) else None) for number, text in enumerate(texts)]
+    assert_same_rows(containment_in(copies, merge_all(copies)), wanted)
 
 
 def test_shingles_that_a_long_text_did_not_keep_do_not_count_as_missing(spark):
     book = prose(1, 2000)
-    quotes = add_sketch(texts_frame(spark, [" ".join(words_of(book)[at : at + 10]) for at in range(0, 400, 10)]))
+    quotes = add_sketch(texts_frame(spark, [" ".join(words_of(book)[at : at + 6]) for at in range(0, 400, 10)]))
     paired = add_sketch(quotes, F.lit(book), "book").select("doc_id", containment("sketch", "book")).collect()
     assert {share for _, share in paired} == {1.0, None}
     assert_same_rows(containment_in(quotes, merge_all(add_sketch(texts_frame(spark, [book])))), paired)
@@ -81,7 +104,7 @@ def test_shingles_that_a_long_text_did_not_keep_do_not_count_as_missing(spark):
 
 def test_sketches_of_short_parts_merge_into_that_of_the_whole(spark):
     texts = [words_of(prose(length, length)) for length in range(11, 200, 3)]
-    docs = spark.createDataFrame([tuple(map(" ".join, (text[:10], text[6:], text))) for text in texts], list("abc"))
+    docs = spark.createDataFrame([tuple(map(" ".join, (text[:10], text[3:], text))) for text in texts], list("abc"))
     for name in "abc":
         docs = add_sketch(docs, name, name)
     assert all(merged == whole for merged, whole in docs.select(merge("a", "b"), "c").collect())
