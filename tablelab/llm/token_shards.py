@@ -1,22 +1,22 @@
 """Store token ids in seekable zstd files, from which single documents can be read.
 
-A folder holds one file per range of document ids and a Parquet ``manifest`` with a row per file.
+A folder holds files of bounded size, each for a range of document ids, and a Parquet ``manifest`` with
+a row per file. A file's index is its ascending ids as 64-bit numbers, which a reader searches by halves.
 Every document is one frame of little-endian ids, of 16 bits if the vocabulary allows and else of 32.
 A task gives its file its name only when it is complete, and the manifest is written last. So a lost
 or repeated task leaves no part that a reader would see.
 """
 
-import json
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -44,16 +44,19 @@ def write_token_shards(
     end_id: int,
     *,
     shards: int | None = None,
+    file_bytes: int = 64 * 2**20,
     level: int = 3,
     text: ColumnOrName = "text",
     doc_id: str = "doc_id",
 ) -> None:
     """Encode every text, append ``end_id`` and write the documents by ascending id to a new folder.
 
-    ``shards`` is the number of files to aim for, by default that of shuffle partitions. A null or
-    empty text is the end id alone, and a long one is still one frame. Null ids come last, rows with one
-    id are ordered by a hash of their text, and repeated rows are all written. Other columns are ignored.
-    An empty table gives an empty manifest and no file.
+    ``shards`` is the number of tasks, by default that of shuffle partitions. Each starts a new file after
+    ``file_bytes``, so files and their indexes do not grow with the corpus.
+
+    A null or empty text is the end id alone, and a long one is still one frame. Null ids come last, rows
+    with one id are ordered by a hash of their text, and repeated rows are all written. Other columns are
+    ignored. An empty table gives an empty manifest and no file.
     """
     spark, folder = docs.sparkSession, qualified(docs.sparkSession, folder)
     files, path = _locate(folder)
@@ -65,9 +68,10 @@ def write_token_shards(
     rows = rows.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
     order = [F.asc_nulls_last("doc_id"), "digest", "origin"]
     ordered = rows.repartitionByRange(shards or shuffle_partitions(spark), *order).sortWithinPartitions(*order)
-    written = ordered.select("doc_id", "text").mapInArrow(partial(_write_file, folder, encoder, level), _FILE_COLUMNS)
+    write = partial(_write_files, folder, encoder, level, file_bytes)
+    written = ordered.select("doc_id", "text").mapInArrow(write, _FILE_COLUMNS)
     start = (F.col("n_tokens_running") - F.col("n_tokens")).alias("start")
-    manifest = running_totals(written, [], ["shard"], ["n_tokens"]).select(*written.columns, start)
+    manifest = running_totals(written, [], ["shard", "file"], ["n_tokens"]).select(*written.columns, start)
     manifest.write.parquet(f"{folder}/{MANIFEST}")
 
 
@@ -91,7 +95,7 @@ def read_token_shards(
         in_range = F.exists(constant(wanted, "array<long>"), lambda one: one.between(first, last))
         manifest = manifest.where(in_range)
     columns = f"doc_id long, start long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
-    per_file = manifest.repartitionById(max(manifest.count(), 1), "shard")
+    per_file = manifest.repartitionByRange(max(manifest.count(), 1), "shard", "file")
     return per_file.mapInArrow(partial(_read_files, qualified(spark, folder), wanted, packed), columns)
 
 
@@ -102,31 +106,36 @@ def _locate(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
 
 
-def _write_file(
-    folder: str, encoder: Callable[[], IdEncoder], level: int, batches: Iterator[pa.RecordBatch]
+def _write_files(
+    folder: str, encoder: Callable[[], IdEncoder], level: int, file_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    first = next(batches, None)
-    if first is None:
-        return
-    (files, path), encode, shard = _locate(folder), encoder(), TaskContext.get().partitionId()
-    name, draft = f"shard-{shard:06}.zst", f"{path}/.draft-{uuid.uuid4().hex}"
-    ids, n_bytes = [], 0
-    files.create_dir(path)
-    with files.open_output_stream(draft, compression=None, buffer_size=2**20) as sink:
-        writer = SeekableWriter(sink, level)
-        for batch in chain([first], batches):
-            ids += batch["doc_id"].to_pylist()
-            for start in range(0, len(batch), _TEXTS_AT_ONCE):
-                for tokens in encode(batch["text"].slice(start, _TEXTS_AT_ONCE)):
-                    writer.add(tokens)
-                    n_bytes += len(tokens)
-        writer.finish(index=json.dumps(ids).encode())
-    files.move(draft, f"{path}/{name}")
-    last_id = next((one for one in reversed(ids) if one is not None), None)
-    entry = (shard, name, encode.id_bytes, ids[0], last_id, len(ids), n_bytes // encode.id_bytes)
-    kinds = (pa.int32(), pa.string(), pa.int32(), *[pa.int64()] * 4)
-    names = [column.split()[0] for column in _FILE_COLUMNS.split(",")]
-    yield pa.record_batch([pa.array([value], kind) for value, kind in zip(entry, kinds)], names=names)
+    (files, path), shard, documents = _locate(folder), TaskContext.get().partitionId(), _encoded(batches, encoder)
+    for number, first in enumerate(documents):
+        name, draft = f"shard-{shard:06}-{number:06}.zst", f"{path}/.draft-{uuid.uuid4().hex}"
+        ids, n_docs, n_bytes = array("q"), 0, 0
+        files.create_dir(path)
+        with files.open_output_stream(draft, compression=None, buffer_size=2**20) as sink:
+            writer = SeekableWriter(sink, level)
+            for doc_id, tokens in chain([first], documents):
+                writer.add(tokens)
+                ids.extend([] if doc_id is None else [doc_id])
+                n_docs, n_bytes = n_docs + 1, n_bytes + len(tokens)
+                if sink.tell() >= file_bytes:
+                    break
+            writer.finish(index=np.asarray(ids, "<i8").tobytes())
+        files.move(draft, f"{path}/{name}")
+        id_bytes = encoder().id_bytes
+        entry = (shard, name, id_bytes, min(ids, default=None), max(ids, default=None), n_docs, n_bytes // id_bytes)
+        kinds = (pa.int32(), pa.string(), pa.int32(), *[pa.int64()] * 4)
+        names = [column.split()[0] for column in _FILE_COLUMNS.split(",")]
+        yield pa.record_batch([pa.array([value], kind) for value, kind in zip(entry, kinds)], names=names)
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], encoder: Callable[[], IdEncoder]) -> Iterator[tuple[int | None, bytes]]:
+    for batch in batches:
+        for start in range(0, len(batch), _TEXTS_AT_ONCE):
+            rows = batch.slice(start, _TEXTS_AT_ONCE)
+            yield from zip(rows["doc_id"].to_pylist(), encoder()(rows["text"]))
 
 
 def _read_files(
@@ -136,11 +145,13 @@ def _read_files(
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with files.open_input_file(f"{path}/{entry['file']}") as source:
             reader = SeekableReader(source)
-            ids, counts = pa.array(json.loads(reader.index()), pa.int64()), reader.sizes // entry["id_bytes"]
+            index, counts = np.frombuffer(reader.index(), "<i8"), reader.sizes // entry["id_bytes"]
+            ids = pa.concat_arrays([pa.array(index), pa.nulls(len(counts) - len(index), pa.int64())])
             starts = entry["start"] + counts.cumsum() - counts
             chosen = np.arange(len(ids))
             if wanted is not None:
-                chosen = np.flatnonzero(pc.is_in(ids, pa.array(wanted, pa.int64())))
+                lows, highs = (np.searchsorted(index, np.int64(wanted), side) for side in ("left", "right"))
+                chosen = np.concatenate([chosen[:0], *map(np.arange, lows[lows < highs], highs[lows < highs])])
             for first, stop in _stretches(chosen, starts):
                 tokens = [np.frombuffer(plain, f"<u{entry['id_bytes']}") for plain in reader.frames(first, stop)]
                 if packed:

@@ -1,6 +1,7 @@
 import io
 import random
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,21 @@ def test_only_the_requested_documents_are_decompressed(spark, tmp_path):
         read_token_shards(spark, str(tmp_path), [0]).collect()
 
 
+def test_files_stay_level_as_the_corpus_grows_and_any_document_is_found(spark, tmp_path):
+    for size in (60, 600):
+        folder, texts = tmp_path / str(size), [prose(number) for number in range(size)]
+        docs = texts_frame(spark, texts).selectExpr("nullif(doc_id DIV 2, 7) AS doc_id", "text")
+        write_token_shards(docs, str(folder), tokenizer_file(WORD_TOKENIZER), 1, shards=2, file_bytes=5000)
+        assert 5000 < max(file.stat().st_size for file in folder.glob("*.zst")) < 6000
+    everything = read_token_shards(spark, str(folder)).orderBy("start").collect()
+    assert sorted(row.token_ids for row in everything) == sorted(ids_of(texts, WORD_TOKENIZER, 1))
+    assert [row.doc_id for row in everything] == [n // 2 for n in range(600) if n // 2 != 7] + [None] * 2
+    assert all(row.start + row.n_tokens == later.start for row, later in pairwise(everything))
+    for wanted in (range(-3, 400, 5), []):
+        chosen = read_token_shards(spark, str(folder), wanted)
+        assert_same_rows(chosen, [row for row in everything if row.doc_id in wanted])
+
+
 def test_a_row_repeated_without_end_is_dealt_out_to_several_files(spark, tmp_path):
     docs = spark.range(4000, numPartitions=8).selectExpr("1L AS doc_id", "'same' AS text")
     write_token_shards(docs, str(tmp_path), tokenizer_file(WORD_TOKENIZER), 1, shards=4)
