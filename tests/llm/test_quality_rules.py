@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tablelab.llm.quality_rules import filter_by_quality, fit_beta_prior, judge_documents, url_host
+from tablelab.llm.quality_rules import filter_by_quality, fit_beta_prior, host_verdicts, judge_documents, url_host
 from tablelab.llm.quality_rules_sql import QUALITY_VERDICTS
 from tablelab.llm.queries import quality_verdicts
 from tests.llm.corpus import document, frame, prose, texts_frame, with_clashing_columns, words_of, write_corpus
@@ -71,6 +71,17 @@ def test_symbols_and_looping_lines_fail_beyond_the_base_rules(spark):
     assert_same_rows(found, [(0, False, True), (1, False, False), (2, False, False)])
 
 
+def test_a_value_exactly_at_a_limit_passes(spark):
+    body = " ".join(words_of(prose(1, 100)))
+    texts = [body + "#" * 10, body + "#" * 11, body + "\nagain" * 3, body + "\nagain" * 4]
+    found = judge_documents(texts_frame(spark, texts)).select("doc_id", "rule_failed")
+    assert_same_rows(found, [(0, False), (1, True), (2, False), (3, True)])
+    outcomes = spark.range(2000).selectExpr("id % 20 AS host", "host = 0 OR id < 40 AS failed")
+    rate = host_verdicts(outcomes, 0.5).where("host = 0").first().rate
+    rejected = [host_verdicts(outcomes, limit).where("rejected").count() for limit in (rate, rate - 1e-9)]
+    assert rejected == [0, 1]
+
+
 def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
     chance = np.random.default_rng(1)
     sizes = chance.integers(1, 60, 4000)
