@@ -64,6 +64,8 @@ OPTIONS = {
     "depth": (int, "most splits from a tree's root to a leaf, from 1 to 30"),
     "depths": (json.loads, "depth limits to compare, such as '[5, 10, 15]'"),
     "ranges": (json.loads, "lowest and highest allowed value by column, such as '{\"age\": [20, 65]}'"),
+    "date_formats": (json.loads, "layouts of the dates, of which the first that fits counts: '[\"dd.MM.yyyy\"]'"),
+    "buckets": (int, "parts of the stored table, each of which is compacted on its own"),
     "model_dir": (str, "output folder of the job that stored the model; without it one is trained first"),
     "files_per_batch": (int, "most input files in one batch"),
 }

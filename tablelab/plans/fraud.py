@@ -1,5 +1,7 @@
 """Find fraudulent card payments as anomalies, without using the labels as features."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from tablelab.sources.outputs import OutputFolder
 from tablelab.sources.tables import read_table
 from tablelab.workspace import checkpoint, concurrently, stage
 
+logger = logging.getLogger(__name__)
+
 SIGNALS = ("v1", "v2", "v3")
 PAYMENT_FEATURES = FeatureSpec(scaled=("time_s", "amount", *SIGNALS), one_hot=("location_type",))
 FEATURE_COLUMNS = (*PAYMENT_FEATURES.scaled, *PAYMENT_FEATURES.one_hot)
@@ -93,11 +97,17 @@ def fraud_detection_job(spark: SparkSession, data_dir: str, output_dir: str | No
 def fraud_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Check the payments whose class is unknown against the stored forest and its stored threshold."""
-    output = OutputFolder(spark, output_dir)
-    detector = stored_detector(data_dir, output, model_dir)
-    unchecked = read_table(spark, data_dir, "card_payments").where("is_fraud IS NULL")
-    return output.write("scores", check_payments(unchecked.select("payment_id", *FEATURE_COLUMNS).distinct(), detector))
+    """Check the payments whose class is unknown against the stored forest and its stored threshold.
+
+    With neither a stored forest nor a complete labelled payment to grow one from, scores and flags are null.
+    """
+    output, payments = OutputFolder(spark, output_dir), read_table(spark, data_dir, "card_payments")
+    unchecked = payments.where("is_fraud IS NULL").select("payment_id", *FEATURE_COLUMNS).distinct()
+    if model_dir or not payments.dropna(subset=["is_fraud", *SIGNALS]).isEmpty():
+        return output.write("scores", check_payments(unchecked, stored_detector(data_dir, output, model_dir)))
+    logger.warning("There is no forest to score with, because no labelled payment is complete. All scores are null.")
+    status = F.when(all_present(*SIGNALS), "scored").otherwise("incomplete").alias("status")
+    return output.write("scores", flag_below(unchecked.select("payment_id", status), F.lit(0.0), None))
 
 
 def payment_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType
 
 from tablelab.functions.columns import conditional_update
 from tablelab.functions.dates import weekday_name, year_month
-from tablelab.functions.parsing import coerce_numeric, parse_amount, parse_date, parse_timestamp
+from tablelab.functions.parsing import DATE_FORMATS, coerce_numeric, parse_amount, parse_date, parse_timestamp
 from tablelab.functions.text import is_valid_email, mask_invalid, standardize_category, standardize_title
 from tablelab.operators import profile, repairs
 from tablelab.operators.cells import Cells
@@ -65,9 +65,10 @@ def parse_purchases(raw: DataFrame) -> DataFrame:
     return _typed(count_copies(raw))
 
 
-def _typed(distinct: DataFrame) -> DataFrame:
-    typed = {name: read(name) for name, read in (NUMBER_READERS | DATE_READERS).items()}
-    return _check_emails(distinct).withColumns(typed)
+def _typed(distinct: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    numbers = {name: read(name) for name, read in NUMBER_READERS.items()}
+    dates = {name: read(name, date_formats) for name, read in DATE_READERS.items()}
+    return _check_emails(distinct).withColumns(numbers | dates)
 
 
 def standardize_labels(rows: DataFrame) -> DataFrame:
@@ -82,9 +83,16 @@ class PurchaseCleaning:
     fitted: repairs.FittedRepairs
 
     @classmethod
-    def of(cls, distinct: DataFrame, *, with_labels: bool = True, path: str | None = None) -> Self:
+    def of(
+        cls,
+        distinct: DataFrame,
+        *,
+        with_labels: bool = True,
+        date_formats: Sequence[str] = DATE_FORMATS,
+        path: str | None = None,
+    ) -> Self:
         """Start from ``count_copies`` of the export. A report on the numbers can do without the costly labels."""
-        rows = _typed(distinct)
+        rows = _typed(distinct, date_formats)
         parsed = stage(standardize_labels(rows) if with_labels else rows.drop(*LABELS), path)
         return cls(parsed, repairs.fit_repairs(parsed, RECIPE))
 
@@ -170,7 +178,9 @@ def _cleaning(spark: SparkSession, data_dir: str, *, with_labels: bool = False)
     return PurchaseCleaning.of(count_copies(read_table(spark, data_dir, "purchases")), with_labels=with_labels)
 
 
-def purchase_cleaning_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def purchase_cleaning_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """Turn the raw export into a clean 13-column table and deliver it as CSV, with quality reports.
 
     The export is read once in full, once for its texts and once for its one measure that is a number.
@@ -181,7 +191,7 @@ def purchase_cleaning_job(spark: SparkSession, data_dir: str, output_dir: str |
     raw_counter = profile.ColumnCounter(count_copies(raw), raw.columns, weight="copies")
     cleaning, raw_numbers, raw_texts = concurrently(
         side,
-        lambda: PurchaseCleaning.of(raw_counter.rows, path=parsed_path),
+        lambda: PurchaseCleaning.of(raw_counter.rows, date_formats=date_formats, path=parsed_path),
         lambda: stage(raw.select("rating")),
         lambda: checkpoint(profile.describe_categorical({"raw": raw})),
     )

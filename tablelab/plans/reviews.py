@@ -7,9 +7,13 @@ from tablelab.functions.dates import year_month
 from tablelab.functions.text import clean_text, word_count
 from tablelab.operators.profile import class_shares
 from tablelab.operators.sentiment import score_sentiment
+from tablelab.plans.settings import require_between
 from tablelab.sources.outputs import OutputFolder
 from tablelab.sources.tables import read_table
 
+# The phrases become one regular expression, which every task compiles.
+MAX_PHRASES = 10_000
+
 _SCORED_COLUMNS = ("review_id", "cleaned_text", "compound", "sentiment")
 
 
@@ -39,7 +43,8 @@ def review_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame
 
 def forum_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the colloquial reviews by all rules, with the idioms and hedges of the fixed phrase list."""
-    phrases = dict(read_table(spark, data_dir, "sentiment_phrases").select("phrase", "valence").collect())
+    phrases = dict(read_table(spark, data_dir, "sentiment_phrases").select("phrase", "valence").take(MAX_PHRASES + 1))
+    require_between("The number of phrases", len(phrases), 0, MAX_PHRASES)
     reviews = read_table(spark, data_dir, "forum_reviews").dropDuplicates(["review_id"])
     lexicon = read_table(spark, data_dir, "sentiment_lexicon")
     scored = score_sentiment(reviews, "review_id", "review_text", lexicon, phrase_rules=True, phrases=phrases)

@@ -14,13 +14,18 @@ _ANSWERS = "request_id bigint, rank int, movie_id bigint, score double"
 
 
 def ratings_upsert_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    buckets: int = BatchedTable.buckets,
 ) -> DataFrame:
     """Keep each user's current rating per movie; the write made last wins, whenever it arrives.
 
-    A withdrawal stays in the stored table, so that an older write cannot bring the rating back.
+    A withdrawal stays in the stored table, so that an older write cannot bring the rating back. The
+    users are dealt into ``buckets``, which are compacted one by one; take more for a very large log.
     """
-    batches = BatchedTable(OutputFolder(spark, output_dir), "ratings", _RATINGS, bucket_by="user_id")
+    batches = BatchedTable(OutputFolder(spark, output_dir), "ratings", _RATINGS, bucket_by="user_id", buckets=buckets)
     table = KeyedTable(batches, movies.RATED_PAIR, movies.WRITE_ORDER)
 
     def store(writes: DataFrame, batch_id: int) -> None:

@@ -7,7 +7,8 @@ import pytest
 
 from tablelab.functions.parsing import parse_date, parse_timestamp
 from tablelab.operators.cleaning import read_dates
-from tests.support import assert_same_rows
+from tablelab.plans.purchases import purchase_cleaning_job
+from tests.support import add_file, assert_same_rows
 
 # Each format with its spelling for Python.
 FORMATS = {
@@ -49,6 +50,12 @@ def test_the_first_format_that_gives_a_real_date_wins(spark):
     assert_same_rows(texts(spark, ["04/07/2024"]).select(parse_date("text", formats[::-1])), [(date(2024, 7, 4),)])
 
 
+def test_the_cleaning_job_reads_the_formats_that_it_is_given(spark, tmp_path):
+    rows = [{"transaction_id": 1, "customer_id": 1, "purchase_date": text} for text in ("04.07.2024", "2024-07-04")]
+    cleaned = purchase_cleaning_job(spark, add_file(tmp_path, "purchases", rows), date_formats=["dd.MM.yyyy"])
+    assert_same_rows(cleaned.select("purchase_date", "purchase_month"), [(date(2024, 7, 4), 7), (None, None)])
+
+
 @pytest.mark.parametrize("formats", [[], "dd.MM.yyyy", ["dd.MM"], ["yyyy-QQ"], ["yyyy d dd"], ["yy hh"], ["yy H a"]])
 def test_formats_that_cannot_be_read_are_refused_before_any_data_is(spark, formats):
     with pytest.raises(ValueError, match="format"):

@@ -203,6 +203,13 @@ def test_without_rows_a_forest_job_gives_an_empty_table_and_no_model(spark, empt
     assert result.isEmpty() and [kind for _, kind in result.dtypes] == types and not output.completed(MODEL)
 
 
+def test_without_a_labelled_payment_the_others_stay_unscored(spark, tmp_path):
+    payment = {"merchant_id": 1, "time_s": 0, "amount": 1.0, "v1": 0.0, "v2": 0.0}
+    rows = [payment | {"payment_id": 1, "v3": 0.0}, payment | {"payment_id": 2}]
+    scores = fraud.fraud_scoring(spark, add_file(tmp_path, "card_payments", rows))
+    assert_same_rows(scores, [(1, "scored", None, None), (2, "incomplete", None, None)])
+
+
 def test_a_single_labelled_employee_is_tested_without_a_forest(spark, odd_data, tmp_path):
     row = read_rows(odd_data, "employees")[0] | {"churn": 1}
     result = employee_churn.employee_churn_job(spark, add_file(tmp_path, "employees", [row]))
