@@ -30,14 +30,18 @@ class CodeBook:
 
     def encode(self, df: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
         """Add the codes of ``columns`` under ``names``; a null or unknown value gets a null code."""
+        keys = [f"_category_{slot}" for slot in range(len(columns))]
+        own_keys = (f"concat('{slot}:', {quoted(column)}) AS {keys[slot]}" for slot, column in enumerate(columns))
+        keyed, key = df.selectExpr("*", *own_keys), "concat(slot, ':', value)"
         counts = self._table if self._join.small or df.isStreaming else checkpoint(count_categories(df, columns))
-        key = "concat(slot, ':', value) AS _category"
-        for slot, (column, name) in enumerate(zip(columns, names)):
-            own = F.lit(self._join.small) | (F.col("slot") == slot)
-            keyed = df.withColumn("_category", F.concat(F.lit(f"{slot}:"), F.col(quoted(column)).cast("string")))
-            codes = self._table.where(own).selectExpr(key, f"code AS {quoted(name)}")
-            df = self._join(keyed, codes, "_category", "left", counts.where(own).selectExpr(key, "n")).drop("_category")
-        return df
+        for slot, name in enumerate(names):
+            part, own_counts = self._table, None
+            if not self._join.small:
+                part = part.where(f"slot = {slot}")
+                own_counts = counts.where(f"slot = {slot}").selectExpr(f"{key} AS {keys[slot]}", "n")
+            codes = part.selectExpr(f"{key} AS {keys[slot]}", f"code AS {quoted(name)}")
+            keyed = self._join(keyed, codes, keys[slot], "left", own_counts)
+        return keyed.drop(*keys)
 
 
 def fit_label_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:

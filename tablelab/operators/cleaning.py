@@ -81,7 +81,8 @@ def _with_fences(quartiles: DataFrame) -> DataFrame:
 
 def cap_outliers(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
     """Clamp ``value`` to its group's exact interquartile fences, ``lower_bound`` and ``upper_bound``."""
-    fences = _with_fences(group_quantiles(df, value, keys)).select(*keys, *_BOUNDS)
+    quartiles = group_quantiles(df, value, keys, {"q1": 0.25, "q3": 0.75})
+    fences = _with_fences(quartiles.table).select(*keys, *_BOUNDS)
     return look_up_per_group(df, fences, keys).withColumn(value, clip(value, *map(F.col, _BOUNDS)))
 
 

@@ -67,7 +67,8 @@ def box_stats(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
     values = df.where(F.isnotnull(value)).select(*keys, F.col(value).cast("double").alias("value"))
     figures = ["n", "mean", "std", "min_value", "q1", "median", "q3", "max_value"]
     return (
-        look_up_per_group(values, group_quantiles(values, "value", keys, also=MOMENTS | RANGE), keys)
+        group_quantiles(values, "value", keys, also=MOMENTS | RANGE)
+        .beside(values)
         .withColumn("outlier", is_outside("value", *tukey_fences(F.col("q1"), F.col("q3"))))
         .groupBy(*keys)
         .agg(

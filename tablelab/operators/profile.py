@@ -89,7 +89,7 @@ def describe_timestamps(tables: Tables) -> DataFrame:
     # A sum of microseconds outgrows a double, so the mean is taken in whole numbers.
     micros, divisor = f"sum(CAST(bigint({VALUE}) AS decimal(22)))", f"(nullif(count({VALUE}), 0) * 1000000BD)"
     figures = RANGE | {"mean_seconds": f"({micros} - pmod({micros}, {divisor})) DIV {divisor}"}
-    described = group_quantiles(cells.padded(), epoch_micros("value"), ["slot"], also=figures).select(
+    described = group_quantiles(cells.padded(), epoch_micros("value"), ["slot"], also=figures).table.select(
         "slot",
         "n",
         from_epoch_seconds("mean_seconds").alias("mean"),

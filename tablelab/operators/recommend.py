@@ -15,7 +15,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tablelab.operators.relational import DimensionJoin, dimension_joiner, join_salted
@@ -52,7 +52,7 @@ class Recommender:
         self._catalogue, self._cells_per_task = catalogue.select("item"), cells_per_task
         self._size, pairs = concurrently(catalogue.sparkSession, catalogue.count, similarities.count)
         self._join = dimension_joiner(self._catalogue, self._size)
-        self._similarities = self._listed(similarities.select(*_PAIR, "similarity"), *_PAIR)
+        self._similarities = similarities.select(*_PAIR, "similarity")
         self._blocks = max(math.ceil((2 * pairs + self._size) / cells_per_task), _MIN_BLOCKS)
 
     def recommend(self, picks: DataFrame, top_n: int = 5) -> DataFrame:
@@ -79,7 +79,7 @@ class Recommender:
         return ranked.where(F.col("rank") <= top_n)
 
     def routed(self, picks: DataFrame) -> DataFrame:
-        """Each distinct pick from the catalogue, once for every ``block`` that it has to go to."""
+        """Each distinct pick, once for every ``block`` that it has to go to."""
         reach, join = self._reach
         return join(picks.select("request", "item").distinct(), reach, "item")
 
@@ -106,25 +106,22 @@ class Recommender:
             df = self._join(df, self._catalogue.toDF(column), column, "left_semi")
         return df
 
-    def _home(self, item: str) -> Column:
-        """The block in which an item is a candidate."""
-        return (F.pmod(F.xxhash64(F.col(item).cast("bigint")), F.lit(self._blocks)) + 1).cast("int")
-
-    def _cells(self) -> DataFrame:
+    def _cells(self, similarities: DataFrame) -> DataFrame:
+        """The pairs with the ``home`` of either end, the block in which it is a candidate."""
         # An item's pair with itself sinks its score for a request that picked it.
         own = self._catalogue.selectExpr("item AS item_a", "item AS item_b", "double('-inf') AS similarity")
-        homes = {"home_a": self._home("item_a"), "home_b": self._home("item_b")}
-        return self._similarities.unionByName(own).withColumns(homes)
+        homes = (f"int(pmod(xxhash64(bigint(item_{end})), {self._blocks}) + 1) AS home_{end}" for end in "ab")
+        return similarities.union(own).selectExpr("*", *homes)
 
     @cached_property
     def _reach(self) -> tuple[DataFrame, DimensionJoin]:
         """Every ``item`` with the head, its own ``block`` and those of its neighbours, and the join to that."""
         blocks = f"stack(2, item_a, home_b, item_b, if(item_a = item_b, {_HEAD}, home_a)) AS (item, block)"
-        reach, size = checkpoint_with(self._cells().selectExpr(blocks).distinct(), "count(*)")
+        reach, size = checkpoint_with(self._cells(self._similarities).selectExpr(blocks).distinct(), "count(*)")
         return reach, dimension_joiner(reach, size)
 
     def _packed(self) -> DataFrame:
-        return self._cells().mapInArrow(_pack, _PACKED)
+        return self._cells(self._listed(self._similarities, *_PAIR)).mapInArrow(_pack, _PACKED)
 
     def _head(self, size: int) -> DataFrame:
         """The block of the lowest ids, which holds only their pairs with themselves."""

@@ -188,7 +188,7 @@ def join_per_group(df: DataFrame, figures: DataFrame, keys: Sequence[str]) -> Da
 
 @dataclass(frozen=True)
 class GroupFigures:
-    """A stored ``table`` with one row per group, which is ``small`` if it may be broadcast."""
+    """A ``table`` with one row per group that is cheap to read again, and ``small`` if it may be broadcast."""
 
     table: DataFrame
     keys: Sequence[str]

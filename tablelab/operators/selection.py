@@ -7,9 +7,10 @@ searched again in the next round, which reads only its values, under a hundredth
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import ColumnOrName, as_column, constant, quoted
@@ -39,7 +40,7 @@ def group_quantiles(
     keys: Sequence[str] = (),
     quantiles: Mapping[str, float] = QUARTILES,
     also: Mapping[str, str] | None = None,
-) -> DataFrame:
+) -> GroupFigures:
     """Per group the count ``n`` of values and one column per entry of ``quantiles``, interpolated linearly.
 
     ``also`` names further SQL aggregates of ``VALUE``, such as ``MOMENTS``, which cost no further pass.
@@ -59,8 +60,10 @@ def group_quantiles(
     rounds = _search(bracketed, present.select("*", targets), [*keys, "_target"])
 
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), rounds, groups.table)
-    found = (F.expr(f"max(_found) FILTER (WHERE _target = {n})").alias(name) for n, name in enumerate(quantiles))
-    return stacked.groupBy(*keys).agg(*(F.max(quoted(name)).alias(name) for name in ("n", *also)), *found)
+    found = (f"max(_found) FILTER (WHERE _target = {n}) AS {quoted(name)}" for n, name in enumerate(quantiles))
+    carried = (f"max({name}) AS {name}" for name in map(quoted, ("n", *also)))
+    # A quantile takes no more room than its bracket, so the size need not be measured again.
+    return replace(groups, table=stacked.groupBy(*keys).agg(*map(F.expr, (*carried, *found))))
 
 
 def _search(bracketed: DataFrame, pool: DataFrame, search: Sequence[str]) -> list[DataFrame]:
@@ -87,21 +90,20 @@ def count_cells(bracketed: DataFrame, search: Sequence[str]) -> DataFrame:
 
 def _locate(cells: DataFrame, search: Sequence[str]) -> DataFrame:
     """Per search the quantile, or else the ``_size`` and range of the cell that holds it and its place in there."""
-    before = F.sum("_size").over(Window.partitionBy(*search).orderBy("_least")) - F.col("_size")
-    placed = cells.withColumn("_before", before).withColumn("_place", F.expr("_position - _before"))
+    before = f"sum(_size) OVER (PARTITION BY {', '.join(map(quoted, search))} ORDER BY _least) - _size AS _before"
+    placed = cells.selectExpr("*", before).where("_position > _before - 1 AND _position < _before + _size")
 
-    def value_at(rounding: str) -> Column:
+    def value_at(rounding: str) -> str:
         rank = f"{rounding}(_position) - _before"
-        first = f"{rank} = 0 OR ({rank} BETWEEN 0 AND _size - 1 AND _least = _most)"
-        return F.expr(f"max(CASE WHEN {first} THEN _least WHEN {rank} = _size - 1 THEN _most END)")
+        first = f"{rank} = 0 OR ({rank} > 0 AND {rank} < _size AND _least = _most)"
+        return f"max(CASE WHEN {first} THEN _least WHEN {rank} = _size - 1 THEN _most END)"
 
     below, above = value_at("floor"), value_at("ceil")
+    found = f"{below} + ({above} - {below}) * max(_position - floor(_position)) AS _found"
     # Neighbours in different cells lie at their ends and are known, so an unsettled search has one cell.
-    return placed.where("_place > -1 AND _place < _size").groupBy(*search).agg(
-        (below + (above - below) * F.expr("max(_position - floor(_position))")).alias("_found"),
-        F.when(F.isnull(below + above), F.max("_size")).alias("_size"),
-        *map(F.expr, ("max(_least) AS _least", "max(_most) AS _most", "max(_place) AS _position")),
-    )
+    size = f"if({below} + {above} IS NULL, max(_size), NULL) AS _size"
+    cell = ("max(_least) AS _least", "max(_most) AS _most", "max(_position - _before) AS _position")
+    return placed.groupBy(*search).agg(*map(F.expr, (found, size, *cell)))
 
 
 def _narrower_brackets(pool: DataFrame, left: DataFrame, search: Sequence[str]) -> DataFrame:

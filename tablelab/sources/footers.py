@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from functools import cache, partial
+from pathlib import PurePosixPath
 from typing import Any
 from urllib.parse import unquote
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablelab.workspace import checkpoint, checkpoint_with
+from tablelab.workspace import checkpoint, checkpoint_with, java_class
 
 REPORT = "file string, n_rows bigint, faulty_columns array<string>, problem string, readable boolean"
 
@@ -54,6 +55,8 @@ _CONVERTIBLE = {
 
 # The footer of a file, given its address.
 FooterReader = Callable[[str], bytes]
+# A row of the report, given an address and a footer.
+Judge = Callable[[str, bytes], dict[str, Any]]
 
 
 class SchemaMismatch(ValueError):
@@ -61,13 +64,18 @@ class SchemaMismatch(ValueError):
 
 
 class ParquetFiles:
-    """The files under ``path`` as listed once, and their ``rows`` in the declared ``schema``."""
+    """The files under ``path`` as listed once, and their ``rows`` in the declared ``schema``.
+
+    Subfolders are partitions, named ``column=value``, unless the listing is ``recursive``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, *, recursive: bool = False):
-        self.spark, self.declared = spark, {field.name: field.dataType.simpleString() for field in schema}
+        declared = {field.name: field.dataType.simpleString() for field in schema}
+        table_folder = None if recursive else PurePosixPath(path).name
+        self.spark, self._judge = spark, partial(_judge, declared=declared, table_folder=table_folder)
         self.rows = spark.read.schema(schema).parquet(path, recursiveFileLookup=recursive)
         # The names are joined in the JVM, since inputFiles() makes one call for each.
-        listed = spark._jvm.org.apache.hadoop.util.StringUtils.join("  ", self.rows._jdf.inputFiles())
+        listed = java_class(spark, "org.apache.hadoop.util.StringUtils").join("  ", self.rows._jdf.inputFiles())
         self.addresses = sorted(listed.split())
 
     def report(self) -> DataFrame:
@@ -108,38 +116,37 @@ class ParquetFiles:
         return True
 
     def _inspect_here(self) -> list[dict[str, Any]]:
-        return _inspect(self.addresses, _hadoop_reader(self.spark), self.declared)
+        return _inspect(self.addresses, _hadoop_reader(self.spark), self._judge)
 
     def _inspect_on_executors(self) -> DataFrame:
         tasks = max(math.ceil(len(self.addresses) / _FILES_PER_TASK), 2)
         files = self.spark.createDataFrame(pa.table({"file": self.addresses})).repartition(tasks, "file")
-        return files.mapInArrow(partial(_inspect_batches, declared=self.declared, report=_arrow_report()), REPORT)
+        return files.mapInArrow(partial(_inspect_batches, judge=self._judge, report=_arrow_report()), REPORT)
 
 
 def _arrow_report() -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(REPORT))
 
 
-def _inspect_batches(
-    batches: Iterator[pa.RecordBatch], declared: Mapping[str, str], report: pa.Schema
-) -> Iterator[pa.RecordBatch]:
+def _inspect_batches(batches: Iterator[pa.RecordBatch], judge: Judge, report: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_pylist(_inspect(batch["file"].to_pylist(), _arrow_reader(), declared), report)
+        yield pa.RecordBatch.from_pylist(_inspect(batch["file"].to_pylist(), _arrow_reader(), judge), report)
 
 
-def _inspect(addresses: Sequence[str], read: FooterReader, declared: Mapping[str, str]) -> list[dict[str, Any]]:
+def _inspect(addresses: Sequence[str], read: FooterReader, judge: Judge) -> list[dict[str, Any]]:
     with ThreadPoolExecutor(_READS_AT_ONCE) as pool:
-        return list(pool.map(lambda address: _judge(address, read(address), declared), addresses))
+        each = pool.map if len(addresses) > _READS_AT_ONCE else map
+        return list(each(lambda address: judge(address, read(address)), addresses))
 
 
-def _judge(address: str, footer: bytes, declared: Mapping[str, str]) -> dict[str, Any]:
+def _judge(address: str, footer: bytes, declared: Mapping[str, str], table_folder: str | None) -> dict[str, Any]:
     try:
         metadata = pq.read_metadata(pa.BufferReader(_MAGIC + footer))
     except (OSError, pa.ArrowInvalid):
         return dict(file=address, n_rows=0, faulty_columns=sorted(declared), problem="is not Parquet", readable=False)
     stored = {field.name: _spark_name(field.type) for field in metadata.schema.to_arrow_schema()}
-    # A partition column is in the name of a folder.
-    stored |= {name: kind for name, kind in declared.items() if f"/{name}=" in address}
+    partitions = unquote(address).rpartition(f"/{table_folder}")[2] if table_folder else ""
+    stored |= {name: kind for name, kind in declared.items() if f"/{name}=" in partitions}
     absent = [name for name in declared if name not in stored]
     retyped = {name: stored[name] for name, kind in declared.items() if stored.get(name, kind) != kind}
     problems = [f"lacks the columns {', '.join(absent)}"] if absent else []
@@ -167,10 +174,10 @@ def _footer(read_at: Callable[[int, int], bytes], size: int) -> bytes:
 
 
 def _hadoop_reader(spark: SparkSession) -> FooterReader:
-    jvm, configuration = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def read(address: str) -> bytes:
-        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(address))
+        path = java_class(spark, "org.apache.hadoop.fs.Path")(java_class(spark, "java.net.URI")(address))
         files = path.getFileSystem(configuration)
         with closing(files.open(path)) as stream:
 

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.workspace import concurrently, new_folder
+from tablelab.workspace import concurrently, java_class, new_folder
 
 # The document that describes a fitted model. It is written last, so it also marks the model complete.
 MODEL = "model"
@@ -80,5 +80,5 @@ class OutputFolder:
 
     def _file(self, name: str, file: str) -> tuple[Any, Any]:
         """The Hadoop file system and path of a small file in a result's folder."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(f"{name}/{file}"))
+        path = java_class(self.spark, "org.apache.hadoop.fs.Path")(self.path(f"{name}/{file}"))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -46,9 +46,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def java_class(spark: SparkSession, name: str) -> Any:
+    """A class by its full name. Reaching it package by package would search every jar at each step."""
+    return getattr(spark._jvm, name)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full address that Spark gives a path, which without a scheme lies in the cluster's default storage."""
-    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    parsed = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return parsed.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(parsed).toString()
 
 

@@ -50,7 +50,7 @@ def ranked(monkeypatch) -> list[int]:
 
 def test_one_round_ranks_only_the_bracketed_values(spark, ranked):
     df = shapes(spark, 60_000)
-    assert_same_rows(group_quantiles(df, "x", ["shape"], SHARES), by_numpy(df), 1e-12)
+    assert_same_rows(group_quantiles(df, "x", ["shape"], SHARES).table, by_numpy(df), 1e-12)
     assert len(ranked) == 1 and ranked[0] < 0.02 * 150_000
 
 
@@ -58,24 +58,24 @@ def test_one_round_ranks_only_the_bracketed_values(spark, ranked):
 def test_a_bracket_too_large_for_a_task_is_narrowed_in_further_rounds(spark, ranked, limits):
     df = shapes(spark, 60_001)
     with settings(spark, limits):
-        assert_same_rows(group_quantiles(df, "x", ["shape"], SHARES), by_numpy(df), 1e-12)
+        assert_same_rows(group_quantiles(df, "x", ["shape"], SHARES).table, by_numpy(df), 1e-12)
     assert 2 <= len(ranked) <= 3 and max(ranked) <= 5 * len(SHAPES) * len(SHARES)
 
 
 def test_groups_of_every_small_size_and_a_null_key(spark):
     df = spark.range(5000).selectExpr("string(nullif(floor(sqrt(2 * id)), 7)) AS shape", "round(tan(id), 1) AS x")
-    assert_same_rows(group_quantiles(df, "x", ["shape"], SHARES), by_numpy(df), 1e-12)
+    assert_same_rows(group_quantiles(df, "x", ["shape"], SHARES).table, by_numpy(df), 1e-12)
 
 
 def test_counting_corrects_a_bracket_that_misses(spark, monkeypatch):
     monkeypatch.setattr(selection, "bracket_shares", lambda _: (0.6, 0.61))
     df = shapes(spark, 3000)
-    assert_same_rows(group_quantiles(df, "x", ["shape"], SHARES), by_numpy(df), 1e-12)
+    assert_same_rows(group_quantiles(df, "x", ["shape"], SHARES).table, by_numpy(df), 1e-12)
 
 
 def test_a_table_without_keys_is_one_group_even_if_it_is_empty(spark):
-    assert_same_rows(group_quantiles(spark.range(0), "id", also=MOMENTS), [(0, *[None] * 5)])
-    assert_same_rows(group_quantiles(spark.range(3), "id", also=MOMENTS), [(3, 1.0, 1.0, 0.5, 1.0, 1.5)])
+    assert_same_rows(group_quantiles(spark.range(0), "id", also=MOMENTS).table, [(0, *[None] * 5)])
+    assert_same_rows(group_quantiles(spark.range(3), "id", also=MOMENTS).table, [(3, 1.0, 1.0, 0.5, 1.0, 1.5)])
     with pytest.raises(ValueError, match="probability"):
         group_quantiles(spark.range(3), "id", quantiles={"median": 50})
 
