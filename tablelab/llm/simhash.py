@@ -64,11 +64,13 @@ class NearDuplicates:
         """
         prints = checkpoint(docs.select(F.col(self.doc_id).alias("doc_id"), self._fingerprint()))
         members = checkpoint(self._with_roots(prints, F.col("doc_id")))
-        firsts = checkpoint(members.groupBy("root").agg(F.min("first").alias("first")))
-        named = look_up(members, firsts, {"root": "root"}, "fingerprint", "group")
+        # Most documents are alone in their group, and name it themselves without any entry.
+        sized = members.groupBy("root").agg(F.min("first").alias("first"), F.sum("n_rows").alias("n_rows"))
+        firsts = checkpoint(sized.where("n_rows > 1").drop("n_rows"))
+        named = look_up(members, firsts, {"root": "root"}, "fingerprint", "group").where("group IS NOT NULL")
         names = checkpoint(named.select("fingerprint", F.col("group.first").alias("component_id")))
         found = look_up(prints, names, {"fingerprint": "fingerprint"}, "doc_id", "entry")
-        return found.select("doc_id", "fingerprint", "entry.component_id")
+        return found.select("doc_id", "fingerprint", F.coalesce("entry.component_id", "doc_id").alias("component_id"))
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """One row of each group, with its columns unchanged.
@@ -89,8 +91,9 @@ class NearDuplicates:
         return per_text(partial(simhash, shingle_words=self.shingle_words), "long", self.text).alias("fingerprint")
 
     def _with_roots(self, prints: DataFrame, order: Column) -> DataFrame:
-        """Per distinct fingerprint, its ``first`` row in ``order`` and the ``root`` of its group."""
-        distinct = checkpoint(prints.groupBy("fingerprint").agg(F.min(order).alias("first")))
+        """Per distinct fingerprint, its ``first`` row in ``order``, its ``n_rows`` and the ``root`` of its group."""
+        figures = F.min(order).alias("first"), F.count("*").alias("n_rows")
+        distinct = checkpoint(prints.groupBy("fingerprint").agg(*figures))
         roots = connected_components(near_links(distinct, self.max_distance, self.max_bucket))
         joined = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         return joined.withColumn("root", F.coalesce("root", "fingerprint"))
