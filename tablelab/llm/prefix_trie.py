@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tablelab.llm.frames import look_up
 from tablelab.llm.text import text_or_empty
 from tablelab.llm.trie_shard import PIECES, TOTALS, TURN_ID_BYTES, Borders, shard_pieces
+from tablelab.llm.workers import per_worker
 from tablelab.operators.ordering import rank_within, running_totals
 from tablelab.session import shuffle_partitions
 from tablelab.workspace import checkpoint, stage
@@ -76,8 +77,8 @@ def build_prefix_trie(
     placed = running_totals(paths, [], ["path", "conv_id"], ["cells"], n_paths)
     shard = F.expr(f"(cells_running - cells) DIV {per_shard}").alias("shard")
     sharded = checkpoint(placed.select(shard, "conv_id", "path", "costs"))
-    borders = turns.sparkSession.sparkContext.broadcast(_borders(sharded))
-    pieces = sharded.groupBy("shard").applyInArrow(lambda rows: shard_pieces(rows, borders.value), PIECES)
+    borders = per_worker(turns.sparkSession, _borders(sharded), lambda columns: Borders(*columns))
+    pieces = sharded.groupBy("shard").applyInArrow(lambda rows: shard_pieces(rows, borders()), PIECES)
     return _recombine(stage(pieces))
 
 
@@ -115,12 +116,12 @@ def _with_tie_ranks(described: DataFrame) -> DataFrame:
     return found.withColumn("tie", F.col("entry.tie"))
 
 
-def _borders(sharded: DataFrame) -> Borders:
+def _borders(sharded: DataFrame) -> np.ndarray:
     """Compare each shard's first and last path with the last one before it. Three numbers per shard are collected."""
     extremes = sharded.groupBy("shard").agg(F.min("path").alias("first"), F.max("path").alias("last"))
     beside = extremes.withColumn("before", F.lag("last").over(Window.orderBy("shard")))
     figures = beside.select("shard", _common_turns("first", "before"), _common_turns("last", "before"))
-    return Borders(*np.array(sorted(figures.collect()), np.int64).reshape(-1, 3).T)
+    return np.array(sorted(figures.collect()), np.int64).reshape(-1, 3).T
 
 
 def _common_turns(path: str, other: str) -> Column:

@@ -1,4 +1,7 @@
+import pickle
+
 import pytest
+from pyspark import SparkContext
 
 from tests.llm.corpus import odd_documents, write_corpus
 from tests.support import AS_IF_HUGE, settings
@@ -19,6 +22,18 @@ def corpus(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(autouse=True)
+def executors_lack_the_package(monkeypatch):
+    """A broadcast is pickled by reference, so it must not hold any of the package's own classes."""
+    broadcast = SparkContext.broadcast
+
+    def checked(context, value):
+        assert b"tablelab." not in pickle.dumps(value)
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", checked)
+
+
 @pytest.fixture(params=["broadcast", "shuffled"])
 def any_size(spark, request):
     """Run a test with the plans for small tables, and again with those for huge ones."""
