@@ -24,7 +24,7 @@ from tablelab.sources.csv_files import read_csv, write_csv
 from tablelab.sources.outputs import OutputFolder
 from tablelab.sources.schemas import SCHEMAS
 from tablelab.sources.tables import read_table
-from tablelab.workspace import checkpoint, concurrently, new_folder, stage
+from tablelab.workspace import concurrently, new_folder, stage
 
 # The business rules of the export: plausible ranges, synonyms and the labels for absent values.
 YOUNGEST, OLDEST = 18, 100
@@ -83,27 +83,15 @@ class PurchaseCleaning:
     fitted: repairs.FittedRepairs
 
     @classmethod
-    def of(
-        cls,
-        distinct: DataFrame,
-        *,
-        with_labels: bool = True,
-        date_formats: Sequence[str] = DATE_FORMATS,
-        path: str | None = None,
-    ) -> Self:
-        """Start from ``count_copies`` of the export. A report on the numbers can do without the costly labels."""
-        rows = _typed(distinct, date_formats)
-        parsed = stage(standardize_labels(rows) if with_labels else rows.drop(*LABELS), path)
+    def of(cls, raw: DataFrame, *, with_labels: bool = True) -> Self:
+        """Standardizing the labels is much of the work, which a report on the numbers can do without."""
+        rows = parse_purchases(raw)
+        parsed = stage(standardize_labels(rows) if with_labels else rows.drop(*LABELS))
         return cls(parsed, repairs.fit_repairs(parsed, RECIPE))
 
     def cleaned(self) -> DataFrame:
         """The finished table: repaired numbers, masked emails, and the month and weekday of the date."""
-        finished = {
-            "email": mask_invalid("email", F.col("email_valid"), MASKED_EMAIL),
-            "purchase_month": F.month("purchase_date"),
-            "purchase_day_of_week": weekday_name("purchase_date"),
-        }
-        return self.fitted.apply(self.parsed).withColumns(finished).drop("copies", "email_valid")
+        return _finished(self.fitted.apply(self.parsed))
 
     def audit(self) -> DataFrame:
         """One row with the number of values that each step changed and the statistics it used."""
@@ -152,6 +140,16 @@ class PurchaseCleaning:
         return cells.name(described).withColumnRenamed("table_name", "stage")
 
 
+def _finished(parsed: DataFrame) -> DataFrame:
+    """All that cleaning does after parsing, apart from the repairs of the numbers."""
+    finished = {
+        "email": mask_invalid("email", F.col("email_valid"), MASKED_EMAIL),
+        "purchase_month": F.month("purchase_date"),
+        "purchase_day_of_week": weekday_name("purchase_date"),
+    }
+    return parsed.withColumns(finished).drop("copies", "email_valid")
+
+
 def _check_emails(rows: DataFrame) -> DataFrame:
     return rows.withColumn("email_valid", is_valid_email("email"))
 
@@ -175,7 +173,7 @@ def _read_spelling(readers: Mapping[str, Callable[[str], Column]]) -> Column:
 
 
 def _cleaning(spark: SparkSession, data_dir: str, *, with_labels: bool = False) -> PurchaseCleaning:
-    return PurchaseCleaning.of(count_copies(read_table(spark, data_dir, "purchases")), with_labels=with_labels)
+    return PurchaseCleaning.of(read_table(spark, data_dir, "purchases"), with_labels=with_labels)
 
 
 def purchase_cleaning_job(
@@ -189,14 +187,27 @@ def purchase_cleaning_job(
     side, parsed_path = side_session(spark), new_folder(spark, "parsed")
     raw, output = read_table(side, data_dir, "purchases"), OutputFolder(side, output_dir)
     raw_counter = profile.ColumnCounter(count_copies(raw), raw.columns, weight="copies")
-    cleaning, raw_numbers, raw_texts = concurrently(
+    parsed, raw_numbers = concurrently(
         side,
-        lambda: PurchaseCleaning.of(raw_counter.rows, date_formats=date_formats, path=parsed_path),
+        lambda: stage(standardize_labels(_typed(raw_counter.rows, date_formats)), parsed_path),
         lambda: stage(raw.select("rating")),
-        lambda: checkpoint(profile.describe_categorical({"raw": raw})),
     )
-    cleaned = cleaning.cleaned()
-    numbers = {"raw": raw_numbers, "cleaned": cleaned.drop("transaction_id", "customer_id")}
+    cleaning, _ = concurrently(
+        side,
+        lambda: _repair_and_deliver(parsed, raw_counter, raw_numbers, output),
+        lambda: output.write_all(
+            text_summary=lambda: profile.describe_categorical({"raw": raw, "cleaned": _finished(parsed)}),
+            invalid_emails=lambda: _invalid_emails(parsed),
+        ),
+    )
+    return replace(cleaning, parsed=spark.read.schema(parsed.schema).parquet(parsed_path)).cleaned()
+
+
+def _repair_and_deliver(
+    parsed: DataFrame, raw_counter: profile.ColumnCounter, raw_numbers: DataFrame, output: OutputFolder
+) -> PurchaseCleaning:
+    """Fit the repairs, and publish all that depends on them."""
+    cleaning = PurchaseCleaning(parsed, repairs.fit_repairs(parsed, RECIPE))
 
     def deliver() -> None:
         counter, audit = cleaning.deliver(output.path("cleaned_purchases"))
@@ -205,14 +216,11 @@ def purchase_cleaning_job(
         output.write_all(audit=lambda: audit, column_types=lambda: info, missing_values=lambda: missing)
 
     def describe() -> None:
-        output.write_all(
-            numeric_summary=lambda: profile.describe_numeric(numbers),
-            text_summary=lambda: raw_texts.union(profile.describe_categorical({"cleaned": cleaned})),
-            invalid_emails=lambda: _invalid_emails(cleaning.parsed),
-        )
-
-    concurrently(side, deliver, describe)
-    return replace(cleaning, parsed=spark.read.schema(cleaning.parsed.schema).parquet(parsed_path)).cleaned()
+        numbers = {"raw": raw_numbers, "cleaned": cleaning.cleaned().drop("transaction_id", "customer_id")}
+        output.write("numeric_summary", profile.describe_numeric(numbers))
+
+    concurrently(output.spark, deliver, describe)
+    return cleaning
 
 
 def purchase_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

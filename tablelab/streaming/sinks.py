@@ -165,11 +165,17 @@ class KeyedTable:
         include the columns that the table is divided by, and no other parts are opened.
         """
         runs = self._runs(before)
-        if matching is None or not runs:
-            return self._newest(self.batches.read_paths(self.batches.paths(runs)))
-        touched = {part: runs[part] for part in sorted(self.batches.parts_of(matching) & runs.keys())}
-        stored = self.batches.read_paths(self.batches.paths(touched))
-        return self._newest(stored.join(matching, matching.columns, "left_semi").select(stored.columns))
+        if matching is not None and runs:
+            runs = {part: runs[part] for part in sorted(self.batches.parts_of(matching) & runs.keys())}
+
+        def rows_of(chosen: Runs) -> DataFrame:
+            rows = self.batches.read_paths(self.batches.paths(chosen))
+            return rows if matching is None else rows.join(matching, matching.columns, "semi").select(rows.columns)
+
+        # A part with a single run holds each key once, and need not be shuffled.
+        compact = rows_of({part: own for part, own in runs.items() if len(own) == 1}).drop("batch")
+        changed = {part: own for part, own in runs.items() if len(own) > 1}
+        return compact.union(self._newest(rows_of(changed))) if changed else compact
 
     def superseded(self) -> list[str]:
         """The folders that neither a reader nor a repeat of the newest batch needs, and that may be deleted."""
