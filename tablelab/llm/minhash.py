@@ -139,7 +139,8 @@ class MinHashDuplicates:
     def _proposals(self, tiles: DataFrame, members: DataFrame, limit: int) -> DataFrame:
         """Up to ``limit`` candidates per group, each with its ``rank``."""
         filled = tiles.join(members.select("node", "group", "typical", "n_shingles", "marks", "bitmap"), "node")
-        dealt = filled.repartition(shuffle_partitions(tiles.sparkSession), "tile").sortWithinPartitions("tile")
+        # With its nodes in order, a retried task holds back the same candidates as its first attempt did.
+        dealt = filled.repartition(shuffle_partitions(tiles.sparkSession), "tile").sortWithinPartitions("tile", "node")
         found = dealt.mapInArrow(Matcher(self._limit, self.threshold, limit).propose, PROPOSALS)
         distinct = found.groupBy("group", "node", "other").agg(F.min("preference").alias("preference"))
         return checkpoint(top_k_per_group(distinct, ["group"], ["preference", "other", "node"], limit))
