@@ -24,11 +24,12 @@ def corpus(request) -> str:
 
 @pytest.fixture(autouse=True)
 def executors_lack_the_package(monkeypatch):
-    """A broadcast is pickled by reference, so it must not hold any of the package's own classes."""
+    """A broadcast names its classes and does not carry them, so it must hold none of the package's own."""
     broadcast = SparkContext.broadcast
 
     def checked(context, value):
-        assert b"tablelab." not in pickle.dumps(value)
+        # Spark itself broadcasts a large task as bytes, in which the classes are held by value.
+        assert isinstance(value, bytes) or b"tablelab." not in pickle.dumps(value)
         return broadcast(context, value)
 
     monkeypatch.setattr(SparkContext, "broadcast", checked)
