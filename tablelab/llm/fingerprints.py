@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablelab.functions.columns import ColumnOrName, as_column
 from tablelab.llm.frames import look_up
 from tablelab.llm.text import once, split_words, text_or_empty
+from tablelab.operators.relational import fits_broadcast
 from tablelab.workspace import checkpoint
 
 FRACTION = 1 / 16
@@ -89,7 +90,8 @@ def fingerprint_text(fingerprint: ColumnOrName) -> Column:
 
 def merge_all(sketched: DataFrame, sketch: ColumnOrName = "sketch") -> DataFrame:
     """The sketch of all rows' shingles. It may be of any size, so it is a table with a row per ``hash``."""
-    return sketched.select(F.explode(sketch).alias("hash")).distinct()
+    # For a plain explode Spark adds a filter on the array, which would compute each sketch two more times.
+    return sketched.select(F.explode_outer(sketch).alias("hash")).dropna().distinct()
 
 
 def containment_in(
@@ -97,10 +99,14 @@ def containment_in(
 ) -> DataFrame:
     """Per ``doc_id``, the estimated ``containment`` of its text in a whole collection, given by ``merge_all``.
 
-    Rows with one id, null included, are taken together. An id with an empty sketch gets null.
+    Rows with one id, null included, are taken together. An id with an empty sketch gets null, and
+    in an empty collection every other gets 0.
     """
     hashes = checkpoint(sketched.select(doc_id, sketch).toDF("doc_id", "sketch"))
     hashes = hashes.select("doc_id", F.explode_outer("sketch").alias("hash"))
+    if fits_broadcast(asked := hashes.select("hash")):
+        # Spark moves this below the merge, so that the hashes which nobody asks for are never shuffled.
+        merged = merged.join(F.broadcast(asked), "hash", "semi")
     found = look_up(hashes, checkpoint(merged.withColumn("known", F.lit(True))), {"hash": "hash"}, "doc_id", "entry")
     return found.groupBy("doc_id").agg(F.try_divide(F.count("entry"), F.count("hash")).alias("containment"))
 

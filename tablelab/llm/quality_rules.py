@@ -16,6 +16,8 @@ from tablelab.llm.text import WORD, count_matches, once, split_words, text_or_em
 from tablelab.workspace import checkpoint, stage
 
 SYMBOL = "[#*$%&|<>]"
+# A scheme, any user name, and then the host: an address in brackets, or all up to the port or path.
+URL_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#\\]*@)?(\[[^\]/]*\]|[^/?#\\:\s]*)"
 
 # The prior counts as at least and at most this many documents.
 PRIOR_STRENGTHS = (2.0, 1000.0)
@@ -81,8 +83,12 @@ def filter_by_quality(
 
 
 def url_host(url: ColumnOrName) -> Column:
-    """The lower-case host of a URL without a leading ``www.`` or ``m.``; null if there is none."""
-    return F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^(www|m)\.", "")
+    """The lower-case host of a URL without a leading ``www.`` or ``m.`` and a final dot; null if there is none.
+
+    Crawled URLs often hold spaces or other characters that ``parse_url`` refuses, and still have a host.
+    """
+    host = F.regexp_replace(F.regexp_extract(F.lower(url), URL_HOST, 1), r"^(www|m)\.|\.$", "")
+    return F.nullif(host, F.lit(""))
 
 
 def text_counts(text: ColumnOrName, repeat_window: int) -> Column:

@@ -1,4 +1,4 @@
-"""Each operator applied to the whole ``documents`` table, with one compact row per document."""
+"""Each operator applied to the whole ``documents`` table, with one compact row per document or benchmark item."""
 
 import os
 from pathlib import Path
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.llm.fill_in_middle import FillInMiddle
+from tablelab.llm.fingerprints import add_sketch, containment_in, merge_all
 from tablelab.llm.language_id import fit_language_model, identify_language
 from tablelab.llm.minhash import MinHashDuplicates
 from tablelab.llm.mixing import Mix
@@ -15,7 +16,7 @@ from tablelab.llm.quality_classifier import fit_quality_model, score_quality
 from tablelab.llm.quality_rules import judge_documents
 from tablelab.llm.sentence_pieces import encode_pieces
 from tablelab.llm.simhash import NearDuplicates
-from tablelab.llm.token_shards import read_token_shards, write_token_shards
+from tablelab.llm.token_shards import fetch_documents, read_token_shards, write_token_shards
 from tablelab.llm.toxicity import fit_toxicity, score_toxicity
 from tablelab.operators.ordering import number_rows
 from tablelab.workspace import new_folder
@@ -68,6 +69,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, fit_quality_model(docs).scorer).select("doc_id", "score", "kept")
 
 
+def benchmark_containment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated share of each benchmark item that occurs anywhere in the corpus, to tell which have leaked.
+
+    It is null for an item that is too short to have a hash in its sketch.
+    """
+    items, corpus = add_sketch(spark.read.parquet(f"{data_dir}/benchmark.parquet")), read_documents(spark, data_dir)
+    return containment_in(items, merge_all(add_sketch(corpus)), doc_id="item_id").toDF("item_id", "containment")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. The labels of the fifth that is ``held_out`` are never learnt from."""
     docs, held_out = read_documents(spark, data_dir), _fold(5) == 0
@@ -92,6 +102,16 @@ def token_shard_round_trip(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def labelled_document_tokens(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as token shards, and fetch the documents in ``labels`` without decompressing any other."""
+    folder = output_dir or new_folder(spark, "tokens")
+    write_token_shards(read_documents(spark, data_dir), folder, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_ID)
+    fetched = fetch_documents(spark.read.parquet(f"{data_dir}/labels.parquet"), folder, packed=True)
+    return fetched.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id in its group of near duplicates."""
     groups = NEAR_DUPLICATES.groups(read_documents(spark, data_dir))

@@ -28,13 +28,14 @@ from tablelab.llm.seekable import SeekableReader, SeekableWriter
 from tablelab.llm.workers import per_worker, read_tokenizer_file, readable_text
 from tablelab.operators.ordering import running_totals
 from tablelab.session import shuffle_partitions
-from tablelab.workspace import qualified
+from tablelab.workspace import checkpoint, checkpoint_with, qualified
 
 MANIFEST = "manifest"
 
 _FILE_COLUMNS = "shard int, file string, id_bytes int, first_id long, last_id long, n_docs long, n_tokens long"
 _TEXTS_AT_ONCE = 3000
 _TOKENS_PER_READ = 2**21
+_IDS_PER_VISIT = 100_000
 
 
 def write_token_shards(
@@ -94,9 +95,45 @@ def read_token_shards(
         first, last = F.col("first_id"), F.col("last_id")
         in_range = F.exists(constant(wanted, "array<long>"), lambda one: one.between(first, last))
         manifest = manifest.where(in_range)
-    columns = f"doc_id long, start long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
     per_file = manifest.repartitionByRange(max(manifest.count(), 1), "shard", "file")
-    return per_file.mapInArrow(partial(_read_files, qualified(spark, folder), wanted, packed), columns)
+    return per_file.mapInArrow(partial(_read_files, qualified(spark, folder), wanted, packed), _document_columns(packed))
+
+
+def fetch_documents(wanted: DataFrame, folder: str, *, doc_id: str = "doc_id", packed: bool = False) -> DataFrame:
+    """``read_token_shards`` for the ids in a table of any size, which is neither collected nor broadcast.
+
+    A stored document comes once however often it is asked for. A null or absent id gives no row, other
+    columns are ignored, and an empty table or folder gives an empty result.
+    """
+    spark, ids = wanted.sparkSession, wanted.select(F.col(doc_id).cast("long").alias("id")).dropna().distinct()
+    visits, size = checkpoint_with(_visits(ids, read_manifest(spark, folder)), "count(*)")
+    fetch = partial(_read_wanted, qualified(spark, folder), packed)
+    return visits.repartitionByRange(max(size, 1), "file_no", "visit").mapInArrow(fetch, _document_columns(packed))
+
+
+def _visits(ids: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Entries of the manifest, each with a bounded list of the ``wanted`` ids that lie in its range.
+
+    The ids are sorted in among the ends of the ranges. The files that have opened and not yet closed
+    at an id are then those that may hold it, so no id is compared with every file.
+    """
+    files = manifest.dropna(subset="first_id").withColumn("entry", F.struct(*manifest.columns))
+    marks = ids.selectExpr("id", "1 AS side")
+    for ends in (files.selectExpr("first_id AS id", "0 AS side", "entry"), files.selectExpr("last_id id", "2 side")):
+        marks = marks.unionByName(ends, allowMissingColumns=True)
+    kinds = {name: F.expr(f"int(side = {side})") for side, name in enumerate(("opened", "asked", "closed"))}
+    swept = checkpoint(running_totals(marks.withColumns(kinds), [], ["id", "side", "entry.start"], list(kinds)))
+    placed = swept.where("side = 1 AND opened_running > closed_running").selectExpr(
+        "id",
+        "explode(sequence(closed_running + 1, opened_running)) AS file_no",
+        f"asked_running DIV {_IDS_PER_VISIT} AS visit",
+    )
+    lists = placed.groupBy("file_no", "visit").agg(F.sort_array(F.collect_list("id")).alias("wanted"))
+    return lists.join(swept.where("side = 0").selectExpr("opened_running AS file_no", "entry.*"), "file_no")
+
+
+def _document_columns(packed: bool) -> str:
+    return f"doc_id long, start long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
 
 
 def _locate(folder: str) -> tuple[FileSystem, str]:
@@ -138,6 +175,12 @@ def _encoded(batches: Iterator[pa.RecordBatch], encoder: Callable[[], IdEncoder]
             yield from zip(rows["doc_id"].to_pylist(), encoder()(rows["text"]))
 
 
+def _read_wanted(folder: str, packed: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for place, wanted in enumerate(batch["wanted"]):
+            yield from _read_files(folder, wanted.as_py(), packed, iter([batch.slice(place, 1).drop_columns("wanted")]))
+
+
 def _read_files(
     folder: str, wanted: list[int] | None, packed: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

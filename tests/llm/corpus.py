@@ -82,7 +82,7 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
 
 
 def write_corpus(folder: Path, rows: Sequence[dict]) -> str:
-    """Store documents in three files, with clashing columns, and a label for every document."""
+    """Store documents in three files, with clashing columns, a label for each, and a benchmark that quotes some."""
     (folder / "documents.parquet").mkdir()
     for part in range(3):
         table = pa.Table.from_pylist(list(rows[part::3]), COLUMNS)
@@ -92,6 +92,8 @@ def write_corpus(folder: Path, rows: Sequence[dict]) -> str:
     labels = [{"doc_id": row["doc_id"], "toxic": (0, 0, 1, None)[number % 4]} for number, row in enumerate(rows)]
     schema = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
     pq.write_table(pa.Table.from_pylist(labels, schema), folder / "labels.parquet")
+    quotes = [None, "", prose(-1), *(f"{row['text']}"[:300] + prose(-2, n % 2 * 30) for n, row in enumerate(rows[::4]))]
+    pq.write_table(pa.table({"item_id": range(len(quotes)), "text": quotes}), folder / "benchmark.parquet")
     return str(folder)
 
 

@@ -13,8 +13,9 @@ from tablelab.llm.fingerprints import (
     merge_all,
     to_hex,
 )
+from tablelab.llm.queries import benchmark_containment
 from tests.llm.corpus import ODD_TEXTS, prose, texts_frame, with_clashing_columns, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, read_rows
 
 
 def shingles(text: str | None) -> set[bytes]:
@@ -108,3 +109,10 @@ def test_sketches_of_short_parts_merge_into_that_of_the_whole(spark):
     for name in "abc":
         docs = add_sketch(docs, name, name)
     assert all(merged == whole for merged, whole in docs.select(merge("a", "b"), "c").collect())
+
+
+def test_benchmark_items_are_held_against_all_hashes_of_the_corpus(spark, corpus, any_size):
+    known = set().union(*(plain_sketch(row["text"]) for row in read_rows(corpus, "documents")))
+    items = [(row["item_id"], plain_sketch(row["text"])) for row in read_rows(corpus, "benchmark")]
+    wanted = [(item, len(sketch & known) / len(sketch) if sketch else None) for item, sketch in items]
+    assert_same_rows(benchmark_containment(spark, corpus), wanted)

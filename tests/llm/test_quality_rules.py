@@ -93,3 +93,17 @@ def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
 def test_hosts_come_from_urls(spark):
     urls = spark.createDataFrame([("https://WWW.Example.org:80/a?b",), ("not a url",), (None,)], "url string")
     assert [row[0] for row in urls.select(url_host("url")).collect()] == ["example.org", None, None]
+
+
+def test_a_crawled_url_has_a_host_even_if_it_is_not_well_formed(spark):
+    # The user name and password are made up for the test.
+    hosts = {
+        " HTTP://WWW.Shop.example.com./a b|c?q=100%": "shop.example.com",
+        "https://ann:p@ss@my_blog.example.org:8080/x@y": "my_blog.example.org",
+        "//bücher.example#top": "bücher.example",
+        "http://[2001:db8::1]:80/": "[2001:db8::1]",
+        "file:///etc/hosts": None,
+        "/away?to=http://example.com": None,
+    }
+    urls = spark.createDataFrame([(url,) for url in hosts], "url string")
+    assert dict(urls.select("url", url_host("url")).collect()) == hosts

@@ -11,10 +11,11 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+from tablelab.llm import token_shards
 from tablelab.llm.id_encoder import IdEncoder
-from tablelab.llm.queries import WORD_TOKENIZER, token_shard_round_trip, tokenizer_file
+from tablelab.llm.queries import WORD_TOKENIZER, labelled_document_tokens, token_shard_round_trip, tokenizer_file
 from tablelab.llm.seekable import DamagedFile, SeekableReader, SeekableWriter
-from tablelab.llm.token_shards import read_manifest, read_token_shards, write_token_shards
+from tablelab.llm.token_shards import fetch_documents, read_manifest, read_token_shards, write_token_shards
 from tests.llm.corpus import prose, texts_frame
 from tests.support import assert_same_rows, read_rows
 
@@ -74,6 +75,8 @@ def test_only_the_requested_documents_are_decompressed(spark, tmp_path):
     last.write_bytes(b"")
     found = read_token_shards(spark, str(tmp_path), [1, 3, 5, 99]).select("doc_id", "token_ids")
     assert_same_rows(found, [(number, ids_of(TEXTS, WORD_TOKENIZER, 1)[number]) for number in (1, 3, 5)])
+    fetched = fetch_documents(spark.createDataFrame([(1,), (3,), (5,), (99,)], "doc_id long"), str(tmp_path))
+    assert_same_rows(fetched.select(found.columns), found)
     with pytest.raises(PythonException, match="cannot be decompressed"):
         read_token_shards(spark, str(tmp_path), [0]).collect()
 
@@ -93,6 +96,27 @@ def test_files_stay_level_as_the_corpus_grows_and_any_document_is_found(spark, t
         assert_same_rows(chosen, [row for row in everything if row.doc_id in wanted])
 
 
+def test_a_table_of_ids_fetches_what_a_full_read_holds(spark, tmp_path, monkeypatch, any_size):
+    monkeypatch.setattr(token_shards, "_IDS_PER_VISIT", 3)
+    # Id 40 fills several files, odd ids are absent, and the last file holds null ids alone.
+    ids = "CASE WHEN doc_id BETWEEN 20 AND 35 THEN 40 WHEN doc_id < 50 THEN 2 * doc_id END AS doc_id"
+    docs = texts_frame(spark, [prose(number) for number in range(60)]).selectExpr(ids, "text")
+    write_token_shards(docs, str(tmp_path), tokenizer_file(WORD_TOKENIZER), 1, shards=2, file_bytes=1500)
+    everything = read_token_shards(spark, str(tmp_path)).collect()
+    for asked in ([None, -5, 40, 40, 98, 2**62, *range(15)], []):
+        wanted = spark.createDataFrame([(one, "extra") for one in asked], "number long, id string")
+        kept = [row for row in everything if row.doc_id is not None and row.doc_id in asked]
+        assert_same_rows(fetch_documents(wanted, str(tmp_path), doc_id="number"), kept)
+
+
+def test_the_labelled_documents_are_fetched_from_the_whole_corpus(spark, corpus, tmp_path):
+    found = labelled_document_tokens(spark, corpus, str(tmp_path))
+    labelled = {row["doc_id"] for row in read_rows(corpus, "labels")} - {None}
+    everything = read_token_shards(spark, str(tmp_path), packed=True).collect()
+    assert len(everything) == len(read_rows(corpus, "documents"))
+    assert_same_rows(found, [(*row[:3], zlib.crc32(row.token_ids)) for row in everything if row.doc_id in labelled])
+
+
 def test_a_row_repeated_without_end_is_dealt_out_to_several_files(spark, tmp_path):
     docs = spark.range(4000, numPartitions=8).selectExpr("1L AS doc_id", "'same' AS text")
     write_token_shards(docs, str(tmp_path), tokenizer_file(WORD_TOKENIZER), 1, shards=4)
