@@ -6,9 +6,11 @@ the submitting process reads those through Hadoop, as it does on storage that Py
 """
 
 import math
+import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from copy import copy
 from functools import cache, partial
 from pathlib import PurePosixPath
 from typing import Any
@@ -21,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablelab.sources.outputs import OutputFolder
 from tablelab.workspace import checkpoint, checkpoint_with, java_class
 
 REPORT = "file string, n_rows bigint, faulty_columns array<string>, problem string, readable boolean"
 
 # Spark itself starts a job to list files only beyond this number.
 FEW_FILES = 32
+CHECKED_FILES = "checked_files"
 
 _FILES_PER_TASK = 500
 _READS_AT_ONCE = 8
@@ -101,6 +105,23 @@ class ParquetFiles:
             raise SchemaMismatch(f"{count} of {len(self.addresses)} files cannot be read as declared: {listed}")
         return self.rows
 
+    def require_new_readable(self, output: OutputFolder) -> DataFrame:
+        """``require_readable`` for a table that only gains files, whose footers are each read once.
+
+        The names that have passed are noted in ``output``, apart for each declared schema. If that note is
+        lost or was cut short, all files are checked again. So are a few, which is quicker than the note.
+        """
+        if len(self.addresses) <= FEW_FILES:
+            return self.require_readable()
+        note, arrived = f"{CHECKED_FILES}/{zlib.crc32(self.rows.schema.simpleString().encode()):08x}", copy(self)
+        if output.completed(note):
+            unseen = self._listed().join(output.read(note), "file", "anti")
+            arrived.addresses = sorted(unseen.toArrow()["file"].to_pylist())
+        if arrived.addresses:
+            arrived.require_readable()
+            output.write(note, self._listed())
+        return self.rows
+
     def row_counts(self) -> dict[str, int]:
         """The number of rows of each file."""
         found = self._inspect_on_executors().collect() if self._suits_executors() else self._inspect_here()
@@ -115,12 +136,15 @@ class ParquetFiles:
             return False
         return True
 
+    def _listed(self) -> DataFrame:
+        return self.spark.createDataFrame(pa.table({"file": self.addresses}))
+
     def _inspect_here(self) -> list[dict[str, Any]]:
         return _inspect(self.addresses, _hadoop_reader(self.spark), self._judge)
 
     def _inspect_on_executors(self) -> DataFrame:
         tasks = max(math.ceil(len(self.addresses) / _FILES_PER_TASK), 2)
-        files = self.spark.createDataFrame(pa.table({"file": self.addresses})).repartition(tasks, "file")
+        files = self._listed().repartition(tasks, "file")
         return files.mapInArrow(partial(_inspect_batches, judge=self._judge, report=_arrow_report()), REPORT)
 
 

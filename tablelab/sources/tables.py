@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tablelab.functions.numbers import nan_to_null
 from tablelab.sources.footers import ParquetFiles, SchemaMismatch
+from tablelab.sources.outputs import OutputFolder
 from tablelab.sources.schemas import SCHEMAS
 
 # Values that no export holds. Spark's reader fills a column with its default if a file's footer lacks it.
@@ -32,7 +33,7 @@ def declared_schema(name: str) -> StructType:
 
 def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as it is stored, NaN included, once every file has passed the check."""
-    return ParquetFiles(spark, f"{data_dir}/{name}.parquet", declared_schema(name)).require_readable()
+    return _files(spark, data_dir, name).require_readable()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, where: str | None = None) -> DataFrame:
@@ -46,15 +47,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str, where: str | None
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    output: OutputFolder | None = None,
 ) -> DataFrame:
     """Read a table as a stream of its files, oldest first, with its declared schema.
 
-    The files that are there are checked now. In every batch the tasks check theirs again as they open
-    them, for the columns that the stream uses, so a file that arrives later fails its batch.
+    The files that are there are checked now, apart from those that passed in an earlier run with the same
+    ``output``. In every batch the tasks check theirs again as they open them, for the columns that the
+    stream uses, so a file that arrives later fails its batch.
     """
-    stored_table(spark, data_dir, name)
-    schema = declared_schema(name)
+    files, schema = _files(spark, data_dir, name), declared_schema(name)
+    if output:
+        files.require_new_readable(output)
+    else:
+        files.require_readable()
     defaults = [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": _absent(field)}) for field in schema]
     reader = spark.readStream.schema(StructType(defaults))
     if files_per_batch:
@@ -69,6 +78,10 @@ def mismatch_behind(failure: Exception) -> SchemaMismatch | None:
     return found and SchemaMismatch(found[0])
 
 
+def _files(spark: SparkSession, data_dir: str, name: str) -> ParquetFiles:
+    return ParquetFiles(spark, f"{data_dir}/{name}.parquet", declared_schema(name))
+
+
 def _absent(field: StructField) -> str:
     return _ABSENT[field.dataType.simpleString()]
 

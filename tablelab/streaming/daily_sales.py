@@ -100,6 +100,6 @@ def daily_sales_merge(
 ) -> DataFrame:
     """Keep every store's daily sales and their weekly moving average current as reports arrive."""
     series = stored_series(OutputFolder(spark, output_dir))
-    reports = stream_table(spark, data_dir, "daily_sales", files_per_batch)
+    reports = stream_table(spark, data_dir, "daily_sales", files_per_batch, series.batches.output)
     series.batches.feed(reports, lambda batch, batch_id: merge_reports(series, batch, batch_id))
     return series.read().drop("month")

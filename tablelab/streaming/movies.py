@@ -31,7 +31,7 @@ def ratings_upsert_stream(
     def store(writes: DataFrame, batch_id: int) -> None:
         table.upsert(latest_per_key(writes, table.keys, table.version), batch_id)
 
-    batches.feed(stream_table(spark, data_dir, "movie_ratings", files_per_batch), store)
+    batches.feed(stream_table(spark, data_dir, "movie_ratings", files_per_batch, batches.output), store)
     return table.read().where("rating IS NOT NULL")
 
 

@@ -23,7 +23,7 @@ def fraud_scoring_stream(
     """Check each arriving payment once against the stored anomaly model."""
     output = OutputFolder(spark, output_dir)
     detector = stored_detector(data_dir, output, model_dir, keep_earlier=True)
-    payments = first_arrivals(stream_table(spark, data_dir, "card_payments", files_per_batch), "payment_id")
+    payments = first_arrivals(stream_table(spark, data_dir, "card_payments", files_per_batch, output), "payment_id")
     return append_all(check_payments(payments, detector), output, "verdicts")
 
 
@@ -37,7 +37,7 @@ def customer_churn_scoring_stream(
     """Score arriving subscribers whose outcome is unknown with the stored churn model."""
     output = OutputFolder(spark, output_dir)
     model = stored_churn_model(data_dir, output, model_dir, keep_earlier=True)
-    subscribers = stream_table(spark, data_dir, "subscribers", files_per_batch)
+    subscribers = stream_table(spark, data_dir, "subscribers", files_per_batch, output)
     return append_all(score_open_subscribers(subscribers, model), output, "streamed_scores")
 
 
@@ -56,6 +56,6 @@ def review_sentiment_stream(
             labels.append(scored.drop("review_text", "cleaned_text"), batch_id)
             set_aside.append(reviews.where("coalesce(review_text, '') = ''").drop("review_text"), batch_id)
 
-    arrivals = stream_table(spark, data_dir, "reviews", files_per_batch)
+    arrivals = stream_table(spark, data_dir, "reviews", files_per_batch, output)
     labels.feed(first_arrivals(arrivals, "review_id"), store)
     return labels.read().drop("batch")

@@ -21,10 +21,9 @@ def monthly_sales_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the order count and sales of each month and region current, late orders included."""
-    keys = ["year_month", "region"]
-    orders = stream_table(spark, data_dir, "shop_orders", files_per_batch)
+    keys, output = ["year_month", "region"], OutputFolder(spark, output_dir)
+    orders = stream_table(spark, data_dir, "shop_orders", files_per_batch, output)
     totals = group_totals(orders.withColumn("year_month", year_month("ordered_at")), keys, "sales")
-    output = OutputFolder(spark, output_dir)
     return _keep_current(totals.toDF(*keys, "n_orders", "total_sales"), keys, output, "monthly_sales")
 
 
@@ -32,6 +31,7 @@ def ab_test_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep every experiment's t-test current while its observations arrive."""
-    observations = EXPERIMENTS.measured(stream_table(spark, data_dir, "ab_observations", files_per_batch))
+    output = OutputFolder(spark, output_dir)
+    observations = EXPERIMENTS.measured(stream_table(spark, data_dir, "ab_observations", files_per_batch, output))
     results = EXPERIMENTS.verdicts(EXPERIMENTS.arms(observations)).drop("degrees_of_freedom", "winner")
-    return _keep_current(results, ["experiment_id"], OutputFolder(spark, output_dir), "test_results")
+    return _keep_current(results, ["experiment_id"], output, "test_results")
