@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegralType
 from tablelab.functions.columns import all_present, constant, quoted
 from tablelab.functions.dates import epoch_micros
 from tablelab.functions.numbers import round_half_even
-from tablelab.session import max_broadcast_bytes, shuffle_partitions
+from tablelab.session import max_broadcast_bytes, max_rows_per_task, shuffle_partitions
 from tablelab.workspace import checkpoint, checkpoint_with
 
 # What a row and a field take in a broadcast hash table, apart from the bytes of their text.
@@ -220,10 +220,11 @@ def join_salted(df: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataF
 
 def with_share(counts: DataFrame, measure: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``share`` to an aggregate: the row's part of its group's ``measure``, null if that adds up to 0."""
-    counts = checkpoint(counts)
+    counts, size = checkpoint_with(counts, "count(*)")
     totals = counts.groupBy(*keys).agg(F.sum(measure).alias("_total"))
-    shared = join_per_group(counts, totals, keys).withColumn("share", F.try_divide(measure, "_total"))
-    return shared.drop("_total")
+    # An aggregate that fits one task has no group that needs to be split.
+    join = join_per_group if size <= max_rows_per_task(counts.sparkSession) else look_up_per_group
+    return join(counts, totals, keys).withColumn("share", F.try_divide(measure, "_total")).drop("_total")
 
 
 def group_totals(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

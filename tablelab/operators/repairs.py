@@ -2,6 +2,8 @@
 
 Fitting such a chain directly would scan the table once per step. Every repair maps equal values to
 equal values, so the chain is fitted on a frequency table and the table itself is read once.
+A column with more distinct values than one task may sort, such as an amount, is never ranked: its
+quartiles are selected from the rows.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,6 +16,8 @@ from tablelab.functions.columns import conditional_update
 from tablelab.functions.numbers import clip
 from tablelab.operators.cells import Cells
 from tablelab.operators.quantiles import Frequencies, tukey_fences
+from tablelab.operators.selection import MOMENTS, RANGE, VALUE, group_quantiles
+from tablelab.session import max_rows_per_task
 
 # A repair takes a column and that column's row of ``Frequencies.summary``.
 Repair = Callable[[Column, Row], Column]
@@ -90,14 +94,37 @@ def fit_repairs(df: DataFrame, recipe: Mapping[str, Sequence[Repair]]) -> Fitted
     """Find the statistics for every step of ``recipe``. A column without values is left as it is."""
     columns = list(recipe)
     original = Frequencies.of(Cells.of_columns(df, columns).rows, ["slot"])
-    statistics = {column: [] for column in columns}
-    slot, value = F.col("slot"), F.col("value")
+    varied, statistics = _varied_slots(original), {column: [] for column in columns}
     for step in range(max(map(len, recipe.values()))):
         due = {number: name for number, name in enumerate(columns) if len(recipe[name]) > step}
-        counts = replace(original, table=original.table.where(slot.isin(*due)))
-        if step:
-            so_far = ((slot == number, _chain(value, recipe[n], statistics[n])) for number, n in due.items())
-            counts = counts.after(conditional_update(value, *so_far))
-        for found in counts.summary().where("n > 0").collect():
-            statistics[due[found.slot]].append(found)
+        so_far = {number: _chain(F.col("value"), recipe[name], statistics[name]) for number, name in due.items()}
+        repaired = conditional_update(F.col("value"), *((F.col("slot") == n, value) for n, value in so_far.items()))
+
+        def counts_of(*slots: int) -> Frequencies:
+            counts = replace(original, table=original.table.where(F.col("slot").isin(list(slots))))
+            return counts.after(repaired) if step else counts
+
+        ranked = sorted(due.keys() - varied)
+        summaries = [counts_of(*ranked).summary()] if ranked else []
+        for number in due.keys() & varied:
+            values = Cells.of_columns(df, [due[number]]).rows.select(so_far[number].alias("value"))
+            summaries.append(_selected_summary(values, counts_of(number)).withColumn("slot", F.lit(number)))
+        for summary in summaries:
+            for found in summary.where("n > 0").collect():
+                statistics[due[found.slot]].append(found)
     return FittedRepairs(recipe, statistics)
+
+
+def _varied_slots(counts: Frequencies) -> set[int]:
+    """The columns with more distinct values than one task may sort."""
+    limit = max_rows_per_task(counts.table.sparkSession)
+    if counts.size <= limit:
+        return set()
+    return {slot for slot, distinct in counts.table.groupBy("slot").count().collect() if distinct > limit}
+
+
+def _selected_summary(values: DataFrame, counts: Frequencies) -> DataFrame:
+    """What ``counts.summary`` gives for one column, without a sort; ``values`` has the rows that were counted."""
+    figures = {"n_missing": f"count_if({VALUE} IS NULL)", **MOMENTS, **RANGE}
+    mode = counts.table.dropna().selectExpr("min_by(value, struct(-n, value))")
+    return group_quantiles(values, "value", also=figures).table.withColumn("mode_value", mode.scalar())

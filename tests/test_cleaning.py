@@ -1,12 +1,16 @@
 """Gap filling, repair chains and outlier fences, on hand-worked numbers."""
 
+import numpy as np
 import pytest
 
 from tablelab.operators import repairs
 from tablelab.operators.cleaning import cap_outliers, fill_missing, fit_fill_values
 from tablelab.operators.distributions import box_stats, correlation_matrix, histogram
 from tablelab.operators.profile import describe_categorical, table_info, value_counts
-from tests.support import assert_same_rows
+from tablelab.operators.quantiles import Frequencies
+from tablelab.operators.relational import with_share
+from tablelab.session import MAX_ROWS_PER_TASK
+from tests.support import AS_IF_HUGE, assert_same_rows, physical_plan, settings
 
 
 def column(spark, values):
@@ -36,6 +40,33 @@ def test_repair_chains(spark, chain, before, after):
     assert [row.x for row in repairs.fit_repairs(df, {"x": chain}).apply(df).collect()] == after
 
 
+def test_a_column_of_many_values_is_repaired_without_ranking_them(spark, monkeypatch):
+    chance, summary, ranked = np.random.default_rng(1), Frequencies.summary, []
+    amounts, stars = chance.lognormal(3, 1, 2000).round(2), chance.integers(1, 6, 2000).astype(float)
+    rows = [*zip(amounts.tolist(), stars.tolist()), *[(None, None)] * 300]
+    df = spark.createDataFrame(rows, "amount double, stars double")
+    recipe = {"stars": [repairs.impute_mode], "amount": [repairs.impute_mean, repairs.clamp_to_fences]}
+    monkeypatch.setattr(Frequencies, "summary", lambda counts: ranked.append(counts.table.count()) or summary(counts))
+    with settings(spark, {MAX_ROWS_PER_TASK: 100}):
+        fitted = repairs.fit_repairs(df, recipe)
+    assert ranked == [6]
+    filled = np.append(amounts, [amounts.mean()] * 300)
+    for found, values, gaps in zip(fitted.statistics["amount"], (amounts, filled), (300, 0), strict=True):
+        distinct, counts = np.unique(values, return_counts=True)
+        wanted = [gaps, values.mean(), distinct[counts.argmax()], *np.quantile(values, [0.25, 0.5, 0.75])]
+        names = ("n_missing", "mean", "mode_value", "q1", "median", "q3")
+        assert [found[name] for name in names] == pytest.approx(wanted, rel=1e-12)
+    assert fitted.statistics["stars"][0].mode_value == np.bincount(stars.astype(int)).argmax()
+
+
+def test_shares_within_a_heavy_group_are_joined_with_a_salt(spark):
+    counts = spark.range(100).selectExpr("id", "if(id < 80, NULL, id DIV 2) AS shop", "2 AS n")
+    with settings(spark, AS_IF_HUGE):
+        shares = with_share(counts, "n", ["shop"]).select("id", "share")
+        assert "_salt" in physical_plan(shares)
+        assert_same_rows(shares, [(number, 1 / 80 if number < 80 else 0.5) for number in range(100)])
+
+
 def test_fill_values_carry_over_to_new_rows(spark):
     schema = "age bigint, price double, size string, blank double"
     known = spark.createDataFrame([(1, 1.0, "b", None), (2, 4.0, "B", None)], schema)
