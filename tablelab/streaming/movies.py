@@ -68,9 +68,10 @@ def movie_recommendation_stream(
             rows = ranks.join(answers, ["request", "rank"], "left")
             table.upsert(rows.toDF("request_id", "rank", "movie_id", "score"), batch_id)
 
-    picks = stream_table(spark, data_dir, "liked_movies", files_per_batch).toDF("request", "item")
-    so_far = read_table(spark, data_dir, "liked_movies").selectExpr("movie_id AS item", "1 AS n")
+    picks = stream_table(spark, data_dir, "liked_movies", files_per_batch, output).toDF("request", "item")
+    join = dimension_joiner(catalogue)
+    so_far = None if join.small else read_table(spark, data_dir, "liked_movies").selectExpr("movie_id item", "1 n")
     # Only catalogue movies are kept, which bounds a request's state however many picks it sends.
-    known = dimension_joiner(catalogue)(picks, catalogue, "item", key_counts=so_far)
+    known = join(picks, catalogue, "item", key_counts=so_far)
     table.batches.feed(known.groupBy("request").agg(F.collect_set("item").alias("items")), store)
     return table.read().where("movie_id IS NOT NULL")
