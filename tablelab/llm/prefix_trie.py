@@ -4,6 +4,10 @@ A turn becomes a 128-bit id and a conversation a path of those, so no text is sh
 their paths the conversations are cut into shards of equally many turns, which also splits an opening,
 or a whole conversation, that a third of them have. Each shard finds its nodes, and the pieces of the
 few nodes that cross a border are added up afterwards.
+
+A conversation that is too long for a task is first cut into segments. The path of a segment starts with
+the id of its top node, which stands for all earlier turns, so segments are sorted and merged like whole
+conversations. What the deeper ones hold is found first, and is then handed to those above them.
 """
 
 import hashlib
@@ -19,15 +23,20 @@ from pyspark.sql import functions as F
 
 from tablelab.llm.frames import look_up
 from tablelab.llm.text import text_or_empty
-from tablelab.llm.trie_shard import PIECES, TOTALS, TURN_ID_BYTES, Borders, shard_pieces
+from tablelab.llm.trie_shard import FROM_BELOW, PIECES, TOTALS, TURN_ID_BYTES, Borders, shard_pieces
 from tablelab.llm.workers import per_worker
 from tablelab.operators.ordering import rank_within, running_totals
 from tablelab.session import shuffle_partitions
-from tablelab.workspace import checkpoint, stage
+from tablelab.workspace import checkpoint, checkpoint_with, stage
 
 NODE = ["conv_id", "depth"]
 
 _DIGESTS_PER_BATCH = 10_000
+_SEGMENT = ["conv_id", "top"]
+# The lowest id, so that the segments under the root sort before all deeper ones.
+_ROOT_ID = "00" * TURN_ID_BYTES
+# A node at a cut is found twice, as the last of the segments above and as the top of those below.
+_BELOW_A_CUT = "parent_conv_id IS NULL AND depth > 0"
 
 
 @dataclass(frozen=True)
@@ -60,30 +69,40 @@ def build_prefix_trie(
     conversations: DataFrame | None = None,
     cost: Column | None = None,
     turns_per_shard: int = 500_000,
+    turns_per_segment: int = 4096,
 ) -> PrefixTrie:
     """The trie of ``turns``, which has an integer ``conv_id``, a ``turn`` number, a ``role`` and a ``text``.
 
     ``conversations`` may name further ids, which have no turn and end at the root. ``cost`` is what a turn
     takes up, by default its text's UTF-8 bytes; it must follow from role and text. A task holds
-    ``turns_per_shard`` turn ids and one more conversation at most, which never changes the result.
+    ``turns_per_shard`` plus ``turns_per_segment`` turn ids at most, however long a conversation is.
+    Neither limit changes the result.
 
     A null role or text is an empty one, and long texts are compared whole. A null ``turn`` comes first,
     ties go by role and then text, and a repeated row is a further turn. Rows with a null id belong to
     no conversation. Other columns are ignored, and without conversations there is not even a root.
     """
-    paths = checkpoint(_paths(turns, conversations, cost))
-    n_paths, n_cells = paths.selectExpr("count(*)", "nvl(sum(cells), 1)").first()
+    segments = _segments(_steps(turns, cost), conversations, turns_per_segment)
+    extent = ("count(*)", "nvl(sum(cells), 1)", "sum(if(top > 0, cells, 0))")
+    paths, n_paths, n_cells, n_deep_cells = checkpoint_with(segments, *extent)
     per_shard = min(turns_per_shard, math.ceil(n_cells / shuffle_partitions(turns.sparkSession)))
     placed = running_totals(paths, [], ["path", "conv_id"], ["cells"], n_paths)
     shard = F.expr(f"(cells_running - cells) DIV {per_shard}").alias("shard")
-    sharded = checkpoint(placed.select(shard, "conv_id", "path", "costs"))
+    sharded = checkpoint(placed.select(shard, *_SEGMENT, "goes_on", "path", "costs"))
     borders = per_worker(turns.sparkSession, _borders(sharded), lambda columns: Borders(*columns))
-    pieces = sharded.groupBy("shard").applyInArrow(lambda rows: shard_pieces(rows, borders()), PIECES)
-    return _recombine(stage(pieces))
 
+    def pieces_of(shards: DataFrame) -> DataFrame:
+        return shards.groupBy("shard").applyInArrow(lambda rows: shard_pieces(rows, borders()), PIECES)
+
+    sharded = sharded.withColumns(dict.fromkeys(FROM_BELOW, F.lit(0)))
+    if n_deep_cells:
+        deep_shards = sharded.where(F.col("shard") >= (n_cells - n_deep_cells) // per_shard)
+        sharded = _with_figures_from_below(sharded, pieces_of(deep_shards))
+    return _recombine(stage(pieces_of(sharded)))
 
-def _paths(turns: DataFrame, conversations: DataFrame | None, cost: Column | None) -> DataFrame:
-    """Per conversation its ``path`` of turn ids, their ``costs``, and its ``cells``: the root and each turn."""
+
+def _steps(turns: DataFrame, cost: Column | None) -> DataFrame:
+    """Each turn's ``conv_id``, its order by ``turn`` and ``tie``, its ``id`` and its ``cost``."""
     role, text = text_or_empty("role"), text_or_empty("text")
     digest = F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)
     described = turns.where("conv_id IS NOT NULL").select(
@@ -93,14 +112,65 @@ def _paths(turns: DataFrame, conversations: DataFrame | None, cost: Column | Non
         F.zeroifnull(F.octet_length(text) if cost is None else cost).cast("long").alias("cost"),
         F.struct(role, text).alias("content"),
     )
-    steps = F.sort_array(F.collect_list(F.struct("turn", "tie", "id", "cost")))
-    listed = _with_tie_ranks(described).groupBy("conv_id").agg(steps.alias("steps"))
+    return _with_tie_ranks(described).select("conv_id", "turn", "tie", "id", "cost")
+
+
+def _segments(steps: DataFrame, conversations: DataFrame | None, span: int) -> DataFrame:
+    """Up to ``span`` turns below the depth ``top``: their ``costs``, and the ``path`` of ids of all their ``cells``.
+
+    A full segment ``goes_on`` in another, which has no turn if the conversation ends right at the cut.
+    """
+    long, n_long = checkpoint_with(steps.groupBy("conv_id").count().where(F.col("count") >= span), "count(*)")
+    if n_long:
+        marked = look_up(steps, long, {"conv_id": "conv_id"}, F.struct("turn", "id"), "long")
+        listed = _whole(marked.where("long IS NULL")).unionByName(_cut(marked.where("long IS NOT NULL"), span))
+    else:
+        listed = _whole(steps)
     if conversations is not None:
-        named = conversations.select(F.col("conv_id").cast("long").alias("conv_id")).dropna().distinct()
-        listed = listed.join(named, "conv_id", "full").withColumn("steps", F.coalesce("steps", F.array()))
-    path = F.unhex(F.concat_ws("", F.transform("steps", lambda step: F.hex(step.id))))
-    cells = (F.size("steps") + 1).cast("long")
-    return listed.select("conv_id", path.alias("path"), F.col("steps.cost").alias("costs"), cells.alias("cells"))
+        named = conversations.selectExpr("bigint(conv_id) AS conv_id", "0L AS top").dropna().distinct()
+        listed = listed.join(named, _SEGMENT, "full").fillna(_ROOT_ID, "top_id")
+    return listed.withColumn("steps", F.coalesce("steps", F.array())).select(
+        *_SEGMENT,
+        F.unhex(F.concat_ws("", "top_id", F.transform("steps", lambda step: F.hex(step.id)))).alias("path"),
+        F.col("steps.cost").alias("costs"),
+        (F.size("steps") + 1).cast("long").alias("cells"),
+        (F.size("steps") == span).alias("goes_on"),
+    )
+
+
+def _in_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct("turn", "tie", "id", "cost"))).alias("steps")
+
+
+def _whole(steps: DataFrame) -> DataFrame:
+    """Each conversation as one segment under the root."""
+    return steps.groupBy("conv_id").agg(_in_order()).selectExpr("*", "0L AS top", f"'{_ROOT_ID}' AS top_id")
+
+
+def _cut(steps: DataFrame, span: int) -> DataFrame:
+    """Conversations in segments. A ``top_id`` mixes a hash of each earlier turn with its place, in any order."""
+    # Copies of a turn are interchangeable, and numbering them lets a long run of them be split as well.
+    told_apart = steps.withColumn("copy", F.monotonically_increasing_id())
+    ranked = rank_within(told_apart, ["conv_id"], ["turn", "tie", "copy"], "place")
+    by_segment = ranked.groupBy("conv_id", F.expr(f"(place - 1) DIV {span} * {span}").alias("top"))
+    hashes = (F.expr(f"bit_xor(xxhash64({half}, place, id)) AS half_{half}") for half in range(2))
+    listed = checkpoint(by_segment.agg(_in_order(), *hashes).withColumn("n_turns", F.size("steps")))
+    so_far = Window.partitionBy("conv_id").orderBy("top")
+    halves = (F.lpad(F.hex(F.bit_xor(f"half_{half}").over(so_far)), TURN_ID_BYTES, "0") for half in range(2))
+    cuts = listed.where(F.col("n_turns") == span).select("conv_id", F.col("top") + span, F.concat(*halves))
+    joined = listed.select(*_SEGMENT, "steps").join(cuts.toDF(*_SEGMENT, "top_id"), _SEGMENT, "full")
+    return joined.fillna(_ROOT_ID, "top_id")
+
+
+def _with_figures_from_below(segments: DataFrame, deep_pieces: DataFrame) -> DataFrame:
+    """Hand what lies below each cut to the earlier segments of one of its members, which are its way to the root."""
+    below_cuts = deep_pieces.where(_BELOW_A_CUT).select(*NODE, *FROM_BELOW).toDF(*_SEGMENT, *FROM_BELOW)
+    chains = segments.where("goes_on OR top > 0").select(_SEGMENT).join(below_cuts, _SEGMENT, "left")
+    upwards = Window.partitionBy("conv_id").orderBy(F.desc("top"))
+    figures = {name: F.sum(name).over(upwards.rowsBetween(Window.unboundedPreceding, -1)) for name in FROM_BELOW}
+    handed = checkpoint(chains.withColumns(figures | {"n_children": F.lag("n_children").over(upwards)}))
+    found = look_up(segments, handed, {name: name for name in _SEGMENT}, "top", "below")
+    return found.withColumns({name: F.zeroifnull(f"below.{name}") for name in FROM_BELOW}).drop("below")
 
 
 def _with_tie_ranks(described: DataFrame) -> DataFrame:
@@ -125,13 +195,14 @@ def _borders(sharded: DataFrame) -> np.ndarray:
 
 
 def _common_turns(path: str, other: str) -> Column:
+    """The turns that two paths share below their top, or -1 if they do not share that."""
     comparable = (F.least(F.length(path), F.length(other)) / TURN_ID_BYTES).cast("int")
 
     def part_at(depth: Column) -> Column:
         own, others = (F.substring(name, depth * TURN_ID_BYTES + 1, TURN_ID_BYTES) for name in (path, other))
         return (depth == comparable) | (own != others)
 
-    return F.when(F.isnull(other), -1).otherwise(F.filter(F.sequence(F.lit(0), comparable), part_at)[0])
+    return F.when(F.isnull(other), -1).otherwise(F.filter(F.sequence(F.lit(0), comparable), part_at)[0] - 1)
 
 
 def _recombine(pieces: DataFrame) -> PrefixTrie:
@@ -145,7 +216,7 @@ def _recombine(pieces: DataFrame) -> PrefixTrie:
         found = look_up(rows, names, {"home": home, "depth": depth}, "conv_id", "whole")
         return found.withColumn(column, F.coalesce("whole.conv_id", column))
 
-    nodes = crossing.union(pieces.where("home IS NULL").select(crossing.columns))
+    nodes = crossing.union(pieces.where("home IS NULL").select(crossing.columns)).where(f"NOT ({_BELOW_A_CUT})")
     nodes = renamed(nodes, "parent_conv_id", "parent_home", F.col("depth") - 1)
     ends = renamed(pieces.where("size(ends) > 0"), "conv_id", "home", F.col("depth"))
     return PrefixTrie(nodes.select(*NODE, "parent_conv_id", *TOTALS), ends.selectExpr(*NODE, "ends AS members"))

@@ -10,6 +10,8 @@ TURN_ID_BYTES = 16
 
 # The figures of a node that are the sums of those of its pieces.
 TOTALS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
+# Those of them to which the later segments of a conversation contribute.
+FROM_BELOW = ("n_children", "n_leaves", "saved_tokens")
 
 _NUMBERS = ("conv_id", "depth", "parent_conv_id", *TOTALS, "home", "parent_home")
 PIECES = ", ".join([*(f"{name} long" for name in _NUMBERS), "ends array<long>"])
@@ -20,10 +22,10 @@ _FIRST_BAND = 8
 
 @dataclass(frozen=True)
 class Borders:
-    """For each of the ``shards``, the turns that its first conversation has ``shared`` with the one before it.
+    """For each of the ``shards``, the turns that its first segment has ``shared`` with the one before it.
 
-    Before the first shard there is not even a root to share, which counts as -1. ``through`` counts the
-    same for the shard's last conversation, and so the depth down to which nodes span the whole shard.
+    Without even a top node to share, as before the first shard, that counts as -1. ``through`` counts the
+    same for the shard's last segment, and so the depth down to which nodes span the whole shard.
     """
 
     shards: np.ndarray
@@ -68,20 +70,23 @@ def shard_pieces(paths: pa.Table, borders: Borders) -> pa.Table:
 
     A node that crosses a border has a ``home``, the shard of its first member, and so has such a parent.
     A child counts where it starts and a leaf where it ends, so the pieces of a node simply add up.
+    A segment that ``goes_on`` brings the figures ``FROM_BELOW`` to its last node. Top nodes have no parent.
     """
     paths, shard = paths.sort_by("conv_id"), paths["shard"][0].as_py()
     lengths = pc.list_value_length(paths["costs"]).to_numpy().astype(np.int64)
     digests = np.frombuffer(b"".join(paths["path"].to_pylist()), f"S{TURN_ID_BYTES}")
-    order, shared = sort_paths(np.unique(digests, return_inverse=True)[1], lengths)
+    order, shared_ids = sort_paths(np.unique(digests, return_inverse=True)[1], lengths + 1)
+    shared = shared_ids - 1
     shared[0], shared_after = borders.around(shard)
     first_turns, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
-    ids = paths["conv_id"].to_numpy()[order]
+    ids, tops, goes_on = (paths[name].to_numpy()[order] for name in ("conv_id", "top", "goes_on"))
 
-    # A cell is a conversation at one depth, from its root to its last turn.
+    # A cell is a segment at one depth, counted from its top node to its last turn.
     row = np.repeat(np.arange(len(ids)), lengths + 1)
     last_cell = (np.cumsum(lengths + 1) - 1)[row]
     depth = np.arange(len(row)) - last_cell + lengths[row]
-    opens, is_end = depth > shared[row], depth == lengths[row]
+    opens, is_last = depth > shared[row], depth == lengths[row]
+    is_end = is_last & ~goes_on[row]
     costs = np.append(0, pc.list_flatten(paths["costs"]).to_numpy())[np.where(depth > 0, first_turns[row] + depth, 0)]
     closes_leaf = is_end & (depth > np.append(shared[1:], shared_after)[row])
 
@@ -100,21 +105,24 @@ def shard_pieces(paths: pa.Table, borders: Borders) -> pa.Table:
         running = np.cumsum(per_cell)
         return total(running[last_cell] - running + per_cell)
 
-    members, parent, is_root = ids[row[by_depth]], node[first - 1], depth[first] == 0
+    def from_below(name: str) -> np.ndarray:
+        return is_last * paths[name].to_numpy()[order][row]
+
+    members, parent, is_top = ids[row[by_depth]], node[first - 1], depth[first] == 0
     smallest = np.minimum.reduceat(members, starts)
     crosses = ~opens[first] | ((row[last] == len(ids) - 1) & (depth[last] <= shared_after))
     home = np.where(opens[first], shard, borders.homes(shard, depth[first]))
     return pa.table(
         {
             "conv_id": smallest,
-            "depth": depth[first],
-            "parent_conv_id": pa.array(smallest[parent], mask=is_root),
+            "depth": tops[row[first]] + depth[first],
+            "parent_conv_id": pa.array(smallest[parent], mask=is_top),
             "n_convs": np.diff(starts, append=len(row)),
-            "n_children": total(np.roll(opens, -1) & ~is_end),
-            "n_leaves": subtree_total(closes_leaf),
-            "saved_tokens": subtree_total(np.where(opens, 0, costs)),
+            "n_children": total((np.roll(opens, -1) & ~is_last) + from_below("n_children")),
+            "n_leaves": subtree_total(closes_leaf + from_below("n_leaves")),
+            "saved_tokens": subtree_total(np.where(opens, 0, costs) + from_below("saved_tokens")),
             "home": pa.array(home, mask=~crosses),
-            "parent_home": pa.array(home[parent], mask=is_root | ~crosses[parent]),
+            "parent_home": pa.array(home[parent], mask=is_top | ~crosses[parent]),
             "ends": pa.ListArray.from_arrays(np.append(0, np.cumsum(total(is_end))), members[is_end[by_depth]]),
         }
     )

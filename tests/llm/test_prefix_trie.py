@@ -11,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tablelab.llm import prefix_trie
 from tablelab.llm.prefix_trie import build_prefix_trie
-from tablelab.llm.trie_shard import sort_paths
+from tablelab.llm.trie_shard import shard_pieces, sort_paths
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, read_rows
 
@@ -73,6 +74,28 @@ def test_shard_borders_change_no_node(spark, turns_per_shard):
     assert_same_rows(trie.with_end_digests(), plain_trie({-50: (), 999: ()} | in_turn_order(odd_turns())))
 
 
+@pytest.mark.parametrize(("turns_per_segment", "turns_per_shard"), [(1, 10**6), (3, 23)])
+def test_cutting_conversations_into_segments_changes_no_node(spark, turns_per_segment, turns_per_shard):
+    turns, turnless = spark.createDataFrame(odd_turns(), TURNS), spark.createDataFrame([(0,), (999,)], "conv_id int")
+    trie = build_prefix_trie(turns, turnless, turns_per_shard=turns_per_shard, turns_per_segment=turns_per_segment)
+    assert_same_rows(trie.with_end_digests(), plain_trie({999: ()} | in_turn_order(odd_turns())))
+
+
+def test_no_task_gets_a_whole_conversation_that_has_a_third_of_the_turns(spark, any_size, monkeypatch):
+    def bounded(paths, borders):
+        if sum(map(len, paths["costs"].to_pylist())) > 20 + 8:
+            raise MemoryError
+        return shard_pieces(paths, borders)
+
+    monkeypatch.setattr(prefix_trie, "shard_pieces", bounded)
+    # The second ends right at a cut, the third and fourth swap two segments, and the last repeats one row.
+    texts = {7: "ab" * 50, 1: "ab" * 32, 2: "a" * 8 + "b" * 8 + "c" * 20, 3: "b" * 8 + "a" * 8 + "c" * 20}
+    rows = [(conv_id, turn, "user", text) for conv_id, own in texts.items() for turn, text in enumerate(own)]
+    rows += [(4, None, "user", "a")] * 60
+    trie = build_prefix_trie(spark.createDataFrame(rows, TURNS), turns_per_shard=20, turns_per_segment=8)
+    assert_same_rows(trie.with_end_digests(), plain_trie(in_turn_order(rows)))
+
+
 def test_no_task_gets_all_copies_of_a_common_conversation(spark, any_size):
     trie = build_prefix_trie(spark.createDataFrame(odd_turns(), TURNS), turns_per_shard=40)
     runs = [row.members for row in trie.ends.collect()]
