@@ -22,6 +22,7 @@ from tablelab.streaming.daily_sales import daily_sales_merge
 from tablelab.streaming.movies import movie_recommendation_stream, ratings_upsert_stream
 from tablelab.streaming.scoring import (
     customer_churn_scoring_stream,
+    employee_churn_scoring_stream,
     fraud_scoring_stream,
     review_sentiment_stream,
 )
@@ -46,6 +47,7 @@ JOBS = (
     employee_churn_scoring,
     fraud_scoring,
     customer_churn_scoring_stream,
+    employee_churn_scoring_stream,
     fraud_scoring_stream,
     review_sentiment_stream,
     movie_recommendation_stream,

@@ -1,16 +1,22 @@
 """Score arriving rows with the same code, and the same stored models, as the batch jobs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tablelab.ml.forest import ForestModel
 from tablelab.operators.sentiment import score_sentiment
 from tablelab.plans.customer_churn import score_open_subscribers, stored_churn_model
+from tablelab.plans.employee_churn import score_open_employees, train_churn_forest
 from tablelab.plans.fraud import check_payments, stored_detector
+from tablelab.plans.modelling import model_folder
 from tablelab.sources.outputs import OutputFolder
 from tablelab.sources.tables import read_table, stream_table
 from tablelab.streaming.copies import first_arrivals
 from tablelab.streaming.sinks import BatchedTable, append_all, cached
 
 _SUBMISSION = "review_id bigint, product_id bigint, posted_at timestamp_ntz"
+_LEAVING_RISK = "employee_id bigint, churn_probability double, predicted int"
 
 
 def fraud_scoring_stream(
@@ -41,6 +47,28 @@ def customer_churn_scoring_stream(
     return append_all(score_open_subscribers(subscribers, model), output, "streamed_scores")
 
 
+def employee_churn_scoring_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Score arriving employees whose outcome is unknown with the stored forest.
+
+    The trees are broadcast once for all batches. Without a forest or a row to train one on, it raises.
+    """
+    output, train = OutputFolder(spark, output_dir), partial(train_churn_forest, spark, data_dir)
+    forest = ForestModel.load(model_folder(output, model_dir, train, keep_earlier=True))
+    scores = BatchedTable(output, "streamed_scores", _LEAVING_RISK)
+
+    def store(employees: DataFrame, batch_id: int) -> None:
+        scores.append(score_open_employees(employees, forest), batch_id)
+
+    scores.feed(stream_table(spark, data_dir, "employees", files_per_batch, output), store)
+    return scores.read().drop("batch")
+
+
 def review_sentiment_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -12,7 +12,11 @@ from tablelab.ml.forest import ForestModel
 from tablelab.plans import customer_churn, customer_churn_sql, employee_churn, fraud
 from tablelab.sources.outputs import MODEL, OutputFolder
 from tablelab.sources.tables import SchemaMismatch, read_table
-from tablelab.streaming.scoring import customer_churn_scoring_stream, fraud_scoring_stream
+from tablelab.streaming.scoring import (
+    customer_churn_scoring_stream,
+    employee_churn_scoring_stream,
+    fraud_scoring_stream,
+)
 from tests.support import add_file, assert_same_rows, duck, logistic_optimum, pairwise_auc, read_rows
 
 
@@ -121,6 +125,16 @@ def test_the_stored_forest_scores_as_the_trained_one(spark, staff, tmp_path):
     assert_same_rows(scores, list(wanted.itertuples(index=False)))
 
 
+def test_a_resumed_stream_scores_each_open_employee_once_as_the_job_does(spark, staff, tmp_path):
+    labelled = [row for row in read_rows(staff.data_dir, "employees") if row["churn"] is not None]
+    arriving, output = [row | {"churn": None} for row in labelled[1:]], OutputFolder(spark)
+    for delivery in ([labelled[0], *arriving[::2]], arriving[1::2]):
+        data_dir = add_file(tmp_path, "employees", delivery)
+        scores = employee_churn_scoring_stream(spark, data_dir, output.location, staff.output.location)
+    wanted = staff.result[staff.result.employee_id != labelled[0]["employee_id"]]
+    assert_same_rows(scores, list(wanted[scores.columns].itertuples(index=False)), tolerance=0)
+
+
 def test_depths_are_compared_on_the_rows_and_the_forest_of_the_job(spark, staff):
     output = OutputFolder(spark)
     found = employee_churn.employee_forest_depth_job(spark, staff.data_dir, output.location, depths=[2, 10, 2])
