@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tablelab.operators.relational import DimensionJoin, dimension_joiner, join_salted
-from tablelab.session import shuffle_partitions
+from tablelab.session import max_rows_per_task, shuffle_partitions
 from tablelab.workspace import checkpoint, checkpoint_with, concurrently
 
 # Scores that agree to this many places are tied, so the order of summation cannot change a ranking.
@@ -61,8 +61,8 @@ class Recommender:
         Repeated picks count once and picks outside the catalogue not at all. Items at score 0 fill
         short lists, and ties go to the lower id. ``picks`` is read twice.
         """
-        per_request = picks.groupBy("request").count().selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)")
-        (n_picks, most_picks), _ = concurrently(picks.sparkSession, per_request.first, lambda: self._reach)
+        sizes = picks.groupBy("request").count().selectExpr("count(*)", "nvl(sum(count), 0)", "nvl(max(count), 0)")
+        (n_requests, n_picks, most_picks), _ = concurrently(picks.sparkSession, sizes.first, lambda: self._reach)
         groups, blocks = max(math.ceil(2 * n_picks / self._cells_per_task), 1), self._blocks + 1
         requests = self.routed(picks).withColumn("group", F.pmod(F.hash("request"), F.lit(groups)))
         packed = self._packed().union(self._head(min(most_picks + top_n, self._size)))
@@ -71,9 +71,13 @@ class Recommender:
         def score(task: tuple[pa.Scalar, ...], asked: pa.Table, block: pa.Table) -> pa.Table:
             return best_of_block(asked, block, top_n, fill=task[0].as_py() % blocks == _HEAD)
 
-        found = _by_task(requests, groups, blocks).cogroup(_by_task(copies, groups, blocks)).applyInArrow(score, _BEST)
+        partitions = min(groups * blocks, self._partitions(groups * blocks * self._cells_per_task))
+        asked, cells = (_by_task(rows, blocks, partitions) for rows in (requests, copies))
+        found = asked.cogroup(cells).applyInArrow(score, _BEST)
+        # The merge holds every row twice, to group it and to rank it.
+        by_request = found.repartition(self._partitions(2 * n_requests * min(blocks * top_n, 2 * self._size)), "request")
         # An item of the head may also have come from its own block, with its true score.
-        finalists = found.repartition("request").groupBy("request", "item").agg(F.max("score").alias("score"))
+        finalists = by_request.groupBy("request", "item").agg(F.max("score").alias("score"))
         best_first = Window.partitionBy("request").orderBy(F.rint(F.col("score") * 10.0**TIE_PLACES).desc(), "item")
         ranked = finalists.select("request", F.row_number().over(best_first).alias("rank"), "item", "score")
         return ranked.where(F.col("rank") <= top_n)
@@ -96,6 +100,12 @@ class Recommender:
         scores = by_request.agg(F.zeroifnull(F.sum("similarity")).alias("score"))
         return scores.join(self.recommend(picks, top_n).drop("score"), ["request", "item"], "left")
 
+    def _partitions(self, rows: int) -> int:
+        """Enough partitions that none grows with the ``rows``, which compress too well for Spark to size by bytes."""
+        spark = self._catalogue.sparkSession
+        room = max(self._cells_per_task // 2, max_rows_per_task(spark))
+        return max(math.ceil(rows / room), shuffle_partitions(spark))
+
     def _known(self, picks: DataFrame) -> DataFrame:
         """Distinct catalogue items, of which one request can have only as many as the catalogue."""
         return self._listed(picks.select("request", "item"), "item").distinct()
@@ -129,10 +139,10 @@ class Recommender:
         return ids.selectExpr(str(_HEAD), "ids", "ids", "array_repeat(double('-inf'), size(ids))")
 
 
-def _by_task(rows: DataFrame, groups: int, blocks: int) -> GroupedData:
+def _by_task(rows: DataFrame, blocks: int, partitions: int) -> GroupedData:
     """Deal the combinations of group and block out evenly."""
     tasks = rows.withColumn("task", F.col("group") * blocks + F.col("block")).drop("group", "block")
-    return tasks.repartitionById(min(groups * blocks, shuffle_partitions(rows.sparkSession)), "task").groupBy("task")
+    return tasks.repartitionById(partitions, "task").groupBy("task")
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,10 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tablelab.operators.recommend import Recommender
 from tablelab.operators.similarity import approx_item_similarity, item_similarity
 from tablelab.plans.movies import approx_movie_similarity, movie_similarity
+from tablelab.session import MAX_ROWS_PER_TASK
 from tests.support import AS_IF_HUGE, assert_same_rows, settings
 
 
@@ -100,6 +102,21 @@ def test_a_hidden_item_gets_its_score_and_its_rank_if_recommended(spark):
     assert_same_rows(recommender.backtest(picks, hidden, top_n=2), wanted)
 
 
+def chain_recommender(spark, cells_per_task: int) -> Recommender:
+    """Fifty items, each of which is like the next."""
+    pairs = spark.range(49).selectExpr("id AS item_a", "id + 1 AS item_b", "0.5D AS similarity")
+    return Recommender(pairs, spark.range(50).toDF("item"), cells_per_task)
+
+
+@pytest.mark.parametrize("n_requests", [1000, 4000])
+def test_more_requests_make_more_tasks_and_no_larger_ones(spark, n_requests):
+    picks = spark.range(n_requests).selectExpr("id AS request", "id % 50 AS item")
+    with settings(spark, {MAX_ROWS_PER_TASK: 10_000, "spark.sql.shuffle.partitions": 2}):
+        answers = chain_recommender(spark, 4000).recommend(picks, top_n=5)
+        sizes = answers.select(F.spark_partition_id()).toPandas().value_counts()
+    assert sizes.sum() == 5 * n_requests and sizes.max() < 1500
+
+
 def assert_good_estimates(estimates: dict, truth: dict) -> None:
     clear = [pair for pair, similarity in truth.items() if similarity >= 0.1]
     assert all(0 < value <= 1 and truth[pair] > 0 for pair, value in estimates.items())
