@@ -95,8 +95,9 @@ class Recommender:
         """Per request with picks, its one ``hidden`` item's ``score``, and its ``rank`` if it is recommended."""
         pairs = self._known(picks).join(hidden.selectExpr("request", "item AS hidden"), "request")
         pairs = pairs.withColumns({"item_a": F.least("item", "hidden"), "item_b": F.greatest("item", "hidden")})
-        valued = join_salted(checkpoint(pairs), self._similarities, _PAIR)
-        by_request = valued.groupBy("request", F.col("hidden").alias("item"))
+        pairs, n_pairs = checkpoint_with(pairs, "count(*)")
+        valued = join_salted(pairs, self._similarities, _PAIR).selectExpr("request", "hidden AS item", "similarity")
+        by_request = valued.repartition(self._partitions(2 * n_pairs), "request", "item").groupBy("request", "item")
         scores = by_request.agg(F.zeroifnull(F.sum("similarity")).alias("score"))
         return scores.join(self.recommend(picks, top_n).drop("score"), ["request", "item"], "left")
 

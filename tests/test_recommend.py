@@ -117,6 +117,16 @@ def test_more_requests_make_more_tasks_and_no_larger_ones(spark, n_requests):
     assert sizes.sum() == 5 * n_requests and sizes.max() < 1500
 
 
+def test_a_backtest_of_many_requests_is_added_up_in_bounded_tasks(spark):
+    picks = spark.range(3000).selectExpr("id AS request", "id % 49 + 1 AS item")
+    hidden = picks.withColumn("item", F.col("item") - 1)
+    with settings(spark, {MAX_ROWS_PER_TASK: 1000, "spark.sql.shuffle.partitions": 2}):
+        outcomes = chain_recommender(spark, 2000).backtest(picks, hidden, top_n=1)
+        found = outcomes.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == 3000 and set(zip(found["score"], found["rank"])) == {(0.5, 1)}
+    assert found.task.value_counts().max() < 1000
+
+
 def assert_good_estimates(estimates: dict, truth: dict) -> None:
     clear = [pair for pair, similarity in truth.items() if similarity >= 0.1]
     assert all(0 < value <= 1 and truth[pair] > 0 for pair, value in estimates.items())
