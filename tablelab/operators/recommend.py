@@ -3,21 +3,23 @@
 The candidates are cut into blocks and the requests into groups. A pick is sent only to the blocks in
 which it has a neighbour. A task adds up one group's picks over one block's similarities, and sends on
 only each request's best few. These are then merged. So the work follows the pairs that are not zero,
-no neighbour is cut off, and a popular item is no heavier for one task than for any other.
+no neighbour is cut off, and a popular item is no heavier for one task than for any other. Python holds
+one block, and the picks stream past it a batch at a time.
 
 Every request also goes to one more block, the head of the catalogue, for the items that fill a short list.
 """
 
 import math
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelab.operators.batches import by_key, whole_runs
 from tablelab.operators.relational import DimensionJoin, dimension_joiner, join_salted
 from tablelab.session import max_rows_per_task, shuffle_partitions
 from tablelab.workspace import checkpoint, checkpoint_with, concurrently
@@ -67,13 +69,9 @@ class Recommender:
         requests = self.routed(picks).withColumn("group", F.pmod(F.hash("request"), F.lit(groups)))
         packed = self._packed().union(self._head(min(most_picks + top_n, self._size)))
         copies = packed.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-
-        def score(task: tuple[pa.Scalar, ...], asked: pa.Table, block: pa.Table) -> pa.Table:
-            return best_of_block(asked, block, top_n, fill=task[0].as_py() % blocks == _HEAD)
-
         partitions = min(groups * blocks, self._partitions(groups * blocks * self._cells_per_task))
-        asked, cells = (_by_task(rows, blocks, partitions) for rows in (requests, copies))
-        found = asked.cogroup(cells).applyInArrow(score, _BEST)
+        score = partial(best_per_block, blocks=blocks, top_n=top_n)
+        found = _in_parts(copies, requests, blocks, partitions).mapInArrow(score, _BEST)
         # The merge holds every row twice, to group it and to rank it.
         by_request = found.repartition(self._partitions(2 * n_requests * min(blocks * top_n, 2 * self._size)), "request")
         # An item of the head may also have come from its own block, with its true score.
@@ -140,10 +138,13 @@ class Recommender:
         return ids.selectExpr(str(_HEAD), "ids", "ids", "array_repeat(double('-inf'), size(ids))")
 
 
-def _by_task(rows: DataFrame, blocks: int, partitions: int) -> GroupedData:
-    """Deal the combinations of group and block out evenly."""
-    tasks = rows.withColumn("task", F.col("group") * blocks + F.col("block")).drop("group", "block")
-    return tasks.repartitionById(partitions, "task").groupBy("task")
+def _in_parts(cells: DataFrame, picks: DataFrame, blocks: int, partitions: int) -> DataFrame:
+    """Deal the combinations of group and block out evenly. Each has an even ``part`` of cells, then one of picks."""
+    task = F.col("group") * blocks + F.col("block")
+    # Spark is many times slower at turning null arrays into Arrow than empty ones.
+    rows = cells.unionByName(picks.withColumns(dict.fromkeys(_CELL, F.array())), allowMissingColumns=True)
+    parts = rows.select((2 * task + F.isnotnull("item").cast("int")).alias("part"), "request", "item", *_CELL)
+    return parts.repartitionById(partitions, F.shiftright("part", 1)).sortWithinPartitions("part", "request", "item")
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,19 +196,29 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts + lengths - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
 
 
-def best_of_block(asked: pa.Table, packed: pa.Table, top_n: int, fill: bool) -> pa.Table:
-    """Each request's best candidates within one block; those at score 0 only with ``fill``."""
-    if not len(asked) or not len(packed):
-        return pa.table({"request": np.int64([]), "item": np.int64([]), "score": np.float64([])})
-    block, asked = _Block(packed), asked.sort_by([("request", "ascending"), ("item", "ascending")])
-    requests, first_picks, owners = np.unique(asked["request"], return_index=True, return_inverse=True)
+def best_per_block(batches: Iterator[pa.RecordBatch], blocks: int, top_n: int) -> Iterator[pa.RecordBatch]:
+    """Each request's best candidates in each block, from the rows that ``_in_parts`` gives one partition."""
+    block, block_part = None, None
+    for part, rows in by_key(batches, "part"):
+        if part % 2 == 0:
+            block, block_part = _Block(pa.Table.from_batches(list(rows))), part
+        elif part - 1 == block_part:
+            for asked in whole_runs((batch.select(["request", "item"]) for batch in rows), "request"):
+                yield _best_of_block(asked, block, top_n, fill=part // 2 % blocks == _HEAD)
+
+
+def _best_of_block(asked: pa.RecordBatch, block: _Block, top_n: int, fill: bool) -> pa.RecordBatch:
+    """The best candidates of whole, sorted requests within one block; those at score 0 only with ``fill``."""
+    runs = pc.run_end_encode(asked["request"])
+    requests, first_picks = runs.values, np.append(0, runs.run_ends)[:-1]
+    owners = np.repeat(np.arange(len(requests)), np.diff(first_picks, append=len(asked)))
     starts, stops = block.spans(asked["item"].to_numpy())
     # Requests are scored few enough at a time for their cells to stay in cache.
     work = np.cumsum(np.add.reduceat(stops - starts, first_picks) + top_n)
     cuts = first_picks[np.flatnonzero(np.diff(work // _CELLS_PER_STEP)) + 1]
     steps = zip(*(np.split(per_pick, cuts) for per_pick in (owners, starts, stops)))
     rows, columns, scores = map(np.concatenate, zip(*(block.best(*step, top_n, fill) for step in steps)))
-    answers = pa.table({"request": requests[rows], "item": block.items[columns], "score": scores})
+    answers = pa.record_batch({"request": requests.take(rows), "item": block.items[columns], "score": scores})
     return answers.filter(scores >= 0 if fill else scores > 0)
 
 

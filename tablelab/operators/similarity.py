@@ -13,8 +13,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 from typing import Self
 
 import numpy as np
@@ -22,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelab.operators.batches import by_key
 from tablelab.operators.ordering import number_rows
 from tablelab.operators.relational import dimension_joiner
 from tablelab.operators.sampling import random_uniform
@@ -32,6 +31,7 @@ from tablelab.workspace import checkpoint
 BLOCK_SIZE = 2048
 
 _PRODUCTS_PER_STEP = 1 << 16
+_CELLS_PER_BATCH = 1 << 16
 _MIN_SALTS = 4
 _CELLS = "place_a bigint, place_b bigint, co_raters bigint, dot double"
 
@@ -134,29 +134,24 @@ def _tile_inputs(vectors: DataFrame, blocks: int) -> DataFrame:
 
 def _sum_tiles(batches: Iterator[pa.RecordBatch], blocks: int, width: int) -> Iterator[pa.RecordBatch]:
     """Add up the outer products of each tile's vectors, and give the cells that got any."""
-    for tile, runs in groupby(_tile_runs(batches), key=itemgetter(0)):
+    for tile, runs in by_key(batches, "tile"):
         block_a, block_b = divmod(tile, blocks)
         # The imaginary part counts the raters, so that one memory access updates both totals.
         totals = np.zeros(width * width, complex)
-        for _, run in runs:
+        for run in runs:
             for cells, products in _outer_products(run["a"], None if block_a == block_b else run["b"], width):
                 np.add.at(totals, cells, products + 1j)
-        filled = np.flatnonzero(totals.imag)
-        yield pa.record_batch(
-            {
-                "place_a": block_a * width + filled // width,
-                "place_b": block_b * width + filled % width,
-                "co_raters": totals.imag[filled].astype(np.int64),
-                "dot": totals.real[filled],
-            }
-        )
-
-
-def _tile_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in batches:
-        runs = np.unique(batch["tile"].to_numpy(), return_index=True, return_counts=True)
-        for tile, start, length in zip(*runs):
-            yield int(tile), batch.slice(start, length)
+        for start in range(0, len(totals), _CELLS_PER_BATCH):
+            filled = start + np.flatnonzero(totals.imag[start : start + _CELLS_PER_BATCH])
+            if len(filled):
+                yield pa.record_batch(
+                    {
+                        "place_a": block_a * width + filled // width,
+                        "place_b": block_b * width + filled % width,
+                        "co_raters": totals.imag[filled].astype(np.int64),
+                        "dot": totals.real[filled],
+                    }
+                )
 
 
 def _outer_products(

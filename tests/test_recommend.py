@@ -2,11 +2,12 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tablelab.operators.recommend import Recommender
-from tablelab.operators.similarity import approx_item_similarity, item_similarity
+from tablelab.operators.recommend import Recommender, best_per_block
+from tablelab.operators.similarity import _sum_tiles, approx_item_similarity, item_similarity
 from tablelab.plans.movies import approx_movie_similarity, movie_similarity
 from tablelab.session import MAX_ROWS_PER_TASK
 from tests.support import AS_IF_HUGE, assert_same_rows, settings
@@ -127,6 +128,31 @@ def test_a_backtest_of_many_requests_is_added_up_in_bounded_tasks(spark):
     assert found.task.value_counts().max() < 1000
 
 
+def test_picks_are_answered_as_they_stream_in_and_no_request_is_divided():
+    cells = {"part": [2], "picked": [[0, 1, 2]], "candidate": [[9, 9, 9]], "similarity": [[0.5, 0.25, 0.125]]}
+    picks = pa.table({"part": np.full(3000, 3), "request": np.arange(3000) // 3, "item": np.arange(3000) % 3})
+    without_cells = pa.record_batch({"part": [5], "request": [0], "item": [0]})
+    batches = [pa.record_batch(cells), *picks.to_batches(100), without_cells]
+    unread = iter(batches)
+    assert len(next(best_per_block(unread, blocks=5, top_n=2))) == 33 and len(list(unread)) == 30
+    answers = pa.Table.from_batches(list(best_per_block(iter(batches), blocks=5, top_n=2)))
+    assert answers.to_pylist() == [{"request": request, "item": 9, "score": 0.875} for request in range(1000)]
+
+
+def test_answers_do_not_depend_on_the_size_of_a_batch(spark):
+    picks, recommender = spark.range(60).selectExpr("id % 7 AS request", "id AS item"), chain_recommender(spark, 50)
+    wanted = recommender.recommend(picks).collect()
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        assert_same_rows(recommender.recommend(picks), wanted, tolerance=0)
+
+
+def test_a_full_tile_leaves_its_task_in_small_batches():
+    entries = pa.StructArray.from_arrays([np.arange(1000), np.full(1000, 2.0)], ["slot", "rating"])
+    rater = pa.record_batch({"tile": [0], "a": pa.ListArray.from_arrays([0, 1000], entries)})
+    sizes = [len(batch) for batch in _sum_tiles(iter([rater]), blocks=1, width=1000)]
+    assert sum(sizes) == 1000 * 1001 // 2 and max(sizes) <= 2**16
+
+
 def assert_good_estimates(estimates: dict, truth: dict) -> None:
     clear = [pair for pair, similarity in truth.items() if similarity >= 0.1]
     assert all(0 < value <= 1 and truth[pair] > 0 for pair, value in estimates.items())
