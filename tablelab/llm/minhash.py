@@ -20,12 +20,13 @@ from tablelab.functions.columns import quoted
 from tablelab.llm.collisions import PROPOSALS, Matcher
 from tablelab.llm.components import connected_components
 from tablelab.llm.frames import look_up, spare_name
-from tablelab.llm.postings import PostingLists, prefixes
+from tablelab.llm.postings import PostingLists, prefixes, unite_lists
 from tablelab.llm.shingle_sets import SUMMARY, Shingler, match_threshold
 from tablelab.llm.workers import per_text, per_value, readable_text
 from tablelab.operators.ordering import top_k_per_group
+from tablelab.operators.relational import broadcast_if_small
 from tablelab.session import shuffle_partitions
-from tablelab.workspace import checkpoint, stage
+from tablelab.workspace import checkpoint, checkpoint_with, stage
 
 # Each round lets a group propose so many times more candidates than the one before.
 _ALLOWANCE_GROWTH = 32
@@ -107,7 +108,7 @@ class MinHashDuplicates:
         copied = checkpoint(sets.where("n > 1").select("digest", "node"))
         marked = look_up(rows.where("n_shingles > 0"), copied, {"digest": "digest"}, "node", "original")
         signatures = marked.where("node = nvl(original.node, node)").select("node", "signature")
-        posted = prefixes(signatures, sets.count(), self.coordinates, self.threshold)
+        posted = unite_lists(stage(prefixes(signatures, sets.count(), self.coordinates, self.threshold)))
         posted = stage(posted.join(rows.drop("digest", "signature"), "node"))
         grouped = sets.join(self._search(posted, self._texts(docs, posted)), "node", "left")
         shared = grouped.where("n > 1 OR group IS NOT NULL").withColumn("group", F.coalesce("group", "node"))
@@ -157,8 +158,10 @@ class MinHashDuplicates:
         salt = F.pmod(F.xxhash64("node", "other"), F.lit(shuffle_partitions(pairs.sparkSession)))
         filled = pairs = pairs.select("group", "node", "other", salt.alias("salt"))
         for end in ("other", "node"):
-            copies = pairs.select(end, "salt").distinct().join(texts.toDF(end, f"{end}_text"), end)
-            filled = filled.join(copies, [end, "salt"])
+            # While the pairs are few, as in all late rounds, only their own texts are shuffled.
+            wanted, size = checkpoint_with(pairs.select(end, "salt").distinct(), "count(*)")
+            copies = texts.toDF(end, f"{end}_text").join(broadcast_if_small(wanted, size), end)
+            filled = filled.join(copies.hint("merge"), [end, "salt"])
         similar = per_value(is_similar, "boolean", F.array("node_text", "other_text")).alias("similar")
         return checkpoint(filled.select("group", "other", similar)).where("similar").drop("similar")
 

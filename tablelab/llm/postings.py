@@ -3,6 +3,7 @@
 Every set is posted under each of its ``token``s, a coordinate with its value. Two signatures of K
 coordinates that collide in T have a token in common among the K - T + 1 rarest of each, its prefix.
 So only the lists of the prefixes bring sets together, and the T - 1 longest lists of a set never do.
+Near copies meet in most lists of their prefixes, so lists that hold much the same nodes are made one.
 """
 
 from collections.abc import Iterator
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.llm.frames import look_up
+from tablelab.operators.relational import DimensionJoin
 from tablelab.session import shuffle_partitions
 from tablelab.workspace import checkpoint
 
@@ -55,6 +57,23 @@ def _frequent(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.Re
         yield pa.record_batch({"token": tokens, "length": counts}).filter(counts >= share * len(batch))
 
 
+def unite_lists(posted: DataFrame) -> DataFrame:
+    """Stored ``prefixes`` with one token for lists that overlap widely. Nodes that shared a token still do.
+
+    Lists with the same most typical node, their leader, are united if that makes no more pairs than they
+    have between them. A list of one node is left out, and so is a node that is in no other.
+    """
+    postings = posted.select("node", "typical", F.explode("prefix").alias("token"))
+    per_list = map(F.expr, ("count(*) AS n", "max(struct(typical, node)).node AS leader"))
+    lists = checkpoint(postings.groupBy("token").agg(*per_list).where("n > 1"))
+    led = DimensionJoin(small=False)(postings, lists, "token", key_counts=lists).groupBy("node", "typical", "leader")
+    followers = checkpoint(led.agg(F.collect_list("token").alias("tokens"), F.sum("n").alias("met")))
+    per_leader = map(F.expr, ("min(array_min(tokens)) AS token", "count(*) <= avg(met) AS cheaper"))
+    united = checkpoint(followers.groupBy("leader").agg(*per_leader).where("cheaper").drop("cheaper"))
+    by_node = look_up(followers, united, {"leader": "leader"}, "node", "entry").groupBy("node", "typical")
+    return by_node.agg(F.expr("flatten(collect_list(if(entry IS NULL, tokens, array(entry.token)))) AS prefix"))
+
+
 class PostingLists:
     """The prefix lists of ``posted`` nodes, each of which is in a ``group`` of nodes known to be connected.
 

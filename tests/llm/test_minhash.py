@@ -1,20 +1,22 @@
 """MinHash groups against a comparison of all pairs, and each filter against the bound that it promises."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablelab.llm import minhash
 from tablelab.llm.collisions import Bitmaps, SkipMerger
 from tablelab.llm.minhash import MinHashDuplicates
 from tablelab.llm.minhash_sql import DUPLICATE_GROUPS
-from tablelab.llm.postings import PostingLists, prefixes
+from tablelab.llm.postings import PostingLists, prefixes, unite_lists
 from tablelab.llm.queries import minhash_duplicate_groups
 from tablelab.llm.shingle_sets import Shingler, match_threshold, parity_bitmap
 from tests.llm.corpus import document, frame, prose, texts_frame, with_clashing_columns
-from tests.support import assert_matches_sql, assert_same_rows, settings
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, settings
 
 SHINGLER = Shingler(3, 128, 42)
 
@@ -120,6 +122,37 @@ def test_tiles_are_bounded_and_spare_the_pairs_of_a_large_group(spark):
     assert all(len(set().union(*(tile for tile in paired if node in tile))) == 3000 for node in range(60))
 
 
+@pytest.mark.parametrize("copies", [500, 2000])
+def test_near_copies_are_tiled_once_and_not_once_per_token(spark, copies):
+    prefix = "filter(sequence(1L, 40L), token -> id = 0 OR pmod(hash(id, token), 10) > 0) AS prefix"
+    united = unite_lists(spark.range(copies).selectExpr("id AS node", prefix, "-id AS typical"))
+    tiles = PostingLists(united.withColumn("group", F.col("node")), block_size=50, seed=0).blocks().toPandas()
+    assert tiles.node.nunique() == copies and len(tiles) < 1.05 * copies
+
+
+def test_uniting_lists_loses_no_pair_and_leaves_unlike_lists_apart(spark):
+    chance = random.Random(5)
+    before = {node: set(chance.sample(range(node // 20 * 9, node // 20 * 9 + 12), 7)) for node in range(100)}
+    before |= {node: {100 + node % 10} for node in range(100, 200)} | {200: set(range(100, 110)), 201: {999}}
+    rows = [(node, sorted(tokens), node) for node, tokens in before.items()]
+    united = unite_lists(spark.createDataFrame(rows, "node long, prefix array<long>, typical long")).collect()
+    after = {row.node: set(row.prefix) for row in united}
+    assert all(after[a] & after[b] for a, b in combinations(before, 2) if before[a] & before[b])
+    assert all(after[node] == before[node] for node in range(100, 201)) and 201 not in after
+    assert sum(len(after[node]) for node in range(100)) < 500
+
+
+def test_a_few_pairs_are_confirmed_without_shuffling_the_other_texts(spark, monkeypatch):
+    texts = spark.range(1000).selectExpr("id AS node", "concat('text number ', id DIV 2) AS text")
+    pairs = spark.createDataFrame([(1, 1, 0), (2, 2, 1)], "group long, node long, other long")
+    monkeypatch.setattr(minhash, "checkpoint", lambda df: df)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        links = MinHashDuplicates()._confirmed(pairs, texts)
+        shuffles = re.findall(r"Exchange hashpartitioning\(.*", physical_plan(links))
+        assert_same_rows(links, [(1, 0)])
+    assert shuffles and all("salt" in shuffle for shuffle in shuffles)
+
+
 @pytest.mark.parametrize("chosen", [{"coordinates": 100}, {"similarity": 0.01}, {"similarity": 1.5}])
 def test_settings_that_cannot_work_are_refused(chosen):
     with pytest.raises(ValueError, match="coordinates"):
