@@ -91,13 +91,15 @@ class Recommender:
 
     def backtest(self, picks: DataFrame, hidden: DataFrame, top_n: int = 5) -> DataFrame:
         """Per request with picks, its one ``hidden`` item's ``score``, and its ``rank`` if it is recommended."""
-        pairs = self._known(picks).join(hidden.selectExpr("request", "item AS hidden"), "request")
+        tested = self._known(picks).join(hidden.selectExpr("request", "item AS hidden"), "request")
+        pairs = tested.selectExpr("request", "hidden", "explode(items) AS item")
         pairs = pairs.withColumns({"item_a": F.least("item", "hidden"), "item_b": F.greatest("item", "hidden")})
         pairs, n_pairs = checkpoint_with(pairs, "count(*)")
-        valued = join_salted(pairs, self._similarities, _PAIR).selectExpr("request", "hidden AS item", "similarity")
+        valued = join_salted(pairs.drop("item"), self._similarities, _PAIR)
+        valued = valued.selectExpr("request", "hidden AS item", "similarity")
         by_request = valued.repartition(self._partitions(2 * n_pairs), "request", "item").groupBy("request", "item")
         scores = by_request.agg(F.zeroifnull(F.sum("similarity")).alias("score"))
-        return scores.join(self.recommend(picks, top_n).drop("score"), ["request", "item"], "left")
+        return scores.join(self.recommend(pairs, top_n).drop("score"), ["request", "item"], "left")
 
     def _partitions(self, rows: int) -> int:
         """Enough partitions that none grows with the ``rows``, which compress too well for Spark to size by bytes."""
@@ -106,8 +108,9 @@ class Recommender:
         return max(math.ceil(rows / room), shuffle_partitions(spark))
 
     def _known(self, picks: DataFrame) -> DataFrame:
-        """Distinct catalogue items, of which one request can have only as many as the catalogue."""
-        return self._listed(picks.select("request", "item"), "item").distinct()
+        """Each request's distinct catalogue ``items``, of which it can have only as many as the catalogue."""
+        listed = self._listed(picks.select("request", "item"), "item")
+        return listed.groupBy("request").agg(F.collect_set("item").alias("items"))
 
     def _listed(self, df: DataFrame, *columns: str) -> DataFrame:
         """The rows whose ``columns`` all name catalogue items."""

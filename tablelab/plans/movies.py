@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.operators.ratings import matrix_sparsity, side_by_side
@@ -111,14 +111,12 @@ def recommendation_backtest_job(
     """Hide the latest like of every user with two or more, and see whether the rest would recommend it."""
     catalogue = read_catalogue(spark, data_dir).select("item")
     log = read_table(spark, data_dir, "movie_ratings").withColumnsRenamed({"user_id": "user", "movie_id": "item"})
-    current = latest_per_key(log, ["user", "item"], WRITE_ORDER).where("rating IS NOT NULL")
-    ratings = checkpoint(dimension_joiner(catalogue)(current, catalogue, "item", "left_semi"))
-    liked = F.col("rating") >= LIKED_FROM
-    latest = F.when(F.count("*") > 1, F.max_by("item", version_order(ratings, WRITE_ORDER))).alias("item")
-    hidden = checkpoint(ratings.where(liked).groupBy("user").agg(latest).dropna())
-    shown = checkpoint(ratings.join(hidden, ["user", "item"], "left_anti").select("user", "item", "rating"))
-    recommender = Recommender(item_similarity(shown, catalogue), catalogue)
-    picks = shown.where(liked).withColumnRenamed("user", "request")
+    writes = log.select("user", "item", "rating", version_order(log, WRITE_ORDER).alias("written"))
+    current = latest_per_key(writes, ["user", "item"], ["written"]).where("rating IS NOT NULL")
+    ratings = checkpoint(_with_hidden_like(dimension_joiner(catalogue)(current, catalogue, "item", "left_semi")))
+    shown, hidden = ratings.where("NOT item <=> hidden"), ratings.where("item = hidden")
+    recommender = Recommender(item_similarity(shown.drop("hidden"), catalogue), catalogue)
+    picks = shown.where(f"rating >= {LIKED_FROM} AND hidden IS NOT NULL").withColumnRenamed("user", "request")
     outcomes = recommender.backtest(picks, hidden.withColumnRenamed("user", "request"), top_n)
     output = OutputFolder(spark, output_dir)
     tested = output.write("backtest", outcomes.toDF("user_id", "hidden_movie_id", "score", "hit_rank"))
@@ -127,6 +125,17 @@ def recommendation_backtest_job(
     return tested
 
 
+def _with_hidden_like(ratings: DataFrame) -> DataFrame:
+    """Beside each rating the ``hidden`` item of its user: the like ``written`` last, if they have two or more.
+
+    The ratings are current ones of catalogue items, so no user has more rows than the catalogue.
+    """
+    liked_at = F.when(F.col("rating") >= LIKED_FROM, F.col("written"))
+    history, own = ratings.select("user", "item", "rating", liked_at.alias("liked_at")), Window.partitionBy("user")
+    tested = F.isnotnull("user") & (F.count("liked_at").over(own) > 1)
+    return history.withColumn("hidden", F.when(tested, F.max_by("item", "liked_at").over(own))).drop("liked_at")
+
+
 def rating_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How empty the user-by-movie matrix is."""
     return RatingLog.read(spark, data_dir).sparsity()
