Shuffle the rating log once in recommendation_backtest_job

Symptom: recommendation_backtest_job wrote and read 347 MB of shuffle for 0.03 GB of ratings.
Evidence: The whole log moved twice in a row, 62 MB by user and movie for the last writes and 37 MB by user for the hidden like.
Fix: Drop unlisted movies, partition by user once and do both steps there; a sketch of the user column finds users with very many writes, whose rows are reduced first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1122 -> 896 s, shuffle 3.68 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.41 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 4570 -> 3367 s, shuffle 21.28 -> 11.23 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 2.46 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 738 -> 302 MB; with hot keys, at 1 GB of input CPU 1069 -> 832 s, shuffle 3.02 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.69 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -6,7 +6,7 @@ from decimal import Decimal
 from functools import reduce
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -28,6 +28,9 @@ _DECIMAL_BITS = 126
 # A key is heavy beyond one such portion of a task's even share of the rows, and gets a salt for each.
 _PORTIONS_PER_TASK = 4
 _BLIND_SALTS = 32
+# A sketch follows so many keys for each heavy one that it may have to find, up to the most that Spark allows.
+_TRACKED_PER_HEAVY_KEY = 16
+_MAX_TRACKED = 1_000_000
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
@@ -55,13 +58,43 @@ def round_numeric(df: DataFrame, places: int) -> DataFrame:
     return df.withColumns({name: round_half_even(quoted(name), places) for name in doubles})
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str], *, gathered: bool = False) -> DataFrame:
     """Per key, the row that is highest in the ``version`` columns; rows tied there must be copies.
 
-    An aggregate rather than a window, so a key written many times shrinks before the shuffle.
+    An aggregate rather than a window, so a key written many times shrinks before the shuffle. If each key's
+    rows are already ``gathered`` in one partition they are sorted, where the aggregate would hold them twice.
+    A key whose rows all lack a version has null in the other columns.
     """
-    others = [F.max_by(name, "_version").alias(name) for name in df.columns if name not in keys]
-    return df.withColumn("_version", version_order(df, version)).groupBy(*keys).agg(*others).select(*df.columns)
+    versioned = df.withColumn("_version", version_order(df, version))
+    others = [name for name in df.columns if name not in keys]
+    if gathered:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_version")))
+        first = versioned.withColumn("_place", place).where("_place = 1")
+        latest = first.withColumns({name: F.when(F.isnotnull("_version"), F.col(name)) for name in others})
+    else:
+        latest = versioned.groupBy(*keys).agg(*(F.max_by(name, "_version").alias(name) for name in others))
+    return latest.select(*df.columns)
+
+
+def gather_writes(df: DataFrame, keys: Sequence[str], version: Sequence[str], source: DataFrame) -> DataFrame:
+    """A log partitioned by its first key, so that ``latest_per_key`` and later steps by that key share one shuffle.
+
+    Values of that key that are heavy in ``source``, the stored table behind ``df``, are first reduced to their
+    latest rows by many tasks. Where there are none, ``df`` is read once.
+    """
+    digest = F.xxhash64(keys[0])
+    if heavy := _heavy_values(source, digest):
+        df = df.where(~digest.isin(heavy)).union(latest_per_key(df.where(digest.isin(heavy)), keys, version))
+    return df.repartition(keys[0])
+
+
+def _heavy_values(df: DataFrame, value: Column) -> list[Any]:
+    """The heavy values, at most four per task, from a sketch of fixed size. A wrong estimate costs only time."""
+    portions = _PORTIONS_PER_TASK * shuffle_partitions(df.sparkSession)
+    tracked = min(_TRACKED_PER_HEAVY_KEY * portions, _MAX_TRACKED)
+    sketch = f"approx_top_k(value, {min(portions, tracked)}, {tracked})"
+    total, frequent = df.select(value.alias("value")).selectExpr("count(*)", sketch).first()
+    return [found for found, count in frequent if count > max(total / portions, 1)]
 
 
 def version_order(df: DataFrame, version: Sequence[str]) -> Column:

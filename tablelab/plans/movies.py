@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablelab.operators.ratings import matrix_sparsity, side_by_side
 from tablelab.operators.recommend import Recommender
-from tablelab.operators.relational import dimension_joiner, latest_per_key, version_order
+from tablelab.operators.relational import dimension_joiner, gather_writes, latest_per_key, version_order
 from tablelab.operators.similarity import approx_item_similarity, item_similarity
 from tablelab.sources.outputs import OutputFolder
 from tablelab.sources.tables import read_table
@@ -112,8 +112,10 @@ def recommendation_backtest_job(
     catalogue = read_catalogue(spark, data_dir).select("item")
     log = read_table(spark, data_dir, "movie_ratings").withColumnsRenamed({"user_id": "user", "movie_id": "item"})
     writes = log.select("user", "item", "rating", version_order(log, WRITE_ORDER).alias("written"))
-    current = latest_per_key(writes, ["user", "item"], ["written"]).where("rating IS NOT NULL")
-    ratings = checkpoint(_with_hidden_like(dimension_joiner(catalogue)(current, catalogue, "item", "left_semi")))
+    listed = dimension_joiner(catalogue)(writes, catalogue, "item", "left_semi")
+    by_user = gather_writes(listed, ["user", "item"], ["written"], source=log)
+    current = latest_per_key(by_user, ["user", "item"], ["written"], gathered=True).where("rating IS NOT NULL")
+    ratings = checkpoint(_with_hidden_like(current))
     shown, hidden = ratings.where("NOT item <=> hidden"), ratings.where("item = hidden")
     recommender = Recommender(item_similarity(shown.drop("hidden"), catalogue), catalogue)
     picks = shown.where(f"rating >= {LIKED_FROM} AND hidden IS NOT NULL").withColumnRenamed("user", "request")
