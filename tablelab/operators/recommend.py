@@ -6,7 +6,12 @@ only each request's best few. These are then merged. So the work follows the pai
 no neighbour is cut off, and a popular item is no heavier for one task than for any other. Python holds
 one block, and the picks stream past it a batch at a time.
 
-Every request also goes to one more block, the head of the catalogue, for the items that fill a short list.
+Most of a block's best would lose the merge. Where requests are many, every task therefore also holds each
+item's few nearest neighbours. Scores from these alone are never too high, so a full list of them sets a floor,
+and a candidate below it is not sent on.
+
+Every pick also goes to the first block. Its task holds the head of the catalogue too, for the items that fill
+a short list.
 """
 
 import math
@@ -26,12 +31,14 @@ from tablelab.workspace import checkpoint, checkpoint_with, concurrently
 
 # Scores that agree to this many places are tied, so the order of summation cannot change a ranking.
 TIE_PLACES = 9
+# Scores that are further apart than this are never tied.
+_TIE_MARGIN = 2 * 10.0**-TIE_PLACES
 
 _MIN_BLOCKS = 4
 _CELLS_PER_STEP = 1 << 17
 # Scores are added up in a plain matrix if that has at most so many places per similarity.
 _DENSE_ENOUGH = 8
-_HEAD = 0
+_HEAD, _FIRST = 0, 1
 _PAIR = ("item_a", "item_b")
 _CELL = ("picked", "candidate", "similarity")
 _PACKED = "block int, picked array<bigint>, candidate array<bigint>, similarity array<double>"
@@ -52,10 +59,11 @@ class Recommender:
 
     def __init__(self, similarities: DataFrame, catalogue: DataFrame, cells_per_task: int = 2_000_000):
         self._catalogue, self._cells_per_task = catalogue.select("item"), cells_per_task
-        self._size, pairs = concurrently(catalogue.sparkSession, catalogue.count, similarities.count)
+        figures = similarities.selectExpr("count(*)", "nvl(min(similarity), 0)")
+        self._size, (self._pairs, self._lowest) = concurrently(catalogue.sparkSession, catalogue.count, figures.first)
         self._join = dimension_joiner(self._catalogue, self._size)
         self._similarities = similarities.select(*_PAIR, "similarity")
-        self._blocks = max(math.ceil((2 * pairs + self._size) / cells_per_task), _MIN_BLOCKS)
+        self._blocks = max(math.ceil((2 * self._pairs + self._size) / cells_per_task), _MIN_BLOCKS)
 
     def recommend(self, picks: DataFrame, top_n: int = 5) -> DataFrame:
         """The best ``top_n`` unpicked items of each ``request``, with ``rank`` and ``score``.
@@ -69,9 +77,10 @@ class Recommender:
         requests = self.routed(picks).withColumn("group", F.pmod(F.hash("request"), F.lit(groups)))
         packed = self._packed().union(self._head(min(most_picks + top_n, self._size)))
         copies = packed.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-        partitions = min(groups * blocks, self._partitions(groups * blocks * self._cells_per_task))
+        partitions = min(groups * self._blocks, self._partitions(groups * blocks * self._cells_per_task))
+        nearest = self._nearest(n_requests, top_n, partitions)
         score = partial(best_per_block, blocks=blocks, top_n=top_n)
-        found = _in_parts(copies, requests, blocks, partitions).mapInArrow(score, _BEST)
+        found = _in_parts(copies, requests, nearest, blocks, partitions).mapInArrow(score, _BEST)
         # The merge holds every row twice, to group it and to rank it.
         by_request = found.repartition(self._partitions(2 * n_requests * min(blocks * top_n, 2 * self._size)), "request")
         # An item of the head may also have come from its own block, with its true score.
@@ -127,9 +136,11 @@ class Recommender:
 
     @cached_property
     def _reach(self) -> tuple[DataFrame, DimensionJoin]:
-        """Every ``item`` with the head, its own ``block`` and those of its neighbours, and the join to that."""
-        blocks = f"stack(2, item_a, home_b, item_b, if(item_a = item_b, {_HEAD}, home_a)) AS (item, block)"
-        reach, size = checkpoint_with(self._cells(self._similarities).selectExpr(blocks).distinct(), "count(*)")
+        """Every ``item`` with the first ``block``, its own and those of its neighbours, and the join to that."""
+        homes = self._cells(self._similarities).selectExpr("stack(2, item_a, home_b, item_b, home_a) AS (item, block)")
+        # Whatever reaches the first block gets a full list, so only catalogue items may.
+        blocks = homes.where(F.col("block") != _FIRST).union(self._catalogue.withColumn("block", F.lit(_FIRST)))
+        reach, size = checkpoint_with(blocks.distinct(), "count(*)")
         return reach, dimension_joiner(reach, size)
 
     def _packed(self) -> DataFrame:
@@ -140,14 +151,42 @@ class Recommender:
         ids = self._catalogue.orderBy("item").limit(size).selectExpr("collect_list(item) AS ids")
         return ids.selectExpr(str(_HEAD), "ids", "ids", "array_repeat(double('-inf'), size(ids))")
 
-
-def _in_parts(cells: DataFrame, picks: DataFrame, blocks: int, partitions: int) -> DataFrame:
-    """Deal the combinations of group and block out evenly. Each has an even ``part`` of cells, then one of picks."""
+    def _nearest(self, n_requests: int, top_n: int, partitions: int) -> DataFrame | None:
+        """Per item, the cells of itself and its nearest neighbours; nothing if they would cost more than they save."""
+        # An item's own cell comes from both ends, and twice a list's length leaves room for picked neighbours.
+        per_item, unpruned = 2 + 2 * top_n, n_requests * top_n * self._blocks
+        size, block_size = per_item * self._size, 2 * self._pairs / self._blocks
+        if self._lowest < 0 or size > block_size / 4 or unpruned <= max(self._pairs, 2 * size * partitions):
+            return None
+        # A block must know whether a neighbour was picked, so only items that go to every block take part.
+        everywhere = self._reach[0].groupBy("item").count().where(F.col("count") == self._blocks).select("item")
+        pairs = self._cells(self._similarities)
+        for end in _PAIR:
+            pairs = self._join(pairs, everywhere.toDF(end), end, "left_semi")
+        ends = pairs.withColumn("picked", F.explode(F.array(*_PAIR)))
+        cells = ends.selectExpr("picked", "if(picked = item_a, item_b, item_a) AS candidate", "similarity")
+        place = F.row_number().over(Window.partitionBy("picked").orderBy(F.abs("similarity").desc(), "candidate"))
+        nearest = cells.withColumn("place", place).where(F.col("place") <= per_item)
+        rows = nearest.groupBy("picked").agg(F.collect_list(F.struct(*_CELL)).alias("cells"))
+        return rows.select(*(f"cells.{name}" for name in _CELL))
+
+
+def _in_parts(cells: DataFrame, picks: DataFrame, nearest: DataFrame | None, blocks: int, partitions: int) -> DataFrame:
+    """Deal the combinations of group and block out evenly. Each has an even ``part`` of cells, then one of picks.
+
+    Every partition starts with its copy of the ``nearest`` neighbours, as a negative part.
+    """
     task = F.col("group") * blocks + F.col("block")
     # Spark is many times slower at turning null arrays into Arrow than empty ones.
     rows = cells.unionByName(picks.withColumns(dict.fromkeys(_CELL, F.array())), allowMissingColumns=True)
     parts = rows.select((2 * task + F.isnotnull("item").cast("int")).alias("part"), "request", "item", *_CELL)
-    return parts.repartitionById(partitions, F.shiftright("part", 1)).sortWithinPartitions("part", "request", "item")
+    if nearest is not None:
+        copies = nearest.withColumn("part", F.explode(F.sequence(F.lit(-partitions), F.lit(-1))))
+        parts = parts.unionByName(copies, allowMissingColumns=True)
+    # The head has no picks of its own, and shares the partition of its group's first block.
+    group, block = f"part DIV {2 * blocks}", f"greatest(part DIV 2 % {blocks}, {_FIRST})"
+    turn = F.expr(f"int(if(part < 0, -part, {group} * {blocks - 1} + {block}))")
+    return parts.repartitionById(partitions, turn).sortWithinPartitions("part", "request", "item")
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,15 +204,18 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Block:
     """A sparse matrix with a row per picked item, and a column for each of the candidates ``items``."""
 
-    def __init__(self, packed: pa.Table):
-        picked, candidate, similarity = (pc.list_flatten(packed[name]).to_numpy() for name in _CELL)
-        self.items, by_row = np.sort(pc.unique(candidate)), np.argsort(picked)
-        self._picked, self._similarity = picked[by_row], similarity[by_row]
+    def __init__(self, rows: Iterator[pa.RecordBatch]):
+        packed = pa.Table.from_batches(list(rows))
+        picked, candidate, similarity = (pc.list_flatten(packed[name]) for name in _CELL)
+        self._picked, lengths = np.unique(picked.to_numpy(), return_counts=True)
+        self.items, by_row = np.sort(pc.unique(candidate)), np.argsort(picked.to_numpy())
+        self._bounds, self._similarity = np.append(0, np.cumsum(lengths)), similarity.to_numpy()[by_row]
         self._columns = pc.index_in(candidate, pa.array(self.items)).to_numpy()[by_row]
 
     def spans(self, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each pick's cells start and stop."""
-        return np.searchsorted(self._picked, picks, "left"), np.searchsorted(self._picked, picks, "right")
+        first, after = (np.searchsorted(self._picked, picks, side) for side in ("left", "right"))
+        return self._bounds[first], self._bounds[after]
 
     def best(self, owners: np.ndarray, starts: np.ndarray, stops: np.ndarray, top_n: int, fill: bool) -> _Scores:
         """Add each span of cells to the row of its owner, and give each row's ``top_n`` best columns.
@@ -193,6 +235,19 @@ class _Block:
             row, column, total = _best_sparse(places, values, width, top_n)
         return row + owners[0], column, total
 
+    def floors(self, owners: np.ndarray, picks: np.ndarray, top_n: int) -> np.ndarray:
+        """For each owner, a score that at least ``top_n`` columns reach with its picks, or else 0."""
+        (starts, stops), width = self.spans(picks), len(self.items)
+        cells = _ranges(starts, stops - starts)
+        places = np.repeat(owners * width, stops - starts) + self._columns.take(cells)
+        touched, slots = np.unique(places, return_inverse=True)
+        rows, totals = touched // width, np.bincount(slots, self._similarity.take(cells))
+        for _ in range(top_n):
+            floors = np.zeros(owners[-1] + 1)
+            np.maximum.at(floors, rows, totals)
+            totals[totals == floors.take(rows)] = 0
+        return floors
+
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of all the ranges, one after the other."""
@@ -201,28 +256,52 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def best_per_block(batches: Iterator[pa.RecordBatch], blocks: int, top_n: int) -> Iterator[pa.RecordBatch]:
     """Each request's best candidates in each block, from the rows that ``_in_parts`` gives one partition."""
-    block, block_part = None, None
+    nearest = head = block = block_part = None
     for part, rows in by_key(batches, "part"):
-        if part % 2 == 0:
-            block, block_part = _Block(pa.Table.from_batches(list(rows))), part
-        elif part - 1 == block_part:
+        number = part // 2 % blocks
+        if part < 0:
+            nearest = _Block(rows)
+        elif number == _HEAD:
+            head = _Block(rows)
+        elif part % 2 == 0:
+            block, block_part = _Block(rows), part
+        else:
+            own = block if part - 1 == block_part else None
             for asked in whole_runs((batch.select(["request", "item"]) for batch in rows), "request"):
-                yield _best_of_block(asked, block, top_n, fill=part // 2 % blocks == _HEAD)
+                yield from _contenders(asked, own, nearest, head if number == _FIRST else None, top_n)
+
+
+def _contenders(
+    asked: pa.RecordBatch, block: _Block | None, nearest: _Block | None, head: _Block | None, top_n: int
+) -> Iterator[pa.RecordBatch]:
+    """For whole, sorted requests, the best of ``block`` that reach their floor, then fillers for short lists."""
+    runs, picks = pc.run_end_encode(asked["request"]), asked["item"].to_numpy()
+    owners = np.repeat(np.arange(len(runs.values)), np.diff(runs.run_ends, prepend=0))
+    above_zero = np.zeros(len(runs.values), np.int64)
+
+    def answers(rows: np.ndarray, items: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"request": runs.values.take(rows), "item": items, "score": scores.astype(float)})
+
+    if block:
+        rows, items, scores = _best_of_block(owners, picks, block, top_n, fill=False)
+        floors = nearest.floors(owners, picks, top_n)[rows] if nearest else 0
+        yield answers(rows, items, scores).filter(scores >= floors - _TIE_MARGIN)
+        np.add.at(above_zero, rows[scores > _TIE_MARGIN], 1)
+    if head and (short := above_zero[owners] < top_n).any():
+        yield answers(*_best_of_block(owners[short], picks[short], head, top_n, fill=True))
 
 
-def _best_of_block(asked: pa.RecordBatch, block: _Block, top_n: int, fill: bool) -> pa.RecordBatch:
-    """The best candidates of whole, sorted requests within one block; those at score 0 only with ``fill``."""
-    runs = pc.run_end_encode(asked["request"])
-    requests, first_picks = runs.values, np.append(0, runs.run_ends)[:-1]
-    owners = np.repeat(np.arange(len(requests)), np.diff(first_picks, append=len(asked)))
-    starts, stops = block.spans(asked["item"].to_numpy())
+def _best_of_block(owners: np.ndarray, picks: np.ndarray, block: _Block, top_n: int, fill: bool) -> _Scores:
+    """Owner, item and score of the best candidates within one block; those at score 0 only with ``fill``."""
+    requests, first_picks, numbers = np.unique(owners, return_index=True, return_inverse=True)
+    starts, stops = block.spans(picks)
     # Requests are scored few enough at a time for their cells to stay in cache.
     work = np.cumsum(np.add.reduceat(stops - starts, first_picks) + top_n)
     cuts = first_picks[np.flatnonzero(np.diff(work // _CELLS_PER_STEP)) + 1]
-    steps = zip(*(np.split(per_pick, cuts) for per_pick in (owners, starts, stops)))
+    steps = zip(*(np.split(per_pick, cuts) for per_pick in (numbers, starts, stops)))
     rows, columns, scores = map(np.concatenate, zip(*(block.best(*step, top_n, fill) for step in steps)))
-    answers = pa.record_batch({"request": requests.take(rows), "item": block.items[columns], "score": scores})
-    return answers.filter(scores >= 0 if fill else scores > 0)
+    kept = scores >= 0 if fill else scores > 0
+    return requests[rows[kept]], block.items[columns[kept]], scores[kept]
 
 
 def _best_sparse(places: np.ndarray, values: np.ndarray, width: int, top_n: int) -> _Scores:

@@ -10,7 +10,8 @@ from tablelab.operators.recommend import Recommender, best_per_block
 from tablelab.operators.similarity import _sum_tiles, approx_item_similarity, item_similarity
 from tablelab.plans.movies import approx_movie_similarity, movie_similarity
 from tablelab.session import MAX_ROWS_PER_TASK
-from tests.support import AS_IF_HUGE, assert_same_rows, settings
+from tablelab.workspace import stage
+from tests.support import AS_IF_HUGE, assert_same_rows, physical_plan, settings
 
 
 def tables(spark, matrix: np.ndarray):
@@ -93,6 +94,69 @@ def test_a_sparse_catalogue_costs_what_its_pairs_do_and_zeros_fill_the_lists(spa
     assert_same_rows(list(answers.query("request < 60").itertuples(index=False)), wanted, tolerance=1e-14)
 
 
+def recommender_of(spark, similar: np.ndarray, cells_per_task: int = 2_000_000) -> Recommender:
+    """The items are the rows of a symmetric matrix."""
+    a, b = np.nonzero(np.triu(similar, k=1))
+    pairs = spark.createDataFrame(pa.table({"item_a": a, "item_b": b, "similarity": similar[a, b]}))
+    return Recommender(stage(pairs), spark.range(len(similar)).toDF("item"), cells_per_task)
+
+
+def best_by_hand(similar: np.ndarray, requests: dict, top_n: int) -> list[tuple]:
+    wanted = []
+    for request, own in requests.items():
+        scores = similar[sorted(set(own))].sum(axis=0)
+        scores[own] = -1
+        best = np.argsort(-scores.round(9), kind="stable")[:top_n]
+        wanted += [(request, rank, item, scores[item]) for rank, item in enumerate(best, start=1)]
+    return wanted
+
+
+def picks_of(spark, requests: dict):
+    rows = [(request, item) for request, own in requests.items() for item in own]
+    return spark.createDataFrame(rows, "request bigint, item bigint")
+
+
+def test_candidates_that_cannot_win_are_not_sent_to_the_merge(spark, monkeypatch):
+    draw, sent = np.random.default_rng(8), spark.sparkContext.accumulator(0)
+
+    def counting(batches, **options):
+        for batch in best_per_block(batches, **options):
+            sent.add(len(batch))
+            yield batch
+
+    similar = np.triu(draw.random((300, 300)) ** 40, k=1)
+    similar += similar.T
+    requests = {number: draw.integers(300, size=3).tolist() for number in range(3000)}
+    monkeypatch.setattr("tablelab.operators.recommend.best_per_block", counting)
+    answers = recommender_of(spark, similar).recommend(picks_of(spark, requests), top_n=5)
+    assert_same_rows(answers, best_by_hand(similar, requests, 5))
+    assert sent.value < 7 * len(requests)
+
+
+@pytest.mark.parametrize("values", [[1e-12], [0.25, 0.5, 0.5 + 1e-12], np.linspace(0.7, 1, 500) ** 60])
+def test_floors_change_no_answer_under_ties_nulls_and_repeats(spark, values):
+    draw = np.random.default_rng(9)
+    similar = np.triu(draw.choice(values, (200, 200)), k=1)
+    # The first items have one close neighbour each, so they do not go to every block; one has none.
+    similar[:11], similar[range(10), range(20, 30)] = 0, max(values)
+    similar += similar.T
+    requests = {number: draw.integers(200, size=1 + number % 5).tolist() for number in range(2500)}
+    requests |= {-1 - item: [item, item + 20] for item in range(10)}
+    requests |= {None: [30, 7, 7], -20: list(range(190)), -21: [10]}
+    recommender = recommender_of(spark, similar)
+    answers = recommender.recommend(picks_of(spark, requests | {-22: [None, 9999]}), top_n=3)
+    assert "WindowGroupLimit [picked" in physical_plan(answers)
+    assert_same_rows(answers, best_by_hand(similar, requests, 3), tolerance=1e-14)
+    assert recommender.recommend(picks_of(spark, {})).isEmpty()
+
+
+@pytest.mark.parametrize(("titles", "wanted"), [([], []), ([5], []), ([0, 5, 5], [(2, 1, 0, 0.0)])])
+def test_picks_that_have_left_the_catalogue_get_no_fillers(spark, titles, wanted):
+    pairs = spark.range(40).selectExpr("id AS item_a", "99L AS item_b", "0.5D AS similarity")
+    catalogue = spark.createDataFrame([(item,) for item in titles], "item bigint")
+    assert_same_rows(Recommender(pairs, catalogue).recommend(picks_of(spark, {1: [99], 2: [5, 99]})), wanted)
+
+
 def test_a_hidden_item_gets_its_score_and_its_rank_if_recommended(spark):
     pairs = [(0, 1, 0.5), (0, 2, 0.25), (1, 2, 0.125)]
     similarities = spark.createDataFrame(pairs, ["item_a", "item_b", "similarity"])
