Shuffle only a store's last six days into its daily_sales_merge summary

Symptom: daily_sales_merge wrote and read 310 MB of shuffle for 0.01 GB of reports, and 31 MB on the small input.
Evidence: The store summaries carried six days of every month through two shuffles, 27 MB in the last batch alone, to keep six per store.
Fix: The window that already orders a store's days marks the last six, and only those are collected.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 975 -> 865 s, shuffle 3.29 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.93 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 285 -> 151 MB; at 6 GB of input CPU 2776 -> 2741 s, shuffle 19.56 -> 12.42 GB, spill 0.51 -> 0.00 GB, read 4.78 -> 5.54 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 638 -> 575 MB; with hot keys, at 1 GB of input CPU 795 -> 896 s, shuffle 2.83 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.82 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 285 -> 134 MB.

@@ -59,7 +59,7 @@ def _months_around_late_reports(arrived: DataFrame, summaries: DataFrame) -> Dat
 
 
 def _refreshed(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """One row per day, telling whether it is ``added`` and whether it has ``changed``.
+    """One row per day, telling whether it is ``added``, has ``changed`` and is among its store's six ``latest``.
 
     ``known`` has holes, but none within six rows of a report, and only those averages are computed anew.
     """
@@ -70,23 +70,24 @@ def _refreshed(known: DataFrame, arrived: DataFrame) -> DataFrame:
     day = Window.partitionBy(*STORE_DAY)
     contest = {"place": F.row_number().over(day.orderBy(F.desc("report_id"), F.desc("stored")))}
     ranked = both.repartition("store_id").withColumns(contest | {"added": ~F.max("stored").over(day)})
-    week = Window.partitionBy("store_id").orderBy("sales_date").rowsBetween(-LOOKBACK, 0)
+    by_date = Window.partitionBy("store_id").orderBy("sales_date")
+    week, latest = by_date.rowsBetween(-LOOKBACK, 0), F.lead("stored", LOOKBACK).over(by_date).isNull()
     average = F.when(F.min("stored").over(week), F.col("moving_avg")).otherwise(STORE_SALES.moving_average(WEEK))
     changed = "NOT (stored AND refreshed <=> moving_avg) AS changed"
-    winners = ranked.where("place = 1").withColumn("refreshed", average)
-    return winners.selectExpr(*STORE_DAY, "report_id", "sales", changed, "added", "refreshed AS moving_avg")
+    winners = ranked.where("place = 1").withColumns({"refreshed": average, "latest": latest})
+    return winners.selectExpr(*STORE_DAY, "report_id", "sales", changed, "added", "latest", "refreshed AS moving_avg")
 
 
 def _updated_summaries(days: DataFrame, summaries: DataFrame) -> DataFrame:
     """The new summary of each store that has changed. Its ``recent`` days come newest first."""
-    newest_first = F.sort_array(F.collect_list(F.struct("sales_date", "report_id", "sales", "moving_avg")), asc=False)
+    latest = F.when(F.col("latest"), F.struct("sales_date", "report_id", "sales", "moving_avg"))
     by_month = days.groupBy("store_id", F.expr(_MONTH)).agg(
-        F.slice(newest_first, 1, LOOKBACK).alias("recent"),
+        F.collect_list(latest).alias("recent"),
         F.expr("int(count_if(added)) AS added"),
         F.expr("max(changed) AS changed"),
     )
     by_store = by_month.groupBy("store_id").agg(
-        F.expr(f"slice(sort_array(flatten(collect_list(recent)), false), 1, {LOOKBACK}) AS recent"),
+        F.expr("sort_array(flatten(collect_list(recent)), false) AS recent"),
         F.expr("map_from_entries(collect_list(struct(month, added))) AS added"),
         F.expr("max(changed) AS changed"),
     )

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablelab.plans.movies import movie_recommendation_job
 from tablelab.sources.outputs import COMMITTED, MODEL, OutputFolder
@@ -152,6 +153,28 @@ def test_a_new_day_reads_as_much_after_700_days_as_after_70(spark, monkeypatch):
         assert rows_read(series, store_days(spark, "array(40)", report=1), 2) < 20 * 100
 
 
+def shuffled_bytes(node) -> int:
+    """The uncompressed size of all shuffles in a plan that has run without adaptive execution."""
+    own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(node.children().apply(number)) for number in range(node.children().size()))
+
+
+def test_only_the_last_days_of_a_store_are_shuffled_into_its_summary(spark, monkeypatch):
+    written = {}
+    monkeypatch.setattr(KeyedTable, "upsert", lambda table, rows, _: written.update({table.batches.name: rows}))
+    reports = store_days(spark, "sequence(0, 699)").where("store_id != 1 OR sales_date < DATE '2023-01-03'")
+    odd = reports.withColumns({"store_id": F.expr("nullif(store_id, 0)"), "sales": F.expr("if(sales > 0, 1D, NULL)")})
+    daily_sales.merge_reports(daily_sales.stored_series(OutputFolder(spark)), odd.union(odd), 0)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        summaries = written["store_summaries"].collect()
+    for store, recent, days_by_month in summaries:
+        length = 2 if store == 1 else 700
+        assert [(day.sales_date - date(2023, 1, 1)).days for day in recent] == list(range(length))[:-7:-1]
+        assert sum(days_by_month.values()) == length
+    assert len(summaries) == 20
+    assert 0 < shuffled_bytes(written["store_summaries"]._jdf.queryExecution().executedPlan()) < 20 * 700 * 10
+
+
 def test_late_days_and_corrections_stay_exact_across_long_gaps(spark, tmp_path):
     batches = ["sequence(0, 690, 30)", "array(700, 701)", "array(15, 330, 699)", "array(-200, 701, 900)", "array(331)"]
     series = daily_sales.stored_series(OutputFolder(spark))
