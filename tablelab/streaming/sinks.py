Pick the newest stored row without a shuffle of its own in daily_sales_merge

Symptom: daily_sales_merge wrote and read 310 MB of shuffle for 0.01 GB of reports.
Evidence: Stored rows were shuffled by key only to find the newest, 19 MB after a lookup and 51 MB before a merge was shuffled again to be written.
Fix: The newest row is picked in the partitions that the lookup or the write already has; a merge is cut into ranges whose number grows with the stored rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 975 -> 865 s, shuffle 3.29 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.93 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 285 -> 151 MB; at 6 GB of input CPU 2776 -> 2741 s, shuffle 19.56 -> 12.42 GB, spill 0.51 -> 0.00 GB, read 4.78 -> 5.54 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 638 -> 575 MB; with hot keys, at 1 GB of input CPU 795 -> 896 s, shuffle 2.83 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.82 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 285 -> 134 MB.

@@ -1,5 +1,6 @@
 """The two ways in which a stream stores its results: appending, and upserting by key."""
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -14,12 +15,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tablelab.operators.relational import latest_per_key
+from tablelab.session import max_rows_per_task, shuffle_partitions
 from tablelab.sources.footers import ParquetFiles
 from tablelab.sources.outputs import OutputFolder
 from tablelab.sources.tables import mismatch_behind
 
 PROGRESS = "stream_progress"
 
+_MIN_ROWS_PER_FILE = 10_000
+
 
 class Run(NamedTuple):
     """The ``rows`` that one batch wrote to one part of a table."""
@@ -79,10 +83,11 @@ class BatchedTable:
         """Run this table's stream: ``store`` gets the new or changed rows of each batch, and its id."""
         _drain(rows.writeStream.outputMode("update").foreachBatch(store), self.output, self.name)
 
-    def append(self, rows: DataFrame, batch_id: int, builds_on: Runs | None = None) -> None:
+    def append(self, rows: DataFrame, batch_id: int, builds_on: Runs | None = None, *, gathered: bool = False) -> None:
         """Store a batch. Only the newest one can be repeated; going further back would mix two histories.
 
-        Beside it are noted its own runs and the earlier ones that it ``builds_on``.
+        Beside it are noted its own runs and the earlier ones that it ``builds_on``. Rows that ``by_part``
+        has ``gathered`` are not shuffled again.
         """
         if self.is_complete(batch_id + 1):
             raise RuntimeError(f"{self.name} is ahead of its stream, whose progress must have been lost.")
@@ -95,8 +100,23 @@ class BatchedTable:
                 sizes["/".join(file.split("/")[-1 - len(levels) : -1])] += count
             return runs | {part: [*runs.get(part, []), Run(batch_id, size)] for part, size in sizes.items() if size}
 
-        gathered = rows.withColumns(levels).hint("rebalance", *levels) if levels else rows
-        self.output.write(folder, gathered, list(levels), note=all_runs)
+        placed = rows if gathered or not levels else rows.withColumns(levels).hint("rebalance", *levels)
+        self.output.write(folder, placed, list(levels), note=all_runs)
+
+    @property
+    def part_columns(self) -> list[str]:
+        return list(self._levels())
+
+    def by_part(self, rows: DataFrame, keys: Sequence[str], n_stored: int) -> DataFrame:
+        """The rows with their ``part_columns``, a small part in one task and a large one cut between ``keys``.
+
+        Each of the ``n_stored`` old rows may come with a newer one, so Spark may join the tasks only of a small merge.
+        """
+        spark, placed, order = self.output.spark, rows.withColumns(self._levels()), (*self.part_columns, *keys)
+        tasks = max(math.ceil(2 * n_stored / max_rows_per_task(spark)), shuffle_partitions(spark))
+        if n_stored < _MIN_ROWS_PER_FILE * shuffle_partitions(spark):
+            return placed.repartitionByRange(*order)
+        return placed.repartitionByRange(tasks, *order)
 
     def is_complete(self, batch_id: int) -> bool:
         return bool(self.output.completed(self._folder(batch_id)))
@@ -154,9 +174,14 @@ class KeyedTable:
         """Store ``rows``, which hold each key once at most, together with the runs that are due to be merged."""
         runs = self._runs(before=batch_id)
         kept = {part: own[: runs_to_keep(part, own)] for part, own in runs.items()}
-        if due := self.batches.paths({part: own[len(kept[part]) :] for part, own in runs.items()}):
-            rows = self._newest(self.batches.read_paths(due).unionByName(rows.withColumn("batch", F.lit(batch_id))))
-        self.batches.append(rows, batch_id, builds_on=kept)
+        merged = {part: own[len(kept[part]) :] for part, own in runs.items()}
+        due, n_stored = self.batches.paths(merged), sum(run.rows for own in merged.values() for run in own)
+        # One shuffle by part serves both the merge and the write.
+        gathered = bool(due and self.batches.part_columns)
+        if due:
+            changes = self.batches.read_paths(due).unionByName(rows.withColumn("batch", F.lit(batch_id)))
+            rows = self._newest(self.batches.by_part(changes, self.keys, n_stored) if gathered else changes, gathered)
+        self.batches.append(rows, batch_id, builds_on=kept, gathered=gathered)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table, optionally as it stood ``before`` a batch.
@@ -175,7 +200,7 @@ class KeyedTable:
         # A part with a single run holds each key once, and need not be shuffled.
         compact = rows_of({part: own for part, own in runs.items() if len(own) == 1}).drop("batch")
         changed = {part: own for part, own in runs.items() if len(own) > 1}
-        return compact.union(self._newest(rows_of(changed))) if changed else compact
+        return compact.union(self._newest(rows_of(changed), gathered=matching is not None)) if changed else compact
 
     def superseded(self) -> list[str]:
         """The folders that neither a reader nor a repeat of the newest batch needs, and that may be deleted."""
@@ -190,8 +215,10 @@ class KeyedTable:
         earlier = [number for number in self.batches.batch_ids() if before is None or number < before]
         return self.batches.runs(earlier[-1]) if earlier else {}
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes, self.keys, self.version).drop("batch")
+    def _newest(self, changes: DataFrame, gathered: bool) -> DataFrame:
+        # The keys settle the part, so naming it changes no group, but shows Spark that an earlier shuffle will do.
+        part = [name for name in self.batches.part_columns if name in changes.columns and name not in self.keys]
+        return latest_per_key(changes, [*part, *self.keys], self.version, gathered=gathered).drop("batch")
 
 
 def runs_to_keep(part: str, runs: Sequence[Run]) -> int:

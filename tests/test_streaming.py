@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelab.plans.movies import movie_recommendation_job
+from tablelab.session import MAX_ROWS_PER_TASK
 from tablelab.sources.outputs import COMMITTED, MODEL, OutputFolder
 from tablelab.sources.tables import SchemaMismatch, read_table
 from tablelab.streaming import daily_sales, final_tables_sql, movies, scoring, totals
 from tablelab.streaming.copies import drop_nearby_copies
 from tablelab.streaming.sinks import PROGRESS, BatchedTable, KeyedTable, Run, runs_to_keep
 from tests import odd_tables
-from tests.support import add_file, assert_matches_sql, assert_same_rows, settings
+from tests.support import add_file, assert_matches_sql, assert_same_rows, physical_plan, settings
 
 # Each stream with the table that arrives and the SQL for its final result.
 STREAMS = {
@@ -248,6 +249,38 @@ def test_small_batches_never_rewrite_the_table_and_a_busy_bucket_only_itself(spa
     assert_same_rows(table.read(), list(wanted.items()))
 
 
+def test_stored_rows_are_shuffled_once_to_be_merged_or_looked_up(spark, monkeypatch):
+    batches = BatchedTable(OutputFolder(spark), "table", "id bigint, day int, month int, note int", "id", 2, "month")
+    table, plans, write = KeyedTable(batches, ["id", "day"]), [], OutputFolder.write
+
+    def recording(output, name, df, *args, **options):
+        plans.append(physical_plan(df))
+        return write(output, name, df, *args, **options)
+
+    def upsert(batch_id: int, *rows: tuple) -> None:
+        table.upsert(spark.createDataFrame(rows, batches.schema), batch_id)
+
+    monkeypatch.setattr(OutputFolder, "write", recording)
+    upsert(0, (1, 1, 1, 0), (1, 40, 2, 0), (None, 1, 1, 0), (2, None, 1, 0))
+    upsert(1, (1, 1, 1, None), (1, 40, 2, 1), (None, 1, 1, 1), (2, None, 1, 1))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = table.read(matching=spark.createDataFrame([(1, 1), (1, 1), (None, 1)], "id bigint, month int"))
+        assert physical_plan(found).count("Exchange") == 2
+        assert_same_rows(found, [(1, 1, 1, None)])
+    upsert(2, (1, 40, 2, 2), (3, 1, 1, 2))
+    upsert(3)
+    assert "Scan parquet" in plans[2] and plans[2].count("Exchange") == 1
+    assert_same_rows(table.read(), [(1, 1, 1, None), (1, 40, 2, 2), (None, 1, 1, 1), (2, None, 1, 1), (3, 1, 1, 2)])
+
+
+def test_a_large_part_is_merged_by_many_tasks(spark):
+    batches = BatchedTable(OutputFolder(spark), "table", "user bigint, id bigint", bucket_by="user")
+    rows = spark.range(40_000).selectExpr("if(id % 3 = 0, 0, id) AS user", "id")
+    with settings(spark, {MAX_ROWS_PER_TASK: 2000}):
+        sizes = batches.by_part(rows, ["user", "id"], 20_000).select(F.spark_partition_id()).toPandas().value_counts()
+    assert sizes.sum() == 40_000 and sizes.max() < 3000
+
+
 def test_parts_that_grow_alike_are_rewritten_rarely_and_not_all_at_once():
     runs, written = {f"bucket={number}": [Run(0, 10_000)] for number in range(8)}, []
     for batch_id in range(1, 5000):
